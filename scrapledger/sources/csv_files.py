@@ -1,0 +1,37 @@
+"""Scanning plain CSV files as all-text tables, for files too large to be held in one row.
+
+Unlike landed files these are not judged one by one: any malformed record fails the read. Pass
+``quoted_line_breaks=False`` for files known to have none, which lets Spark split each file.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
+
+from scrapledger.sources.inputs import text_schema
+
+
+def scan_declared(
+    spark: SparkSession, path: str, columns: Sequence[str], quoted_line_breaks: bool = True
+) -> DataFrame:
+    """Read fields by position under the declared names, skipping each file's header."""
+    reader = _reader(spark, quoted_line_breaks).schema(text_schema(columns))
+    return _with_source(reader.csv(path))
+
+
+def scan_by_header(spark: SparkSession, path: str, quoted_line_breaks: bool = True) -> DataFrame:
+    """Read fields under the names in the header, which all files must share."""
+    return _with_source(_reader(spark, quoted_line_breaks).csv(path, enforceSchema=False))
+
+
+def _reader(spark: SparkSession, quoted_line_breaks: bool) -> DataFrameReader:
+    options = {"header": True, "escape": '"', "mode": "FAILFAST", "multiLine": quoted_line_breaks}
+    # With column pruning Spark would not notice a record that has too few or too many fields.
+    return spark.read.options(**options, columnPruning=False)
+
+
+def _with_source(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("source_uri", F.col("_metadata.file_path"))
