@@ -83,15 +83,28 @@ def load_code_lists(
     return n_errors
 
 
-def load_plain_csv(
-    path: str, route: str, dataset: Dataset, table: Table, loaded_at: datetime
+def load_large_feed(
+    path: str,
+    warehouse: Warehouse,
+    loaded_at: datetime,
+    route: str,
+    dataset: Dataset,
+    feed: str,
+    quoted_line_breaks: bool = True,
 ) -> DataFrame:
-    """Replace a table by CSV files of any size; one malformed record leaves it as it was."""
+    """Replace one feed from CSV files that are too large to land as rows, and return the table.
+
+    One malformed record fails the load and leaves the table as it was. These files are neither
+    logged nor archived, so a feed should be loaded either this way or from a landing folder.
+    """
+    spark, moment = warehouse.spark, utc_moment(loaded_at)
     if route == EXPORT:
-        rows = csv_files.scan_declared(table.spark, path, dataset.export_columns)
+        rows = csv_files.scan_declared(spark, path, dataset.export_columns, quoted_line_breaks)
     else:
-        rows = csv_files.scan_by_header(table.spark, path).withColumnsRenamed(API_FIELDS)
-    return table.replace(rows.withColumn("loaded_at", utc_moment(loaded_at)))
+        rows = csv_files.scan_api(spark, path, quoted_line_breaks)
+    origin = {"feed": F.lit(feed), "pulled_at": moment, "file_id": F.lit(0).cast("bigint")}
+    feeds = spark.range(1).select(origin["feed"].alias("feed"))
+    return _store(warehouse.bronze[route, dataset], feeds, rows.withColumns(origin), loaded_at)
 
 
 def backfill_lineage(
@@ -152,14 +165,9 @@ def _replace_feeds(
     newest = materialize(landed.newest_good_files(history).join(status, list(FILE_KEY), "left_semi"))
 
     def replace(dataset: Dataset) -> None:
-        table = warehouse.bronze[route, dataset]
         current = newest.where(F.col("dataset") == dataset.name)
         rows = records(dataset, current).drop("route", "dataset")
-        rows = rows.withColumn("loaded_at", utc_moment(loaded_at))
-        if table.exists():
-            kept = lookup_join(table.read(), current.select("feed"), ["feed"], "left_anti")
-            rows = rows.unionByName(kept)
-        table.replace(rows)
+        _store(warehouse.bronze[route, dataset], current.select("feed"), rows, loaded_at)
 
     run_together(warehouse.spark, [partial(replace, dataset) for dataset in DATASETS])
     log.replace(history)
@@ -168,3 +176,11 @@ def _replace_feeds(
     rejected = [f"{route}: {n} files are {name}" for name, n in counts.items() if name != GOOD]
     gates.report(sorted(rejected), strict=False)
     return counts
+
+
+def _store(table: Table, feeds: DataFrame, rows: DataFrame, loaded_at: datetime) -> DataFrame:
+    """Replace a Bronze table by the new ``rows`` of some ``feeds`` and its rows of the others."""
+    rows = rows.withColumn("loaded_at", utc_moment(loaded_at))
+    if table.exists():
+        rows = rows.unionByName(lookup_join(table.read(), feeds, ["feed"], "left_anti"))
+    return table.replace(rows)

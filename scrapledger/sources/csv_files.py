@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
+from scrapledger.datasets import API_FIELDS
 from scrapledger.sources.inputs import text_schema
 
 
@@ -27,6 +28,17 @@ def scan_by_header(spark: SparkSession, path: str, quoted_line_breaks: bool = Tr
     return _with_source(_reader(spark, quoted_line_breaks).csv(path, enforceSchema=False))
 
 
+def scan_api(spark: SparkSession, path: str, quoted_line_breaks: bool = True) -> DataFrame:
+    """Read API files into the Bronze columns, with unknown fields in the map ``extra_fields``."""
+    rows = scan_by_header(spark, path, quoted_line_breaks)
+    fields = {name: F.col(f"`{name}`") for name in rows.drop("source_uri").columns}
+    absent = F.lit(None).cast("string")
+    known = [fields.pop(name, absent).alias(column) for name, column in API_FIELDS.items()]
+    entries = [part for name, field in fields.items() for part in (F.lit(name), field)]
+    extras = F.create_map(*entries) if entries else F.lit(None).cast("map<string, string>")
+    return rows.select(*known, extras.alias("extra_fields"), "source_uri")
+
+
 def _reader(spark: SparkSession, quoted_line_breaks: bool) -> DataFrameReader:
     options = {"header": True, "escape": '"', "mode": "FAILFAST", "multiLine": quoted_line_breaks}
     # With column pruning Spark would not notice a record that has too few or too many fields.

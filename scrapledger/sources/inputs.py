@@ -41,6 +41,11 @@ SCHEMAS = {
 }
 
 
+def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read Parquet under the declared schema of the named input table."""
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
+
+
 class Inputs:
     """The input tables of a data folder, each stored as ``<name>.parquet``."""
 
@@ -54,7 +59,7 @@ class Inputs:
 
     def table(self, name: str) -> DataFrame:
         """One table under its declared schema."""
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        return read_table(self.spark, self.path(name), name)
 
     def api(self, dataset: Dataset) -> DataFrame:
         """A dataset's Bronze rows from the automatic load."""

@@ -17,6 +17,8 @@ from scrapledger.streaming.job import StreamJob
 class BronzeStream(StreamJob):
     """Keeps each feed's rows at its newest good file, and logs every file with its status."""
 
+    input_table = "landed_files"
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.file_log = Table(spark, f"{self.folder}/files")

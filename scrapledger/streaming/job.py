@@ -44,6 +44,7 @@ class StreamJob(ABC):
     no row is lost or doubled. No job has a watermark, since no row may be dropped for being late.
     """
 
+    input_table = "totals_pulls"
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str):
