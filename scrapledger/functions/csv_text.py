@@ -55,5 +55,6 @@ def _raw_fields(record: Column) -> Column:
 
 
 def _unquote(field: Column) -> Column:
-    inner = F.regexp_replace(F.substr(field, F.lit(2)), '"("?)', "$1")
+    # A doubled quote becomes one. A single one closes the field, and what follows it stays as is.
+    inner = F.regexp_replace(F.substr(field, F.lit(2)), '(?s)"("|.*)', "$1")
     return F.when(field.startswith('"'), inner).otherwise(field)

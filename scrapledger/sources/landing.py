@@ -78,8 +78,10 @@ def _text_files(spark: SparkSession, folder: str, name_pattern: str) -> DataFram
         uri, F.col("modificationTime").alias("modified_at"), without_byte_order_mark.alias("body")
     )
 
-    # The scan skips files of zero bytes, which must be reported; only its listing has them.
-    listed = spark.createDataFrame([(path,) for path in scan.inputFiles()], "uri string")
+    # The scan skips files of zero bytes, which must be reported. Only its listing has them, and
+    # that spells a URI without a host differently.
+    uris = [(path.replace(":///", ":/", 1),) for path in scan.inputFiles()]
+    listed = spark.createDataFrame(uris, "uri string")
     empty = listed.join(scan.select(uri), "uri", "left_anti").select(
         "uri", F.timestamp_seconds(F.lit(0)).alias("modified_at"), F.lit("").alias("body")
     )
