@@ -5,7 +5,7 @@ files each have their own header and must be judged one by one, so they are spli
 
 The dialect: commas, LF or CRLF, and double quotes around a field that may then hold commas, line
 breaks and doubled quotes. A backslash, a lone CR and a quote inside an unquoted field are
-ordinary text. All quantifiers are possessive, so matching takes linear time and constant stack.
+ordinary text. No pattern backtracks, so matching takes linear time and constant stack.
 """
 
 from __future__ import annotations
@@ -13,15 +13,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
-_UNQUOTED = r"[^,\r\n]*+(?:\r(?!\n)[^,\r\n]*+)*+"
+# A quote at the start of a field and the text after it, up to but without the closing quote.
+_OPENED = r'(?<![^,\n])"(?>[^"]+|"")*+'
 
-# Any text splits into such fields: a quote that is never closed runs to the end.
-_FIELD = rf'(?:"{_INSIDE_QUOTES}"?+)?+{_UNQUOTED}'
-_RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
+# Any text splits into records and fields: a quote that is never closed runs to the end.
+_RECORD = rf'(?>[^"\r\n]+|{_OPENED}"?|"|\r(?!\n))++'
+_FIELD = rf'(?:{_OPENED}"?)?+[^,]*'
 
-_SOUND_FIELD = rf'(?:"{_INSIDE_QUOTES}"|(?!"){_UNQUOTED})'
-_SOUND_TEXT = rf"\A(?:{_SOUND_FIELD}(?:,|\r?\n))*+{_SOUND_FIELD}\z"
+_SOUND_TEXT = rf'\A(?>[^"]+|{_OPENED}"(?=,|\r?\n|\z)|(?<=[^,\n])")*+\z'
 
 
 def split_records(text: Column) -> Column:
@@ -41,7 +40,8 @@ def has_sound_quoting(text: Column) -> Column:
 
 def count_fields(record: Column) -> Column:
     """The number of fields in one record."""
-    return F.size(F.when(record.contains('"'), _raw_fields(record)).otherwise(F.split(record, ",")))
+    n_commas = F.octet_length(record) - F.octet_length(F.replace(record, F.lit(",")))
+    return F.when(record.contains('"'), F.size(_raw_fields(record))).otherwise(n_commas + 1)
 
 
 def split_fields(record: Column) -> Column:

@@ -7,8 +7,7 @@ import sys
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Spark's casts also accept '20', ' 2020', '1d' and 'NaN', so the form is checked first.
-_YEAR = r"\A[0-9]{4}\z"
+# Spark's cast also accepts '1d', '0x1p3' and 'NaN', so the form is checked first.
 _NUMBER = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
 
 # A year has four digits, which bounds every per-year list, window and collected result.
@@ -17,7 +16,9 @@ LAST_POSSIBLE_YEAR = 9999
 
 def is_year(period: Column) -> Column:
     """Whether a period is exactly four ASCII digits; never null."""
-    return period.isNotNull() & period.rlike(_YEAR)
+    # Between two digits only further digits make an integer; this is far cheaper than a pattern.
+    enclosed = F.concat(F.lit("1"), period, F.lit("1"))
+    return (F.octet_length(period) == 4) & enclosed.try_cast("int").isNotNull()
 
 
 def year_of(period: Column) -> Column:
@@ -38,7 +39,8 @@ def is_unfilled(text: Column) -> Column:
 
 def is_white_space(text: Column) -> Column:
     """Whether a text is empty or only ASCII white space; null for null."""
-    return text.rlike(r"\A\s*+\z")
+    # All white space sorts before '!', so most texts are settled without being decoded.
+    return (text < "!") & text.rlike(r"\A\s*+\z")
 
 
 def fold_code(code: Column) -> Column:

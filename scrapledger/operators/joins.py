@@ -8,7 +8,8 @@ joins here salt their own hot keys instead. The route taken never changes the re
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,13 +45,18 @@ def lookup_join(
     The lookup is broadcast if it fits, else the part of it that the facts use, else the two
     meet in a :func:`balanced_join`. ``how`` is inner, left, left_semi or left_anti.
     """
-    on = list(on)
-    if fits_broadcast(lookup):
-        return facts.join(F.broadcast(lookup), on, how)
-    used = lookup.join(facts.select(*on).distinct(), on, "left_semi")
-    if fits_broadcast(used):
-        return facts.join(F.broadcast(used), on, how)
-    return balanced_join(facts, lookup.hint("merge"), on, how)
+    return _choose_join(facts, lookup, list(on), how)(facts)
+
+
+def add_lookups(facts: DataFrame, lookups: Mapping[str, DataFrame]) -> DataFrame:
+    """Left-join several lookups as :func:`lookup_join` does, each on the column that keys it.
+
+    Every route is chosen from the facts as given, so no measurement runs an earlier join.
+    """
+    choices = [partial(_choose_join, facts, each, [key], "left") for key, each in lookups.items()]
+    for join in run_together(facts.sparkSession, choices):
+        facts = join(facts)
+    return facts
 
 
 def balanced_join(
@@ -88,6 +94,31 @@ def balanced_full_join(left: DataFrame, right: DataFrame, on: Sequence[str]) ->
     return joined
 
 
+def unmatched(counted: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The rows of an aggregate whose key the lookup lacks.
+
+    The optimizer may move a plain anti join below the aggregate, where it would shuffle every
+    single row by a key that has few values. It leaves an outer join where it is.
+    """
+    keys = lookup.select(*on).distinct().withColumn("_is_listed", F.lit(True))
+    joined = counted.join(keys, list(on), "left")
+    return joined.where(F.col("_is_listed").isNull()).drop("_is_listed")
+
+
+def _choose_join(
+    facts: DataFrame, lookup: DataFrame, on: list[str], how: str
+) -> Callable[[DataFrame], DataFrame]:
+    """Measure both sides and return the join, for rows that have the keys of ``facts``."""
+    if fits_broadcast(lookup):
+        return lambda rows: rows.join(F.broadcast(lookup), on, how)
+    used = lookup.join(facts.select(*on).distinct(), on, "left_semi")
+    if fits_broadcast(used):
+        return lambda rows: rows.join(F.broadcast(used), on, how)
+    hot = _hot_buckets(facts, on)
+    # The hint stops Spark from broadcasting the lookup after all, judging by its compressed size.
+    return lambda rows: _salted_join(rows, lookup.hint("merge"), on, how, hot)
+
+
 def _setting(rows: DataFrame, name: str, default: int) -> int:
     return int(rows.sparkSession.conf.get(name, str(default)))
 
@@ -117,9 +148,11 @@ def _salt(
         F.lit(list(hot)).cast("array<int>"), F.lit(list(hot.values())).cast("array<int>")
     )
     ways = F.coalesce(F.try_element_at(ways_by_bucket, _bucket(spread, on)), F.lit(1))
-    # The input partition separates even identical rows, and a retried task repeats it exactly.
+    # The input partition separates even identical rows. Unlike a random salt, neither it nor the
+    # content depends on the order of the rows, so a retried task routes each row as before.
+    content = [column for column, dtype in spread.dtypes if "map<" not in dtype]
     return (
-        spread.withColumn(name, F.pmod(F.spark_partition_id(), ways)),
+        spread.withColumn(name, F.pmod(F.hash(F.spark_partition_id(), *content), ways)),
         copied.withColumn(name, F.explode(F.sequence(F.lit(0), ways - 1))),
     )
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from scrapledger.datasets import FLAG, FLAG_CODES, MEASURES, Dataset
 from scrapledger.functions.text import fold_code, is_unfilled, is_white_space, year_of
 from scrapledger.operators.frames import stack
+from scrapledger.operators.joins import unmatched
 from scrapledger.operators.silver import has_flag
 
 
@@ -87,7 +88,7 @@ def unmapped_geos(bronze: DataFrame, countries: DataFrame) -> DataFrame:
     )
     folded = fold_code(F.col("geo")).alias("folded")
     suggestions = countries.groupBy(folded).agg(F.min("geo").alias("suggested_geo"))
-    unmapped = observed.join(countries, "geo", "left_anti").select("*", folded)
+    unmapped = unmatched(observed, countries, ["geo"]).select("*", folded)
     return unmapped.join(suggestions, "folded", "left").drop("folded")
 
 
@@ -99,7 +100,7 @@ def unresolved_labels(bronze: DataFrame, dataset: Dataset, codes: DataFrame) ->
     ]
     is_exempt = (F.col("codelist_id") == FLAG.codelist_id) & is_unfilled(F.col("code"))
     used = _count_rows(bronze.select(F.inline(F.array(*uses))).where(~is_exempt))
-    return used.join(codes, ["codelist_id", "code"], "left_anti")
+    return unmatched(used, codes, ["codelist_id", "code"])
 
 
 def label_parity(exports: Mapping[Dataset, DataFrame], codes: DataFrame) -> DataFrame:

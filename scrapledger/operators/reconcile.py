@@ -18,8 +18,8 @@ from scrapledger.errors import DataQualityError
 from scrapledger.functions.text import is_year, number_of
 from scrapledger.functions.times import parse_update_stamp
 from scrapledger.operators.frames import stack
-from scrapledger.operators.joins import balanced_full_join, lookup_join
-from scrapledger.operators.silver import resolve_labels, silver_columns, typed_observations
+from scrapledger.operators.joins import add_lookups, balanced_full_join, lookup_join
+from scrapledger.operators.silver import label_lookups, silver_columns, typed_observations
 from scrapledger.session import materialize
 
 # The ways in which a matched pair can differ, in the order of _aspects().
@@ -128,7 +128,7 @@ def cutover_diff(
     """Diff Silver as the export labels it against Silver from the API load and the code lists."""
     labels = {coded.export_label: coded.label for coded in dataset.coded}
     before = typed_observations(export, dataset, keep=labels).withColumnsRenamed(labels)
-    after = resolve_labels(typed_observations(api, dataset), codes, dataset.coded)
+    after = add_lookups(typed_observations(api, dataset), label_lookups(codes, dataset))
     before, after = (
         side.withColumnRenamed("obs_value", dataset.value_column) for side in (before, after)
     )

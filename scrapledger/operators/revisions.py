@@ -37,6 +37,23 @@ def rows_of_pulls(pulls: DataFrame, stamps: DataFrame) -> DataFrame:
     return lookup_join(pulls, stamps.select(*PULL_KEY), PULL_KEY, "left_semi")
 
 
+def newest_pulls(pulls: DataFrame) -> DataFrame:
+    """The rows of each area's newest pull."""
+    return rows_of_pulls(pulls, newest_stamps(pulls))
+
+
+def superseded_totals(totals: DataFrame, pulls: DataFrame) -> DataFrame:
+    """The Bronze totals of the areas that have been pulled again."""
+    return lookup_join(totals, pulls.select("geo").distinct(), ["geo"], "left_semi")
+
+
+def revised_totals(totals: DataFrame, pulls: DataFrame) -> DataFrame:
+    """The Bronze totals with all rows of each pulled area replaced by its newest pull."""
+    never_pulled = lookup_join(totals, pulls.select("geo").distinct(), ["geo"], "left_anti")
+    columns = [*TOTALS.key, *MEASURES]
+    return never_pulled.select(*columns).unionByName(newest_pulls(pulls).select(*columns))
+
+
 def known_at(pulls: DataFrame, moment: datetime) -> DataFrame:
     """The rows that had arrived by a moment; being pulled by then is not enough."""
     return pulls.where(F.col("loaded_at") <= utc_moment(moment))
@@ -136,17 +153,6 @@ def newest_panels(panels: DataFrame) -> DataFrame:
     return newest.groupBy(*PULL_KEY, "year").agg(*combined)
 
 
-def pulled_panel(pulls: DataFrame) -> DataFrame:
-    """The yearly panel of each area's newest pull."""
-    return yearly_panel(typed_observations(rows_of_pulls(pulls, newest_stamps(pulls)), TOTALS))
-
-
-def revised_panel(panel: DataFrame, pulls: DataFrame) -> DataFrame:
-    """A yearly panel in which every pulled area has only the figures of its newest pull."""
-    never_pulled = panel.join(pulls.select("geo").distinct(), "geo", "left_anti")
-    return never_pulled.unionByName(pulled_panel(pulls))
-
-
 def revision_impact(old_gold: DataFrame, new_gold: DataFrame) -> DataFrame:
     """The area-years that were added, removed, or changed in a rate or in status."""
     figures = (*RATES, "status")

@@ -11,18 +11,9 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scrapledger.datasets import (
-    EXPORTED_WASTE,
-    FLAG,
-    FLAG_CODES,
-    OPERATION,
-    UNIT,
-    WASTE,
-    CodedColumn,
-    Dataset,
-)
+from scrapledger.datasets import EXPORTED_WASTE, FLAG, FLAG_CODES, OPERATION, UNIT, WASTE, Dataset
 from scrapledger.functions.text import is_unfilled, is_year, number_of
-from scrapledger.operators.joins import fits_broadcast, lookup_join
+from scrapledger.operators.joins import add_lookups
 
 COUNTRY_COLUMNS = ("geo", "iso_code", "country_name", "is_member", "is_aggregate")
 
@@ -76,11 +67,6 @@ def mark_exports(rows: DataFrame) -> DataFrame:
     return rows.withColumn("is_export_lens", F.col(WASTE.code) == EXPORTED_WASTE)
 
 
-def reconcile_geos(observations: DataFrame, countries: DataFrame) -> DataFrame:
-    """Add each area's ISO code, name and tags; an unlisted area stays, with nulls."""
-    return lookup_join(observations, countries.select(*COUNTRY_COLUMNS), ["geo"])
-
-
 def code_reference(code_lists: DataFrame) -> DataFrame:
     """The distinct (codelist_id, code, label); a code with two labels keeps both."""
     return code_lists.select("codelist_id", "code", "label").distinct()
@@ -92,24 +78,14 @@ def ambiguous_codes(codes: DataFrame) -> DataFrame:
     return labels.where(F.col("n_labels") > 1)
 
 
-def resolve_labels(
-    observations: DataFrame, codes: DataFrame, columns: Sequence[CodedColumn]
-) -> DataFrame:
-    """Add the label of each coded column from a :func:`code_reference`.
-
-    An unlisted code gets a null label, and a code with several labels one row for each.
-    """
-    codes = codes.where(F.col("codelist_id").isin([coded.codelist_id for coded in columns]))
-    all_fit = fits_broadcast(codes)
-    for coded in columns:
-        labels = codes.where(F.col("codelist_id") == coded.codelist_id).select(
+def label_lookups(codes: DataFrame, dataset: Dataset) -> dict[str, DataFrame]:
+    """For each coded column of a dataset, its own list's part of a :func:`code_reference`."""
+    return {
+        coded.code: codes.where(F.col("codelist_id") == coded.codelist_id).select(
             F.col("code").alias(coded.code), F.col("label").alias(coded.label)
         )
-        if all_fit:
-            observations = observations.join(F.broadcast(labels), coded.code, "left")
-        else:
-            observations = lookup_join(observations, labels, [coded.code])
-    return observations
+        for coded in dataset.coded
+    }
 
 
 def silver_columns(dataset: Dataset) -> list[str]:
@@ -137,9 +113,12 @@ def silver_table(
     codes: DataFrame,
     keep: Sequence[str] = (),
 ) -> DataFrame:
-    """A dataset's typed and labelled observations, followed by the columns in ``keep``."""
-    rows = typed_observations(bronze, dataset, keep)
-    rows = resolve_labels(reconcile_geos(rows, countries), codes, dataset.coded)
+    """A dataset's typed and labelled observations, followed by the columns in ``keep``.
+
+    An unlisted area or code stays, with nulls. A code with several labels gives one row for each.
+    """
+    lookups = {"geo": countries.select(*COUNTRY_COLUMNS), **label_lookups(codes, dataset)}
+    rows = add_lookups(typed_observations(bronze, dataset, keep), lookups)
     rows = decode_flags(rows, dataset.flags).withColumnRenamed("obs_value", dataset.value_column)
     if dataset.has_waste:
         rows = mark_exports(rows)

@@ -37,7 +37,8 @@ class Layers(Inputs):
         """Gold's measures and country columns, for queries that do not look at anomalies."""
         return gold.with_countries(self.panel(), self.table("countries"))
 
-    def gold(self, panel: DataFrame | None = None) -> DataFrame:
-        """Gold, from the folder's own panel or from a revised one."""
-        panel = self.panel() if panel is None else panel
-        return gold.gold_table(panel, self.table("countries"), self.table("anomaly_notes"))
+    def gold(self, totals: DataFrame | None = None) -> DataFrame:
+        """Gold, from the folder's own Bronze totals or from others."""
+        typed = self.typed(TOTALS) if totals is None else silver.typed_observations(totals, TOTALS)
+        countries, notes = self.table("countries"), self.table("anomaly_notes")
+        return gold.gold_table(gold.yearly_panel(typed), countries, notes)

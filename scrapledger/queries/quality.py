@@ -65,7 +65,7 @@ def unmapped_geos(spark: SparkSession, data_dir: str) -> DataFrame:
 def unresolved_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The codes that observations use but the code lists do not label."""
     data = Layers(spark, data_dir)
-    codes = data.table("code_lists").select("codelist_id", "code").distinct()
+    codes = data.table("code_lists")
     return per_dataset(lambda dataset: quality.unresolved_labels(data.api(dataset), dataset, codes))
 
 

@@ -47,7 +47,7 @@ def gold_as_of(spark: SparkSession, data_dir: str, moment: datetime = DEFAULT_MO
     """Gold as it stood at a moment, from only the rows that had arrived by then."""
     data = Layers(spark, data_dir)
     known = revisions.known_at(data.table("totals_pulls"), moment)
-    return data.gold(revisions.revised_panel(data.panel(), known))
+    return data.gold(revisions.revised_totals(data.api(TOTALS), known))
 
 
 def revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,5 +55,5 @@ def revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Layers(spark, data_dir)
     pulls = data.table("totals_pulls")
     # Areas that were never pulled again cannot have changed, so they are not judged at all.
-    old = data.panel().join(pulls.select("geo").distinct(), "geo", "left_semi")
-    return revisions.revision_impact(data.gold(old), data.gold(revisions.pulled_panel(pulls)))
+    old, new = revisions.superseded_totals(data.api(TOTALS), pulls), revisions.newest_pulls(pulls)
+    return revisions.revision_impact(data.gold(old), data.gold(new))

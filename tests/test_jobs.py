@@ -1,5 +1,7 @@
 """The batch jobs: what they report and refuse, and how they behave when rerun or stopped."""
 
+from pathlib import Path
+
 import pytest
 
 from scrapledger.datasets import API, EXPORT, TOTALS
@@ -71,7 +73,7 @@ def test_a_rerun_gives_the_same_rows_and_archives_nothing_twice(warehouse, land)
     outcomes = []
     for _ in range(2):
         report = bronze.ingest_api(landing, warehouse, LOAD_TIME)
-        archived_files = set(warehouse.archive.read().inputFiles())
+        archived_files = set(Path(warehouse.archive.pulls_path).rglob("*.parquet"))
         outcomes.append((report, stored_values(warehouse), archived_files))
     assert outcomes[0] == outcomes[1]
 
