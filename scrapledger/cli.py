@@ -22,6 +22,7 @@ from scrapledger.queries.catalog import all_queries
 from scrapledger.session import build_session
 from scrapledger.sources import landing, presets
 from scrapledger.sources.inputs import read_table
+from scrapledger.sources.tables import Table
 from scrapledger.sources.warehouse import Warehouse
 from scrapledger.streaming.alerts import AlertStream
 from scrapledger.streaming.bronze import BronzeStream
@@ -118,10 +119,11 @@ def stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job on the Parquet files that arrive in a folder."""
     warehouse = Warehouse(spark, args.root)
     place = (spark, f"{warehouse.root}/streams/{args.job}")
+    countries, notes = _lookups(spark, args)
     jobs = {
         "bronze": lambda: BronzeStream(*place),
-        "silver": lambda: SilverStream(*place, _countries(spark, args), warehouse.code_lists.read()),
-        "alerts": lambda: AlertStream(*place, *_lookups(spark, args), _policy(args)),
+        "silver": lambda: SilverStream(*place, countries, warehouse.code_lists.read()),
+        "alerts": lambda: AlertStream(*place, countries, notes, _policy(args)),
         "monitor": lambda: LoadMonitor(*place),
         "reconcile": lambda: ReconcileStream(*place, warehouse.bronze[EXPORT, TOTALS].read()),
     }
@@ -139,10 +141,16 @@ def query(spark: SparkSession, args: Namespace) -> None:
         result.show(truncate=40)
 
 
+def list_superseded(spark: SparkSession, args: Namespace) -> None:
+    """Print the subfolders of a stored table that can be removed to free space."""
+    for path in Table(spark, args.table).superseded():
+        print(path)
+
+
 def build_parser() -> ArgumentParser:
     """The parser for all commands."""
     limits = {
-        f"--{limit.name.replace('_', '-')}": {"type": float, "default": limit.default, "metavar": "POINTS"}
+        f"--{limit.name.replace('_', '-')}": {"type": float, "default": limit.default}
         for limit in fields(Policy)
     }
     arguments = {
@@ -156,6 +164,7 @@ def build_parser() -> ArgumentParser:
         "job": {"choices": ("bronze", "silver", "alerts", "monitor", "reconcile")},
         "inbox": {"help": "folder in which Parquet files arrive"},
         "name": {"choices": all_queries(), "metavar": "name", "help": "one of: %(choices)s"},
+        "table": {"help": "folder of one stored table"},
         "data_dir": {"help": "folder of input tables"},
         "--loaded-at": {
             "type": datetime.fromisoformat,
@@ -177,8 +186,8 @@ def build_parser() -> ArgumentParser:
     commands = parser.add_subparsers(dest="command", metavar="command", required=True)
 
     def add(run: Callable[[SparkSession, Namespace], None], *names: str) -> None:
-        summary = inspect.getdoc(run)
-        command = commands.add_parser(run.__name__.replace("_", "-"), help=summary, description=summary)
+        title, summary = run.__name__.replace("_", "-"), inspect.getdoc(run)
+        command = commands.add_parser(title, help=summary, description=summary)
         command.set_defaults(run=run)
         for name in names:
             command.add_argument(name, **arguments[name])
@@ -198,6 +207,7 @@ def build_parser() -> ArgumentParser:
     add(refresh_gold, "pulls", "root", *judging)
     add(stream, "job", "inbox", "root", "--every", "--files-per-batch", *judging)
     add(query, "name", "data_dir", "--output")
+    add(list_superseded, "table")
     return parser
 
 

@@ -138,7 +138,8 @@ def _count_causes(documented: DataFrame, by: Sequence[str], name: str) -> DataFr
 
 
 def _chance(cause: str) -> Column:
-    is_usual = F.col("pattern").isin([name for name, usual in USUAL_CAUSE.items() if usual == cause])
+    """The usual share of a cause, moved by its pattern's cases and then by its situation's."""
+    is_usual = F.col("pattern").isin([name for name in USUAL_CAUSE if USUAL_CAUSE[name] == cause])
     chance = F.when(is_usual, _USUAL_SHARE).otherwise((1 - _USUAL_SHARE) / (len(CAUSE_WORDING) - 1))
     for counts in map(F.col, ("of_pattern", "of_situation")):
         votes, n_cases = (F.coalesce(counts[field], F.lit(0)) for field in (cause, "n_cases"))

@@ -44,7 +44,8 @@ def target_miss_risk(gold: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFr
     learned_from, tested = _backtest(gold)
     predicted = F.col("predicted_rate")
     counts = dict(learned_from.groupBy(_step(F.col("actual_rate") - predicted)).count().collect())
-    below = list(accumulate((counts.get(step, 0) for step in range(2 * _ERROR_STEPS + 1)), initial=0))
+    per_step = (counts.get(step, 0) for step in range(2 * _ERROR_STEPS + 1))
+    below = list(accumulate(per_step, initial=0))
 
     # One imagined error of zero keeps the share defined when there is no history to learn from.
     margin = policy.recycling_target - predicted

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -18,14 +18,16 @@ def arrival_batches(
     """
     arrival = F.col(arrived_at)
     if after is not None:
-        rows = rows.where(arrival > F.timestamp_micros(F.lit(after)))
+        rows = rows.where(arrival > _moment(after))
     first, last = rows.agg(F.unix_micros(F.min(arrival)), F.unix_micros(F.max(arrival))).first()
     if first is None:
         return {}
     ends = sorted({first + (last - first) * step // n_batches for step in range(1, n_batches + 1)})
     return {
-        end: rows.where(
-            (arrival > F.timestamp_micros(F.lit(start))) & (arrival <= F.timestamp_micros(F.lit(end)))
-        )
+        end: rows.where((arrival > _moment(start)) & (arrival <= _moment(end)))
         for start, end in pairwise([first - 1, *ends])
     }
+
+
+def _moment(microseconds: int) -> Column:
+    return F.timestamp_micros(F.lit(microseconds))

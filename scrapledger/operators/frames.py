@@ -28,7 +28,7 @@ def per_dataset(build: Callable[[Dataset], DataFrame]) -> DataFrame:
 
 
 def spread(rows: DataFrame, *key: str) -> DataFrame:
-    """Give every core a share of rows that are costly to process, such as whole documents.
+    """Give every core a share of a scan whose rows are costly to process, such as documents.
 
     Text compresses so well that minutes of parsing can sit in one file split. A scan that
     already has enough splits is left alone, so large inputs are never shuffled for this.

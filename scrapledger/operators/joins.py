@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Mapping, Sequence
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,23 +40,27 @@ def fits_broadcast(lookup: DataFrame) -> bool:
 def lookup_join(
     facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Join a lookup to facts without shuffling the facts wherever sizes allow.
+    """Broadcast a lookup to the facts if it fits, else join them as :func:`balanced_join` does.
 
-    The lookup is broadcast if it fits, else the part of it that the facts use, else the two
-    meet in a :func:`balanced_join`. ``how`` is inner, left, left_semi or left_anti.
+    ``how`` is inner, left, left_semi or left_anti.
     """
-    return _choose_join(facts, lookup, list(on), how)(facts)
+    return _choose_join(facts, [lookup], list(on), how)(facts)
 
 
 def add_lookups(facts: DataFrame, lookups: Mapping[str, DataFrame]) -> DataFrame:
-    """Left-join several lookups as :func:`lookup_join` does, each on the column that keys it.
+    """Left-join several lookups, each on the column that keys it.
 
-    Every route is chosen from the facts as given, so no measurement runs an earlier join.
+    Most entries of a lookup may never be used, so one that is too large to broadcast gets a
+    second chance with only the keys that the facts have. Every route is chosen from the facts as
+    given, so that no measurement runs an earlier join.
     """
-    choices = [partial(_choose_join, facts, each, [key], "left") for key, each in lookups.items()]
-    for join in run_together(facts.sparkSession, choices):
-        facts = join(facts)
-    return facts
+
+    def choose(key: str) -> Callable[[DataFrame], DataFrame]:
+        used = lookups[key].join(facts.select(key).distinct(), key)
+        return _choose_join(facts, [lookups[key], used], [key], "left")
+
+    joins = run_together(facts.sparkSession, [partial(choose, key) for key in lookups])
+    return reduce(lambda rows, join: join(rows), joins, facts)
 
 
 def balanced_join(
@@ -106,17 +110,15 @@ def unmatched(counted: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataF
 
 
 def _choose_join(
-    facts: DataFrame, lookup: DataFrame, on: list[str], how: str
+    facts: DataFrame, candidates: Sequence[DataFrame], on: list[str], how: str
 ) -> Callable[[DataFrame], DataFrame]:
-    """Measure both sides and return the join, for rows that have the keys of ``facts``."""
-    if fits_broadcast(lookup):
-        return lambda rows: rows.join(F.broadcast(lookup), on, how)
-    used = lookup.join(facts.select(*on).distinct(), on, "left_semi")
-    if fits_broadcast(used):
-        return lambda rows: rows.join(F.broadcast(used), on, how)
-    hot = _hot_buckets(facts, on)
+    """The join for rows with the keys of ``facts``, given equally good versions of a lookup."""
+    small = next(filter(fits_broadcast, candidates), None)
+    if small is not None:
+        return lambda rows: rows.join(F.broadcast(small), on, how)
     # The hint stops Spark from broadcasting the lookup after all, judging by its compressed size.
-    return lambda rows: _salted_join(rows, lookup.hint("merge"), on, how, hot)
+    large, hot = candidates[0].hint("merge"), _hot_buckets(facts, on)
+    return lambda rows: _salted_join(rows, large, on, how, hot)
 
 
 def _setting(rows: DataFrame, name: str, default: int) -> int:

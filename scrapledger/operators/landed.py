@@ -15,7 +15,7 @@ from scrapledger.datasets import API, API_FIELDS, DATASETS, EXPORT, Dataset
 from scrapledger.functions import csv_text
 from scrapledger.functions.arrays import absent_from, has_repeats
 from scrapledger.functions.text import is_white_space
-from scrapledger.operators.frames import spread, with_computed_once
+from scrapledger.operators.frames import with_computed_once
 
 FEED_KEY = ("route", "dataset", "feed")
 FILE_KEY = (*FEED_KEY, "pulled_at", "file_id")
@@ -78,6 +78,28 @@ def run_report(status: DataFrame) -> DataFrame:
     return counts.withColumn("run_passed", all_good.over(Window.partitionBy("route", "pulled_at")))
 
 
+def feed_freshness(status: DataFrame) -> DataFrame:
+    """Per feed, the pull that its Bronze rows come from and the bad files that came after it.
+
+    A bad file leaves the earlier rows in place, so a feed can go stale without any row changing.
+    """
+    is_good, pulled_at = F.col("status") == GOOD, F.col("pulled_at")
+    pulls = status.groupBy(*FEED_KEY, pulled_at).agg(
+        F.bool_or(is_good).alias("has_good"), F.count("*").alias("n_files")
+    )
+    current = F.max(F.when(F.col("has_good"), pulled_at)).over(Window.partitionBy(*FEED_KEY))
+    is_later = F.coalesce(pulled_at > F.col("current_pulled_at"), F.lit(True))
+    return (
+        pulls.withColumn("current_pulled_at", current)
+        .groupBy(*FEED_KEY, "current_pulled_at")
+        .agg(
+            F.max(pulled_at).alias("last_pulled_at"),
+            F.sum(F.when(is_later, F.col("n_files")).otherwise(0)).alias("n_bad_since"),
+            F.bool_or(is_later).alias("is_stale"),
+        )
+    )
+
+
 def payload_audit(files: DataFrame) -> DataFrame:
     """Profile every response; its length and opening text are kept even if it is not CSV."""
     body = F.col("body")
@@ -162,7 +184,7 @@ def _judged(files: DataFrame) -> DataFrame:
     )
     status = F.coalesce(delivery_fault(), F.when(is_sound, GOOD).otherwise(MALFORMED))
 
-    files = with_computed_once(spread(files, *FILE_KEY), "records", csv_text.split_records(body))
+    files = with_computed_once(files, "records", csv_text.split_records(body))
     files = files.withColumn("header", csv_text.split_fields(F.get("records", 0)))
     return with_computed_once(files, "status", status)
 

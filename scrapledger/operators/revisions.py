@@ -162,7 +162,9 @@ def revision_impact(old_gold: DataFrame, new_gold: DataFrame) -> DataFrame:
     )
     old, new = F.col("old"), F.col("new")
     change = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("revised")
-    cells = [F.col(side)[name].alias(f"{side}_{name}") for name in figures for side in ("old", "new")]
+    cells = [
+        F.col(side)[name].alias(f"{side}_{name}") for name in figures for side in ("old", "new")
+    ]
     changed = old_side.join(new_side, ["geo", "year"], "full").where(~old.eqNullSafe(new))
     return changed.select("geo", "year", change.alias("change"), *cells)
 

@@ -155,6 +155,23 @@ def totals_detail_consistency(totals: DataFrame, detail: DataFrame) -> DataFrame
     )
 
 
+def vehicle_weight_check(panel: DataFrame, factor: float = 1.5) -> DataFrame:
+    """Each year's tonnes per vehicle against the area's own median, to expose wrong units.
+
+    A year is implausible if it is more than ``factor`` times above or below that median.
+    """
+    each, usual = F.col("tonnes_per_vehicle"), F.col("usual_tonnes_per_vehicle")
+    vehicles, weight = F.col("vehicle_count"), F.col("weight_tonnes")
+    is_plausible = (each > 0) & each.between(usual / factor, usual * factor)
+    return (
+        panel.where((vehicles > 0) & weight.isNotNull())
+        .select("geo", "year", vehicles, weight)
+        .withColumn("tonnes_per_vehicle", ratio(weight, vehicles))
+        .withColumn("usual_tonnes_per_vehicle", F.median(each).over(Window.partitionBy("geo")))
+        .withColumn("is_plausible", is_plausible)
+    )
+
+
 def _of_known_operations(detail: DataFrame) -> DataFrame:
     return detail.where(F.col("operation_code").isin(*OPERATIONS))
 

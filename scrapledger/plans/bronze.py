@@ -15,7 +15,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scrapledger.datasets import API, API_FIELDS, DATASETS, EXPORT, Dataset
+from scrapledger.datasets import API, DATASETS, EXPORT, Dataset
 from scrapledger.functions.times import utc_moment
 from scrapledger.operators import codelists, guards, landed, lineage
 from scrapledger.operators.joins import lookup_join
@@ -120,7 +120,7 @@ def file_log(warehouse: Warehouse, route: str) -> Table:
 
 
 def _load_api_files(files: DataFrame, warehouse: Warehouse, loaded_at: datetime) -> dict[str, int]:
-    def judge() -> DataFrame:
+    def validate() -> DataFrame:
         judged = materialize(landed.file_status(files))
         warehouse.audit("header_drift").replace(landed.header_drift(judged))
         return judged
@@ -129,7 +129,7 @@ def _load_api_files(files: DataFrame, warehouse: Warehouse, loaded_at: datetime)
         unseen = _unseen(files, file_log(warehouse, API))
         warehouse.archive.store(landed.api_records(unseen), unseen)
 
-    status, _ = run_together(warehouse.spark, [judge, archive])
+    status, _ = run_together(warehouse.spark, [validate, archive])
     archived = warehouse.archive.read().drop("pull_stamp")
 
     def records(dataset: Dataset, current: DataFrame) -> DataFrame:
@@ -162,10 +162,11 @@ def _replace_feeds(
     log, history = file_log(warehouse, route), status
     if log.exists():
         history = status.unionByName(log.read().join(status, list(FILE_KEY), "left_anti"))
-    newest = materialize(landed.newest_good_files(history).join(status, list(FILE_KEY), "left_semi"))
+    newest = landed.newest_good_files(history)
+    newly_current = materialize(newest.join(status, list(FILE_KEY), "left_semi"))
 
     def replace(dataset: Dataset) -> None:
-        current = newest.where(F.col("dataset") == dataset.name)
+        current = newly_current.where(F.col("dataset") == dataset.name)
         rows = records(dataset, current).drop("route", "dataset")
         _store(warehouse.bronze[route, dataset], current.select("feed"), rows, loaded_at)
 

@@ -49,7 +49,8 @@ def uniqueness_of(tables: Mapping[str, tuple[DataFrame, Sequence[str]]]) -> Data
 def check_unique(uniqueness: DataFrame, strict: bool = True) -> list[str]:
     """Report the tables of :func:`uniqueness_of` that repeat a key, and return their names."""
     breaches = uniqueness.where(~F.col("is_unique")).collect()
-    report([f"{row.table_name}: {row.n_rows} rows for {row.n_keys} keys" for row in breaches], strict)
+    problems = [f"{row.table_name}: {row.n_rows} rows for {row.n_keys} keys" for row in breaches]
+    report(problems, strict)
     return sorted(row.table_name for row in breaches)
 
 

@@ -37,7 +37,8 @@ def merge_pulls(warehouse: Warehouse, pulls: DataFrame) -> dict[str, int]:
     table = warehouse.merged_totals
     held = revisions.newest_stamps(table.read()).withColumnRenamed("pulled_at", "held")
     is_not_older = F.col("held").isNull() | (F.col("pulled_at") >= F.col("held"))
-    stamps = materialize(revisions.newest_stamps(pulls).join(held, "geo", "left").where(is_not_older))
+    offered = revisions.newest_stamps(pulls).join(held, "geo", "left")
+    stamps = materialize(offered.where(is_not_older))
 
     newest = revisions.rows_of_pulls(pulls, stamps)
     pulled = revisions.one_row_per_key(newest, [*TOTALS.key, "pulled_at"])
@@ -63,7 +64,7 @@ def absorb_pulls(current: GroupedTable, pulls: DataFrame, batch: int | str) -> D
     """
     if not current.has_batch(batch):
         with cached(revisions.pull_panels(pulls)) as arrived:
-            known = arrived.unionByName(current.read_groups(arrived)) if current.exists() else arrived
+            known = current.with_stored_groups(arrived)
             changed = revisions.newest_panels(known).join(arrived, list(PULL_KEY), "left_semi")
             current.replace_groups(changed, batch)
     return current.read_batch(batch)

@@ -27,9 +27,10 @@ def view_name(dataset: Dataset) -> str:
 def build_silver(warehouse: Warehouse, countries: DataFrame, strict: bool = False) -> None:
     """Publish Silver over the warehouse's Bronze, which the views follow through reloads."""
     bronze = {dataset: warehouse.bronze[API, dataset].follow() for dataset in DATASETS}
+    code_lists = warehouse.code_lists.follow()
     steps = [
         partial(quarantine_rejects, warehouse, bronze),
-        partial(publish_silver, warehouse, bronze, countries, warehouse.code_lists.follow(), strict),
+        partial(publish_silver, warehouse, bronze, countries, code_lists, strict),
     ]
     run_together(warehouse.spark, steps)
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from scrapledger.operators import codelists, hierarchy
 from scrapledger.plans import bronze
 from scrapledger.queries.layers import DEFAULT_LOAD_TIME
-from scrapledger.sources.inputs import Inputs
+from scrapledger.sources.landing import read_structure_docs
 from scrapledger.sources.structure_xml import parse_structures
 from scrapledger.sources.warehouse import Warehouse
 
@@ -22,23 +22,23 @@ def codelist_load(
 ) -> DataFrame:
     """Load every used code list into one Bronze table, and return that table."""
     warehouse = Warehouse.for_one_run(spark, "code-lists")
-    bronze.load_code_lists(_docs(spark, data_dir), warehouse, loaded_at, strict)
+    bronze.load_code_lists(read_structure_docs(spark, data_dir), warehouse, loaded_at, strict)
     return warehouse.code_lists.read()
 
 
 def dsd_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The code list that each dimension and attribute of each document uses."""
-    return codelists.components(parse_structures(_docs(spark, data_dir), with_lists=False))
+    return codelists.components(_structures(spark, data_dir, with_lists=False))
 
 
 def dsd_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled codes of all lists of all documents."""
-    return codelists.labelled_codes(parse_structures(_docs(spark, data_dir)))
+    return codelists.labelled_codes(_structures(spark, data_dir))
 
 
 def preferred_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each code's label in English, German and French, marking those from another language."""
-    return codelists.preferred_labels(parse_structures(_docs(spark, data_dir)))
+    return codelists.preferred_labels(_structures(spark, data_dir))
 
 
 def codelist_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,8 +48,8 @@ def codelist_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def code_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each code's parent, top category and depth, so that levels are not added together."""
-    return hierarchy.code_hierarchy(parse_structures(_docs(spark, data_dir)))
+    return hierarchy.code_hierarchy(_structures(spark, data_dir))
 
 
-def _docs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Inputs(spark, data_dir).table("structure_docs")
+def _structures(spark: SparkSession, data_dir: str, with_lists: bool = True) -> DataFrame:
+    return parse_structures(read_structure_docs(spark, data_dir), with_lists)

@@ -13,6 +13,7 @@ from scrapledger.plans import bronze, refresh
 from scrapledger.queries.layers import DEFAULT_LOAD_TIME
 from scrapledger.session import materialize
 from scrapledger.sources.inputs import Inputs
+from scrapledger.sources.landing import read_landed_files, read_structure_docs
 from scrapledger.sources.structure_xml import parse_structures
 from scrapledger.sources.warehouse import Warehouse
 
@@ -49,36 +50,42 @@ def full_refresh(
 
 def file_load_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed file's status, and whether its feed's Bronze rows come from it."""
-    status = landed.file_status(_files(spark, data_dir)).select(*landed.FILE_KEY, "status", "n_rows")
-    marked = landed.mark_current(materialize(status))
+    status = landed.file_status(read_landed_files(spark, data_dir))
+    marked = landed.mark_current(materialize(status.select(*landed.FILE_KEY, "status", "n_rows")))
     return marked.select("file_id", *landed.FEED_KEY, "status", "n_rows", "is_current")
 
 
 def ingest_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ingest run's files by status, its rows, and whether it passed as a whole."""
-    return landed.run_report(landed.file_status(_files(spark, data_dir)))
+    return landed.run_report(landed.file_status(read_landed_files(spark, data_dir)))
+
+
+def feed_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pull behind each feed's Bronze rows, marking feeds whose later pulls all failed."""
+    return landed.feed_freshness(landed.file_status(read_landed_files(spark, data_dir)))
 
 
 def payload_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The length, opening text, header and record count of every landed response."""
-    return landed.payload_audit(_files(spark, data_dir))
+    return landed.payload_audit(read_landed_files(spark, data_dir))
 
 
 def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns that each API file lacks or adds, against the export and the usual header."""
-    return landed.header_drift(landed.file_headers(_files(spark, data_dir)))
+    return landed.header_drift(landed.file_headers(read_landed_files(spark, data_dir)))
 
 
 def load_guards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The blank payloads, structure stubs and empty code lists among the landed input."""
-    structures = materialize(parse_structures(Inputs(spark, data_dir).table("structure_docs")))
+    structures = materialize(parse_structures(read_structure_docs(spark, data_dir)))
     in_structures = guards.structure_findings(structures, codelists.codelist_table(structures))
-    return guards.blank_payloads(_files(spark, data_dir)).unionByName(in_structures)
+    return guards.blank_payloads(read_landed_files(spark, data_dir)).unionByName(in_structures)
 
 
 def snapshot_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive every good API file under its pull stamp, and return what the archive holds."""
-    files, archive = _files(spark, data_dir), Warehouse.for_one_run(spark, "archive").archive
+    files = read_landed_files(spark, data_dir, API)
+    archive = Warehouse.for_one_run(spark, "archive").archive
     archive.store(landed.api_records(files), files)
     return lineage.archive_contents(archive.read())
 
@@ -93,7 +100,3 @@ def lineage_backfill(
     table = Warehouse.for_one_run(spark, "lineage").bronze[API, DETAIL]
     rows = Inputs(spark, data_dir).api(DETAIL)
     return bronze.backfill_lineage(rows, table, source_uri, loaded_at)
-
-
-def _files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Inputs(spark, data_dir).table("landed_files")

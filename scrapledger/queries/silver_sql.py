@@ -7,8 +7,8 @@ _NUMBER = r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *"
 
 def number(text: str) -> str:
     """The expression for a text's value if it is a finite decimal."""
-    value = f"try_cast({text} AS DOUBLE)"
-    return f"CASE WHEN regexp_full_match({text}, '{_NUMBER}') AND isfinite({value}) THEN {value} END"
+    is_decimal, value = f"regexp_full_match({text}, '{_NUMBER}')", f"try_cast({text} AS DOUBLE)"
+    return f"CASE WHEN {is_decimal} AND isfinite({value}) THEN {value} END"
 
 
 def both_datasets(route: str) -> str:

@@ -45,3 +45,8 @@ def totals_detail_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether both datasets give the same scrapped tonnage for each area and year."""
     data = Layers(spark, data_dir)
     return tonnage.totals_detail_consistency(data.typed(TOTALS), data.typed(DETAIL))
+
+
+def vehicle_weight_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tonnes per scrapped vehicle of each area and year, against the area's usual figure."""
+    return tonnage.vehicle_weight_check(Layers(spark, data_dir).panel())

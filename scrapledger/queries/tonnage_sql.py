@@ -1,6 +1,6 @@
 """The tonnage queries in DuckDB SQL."""
 
-from scrapledger.queries.gold_sql import COUNTRY_ROWS, GOLD_COUNTRY_YEAR
+from scrapledger.queries.gold_sql import COUNTRY_ROWS, GOLD_COUNTRY_YEAR, screened_panel_of
 from scrapledger.queries.silver_sql import typed
 
 OPERATION_CROSSTAB = f"""
@@ -73,3 +73,12 @@ TOTALS_DETAIL_CONSISTENCY = f"""
         SELECT geo, year, max(value) AS detail_tonnes FROM {typed("detail_api")}
         WHERE wst_oper = 'GEN' AND waste = 'TOTAL' GROUP BY geo, year) USING (geo, year)
     WHERE coalesce(totals_tonnes, detail_tonnes) IS NOT NULL"""
+
+VEHICLE_WEIGHT_CHECK = f"""
+    SELECT *, tonnes_per_vehicle > 0 AND tonnes_per_vehicle
+           BETWEEN usual_tonnes_per_vehicle / 1.5 AND usual_tonnes_per_vehicle * 1.5 AS is_plausible
+    FROM (
+        SELECT geo, year, vehicles AS vehicle_count, weight_tonnes,
+               weight_tonnes / vehicles AS tonnes_per_vehicle,
+               median(weight_tonnes / vehicles) OVER (PARTITION BY geo) AS usual_tonnes_per_vehicle
+        FROM {screened_panel_of("totals_api")} WHERE vehicles > 0 AND weight_tonnes IS NOT NULL)"""

@@ -35,4 +35,4 @@ class Extract(Table):
         schema = ", ".join(f"{name} {dtype}" for name, dtype in GOLD_TYPES.items())
         reader = self.spark.read.schema(schema).options(**_DIALECT)
         paths = [version.path for version in versions]
-        return reader.csv(paths, multiLine=True, mode="FAILFAST")
+        return reader.csv(paths, multiLine=True, enforceSchema=False, mode="FAILFAST")

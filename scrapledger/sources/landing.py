@@ -12,29 +12,46 @@ without an order are read after those that have one, in an arbitrary but fixed o
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scrapledger.datasets import DATASETS
+from scrapledger.datasets import API, DATASETS, EXPORT
 from scrapledger.functions.times import parse_pull_stamp
+from scrapledger.operators.frames import spread
 from scrapledger.sources import folders
 from scrapledger.sources.inputs import Inputs
 
-_CSV_PATH = r"([^/]+)/([^/]+?)(?:_(\d{8}t\d{6})(?:_(\d+))?)?\.csv\z"
+_CSV_PATH = r"/([^/]+)/([^/]+)/([^/]+?)(?:_(\d{8}t\d{6})(?:_(\d+))?)?\.csv\z"
 _XML_PATH = r"/(?:(\d+)_)?([^/]+)\.xml\z"
 
 
-def read_landed_files(spark: SparkSession, folder: str, route: str) -> DataFrame:
-    """The landed CSV files of one route, one row each, with their text in ``body``."""
-    inputs = Inputs(spark, folder)
-    if folders.exists(spark, inputs.path("landed_files")):
-        return inputs.table("landed_files").where(F.col("route") == route)
+def read_landed_files(spark: SparkSession, folder: str, route: str | None = None) -> DataFrame:
+    """The landed CSV files, of one route or both, one row each with their text in ``body``."""
+    files = _table_or(_plain_csv_files, Inputs(spark, folder), "landed_files")
+    return files.where(F.col("route") == route) if route else files
+
+
+def read_structure_docs(spark: SparkSession, folder: str) -> DataFrame:
+    """The landed structure documents, one row each with their text in ``body``."""
+    return _table_or(_plain_xml_files, Inputs(spark, folder), "structure_docs")
+
 
-    dataset, feed, stamp, attempt = (_path_part(_CSV_PATH, group) for group in (1, 2, 3, 4))
-    files = _text_files(spark, f"{inputs.folder}/{route}", "*.csv")
-    return files.where(dataset.isin([each.name for each in DATASETS])).select(
+def _table_or(read_plain: Callable[[Inputs], DataFrame], inputs: Inputs, name: str) -> DataFrame:
+    if not folders.exists(inputs.spark, inputs.path(name)):
+        return read_plain(inputs)
+    table = inputs.table(name)
+    return spread(table, table.columns[0])
+
+
+def _plain_csv_files(inputs: Inputs) -> DataFrame:
+    route, dataset, feed, stamp, attempt = (_path_part(_CSV_PATH, group) for group in range(1, 6))
+    is_in_layout = route.isin(API, EXPORT) & dataset.isin([each.name for each in DATASETS])
+    files = _text_files(inputs.spark, inputs.folder, "*.csv")
+    return files.where(is_in_layout).select(
         F.coalesce(attempt.try_cast("bigint"), F.lit(0)).alias("file_id"),
-        F.lit(route).alias("route"),
+        route.alias("route"),
         dataset.alias("dataset"),
         feed.alias("feed"),
         F.col("uri").alias("source_uri"),
@@ -46,15 +63,10 @@ def read_landed_files(spark: SparkSession, folder: str, route: str) -> DataFrame
     )
 
 
-def read_structure_docs(spark: SparkSession, folder: str) -> DataFrame:
-    """The landed structure documents, one row each, with their text in ``body``."""
-    inputs = Inputs(spark, folder)
-    if folders.exists(spark, inputs.path("structure_docs")):
-        return inputs.table("structure_docs")
-
+def _plain_xml_files(inputs: Inputs) -> DataFrame:
     order, dataflow = (_path_part(_XML_PATH, group) for group in (1, 2))
     after_ordered = F.shiftrightunsigned(F.xxhash64(dataflow), 2) + 2**62
-    return _text_files(spark, f"{inputs.folder}/structure", "*.xml").select(
+    return _text_files(inputs.spark, f"{inputs.folder}/structure", "*.xml").select(
         F.coalesce(order.try_cast("bigint"), after_ordered).alias("doc_id"),
         dataflow.alias("dataflow"),
         F.col("modified_at").alias("fetched_at"),

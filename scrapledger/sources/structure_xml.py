@@ -18,8 +18,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from scrapledger.operators.frames import spread
-
 # The elements that can name a code list, in reading order.
 COMPONENT_KINDS = ("Dimension", "TimeDimension", "Attribute")
 
@@ -60,7 +58,7 @@ def parse_structures(docs: DataFrame, with_lists: bool = True) -> DataFrame:
                     document["lists"] = _lists(root) if with_lists else []
                 yield pa.RecordBatch.from_pylist(documents, arrow_schema)
 
-    return spread(docs.select("doc_id", "dataflow", "body"), "doc_id").mapInArrow(parse, schema)
+    return docs.select("doc_id", "dataflow", "body").mapInArrow(parse, schema)
 
 
 def _without_namespaces(body: str | None) -> ElementTree.Element:

@@ -2,8 +2,8 @@
 
 Overwriting a folder in place destroys the old rows before the new ones exist. Each write here
 goes to a new numbered subfolder instead, and counts only once Spark has left its ``_SUCCESS``
-marker, so a failed or stopped job changes nothing. Nothing is deleted: superseded subfolders are
-left to the storage's retention rules. A table has one writer at a time.
+marker, so a failed or stopped job changes nothing. Nothing is deleted, since a reader may still be
+using it; ``Table.superseded`` names what can go. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -51,6 +51,10 @@ class Table:
         """The rows as of now; later writes do not change the returned DataFrame."""
         return self._scan(self.current_versions())
 
+    def read_batch(self, batch: int | str) -> DataFrame:
+        """The rows that one stored batch wrote."""
+        return self._scan(list(self._completed(str(batch))))
+
     def replace(self, rows: DataFrame) -> DataFrame:
         """Replace the rows and the schema, and return the table as read back."""
         version = self._write(rows, self._next_version(None))
@@ -78,6 +82,16 @@ class Table:
                 break
         return versions
 
+    def superseded(self) -> list[str]:
+        """The subfolders that no new reader needs; a restarted job still needs the last batch."""
+        oldest = min((version.number for version in self.current_versions()), default=0)
+        last_batch = self.last_batch()
+        return [
+            version.path
+            for version in reversed(self._started())
+            if version.number < oldest and (version.batch is None or version.batch != last_batch)
+        ]
+
     def _started(self) -> list[Version]:
         names = reversed(folders.entry_names(self.spark, self.path))
         matches = filter(None, map(_VERSION_NAME.fullmatch, names))
@@ -148,9 +162,13 @@ class GroupedTable(Table):
         wanted = groups.select(*self.group_by).distinct()
         return lookup_join(rows, wanted, self.group_by, "left_semi").select(*rows.columns)
 
+    def with_stored_groups(self, rows: DataFrame) -> DataFrame:
+        """``rows`` together with what the table already holds for their groups, if anything."""
+        return rows.unionByName(self.read_groups(rows)) if self.exists() else rows
+
     def read_batch(self, batch: int | str) -> DataFrame:
         """The rows that one stored batch wrote."""
-        return self._without_markers(self._scan(list(self._completed(str(batch)))))
+        return self._without_markers(super().read_batch(batch))
 
     def replace_groups(
         self, rows: DataFrame, batch: int | str, also_clear: DataFrame | None = None

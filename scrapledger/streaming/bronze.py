@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from scrapledger.datasets import API
 from scrapledger.operators import landed
+from scrapledger.operators.frames import spread
 from scrapledger.operators.joins import lookup_join
 from scrapledger.operators.landed import FILE_KEY
-from scrapledger.session import cached
 from scrapledger.sources.tables import GroupedTable, Table
 from scrapledger.streaming.job import StreamJob
 
+_FEED = ("dataset", "feed")
+
 
 class BronzeStream(StreamJob):
     """Keeps each feed's rows at its newest good file, and logs every file with its status."""
@@ -22,7 +24,8 @@ class BronzeStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.file_log = Table(spark, f"{self.folder}/files")
-        self.records = GroupedTable(spark, f"{self.folder}/records", ["dataset", "feed"])
+        self.current_files = GroupedTable(spark, f"{self.folder}/current_files", _FEED)
+        self.records = GroupedTable(spark, f"{self.folder}/records", _FEED)
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
         """Only the API files."""
@@ -30,13 +33,16 @@ class BronzeStream(StreamJob):
 
     def store(self, rows: DataFrame, batch: int) -> None:
         """Log the batch's files, then load those that are now the newest of their feed."""
-        self.file_log.append(landed.file_status(rows).withColumn("batch", F.lit(batch)), batch)
-        history = self.file_log.read()
-        arrived = history.where(F.col("batch") == batch)
-        newest = landed.newest_good_files(history).join(arrived, list(FILE_KEY), "left_semi")
-        with cached(newest):
-            records = landed.api_records(lookup_join(rows, newest, FILE_KEY, "left_semi"))
-            self.records.replace_groups(records.drop("route"), batch, also_clear=newest)
+        files = spread(rows, *FILE_KEY)
+        self.file_log.append(landed.file_status(files), batch)
+        arrived = self.file_log.read_batch(batch)
+        known = self.current_files.with_stored_groups(arrived)
+        newest = arrived.join(landed.newest_good_files(known), list(FILE_KEY), "left_semi")
+        self.current_files.replace_groups(newest, batch)
+
+        replacing = self.current_files.read_batch(batch).select(*FILE_KEY)
+        records = landed.api_records(lookup_join(files, replacing, FILE_KEY, "left_semi"))
+        self.records.replace_groups(records.drop("route"), batch, also_clear=replacing)
 
     def result(self) -> DataFrame:
         """The records of each feed's newest good file."""

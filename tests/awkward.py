@@ -7,6 +7,8 @@ from __future__ import annotations
 
 import csv
 import io
+import re
+from itertools import product
 from random import Random
 
 from scrapledger.datasets import DATASETS, DETAIL, TOTALS, Dataset
@@ -29,7 +31,8 @@ ODD_VALUES = [None, "", " ", "\t", ":", "1,5", "NaN", "Infinity", "1d", "1e999",
 ODD_NUMBERS = [" 84.1 ", "841E-1", "+.5", "5.", "0", "-2.5", "5\n", "\t5", "1e-3", "1.2.3"]
 FLAGS = ["e", "i", "u", "p", "b", "eu", "E", "", " ", "\t"]
 STAMPS = ["28/04/26 11:00:00", "29/02/24 23:59:59", "31/12/99 00:00:00", "30/03/25 02:30:00"]
-ODD_STAMPS = [None, "", "29/02/25 10:00:00", "1/4/26 11:00:00", "28/04/26 24:00:00", "28/04/2026 11:00:00"]
+UNREAL_STAMPS = ["29/02/25 10:00:00", "28/04/26 24:00:00"]
+ODD_STAMPS = [None, "", "1/4/26 11:00:00", "28/04/2026 11:00:00", *UNREAL_STAMPS]
 PROSE = ['a, "b"', "two\nlines", "cr\r\nlf", " padded ", "back\\slash\\", "NA", "Žürich 🚗", '"']
 
 _SERIES = {
@@ -52,7 +55,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list]:
         **tables,
         "totals_pulls": _pulls(random),
         "landed_files": [_landed_file(random, file_id) for file_id in range(160)],
-        "structure_docs": [_structure_doc(random, doc_id) for doc_id in random.sample(range(99), 30)],
+        "structure_docs": [_structure_doc(random, n) for n in random.sample(range(99), 30)],
         "code_lists": _code_lists(),
         "countries": _countries(),
         "anomaly_notes": _notes(random),
@@ -85,10 +88,10 @@ def _observation(random: Random, dataset: Dataset) -> dict:
 
 
 def _labelled(random: Random, row: dict) -> dict:
-    labels = {
-        coded.export_label: _mostly(random, [row[coded.source] and f"{row[coded.source]}!"], [None, *PROSE])
-        for coded in DETAIL.coded
-    }
+    labels = {}
+    for coded in DETAIL.coded:
+        listed_label = row[coded.source] and f"{row[coded.source]}!"
+        labels[coded.export_label] = _mostly(random, [listed_label], [None, *PROSE])
     return {**row, **labels, "structure_id": _mostly(random, ["FLOW(1.0)"], [None, "FLOW(2.0)"])}
 
 
@@ -123,7 +126,8 @@ def _landed_file(random: Random, file_id: int) -> dict:
     writer.writerow(header if route == "api" else random.choice([header, ["whatever"]]))
     writer.writerows([row.get(names.get(name), "remark") for name in header] for row in rows)
     body = text.getvalue()
-    spoiled = [None, "", " \t\r\n", "<html>\n<p>closed</p>\n", body[:-9], body + 'a,"open\n\nb', body + " "]
+    not_csv = [None, "", " \t\r\n", "<html>\n<p>closed</p>\n"]
+    spoiled = [*not_csv, body[:-9], body + 'a,"open\n\nb', body + " "]
     return landed_file(
         file_id,
         _mostly(random, [body, body.rstrip("\r\n"), "\r\n" + body], spoiled, 0.3),
@@ -140,17 +144,20 @@ def _structure_doc(random: Random, doc_id: int) -> dict:
     list_ids, code_ids = [f"L{n}" for n in range(25)] + ["", "007"], [*"ABCDEF", "", "007", "7"]
 
     def name() -> str:
-        lang = random.choice(["", *(f' xml:lang="{tag}"' for tag in ("en", "de", "fr", "EN", "en-GB"))])
+        tag = random.choice(["", "en", "de", "fr", "EN", "en-GB"])
+        lang = tag and f' xml:lang="{tag}"'
         text = random.choice(["", " ", "One", "one", " Two ", "R&amp;D &#233;", "<![CDATA[<a>]]>b"])
         return f"<c:Name{lang}>{text}</c:Name>"
 
     def code() -> str:
-        parent = random.choice(["", f'<s:Parent><Ref id="{random.choice(code_ids)}"/></s:Parent>'] * 2 + ["<s:Parent/>"])
+        link = f'<s:Parent><Ref id="{random.choice(code_ids)}"/></s:Parent>'
+        parent = _mostly(random, ["", link], ["<s:Parent/>"])
         names = "".join(name() for _ in range(random.randrange(4)))
         return f'<s:Code id="{random.choice(code_ids)}">{names}{parent}</s:Code>'
 
     own = random.choices(list_ids, k=6)
-    lists = [list_xml(each, *[code() for _ in range(random.randrange(9))]) for each in own + own[:1]]
+    own.append(own[0])
+    lists = [list_xml(each, *[code() for _ in range(random.randrange(9))]) for each in own]
     components = [
         component_xml(
             random.choice(["geo", "GEO", "unit", "waste", "flag", ""]),
@@ -161,9 +168,10 @@ def _structure_doc(random: Random, doc_id: int) -> dict:
     ]
     doc = structure_doc(doc_id, *lists, "<s:Deep><s:Deeper>", *components, "</s:Deeper></s:Deep>")
     body = doc["body"]
-    renamed = body.replace("s:", "str:").replace("xmlnstr:s", "xmlns:str").replace("xmlnstr:", "xmlns:")
+    renamed = re.sub(r"(</?|xmlns:)s\b", r"\1other", body)
     declared = f'<?xml version="1.0" encoding="ISO-8859-1"?>{body}'
-    return {**doc, "body": _mostly(random, [body, renamed, declared], [None, "", body[:-3], body + "<x/>"], 0.2)}
+    spoiled = [None, "", body[:-3], body + "<x/>"]
+    return {**doc, "body": _mostly(random, [body, renamed, declared], spoiled, 0.2)}
 
 
 def _code_lists() -> list[tuple]:
@@ -173,7 +181,7 @@ def _code_lists() -> list[tuple]:
         "UNIT": ["T", "PC"],
         "OBS_FLAG": ["e", "i", "u"],
     }
-    rows = [(name, "a", code, f"{code}!", day(0)) for name, codes in listed.items() for code in codes]
+    rows = [(name, "a", code, f"{code}!", day(0)) for name in listed for code in listed[name]]
     second_labels = [("WASTE", "a", "W1", "w1!", day(0)), ("UNIT", "a", "PC", "PC! ", day(0))]
     return [*rows, *rows[:3], ("UNIT", "b", "T", "T!", day(1)), *second_labels]
 
@@ -194,7 +202,7 @@ def _countries() -> list[dict]:
 
 
 def _notes(random: Random) -> list[tuple]:
-    keys = [(code, year) for code in ("AA", "BB", "XB", "EE", "UNION") for year in (2016, 2018, 2021)]
+    keys = product(("AA", "BB", "XB", "EE", "UNION"), (2016, 2018, 2021))
     return [(code, year, random.choice(PROSE)) for code, year in [*keys, ("AA", -1), ("AA", 2**62)]]
 
 

@@ -87,8 +87,8 @@ class Document:
         ]
 
     def labelled_codes(self) -> list[tuple[str, str, str]]:
-        labelled = [(each, code, label_of(names, "en")[0]) for each, code, _, names in self.entries()]
-        return list(filter(all, labelled))
+        codes = [(each, code, label_of(names, "en")[0]) for each, code, _, names in self.entries()]
+        return list(filter(all, codes))
 
 
 def label_of(names: list[tuple[str, str]], lang: str) -> tuple[str | None, bool]:

@@ -113,7 +113,7 @@ def component_xml(component_id: str, codelist_id: str, kind: str = "Dimension")
     return f'<s:{kind} id="{component_id}">{named}</s:{kind}>'
 
 
-def structure_doc(doc_id: int, *elements: str, **others) -> dict:
+def structure_doc(doc_id: int, *elements: str) -> dict:
     """One structure document around some lists and components."""
     body = f'<s:Root xmlns:s="urn:test:s" xmlns:c="urn:test:c">{"".join(elements)}</s:Root>'
-    return {"doc_id": doc_id, "dataflow": f"F{doc_id}", "fetched_at": day(0), "body": body, **others}
+    return {"doc_id": doc_id, "dataflow": f"F{doc_id}", "fetched_at": day(0), "body": body}

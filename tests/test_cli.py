@@ -89,7 +89,8 @@ def test_a_bad_file_fails_the_run_but_not_the_other_loads(run, folder, warehouse
 
     pulls = tmp_path / "pulls"
     pulls.mkdir()
-    pq.write_table(arrow_table("totals_pulls", [pulled("EL", 2020, 101, on=9)]), pulls / "1.parquet")
+    pull = arrow_table("totals_pulls", [pulled("EL", 2020, 101, on=9)])
+    pq.write_table(pull, pulls / "1.parquet")
     assert run("merge-pulls", pulls, warehouse.root) == 0
     assert run("refresh-gold", pulls, warehouse.root) == 0
     assert run("stream", "alerts", pulls, warehouse.root) == 0

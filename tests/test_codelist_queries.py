@@ -16,12 +16,16 @@ def documents(data_dir):
 
 
 def test_dsd_components(spark, data_dir, documents):
-    expected = [(doc.doc_id, doc.dataflow, *use) for doc in documents for use in doc.components().items()]
+    expected = [
+        (doc.doc_id, doc.dataflow, *use) for doc in documents for use in doc.components().items()
+    ]
     assert_same_rows(codelists.dsd_components(spark, data_dir), expected)
 
 
 def test_dsd_codes(spark, data_dir, documents):
-    expected = [(doc.doc_id, doc.dataflow, *code) for doc in documents for code in doc.labelled_codes()]
+    expected = [
+        (doc.doc_id, doc.dataflow, *code) for doc in documents for code in doc.labelled_codes()
+    ]
     assert_same_rows(codelists.dsd_codes(spark, data_dir), expected)
 
 
@@ -80,10 +84,11 @@ def test_load_guards(spark, data_dir, documents):
     blank = [file["file_id"] for file in files if plain.status_of(file) == "blank"]
     stubs = [doc.doc_id for doc in documents if not doc.components()]
     owners = plain.list_owners(documents)
+    empty = owners.keys() - filled
     expected = [
         *[("blank_payload", file_id, None, None, "error") for file_id in blank],
         *[("no_components", None, doc_id, None, "error") for doc_id in stubs],
-        *[("empty_codelist", None, owners[name][0], name, "warning") for name in owners.keys() - filled],
+        *[("empty_codelist", None, owners[name][0], name, "warning") for name in empty],
         *([] if filled else [("no_code_rows", None, None, None, "error")]),
     ]
     assert_same_rows(ingest.load_guards(spark, data_dir), expected)

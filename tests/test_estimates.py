@@ -60,7 +60,7 @@ def test_the_sample_has_five_distinct_observations_of_each_area(spark, data_dir)
         assert (draw_no, n_population) == (len(draws[geo]) + 1, len(populations[geo]))
         draws[geo].append(tuple(observation))
     for geo, population in populations.items():
-        assert len(draws[geo]) == len(population.intersection(draws[geo])) == min(5, len(population))
+        assert len(draws[geo]) == len(population & set(draws[geo])) == min(5, len(population))
 
 
 def test_the_sample_depends_on_the_seed_and_on_nothing_else(spark, small_data):

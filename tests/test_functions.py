@@ -24,14 +24,16 @@ def apply(spark):
 
 
 def test_a_year_is_exactly_four_ascii_digits(apply):
-    others = [None, "", "202", "20200", " 2020", "2020\n", "2020-Q1", "+202", "٢٠٢٠"]
+    near_misses = ["+202", "20.0", "202 ", "2e10", "٢٠", "٢٠٢٠"]
+    others = [None, "", "202", "20200", " 2020", "2020\n", "2020-Q1", *near_misses]
     assert apply(text.year_of, ["2020", "0007", *others]) == [2020, 7] + [None] * len(others)
     assert apply(text.is_year, others) == [False] * len(others)
 
 
 def test_a_number_is_a_finite_decimal(apply):
     numbers = {" 84.1 ": 84.1, "841E-1": 84.1, "-2": -2.0, "+.5": 0.5, "5.": 5.0, "1e-999": 0.0}
-    others = [None, "", ".", ":", "1,5", "NaN", "Infinity", "1d", "1f", "0x1p3", "1e999", "\t5", "1e"]
+    castable = ["NaN", "Infinity", "1d", "1f", "0x1p3", "1e999", "\t5"]
+    others = [None, "", ".", ":", "1,5", "1e", *castable]
     assert apply(text.number_of, numbers) == list(numbers.values())
     assert apply(text.number_of, others) == [None] * len(others)
 
@@ -56,8 +58,8 @@ def test_stamps_and_days_are_in_utc_in_any_session(apply, settings, zone):
 
 def test_an_update_stamp_must_be_a_real_time_in_exactly_its_form(apply):
     wrong_form = ["1/03/25 10:00:00", "01/03/2025 10:00:00", "01/03/25 10:00:00 ", "01/03/25"]
-    no_such_time = ["29/02/25 10:00:00", "01/13/25 10:00:00", "01/03/25 24:00:00", "01/03/25 10:00:60"]
-    assert apply(times.parse_update_stamp, wrong_form + no_such_time) == [None] * 8
+    unreal = ["29/02/25 10:00:00", "01/13/25 10:00:00", "01/03/25 24:00:00", "01/03/25 10:00:60"]
+    assert apply(times.parse_update_stamp, wrong_form + unreal) == [None] * 8
 
 
 def test_a_fingerprint_tells_which_column_is_null(spark):

@@ -52,8 +52,8 @@ def test_a_feed_keeps_its_newest_good_file_across_separate_landings(warehouse, l
     def ingest(*files):
         return bronze.ingest_api(land(*files), warehouse, LOAD_TIME)
 
-    feeds = ("east", "north", "south", "west")
-    assert ingest(*[landed_file(n, api_csv(("AA", 2020, 1)), 5, f) for n, f in enumerate(feeds)]).passed
+    feeds, body = ("east", "north", "south", "west"), api_csv(("AA", 2020, 1))
+    assert ingest(*[landed_file(n, body, on=5, feed=feed) for n, feed in enumerate(feeds)]).passed
     report = ingest(
         landed_file(10, api_csv(("AA", 2020, 2)), on=6, feed="east"),
         landed_file(11, api_csv(("AA", 2020, 2)) + "cut,off", on=6, feed="north"),
@@ -118,7 +118,8 @@ def test_a_large_feed_replaces_only_itself_and_only_if_sound(warehouse, land, tm
     def load(body, **options):
         path = tmp_path / "large.csv"
         path.write_text(body)
-        return bronze.load_large_feed(str(path), warehouse, LOAD_TIME, API, TOTALS, "big", **options)
+        feed = (API, TOTALS, "big")
+        return bronze.load_large_feed(str(path), warehouse, LOAD_TIME, *feed, **options)
 
     bronze.ingest_api(land(landed_file(1, api_csv(("AA", 2020, 1)))), warehouse, LOAD_TIME)
     load(api_csv(("BB", 2020, 2)), quoted_line_breaks=False)
@@ -195,7 +196,8 @@ def test_a_refresh_that_is_stopped_at_every_stage_still_ends_right(spark, wareho
         landed_file(2, api_csv(("AA", 2020, 90), ("", 2020, 1)), feed="overlapping"),
     )
     lookups = frame(spark, "countries", [country("AA")]), frame(spark, "anomaly_notes")
-    for stage in ("archive/index", "totals_api", "api_files", "quarantine", "country_year", "/extract"):
+    stages = ("archive/index", "totals_api", "api_files", "quarantine", "country_year", "/extract")
+    for stage in stages:
         with stopped_while_writing(stage):
             refresh.full_refresh(landing, warehouse, LOAD_TIME, *lookups)
     assert refresh.full_refresh(landing, warehouse, LOAD_TIME, *lookups).passed
@@ -212,7 +214,8 @@ def test_a_merge_counts_its_actions_and_can_be_stopped_and_repeated(spark, wareh
     def merge(*rows):
         return incremental.merge_pulls(warehouse, frame(spark, "totals_pulls", rows))
 
-    seed = [observation("AA", year, 1) for year in (None, 2018, 2019)] + [observation("BB", 2018, 1)]
+    keys = [("AA", None), ("AA", 2018), ("AA", 2019), ("BB", 2018)]
+    seed = [observation(geo, year, 1) for geo, year in keys]
     incremental.seed_merged_totals(warehouse, frame(spark, "totals_api", seed))
     seeded = stored()
     pull = [pulled("AA", None, 1, on=5), pulled("AA", 2019, 2, on=5), pulled("AA", 2020, 3, on=5)]

@@ -53,6 +53,19 @@ def test_ingest_run_report(spark, data_dir, files):
     assert_same_rows(ingest.ingest_run_report(spark, data_dir), expected)
 
 
+def test_feed_freshness(spark, data_dir, files):
+    feeds = defaultdict(list)
+    for file in files:
+        feeds[file["route"], file["dataset"], file["feed"]].append(file)
+    expected = []
+    for key, feed in feeds.items():
+        stamps = [file["pulled_at"] for file in feed]
+        good = [file["pulled_at"] for file in feed if plain.status_of(file) == "good"]
+        n_bad_since = sum(not good or stamp > max(good) for stamp in stamps)
+        expected.append((*key, max(good, default=None), max(stamps), n_bad_since, n_bad_since > 0))
+    assert_same_rows(ingest.feed_freshness(spark, data_dir), expected)
+
+
 def test_payload_audit(spark, data_dir, files):
     expected = []
     for file in files:
@@ -74,7 +87,8 @@ def test_header_drift(spark, data_dir, files):
         for baseline, names in (("export", dataset.export_header), ("api", dataset.api_header)):
             missing = [name for name in names if name not in header]
             extra = [name for name in header if name not in names]
-            expected.append((file["file_id"], dataset.name, baseline, header == names, missing, extra))
+            drift = (header == names, missing, extra)
+            expected.append((file["file_id"], dataset.name, baseline, *drift))
     assert_same_rows(ingest.header_drift(spark, data_dir), expected)
 
 

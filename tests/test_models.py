@@ -1,5 +1,6 @@
 """The models, against direct solutions and on held-out data."""
 
+from itertools import product
 from random import Random
 
 import numpy as np
@@ -23,7 +24,8 @@ TESTED = f"""
 
 
 def calm_gold(spark, rows):
-    rates = frame(spark, "geo string, year bigint, recycling_rate double, recovery_rate double", rows)
+    schema = "geo string, year bigint, recycling_rate double, recovery_rate double"
+    rates = frame(spark, schema, rows)
     return rates.withColumns({"is_aggregate": F.lit(False), "anomaly_type": F.lit(None)})
 
 
@@ -36,9 +38,8 @@ def test_gap_fill_equals_least_squares_on_dummy_variables(spark, data_dir):
     solution = np.linalg.lstsq(design, list(observed.values()))[0] if observed else []
     weight = dict(zip(terms, map(float, solution), strict=True))
     expected = [
-        (geo, year, observed.get((geo, year)), weight[geo] + weight[year], (geo, year) not in observed)
-        for geo in geos
-        for year in years
+        (*cell, observed.get(cell), sum(map(weight.get, cell)), cell not in observed)
+        for cell in product(geos, years)
     ]
     assert_same_rows(models.panel_gap_fill(spark, data_dir), expected)
 
@@ -81,7 +82,8 @@ def test_the_held_out_year_does_not_reach_the_model(spark, small_data, model, ou
     panel, rate = Layers(spark, small_data).named_panel(), F.col("recycling_rate")
     is_held_out = F.col("year") == panel.agg(F.max("year")).first()[0]
     altered = panel.withColumn("recycling_rate", F.when(is_held_out, rate - 3).otherwise(rate))
-    assert rows_of(model(altered).select("geo", output)) == rows_of(model(panel).select("geo", output))
+    before, after = (rows_of(model(each).select("geo", output)) for each in (panel, altered))
+    assert before == after
 
 
 def test_with_nothing_to_learn_from_the_last_rate_is_carried_on(spark):

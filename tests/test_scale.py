@@ -35,29 +35,44 @@ def skewed(spark, n_rows, name, first_key=0):
     return spark.range(n_rows, numPartitions=24).select(key.alias("key"), n.alias(name))
 
 
-@pytest.mark.parametrize(
-    ("limit", "operator"),
-    [(10**7, "BroadcastHashJoin"), (10**5, "BroadcastHashJoin"), (0, "SortMergeJoin")],
-    ids=["whole lookup fits", "used part fits", "nothing fits"],
-)
+@pytest.fixture
+def lookup(spark):
+    """Two rows for every even key, 1.7 MB in all, of which the facts use 50 kB."""
+    return spark.range(30_000).select((F.col("id") % 15_000 * 2).alias("key"), "id")
+
+
+def top_join(plan):
+    return re.search(r"\w+Join", plan)[0]
+
+
+@pytest.mark.parametrize(("limit", "route"), [(10**7, "BroadcastHash"), (10**5, "SortMerge")])
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_lookup_gives_the_same_rows_by_every_route(spark, settings, plan_of, limit, operator, how):
+def test_a_lookup_is_broadcast_only_if_it_fits(spark, settings, plan_of, lookup, limit, route, how):
     settings(joins.BROADCAST_BYTES_SETTING, limit)
     settings(joins.SALT_ROWS_SETTING, 1)
     facts = skewed(spark, 900, "fact")
-    lookup = spark.range(30_000).select((F.col("id") % 15_000 * 2).alias("key"), "id")
     joined = joins.lookup_join(facts, lookup, ["key"], how)
-    assert re.search(r"\w+Join", plan_of(joined))[0] == operator
+    assert top_join(plan_of(joined)) == f"{route}Join"
     assert_same_rows(joined, facts.join(lookup, "key", how))
 
 
+@pytest.mark.parametrize(("limit", "route"), [(10**5, "BroadcastHash"), (10**4, "SortMerge")])
+def test_a_large_lookup_is_cut_to_its_used_part(spark, settings, plan_of, lookup, limit, route):
+    settings(joins.BROADCAST_BYTES_SETTING, limit)
+    facts = skewed(spark, 900, "fact")
+    joined = joins.add_lookups(facts, {"key": lookup})
+    assert top_join(plan_of(joined)) == f"{route}Join"
+    assert_same_rows(joined, facts.join(lookup, "key", "left"))
+
+
 @pytest.mark.parametrize("sizes", [(600, 300), (600, 12), (12, 600), (12, 12)])
 @pytest.mark.parametrize("right_keys", ["true", "key <> 0"])
 def test_a_balanced_full_join_equals_a_plain_one(spark, settings, sizes, right_keys):
     settings(joins.SALT_ROWS_SETTING, 20)
     left = skewed(spark, sizes[0], "a")
     right = skewed(spark, sizes[1], "b", first_key=7).where(right_keys)
-    assert_same_rows(joins.balanced_full_join(left, right, ["key"]), left.join(right, "key", "full"))
+    balanced = joins.balanced_full_join(left, right, ["key"])
+    assert_same_rows(balanced, left.join(right, "key", "full"))
 
 
 @pytest.mark.parametrize("join", [joins.balanced_join, joins.balanced_full_join])
@@ -92,7 +107,10 @@ def test_silver_does_not_shuffle_its_observations(spark, small_data, plan_of):
     assert "Exchange" not in above_the_scan
 
 
-def test_gold_needs_none_of_the_joins_of_the_silver_view(spark, small_data, plan_of):
+@pytest.mark.parametrize("limit", [10**7, 0], ids=["broadcast", "salted"])
+def test_gold_runs_none_of_the_joins_of_silver(spark, small_data, settings, plan_of, limit):
+    settings(joins.BROADCAST_BYTES_SETTING, limit)
+    settings(joins.SALT_ROWS_SETTING, 1)
     plan = plan_of(yearly_panel(silver.silver_totals(spark, small_data)))
     assert "Join" not in plan
     assert "source_uri" not in plan

@@ -96,8 +96,9 @@ def test_a_repeated_delivery_counts_once_and_bad_periods_are_set_aside(spark, tm
     assert rows_of(job.rejected.read().select("time_period")) == [("2020-Q1",)]
 
 
-def test_a_replay_comes_in_several_batches(spark, tmp_path, small_data):
+def test_a_replay_comes_in_several_batches_and_state_is_kept_on_disk(spark, tmp_path, small_data):
     pulls = Inputs(spark, small_data).table("totals_pulls")
     query = LoadMonitor(spark, str(tmp_path)).start(replay(pulls, "totals_pulls", "loaded_at"))
     query.awaitTermination()
     assert sum(progress.numInputRows > 0 for progress in query.recentProgress) == 3
+    assert "rocksdbSstFileSize" in query.lastProgress.stateOperators[0].customMetrics

@@ -72,6 +72,16 @@ def test_groups_are_replaced_cleared_and_folded_like_a_dict(spark, tmp_path, row
     assert GroupedTable(spark, str(tmp_path), ["geo"]).read().where("n = 99").isEmpty()
 
 
+def test_superseded_folders_are_those_that_neither_readers_nor_restarts_need(spark, tmp_path, rows):
+    table = Table(spark, str(tmp_path))
+    table.replace(rows())
+    for batch in (1, 2):
+        table.append(rows(), batch)
+    assert table.superseded() == []
+    table.replace(rows())
+    assert [Path(path).name for path in table.superseded()] == ["v00000001", "v00000002-batch-1"]
+
+
 def test_a_view_follows_replacements_made_through_another_handle(spark, tmp_path, rows):
     path = str(tmp_path / "a folder")
     followed = FollowedTable(spark, path, "geo string, n bigint").follow()
@@ -100,7 +110,8 @@ def test_every_value_survives_the_extract(spark, warehouse):
 
 def test_the_extract_is_ordered_across_files_that_each_have_a_header(spark, warehouse, settings):
     settings("spark.sql.adaptive.coalescePartitions.enabled", False)
-    keys = [(geo, year) for geo in ("b", "B", "é", "a", "\U0001f697", "Ａ") for year in range(30, 0, -1)]
+    geos = ("b", "B", "é", "a", "\N{AUTOMOBILE}", "\N{FULLWIDTH LATIN CAPITAL LETTER A}")
+    keys = [(geo, year) for geo in geos for year in range(30, 0, -1)]
     warehouse.extract.replace(frame(spark, GOLD_SCHEMA, [{"geo": g, "year": y} for g, y in keys]))
     files = sorted(Path(warehouse.extract.current_versions()[0].path).glob("*.csv"))
     assert len(files) > 1
