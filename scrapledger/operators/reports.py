@@ -8,12 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scrapledger.functions.text import percent_text
 from scrapledger.operators.frames import with_position
-from scrapledger.operators.gold import aggregate_rows, country_rows, with_status
+from scrapledger.operators.gold import aggregate_rows, area_history, country_rows, with_status
 from scrapledger.policy import DEFAULT_POLICY, DOCUMENTED, RATES, UNDIAGNOSED, Policy
 
 Years = Collection[int] | None
@@ -41,6 +41,7 @@ def choose_years(gold: DataFrame, years: Years = None, newest: int | None = None
     require_years(years)
     if years is not None:
         return sorted(set(years), reverse=True)
+    # Years have four digits, so this list stays short however large Gold is.
     available = country_rows(gold).select("year").distinct().collect()
     return sorted((row.year for row in available), reverse=True)[:newest]
 
@@ -147,7 +148,7 @@ def latest_period_slice(gold: DataFrame, years: Years = None) -> DataFrame:
 
 def aggregate_trend(gold: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Each published aggregate's rates from its oldest year on, beside the two targets."""
-    position = F.row_number().over(Window.partitionBy("geo").orderBy("year"))
+    position = F.row_number().over(area_history())
     return aggregate_rows(gold).select(
         "geo",
         "country_name",

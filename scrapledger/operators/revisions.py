@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from scrapledger.datasets import MEASURES, TOTALS
@@ -18,7 +18,7 @@ from scrapledger.functions.times import utc_moment
 from scrapledger.operators.gold import FLAG_COLUMNS, SERIES, with_status, yearly_panel
 from scrapledger.operators.joins import lookup_join
 from scrapledger.operators.reconcile import row_diff
-from scrapledger.operators.silver import typed_observations
+from scrapledger.operators.silver import typed_columns
 from scrapledger.policy import RATES
 from scrapledger.session import materialize
 
@@ -61,11 +61,10 @@ def known_at(pulls: DataFrame, moment: datetime) -> DataFrame:
 
 def snapshot_diff(pulls: DataFrame) -> DataFrame:
     """The distinct rows that differ between the last two pulls of each area that has two."""
-    newest_first = Window.partitionBy("geo").orderBy(F.desc("pulled_at"))
     last_two = materialize(
         pulls.select(*PULL_KEY)
         .distinct()
-        .withColumn("age", F.row_number().over(newest_first))
+        .withColumn("age", F.row_number().over(_newest_first()))
         .where(F.col("age") <= 2)
         .groupBy("geo")
         .agg(F.min("pulled_at").alias("before"), F.max("pulled_at").alias("after"))
@@ -133,24 +132,25 @@ def merge_actions(stored: DataFrame, pulled: DataFrame) -> DataFrame:
     return joined.select("key.*", "new.*", "pulled_at", action.alias("last_action"))
 
 
-def pull_panels(pulls: DataFrame) -> DataFrame:
-    """A yearly panel per pull, plus one row with a null year that records the pull itself.
+def changed_panels(pulls: DataFrame, held: DataFrame | None) -> DataFrame:
+    """The yearly panel of each area's newest pull, for the areas where ``pulls`` add to it.
 
-    That row lets a pull without a single usable year still replace its area's earlier figures.
+    ``held`` is what earlier calls returned for these areas. Every measure and flag is a maximum,
+    so the pieces of a pull combine in any order and any number of times. Rows without a year
+    stay, under a null year, so that a pull with no usable row still replaces older ones.
     """
-    typed = typed_observations(pulls, TOTALS, keep=["pulled_at"])
-    panels = yearly_panel(typed, keys=[*PULL_KEY, "year"])
-    return panels.unionByName(newest_stamps(pulls), allowMissingColumns=True)
-
-
-def newest_panels(panels: DataFrame) -> DataFrame:
-    """Of :func:`pull_panels`, or pieces of them, each area's newest pull put together.
-
-    Every measure and flag is a maximum, so pieces combine in any order and any number of times.
-    """
-    newest = panels.join(newest_stamps(panels), list(PULL_KEY), "left_semi")
-    combined = [F.max(name).alias(name) for name in (*SERIES, *FLAG_COLUMNS)]
-    return newest.groupBy(*PULL_KEY, "year").agg(*combined)
+    typed = typed_columns(pulls, TOTALS, keep=["pulled_at"])
+    pieces = yearly_panel(typed, keys=[*PULL_KEY, "year"]).withColumn("is_new", F.lit(True))
+    if held is not None:
+        pieces = pieces.unionByName(held, allowMissingColumns=True)
+    return (
+        pieces.withColumn("age", F.rank().over(_newest_first()))
+        .where(F.col("age") == 1)
+        .withColumn("has_changed", F.bool_or("is_new").over(Window.partitionBy("geo")))
+        .where("has_changed")
+        .groupBy(*PULL_KEY, "year")
+        .agg(*[F.max(name).alias(name) for name in (*SERIES, *FLAG_COLUMNS)])
+    )
 
 
 def revision_impact(old_gold: DataFrame, new_gold: DataFrame) -> DataFrame:
@@ -198,3 +198,8 @@ def drift_from_export(pulls: DataFrame, export: DataFrame) -> DataFrame:
         )
     )
     return per_pull.withColumn("n_changed", F.col("n_rows") - F.col("n_new") - F.col("n_same"))
+
+
+def _newest_first() -> WindowSpec:
+    """An area's pulls; filtering on the rank lets Spark drop the older ones before shuffling."""
+    return Window.partitionBy("geo").orderBy(F.desc("pulled_at"))

@@ -23,21 +23,25 @@ def is_placeable() -> Column:
     return F.col("geo").isNotNull() & is_year(F.col("time_period"))
 
 
-def typed_observations(bronze: DataFrame, dataset: Dataset, keep: Iterable[str] = ()) -> DataFrame:
-    """Rename and type Bronze rows: strict on the period, lenient on the value.
+def typed_columns(bronze: DataFrame, dataset: Dataset, keep: Iterable[str] = ()) -> DataFrame:
+    """Rename and type all Bronze rows; a period or value that cannot be read becomes null.
 
-    A row without an area or a four-digit year is left out; a value that is no number becomes
-    null. The columns named in ``keep`` pass through.
+    The columns named in ``keep`` pass through.
     """
-    return bronze.where(is_placeable()).select(
+    return bronze.select(
         "geo",
-        F.col("time_period").try_cast("bigint").alias("year"),
+        year_of(F.col("time_period")).alias("year"),
         *[F.col(coded.source).alias(coded.code) for coded in dataset.coded],
         number_of(F.col("obs_value")).alias("obs_value"),
         *keep,
     )
 
 
+def typed_observations(bronze: DataFrame, dataset: Dataset, keep: Iterable[str] = ()) -> DataFrame:
+    """The :func:`typed_columns` of the rows that have an area and a year, whatever their value."""
+    return typed_columns(bronze.where(is_placeable()), dataset, keep)
+
+
 def rejected_observations(bronze: DataFrame, dataset: Dataset) -> DataFrame:
     """The Bronze rows that cannot be fully typed, each with the first reason that applies."""
     value = F.col("obs_value")

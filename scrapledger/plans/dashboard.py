@@ -44,12 +44,13 @@ def refresh_dashboard(
         "undiagnosed_report": reports.undiagnosed_report,
     }
 
-    with cached(Extract(warehouse.spark, extract_folder).read()) as gold:
+    def store(name: str, gold: DataFrame) -> DataFrame:
+        return warehouse.panel(name).replace(panels[name](gold))
 
-        def store(name: str) -> DataFrame:
-            return warehouse.panel(name).replace(panels[name](gold))
-
-        stored = run_together(warehouse.spark, [partial(store, name) for name in panels])
+    with cached(Extract(warehouse.spark, extract_folder).read()) as extract:
+        # Filling the cache first keeps the panels from each parsing the CSV at the same time.
+        extract.count()
+        stored = run_together(warehouse.spark, [partial(store, name, extract) for name in panels])
 
     return stack(dict(zip(panels, map(_extent, stored), strict=True)), "panel")
 

@@ -12,9 +12,9 @@ from scrapledger.datasets import TOTALS
 from scrapledger.operators import revisions
 from scrapledger.operators.arrivals import arrival_batches
 from scrapledger.operators.gold import gold_table
-from scrapledger.operators.revisions import DELETED, INSERTED, PULL_KEY, UNCHANGED, UPDATED
+from scrapledger.operators.revisions import DELETED, INSERTED, UNCHANGED, UPDATED
 from scrapledger.policy import DEFAULT_POLICY, Policy
-from scrapledger.session import cached, materialize
+from scrapledger.session import materialize
 from scrapledger.sources.tables import GroupedTable
 from scrapledger.sources.warehouse import Warehouse
 
@@ -63,10 +63,8 @@ def absorb_pulls(current: GroupedTable, pulls: DataFrame, batch: int | str) -> D
     late, older pull change nothing. Repeating a batch returns what it gave the first time.
     """
     if not current.has_batch(batch):
-        with cached(revisions.pull_panels(pulls)) as arrived:
-            known = current.with_stored_groups(arrived)
-            changed = revisions.newest_panels(known).join(arrived, list(PULL_KEY), "left_semi")
-            current.replace_groups(changed, batch)
+        held = current.read_groups(pulls) if current.exists() else None
+        current.replace_groups(revisions.changed_panels(pulls, held), batch)
     return current.read_batch(batch)
 
 
@@ -94,8 +92,8 @@ def refresh_gold(
 ) -> DataFrame:
     """Bring the stored Gold up to date with the pulls, in batches by ``loaded_at``.
 
-    Each batch is named after the last load time that it covers, so a later or restarted run goes
-    on from there.
+    Each batch is named after the last load time that it covers, and a later or restarted run goes
+    on from there. Rows must therefore not appear with a load time before those already applied.
     """
     done = warehouse.gold.last_batch()
     batches = arrival_batches(pulls, "loaded_at", n_batches, after=int(done) if done else None)

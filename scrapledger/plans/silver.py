@@ -69,14 +69,13 @@ def publish_view(
     strict: bool = False,
 ) -> DataFrame:
     """Publish one dataset's Silver view after reporting the rows that it leaves out."""
-    spark = bronze.sparkSession
     steps = [
         partial(gates.check_periods, bronze, dataset, strict),
         partial(silver.silver_table, bronze, dataset, countries, codes),
     ]
-    _, view = run_together(spark, steps)
+    _, view = run_together(bronze.sparkSession, steps)
     view.createOrReplaceTempView(view_name(dataset))
-    return spark.table(view_name(dataset))
+    return view
 
 
 def quarantine_rejects(warehouse: Warehouse, bronze: Mapping[Dataset, DataFrame]) -> DataFrame:

@@ -162,10 +162,6 @@ class GroupedTable(Table):
         wanted = groups.select(*self.group_by).distinct()
         return lookup_join(rows, wanted, self.group_by, "left_semi").select(*rows.columns)
 
-    def with_stored_groups(self, rows: DataFrame) -> DataFrame:
-        """``rows`` together with what the table already holds for their groups, if anything."""
-        return rows.unionByName(self.read_groups(rows)) if self.exists() else rows
-
     def read_batch(self, batch: int | str) -> DataFrame:
         """The rows that one stored batch wrote."""
         return self._without_markers(super().read_batch(batch))

@@ -35,8 +35,9 @@ class BronzeStream(StreamJob):
         """Log the batch's files, then load those that are now the newest of their feed."""
         files = spread(rows, *FILE_KEY)
         self.file_log.append(landed.file_status(files), batch)
-        arrived = self.file_log.read_batch(batch)
-        known = self.current_files.with_stored_groups(arrived)
+        known = arrived = self.file_log.read_batch(batch)
+        if self.current_files.exists():
+            known = arrived.unionByName(self.current_files.read_groups(arrived))
         newest = arrived.join(landed.newest_good_files(known), list(FILE_KEY), "left_semi")
         self.current_files.replace_groups(newest, batch)
 

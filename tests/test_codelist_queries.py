@@ -78,6 +78,24 @@ def test_code_hierarchy_has_no_depth_limit(spark, tmp_path):
     assert_same_rows(result, [(f"c{n}", "c0", n) for n in range(5000)])
 
 
+def test_hostile_documents_give_nothing_and_fail_nothing(spark, tmp_path):
+    # Made up for the test: an entity bomb, an outside entity, a NUL and an unknown encoding.
+    def declaring(entities, label):
+        body = structure_doc(0, list_xml("L", code_xml("A", label)))["body"]
+        return f"<!DOCTYPE s:Root [{entities}]>{body}"
+
+    bomb = "".join(f'<!ENTITY e{n + 1} "{f"&e{n};" * 10}">' for n in range(10))
+    bodies = [
+        declaring(f'<!ENTITY e0 "ha">{bomb}', "&e10;"),
+        declaring(f'<!ENTITY outside SYSTEM "file://{__file__}">', "&outside;"),
+        declaring("", "\0"),
+        '<?xml version="1.0" encoding="no-such"?>' + declaring("", "Fine"),
+    ]
+    docs = [structure_doc(n) | {"body": body} for n, body in enumerate(bodies)]
+    codes = codelists.dsd_codes(spark, write_tables(tmp_path, structure_docs=docs))
+    assert_same_rows(codes.select("doc_id", "label"), [(3, "Fine")])
+
+
 def test_load_guards(spark, data_dir, documents):
     files = read_rows(data_dir, "landed_files")
     filled = {list_id for list_id, *_ in plain.loaded_codes(documents)}
