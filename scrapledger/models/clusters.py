@@ -2,57 +2,68 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+import math
+
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from scrapledger.operators.gold import calm_rows
 from scrapledger.session import materialize
 
 _POINT = ("mean_recycling", "mean_recovery")
+_POINTS_PER_PARTITION = 1_000_000
+_GROUP_TYPE = "struct<cluster_no: int, centre_recycling: double, centre_recovery: double>"
 
 # K-means can end with an empty group; it is then started again from another seed.
 _SEEDS = range(10)
 
 
 def country_clusters(gold: DataFrame, n_groups: int = 4) -> DataFrame:
-    """Each country's mean calm rates and its k-means group, numbered by ascending centre."""
-    means = (
+    """Each country's mean calm rates and its k-means group, numbered by ascending centre.
+
+    There are fewer than ``n_groups`` groups only if there are fewer distinct points.
+    """
+    means = materialize(
         calm_rows(gold)
         .dropna(subset="recovery_rate")
         .groupBy("geo")
         .agg(F.avg("recycling_rate").alias(_POINT[0]), F.avg("recovery_rate").alias(_POINT[1]))
     )
-    # The seeding draws by position, so a fixed layout is what makes a rerun give the same groups.
-    n_partitions = int(gold.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    means = materialize(means.repartition(n_partitions, *_POINT).sortWithinPartitions("geo"))
-    points = means.withColumn("features", array_to_vector(F.array(*_POINT)))
+    grouped, centres = _k_means(means, n_groups)
+    return grouped.withColumn("group", _described(centres)).select("geo", *_POINT, "group.*")
 
-    n_groups = min(n_groups, means.select(*_POINT).distinct().count())
-    if n_groups > 1:
-        grouped = _fit(points, n_groups).transform(points)
-    else:
-        grouped = points.withColumn("prediction", F.lit(0))
-
-    centres = grouped.groupBy("prediction").agg(*map(F.avg, _POINT)).collect()
-    centres.sort(key=lambda centre: centre[1:])
-    described = F.lit(None).cast(
-        "struct<cluster_no: int, centre_recycling: double, centre_recovery: double>"
-    )
-    for number, (group, recycling, recovery) in enumerate(centres, start=1):
-        centre = F.struct(
-            F.lit(number).alias("cluster_no"),
-            F.lit(recycling).alias("centre_recycling"),
-            F.lit(recovery).alias("centre_recovery"),
-        )
-        described = F.when(F.col("prediction") == group, centre).otherwise(described)
-    return grouped.withColumn("group", described).select("geo", *_POINT, "group.*")
 
+def _k_means(means: DataFrame, n_groups: int) -> tuple[DataFrame, list[Row]]:
+    """The points with a ``prediction``, and each predicted group with its centre."""
+    n_points, n_distinct = means.agg(F.count("*"), F.count_distinct(*_POINT)).first()
+    n_groups = min(n_groups, n_distinct)
+    if n_groups < 2:
+        grouped = means.withColumn("prediction", F.lit(0))
+        return grouped, _centres(grouped)
 
-def _fit(points: DataFrame, n_groups: int) -> KMeansModel:
+    # Seeding draws by position, so a layout that depends only on the data makes reruns agree.
+    points = means.withColumn("features", array_to_vector(F.array(*_POINT)))
+    n_partitions = math.ceil(n_points / _POINTS_PER_PARTITION)
+    laid_out = points.repartition(n_partitions, "geo").sortWithinPartitions("geo")
     for seed in _SEEDS:
-        model = KMeans(k=n_groups, seed=seed, initSteps=2 + seed, maxIter=100).fit(points)
-        if all(model.summary.clusterSizes):
-            return model
+        model = KMeans(k=n_groups, seed=seed, initSteps=2 + seed, maxIter=100).fit(laid_out)
+        grouped = model.transform(points)
+        centres = _centres(grouped)
+        if len(centres) == n_groups:
+            return grouped, centres
     raise RuntimeError(f"k-means found no {n_groups} non-empty groups")
+
+
+def _centres(grouped: DataFrame) -> list[Row]:
+    return grouped.groupBy("prediction").agg(*map(F.avg, _POINT)).collect()
+
+
+def _described(centres: list[Row]) -> Column:
+    """The number and centre of each row's predicted group."""
+    described = F.lit(None).cast(_GROUP_TYPE)
+    for number, (group, *centre) in enumerate(sorted(centres, key=lambda row: row[1:]), start=1):
+        fields = F.struct(F.lit(number), *map(F.lit, centre)).cast(_GROUP_TYPE)
+        described = F.when(F.col("prediction") == group, fields).otherwise(described)
+    return described

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scrapledger.datasets import EXPORTED_WASTE, FLAG, FLAG_CODES, OPERATION, UNIT, WASTE, Dataset
-from scrapledger.functions.text import is_unfilled, is_year, number_of
+from scrapledger.functions.text import is_unfilled, is_year, number_of, year_of
 from scrapledger.operators.joins import add_lookups
 
 COUNTRY_COLUMNS = ("geo", "iso_code", "country_name", "is_member", "is_aggregate")

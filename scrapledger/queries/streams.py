@@ -27,7 +27,7 @@ def stream_silver_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type, label and append the pulled rows as they arrived, each delivery once."""
     inputs, folder = Inputs(spark, data_dir), work_folder(spark, "silver-stream")
     job = SilverStream(spark, folder, inputs.table("countries"), inputs.table("code_lists"))
-    return job.catch_up(_pulls(inputs))
+    return job.catch_up(_pulls(inputs), state_partitions=spark.sparkContext.defaultParallelism)
 
 
 def stream_anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,8 +39,8 @@ def stream_anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_load_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the arriving pulls per day: their volume, lateness and untypable rows."""
-    job = LoadMonitor(spark, work_folder(spark, "load-monitor"))
-    return job.catch_up(_pulls(Inputs(spark, data_dir)))
+    inputs, job = Inputs(spark, data_dir), LoadMonitor(spark, work_folder(spark, "load-monitor"))
+    return job.catch_up(_pulls(inputs), state_partitions=spark.sparkContext.defaultParallelism)
 
 
 def stream_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:

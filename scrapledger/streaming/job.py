@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from scrapledger.operators.arrivals import arrival_batches
-from scrapledger.session import work_folder
+from scrapledger.session import changed_settings, work_folder
 from scrapledger.sources import folders
 from scrapledger.sources.inputs import SCHEMAS
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ON_DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -63,8 +63,14 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's main table as it is stored now."""
 
-    def start(self, arrivals: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start the stream: at intervals such as '5 minutes', else until it has caught up."""
+    def start(
+        self, arrivals: DataFrame, every: str | None = None, state_partitions: int | None = None
+    ) -> StreamingQuery:
+        """Start the stream: at intervals such as '5 minutes', else until it has caught up.
+
+        The first start fixes the number of ``state_partitions``, by default to the session's
+        shuffle partitions. Every batch commits each of them, so one per core is enough.
+        """
         writer = (
             self.transform(arrivals)
             .writeStream.foreachBatch(self.store)
@@ -72,16 +78,14 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         )
-        if self.spark.conf.get(_STATE_STORE_SETTING, None):
-            return writer.start()
         # State that no watermark trims would outgrow the heap, where the default store keeps it.
-        self.spark.conf.set(_STATE_STORE_SETTING, _ON_DISK_STATE_STORE)
-        try:
+        settings = {_STATE_STORE: self.spark.conf.get(_STATE_STORE, _ON_DISK_STATE_STORE)}
+        if state_partitions:
+            settings["spark.sql.shuffle.partitions"] = state_partitions
+        with changed_settings(self.spark, settings):
             return writer.start()
-        finally:
-            self.spark.conf.unset(_STATE_STORE_SETTING)
 
-    def catch_up(self, arrivals: DataFrame) -> DataFrame:
+    def catch_up(self, arrivals: DataFrame, state_partitions: int | None = None) -> DataFrame:
         """Process everything that has arrived, stop, and return the result."""
-        self.start(arrivals).awaitTermination()
+        self.start(arrivals, state_partitions=state_partitions).awaitTermination()
         return self.result()

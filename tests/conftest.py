@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import os
+from contextlib import ExitStack
 
 import pytest
 
-from scrapledger.session import build_session
+from scrapledger.session import build_session, changed_settings
 from scrapledger.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
 from tests.builders import write_tables
@@ -29,18 +30,8 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def settings(spark):
     """A function that changes session settings until the end of the test."""
-    earlier = {}
-
-    def change(name: str, value) -> None:
-        earlier.setdefault(name, spark.conf.get(name, None))
-        spark.conf.set(name, str(value))
-
-    yield change
-    for name, value in earlier.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda name, value: changes.enter_context(changed_settings(spark, {name: value}))
 
 
 @pytest.fixture
