@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from scrapledger.datasets import DATASETS, Dataset
@@ -27,6 +27,14 @@ def per_dataset(build: Callable[[Dataset], DataFrame]) -> DataFrame:
     return stack({dataset.name: build(dataset) for dataset in DATASETS}, "dataset")
 
 
+def group_for_text(rows: DataFrame, key: Sequence[str]) -> GroupedData:
+    """Group by a long text key for aggregates of text, for which Spark has to sort the rows.
+
+    A leading hash lets that sort compare numbers instead of whole keys.
+    """
+    return rows.groupBy(F.hash(*key), *key)
+
+
 def spread(rows: DataFrame, *key: str) -> DataFrame:
     """Give every core a share of a scan whose rows are costly to process, such as documents.
 

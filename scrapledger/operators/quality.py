@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scrapledger.datasets import FLAG, FLAG_CODES, MEASURES, Dataset
@@ -50,20 +50,23 @@ def row_count_parity(pairs: Mapping[str, tuple[DataFrame, DataFrame]]) -> DataFr
 
 def null_profile(rows: DataFrame) -> DataFrame:
     """Per column, its nulls and blanks; two all-null columns agree without proving anything."""
-
-    def profile(name: str, dtype: str) -> Column:
-        column = F.col(f"`{name}`")
-        n_blank = F.count_if(is_white_space(column)) if dtype == "string" else F.lit(0)
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            F.count("*").alias("n_rows"),
-            (F.count("*") - F.count(column)).alias("n_null"),
-            n_blank.cast("bigint").alias("n_blank"),
-        )
-
-    profiles = rows.agg(F.array(*[profile(*column) for column in rows.dtypes]).alias("profiles"))
-    all_null = (F.col("n_rows") > 0) & (F.col("n_null") == F.col("n_rows"))
-    return profiles.select(F.inline("profiles")).withColumn("all_null", all_null)
+    columns = [(F.col(f"`{name}`"), dtype == "string") for name, dtype in rows.dtypes]
+    blanks = [F.count_if(is_white_space(each)) if text else F.lit(0) for each, text in columns]
+    counts = rows.agg(
+        F.count("*").alias("n_rows"),
+        F.lit(rows.columns).alias("column_name"),
+        F.array(*[F.count(each) for each, _ in columns]).alias("n_filled"),
+        F.array(*blanks).cast("array<bigint>").alias("n_blank"),
+    )
+    n_rows, n_filled = F.col("n_rows"), F.col("n_filled")
+    per_column = counts.select(n_rows, F.inline(F.arrays_zip("column_name", "n_filled", "n_blank")))
+    return per_column.select(
+        "column_name",
+        n_rows,
+        (n_rows - n_filled).alias("n_null"),
+        "n_blank",
+        ((n_rows > 0) & (n_filled == 0)).alias("all_null"),
+    )
 
 
 def flag_profile(observations: DataFrame) -> DataFrame:

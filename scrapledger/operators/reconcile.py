@@ -17,7 +17,7 @@ from scrapledger.datasets import MEASURES, Dataset
 from scrapledger.errors import DataQualityError
 from scrapledger.functions.text import is_year, number_of
 from scrapledger.functions.times import parse_update_stamp
-from scrapledger.operators.frames import stack
+from scrapledger.operators.frames import group_for_text, stack
 from scrapledger.operators.joins import add_lookups, balanced_full_join, lookup_join
 from scrapledger.operators.silver import label_lookups, silver_columns, typed_observations
 from scrapledger.session import materialize
@@ -36,10 +36,12 @@ REPEAT_COUNTS = ("export_repeats", "api_repeats")
 
 def keyed_align(export: DataFrame, api: DataFrame, key: Sequence[str]) -> DataFrame:
     """Both loads side by side: one row per matching pair and one per unmatched row."""
+    # A leading hash lets the join's sorts compare numbers instead of whole keys.
+    key_hash = F.hash(*key).alias("key_hash")
     joined = balanced_full_join(
-        export.select(*key, F.struct(*MEASURES).alias("export")),
-        api.select(*key, F.struct(*MEASURES).alias("api")),
-        key,
+        export.select(key_hash, *key, F.struct(*MEASURES).alias("export")),
+        api.select(key_hash, *key, F.struct(*MEASURES).alias("api")),
+        ["key_hash", *key],
     )
     presence = (
         F.when(F.col("api").isNull(), "only_export")
@@ -164,8 +166,7 @@ def _tally_keys(rows: DataFrame, key: Sequence[str], by: Sequence[str]) -> DataF
             F.min(stated).alias(side),
             F.max(stated).alias(f"{side}_max"),
         ]
-    # Spark sorts to aggregate text; a leading hash lets it compare numbers instead of keys.
-    per_key = rows.groupBy(F.xxhash64(*key), *key).agg(*per_side)
+    per_key = group_for_text(rows, key).agg(*per_side)
 
     n_export, n_api = F.col("n_export"), F.col("n_api")
     is_complete = reduce(and_, [F.col(name).isNotNull() for name in key])

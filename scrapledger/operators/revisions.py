@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from scrapledger.datasets import MEASURES, TOTALS
 from scrapledger.functions.times import utc_moment
+from scrapledger.operators.frames import group_for_text
 from scrapledger.operators.gold import FLAG_COLUMNS, SERIES, with_status, yearly_panel
 from scrapledger.operators.joins import lookup_join
 from scrapledger.operators.reconcile import row_diff
@@ -81,8 +82,7 @@ def snapshot_diff(pulls: DataFrame) -> DataFrame:
 def one_row_per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Settle a repeated key on its greatest ``obs_value`` text, then its greatest ``obs_flag``."""
     greatest = F.max(F.struct("obs_value", "obs_flag")).alias("stated")
-    # Spark sorts to aggregate text; a leading hash lets it compare numbers instead of keys.
-    return rows.groupBy(F.xxhash64(*key), *key).agg(greatest).select(*key, "stated.*")
+    return group_for_text(rows, key).agg(greatest).select(*key, "stated.*")
 
 
 def revision_history(pulls: DataFrame) -> DataFrame:

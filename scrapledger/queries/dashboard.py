@@ -63,12 +63,12 @@ def latest_period_slice(
 
 def aggregate_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each published aggregate's rates over time, beside the two targets."""
-    return reports.aggregate_trend(Layers(spark, data_dir).named_panel())
+    return reports.aggregate_trend(Layers(spark, data_dir).aggregate_panel())
 
 
 def latest_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest headline figures of each published aggregate."""
-    return reports.latest_aggregate(Layers(spark, data_dir).named_panel())
+    return reports.latest_aggregate(Layers(spark, data_dir).aggregate_panel())
 
 
 def documented_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from scrapledger.datasets import DATASETS, TOTALS, Dataset
 from scrapledger.operators import gold, silver
+from scrapledger.operators.joins import lookup_join
 from scrapledger.sources.inputs import Inputs
 
 # The load time that queries stamp on the rows they store, unless they are given another.
@@ -37,6 +38,12 @@ class Layers(Inputs):
         """Gold's measures and country columns, for queries that do not look at anomalies."""
         return gold.with_countries(self.panel(), self.table("countries"))
 
+    def aggregate_panel(self) -> DataFrame:
+        """The :meth:`named_panel` of the few published aggregates, picked before the pivot."""
+        aggregates = gold.aggregate_rows(self.table("countries"))
+        typed = lookup_join(self.typed(TOTALS), aggregates.select("geo"), ["geo"], "left_semi")
+        return gold.with_countries(gold.yearly_panel(typed), aggregates)
+
     def gold(self, totals: DataFrame | None = None) -> DataFrame:
         """Gold, from the folder's own Bronze totals or from others."""
         typed = self.typed(TOTALS) if totals is None else silver.typed_observations(totals, TOTALS)
