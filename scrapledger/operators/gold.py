@@ -129,17 +129,18 @@ def target_tests(policy: Policy = DEFAULT_POLICY) -> dict[str, Column]:
 def annotate(panel: DataFrame, countries: DataFrame, notes: DataFrame) -> DataFrame:
     """Add the country columns and the ``cause_note`` filed under the ISO code and year.
 
-    The notes travel with their country as a map by year. That saves a second shuffle of the
+    The notes reach the panel as one map by year per area. That saves a second shuffle of the
     panel, in which all areas without an ISO code would meet. Two notes for one year are an error.
     """
     notes_by_year = (
         notes.where(F.col("ref_year").between(0, LAST_POSSIBLE_YEAR))
-        .groupBy("iso_code")
+        .join(countries.select("geo", "iso_code"), "iso_code")
+        .groupBy("geo")
         .agg(F.map_from_entries(F.collect_set(F.struct("ref_year", "cause_note"))).alias("notes"))
     )
-    annotated = countries.select(*COUNTRY_COLUMNS).join(notes_by_year, "iso_code", "left")
     return (
-        panel.join(annotated, "geo", "left")
+        with_countries(panel, countries)
+        .join(notes_by_year, "geo", "left")
         .withColumn("cause_note", F.try_element_at("notes", "year"))
         .drop("notes")
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scrapledger.operators import codelists, landed
+from scrapledger.operators.joins import unmatched
 
 ERROR = "error"
 WARNING = "warning"
@@ -27,9 +28,8 @@ def structure_findings(structures: DataFrame, table: DataFrame) -> DataFrame:
     empty is a warning.
     """
     stubs = codelists.documents_without_components(structures)
-    filled = table.select("codelist_id").distinct()
-    empty_lists = codelists.list_owners(structures).join(filled, "codelist_id", "left_anti")
-    no_rows = filled.groupBy().count().where(F.col("count") == 0)
+    empty_lists = unmatched(codelists.list_owners(structures), table, ["codelist_id"])
+    no_rows = table.groupBy().count().where(F.col("count") == 0)
     return (
         _findings(stubs, "no_components", ERROR)
         .unionByName(_findings(empty_lists, "empty_codelist", WARNING))

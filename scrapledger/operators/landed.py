@@ -132,10 +132,9 @@ def header_drift(headers: DataFrame) -> DataFrame:
     )
     return (
         headers.where((F.col("route") == API) & header.isNotNull())
-        .select("file_id", "dataset", header, F.explode(baselines).alias("baseline", "expected"))
+        .select(*FILE_KEY, header, F.explode(baselines).alias("baseline", "expected"))
         .select(
-            "file_id",
-            "dataset",
+            *FILE_KEY,
             "baseline",
             (header == expected).alias("header_matches"),
             absent_from(expected, header).alias("missing"),

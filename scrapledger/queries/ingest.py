@@ -72,7 +72,8 @@ def payload_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns that each API file lacks or adds, against the export and the usual header."""
-    return landed.header_drift(landed.file_headers(read_landed_files(spark, data_dir)))
+    drift = landed.header_drift(landed.file_headers(read_landed_files(spark, data_dir)))
+    return drift.select("file_id", "dataset", "baseline", "header_matches", "missing", "extra")
 
 
 def load_guards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from scrapledger.operators.arrivals import arrival_batches
-from scrapledger.session import changed_settings, work_folder
+from scrapledger.session import cached, changed_settings, work_folder
 from scrapledger.sources import folders
 from scrapledger.sources.inputs import SCHEMAS
 
@@ -45,14 +45,14 @@ class StreamJob(ABC):
     """
 
     input_table = "totals_pulls"
-    output_mode = "append"
+    keeps_state = False
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
-        """The stateful part of the job, if it has one."""
+        """The stream to store; if it ``keeps_state``, a batch holds the groups that changed."""
         return arrivals
 
     @abstractmethod
@@ -73,8 +73,8 @@ class StreamJob(ABC):
         """
         writer = (
             self.transform(arrivals)
-            .writeStream.foreachBatch(self.store)
-            .outputMode(self.output_mode)
+            .writeStream.foreachBatch(self._advance_and_store if self.keeps_state else self.store)
+            .outputMode("update")
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         )
@@ -89,3 +89,9 @@ class StreamJob(ABC):
         """Process everything that has arrived, stop, and return the result."""
         self.start(arrivals, state_partitions=state_partitions).awaitTermination()
         return self.result()
+
+    def _advance_and_store(self, rows: DataFrame, batch: int) -> None:
+        with cached(rows):
+            # Only computing a batch advances the state, and storing a repeated one would not.
+            rows.count()
+            self.store(rows, batch)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from scrapledger.functions.text import is_year, number_of
 from scrapledger.functions.times import utc_day
 from scrapledger.operators.revisions import PULL_KEY
-from scrapledger.sources.tables import Table
+from scrapledger.sources.tables import GroupedTable, Table
 from scrapledger.streaming.job import StreamJob
 
 # A row is late when it is loaded more than this long after it was pulled.
@@ -20,41 +20,35 @@ LATE_AFTER = timedelta(hours=24)
 class LoadMonitor(StreamJob):
     """Counts rows, pulls, late rows and untypable rows per UTC day of pulling."""
 
-    output_mode = "complete"
+    keeps_state = True
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
+        self.pulls = GroupedTable(spark, f"{self.folder}/pulls", PULL_KEY)
         self.days = Table(spark, f"{self.folder}/days")
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
-        """The running figures per day.
-
-        A stream cannot count distinct values exactly, so each pull's first sighting joins the
-        rows as an event of its own.
-        """
+        """The running figures per pull; a stream could not count the pulls of a day exactly."""
         delay = F.unix_micros("loaded_at") - F.unix_micros("pulled_at")
-        rows = arrivals.select(
-            "pulled_at",
-            "loaded_at",
-            F.lit(True).alias("is_row"),
-            (delay > LATE_AFTER // timedelta(microseconds=1)).alias("is_late"),
-            is_year(F.col("time_period")).alias("has_year"),
-            number_of(F.col("obs_value")).isNotNull().alias("has_number"),
-        )
-        new_pulls = arrivals.select(*PULL_KEY).dropDuplicates().drop("geo")
-        events = rows.unionByName(new_pulls, allowMissingColumns=True)
-        return events.groupBy(utc_day(F.col("pulled_at")).alias("pull_day")).agg(
-            F.count("is_row").alias("n_rows"),
-            F.count_if(F.col("is_row").isNull()).alias("n_pulls"),
-            F.count_if("is_late").alias("n_late"),
-            F.count_if(~F.col("has_year")).alias("n_bad_period"),
-            F.count_if(~F.col("has_number")).alias("n_no_number"),
+        return arrivals.groupBy(*PULL_KEY).agg(
+            F.count("*").alias("n_rows"),
+            F.count_if(delay > LATE_AFTER // timedelta(microseconds=1)).alias("n_late"),
+            F.count_if(~is_year(F.col("time_period"))).alias("n_bad_period"),
+            F.count_if(number_of(F.col("obs_value")).isNull()).alias("n_no_number"),
             F.max("loaded_at").alias("last_loaded_at"),
         )
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        """Replace the stored figures, which have only one row per day."""
-        self.days.replace(rows)
+        """Store the figures of the pulls that the batch touched, and add them up per day."""
+        self.pulls.replace_groups(rows, batch)
+        per_day = self.pulls.read().groupBy(utc_day(F.col("pulled_at")).alias("pull_day"))
+        figures = per_day.agg(
+            F.sum("n_rows").alias("n_rows"),
+            F.count("*").alias("n_pulls"),
+            *[F.sum(name).alias(name) for name in ("n_late", "n_bad_period", "n_no_number")],
+            F.max("last_loaded_at").alias("last_loaded_at"),
+        )
+        self.days.replace(figures)
 
     def result(self) -> DataFrame:
         """The figures of all days so far."""

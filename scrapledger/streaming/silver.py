@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scrapledger.datasets import TOTALS
 from scrapledger.operators import silver
-from scrapledger.session import cached
 from scrapledger.sources.tables import Table
 from scrapledger.streaming.job import StreamJob
 
@@ -14,6 +14,8 @@ from scrapledger.streaming.job import StreamJob
 class SilverStream(StreamJob):
     """Appends each delivered totals row to Silver once, and sets rows without a year aside."""
 
+    keeps_state = True
+
     def __init__(
         self, spark: SparkSession, folder: str, countries: DataFrame, code_lists: DataFrame
     ):
@@ -24,15 +26,24 @@ class SilverStream(StreamJob):
         self.rejected = Table(spark, f"{self.folder}/rejected")
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
-        """Drop repeated deliveries: rows that differ only in when they were loaded."""
-        return arrivals.dropDuplicates(arrivals.drop("loaded_at").columns)
+        """Tell new rows from repeated deliveries, which differ only in when they were loaded.
+
+        A stream's ``dropDuplicates`` would send every copy of a row to one task, whereas an
+        aggregate merges them before the shuffle. The current time is the same throughout a batch,
+        also a repeated one, so a row is new if it has been seen at only one time.
+        """
+        return (
+            arrivals.withColumn("batch_time", F.current_timestamp())
+            .groupBy(*arrivals.drop("loaded_at").columns)
+            .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        )
 
     def store(self, rows: DataFrame, batch: int) -> None:
         """Append the batch's new rows to Silver or to the rejected rows."""
-        with cached(rows):
-            typed = silver.silver_table(rows, TOTALS, self.countries, self.codes, ["pulled_at"])
-            self.observations.append(typed, batch)
-            self.rejected.append(rows.where(~silver.is_placeable()), batch)
+        new = rows.where("is_new").drop("is_new")
+        typed = silver.silver_table(new, TOTALS, self.countries, self.codes, keep=["pulled_at"])
+        self.observations.append(typed, batch)
+        self.rejected.append(new.where(~silver.is_placeable()), batch)
 
     def result(self) -> DataFrame:
         """The Silver rows of all pulls so far."""

@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 
 from scrapledger.sources.tables import Table
+from scrapledger.streaming.job import StreamJob
 
 
 @contextmanager
@@ -33,3 +34,18 @@ def stopped_while_writing(path_part: str, skip: int = 0) -> Iterator[None]:
         patch.setattr(Table, "_write", write_or_stop)
         with pytest.raises(Exception, match="stopped on purpose"):
             yield
+
+
+@contextmanager
+def stopped_after_storing(job_type: type[StreamJob]) -> Iterator[None]:
+    """Expect the block's stream to fail once a batch is stored but not yet checkpointed."""
+    store = job_type.store
+
+    def store_and_stop(job, rows, batch):
+        store(job, rows, batch)
+        raise OSError("stopped on purpose")
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(job_type, "store", store_and_stop)
+        with pytest.raises(Exception, match="stopped on purpose"):
+            yield

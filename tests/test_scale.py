@@ -9,6 +9,7 @@ from scrapledger import session
 from scrapledger.operators import joins
 from scrapledger.operators.frames import spread, with_position
 from scrapledger.operators.gold import yearly_panel
+from scrapledger.operators.revisions import changed_panels
 from scrapledger.queries import dashboard, ingest, quality, silver, tonnage
 from scrapledger.queries.layers import Layers
 from tests.builders import frame
@@ -128,6 +129,11 @@ def test_leaders_are_picked_before_the_shuffle(spark, small_data, plan_of, query
     assert re.search(r"WindowGroupLimit.*Partial", plan_of(query(spark, small_data)))
 
 
+def test_older_pulls_are_dropped_before_the_shuffle_by_area(spark, small_data, plan_of):
+    panels = changed_panels(Layers(spark, small_data).table("totals_pulls"), held=None)
+    assert re.search(r"WindowGroupLimit.*Partial", plan_of(panels))
+
+
 def test_filters_on_codes_reach_the_scan(spark, small_data, plan_of):
     assert "EqualTo(wst_oper,DSP)" in plan_of(tonnage.top_waste_categories(spark, small_data))
     assert "EqualTo(waste,EXP)" in plan_of(tonnage.domestic_recycling_rate(spark, small_data))

@@ -15,7 +15,7 @@ from scrapledger.streaming.reconcile import ReconcileStream
 from scrapledger.streaming.silver import SilverStream
 from tests.builders import api_csv, arrow_table, frame, landed_file, pulled, read_rows
 from tests.compare import assert_matches_sql, rows_of
-from tests.faults import stopped_while_writing
+from tests.faults import stopped_after_storing, stopped_while_writing
 
 
 @pytest.fixture
@@ -41,7 +41,7 @@ def deliver(spark, tmp_path):
     ],
     ids=["silver", "alerts", "monitor", "reconcile"],
 )
-def test_shuffled_rows_and_a_stop_give_the_batch_result(
+def test_shuffled_rows_and_two_stops_give_the_batch_result(
     spark, tmp_path, awkward_data, deliver, job_type, static_tables, last_table, statement
 ):
     def new_job():
@@ -54,6 +54,8 @@ def test_shuffled_rows_and_a_stop_give_the_batch_result(
         arrivals = deliver("totals_pulls", rows[part::3])
     with stopped_while_writing(f"job/{last_table}", skip=1):
         new_job().catch_up(arrivals)
+    with stopped_after_storing(job_type):
+        new_job().catch_up(arrivals)
     assert_matches_sql(new_job().catch_up(arrivals), statement, awkward_data)
 
 
