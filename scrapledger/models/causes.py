@@ -1,9 +1,9 @@
 """Suggesting a cause for each unexplained anomaly from the documented ones that resemble it.
 
 An anomaly's situation is the pattern of its rates together with how its intake and its export
-share moved. The causes named in the notes are counted per situation. Few cases make a poor
-estimate, so each is drawn towards the shares of its whole pattern, and those towards the
-pattern's usual mechanism. A suggestion is a lead to follow up, not a finding.
+share moved. The causes named in the notes are counted per situation, as far as they could produce
+that pattern. Few cases make a poor estimate, so each is drawn towards the shares of its whole
+pattern, and those towards the usual mechanism. A suggestion is a lead to follow up, not a finding.
 """
 
 from __future__ import annotations
@@ -28,20 +28,24 @@ CAUSE_WORDING = {
     "late_booking": r"year late|booked late|reported late",
 }
 
-# The patterns of anomalous rates, each with the mechanism that usually lies behind it.
-USUAL_CAUSE = {
-    "above_ceiling": "backlog_clearing",
-    "rise": "backlog_clearing",
-    "back_from_peak": "backlog_clearing",
-    "drop": "stockpiling",
-    "back_from_drop": "stockpiling",
+# The causes that can push a rate up and those that can pull it down, the usual one first.
+_RAISING = ("backlog_clearing", "double_counting", "late_booking", "method_change")
+_LOWERING = ("stockpiling", "intake_surge", "late_booking", "method_change")
+
+# The patterns of anomalous rates. A return to normal has the cause of the year before it.
+POSSIBLE_CAUSES = {
+    "above_ceiling": _RAISING,
+    "rise": _RAISING,
+    "back_from_peak": _RAISING,
+    "drop": _LOWERING,
+    "back_from_drop": _LOWERING,
 }
 
 SITUATION = ("pattern", "intake", "exports")
 
-# How many cases the broader estimate counts for, and how likely the usual mechanism is at first.
+# How many cases the broader estimate counts for, and the possible causes' shares without any.
 _PRIOR_CASES = 10
-_USUAL_SHARE = 0.5
+_PRIOR_SHARES = (0.4, 0.2, 0.2, 0.2)
 
 # The least relative change in tonnes, and change in export share, that counts as a move.
 _INTAKE_MOVE = 0.15
@@ -128,7 +132,7 @@ def _direction(change: Column, least: float) -> Column:
 def _count_causes(documented: DataFrame, by: Sequence[str], name: str) -> DataFrame:
     """The cases per group and cause, as one struct; a note's causes share its one vote."""
     named = {
-        cause: F.col("anomaly_note").rlike(f"(?i){wording}").cast("int")
+        cause: (F.col("anomaly_note").rlike(f"(?i){wording}") & (_prior(cause) > 0)).cast("int")
         for cause, wording in CAUSE_WORDING.items()
     }
     n_named = sum(map(F.col, named))
@@ -137,10 +141,19 @@ def _count_causes(documented: DataFrame, by: Sequence[str], name: str) -> DataFr
     return cases.groupBy(*by).agg(F.struct(F.count("*").alias("n_cases"), *votes).alias(name))
 
 
+def _prior(cause: str) -> Column:
+    """A cause's share of the row's pattern before any case is seen; 0 if it is impossible."""
+    shares = [
+        F.when(F.col("pattern") == pattern, _PRIOR_SHARES[possible.index(cause)])
+        for pattern, possible in POSSIBLE_CAUSES.items()
+        if cause in possible
+    ]
+    return F.coalesce(*shares, F.lit(0.0))
+
+
 def _chance(cause: str) -> Column:
-    """The usual share of a cause, moved by its pattern's cases and then by its situation's."""
-    is_usual = F.col("pattern").isin([name for name in USUAL_CAUSE if USUAL_CAUSE[name] == cause])
-    chance = F.when(is_usual, _USUAL_SHARE).otherwise((1 - _USUAL_SHARE) / (len(CAUSE_WORDING) - 1))
+    """The prior share of a cause, moved by its pattern's cases and then by its situation's."""
+    chance = _prior(cause)
     for counts in map(F.col, ("of_pattern", "of_situation")):
         votes, n_cases = (F.coalesce(counts[field], F.lit(0)) for field in (cause, "n_cases"))
         chance = (votes + _PRIOR_CASES * chance) / (n_cases + _PRIOR_CASES)

@@ -128,8 +128,8 @@ def test_every_undiagnosed_anomaly_gets_one_suggestion(spark, data_dir):
     undiagnosed = run_sql(dashboard_sql.UNDIAGNOSED_REPORT, data_dir)
     assert_same_rows(suggestions.select(["geo", "year"]), undiagnosed.select(["geo", "year"]))
     for row in suggestions.to_pylist():
-        assert row["suggested_cause"] in causes.CAUSE_WORDING
-        assert 1 / len(causes.CAUSE_WORDING) <= row["probability"] <= 1
+        assert row["suggested_cause"] in causes.POSSIBLE_CAUSES[row["pattern"]]
+        assert 1 / len(causes.POSSIBLE_CAUSES[row["pattern"]]) <= row["probability"] <= 1
 
 
 def test_causes_are_recovered_for_cases_whose_notes_are_held_out(spark, tmp_path):
