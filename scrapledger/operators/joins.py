@@ -19,7 +19,7 @@ from scrapledger.session import run_together
 # Session settings, with their defaults: the largest lookup that is broadcast, and the fewest
 # rows for which a hot key is given a further task.
 BROADCAST_BYTES_SETTING = "spark.scrapledger.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 128 * 1024 * 1024
+DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 SALT_ROWS_SETTING = "spark.scrapledger.minRowsPerSalt"
 DEFAULT_SALT_ROWS = 50_000
 

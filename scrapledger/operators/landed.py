@@ -16,6 +16,8 @@ from scrapledger.functions import csv_text
 from scrapledger.functions.arrays import absent_from, has_repeats
 from scrapledger.functions.text import is_white_space
 from scrapledger.operators.frames import with_computed_once
+from scrapledger.operators.joins import lookup_join
+from scrapledger.session import materialize
 
 FEED_KEY = ("route", "dataset", "feed")
 FILE_KEY = (*FEED_KEY, "pulled_at", "file_id")
@@ -37,23 +39,28 @@ def delivery_fault() -> Column:
     return F.when(failed, FETCH_FAILED).when(is_white_space(body), BLANK)
 
 
-def content_hash() -> Column:
-    """A hash that changes when a file lands again under its key with other content."""
-    return F.xxhash64("http_status", "body").alias("content_hash")
-
-
 def file_status(files: DataFrame) -> DataFrame:
-    """One small row per file: its status, header, number of data records and content hash."""
+    """One small row per file: where and when it landed, its status, size and header."""
     return _judged(files).select(
         *FILE_KEY,
         "source_uri",
+        "landed_at",
         "status",
         F.when(F.col("status") == GOOD, _n_data_records()).alias("n_rows"),
         F.when(_is_answer(), F.col("header")).alias("header"),
-        content_hash(),
     )
 
 
+def unseen_files(files: DataFrame, seen: DataFrame) -> DataFrame:
+    """The files that an earlier :func:`file_status` lacks, or that have landed again since."""
+    identity = [*FILE_KEY, "landed_at"]
+    new = materialize(files.select(*identity).join(seen, identity, "left_anti"))
+    # This bound reaches the scan, which can then skip the bodies of the older files.
+    earliest = F.lit(new.agg(F.unix_micros(F.min("landed_at"))).first()[0]).cast("bigint")
+    recent = files.where(F.col("landed_at") >= F.timestamp_micros(earliest))
+    return lookup_join(recent, new, identity, "left_semi")
+
+
 def newest_good_files(status: DataFrame) -> DataFrame:
     """The key of each feed's newest good file: latest ``pulled_at``, then largest ``file_id``."""
     newest = F.max(F.struct("pulled_at", "file_id")).alias("newest")

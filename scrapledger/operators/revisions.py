@@ -95,7 +95,9 @@ def revision_history(pulls: DataFrame) -> DataFrame:
     stamps = materialize(pulls.select(*PULL_KEY).distinct().withColumn("next_pull", next_pull))
     stated = lookup_join(one_row_per_key(pulls, [*TOTALS.key, "pulled_at"]), stamps, PULL_KEY)
 
-    timeline = Window.partitionBy(*TOTALS.key).orderBy("pulled_at")
+    # The sort is quickest if its first column is the one that tells most rows apart.
+    area_first = sorted(TOTALS.key, key=lambda name: name != "geo")
+    timeline = Window.partitionBy(*area_first).orderBy("pulled_at")
     carried_over = (
         F.lag("next_pull").over(timeline).eqNullSafe(F.col("pulled_at"))
         & F.lag("obs_value").over(timeline).eqNullSafe(F.col("obs_value"))

@@ -1,8 +1,8 @@
 """Loading landed files into Bronze.
 
 Every file is a whole copy of its feed, so Bronze holds each feed's newest good file. A log of
-all files seen so far tells which one that is, even once the landing folder has been emptied. The
-log is written last: a load that stops earlier is simply run again.
+all files seen so far tells which one that is, even once the landing folder has been emptied, and
+spares parsing any file twice. It is written last: a load that stops earlier is simply run again.
 """
 
 from __future__ import annotations
@@ -59,12 +59,13 @@ def ingest_api(landing_folder: str, warehouse: Warehouse, loaded_at: datetime) -
 def load_exports(export_folder: str, warehouse: Warehouse, loaded_at: datetime) -> LoadReport:
     """Load the landed manual exports into Bronze tables of their own."""
     files = landing.read_landed_files(warehouse.spark, export_folder, EXPORT)
-    status = materialize(landed.file_status(files))
+    new = _unseen(files, warehouse, EXPORT)
 
     def records(dataset: Dataset, current: DataFrame) -> DataFrame:
-        return landed.export_records(lookup_join(files, current, FILE_KEY, "left_semi"), dataset)
+        return landed.export_records(lookup_join(new, current, FILE_KEY, "left_semi"), dataset)
 
-    return LoadReport(_replace_feeds(warehouse, EXPORT, status, records, loaded_at))
+    _replace_feeds(warehouse, EXPORT, materialize(landed.file_status(new)), records, loaded_at)
+    return LoadReport(_report_files(files, warehouse, EXPORT))
 
 
 def load_code_lists(
@@ -114,38 +115,27 @@ def backfill_lineage(
     return table.replace(lineage.stamp_lineage(rows, source_uri, loaded_at))
 
 
-def file_log(warehouse: Warehouse, route: str) -> Table:
-    """The status of every file of a route that any finished load has seen."""
-    return warehouse.audit(f"{route}_files")
-
-
 def _load_api_files(files: DataFrame, warehouse: Warehouse, loaded_at: datetime) -> dict[str, int]:
-    def validate() -> DataFrame:
-        judged = materialize(landed.file_status(files))
-        warehouse.audit("header_drift").replace(landed.header_drift(judged))
-        return judged
-
-    def archive() -> None:
-        unseen = _unseen(files, file_log(warehouse, API))
-        warehouse.archive.store(landed.api_records(unseen), unseen)
-
-    status, _ = run_together(warehouse.spark, [validate, archive])
-    archived = warehouse.archive.read().drop("pull_stamp")
+    new = _unseen(files, warehouse, API)
+    steps = [
+        partial(materialize, landed.file_status(new)),
+        partial(warehouse.archive.store, landed.api_records(new), new),
+    ]
+    status, _ = run_together(warehouse.spark, steps)
+    archived = warehouse.archive.read(of_files=status).drop("pull_stamp")
 
     def records(dataset: Dataset, current: DataFrame) -> DataFrame:
         of_dataset = archived.where(F.col("dataset") == dataset.name)
         return lookup_join(of_dataset, current, FILE_KEY, "left_semi")
 
-    return _replace_feeds(warehouse, API, status, records, loaded_at)
+    log = _replace_feeds(warehouse, API, status, records, loaded_at)
+    warehouse.audit("header_drift").replace(landed.header_drift(log))
+    return _report_files(files, warehouse, API)
 
 
-def _unseen(files: DataFrame, log: Table) -> DataFrame:
-    """The files that no finished load has seen with their present content."""
-    if not log.exists():
-        return files
-    contents = files.select(*FILE_KEY, landed.content_hash())
-    new = materialize(contents.join(log.read(), contents.columns, "left_anti").select(*FILE_KEY))
-    return lookup_join(files, new, FILE_KEY, "left_semi")
+def _unseen(files: DataFrame, warehouse: Warehouse, route: str) -> DataFrame:
+    log = warehouse.file_logs[route]
+    return landed.unseen_files(files, log.read()) if log.exists() else files
 
 
 def _replace_feeds(
@@ -154,26 +144,32 @@ def _replace_feeds(
     status: DataFrame,
     records: Callable[[Dataset, DataFrame], DataFrame],
     loaded_at: datetime,
-) -> dict[str, int]:
-    """Replace the feeds whose newest good file is among those judged in ``status``.
+) -> DataFrame:
+    """Replace the feeds whose newest good file is in ``status``, log it and return the log.
 
-    ``records`` gives a dataset's records for a set of file keys. Returns the files by status.
+    ``records`` gives a dataset's records for a set of file keys.
     """
-    log, history = file_log(warehouse, route), status
+    log, history = warehouse.file_logs[route], status
     if log.exists():
         history = status.unionByName(log.read().join(status, list(FILE_KEY), "left_anti"))
     newest = landed.newest_good_files(history)
     newly_current = materialize(newest.join(status, list(FILE_KEY), "left_semi"))
 
     def replace(dataset: Dataset) -> None:
+        table = warehouse.bronze[route, dataset]
         current = newly_current.where(F.col("dataset") == dataset.name)
-        rows = records(dataset, current).drop("route", "dataset")
-        _store(warehouse.bronze[route, dataset], current.select("feed"), rows, loaded_at)
+        if not table.exists() or not current.isEmpty():
+            rows = records(dataset, current).drop("route", "dataset")
+            _store(table, current.select("feed"), rows, loaded_at)
 
     run_together(warehouse.spark, [partial(replace, dataset) for dataset in DATASETS])
-    log.replace(history)
+    return log.replace(history)
+
 
-    counts = dict(status.groupBy("status").count().collect())
+def _report_files(files: DataFrame, warehouse: Warehouse, route: str) -> dict[str, int]:
+    """Count all landed files by status, new or not, so that a rerun cannot hide a bad one."""
+    logged = warehouse.file_logs[route].read().join(files, list(FILE_KEY), "left_semi")
+    counts = dict(logged.groupBy("status").count().collect())
     rejected = [f"{route}: {n} files are {name}" for name, n in counts.items() if name != GOOD]
     gates.report(sorted(rejected), strict=False)
     return counts

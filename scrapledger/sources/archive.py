@@ -41,14 +41,10 @@ class PullArchive:
 
         The other files of the same pulls stay, so a late file joins its pull.
         """
-        stamp = pull_stamp(F.col("pulled_at")).alias("pull_stamp")
-        rows = records.select("*", stamp)
+        rows = _stamped(records)
         if self._index.exists():
-            pulls = files.select("dataset", stamp).distinct()
-            earlier = self._read(self._index.read().join(pulls, list(PULL), "left_semi"))
-            rows = rows.unionByName(
-                lookup_join(earlier, files.select(*FILE_KEY), FILE_KEY, "left_anti")
-            )
+            earlier, replaced = self.read(of_files=files), files.select(*FILE_KEY)
+            rows = rows.unionByName(lookup_join(earlier, replaced, FILE_KEY, "left_anti"))
 
         copy = uuid.uuid4().hex
         writer = rows.withColumn("copy", F.lit(copy)).write.partitionBy(*_COPY)
@@ -58,9 +54,13 @@ class PullArchive:
         others = self._index.read().join(written, list(PULL), "left_anti")
         self._index.replace(written.unionByName(others))
 
-    def read(self) -> DataFrame:
-        """The records of all pulls."""
-        return self._read(self._index.read())
+    def read(self, of_files: DataFrame | None = None) -> DataFrame:
+        """The records of all pulls, or of the whole pulls to which some files belong."""
+        index = self._index.read()
+        if of_files is not None:
+            index = index.join(_stamped(of_files).select(*PULL).distinct(), list(PULL))
+        # The join is on partition columns, so Spark skips the folders of all other copies.
+        return lookup_join(self._scan(), index, _COPY, "left_semi").drop("copy")
 
     def read_pull(self, dataset: str, stamp: str) -> DataFrame:
         """The records of one pull; no other pull's folder is listed or read."""
@@ -70,10 +70,10 @@ class PullArchive:
             raise FileNotFoundError(f"the archive has no pull {stamp} of {dataset}")
         return self._scan(*(f"{name}={entry[name]}" for name in _COPY)).drop("copy")
 
-    def _read(self, index: DataFrame) -> DataFrame:
-        # The join is on partition columns, so Spark skips the folders of all other copies.
-        return lookup_join(self._scan(), index, _COPY, "left_semi").drop("copy")
-
     def _scan(self, *subfolders: str) -> DataFrame:
         reader = self.spark.read.schema(_SCHEMA).option("basePath", self.pulls_path)
         return reader.parquet("/".join([self.pulls_path, *subfolders]))
+
+
+def _stamped(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("pull_stamp", pull_stamp(F.col("pulled_at")))

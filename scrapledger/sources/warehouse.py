@@ -20,6 +20,7 @@ class Warehouse:
         self.root = root = str(root).rstrip("/")
 
         self.archive = PullArchive(spark, f"{root}/archive")
+        self.file_logs = {route: self.audit(f"{route}_files") for route in (API, EXPORT)}
         self.bronze = {
             (route, dataset): FollowedTable(spark, f"{root}/bronze/{dataset.name}_{route}")
             for route in (API, EXPORT)

@@ -5,7 +5,6 @@ import pytest
 
 from scrapledger.cli import main
 from scrapledger.datasets import API, DETAIL, EXPORT, TOTALS
-from scrapledger.plans.bronze import file_log
 from scrapledger.sources import landing
 from scrapledger.streaming.alerts import AlertStream
 from tests.builders import (
@@ -85,7 +84,7 @@ def test_a_bad_file_fails_the_run_but_not_the_other_loads(run, folder, warehouse
     write(folder / "api/totals/all_20250901t000000.csv", "")
     assert run("full-refresh", folder, warehouse.root) == 1
     assert warehouse.extract.read().count() == 2
-    assert file_log(warehouse, API).read().where("status = 'blank'").count() == 1
+    assert warehouse.file_logs[API].read().where("status = 'blank'").count() == 1
 
     pulls = tmp_path / "pulls"
     pulls.mkdir()

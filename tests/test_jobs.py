@@ -64,7 +64,7 @@ def test_a_feed_keeps_its_newest_good_file_across_separate_landings(warehouse, l
 
     assert stored_values(warehouse) == [("east", "2"), ("north", "1"), ("west", "1")]
     assert warehouse.archive.read().count() == 6
-    rejected = bronze.file_log(warehouse, API).read().where("status != 'good'")
+    rejected = warehouse.file_logs[API].read().where("status != 'good'")
     assert rows_of(rejected.select("file_id", "status")) == [(11, "malformed")]
 
 
@@ -78,6 +78,16 @@ def test_a_rerun_gives_the_same_rows_and_archives_nothing_twice(warehouse, land)
     assert outcomes[0] == outcomes[1]
 
 
+def test_only_files_that_are_new_or_have_landed_again_are_loaded(warehouse, land):
+    first, second = (landed_file(n, api_csv(("AA", 2020, n)), feed=f"feed{n}") for n in (1, 2))
+    bronze.ingest_api(land(first, second), warehouse, day(10))
+    corrected = {**second, "body": api_csv(("AA", 2020, 9)), "landed_at": day(15)}
+    bronze.ingest_api(land(first, corrected), warehouse, day(20))
+    loaded = warehouse.bronze[API, TOTALS].read().select("obs_value", "loaded_at")
+    assert_same_rows(loaded, [("1", day(10)), ("9", day(20))])
+    assert_same_rows(warehouse.archive.read().select("obs_value"), [("1",), ("9",)])
+
+
 def test_added_columns_are_reported_and_kept(warehouse, land):
     bronze.ingest_api(land(landed_file(1, "REMARK,geo\r\nlate,AA")), warehouse, LOAD_TIME)
     row = warehouse.bronze[API, TOTALS].read().first()
