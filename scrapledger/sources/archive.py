@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from scrapledger.datasets import API_FIELDS
@@ -50,7 +50,8 @@ class PullArchive:
         writer = rows.withColumn("copy", F.lit(copy)).write.partitionBy(*_COPY)
         writer.mode("append").parquet(self.pulls_path)
 
-        written = self._scan().where(F.col("copy") == copy).select(*_COPY).distinct()
+        all_copies = self._reader().parquet(self.pulls_path).select(*_COPY)
+        written = all_copies.where(F.col("copy") == copy).distinct()
         others = self._index.read().join(written, list(PULL), "left_anti")
         self._index.replace(written.unionByName(others))
 
@@ -59,20 +60,28 @@ class PullArchive:
         index = self._index.read()
         if of_files is not None:
             index = index.join(_stamped(of_files).select(*PULL).distinct(), list(PULL))
-        # The join is on partition columns, so Spark skips the folders of all other copies.
-        return lookup_join(self._scan(), index, _COPY, "left_semi").drop("copy")
+        return self._scan(self._folders(index))
 
     def read_pull(self, dataset: str, stamp: str) -> DataFrame:
         """The records of one pull; no other pull's folder is listed or read."""
         is_wanted = (F.col("dataset") == dataset) & (F.col("pull_stamp") == stamp)
-        entry = self._index.read().where(is_wanted).first()
-        if entry is None:
+        folders = self._folders(self._index.read().where(is_wanted))
+        if not folders:
             raise FileNotFoundError(f"the archive has no pull {stamp} of {dataset}")
-        return self._scan(*(f"{name}={entry[name]}" for name in _COPY)).drop("copy")
+        return self._scan(folders)
 
-    def _scan(self, *subfolders: str) -> DataFrame:
-        reader = self.spark.read.schema(_SCHEMA).option("basePath", self.pulls_path)
-        return reader.parquet("/".join([self.pulls_path, *subfolders]))
+    def _folders(self, index: DataFrame) -> list[str]:
+        """The folders that index rows name: one per dataset and run, whatever its size."""
+        return [
+            "/".join([self.pulls_path, *(f"{name}={entry[name]}" for name in _COPY)])
+            for entry in index.collect()
+        ]
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        return self._reader().parquet(*folders).drop("copy")
+
+    def _reader(self) -> DataFrameReader:
+        return self.spark.read.schema(_SCHEMA).option("basePath", self.pulls_path)
 
 
 def _stamped(rows: DataFrame) -> DataFrame:

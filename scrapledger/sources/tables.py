@@ -122,7 +122,7 @@ class Table:
             return self._load(versions)
         if self.empty_schema is None:
             raise FileNotFoundError(f"no table has been stored at {self.path}")
-        return self.spark.createDataFrame([], self.empty_schema).where(F.lit(False))
+        return self.spark.read.schema(self.empty_schema).parquet()
 
     def _load(self, versions: Sequence[Version]) -> DataFrame:
         newest = versions[0]

@@ -143,7 +143,8 @@ def test_archiving_replaces_a_file_and_keeps_all_others(warehouse):
     expected = [("20250802t000000", "9"), ("20250802t000000", "3"), ("20250803t000000", "2")]
     assert_same_rows(warehouse.archive.read().select("pull_stamp", "obs_value"), expected)
     single = warehouse.archive.read_pull("totals", "20250803t000000")
-    assert single.inputFiles() == untouched
+    of_second = warehouse.archive.read(of_files=frame(warehouse.spark, "landed_files", [second]))
+    assert single.inputFiles() == of_second.inputFiles() == untouched
     assert all("dataset=totals/pull_stamp=20250803t000000" in path for path in untouched)
     with pytest.raises(FileNotFoundError):
         warehouse.archive.read_pull("detail", "20250803t000000")
