@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Row
@@ -14,6 +12,7 @@ from scrapledger.session import materialize
 
 _POINT = ("mean_recycling", "mean_recovery")
 _POINTS_PER_PARTITION = 1_000_000
+_MIN_PARTITIONS = 8
 _GROUP_TYPE = "struct<cluster_no: int, centre_recycling: double, centre_recovery: double>"
 
 # K-means can end with an empty group; it is then started again from another seed.
@@ -45,7 +44,7 @@ def _k_means(means: DataFrame, n_groups: int) -> tuple[DataFrame, list[Row]]:
 
     # Seeding draws by position, so a layout that depends only on the data makes reruns agree.
     points = means.withColumn("features", array_to_vector(F.array(*_POINT)))
-    n_partitions = math.ceil(n_points / _POINTS_PER_PARTITION)
+    n_partitions = max(_MIN_PARTITIONS, n_points // _POINTS_PER_PARTITION)
     laid_out = points.repartition(n_partitions, "geo").sortWithinPartitions("geo")
     for seed in _SEEDS:
         model = KMeans(k=n_groups, seed=seed, initSteps=2 + seed, maxIter=100).fit(laid_out)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -38,21 +39,24 @@ def rows_of_pulls(pulls: DataFrame, stamps: DataFrame) -> DataFrame:
     return lookup_join(pulls, stamps.select(*PULL_KEY), PULL_KEY, "left_semi")
 
 
-def newest_pulls(pulls: DataFrame) -> DataFrame:
-    """The rows of each area's newest pull."""
-    return rows_of_pulls(pulls, newest_stamps(pulls))
+class Revision(NamedTuple):
+    """Bronze totals, split by whether their area was pulled again, and the newest pulls."""
 
+    kept: DataFrame
+    superseded: DataFrame
+    pulled: DataFrame
 
-def superseded_totals(totals: DataFrame, pulls: DataFrame) -> DataFrame:
-    """The Bronze totals of the areas that have been pulled again."""
-    return lookup_join(totals, pulls.select("geo").distinct(), ["geo"], "left_semi")
 
-
-def revised_totals(totals: DataFrame, pulls: DataFrame) -> DataFrame:
-    """The Bronze totals with all rows of each pulled area replaced by its newest pull."""
-    never_pulled = lookup_join(totals, pulls.select("geo").distinct(), ["geo"], "left_anti")
+def revise_totals(totals: DataFrame, pulls: DataFrame) -> Revision:
+    """Set each pulled area's newest pull against the Bronze totals, all of which it replaces."""
     columns = [*TOTALS.key, *MEASURES]
-    return never_pulled.select(*columns).unionByName(newest_pulls(pulls).select(*columns))
+    stamps = materialize(newest_stamps(pulls))
+    marked = lookup_join(totals.select(*columns), stamps, ["geo"])
+    return Revision(
+        kept=marked.where(F.col("pulled_at").isNull()).select(*columns),
+        superseded=marked.where(F.col("pulled_at").isNotNull()).select(*columns),
+        pulled=rows_of_pulls(pulls, stamps).select(*columns),
+    )
 
 
 def known_at(pulls: DataFrame, moment: datetime) -> DataFrame:

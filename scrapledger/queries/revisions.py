@@ -47,13 +47,13 @@ def gold_as_of(spark: SparkSession, data_dir: str, moment: datetime = DEFAULT_MO
     """Gold as it stood at a moment, from only the rows that had arrived by then."""
     data = Layers(spark, data_dir)
     known = revisions.known_at(data.table("totals_pulls"), moment)
-    return data.gold(revisions.revised_totals(data.api(TOTALS), known))
+    revision = revisions.revise_totals(data.api(TOTALS), known)
+    return data.gold(revision.kept.unionByName(revision.pulled))
 
 
 def revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The area-years whose rates or status changed with the newest pulls."""
     data = Layers(spark, data_dir)
-    pulls = data.table("totals_pulls")
+    revision = revisions.revise_totals(data.api(TOTALS), data.table("totals_pulls"))
     # Areas that were never pulled again cannot have changed, so they are not judged at all.
-    old, new = revisions.superseded_totals(data.api(TOTALS), pulls), revisions.newest_pulls(pulls)
-    return revisions.revision_impact(data.gold(old), data.gold(new))
+    return revisions.revision_impact(data.gold(revision.superseded), data.gold(revision.pulled))

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scrapledger.datasets import MEASURES, TOTALS
 from scrapledger.operators.joins import lookup_join
 from scrapledger.operators.revisions import PULL_KEY, drift_from_export
+from scrapledger.session import cached
 from scrapledger.sources.tables import GroupedTable
 from scrapledger.streaming.job import StreamJob
 
@@ -16,7 +18,7 @@ class ReconcileStream(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, export: DataFrame):
         super().__init__(spark, folder)
-        self.export = export
+        self.export = export.select(*TOTALS.key, *MEASURES)
         self.counts = GroupedTable(spark, f"{self.folder}/counts", PULL_KEY)
 
     def store(self, rows: DataFrame, batch: int) -> None:
@@ -25,12 +27,14 @@ class ReconcileStream(StreamJob):
         The export is cut down to the batch's areas first; a stream-static join would shuffle all
         of it for every batch.
         """
-        export = lookup_join(self.export, rows.select("geo").distinct(), ["geo"], "left_semi")
-        counts = drift_from_export(rows, export)
-        if self.counts.exists():
-            sums = [F.sum(name).alias(name) for name in counts.drop(*PULL_KEY).columns]
-            counts = counts.unionByName(self.counts.read_groups(rows)).groupBy(*PULL_KEY).agg(*sums)
-        self.counts.replace_groups(counts, batch)
+        areas = rows.select("geo").distinct()
+        with cached(lookup_join(self.export, areas, ["geo"], "left_semi")) as export:
+            counts = drift_from_export(rows, export)
+            if self.counts.exists():
+                sums = [F.sum(name).alias(name) for name in counts.drop(*PULL_KEY).columns]
+                earlier = self.counts.read_groups(rows)
+                counts = counts.unionByName(earlier).groupBy(*PULL_KEY).agg(*sums)
+            self.counts.replace_groups(counts, batch)
 
     def result(self) -> DataFrame:
         """The counts of all pulls so far."""
