@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import threading
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,9 @@ from scrapledger.sources.inputs import SCHEMAS
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ON_DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# A stream copies the session's settings as it starts, so streams must start one at a time.
+_STARTING = threading.Lock()
+
 
 def read_arrivals(
     spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
@@ -82,7 +86,7 @@ class StreamJob(ABC):
         settings = {_STATE_STORE: self.spark.conf.get(_STATE_STORE, _ON_DISK_STATE_STORE)}
         if state_partitions:
             settings["spark.sql.shuffle.partitions"] = state_partitions
-        with changed_settings(self.spark, settings):
+        with _STARTING, changed_settings(self.spark, settings):
             return writer.start()
 
     def catch_up(self, arrivals: DataFrame, state_partitions: int | None = None) -> DataFrame:

@@ -20,6 +20,9 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.ui.retainedExecutions": "10",
+        "spark.buffer.pageSize": "1m",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("scrapledger tests", settings)

@@ -2,6 +2,7 @@
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -19,11 +20,25 @@ def statement_of(name: str) -> str | None:
     return getattr(importlib.import_module(module), name.upper(), None)
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if statement_of(name)])
-def test_query_matches_its_statement(spark, data_dir, name):
+def compare(spark, name: str, data_dir: str) -> None:
     assert_matches_sql(QUERIES[name](spark, data_dir), statement_of(name), data_dir)
 
 
+@pytest.fixture(scope="module", params=["medium_data", "awkward_data", "empty_data"])
+def comparisons(request, spark):
+    """The outcome of each selected query on one folder; they are short, so several run at once."""
+    data_dir = request.getfixturevalue(request.param)
+    selected = [item for item in request.session.items if "comparisons" in item.fixturenames]
+    names = sorted({item.callspec.params["name"] for item in selected})
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {name: pool.submit(compare, spark, name, data_dir) for name in names}
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if statement_of(name)])
+def test_query_matches_its_statement(comparisons, name):
+    comparisons[name].result()
+
+
 @pytest.mark.parametrize(
     "name",
     ["silver_detail", "keyed_align", "reconcile_by_country", "claim_source_search", "totals_merge"],
@@ -32,11 +47,11 @@ def test_result_is_the_same_when_nothing_can_be_broadcast(spark, awkward_data, s
     settings(BROADCAST_BYTES_SETTING, 0)
     settings(SALT_ROWS_SETTING, 1)
     settings("spark.sql.autoBroadcastJoinThreshold", -1)
-    assert_matches_sql(QUERIES[name](spark, awkward_data), statement_of(name), awkward_data)
+    compare(spark, name, awkward_data)
 
 
 @pytest.mark.parametrize("name", ["vintage_check", "gold_as_of", "stream_load_monitor"])
 def test_result_does_not_depend_on_time_zone_or_ansi_mode(spark, awkward_data, settings, name):
     settings("spark.sql.session.timeZone", "Europe/Berlin")
     settings("spark.sql.ansi.enabled", False)
-    assert_matches_sql(QUERIES[name](spark, awkward_data), statement_of(name), awkward_data)
+    compare(spark, name, awkward_data)
