@@ -6,44 +6,41 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scrapledger.sources.inputs import SCHEMAS
 
-# The reporting countries by the publisher's code: the 27 members, then three of the wider
-# economic area that are bound by the same targets.
-MEMBERS = {
-    "AT": "Austria",
-    "BE": "Belgium",
-    "BG": "Bulgaria",
-    "CY": "Cyprus",
-    "CZ": "Czechia",
-    "DE": "Germany",
-    "DK": "Denmark",
-    "EE": "Estonia",
-    "EL": "Greece",
-    "ES": "Spain",
-    "FI": "Finland",
-    "FR": "France",
-    "HR": "Croatia",
-    "HU": "Hungary",
-    "IE": "Ireland",
-    "IT": "Italy",
-    "LT": "Lithuania",
-    "LU": "Luxembourg",
-    "LV": "Latvia",
-    "MT": "Malta",
-    "NL": "Netherlands",
-    "PL": "Poland",
-    "PT": "Portugal",
-    "RO": "Romania",
-    "SE": "Sweden",
-    "SI": "Slovenia",
-    "SK": "Slovakia",
-}
-NON_MEMBERS = {"IS": "Iceland", "LI": "Liechtenstein", "NO": "Norway"}
-
-# The published aggregate, which has neither an ISO code nor a membership.
-AGGREGATES = {"EU27_2020": "European Union - 27 countries (from 2020)"}
-
-# The publisher's codes that differ from ISO 3166-1 alpha-2.
-ISO_CODES = {"EL": "GR"}
+# The reporting areas, as (publisher's code, ISO code, name, is a member, is an aggregate). Only
+# Greece's two codes differ. The three countries outside the union are bound by the same targets.
+EUROPEAN_AREAS = (
+    ("AT", "AT", "Austria", True, False),
+    ("BE", "BE", "Belgium", True, False),
+    ("BG", "BG", "Bulgaria", True, False),
+    ("CY", "CY", "Cyprus", True, False),
+    ("CZ", "CZ", "Czechia", True, False),
+    ("DE", "DE", "Germany", True, False),
+    ("DK", "DK", "Denmark", True, False),
+    ("EE", "EE", "Estonia", True, False),
+    ("EL", "GR", "Greece", True, False),
+    ("ES", "ES", "Spain", True, False),
+    ("EU27_2020", None, "European Union - 27 countries (from 2020)", None, True),
+    ("FI", "FI", "Finland", True, False),
+    ("FR", "FR", "France", True, False),
+    ("HR", "HR", "Croatia", True, False),
+    ("HU", "HU", "Hungary", True, False),
+    ("IE", "IE", "Ireland", True, False),
+    ("IS", "IS", "Iceland", False, False),
+    ("IT", "IT", "Italy", True, False),
+    ("LI", "LI", "Liechtenstein", False, False),
+    ("LT", "LT", "Lithuania", True, False),
+    ("LU", "LU", "Luxembourg", True, False),
+    ("LV", "LV", "Latvia", True, False),
+    ("MT", "MT", "Malta", True, False),
+    ("NL", "NL", "Netherlands", True, False),
+    ("NO", "NO", "Norway", False, False),
+    ("PL", "PL", "Poland", True, False),
+    ("PT", "PT", "Portugal", True, False),
+    ("RO", "RO", "Romania", True, False),
+    ("SE", "SE", "Sweden", True, False),
+    ("SI", "SI", "Slovenia", True, False),
+    ("SK", "SK", "Slovakia", True, False),
+)
 
 # The anomalies whose cause has been verified, as (ISO code, year, cause).
 DOCUMENTED_ANOMALIES = (
@@ -59,12 +56,7 @@ DOCUMENTED_ANOMALIES = (
 
 def european_countries(spark: SparkSession) -> DataFrame:
     """The country table: 27 members, three other countries and the published aggregate."""
-    countries = [
-        (geo, ISO_CODES.get(geo, geo), name, geo in MEMBERS, False)
-        for geo, name in (MEMBERS | NON_MEMBERS).items()
-    ]
-    aggregates = [(geo, None, name, None, True) for geo, name in AGGREGATES.items()]
-    return spark.createDataFrame(countries + aggregates, SCHEMAS["countries"])
+    return spark.createDataFrame(EUROPEAN_AREAS, SCHEMAS["countries"])
 
 
 def documented_anomalies(spark: SparkSession) -> DataFrame:

@@ -19,6 +19,7 @@ from tests.builders import (
 )
 from tests.compare import assert_same_rows, rows_of
 
+# Made up for the test, despite the real country code.
 FIGURES = [observation("EL", 2018, 90, waste="EXP"), observation("EL", 2019, 69.7, waste="EXP")]
 
 

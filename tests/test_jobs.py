@@ -1,4 +1,7 @@
-"""The batch jobs: what they report and refuse, and how they behave when rerun or stopped."""
+"""The batch jobs: what they report and refuse, and how they behave when rerun or stopped.
+
+All files, including the deliberately broken ones, are made up for the tests.
+"""
 
 from pathlib import Path
 

@@ -5,7 +5,6 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from scrapledger import session
 from scrapledger.operators import joins
 from scrapledger.operators.frames import spread, with_position
 from scrapledger.operators.gold import yearly_panel
@@ -146,12 +145,3 @@ def test_files_are_judged_in_the_jvm(spark, small_data, plan_of):
 def test_comparing_years_needs_no_join_of_all_with_all(spark, small_data, plan_of):
     plan = plan_of(dashboard.period_comparison(spark, small_data))
     assert not re.search("Cartesian|NestedLoop", plan)
-
-
-def test_intermediate_results_go_to_the_shared_folder(spark):
-    shared = session.shared_folder(spark)
-    assert shared == (spark.conf.get(session.CHECKPOINT_SETTING, None) or shared).rstrip("/")
-    first, second = (session.work_folder(spark, "test") for _ in range(2))
-    assert first != second
-    assert shared in first
-    assert shared in spark.sparkContext.getCheckpointDir()

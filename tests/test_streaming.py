@@ -1,4 +1,7 @@
-"""Batching, arrival order and restarts do not change what a stream stores."""
+"""Batching, arrival order and restarts do not change what a stream stores.
+
+All files and pulls, including the deliberately broken ones, are made up for the tests.
+"""
 
 from random import Random
 
