@@ -8,7 +8,7 @@ import pytest
 
 from scrapledger.operators.joins import BROADCAST_BYTES_SETTING, SALT_ROWS_SETTING
 from scrapledger.queries.catalog import all_queries
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, run_sql
 
 QUERIES = all_queries()
 
@@ -39,6 +39,11 @@ def test_query_matches_its_statement(comparisons, name):
     comparisons[name].result()
 
 
+def test_no_comparison_on_the_odd_rows_is_between_two_empty_results(awkward_data):
+    stated = filter(statement_of, QUERIES)
+    assert [name for name in stated if not run_sql(statement_of(name), awkward_data).num_rows] == []
+
+
 @pytest.mark.parametrize(
     "name",
     ["silver_detail", "keyed_align", "reconcile_by_country", "claim_source_search", "totals_merge"],
