@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scrapledger.llm.frames import utf8
+from scrapledger.llm.minhash import MinHash, near_duplicates
+from scrapledger.llm.nn_descent import Descent, embedding_duplicates
+from scrapledger.llm.recipe import BYTE_BPE, WORD_BPE, assessed, mixed, packed, pseudonymized
 from scrapledger.llm.repeats import remove_repeats
 from scrapledger.llm.sharding import write_shards
 from scrapledger.llm.token_counts import count_tokens
@@ -17,9 +20,6 @@ from scrapledger.llm.token_files import read_token_files, write_token_files
 from scrapledger.llm.vocabulary import vocabulary_path
 from scrapledger.session import work_folder
 
-BYTE_BPE = "byte_bpe_50k.json"
-WORD_BPE = "word_bpe_49k.json"
-
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus: ``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``."""
@@ -67,3 +67,50 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("removed_spans").cast("bigint").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
     )
+
+
+def minhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near copies, by 4-word shingles at a similarity of 0.8."""
+    return near_duplicates(documents(spark, data_dir), MinHash(shingle_words=4, threshold=0.8))
+
+
+def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links and class among those of its label, at a cosine of 0.93."""
+    embeddings = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    return embedding_duplicates(embeddings, Descent(threshold=0.93))
+
+
+def fertility_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality measures, and whether the rules keep it."""
+    return assessed(documents(spark, data_dir)).select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        "base_failed",
+        "kept",
+        "rejected_for",
+        "script",
+        "chars_per_token",
+        "byte_fallback_share",
+        "token_entropy",
+    )
+
+
+def feistel_pseudonyms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents with pseudonyms for their personal data, and the number of each kind."""
+    return pseudonymized(documents(spark, data_dir))
+
+
+def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sequence and offset of every piece, when the corpus is packed into 2,048 tokens each."""
+    return packed(documents(spark, data_dir))
+
+
+def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's cell and calibrated probability, and whether it is in the mix."""
+    return mixed(documents(spark, data_dir)).select(
+        "doc_id", "source", "lang", "topic", "n_tokens", "probability", "sampled"
+    )
