@@ -55,7 +55,7 @@ _ANY_VALUE = re.compile(
     r"(?<!\w)(?:" + "|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()) + ")"
 )
 # Every value holds one of these, and none a line break.
-_CLUE = re.compile("[0-9@]")
+_CLUE = re.compile("[0-9@]|A[KS]IA")
 _ALPHABETS = (string.digits, string.ascii_lowercase, string.ascii_uppercase)
 _BASE32 = string.ascii_uppercase + "234567"
 # Longer values are permuted this many characters at a time.
@@ -146,7 +146,9 @@ class Rewriter:
     def card(self, value: str) -> str | None:
         """The first digit, which names the network, stays; the last is Luhn's check digit."""
         digits = _symbols(value)
-        if digits[0] not in "23456" or digits[-1] != _luhn_digit(digits[:-1]):
+        # Short numbers that start with 1 or 2 are time stamps; no network issues such cards.
+        is_time = len(digits) < 15 and digits[0] in "12"
+        if is_time or digits[-1] != _luhn_digit(digits[:-1]):
             return None
         body = digits[0] + self._permute(f"card {digits[0]}", digits[1:-1])
         return _in_layout(value, body + _luhn_digit(body))
