@@ -14,6 +14,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scrapledger.functions.numbers import fingerprint
 from scrapledger.session import run_together
 
 # Session settings, with their defaults: the largest lookup that is broadcast, and the fewest
@@ -27,6 +28,8 @@ DEFAULT_SALT_ROWS = 50_000
 _BUCKETS_PER_TASK = 16
 _MAX_BUCKETS = 65_536
 _FIELD_OVERHEAD_BYTES = 24
+# Cells are hashed to tasks, which comes out even only if each task gets several.
+_CELLS_PER_TASK = 8
 
 
 def fits_broadcast(lookup: DataFrame) -> bool:
@@ -74,25 +77,29 @@ def balanced_join(
 
 
 def balanced_full_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
-    """A full outer join in which either side, or both, may have hot keys."""
-    left_hot, right_hot = run_together(
-        left.sparkSession, [lambda: _hot_buckets(left, on), lambda: _hot_buckets(right, on)]
-    )
-    if not left_hot and not right_hot:
-        return left.join(right, list(on), "full")
-
-    is_hot = _bucket(left, on).isin(*left_hot, *right_hot)
-    joined = left.where(~is_hot).join(right.where(~is_hot), list(on), "full")
+    """A full outer join that spreads each key with much of the output over a grid of tasks.
 
-    # A copied row cannot tell whether another of its copies found a match, so the matches and
-    # the unmatched rows of the hot buckets are found separately.
+    A key with m and n rows gives m times n, so it can be hot with few rows on either side.
+    """
+    on, grids = list(on), _hot_grids(left, right, on)
+    if not grids:
+        return left.join(right, on, "full")
+    is_hot = fingerprint(on).isin(list(grids))
+    joined = left.where(~is_hot).join(right.where(~is_hot), on, "full")
+
+    # A copied row cannot tell whether another of its copies found a match, so the unmatched rows
+    # are found separately. There are no more hot keys than tasks.
     left, right = left.where(is_hot), right.where(is_hot)
-    grid_left, grid_right = _salt(left, right, on, left_hot, "_row")
-    grid_right, grid_left = _salt(grid_right, grid_left, on, right_hot, "_column")
+    n_rows, n_columns = (
+        F.map_from_arrays(F.lit(list(grids)), F.lit(list(sizes)))[fingerprint(on)]
+        for sizes in zip(*grids.values(), strict=True)
+    )
+    grid_left = _on_grid(left, on, {"_row": n_rows, "_column": n_columns})
+    grid_right = _on_grid(right, on, {"_column": n_columns, "_row": n_rows})
     for part in (
-        grid_left.join(grid_right, [*on, "_row", "_column"]).drop("_row", "_column"),
-        _salted_join(left, right.select(*on).distinct(), on, "left_anti", left_hot),
-        _salted_join(right, left.select(*on).distinct(), on, "left_anti", right_hot),
+        grid_left.join(grid_right.hint("merge"), [*on, "_row", "_column"]).drop("_row", "_column"),
+        left.join(F.broadcast(right.select(*on).distinct()), on, "left_anti"),
+        right.join(F.broadcast(left.select(*on).distinct()), on, "left_anti"),
     ):
         joined = joined.unionByName(part, allowMissingColumns=True)
     return joined
@@ -142,6 +149,51 @@ def _hot_buckets(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
     return {bucket: math.ceil(n / share) for bucket, n in counts.items() if n > share}
 
 
+def _hot_grids(left: DataFrame, right: DataFrame, on: Sequence[str]) -> dict[int, tuple[int, int]]:
+    """The rows and columns of a grid for each key, by fingerprint, beyond one task's fair share."""
+    can_match = F.least(F.lit(True), *[F.col(name).isNotNull() for name in on])
+    keys = [
+        rows.select(fingerprint(on).alias("key"), can_match.alias("can_match"), F.lit(is_left))
+        for rows, is_left in ((left, True), (right, False))
+    ]
+    sizes = keys[0].union(keys[1]).toDF("key", "can_match", "is_left").groupBy("key", "can_match")
+    sizes = sizes.agg(F.count_if("is_left").alias("m"), F.count_if(~F.col("is_left")).alias("n"))
+    m, n, least = F.col("m"), F.col("n"), _setting(left, SALT_ROWS_SETTING, DEFAULT_SALT_ROWS)
+    work = F.greatest(F.when(F.col("can_match"), m.cast("double") * n), m + n)
+
+    # All light keys are summed up in one row without a key.
+    heavy = sizes.groupBy(F.when(work > least, F.struct("key", m, n)))
+    found = heavy.agg(F.sum(work).alias("size")).orderBy(F.desc("size")).take(_task_count(left) + 1)
+    share, grids = max(sum(size for _, size in found) / _task_count(left), least), {}
+    for key, size in found:
+        if key and size > share:
+            n_cells = _CELLS_PER_TASK * size / share
+            n_rows = min(n_cells, math.sqrt(n_cells * max(key.m, 1) / max(key.n, 1)))
+            grids[key.key] = math.ceil(n_rows), math.ceil(n_cells / math.ceil(n_rows))
+    return grids
+
+
+def _on_grid(rows: DataFrame, on: Sequence[str], sizes: Mapping[str, Column]) -> DataFrame:
+    """Deal rows out along a grid's first axis and copy them along the second, one task per cell.
+
+    Equal rows are counted and their number is shared out, so even they are spread, and a retried
+    task routes them as before. A stated number of tasks is one that Spark will not coalesce.
+    """
+    (dealt, ways), (copied, n_copies) = sizes.items()
+    lot = F.explode(F.sequence(F.lit(0), F.least("_n", ways) - 1))
+    return (
+        rows.groupBy(*rows.columns)
+        .agg(F.count("*").alias("_n"))
+        .withColumn("_lot", lot)
+        .withColumn(dealt, F.pmod(F.hash(*rows.columns) + F.col("_lot"), ways).cast("int"))
+        .withColumn("_n", F.ceil((F.col("_n") - F.col("_lot")) / ways))
+        .withColumn(copied, F.explode(F.sequence(F.lit(0), n_copies - 1)))
+        .repartition(_task_count(rows), *on, "_row", "_column")
+        .withColumn("_lot", F.explode(F.array_repeat(F.lit(True), F.col("_n").cast("int"))))
+        .drop("_n", "_lot")
+    )
+
+
 def _salt(
     spread: DataFrame, copied: DataFrame, on: Sequence[str], hot: Mapping[int, int], name: str
 ) -> tuple[DataFrame, DataFrame]:

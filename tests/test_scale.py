@@ -86,6 +86,17 @@ def test_no_task_receives_a_whole_hot_key(spark, settings, join):
     assert max(n for _, n in per_task) < 10_000 / 3
 
 
+@pytest.mark.parametrize("n_values", [1, 3000], ids=["equal rows", "distinct rows"])
+def test_a_key_with_few_rows_but_many_pairs_is_spread(spark, tmp_path, n_values):
+    rows = spark.range(3000, numPartitions=1).select(F.lit("k"), F.col("id") % n_values)
+    rows.toDF("key", "a").write.parquet(str(tmp_path / "side"))
+    side = spark.read.parquet(str(tmp_path / "side"))
+    joined = joins.balanced_full_join(side, side.toDF("key", "b"), ["key"])
+    per_task = [n for _, n in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 9_000_000
+    assert max(per_task) < 3_000_000
+
+
 def test_positions_run_across_partitions_without_a_single_task(spark, settings, plan_of):
     settings("spark.sql.adaptive.coalescePartitions.enabled", False)
     numbered = with_position(spark.range(5000).repartition(7), F.col("id") % 2, F.desc("id"))
