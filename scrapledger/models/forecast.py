@@ -21,12 +21,16 @@ from scrapledger.session import materialize
 LEVEL_YEARS = 5
 DEVIATION_YEARS = 3
 
-# A rate further than this many points from the level is a one-off, neither learned nor carried on.
+# A rate further than this many points from the level is a one-off, and is not carried on.
 OUTLIER_POINTS = 7.5
 
-# Past forecast errors are counted in steps of a tenth of a point, up to 50 points either way.
-_ERROR_STEP = 0.1
-_ERROR_STEPS = 500
+# Huber's loss grows with the square of an error up to this many points, and in proportion beyond.
+HUBER_POINTS = 1.0
+_REWEIGHTINGS = 3
+
+# Errors are counted in equal steps of their inverse hyperbolic sine: a twentieth of a point near
+# zero, and of their size further out. All finite doubles then take under 30,000 steps.
+_ERROR_STEP = 0.05
 
 
 def rate_forecast(gold: DataFrame) -> DataFrame:
@@ -44,12 +48,13 @@ def target_miss_risk(gold: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFr
     learned_from, tested = _backtest(gold)
     predicted = F.col("predicted_rate")
     counts = dict(learned_from.groupBy(_step(F.col("actual_rate") - predicted)).count().collect())
-    per_step = (counts.get(step, 0) for step in range(2 * _ERROR_STEPS + 1))
-    below = list(accumulate(per_step, initial=0))
+    steps = range(min(counts, default=0), max(counts, default=0) + 1)
+    below = list(accumulate((counts.get(step, 0) for step in steps), initial=0))
 
     # One imagined error of zero keeps the share defined when there is no history to learn from.
     margin = policy.recycling_target - predicted
-    n_below = F.get(_array_of(below), _step(margin)) + (margin > 0).cast("int")
+    n_steps_below = F.least(F.greatest(_step(margin) - steps.start, F.lit(0)), F.lit(len(steps)))
+    n_below = F.get(_array_of(below), n_steps_below) + (margin > 0).cast("int")
     return tested.select(
         "geo",
         "year",
@@ -108,26 +113,29 @@ def _examples(rates: DataFrame) -> DataFrame:
 
 
 def _learn_correction(examples: DataFrame) -> Column:
-    """Fit the step from the level to the actual rate, as an expression over ``features``."""
-    step = F.col("actual_rate") - F.col("level")
-    training = examples.where(F.abs(step) <= OUTLIER_POINTS).select(
-        step.alias("label"), array_to_vector(F.col("features")).alias("features")
-    )
-    if training.isEmpty():
-        return F.lit(0.0)
-    model = LinearRegression(solver="normal", regParam=0.01).fit(training)
-    # Six decimals hide the order in which tasks were summed, so a rerun predicts the same.
-    terms = [
-        round(float(weight), 6) * F.col("features")[index]
-        for index, weight in enumerate(model.coefficients.toArray())
-    ]
-    return sum(terms, F.lit(round(model.intercept, 6)))
+    """Fit the step from the level to the actual rate, as an expression over ``features``.
+
+    Every example counts. Huber's loss, minimised by reweighted least squares, keeps the one-offs
+    among them from dominating.
+    """
+    step, correction = F.col("actual_rate") - F.col("level"), F.lit(0.0)
+    for _ in range(0 if examples.isEmpty() else _REWEIGHTINGS):
+        weight = HUBER_POINTS / F.greatest(F.abs(step - correction), F.lit(HUBER_POINTS))
+        training = examples.select(step, array_to_vector(F.col("features")), weight)
+        regression = LinearRegression(solver="normal", regParam=0.01, weightCol="weight")
+        model = regression.fit(training.toDF("label", "features", "weight"))
+        # Six decimals hide the order in which tasks were summed, so a rerun predicts the same.
+        terms = [
+            round(float(coefficient), 6) * F.col("features")[index]
+            for index, coefficient in enumerate(model.coefficients.toArray())
+        ]
+        correction = sum(terms, F.lit(round(model.intercept, 6)))
+    return correction
 
 
 def _step(points: Column) -> Column:
-    """The index of the error step that holds a number of points."""
-    steps = F.greatest(F.least(points / _ERROR_STEP, F.lit(_ERROR_STEPS)), F.lit(-_ERROR_STEPS))
-    return (F.round(steps) + _ERROR_STEPS).cast("int")
+    """The number of the error step that holds a number of points."""
+    return F.round(F.asinh(points) / _ERROR_STEP).cast("int")
 
 
 def _array_of(counts: list[int]) -> Column:
