@@ -14,12 +14,22 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scrapledger.datasets import API, DATASETS, EXPORT, TOTALS
+from scrapledger.datasets import API, EXPORT, TOTALS
 from scrapledger.errors import DataQualityError
-from scrapledger.plans import bronze, dashboard, gold, incremental, reconcile, refresh, silver
+from scrapledger.plans import (
+    audit,
+    bronze,
+    dashboard,
+    gates,
+    gold,
+    incremental,
+    reconcile,
+    refresh,
+    silver,
+)
 from scrapledger.policy import Policy
 from scrapledger.queries.catalog import all_queries
-from scrapledger.session import build_session
+from scrapledger.session import build_session, changed_settings
 from scrapledger.sources import landing, presets
 from scrapledger.sources.inputs import read_table
 from scrapledger.sources.tables import Table
@@ -33,7 +43,8 @@ from scrapledger.streaming.silver import SilverStream
 
 log = logging.getLogger(__name__)
 
-_DATASETS = {dataset.name: dataset for dataset in DATASETS}
+# A row of a landing table holds a whole file, so the usual batch of 4,096 could take gigabytes.
+_LANDING_SETTINGS = {"spark.sql.parquet.columnarReaderBatchSize": "128"}
 
 
 def ingest_api(spark: SparkSession, args: Namespace) -> None:
@@ -41,6 +52,11 @@ def ingest_api(spark: SparkSession, args: Namespace) -> None:
     _require_pass(bronze.ingest_api(args.landing, Warehouse(spark, args.root), args.loaded_at))
 
 
+def ingest_pulls(spark: SparkSession, args: Namespace) -> None:
+    """Archive the API files, whole or in blocks, and load them into Bronze without code lists."""
+    _require_pass(bronze.ingest_pulls(args.landing, Warehouse(spark, args.root), args.loaded_at))
+
+
 def load_exports(spark: SparkSession, args: Namespace) -> None:
     """Load the landed manual exports into Bronze."""
     _require_pass(bronze.load_exports(args.landing, Warehouse(spark, args.root), args.loaded_at))
@@ -53,17 +69,11 @@ def load_code_lists(spark: SparkSession, args: Namespace) -> None:
     _require_pass(bronze.LoadReport({}, errors))
 
 
-def load_large_feed(spark: SparkSession, args: Namespace) -> None:
-    """Load one feed into Bronze from CSV files of any size."""
-    feed = (args.route, _DATASETS[args.dataset], args.feed)
-    warehouse = Warehouse(spark, args.root)
-    bronze.load_large_feed(args.csv, warehouse, args.loaded_at, *feed, not args.single_lines)
-
-
 def build_silver(spark: SparkSession, args: Namespace) -> None:
     """Check Bronze, store the countries and the quarantine, and show the size of Silver."""
-    silver.build_silver(Warehouse(spark, args.root), _countries(spark, args), args.strict)
-    silver.silver_inventory(spark).show()
+    warehouse = Warehouse(spark, args.root)
+    silver.build_silver(warehouse, _countries(spark, args), args.strict)
+    silver.silver_inventory(warehouse).show()
 
 
 def build_gold(spark: SparkSession, args: Namespace) -> None:
@@ -93,12 +103,20 @@ def full_refresh(spark: SparkSession, args: Namespace) -> None:
 
 def reconcile_loads(spark: SparkSession, args: Namespace) -> None:
     """Check that the stored API load of each dataset equals its stored export."""
-    tables = Warehouse(spark, args.root).bronze
-    loads = {
-        dataset: reconcile.Loads(tables[EXPORT, dataset].read(), tables[API, dataset].read())
-        for dataset in DATASETS
-    }
-    reconcile.reconcile_loads(loads, strict=True).show()
+    stages = reconcile.reconcile_warehouse(Warehouse(spark, args.root), args.strict)
+    stages.orderBy("dataset", "stage", "measure").show(stages.count())
+    gates.check_stages(stages)
+
+
+def audit_warehouse(spark: SparkSession, args: Namespace) -> None:
+    """Check that a finished warehouse's Silver and Gold are fit for release."""
+    audit.audit_warehouse(Warehouse(spark, args.root), strict=True).show()
+
+
+def sql(spark: SparkSession, args: Namespace) -> None:
+    """Run a statement on a warehouse's Silver and Gold, and show its first rows or store all."""
+    silver.attach(Warehouse(spark, args.root))
+    _show_or_store(spark.sql(args.statement), args)
 
 
 def merge_pulls(spark: SparkSession, args: Namespace) -> None:
@@ -134,11 +152,7 @@ def stream(spark: SparkSession, args: Namespace) -> None:
 
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run one query on a folder of input tables, and show its first rows or store them all."""
-    result = all_queries()[args.name](spark, args.data_dir)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(truncate=40)
+    _show_or_store(all_queries()[args.name](spark, args.data_dir), args)
 
 
 def list_superseded(spark: SparkSession, args: Namespace) -> None:
@@ -156,10 +170,7 @@ def build_parser() -> ArgumentParser:
     arguments = {
         "landing": {"help": "landing folder"},
         "root": {"help": "output root that holds the stored tables"},
-        "csv": {"help": "CSV file, or folder of CSV files with one header"},
-        "route": {"choices": (API, EXPORT)},
-        "dataset": {"choices": _DATASETS},
-        "feed": {"help": "name of the feed that the files replace"},
+        "statement": {"help": "SQL, such as 'SELECT * FROM silver_totals'"},
         "pulls": {"help": "Parquet table of pulled totals"},
         "job": {"choices": ("bronze", "silver", "alerts", "monitor", "reconcile")},
         "inbox": {"help": "folder in which Parquet files arrive"},
@@ -172,7 +183,6 @@ def build_parser() -> ArgumentParser:
             "help": "load time to record, in ISO form and UTC (default: now)",
         },
         "--strict": {"action": "store_true", "help": "refuse faulty input instead of reporting it"},
-        "--single-lines": {"action": "store_true", "help": "no field holds a line break"},
         "--countries": {"help": "Parquet table of countries (default: the European ones)"},
         "--notes": {"help": "Parquet table of anomaly notes (default: the European ones)"},
         "--extract": {"help": "folder of the CSV extract (default: under the output root)"},
@@ -194,15 +204,17 @@ def build_parser() -> ArgumentParser:
 
     judging = ("--countries", "--notes", *limits)
     add(ingest_api, "landing", "root", "--loaded-at")
+    add(ingest_pulls, "landing", "root", "--loaded-at")
     add(load_exports, "landing", "root", "--loaded-at")
     add(load_code_lists, "landing", "root", "--loaded-at", "--strict")
-    add(load_large_feed, "csv", "root", "route", "dataset", "feed", "--loaded-at", "--single-lines")
     add(build_silver, "root", "--countries", "--strict")
     add(build_gold, "root", "--strict", *judging)
     add(publish_extract, "root", "--extract")
     add(refresh_dashboard, "root", "--extract", "--years", *limits)
     add(full_refresh, "landing", "root", "--loaded-at", *judging)
-    add(reconcile_loads, "root")
+    add(reconcile_loads, "root", "--strict")
+    add(audit_warehouse, "root")
+    add(sql, "root", "statement", "--output")
     add(merge_pulls, "pulls", "root")
     add(refresh_gold, "pulls", "root", *judging)
     add(stream, "job", "inbox", "root", "--every", "--files-per-batch", *judging)
@@ -216,14 +228,23 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("scrapledger").setLevel(logging.INFO)
+    spark = build_session(f"scrapledger {args.command}")
     try:
-        args.run(build_session(f"scrapledger {args.command}"), args)
+        with changed_settings(spark, _LANDING_SETTINGS if "landing" in args else {}):
+            args.run(spark, args)
     except DataQualityError as error:
         log.error("%s failed: %s", args.command, error)
         return 1
     return 0
 
 
+def _show_or_store(result: DataFrame, args: Namespace) -> None:
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(truncate=40)
+
+
 def _require_pass(report: bronze.LoadReport) -> None:
     log.info("%s", report)
     if not report.passed:

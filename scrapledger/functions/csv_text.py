@@ -4,8 +4,9 @@ Spark's CSV source applies one schema to a whole scan and repairs or fails on ba
 files each have their own header and must be judged one by one, so they are split as text.
 
 The dialect: commas, LF or CRLF, and double quotes around a field that may then hold commas, line
-breaks and doubled quotes. A backslash, a lone CR and a quote inside an unquoted field are
-ordinary text. No pattern backtracks, so matching takes linear time and constant stack.
+breaks and doubled quotes. A backslash, a lone CR, a quote inside an unquoted field and whatever
+follows a closing quote are ordinary text. No pattern backtracks, so matching takes linear time and
+constant stack.
 """
 
 from __future__ import annotations
@@ -20,7 +21,8 @@ _OPENED = r'(?<![^,\n])"(?>[^"]+|"")*+'
 _RECORD = rf'(?>[^"\r\n]+|{_OPENED}"?|"|\r(?!\n))++'
 _FIELD = rf'(?:{_OPENED}"?)?+[^,]*'
 
-_SOUND_TEXT = rf'\A(?>[^"]+|{_OPENED}"(?=,|\r?\n|\z)|(?<=[^,\n])")*+\z'
+_SOUND_TEXT = rf'\A(?>[^"]+|{_OPENED}"|(?<=[^,\n])")*+\z'
+_FIRST_LINE = rf'\A(?>[^"\n]+|{_OPENED}"?|")*+\n'
 
 
 def split_records(text: Column) -> Column:
@@ -33,8 +35,13 @@ def first_record(text: Column) -> Column:
     return F.regexp_extract(text, _RECORD, 0)
 
 
+def first_line(text: Column) -> Column:
+    """The text up to and including the first line break outside quotes; '' if there is none."""
+    return F.regexp_extract(text, _FIRST_LINE, 0)
+
+
 def has_sound_quoting(text: Column) -> Column:
-    """Whether every quote that opens a field is closed at the end of that field."""
+    """Whether every quote that opens a field is closed."""
     return ~text.contains('"') | text.rlike(_SOUND_TEXT)
 
 

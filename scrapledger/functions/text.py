@@ -32,6 +32,17 @@ def number_of(text: Column) -> Column:
     return F.when(value.between(-sys.float_info.max, sys.float_info.max), value)
 
 
+def is_year_sql(period: str) -> str:
+    """:func:`is_year` in Spark SQL, for the text of a view."""
+    return rf"{period} RLIKE r'\A[0-9]{{4}}\z'"
+
+
+def number_of_sql(text: str) -> str:
+    """:func:`number_of` in Spark SQL, for the text of a view."""
+    value = f"try_cast({text} AS DOUBLE)"
+    return f"CASE WHEN {text} RLIKE r'{_NUMBER}' AND abs({value}) < double('inf') THEN {value} END"
+
+
 def is_unfilled(text: Column) -> Column:
     """Whether a field is null, empty or only spaces; never null."""
     return text.isNull() | (F.trim(text) == "")

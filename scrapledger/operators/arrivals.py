@@ -1,24 +1,25 @@
-"""Cutting a table into batches in the order in which its rows arrived."""
+"""Telling a table's rows apart by when, and in which file, they arrived."""
 
 from __future__ import annotations
 
 from itertools import pairwise
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scrapledger.operators.joins import lookup_join
 
-def arrival_batches(
-    rows: DataFrame, arrived_at: str, n_batches: int, after: int | None = None
-) -> dict[int, DataFrame]:
-    """Split rows into equal spans of arrival time, oldest first, keyed by each span's end.
+# What tells one file from another, and from an earlier one of the same name.
+SOURCE_FILE = ("file_path", "file_size", "file_modification_time")
 
-    The ends, and ``after``, are microseconds since the epoch. Every row that arrived after
-    ``after`` is in exactly one batch.
+
+def arrival_batches(rows: DataFrame, arrived_at: str, n_batches: int) -> dict[int, DataFrame]:
+    """Split all rows into equal spans of arrival time, oldest first, keyed by each span's end.
+
+    The ends are microseconds since the epoch.
     """
     arrival = F.col(arrived_at)
-    if after is not None:
-        rows = rows.where(arrival > _moment(after))
     first, last = rows.agg(F.unix_micros(F.min(arrival)), F.unix_micros(F.max(arrival))).first()
     if first is None:
         return {}
@@ -29,5 +30,21 @@ def arrival_batches(
     }
 
 
+def with_source_file(rows: DataFrame) -> DataFrame | None:
+    """Add the columns of ``SOURCE_FILE``; None if the rows are not read straight from files."""
+    try:
+        metadata = rows.metadataColumn("_metadata")
+    except AnalysisException:
+        return None
+    return rows.withColumns({name: metadata[name] for name in SOURCE_FILE})
+
+
+def rows_of_files(rows: DataFrame, files: DataFrame) -> DataFrame:
+    """The rows of :func:`with_source_file` from some files; older files are not even opened."""
+    modified = F.col("file_modification_time")
+    recent = rows.where(modified >= _moment(files.agg(F.unix_micros(F.min(modified))).first()[0]))
+    return lookup_join(recent, files, SOURCE_FILE, "left_semi").drop(*SOURCE_FILE)
+
+
 def _moment(microseconds: int) -> Column:
     return F.timestamp_micros(F.lit(microseconds))

@@ -1,7 +1,8 @@
 """Judging landed CSV files and turning the good ones into rows.
 
 A file is one row with its text in ``body``. It is judged and split within that row, so no record
-is shuffled, and one bad file cannot disturb another.
+is shuffled, and one bad file cannot disturb another. A file too large for that comes as several
+rows from ``operators.blocks``, each a CSV text of its own, and goes through the same functions.
 """
 
 from __future__ import annotations
@@ -20,7 +21,12 @@ from scrapledger.operators.joins import lookup_join
 from scrapledger.session import materialize
 
 FEED_KEY = ("route", "dataset", "feed")
-FILE_KEY = (*FEED_KEY, "pulled_at", "file_id")
+FILE_KEY = (*FEED_KEY, "pulled_at", "file_id", "origin")
+# A file may land again under its key.
+LANDING_KEY = (*FILE_KEY, "landed_at")
+
+# A file's origin: it landed whole, or was uploaded in blocks. Each numbers its files by itself.
+LANDED, BULK = "landed", "bulk"
 
 GOOD = "good"
 FETCH_FAILED = "fetch_failed"
@@ -39,6 +45,11 @@ def delivery_fault() -> Column:
     return F.when(failed, FETCH_FAILED).when(is_white_space(body), BLANK)
 
 
+def whole_files(rows: DataFrame) -> DataFrame:
+    """Rows that each hold a whole file, with the ``origin`` and delivery ``fault`` of that file."""
+    return rows.withColumns({"origin": F.lit(LANDED), "fault": delivery_fault()})
+
+
 def file_status(files: DataFrame) -> DataFrame:
     """One small row per file: where and when it landed, its status, size and header."""
     return _judged(files).select(
@@ -51,9 +62,23 @@ def file_status(files: DataFrame) -> DataFrame:
     )
 
 
+def combine_parts(status: DataFrame) -> DataFrame:
+    """One :func:`file_status` row per file, from one per part; a bad part spoils its file."""
+    name = F.col("status")
+    fault = F.max(F.when(name != GOOD, name))
+    return status.groupBy(*FILE_KEY, "source_uri", "landed_at").agg(
+        F.coalesce(fault, F.lit(GOOD)).alias("status"),
+        F.when(fault.isNull(), F.sum("n_rows")).alias("n_rows"),
+        F.max("header").alias("header"),
+    )
+
+
 def unseen_files(files: DataFrame, seen: DataFrame) -> DataFrame:
-    """The files that an earlier :func:`file_status` lacks, or that have landed again since."""
-    identity = [*FILE_KEY, "landed_at"]
+    """The files that an earlier :func:`file_status` lacks, or that have landed again since.
+
+    A failed fetch does not count as seen, since the block that it lacked may have arrived.
+    """
+    identity, seen = list(LANDING_KEY), seen.where(F.col("status") != FETCH_FAILED)
     new = materialize(files.select(*identity).join(seen, identity, "left_anti"))
     # This bound reaches the scan, which can then skip the bodies of the older files.
     earliest = F.lit(new.agg(F.unix_micros(F.min("landed_at"))).first()[0]).cast("bigint")
@@ -62,16 +87,16 @@ def unseen_files(files: DataFrame, seen: DataFrame) -> DataFrame:
 
 
 def newest_good_files(status: DataFrame) -> DataFrame:
-    """The key of each feed's newest good file: latest ``pulled_at``, then largest ``file_id``."""
-    newest = F.max(F.struct("pulled_at", "file_id")).alias("newest")
-    good = status.where(F.col("status") == GOOD)
-    return good.groupBy(*FEED_KEY).agg(newest).select(*FEED_KEY, "newest.*")
+    """The key of each feed's newest good file: by ``pulled_at``, ``file_id``, then bulk first."""
+    age = F.struct("pulled_at", "file_id", (F.col("origin") == BULK).alias("is_bulk"), "origin")
+    feeds = status.where(F.col("status") == GOOD).groupBy(*FEED_KEY)
+    return feeds.agg(F.max(age).alias("newest")).select(*FEED_KEY, "newest.*").drop("is_bulk")
 
 
-def mark_current(status: DataFrame) -> DataFrame:
-    """Add ``is_current``: whether the feed's Bronze rows come from this file."""
-    current = newest_good_files(status).withColumn("is_current", F.lit(True))
-    return status.join(current, list(FILE_KEY), "left").fillna({"is_current": False})
+def mark_current(files: DataFrame, among: DataFrame) -> DataFrame:
+    """Add ``is_current``: whether a file is its feed's newest good one in a log of files."""
+    current = newest_good_files(among).withColumn("is_current", F.lit(True))
+    return files.join(current, list(FILE_KEY), "left").fillna({"is_current": False})
 
 
 def run_report(status: DataFrame) -> DataFrame:
@@ -110,7 +135,7 @@ def feed_freshness(status: DataFrame) -> DataFrame:
 def payload_audit(files: DataFrame) -> DataFrame:
     """Profile every response; its length and opening text are kept even if it is not CSV."""
     body = F.col("body")
-    return _judged(files).select(
+    return _split(files).select(
         "file_id",
         "http_status",
         "content_type",
@@ -151,7 +176,7 @@ def header_drift(headers: DataFrame) -> DataFrame:
 
 
 def api_records(files: DataFrame) -> DataFrame:
-    """The data records of the good API files, each read under its own file's header.
+    """The data records of API files that were judged good, each under its own file's header.
 
     Fields under names that are not known are kept in the map ``extra_fields``.
     """
@@ -159,7 +184,7 @@ def api_records(files: DataFrame) -> DataFrame:
     numbered = F.transform(header, lambda name, at: F.struct(name.alias("name"), at.alias("at")))
     unknown = F.filter(numbered, lambda field: ~field["name"].isin(list(API_FIELDS)))
     known = F.array(*[F.array_position(header, name).cast("int") - 1 for name in API_FIELDS])
-    located = _good_files(files, API).withColumns({"known": known, "unknown": unknown})
+    located = _split(files).withColumns({"known": known, "unknown": unknown})
 
     extras = F.transform("unknown", lambda field: F.struct(field["name"], _field(field["at"])))
     return _data_records(located).select(
@@ -171,10 +196,9 @@ def api_records(files: DataFrame) -> DataFrame:
 
 
 def export_records(files: DataFrame, dataset: Dataset) -> DataFrame:
-    """The data records of a dataset's good export files, named by position."""
-    good = _good_files(files.where(F.col("dataset") == dataset.name), EXPORT)
+    """The data records of a dataset's export files that were judged good, named by position."""
     fields = [_field(F.lit(i)).alias(name) for i, name in enumerate(dataset.export_columns)]
-    return _data_records(good).select(*FILE_KEY, *fields, "source_uri")
+    return _data_records(_split(files)).select(*FILE_KEY, *fields, "source_uri")
 
 
 def _judged(files: DataFrame) -> DataFrame:
@@ -188,15 +212,14 @@ def _judged(files: DataFrame) -> DataFrame:
         & ~(is_api & has_repeats(header))
         & (F.size(other_widths) == 0)
     )
-    status = F.coalesce(delivery_fault(), F.when(is_sound, GOOD).otherwise(MALFORMED))
-
-    files = with_computed_once(files, "records", csv_text.split_records(body))
-    files = files.withColumn("header", csv_text.split_fields(F.get("records", 0)))
-    return with_computed_once(files, "status", status)
+    status = F.coalesce("fault", F.when(is_sound, GOOD).otherwise(MALFORMED))
+    return with_computed_once(_split(files), "status", status)
 
 
-def _good_files(files: DataFrame, route: str) -> DataFrame:
-    return _judged(files.where(F.col("route") == route)).where(F.col("status") == GOOD)
+def _split(files: DataFrame) -> DataFrame:
+    """Add each file's ``records`` and ``header``."""
+    files = with_computed_once(files, "records", csv_text.split_records(F.col("body")))
+    return files.withColumn("header", csv_text.split_fields(F.get("records", 0)))
 
 
 def _data_records(files: DataFrame) -> DataFrame:
@@ -218,7 +241,7 @@ def _field(index: Column) -> Column:
 
 def _is_answer() -> Column:
     """Whether the body is a plain, non-blank answer whose first record can be called a header."""
-    return delivery_fault().isNull() & (F.coalesce("http_status", F.lit(200)) == 200)
+    return F.col("fault").isNull() & (F.coalesce("http_status", F.lit(200)) == 200)
 
 
 def _of_dataset(value: Callable[[Dataset], object]) -> Column:

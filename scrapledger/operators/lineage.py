@@ -1,4 +1,4 @@
-"""Recording where Bronze rows came from, and summing up the archive of pulls."""
+"""Where Bronze rows came from: their lineage, their pulls, and feeds that disagree."""
 
 from __future__ import annotations
 
@@ -7,7 +7,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from scrapledger.datasets import API, DETAIL
+from scrapledger.functions.text import number_of, year_of
 from scrapledger.functions.times import utc_moment
+from scrapledger.operators.landed import FILE_KEY, GOOD, mark_current
+from scrapledger.operators.silver import is_placeable
 
 
 def stamp_lineage(rows: DataFrame, source_uri: str, loaded_at: datetime) -> DataFrame:
@@ -36,3 +40,47 @@ def archive_contents(records: DataFrame) -> DataFrame:
     )
     newest = F.max("pull_stamp").over(Window.partitionBy("dataset", "feed"))
     return contents.withColumn("is_newest", F.col("pull_stamp") == newest)
+
+
+def pull_report(log: DataFrame, archived: DataFrame, drift: DataFrame) -> DataFrame:
+    """Each API file's status and whether it is current; for a good one, its rows and drift."""
+    file = list(FILE_KEY)
+    per_area = archived.groupBy(*file, "geo").count()
+    counts = per_area.groupBy(*file).agg(
+        F.sum("count").alias("n_rows"), F.count("geo").alias("n_geos")
+    )
+    details = ("n_rows", "n_geos", "header_matches", "missing", "extra")
+    return (
+        mark_current(log.select(*file, "status"), among=log)
+        .join(counts, file, "left")
+        .fillna({"n_rows": 0, "n_geos": 0})
+        .join(drift.where(F.col("baseline") == API), file, "left")
+        .withColumns({name: F.when(F.col("status") == GOOD, F.col(name)) for name in details})
+        .select("origin", "file_id", "dataset", "feed", "status", *details, "is_current")
+    )
+
+
+def feed_overlap(bronze: DataFrame) -> DataFrame:
+    """The observations to which the feeds of both datasets' Bronze rows give different values.
+
+    A feed's value is the largest of its numbers, and null equals only null. The winning feed is
+    the first with the largest value, which is the one that Gold takes.
+    """
+    key = ("dataset", "freq", "wst_oper", "waste", "unit", "geo", "year")
+    typed = {
+        "waste": F.when(F.col("dataset") == DETAIL.name, F.col("waste")),
+        "year": year_of(F.col("time_period")),
+    }
+    rows = bronze.where(is_placeable()).withColumns(typed)
+    stated = rows.groupBy(*key, "feed").agg(F.max(number_of(F.col("obs_value"))).alias("value"))
+    value, feed = F.col("value"), F.col("feed")
+    keys = stated.groupBy(*key).agg(
+        F.count("*").alias("n_feeds"),
+        F.sort_array(F.collect_list(feed)).alias("feeds"),
+        F.min(value).alias("min_value"),
+        F.max(value).alias("max_value"),
+        F.min_by(feed, F.when(value.isNotNull(), F.struct(-value, feed))).alias("winning_feed"),
+        F.bool_or(value.isNull()).alias("has_gap"),
+    )
+    lacks_a_value = F.col("has_gap") & F.col("max_value").isNotNull()
+    return keys.where((F.col("min_value") < F.col("max_value")) | lacks_a_value).drop("has_gap")

@@ -15,14 +15,15 @@ from pyspark.sql import functions as F
 
 from scrapledger.datasets import MEASURES, Dataset
 from scrapledger.errors import DataQualityError
+from scrapledger.functions.numbers import fingerprint
 from scrapledger.functions.text import is_year, number_of
 from scrapledger.functions.times import parse_update_stamp
-from scrapledger.operators.frames import group_for_text, stack
+from scrapledger.operators.frames import stack
 from scrapledger.operators.joins import add_lookups, balanced_full_join, lookup_join
 from scrapledger.operators.silver import label_lookups, silver_columns, typed_observations
 from scrapledger.session import materialize
 
-# The ways in which a matched pair can differ, in the order of _aspects().
+# The ways in which a matched pair can differ: in each measure's text, or as numbers.
 ASPECTS = ("value", "flag", "conf", "numeric")
 DIFF_COUNTS = (
     "only_export",
@@ -31,7 +32,7 @@ DIFF_COUNTS = (
     *(f"{aspect}_diff" for aspect in ASPECTS),
     "total_diff",
 )
-REPEAT_COUNTS = ("export_repeats", "api_repeats")
+KEY_COUNTS = ("export_rows", "api_rows", "export_repeats", "api_repeats")
 
 
 def keyed_align(export: DataFrame, api: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -56,27 +57,35 @@ def keyed_align(export: DataFrame, api: DataFrame, key: Sequence[str]) -> DataFr
     return joined.select(*key, presence.alias("presence"), *cells)
 
 
+def count_statements(export: DataFrame, api: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each distinct key and measures, with how often each side states it: ``n_export``, ``n_api``.
+
+    This is the only scan of the loads; every count below can be had from its stored result.
+    """
+    sides = {"export": export, "api": api}
+    rows = stack({name: side.select(*key, *MEASURES) for name, side in sides.items()}, "side")
+    counts = [F.count_if(F.col("side") == name).alias(f"n_{name}") for name in sides]
+    return materialize(rows.groupBy(*key, *MEASURES).agg(*counts))
+
+
 def diff_counts(
     export: DataFrame, api: DataFrame, key: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:
-    """Count unmatched rows, differing pairs and repeated keys, overall or ``by`` key columns.
+    """Count unmatched rows and differing pairs, overall or ``by`` key columns.
 
     ``total_diff`` adds the unmatched rows and all four differences, so a changed number counts
-    both as text and as a number. Pairs are counted without being built: one aggregate settles
-    every key on which each side agrees with itself, and only the remaining keys are read again.
+    both as text and as a number.
     """
-    sides = {"export": export, "api": api}
-    rows = stack({name: side.select(*key, *MEASURES) for name, side in sides.items()}, "side")
-    tallies = materialize(_tally_keys(rows, key, by))
-    open_keys = tallies.where(F.col("open_key").isNotNull()).select("open_key.*")
-    agreeing = _tally_agreeing_pairs(lookup_join(rows, open_keys, key, "left_semi"), key, by)
+    return _differences(count_statements(export, api, key), key, by)
 
-    parts = tallies.drop("open_key").unionByName(agreeing, allowMissingColumns=True)
-    sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in parts.drop(*by).columns]
-    diffs = {f"{name}_diff": F.col("n_matched") - F.col(f"same_{name}") for name in ASPECTS}
-    total = reduce(add, diffs.values(), F.col("only_export") + F.col("only_api"))
-    counts = parts.groupBy(*by).agg(*sums).withColumns({**diffs, "total_diff": total})
-    return counts.select(*by, *DIFF_COUNTS, *REPEAT_COUNTS)
+
+def negative_control(export: DataFrame, api: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The same comparison against an API load that is a year off, which must find differences.
+
+    Unmatched edge years alone make it fire; the single counts show which measures moved.
+    """
+    counts = _differences(_with_api_shifted(count_statements(export, api, key)), key)
+    return counts.withColumn("fired", F.col("total_diff") > 0)
 
 
 def shift_periods(bronze: DataFrame, years: int = 1) -> DataFrame:
@@ -86,27 +95,40 @@ def shift_periods(bronze: DataFrame, years: int = 1) -> DataFrame:
     return bronze.where(is_year(period)).withColumn("time_period", shifted)
 
 
-def negative_control(export: DataFrame, api: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The same comparison against an API load that is a year off, which must find differences.
+def keys_stage(statements: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each side's rows, and those beyond its distinct keys; it passes if there are none."""
+    sides = ("export", "api")
+    per_key = statements.groupBy(*key).agg(*[F.sum(f"n_{side}").alias(side) for side in sides])
+    n_rows = [F.coalesce(F.sum(side), F.lit(0)) for side in sides]
+    n_repeats = [n - F.count_if(F.col(side) > 0) for n, side in zip(n_rows, sides, strict=True)]
+    counts = per_key.agg(*n_rows, *n_repeats).toDF(*KEY_COUNTS)
+    return _stage("keys", counts, F.col("export_repeats") + F.col("api_repeats") == 0)
 
-    Unmatched edge years alone make it fire; the single counts show which measures moved.
-    """
-    counts = diff_counts(export, shift_periods(api), key).select(*DIFF_COUNTS)
-    return counts.withColumn("fired", F.col("total_diff") > 0)
+
+def real_stage(statements: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The counts of :func:`diff_counts`; it passes if nothing differs."""
+    return _stage("real", _differences(statements, key), F.col("total_diff") == 0)
+
+
+def control_stage(statements: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The counts of :func:`negative_control`; it passes if something differs."""
+    counts = _differences(_with_api_shifted(statements), key)
+    return _stage("control", counts, F.col("total_diff") > 0)
 
 
-def verdict(real: DataFrame, control: DataFrame) -> DataFrame:
+def verdict(stages: DataFrame) -> DataFrame:
     """Per dataset, whether the keys are unique, no cell differs and the control fired."""
-    real = real.select(
-        "dataset",
-        (F.col("export_repeats") == 0).alias("export_unique"),
-        (F.col("api_repeats") == 0).alias("api_unique"),
-        F.col("total_diff").alias("real_total"),
+
+    def count(stage: str, measure: str) -> Column:
+        return F.max(F.when((F.col("stage") == stage) & (F.col("measure") == measure), F.col("n")))
+
+    return stages.groupBy("dataset").agg(
+        (count("keys", "export_repeats") == 0).alias("export_unique"),
+        (count("keys", "api_repeats") == 0).alias("api_unique"),
+        count("real", "total_diff").alias("real_total"),
+        count("control", "total_diff").alias("control_total"),
+        F.bool_and("stage_passed").alias("passed"),
     )
-    control = control.select("dataset", F.col("total_diff").alias("control_total"))
-    is_unique = F.col("export_unique") & F.col("api_unique")
-    passed = is_unique & (F.col("real_total") == 0) & (F.col("control_total") > 0)
-    return real.join(control, "dataset").withColumn("passed", passed)
 
 
 def row_diff(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -150,56 +172,74 @@ def vintage_check(export: DataFrame, api: DataFrame) -> DataFrame:
     )
 
 
-def _aspects(measures: Column) -> list[Column]:
-    value, flag, conf = (measures[name] for name in MEASURES)
-    return [value, flag, conf, number_of(value)]
+def _stage(name: str, counts: DataFrame, passed: Column) -> DataFrame:
+    judged = counts.withColumn("stage_passed", passed)
+    measures = judged.unpivot("stage_passed", counts.columns, "measure", "n")
+    return measures.select(F.lit(name).alias("stage"), "measure", "n", "stage_passed")
+
 
+def _with_api_shifted(statements: DataFrame) -> DataFrame:
+    export = statements.where(F.col("n_export") > 0).withColumn("n_api", F.lit(0))
+    api = statements.where(F.col("n_api") > 0).withColumn("n_export", F.lit(0))
+    return export.unionByName(shift_periods(api))
 
-def _tally_keys(rows: DataFrame, key: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """Sum up all keys; one that a side states in several ways keeps its own ``open_key`` row."""
-    per_side = []
-    for side in ("export", "api"):
-        is_side = F.col("side") == side
-        stated = F.when(is_side, F.struct(*MEASURES))
-        per_side += [
-            F.count_if(is_side).alias(f"n_{side}"),
-            F.min(stated).alias(side),
-            F.max(stated).alias(f"{side}_max"),
-        ]
-    per_key = group_for_text(rows, key).agg(*per_side)
 
+def _differences(statements: DataFrame, key: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """``DIFF_COUNTS``. Pairs are counted without being built, and nothing is sorted.
+
+    One aggregate settles nearly every key. Only those stated in three or more ways are grouped
+    again, by the value of each aspect.
+    """
+    values = [*map(F.col, MEASURES), number_of(F.col("obs_value"))]
+    statements = statements.withColumns(dict(zip(ASPECTS, values, strict=True)))
+    tallies = materialize(_tally_keys(statements, key, by))
+    open_keys = tallies.where(F.col("open_key").isNotNull()).select("open_key.*")
+    agreeing = _tally_agreeing_pairs(lookup_join(statements, open_keys, key, "left_semi"), key, by)
+
+    parts = tallies.drop("open_key").unionByName(agreeing, allowMissingColumns=True)
+    sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in parts.drop(*by).columns]
+    diffs = {f"{name}_diff": F.col("n_matched") - F.col(f"same_{name}") for name in ASPECTS}
+    total = reduce(add, diffs.values(), F.col("only_export") + F.col("only_api"))
+    counts = parts.groupBy(*by).agg(*sums).withColumns({**diffs, "total_diff": total})
+    return counts.select(*by, *DIFF_COUNTS)
+
+
+def _tally_keys(statements: DataFrame, key: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """Sum up all keys; one that is matched and has over two statements keeps an ``open_key`` row.
+
+    Two statements agree in an aspect if its 64-bit fingerprints cancel out. Unlike text, those
+    have a fixed width, which a hash aggregate needs.
+    """
     n_export, n_api = F.col("n_export"), F.col("n_api")
+    per_key = statements.groupBy(*key).agg(
+        F.count("*").alias("n_statements"),
+        F.sum(n_export * n_api).alias("n_identical"),
+        F.sum(n_export).alias("n_export"),
+        F.sum(n_api).alias("n_api"),
+        *[(F.bit_xor(fingerprint([name])) == 0).alias(f"{name}_agrees") for name in ASPECTS],
+    )
     is_complete = reduce(and_, [F.col(name).isNotNull() for name in key])
     pairs = F.when(is_complete, n_export * n_api).otherwise(0)
-    is_settled = (F.col("export") == F.col("export_max")) & (F.col("api") == F.col("api_max"))
-    compared = zip(ASPECTS, _aspects(F.col("export")), _aspects(F.col("api")), strict=True)
-    open_key = F.when((pairs > 0) & ~is_settled, F.struct(*key))
-    return per_key.groupBy(*by, open_key.alias("open_key")).agg(
+    is_open = (pairs > 0) & (F.col("n_statements") > 2)
+
+    def n_same(aspect: str) -> Column:
+        agreeing = F.when(F.col(f"{aspect}_agrees"), pairs).otherwise(F.col("n_identical"))
+        return F.sum(F.when((pairs > 0) & ~is_open, agreeing)).alias(f"same_{aspect}")
+
+    return per_key.groupBy(*by, F.when(is_open, F.struct(*key)).alias("open_key")).agg(
         F.sum(F.when(pairs == 0, n_export)).alias("only_export"),
         F.sum(F.when(pairs == 0, n_api)).alias("only_api"),
         F.sum(pairs).alias("n_matched"),
-        F.count_if(n_export > 1).alias("export_repeats"),
-        F.count_if(n_api > 1).alias("api_repeats"),
-        *[
-            F.sum(F.when(is_settled & _agree(ours, theirs), pairs)).alias(f"same_{name}")
-            for name, ours, theirs in compared
-        ],
+        *map(n_same, ASPECTS),
     )
 
 
-def _agree(ours: Column, theirs: Column) -> Column:
-    # Nearly all pairs are equal throughout, which spares reading their values as numbers.
-    return (F.col("export") == F.col("api")) | ours.eqNullSafe(theirs)
-
-
 def _tally_agreeing_pairs(rows: DataFrame, key: Sequence[str], by: Sequence[str]) -> DataFrame:
     """Per aspect, the pairs that agree: for each of its values, the product of the two counts."""
-    aspects = dict(zip(ASPECTS, _aspects(F.struct(*MEASURES)), strict=True))
-    pairs = F.count_if(F.col("side") == "export") * F.count_if(F.col("side") == "api")
+    pairs = F.sum("n_export") * F.sum("n_api")
     agreeing = {f"same_{name}": F.when(F.grouping(name) == 0, pairs) for name in ASPECTS}
     return (
-        rows.withColumns(aspects)
-        .groupingSets([[*key, name] for name in ASPECTS], *key, *ASPECTS)
+        rows.groupingSets([[*key, name] for name in ASPECTS], *key, *ASPECTS)
         .agg(*[count.alias(name) for name, count in agreeing.items()])
         .select(*by, *agreeing)
     )

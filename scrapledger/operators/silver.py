@@ -12,7 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scrapledger.datasets import EXPORTED_WASTE, FLAG, FLAG_CODES, OPERATION, UNIT, WASTE, Dataset
-from scrapledger.functions.text import is_unfilled, is_year, number_of, year_of
+from scrapledger.functions.text import (
+    is_unfilled,
+    is_year,
+    is_year_sql,
+    number_of,
+    number_of_sql,
+    year_of,
+)
 from scrapledger.operators.joins import add_lookups
 
 COUNTRY_COLUMNS = ("geo", "iso_code", "country_name", "is_member", "is_aggregate")
@@ -116,14 +123,55 @@ def silver_table(
     countries: DataFrame,
     codes: DataFrame,
     keep: Sequence[str] = (),
+    measured: bool = True,
 ) -> DataFrame:
     """A dataset's typed and labelled observations, followed by the columns in ``keep``.
 
     An unlisted area or code stays, with nulls. A code with several labels gives one row for each.
+    Lookups are ``measured`` to choose their joins; that is wasted on a reader that uses no label.
     """
     lookups = {"geo": countries.select(*COUNTRY_COLUMNS), **label_lookups(codes, dataset)}
-    rows = add_lookups(typed_observations(bronze, dataset, keep), lookups)
+    rows = typed_observations(bronze, dataset, keep)
+    if measured:
+        rows = add_lookups(rows, lookups)
+    else:
+        for key, lookup in lookups.items():
+            rows = rows.join(lookup, key, "left")
     rows = decode_flags(rows, dataset.flags).withColumnRenamed("obs_value", dataset.value_column)
     if dataset.has_waste:
         rows = mark_exports(rows)
     return rows.select(*silver_columns(dataset), *keep)
+
+
+def code_reference_sql(code_lists: str) -> str:
+    """:func:`code_reference` as the text of a view over a named table."""
+    return f"SELECT DISTINCT codelist_id, code, label FROM {code_lists}"
+
+
+def silver_table_sql(bronze: str, dataset: Dataset, countries: str, codes: str) -> str:
+    """:func:`silver_table` as the text of a view over named tables.
+
+    It holds no join hint, so each query broadcasts only the lookups that are small at that time.
+    """
+    values = {
+        **{name: f"countries.{name}" for name in COUNTRY_COLUMNS},
+        **{coded.code: f"bronze.{coded.source}" for coded in dataset.coded},
+        **{coded.label: f"{coded.label}s.label" for coded in dataset.coded},
+        **{f"is_{name}": f"bronze.obs_flag <=> '{code}'" for name, code in FLAG_CODES.items()},
+        "geo": "bronze.geo",
+        "year": "try_cast(bronze.time_period AS BIGINT)",
+        "is_export_lens": f"bronze.{WASTE.source} = '{EXPORTED_WASTE}'",
+        dataset.value_column: number_of_sql("bronze.obs_value"),
+    }
+    labels = [
+        f"LEFT JOIN (SELECT code, label FROM codes WHERE codelist_id = '{coded.codelist_id}') "
+        f"AS {coded.label}s ON {coded.label}s.code = bronze.{coded.source}"
+        for coded in dataset.coded
+    ]
+    return f"""
+        WITH codes AS (SELECT * FROM {codes})
+        SELECT {", ".join(f"{values[name]} AS {name}" for name in silver_columns(dataset))}
+        FROM {bronze} AS bronze
+        LEFT JOIN {countries} AS countries ON countries.geo = bronze.geo
+        {" ".join(labels)}
+        WHERE bronze.geo IS NOT NULL AND {is_year_sql("bronze.time_period")}"""

@@ -2,12 +2,11 @@
 
 Every file is a whole copy of its feed, so Bronze holds each feed's newest good file. A log of
 all files seen so far tells which one that is, even once the landing folder has been emptied, and
-spares parsing any file twice. It is written last: a load that stops earlier is simply run again.
+spares judging any file twice. It is written last: a load that stops earlier is simply run again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -19,10 +18,10 @@ from scrapledger.datasets import API, DATASETS, EXPORT, Dataset
 from scrapledger.functions.times import utc_moment
 from scrapledger.operators import codelists, guards, landed, lineage
 from scrapledger.operators.joins import lookup_join
-from scrapledger.operators.landed import FILE_KEY, GOOD
+from scrapledger.operators.landed import FILE_KEY, GOOD, LANDING_KEY
 from scrapledger.plans import gates
 from scrapledger.session import materialize, run_together
-from scrapledger.sources import csv_files, landing
+from scrapledger.sources.landing import Landing, read_landing, read_structure_docs
 from scrapledger.sources.structure_xml import parse_structures
 from scrapledger.sources.tables import Table
 from scrapledger.sources.warehouse import Warehouse
@@ -41,31 +40,57 @@ class LoadReport:
         return set(self.files_by_status) <= {GOOD} and self.structure_errors == 0
 
 
-def ingest_api(landing_folder: str, warehouse: Warehouse, loaded_at: datetime) -> LoadReport:
-    """Archive and load the landed API files, and load the code lists in the same run.
+class Judged:
+    """Files that have been judged, once, and set against the log of earlier ones.
+
+    ``history`` is the log with these files. ``good`` has the status of those that can be loaded,
+    ``current`` the keys of those that are their feed's newest, and ``texts`` the CSV texts of the
+    good ones, marked ``is_current``.
+    """
+
+    def __init__(self, landing: Landing, log: DataFrame | None = None):
+        if log is not None:
+            landing = landing.only(partial(landed.unseen_files, seen=log))
+        texts, status = landing.texts_and_status()
+        self.history = status = materialize(status)
+        if log is not None:
+            self.history = status.unionByName(log.join(status, list(LANDING_KEY), "left_anti"))
+        self.good = status.where(F.col("status") == GOOD)
+        marked = materialize(landed.mark_current(self.good.select(*FILE_KEY), among=self.history))
+        self.current = marked.where("is_current")
+        self.texts = lookup_join(texts, marked, FILE_KEY, "inner")
+
+
+def ingest_api(
+    landing_folder: str, warehouse: Warehouse, loaded_at: datetime, uploads: bool = True
+) -> LoadReport:
+    """Run :func:`ingest_pulls`, and load the code lists in the same run.
 
     A bad file or document stops no other load, but the run then does not pass.
     """
-    spark = warehouse.spark
-    files = landing.read_landed_files(spark, landing_folder, API)
-    docs = landing.read_structure_docs(spark, landing_folder)
+    docs = read_structure_docs(warehouse.spark, landing_folder)
     loads = [
-        partial(_load_api_files, files, warehouse, loaded_at),
+        partial(ingest_pulls, landing_folder, warehouse, loaded_at, uploads),
         partial(load_code_lists, docs, warehouse, loaded_at),
     ]
-    return LoadReport(*run_together(spark, loads))
+    report, structure_errors = run_together(warehouse.spark, loads)
+    return LoadReport(report.files_by_status, structure_errors)
 
 
-def load_exports(export_folder: str, warehouse: Warehouse, loaded_at: datetime) -> LoadReport:
-    """Load the landed manual exports into Bronze tables of their own."""
-    files = landing.read_landed_files(warehouse.spark, export_folder, EXPORT)
-    new = _unseen(files, warehouse, EXPORT)
+def ingest_pulls(
+    landing_folder: str, warehouse: Warehouse, loaded_at: datetime, uploads: bool = True
+) -> LoadReport:
+    """Judge, archive and load API files of every size, and report their header drift.
 
-    def records(dataset: Dataset, current: DataFrame) -> DataFrame:
-        return landed.export_records(lookup_join(new, current, FILE_KEY, "left_semi"), dataset)
+    ``uploads=False`` leaves out the files that were uploaded in blocks.
+    """
+    landing = read_landing(warehouse.spark, landing_folder, API, uploads)
+    return _load(landing, warehouse, API, loaded_at)
 
-    _replace_feeds(warehouse, EXPORT, materialize(landed.file_status(new)), records, loaded_at)
-    return LoadReport(_report_files(files, warehouse, EXPORT))
+
+def load_exports(export_folder: str, warehouse: Warehouse, loaded_at: datetime) -> LoadReport:
+    """Load the landed manual exports, of every size, into Bronze tables of their own."""
+    return _load(read_landing(warehouse.spark, export_folder, EXPORT), warehouse, EXPORT, loaded_at)
 
 
 def load_code_lists(
@@ -84,30 +109,6 @@ def load_code_lists(
     return n_errors
 
 
-def load_large_feed(
-    path: str,
-    warehouse: Warehouse,
-    loaded_at: datetime,
-    route: str,
-    dataset: Dataset,
-    feed: str,
-    quoted_line_breaks: bool = True,
-) -> DataFrame:
-    """Replace one feed from CSV files that are too large to land as rows, and return the table.
-
-    One malformed record fails the load and leaves the table as it was. These files are neither
-    logged nor archived, so a feed should be loaded either this way or from a landing folder.
-    """
-    spark, moment = warehouse.spark, utc_moment(loaded_at)
-    if route == EXPORT:
-        rows = csv_files.scan_declared(spark, path, dataset.export_columns, quoted_line_breaks)
-    else:
-        rows = csv_files.scan_api(spark, path, quoted_line_breaks)
-    origin = {"feed": F.lit(feed), "pulled_at": moment, "file_id": F.lit(0).cast("bigint")}
-    feeds = spark.range(1).select(origin["feed"].alias("feed"))
-    return _store(warehouse.bronze[route, dataset], feeds, rows.withColumns(origin), loaded_at)
-
-
 def backfill_lineage(
     rows: DataFrame, table: Table, source_uri: str, loaded_at: datetime
 ) -> DataFrame:
@@ -115,69 +116,31 @@ def backfill_lineage(
     return table.replace(lineage.stamp_lineage(rows, source_uri, loaded_at))
 
 
-def _load_api_files(files: DataFrame, warehouse: Warehouse, loaded_at: datetime) -> dict[str, int]:
-    new = _unseen(files, warehouse, API)
-    steps = [
-        partial(materialize, landed.file_status(new)),
-        partial(warehouse.archive.store, landed.api_records(new), new),
-    ]
-    status, _ = run_together(warehouse.spark, steps)
-    archived = warehouse.archive.read(of_files=status).drop("pull_stamp")
-
-    def records(dataset: Dataset, current: DataFrame) -> DataFrame:
-        of_dataset = archived.where(F.col("dataset") == dataset.name)
-        return lookup_join(of_dataset, current, FILE_KEY, "left_semi")
-
-    log = _replace_feeds(warehouse, API, status, records, loaded_at)
-    warehouse.audit("header_drift").replace(landed.header_drift(log))
-    return _report_files(files, warehouse, API)
-
-
-def _unseen(files: DataFrame, warehouse: Warehouse, route: str) -> DataFrame:
+def _load(landing: Landing, warehouse: Warehouse, route: str, loaded_at: datetime) -> LoadReport:
     log = warehouse.file_logs[route]
-    return landed.unseen_files(files, log.read()) if log.exists() else files
-
-
-def _replace_feeds(
-    warehouse: Warehouse,
-    route: str,
-    status: DataFrame,
-    records: Callable[[Dataset, DataFrame], DataFrame],
-    loaded_at: datetime,
-) -> DataFrame:
-    """Replace the feeds whose newest good file is in ``status``, log it and return the log.
-
-    ``records`` gives a dataset's records for a set of file keys.
-    """
-    log, history = warehouse.file_logs[route], status
-    if log.exists():
-        history = status.unionByName(log.read().join(status, list(FILE_KEY), "left_anti"))
-    newest = landed.newest_good_files(history)
-    newly_current = materialize(newest.join(status, list(FILE_KEY), "left_semi"))
-
-    def replace(dataset: Dataset) -> None:
-        table = warehouse.bronze[route, dataset]
-        current = newly_current.where(F.col("dataset") == dataset.name)
-        if not table.exists() or not current.isEmpty():
-            rows = records(dataset, current).drop("route", "dataset")
-            _store(table, current.select("feed"), rows, loaded_at)
-
-    run_together(warehouse.spark, [partial(replace, dataset) for dataset in DATASETS])
-    return log.replace(history)
-
-
-def _report_files(files: DataFrame, warehouse: Warehouse, route: str) -> dict[str, int]:
-    """Count all landed files by status, new or not, so that a rerun cannot hide a bad one."""
-    logged = warehouse.file_logs[route].read().join(files, list(FILE_KEY), "left_semi")
+    earlier = log.read() if log.exists() else None
+    new = Judged(landing, earlier)
+
+    def replace_feeds(dataset: Dataset) -> None:
+        is_wanted = F.col("is_current") & (F.col("dataset") == dataset.name)
+        texts = new.texts.where(is_wanted)
+        rows = landed.api_records(texts) if route == API else landed.export_records(texts, dataset)
+        rows = rows.drop("route", "dataset").withColumn("loaded_at", utc_moment(loaded_at))
+        warehouse.bronze[route, dataset].replace_groups(rows, groups=new.current.where(is_wanted))
+
+    steps = [partial(replace_feeds, dataset) for dataset in DATASETS]
+    if route == API:
+        steps += [
+            lambda: warehouse.archive.store(landed.api_records(new.texts), new.good),
+            lambda: warehouse.audit("header_drift").replace(landed.header_drift(new.history)),
+        ]
+    run_together(warehouse.spark, steps)
+
+    # All landed files are counted, new or not, so that a rerun cannot hide a bad one.
+    logged = log.replace(new.history)
+    if earlier is not None:
+        logged = logged.join(landing.keys(), list(LANDING_KEY), "left_semi")
     counts = dict(logged.groupBy("status").count().collect())
     rejected = [f"{route}: {n} files are {name}" for name, n in counts.items() if name != GOOD]
     gates.report(sorted(rejected), strict=False)
-    return counts
-
-
-def _store(table: Table, feeds: DataFrame, rows: DataFrame, loaded_at: datetime) -> DataFrame:
-    """Replace a Bronze table by the new ``rows`` of some ``feeds`` and its rows of the others."""
-    rows = rows.withColumn("loaded_at", utc_moment(loaded_at))
-    if table.exists():
-        rows = rows.unionByName(lookup_join(table.read(), feeds, ["feed"], "left_anti"))
-    return table.replace(rows)
+    return LoadReport(counts)

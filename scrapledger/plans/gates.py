@@ -28,10 +28,22 @@ def check_periods(bronze: DataFrame, dataset: Dataset, strict: bool = False) ->
     """Count and report the rows that Silver leaves out for want of a year or an area."""
     n_rows = bronze.where(~silver.is_placeable()).count()
     if n_rows:
-        report([f"{dataset.name}: {n_rows} rows have a bad period or no area"], strict)
+        report([_unplaced(dataset.name, n_rows)], strict)
     return n_rows
 
 
+def check_rejects(quarantine: DataFrame, strict: bool = False) -> None:
+    """Report what :func:`check_periods` would, from the quarantine instead of from Bronze."""
+    counts = sorted(quarantine.where(~silver.is_placeable()).groupBy("dataset").count().collect())
+    report([_unplaced(dataset, n_rows) for dataset, n_rows in counts], strict)
+
+
+def check_stages(stages: DataFrame, strict: bool = True) -> None:
+    """Report the stages of a reconciliation that did not pass."""
+    failed = stages.where(~F.col("stage_passed")).select("dataset", "stage").distinct().collect()
+    report([f"{dataset}: stage '{stage}' failed" for dataset, stage in sorted(failed)], strict)
+
+
 def check_labels(codes: DataFrame, strict: bool = False) -> int:
     """Count and report the codes that have more than one label."""
     n_codes = silver.ambiguous_codes(codes).count()
@@ -64,3 +76,7 @@ def check_guards(findings: DataFrame, strict: bool = True) -> int:
     report(problems(guards.WARNING), strict=False)
     report(problems(guards.ERROR), strict)
     return sum(n for kind, _, n in counts if kind == guards.ERROR)
+
+
+def _unplaced(dataset: str, n_rows: int) -> str:
+    return f"{dataset}: {n_rows} rows have a bad period or no area"

@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scrapledger.datasets import TOTALS
-from scrapledger.operators import revisions
-from scrapledger.operators.arrivals import arrival_batches
+from scrapledger.operators import arrivals, revisions
+from scrapledger.operators.arrivals import SOURCE_FILE
 from scrapledger.operators.gold import gold_table
+from scrapledger.operators.joins import lookup_join
 from scrapledger.operators.revisions import DELETED, INSERTED, UNCHANGED, UPDATED
 from scrapledger.policy import DEFAULT_POLICY, Policy
-from scrapledger.session import materialize
+from scrapledger.session import cached, materialize
 from scrapledger.sources.tables import GroupedTable
 from scrapledger.sources.warehouse import Warehouse
 
@@ -35,15 +36,17 @@ def merge_pulls(warehouse: Warehouse, pulls: DataFrame) -> dict[str, int]:
     table holds for its area is ignored.
     """
     table = warehouse.merged_totals
-    held = revisions.newest_stamps(table.read()).withColumnRenamed("pulled_at", "held")
+    offered = materialize(revisions.newest_stamps(pulls))
+    stored = table.read_groups(offered)
+    held = revisions.newest_stamps(stored).withColumnRenamed("pulled_at", "held")
     is_not_older = F.col("held").isNull() | (F.col("pulled_at") >= F.col("held"))
-    offered = revisions.newest_stamps(pulls).join(held, "geo", "left")
-    stamps = materialize(offered.where(is_not_older))
+    stamps = materialize(offered.join(held, "geo", "left").where(is_not_older))
 
     newest = revisions.rows_of_pulls(pulls, stamps)
     pulled = revisions.one_row_per_key(newest, [*TOTALS.key, "pulled_at"])
-    merged = materialize(revisions.merge_actions(table.read_groups(stamps), pulled))
-    table.replace_groups(merged.where(F.col("last_action") != DELETED), batch=uuid.uuid4().hex)
+    replaced = lookup_join(stored, stamps.select("geo"), ["geo"], "left_semi")
+    merged = materialize(revisions.merge_actions(replaced, pulled))
+    table.replace_groups(merged.where(F.col("last_action") != DELETED), groups=stamps)
 
     counts = dict.fromkeys((INSERTED, UPDATED, DELETED, UNCHANGED), 0)
     counts.update(merged.groupBy("last_action").count().collect())
@@ -64,22 +67,24 @@ def absorb_pulls(current: GroupedTable, pulls: DataFrame, batch: int | str) -> D
     """
     if not current.has_batch(batch):
         held = current.read_groups(pulls) if current.exists() else None
-        current.replace_groups(revisions.changed_panels(pulls, held), batch)
+        with cached(revisions.changed_panels(pulls, held)) as changed:
+            current.replace_groups(changed, batch)
     return current.read_batch(batch)
 
 
 def apply_pulls(
     warehouse: Warehouse,
     pulls: DataFrame,
-    batch: int,
+    batch: int | str,
     countries: DataFrame,
     notes: DataFrame,
     policy: Policy = DEFAULT_POLICY,
 ) -> None:
     """Rebuild the stored Gold rows of the areas that one batch of pulled rows changes."""
-    changed = absorb_pulls(warehouse.current_pulls, pulls, batch)
+    current_pulls, _ = warehouse.refresh_progress()
+    changed = absorb_pulls(current_pulls, pulls, batch)
     rows = gold_table(changed.dropna(subset="year"), countries, notes, policy)
-    warehouse.gold.replace_groups(rows, batch, also_clear=changed)
+    warehouse.gold.replace_groups(rows, batch, groups=changed)
 
 
 def refresh_gold(
@@ -92,11 +97,22 @@ def refresh_gold(
 ) -> DataFrame:
     """Bring the stored Gold up to date with the pulls, in batches by ``loaded_at``.
 
-    Each batch is named after the last load time that it covers, and a later or restarted run goes
-    on from there. Rows must therefore not appear with a load time before those already applied.
+    Progress is kept by input file, so a row is applied whatever its load time, and starts anew
+    when Gold is built whole. Rows that are not read from files are all applied; applying a row
+    twice changes nothing. A restarted run skips the batches that it has finished.
     """
-    done = warehouse.gold.last_batch()
-    batches = arrival_batches(pulls, "loaded_at", n_batches, after=int(done) if done else None)
-    for batch, rows in batches.items():
-        apply_pulls(warehouse, rows, batch, countries, notes, policy)
+    _, applied = warehouse.refresh_progress()
+    sourced, run = arrivals.with_source_file(pulls), uuid.uuid4().hex
+    if sourced is not None:
+        files = sourced.select(*SOURCE_FILE).distinct()
+        files = materialize(files.subtract(applied.read()) if applied.exists() else files)
+        run = files.agg(F.hex(F.bit_xor(F.xxhash64(*SOURCE_FILE)))).first()[0]
+        if run is None:
+            return warehouse.gold.read()
+        pulls = arrivals.rows_of_files(sourced, files)
+
+    for end, rows in arrivals.arrival_batches(pulls, "loaded_at", n_batches).items():
+        apply_pulls(warehouse, rows, f"{run}-{end}", countries, notes, policy)
+    if sourced is not None:
+        applied.append(files, run)
     return warehouse.gold.read()

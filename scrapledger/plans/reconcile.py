@@ -6,13 +6,14 @@ from collections.abc import Callable, Mapping
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from scrapledger.datasets import Dataset
+from scrapledger.datasets import API, DATASETS, EXPORT, Dataset
 from scrapledger.operators import reconcile
 from scrapledger.operators.frames import stack
 from scrapledger.plans import gates
 from scrapledger.session import materialize, run_together
+from scrapledger.sources.warehouse import Warehouse
 
 
 class Loads(NamedTuple):
@@ -24,23 +25,50 @@ class Loads(NamedTuple):
 
 def compare_each(loads: Mapping[Dataset, Loads], compare: Callable[..., DataFrame]) -> DataFrame:
     """Run ``compare(export, api, key)`` for all datasets at once, led by a ``dataset`` column."""
-    runs = [partial(compare, *pair, dataset.key) for dataset, pair in loads.items()]
-    results = zip(loads, run_together(_session(loads), runs), strict=True)
-    return stack({dataset.name: rows for dataset, rows in results}, "dataset")
+    return _stacked(_for_each(loads, lambda dataset: compare(*loads[dataset], dataset.key)))
 
 
-def reconcile_loads(loads: Mapping[Dataset, Loads], strict: bool = False) -> DataFrame:
-    """One verdict per dataset; each reason for failing is reported, and raised in strict mode.
+def stage_report(loads: Mapping[Dataset, Loads], stop_at_repeats: bool = False) -> DataFrame:
+    """The counts of the stages 'keys', 'real' and 'control', from one scan of each table.
 
-    Repeated keys are counted in the first pass of the comparison, before any cell is compared.
+    Repeated keys are reported before any cell is compared. With ``stop_at_repeats`` the report
+    then ends there.
     """
-    comparisons = (reconcile.diff_counts, reconcile.negative_control)
-    runs = [partial(compare_each, loads, compare) for compare in comparisons]
-    verdicts = materialize(reconcile.verdict(*run_together(_session(loads), runs)))
+    counted = _for_each(loads, lambda each: reconcile.count_statements(*loads[each], each.key))
+
+    def run(stage: Callable[..., DataFrame]) -> DataFrame:
+        return _stacked(_for_each(loads, lambda dataset: stage(counted[dataset], dataset.key)))
+
+    keys = materialize(run(reconcile.keys_stage))
+    repeats = keys.where("measure like '%repeats' and n > 0").collect()
+    gates.report([f"{row.dataset}: {row.n} {row.measure}" for row in sorted(repeats)], strict=False)
+    if repeats and stop_at_repeats:
+        return keys
+    stages = [partial(run, reconcile.real_stage), partial(run, reconcile.control_stage)]
+    real, control = run_together(_session(loads), stages)
+    return materialize(keys.union(real).union(control))
+
+
+def reconcile_loads(loads: Mapping[Dataset, Loads], strict: bool = False) -> DataFrame:
+    """One verdict per dataset; each reason for failing is reported, and raised in strict mode."""
+    verdicts = reconcile.verdict(stage_report(loads))
     gates.report(failure_reasons(verdicts), strict)
     return verdicts
 
 
+def reconcile_warehouse(warehouse: Warehouse, strict: bool = False) -> DataFrame:
+    """Compare a warehouse's stored loads, and store and return the :func:`stage_report`.
+
+    In strict mode a repeated key ends the job before any cell is compared.
+    """
+    tables = warehouse.bronze
+    loads = {
+        dataset: Loads(tables[EXPORT, dataset].read(), tables[API, dataset].read())
+        for dataset in DATASETS
+    }
+    return warehouse.audit("reconciliation").replace(stage_report(loads, strict).coalesce(1))
+
+
 def failure_reasons(verdicts: DataFrame) -> list[str]:
     """Why each dataset did not pass, in words; empty if all of them did."""
     reasons = []
@@ -55,5 +83,16 @@ def failure_reasons(verdicts: DataFrame) -> list[str]:
     return reasons
 
 
-def _session(loads: Mapping[Dataset, Loads]):
+def _for_each(
+    loads: Mapping[Dataset, Loads], build: Callable[[Dataset], DataFrame]
+) -> dict[Dataset, DataFrame]:
+    results = run_together(_session(loads), [partial(build, dataset) for dataset in loads])
+    return dict(zip(loads, results, strict=True))
+
+
+def _stacked(results: Mapping[Dataset, DataFrame]) -> DataFrame:
+    return stack({dataset.name: rows for dataset, rows in results.items()}, "dataset")
+
+
+def _session(loads: Mapping[Dataset, Loads]) -> SparkSession:
     return next(iter(loads.values())).api.sparkSession

@@ -21,10 +21,12 @@ def refine(
     policy: Policy = DEFAULT_POLICY,
     strict: bool = False,
 ) -> DataFrame:
-    """Publish Silver over the stored Bronze, replace Gold from it and return Gold."""
+    """Publish Silver over the stored Bronze, then replace, publish and return Gold."""
     build_silver(warehouse, countries, strict)
-    silver_totals = warehouse.spark.table(view_name(TOTALS))
-    return build_gold(warehouse, silver_totals, warehouse.countries.read(), notes, policy)
+    silver_totals = warehouse.spark.table(warehouse.name_of(view_name(TOTALS)))
+    gold = build_gold(warehouse, silver_totals, warehouse.countries.read(), notes, policy)
+    warehouse.gold.publish()
+    return gold
 
 
 def full_refresh(
@@ -34,11 +36,12 @@ def full_refresh(
     countries: DataFrame,
     notes: DataFrame,
     policy: Policy = DEFAULT_POLICY,
+    uploads: bool = True,
 ) -> LoadReport:
     """Load Bronze, refine it to Gold and publish the extract, skipping bad files.
 
     Each stage replaces its tables from the stage before, so after a stop the job is run again.
     """
-    report = ingest_api(landing_folder, warehouse, loaded_at)
+    report = ingest_api(landing_folder, warehouse, loaded_at, uploads)
     publish_extract(refine(warehouse, countries, notes, policy), warehouse.extract.path)
     return report

@@ -1,11 +1,11 @@
-"""Publishing Silver: the stored country table and three named views."""
+"""Publishing Silver in the catalog: the stored country table and three views."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scrapledger.datasets import API, DATASETS, DETAIL, Dataset
@@ -13,9 +13,9 @@ from scrapledger.operators import silver
 from scrapledger.operators.frames import per_dataset, stack
 from scrapledger.plans import gates
 from scrapledger.session import run_together
-from scrapledger.sources.warehouse import Warehouse
+from scrapledger.sources import catalog
+from scrapledger.sources.warehouse import COUNTRY_TABLE, Warehouse
 
-COUNTRY_TABLE = "country_reference"
 CODE_VIEW = "code_reference"
 
 
@@ -25,53 +25,74 @@ def view_name(dataset: Dataset) -> str:
 
 
 def build_silver(warehouse: Warehouse, countries: DataFrame, strict: bool = False) -> None:
-    """Publish Silver over the warehouse's Bronze, which the views follow through reloads."""
-    bronze = {dataset: warehouse.bronze[API, dataset].follow() for dataset in DATASETS}
-    code_lists = warehouse.code_lists.follow()
-    steps = [
-        partial(quarantine_rejects, warehouse, bronze),
-        partial(publish_silver, warehouse, bronze, countries, code_lists, strict),
-    ]
-    run_together(warehouse.spark, steps)
-
-
-def publish_silver(
-    warehouse: Warehouse,
-    bronze: Mapping[Dataset, DataFrame],
-    countries: DataFrame,
-    code_lists: DataFrame,
-    strict: bool = False,
-) -> None:
-    """Check the lookups, store the countries and publish the views over the given tables.
+    """Check and quarantine the warehouse's Bronze, store the countries, and publish Silver.
 
     Repeated lookup keys and bad periods are reported; in strict mode they fail the job.
     """
+
+    def quarantine() -> None:
+        bronze = {dataset: warehouse.bronze[API, dataset].read() for dataset in DATASETS}
+        gates.check_rejects(quarantine_rejects(warehouse, bronze), strict)
+
+    if not warehouse.code_lists.exists():
+        warehouse.code_lists.replace(warehouse.code_lists.read())
+    lookups = partial(store_countries, warehouse, countries, warehouse.code_lists.read(), strict)
+    run_together(warehouse.spark, [quarantine, lookups])
+    attach(warehouse)
+
+
+def store_countries(
+    warehouse: Warehouse, countries: DataFrame, code_lists: DataFrame, strict: bool = False
+) -> None:
+    """Replace the country table, after checking that neither lookup repeats a key."""
     codes = silver.code_reference(code_lists)
     keys = {COUNTRY_TABLE: (countries, ["geo"]), CODE_VIEW: (codes, ["codelist_id", "code"])}
     gates.check_unique(gates.uniqueness_of(keys), strict)
-
     warehouse.countries.replace(countries)
-    stored_countries = warehouse.countries.follow()
-    stored_countries.createOrReplaceTempView(COUNTRY_TABLE)
-    codes.createOrReplaceTempView(CODE_VIEW)
-    views = [
-        partial(publish_view, rows, dataset, stored_countries, codes, strict)
-        for dataset, rows in bronze.items()
-    ]
-    run_together(warehouse.spark, views)
 
 
-def publish_view(
+def attach(warehouse: Warehouse) -> None:
+    """Make a built warehouse's Silver and Gold available by name. No table is written.
+
+    The names follow every load in the same Spark application, or on the same metastore.
+    """
+    catalog.create_database(warehouse.spark, warehouse.database, f"{warehouse.root}/catalog")
+    bronze = {dataset: warehouse.bronze[API, dataset] for dataset in DATASETS}
+    tables = [*bronze.values(), warehouse.code_lists]
+    if warehouse.gold.exists():
+        tables.append(warehouse.gold)
+    run_together(warehouse.spark, [table.publish for table in tables])
+    names = {dataset: table.name for dataset, table in bronze.items()}
+    publish_silver(warehouse, names, warehouse.code_lists.name)
+
+
+def publish_silver(warehouse: Warehouse, bronze: Mapping[Dataset, str], code_lists: str) -> None:
+    """Publish the stored countries, and the views over tables that are named in SQL."""
+    spark, countries, codes = warehouse.spark, warehouse.countries, warehouse.name_of(CODE_VIEW)
+    countries.publish()
+    catalog.publish_view(spark, codes, silver.code_reference_sql(code_lists))
+
+    def publish(dataset: Dataset) -> None:
+        statement = silver.silver_table_sql(bronze[dataset], dataset, countries.name, codes)
+        catalog.publish_view(spark, warehouse.name_of(view_name(dataset)), statement)
+        # A view of the session would hide the catalog's.
+        spark.catalog.dropTempView(view_name(dataset))
+
+    run_together(spark, [partial(publish, dataset) for dataset in bronze])
+
+
+def publish_session_view(
     bronze: DataFrame,
     dataset: Dataset,
     countries: DataFrame,
     codes: DataFrame,
     strict: bool = False,
+    measured: bool = True,
 ) -> DataFrame:
-    """Publish one dataset's Silver view after reporting the rows that it leaves out."""
+    """Name Silver over these very rows for one session, and report those that it leaves out."""
     steps = [
         partial(gates.check_periods, bronze, dataset, strict),
-        partial(silver.silver_table, bronze, dataset, countries, codes),
+        partial(silver.silver_table, bronze, dataset, countries, codes, measured=measured),
     ]
     _, view = run_together(bronze.sparkSession, steps)
     view.createOrReplaceTempView(view_name(dataset))
@@ -85,18 +106,20 @@ def quarantine_rejects(warehouse: Warehouse, bronze: Mapping[Dataset, DataFrame]
     return warehouse.quarantine.replace(rejects.select(*columns))
 
 
-def silver_inventory(spark: SparkSession) -> DataFrame:
+def silver_inventory(warehouse: Warehouse) -> DataFrame:
     """The kind and size of each published Silver object, found by querying it by name."""
+    spark = warehouse.spark
 
     def describe(name: str) -> DataFrame:
         rows = spark.table(name)
         n_geos = F.count_distinct("geo") if "geo" in rows.columns else F.lit(None).cast("bigint")
         return rows.agg(
-            F.lit("table" if name == COUNTRY_TABLE else "view").alias("object_kind"),
+            F.lit(catalog.kind_of(spark, name)).alias("object_kind"),
             F.count("*").alias("n_rows"),
             F.lit(len(rows.columns)).alias("n_columns"),
             n_geos.alias("n_geos"),
         )
 
     names = [COUNTRY_TABLE, CODE_VIEW, *map(view_name, DATASETS)]
-    return stack({name: describe(name) for name in names}, "object_name")
+    found = run_together(spark, [partial(describe, warehouse.name_of(name)) for name in names])
+    return stack(dict(zip(names, found, strict=True)), "object_name")

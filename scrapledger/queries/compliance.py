@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scrapledger.operators import compliance
 from scrapledger.queries.layers import Layers
+from scrapledger.session import materialize
 
 
 def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of years without a recycling rate, which are not missed targets."""
     data = Layers(spark, data_dir)
-    return compliance.reporting_gaps(data.named_panel(), data.table("countries"))
+    return compliance.reporting_gaps(materialize(data.named_panel()), data.table("countries"))
 
 
 def compliance_streaks(spark: SparkSession, data_dir: str) -> DataFrame:

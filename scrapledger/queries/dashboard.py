@@ -9,6 +9,7 @@ from scrapledger.operators.reports import Years
 from scrapledger.plans.dashboard import refresh_dashboard
 from scrapledger.plans.gold import publish_extract
 from scrapledger.queries.layers import Layers
+from scrapledger.session import materialize
 from scrapledger.sources.warehouse import Warehouse
 
 # The years that are chosen for the map unless others are given; it shows the latest of them.
@@ -31,7 +32,7 @@ def available_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def period_slice(spark: SparkSession, data_dir: str, years: Years = None) -> DataFrame:
     """The reporting countries of the chosen years, by default of the newest."""
-    return reports.period_slice(Layers(spark, data_dir).gold(), years)
+    return reports.period_slice(_once(Layers(spark, data_dir).gold(), years), years)
 
 
 def compliance_summary(spark: SparkSession, data_dir: str, years: Years = None) -> DataFrame:
@@ -41,17 +42,17 @@ def compliance_summary(spark: SparkSession, data_dir: str, years: Years = None)
 
 def reporting_entities(spark: SparkSession, data_dir: str, years: Years = None) -> DataFrame:
     """The distinct countries that report in the chosen years, by default the three newest."""
-    return reports.reporting_entities(Layers(spark, data_dir).named_panel(), years)
+    return reports.reporting_entities(_once(Layers(spark, data_dir).named_panel(), years), years)
 
 
 def rate_ranking(spark: SparkSession, data_dir: str, years: Years = None) -> DataFrame:
     """The countries of the latest year, ranked by status and recycling rate."""
-    return reports.rate_ranking(Layers(spark, data_dir).gold(), years)
+    return reports.rate_ranking(_once(Layers(spark, data_dir).gold(), years), years)
 
 
 def period_comparison(spark: SparkSession, data_dir: str, years: Years = None) -> DataFrame:
     """Several years' recycling rates, aligned to the countries and order of the latest."""
-    return reports.period_comparison(Layers(spark, data_dir).named_panel(), years)
+    return reports.period_comparison(_once(Layers(spark, data_dir).named_panel(), years), years)
 
 
 def latest_period_slice(
@@ -79,3 +80,8 @@ def documented_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def undiagnosed_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The country-years that look anomalous and have no explanation on record."""
     return reports.undiagnosed_report(Layers(spark, data_dir).gold())
+
+
+def _once(panel: DataFrame, years: Years) -> DataFrame:
+    """Finding the default years takes a pass of its own, which should not read Bronze again."""
+    return materialize(panel) if years is None else panel

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from scrapledger.datasets import TOTALS
 from scrapledger.operators import reports
 from scrapledger.operators.gold import screen_anomalies
+from scrapledger.plans.audit import audit_warehouse
 from scrapledger.plans.gold import build_gold, publish_extract
+from scrapledger.plans.refresh import full_refresh
+from scrapledger.plans.silver import publish_session_view
 from scrapledger.policy import RATES
-from scrapledger.queries.layers import Layers
-from scrapledger.queries.silver import silver_totals
+from scrapledger.queries.layers import DEFAULT_LOAD_TIME, Layers
 from scrapledger.session import work_folder
 from scrapledger.sources.warehouse import Warehouse
 
@@ -18,7 +21,17 @@ def gold_country_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and return Gold: rates, targets, volumes, flags and anomalies per area and year."""
     data, warehouse = Layers(spark, data_dir), Warehouse.for_one_run(spark, "gold")
     countries, notes = data.table("countries"), data.table("anomaly_notes")
-    return build_gold(warehouse, silver_totals(spark, data_dir), countries, notes)
+    totals = publish_session_view(data.api(TOTALS), TOTALS, countries, data.codes(), measured=False)
+    return build_gold(warehouse, totals, countries, notes)
+
+
+def warehouse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build a warehouse from the landed files, then audit it from a session that knows its root."""
+    data, built = Layers(spark, data_dir), Warehouse.for_one_run(spark, "audited")
+    countries, notes = data.table("countries"), data.table("anomaly_notes")
+    full_refresh(data_dir, built, DEFAULT_LOAD_TIME, countries, notes, uploads=False)
+    results = audit_warehouse(Warehouse(spark.newSession(), built.root, f"{built.database}_audit"))
+    return spark.createDataFrame(results.toArrow())
 
 
 def extract_publish(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,10 +11,11 @@ from scrapledger.operators import codelists, guards, landed, lineage
 from scrapledger.operators.frames import per_dataset
 from scrapledger.plans import bronze, refresh
 from scrapledger.queries.layers import DEFAULT_LOAD_TIME
-from scrapledger.session import materialize
+from scrapledger.session import materialize, work_folder
 from scrapledger.sources.inputs import Inputs
-from scrapledger.sources.landing import read_landed_files, read_structure_docs
+from scrapledger.sources.landing import read_landed_files, read_landing, read_structure_docs
 from scrapledger.sources.structure_xml import parse_structures
+from scrapledger.sources.tables import Table
 from scrapledger.sources.warehouse import Warehouse
 
 
@@ -23,11 +24,27 @@ def bronze_api_ingest(
 ) -> DataFrame:
     """Load the landed API files and code lists, and return the Bronze rows of both datasets."""
     warehouse = Warehouse.for_one_run(spark, "api-ingest")
-    bronze.ingest_api(data_dir, warehouse, loaded_at)
+    bronze.ingest_api(data_dir, warehouse, loaded_at, uploads=False)
     rows = per_dataset(lambda dataset: warehouse.bronze[API, dataset].read())
     return rows.select("dataset", "feed", *API_FIELDS.values(), *LINEAGE)
 
 
+def bulk_pull_ingest(
+    spark: SparkSession, data_dir: str, loaded_at: datetime = DEFAULT_LOAD_TIME
+) -> DataFrame:
+    """Load the API pulls that landed whole or came in blocks, and return what became of each."""
+    warehouse = Warehouse.for_one_run(spark, "pull-ingest")
+    bronze.ingest_pulls(data_dir, warehouse, loaded_at)
+    log, drift = warehouse.file_logs[API].read(), warehouse.audit("header_drift").read()
+    return lineage.pull_report(log, warehouse.archive.read(), drift)
+
+
+def feed_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The observations that several current feeds hold with different values."""
+    files = bronze.Judged(read_landing(spark, data_dir, API))
+    return lineage.feed_overlap(landed.api_records(files.texts.where("is_current")))
+
+
 def bronze_export_load(
     spark: SparkSession, data_dir: str, loaded_at: datetime = DEFAULT_LOAD_TIME
 ) -> DataFrame:
@@ -44,14 +61,15 @@ def full_refresh(
     """Take the landed files through Bronze, Silver and Gold, and return the published extract."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.for_one_run(spark, "full-refresh")
     countries, notes = inputs.table("countries"), inputs.table("anomaly_notes")
-    refresh.full_refresh(data_dir, warehouse, loaded_at, countries, notes)
+    refresh.full_refresh(data_dir, warehouse, loaded_at, countries, notes, uploads=False)
     return warehouse.extract.read()
 
 
 def file_load_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed file's status, and whether its feed's Bronze rows come from it."""
     status = landed.file_status(read_landed_files(spark, data_dir))
-    marked = landed.mark_current(materialize(status.select(*landed.FILE_KEY, "status", "n_rows")))
+    status = materialize(status.select(*landed.FILE_KEY, "status", "n_rows"))
+    marked = landed.mark_current(status, among=status)
     return marked.select("file_id", *landed.FEED_KEY, "status", "n_rows", "is_current")
 
 
@@ -85,9 +103,9 @@ def load_guards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive every good API file under its pull stamp, and return what the archive holds."""
-    files = read_landed_files(spark, data_dir, API)
+    files = bronze.Judged(read_landing(spark, data_dir, API, uploads=False))
     archive = Warehouse.for_one_run(spark, "archive").archive
-    archive.store(landed.api_records(files), files)
+    archive.store(landed.api_records(files.texts), files.good)
     return lineage.archive_contents(archive.read())
 
 
@@ -98,6 +116,6 @@ def lineage_backfill(
     loaded_at: datetime = DEFAULT_LOAD_TIME,
 ) -> DataFrame:
     """Store the Bronze detail rows with a source and load time on those that have no source."""
-    table = Warehouse.for_one_run(spark, "lineage").bronze[API, DETAIL]
+    table = Table(spark, work_folder(spark, "lineage"))
     rows = Inputs(spark, data_dir).api(DETAIL)
     return bronze.backfill_lineage(rows, table, source_uri, loaded_at)

@@ -6,7 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scrapledger.models import causes, clusters, forecast, gap_fill
+from scrapledger.models import causes, clusters, forecast, gap_fill, reviews
 from scrapledger.queries.layers import Layers
 from scrapledger.queries.tonnage import export_share
 
@@ -40,3 +40,11 @@ def country_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def anomaly_cause_suggestion(spark: SparkSession, data_dir: str) -> DataFrame:
     """A likely cause for each undiagnosed anomaly, learned from the documented ones."""
     return causes.suggest_causes(Layers(spark, data_dir).gold(), export_share(spark, data_dir))
+
+
+def reviewed_cause_suggestion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A likely cause for each odd rate, learned from analysts' verdicts; accuracy is logged."""
+    data = Layers(spark, data_dir)
+    suggestions = reviews.suggest_verdicts(data.named_panel(), data.table("anomaly_reviews"))
+    log.info("held-out accuracy: %s", reviews.held_out_accuracy(suggestions))
+    return suggestions

@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 from scrapledger.datasets import DATASETS, DETAIL, Dataset
 from scrapledger.operators import reconcile
 from scrapledger.operators.frames import per_dataset
+from scrapledger.plans import bronze
 from scrapledger.plans import reconcile as job
-from scrapledger.queries.layers import Layers
+from scrapledger.queries.layers import DEFAULT_LOAD_TIME, Layers
+from scrapledger.session import run_together
 from scrapledger.sources.inputs import Inputs
+from scrapledger.sources.warehouse import Warehouse
 
 
 def reconcile_loads(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
@@ -20,10 +23,20 @@ def reconcile_loads(spark: SparkSession, data_dir: str, strict: bool = False) ->
     return job.reconcile_loads(_loads(spark, data_dir), strict)
 
 
+def warehouse_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store both loads of the landed files in a warehouse, and count what differs between them."""
+    warehouse = Warehouse.for_one_run(spark, "reconciled")
+    loads = [
+        partial(bronze.load_exports, data_dir, warehouse, DEFAULT_LOAD_TIME),
+        partial(bronze.ingest_pulls, data_dir, warehouse, DEFAULT_LOAD_TIME, uploads=False),
+    ]
+    run_together(spark, loads)
+    return job.reconcile_warehouse(warehouse)
+
+
 def diff_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per dataset, the unmatched rows and the cells that differ between the two loads."""
-    counts = job.compare_each(_loads(spark, data_dir), reconcile.diff_counts)
-    return counts.select("dataset", *reconcile.DIFF_COUNTS)
+    return job.compare_each(_loads(spark, data_dir), reconcile.diff_counts)
 
 
 def negative_control(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,19 +4,36 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scrapledger.datasets import DETAIL, FLAG, OPERATION, TOTALS, UNIT, WASTE, Dataset
+from scrapledger.datasets import (
+    API,
+    DATASETS,
+    DETAIL,
+    FLAG,
+    OPERATION,
+    TOTALS,
+    UNIT,
+    WASTE,
+    Dataset,
+)
 from scrapledger.operators.frames import per_dataset
 from scrapledger.plans import gates, silver
 from scrapledger.queries.layers import Layers
+from scrapledger.session import work_folder
+from scrapledger.sources import catalog, folders
 from scrapledger.sources.warehouse import Warehouse
 
 
 def silver_build(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Publish the country table and the three Silver views, and return the size of each."""
-    data, warehouse = Layers(spark, data_dir), Warehouse.for_one_run(spark, "silver")
-    countries, code_lists = data.table("countries"), data.table("code_lists")
-    silver.publish_silver(warehouse, data.api_tables(), countries, code_lists, strict)
-    return silver.silver_inventory(spark)
+    data, warehouse = Layers(spark, data_dir), Warehouse(spark, work_folder(spark, "silver"))
+
+    def files_of(table: str) -> str:
+        return catalog.files_sql(folders.qualified(spark, data.path(table)))
+
+    silver.store_countries(warehouse, data.table("countries"), data.table("code_lists"), strict)
+    bronze = {dataset: files_of(f"{dataset.name}_{API}") for dataset in DATASETS}
+    silver.publish_silver(warehouse, bronze, files_of("code_lists"))
+    return silver.silver_inventory(warehouse)
 
 
 def silver_totals(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
@@ -53,4 +70,4 @@ def rejected_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _published_view(data: Layers, dataset: Dataset, strict: bool) -> DataFrame:
     countries = data.table("countries")
-    return silver.publish_view(data.api(dataset), dataset, countries, data.codes(), strict)
+    return silver.publish_session_view(data.api(dataset), dataset, countries, data.codes(), strict)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from scrapledger.datasets import DETAIL, TOTALS
-from scrapledger.operators import tonnage
+from scrapledger.operators import rollup, silver, tonnage
 from scrapledger.queries.layers import Layers
 
 
@@ -19,6 +19,14 @@ def balance_check(spark: SparkSession, data_dir: str, tolerance: float = 0.0) ->
     return tonnage.balance_check(operation_crosstab(spark, data_dir), tolerance)
 
 
+def category_rollup(spark: SparkSession, data_dir: str, tolerance: float = 0.01) -> DataFrame:
+    """The tonnes of each waste category against those of its children, at every level."""
+    data = Layers(spark, data_dir)
+    pooled = data.api(DETAIL).unionByName(data.table("detail_nested"))
+    typed = silver.typed_observations(pooled, DETAIL)
+    return rollup.category_rollup(typed, data.table("waste_tree"), tolerance)
+
+
 def export_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each area's tonnes that left as exported vehicles."""
     data = Layers(spark, data_dir)

@@ -82,3 +82,31 @@ VEHICLE_WEIGHT_CHECK = f"""
                weight_tonnes / vehicles AS tonnes_per_vehicle,
                median(weight_tonnes / vehicles) OVER (PARTITION BY geo) AS usual_tonnes_per_vehicle
         FROM {screened_panel_of("totals_api")} WHERE vehicles > 0 AND weight_tonnes IS NOT NULL)"""
+
+CATEGORY_ROLLUP = f"""
+    WITH RECURSIVE
+    listed AS (FROM waste_tree WHERE parent_code IN (SELECT code FROM waste_tree)),
+    reach(code, above) AS (
+        FROM listed
+        UNION SELECT r.code, l.parent_code FROM reach r JOIN listed l ON l.code = above),
+    links AS (FROM listed WHERE code NOT IN (SELECT code FROM reach WHERE code = above)),
+    reported AS (
+        SELECT geo, year, wst_oper, waste AS code, max(value) AS reported_tonnes
+        FROM {typed("(FROM detail_api UNION ALL BY NAME FROM detail_nested)")}
+        WHERE value IS NOT NULL AND wst_oper IS NOT NULL AND waste IS NOT NULL GROUP BY ALL),
+    climb AS (
+        SELECT geo, year, wst_oper, code, NULL::VARCHAR AS child, NULL::DOUBLE AS tonnes
+        FROM reported
+        UNION ALL
+        SELECT geo, year, wst_oper, parent_code, code,
+               CASE WHEN child IS NULL THEN reported_tonnes
+                    WHEN reported_tonnes IS NULL THEN tonnes END
+        FROM climb JOIN links USING (code) LEFT JOIN reported USING (geo, year, wst_oper, code)),
+    nodes AS (
+        SELECT geo, year, wst_oper, code, count(DISTINCT child) AS n_children,
+               round(sum(tonnes), 6) AS children_tonnes
+        FROM climb GROUP BY ALL)
+    SELECT geo, year, wst_oper AS operation_code, code AS waste_code, parent_code, reported_tonnes,
+           n_children, children_tonnes, round(reported_tonnes - children_tonnes, 6) AS residual,
+           abs(residual) <= round(0.01 * abs(reported_tonnes), 6) AS balanced
+    FROM nodes LEFT JOIN links USING (code) LEFT JOIN reported USING (geo, year, wst_oper, code)"""

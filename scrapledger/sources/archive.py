@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scrapledger.datasets import API_FIELDS
@@ -16,9 +16,12 @@ from scrapledger.sources.tables import Table
 
 PULL = ("dataset", "pull_stamp")
 
+# Up to this many pulls are read by naming their folders, and more by a join with the whole archive.
+MAX_NAMED_PULLS = 1000
+
 _COPY = (*PULL, "copy")
 _SCHEMA = (
-    "route string, feed string, pulled_at timestamp, file_id bigint, "
+    "route string, feed string, pulled_at timestamp, file_id bigint, origin string, "
     f"{text_schema(API_FIELDS.values())}, extra_fields map<string, string>, source_uri string, "
     f"{text_schema(_COPY)}"
 )
@@ -36,52 +39,51 @@ class PullArchive:
         self.pulls_path = f"{path}/pulls"
         self._index = Table(spark, f"{path}/index", text_schema(_COPY))
 
-    def store(self, records: DataFrame, files: DataFrame) -> None:
-        """Archive the ``records`` of some ``files``, in place of any that these had before.
+    def store(self, records: DataFrame, good_files: DataFrame) -> None:
+        """Archive the ``records`` of some good files, in place of any that these had before.
 
-        The other files of the same pulls stay, so a late file joins its pull.
+        ``good_files`` has each one's key and ``n_rows``, so a file that is now a header alone
+        loses its records. The other files of the same pulls stay, and a late file joins its pull.
         """
-        rows = _stamped(records)
+        rows, files = _stamped(records), _stamped(good_files)
+        filled, index = files.where(F.col("n_rows") > 0).select(*PULL), self._index.read()
         if self._index.exists():
-            earlier, replaced = self.read(of_files=files), files.select(*FILE_KEY)
-            rows = rows.unionByName(lookup_join(earlier, replaced, FILE_KEY, "left_anti"))
+            earlier = self.read(of_files=good_files)
+            kept = lookup_join(earlier, files.select(*FILE_KEY), FILE_KEY, "left_anti")
+            rows, filled = rows.unionByName(kept), filled.union(kept.select(*PULL))
+            index = index.join(files, list(PULL), "left_anti")
 
-        copy = uuid.uuid4().hex
-        writer = rows.withColumn("copy", F.lit(copy)).write.partitionBy(*_COPY)
+        copy = F.lit(uuid.uuid4().hex)
+        writer = rows.withColumn("copy", copy).hint("rebalance", *PULL).write.partitionBy(*_COPY)
         writer.mode("append").parquet(self.pulls_path)
-
-        all_copies = self._reader().parquet(self.pulls_path).select(*_COPY)
-        written = all_copies.where(F.col("copy") == copy).distinct()
-        others = self._index.read().join(written, list(PULL), "left_anti")
-        self._index.replace(written.unionByName(others))
+        self._index.replace(filled.distinct().withColumn("copy", copy).unionByName(index))
 
     def read(self, of_files: DataFrame | None = None) -> DataFrame:
         """The records of all pulls, or of the whole pulls to which some files belong."""
         index = self._index.read()
         if of_files is not None:
-            index = index.join(_stamped(of_files).select(*PULL).distinct(), list(PULL))
-        return self._scan(self._folders(index))
+            index = index.join(_stamped(of_files), list(PULL), "left_semi")
+        return self._read_copies(index)
 
     def read_pull(self, dataset: str, stamp: str) -> DataFrame:
         """The records of one pull; no other pull's folder is listed or read."""
         is_wanted = (F.col("dataset") == dataset) & (F.col("pull_stamp") == stamp)
-        folders = self._folders(self._index.read().where(is_wanted))
-        if not folders:
+        entry = self._index.read().where(is_wanted)
+        if entry.isEmpty():
             raise FileNotFoundError(f"the archive has no pull {stamp} of {dataset}")
-        return self._scan(folders)
-
-    def _folders(self, index: DataFrame) -> list[str]:
-        """The folders that index rows name: one per dataset and run, whatever its size."""
-        return [
+        return self._read_copies(entry)
+
+    def _read_copies(self, index: DataFrame) -> DataFrame:
+        reader = self.spark.read.schema(_SCHEMA).option("basePath", self.pulls_path)
+        entries = index.take(MAX_NAMED_PULLS + 1)
+        if len(entries) > MAX_NAMED_PULLS:
+            rows = reader.parquet(self.pulls_path)
+            return lookup_join(rows, index, _COPY, "left_semi").select(*rows.columns).drop("copy")
+        folders = [
             "/".join([self.pulls_path, *(f"{name}={entry[name]}" for name in _COPY)])
-            for entry in index.collect()
+            for entry in entries
         ]
-
-    def _scan(self, folders: list[str]) -> DataFrame:
-        return self._reader().parquet(*folders).drop("copy")
-
-    def _reader(self) -> DataFrameReader:
-        return self.spark.read.schema(_SCHEMA).option("basePath", self.pulls_path)
+        return reader.parquet(*folders).drop("copy")
 
 
 def _stamped(rows: DataFrame) -> DataFrame:

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from scrapledger.operators.gold import GOLD_TYPES
-from scrapledger.sources.tables import Table, Version
+from scrapledger.sources.tables import Table
 
 _DIALECT = {"header": True, "escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
 
@@ -31,8 +29,7 @@ class Extract(Table):
             maxRecordsPerFile=_ROWS_PER_FILE,
         )
 
-    def _load(self, versions: Sequence[Version]) -> DataFrame:
-        schema = ", ".join(f"{name} {dtype}" for name, dtype in GOLD_TYPES.items())
-        reader = self.spark.read.schema(schema).options(**_DIALECT)
-        paths = [version.path for version in versions]
+    def _load(self, schema: str, paths: list[str]) -> DataFrame:
+        gold_schema = ", ".join(f"{name} {dtype}" for name, dtype in GOLD_TYPES.items())
+        reader = self.spark.read.schema(gold_schema).options(**_DIALECT)
         return reader.csv(paths, multiLine=True, enforceSchema=False, mode="FAILFAST")

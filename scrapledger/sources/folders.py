@@ -1,8 +1,11 @@
-"""Listing folders on whatever filesystem Spark is set up to reach."""
+"""Folders and small files on whatever filesystem Spark is set up to reach."""
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import uuid
+from contextlib import closing
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -25,7 +28,40 @@ def qualified(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toString()
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    filesystem, location = _resolve(spark, path)
+    with closing(filesystem.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file, which appears whole or not at all. An existing one is refused."""
+    filesystem, location = _resolve(spark, path)
+    draft = location.suffix(f".{uuid.uuid4().hex}")
+    with closing(filesystem.create(draft, False)) as stream:
+        stream.write(text.encode())
+    if filesystem.exists(location) or not filesystem.rename(draft, location):
+        raise FileExistsError(f"another job has written {path}")
+
+
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of every file that a scan has listed, including those of zero bytes.
+
+    The listing is one that Spark holds anyway, and does not pass through Python.
+    """
+    spark = scan.sparkSession
+    wrap = _java_class(spark, "scala.collection.immutable.ArraySeq").unsafeWrapArray
+    uris = wrap(scan._jdf.inputFiles())
+    encoder = _java_class(spark, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(uris, encoder).toDF(), spark).toDF("uri")
+
+
 def _resolve(spark: SparkSession, path: str):
     # PySpark has no public filesystem API; Hadoop's shares the session's credentials.
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def _java_class(spark: SparkSession, name: str):
+    return getattr(spark._jvm, name)

@@ -38,6 +38,14 @@ SCHEMAS = {
     "quoted_figures": (
         "claim_id bigint, geo string, ref_year bigint, rate_name string, quoted_value double"
     ),
+    "anomaly_reviews": "iso_code string, ref_year bigint, cause string",
+    "waste_tree": "code string, parent_code string",
+    "detail_nested": f"{text_schema(DETAIL.api_columns)}, {_LINEAGE}",
+    "bulk_files": (
+        "file_id bigint, dataset string, feed string, source_uri string, pulled_at timestamp, "
+        "n_blocks int"
+    ),
+    "bulk_blocks": "file_id bigint, block_no int, body string",
 }
 
 

@@ -1,7 +1,8 @@
 """Reading a landing folder, in either of two layouts.
 
 A fetcher that records its responses leaves the tables ``landed_files.parquet`` and
-``structure_docs.parquet``. Plain files are laid out like this::
+``structure_docs.parquet``, and for API pulls that it uploads in blocks ``bulk_files.parquet`` and
+``bulk_blocks.parquet``. Plain files, of any size, are laid out like this::
 
     <route>/<dataset>/<feed>[_<stamp>[_<attempt>]].csv    api/totals/all_20250406t021500.csv
     structure/[<order>_]<dataflow>.xml                    structure/1_SCRAP_TOT.xml
@@ -13,23 +14,76 @@ without an order are read after those that have one, in an arbitrary but fixed o
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scrapledger.datasets import API, DATASETS, EXPORT
 from scrapledger.functions.times import parse_pull_stamp
-from scrapledger.operators.frames import spread
+from scrapledger.operators import landed
+from scrapledger.operators.blocks import standalone_parts
+from scrapledger.operators.frames import row_in_partition, spread
+from scrapledger.session import materialize
 from scrapledger.sources import folders
 from scrapledger.sources.inputs import Inputs
 
+# A plain file beyond this size is read by many tasks. That changes nothing in how it is judged.
+WHOLE_FILE_BYTES_SETTING = "spark.scrapledger.wholeFileBytes"
+DEFAULT_WHOLE_FILE_BYTES = 16 * 1024 * 1024
+
+_LINES_PER_BLOCK = 4096
 _CSV_PATH = r"/([^/]+)/([^/]+)/([^/]+?)(?:_(\d{8}t\d{6})(?:_(\d+))?)?\.csv\z"
 _XML_PATH = r"/(?:(\d+)_)?([^/]+)\.xml\z"
 
 
+class Landing(NamedTuple):
+    """Landed CSV files: those that fit into a row, and sets of larger ones with their blocks."""
+
+    whole: DataFrame
+    in_blocks: list[tuple[DataFrame, DataFrame]]
+
+    def keys(self) -> DataFrame:
+        """The key and landing time of every file; no text is read."""
+        tables = [self.whole, *(files for files, _ in self.in_blocks)]
+        return _union([files.select(*landed.LANDING_KEY) for files in tables])
+
+    def only(self, choose: Callable[[DataFrame], DataFrame]) -> Landing:
+        """The files that ``choose`` keeps."""
+        in_blocks = [(choose(files), blocks) for files, blocks in self.in_blocks]
+        return Landing(choose(self.whole), in_blocks)
+
+    def texts_and_status(self) -> tuple[DataFrame, DataFrame]:
+        """CSV texts, one or more to a file, and each file's ``landed.file_status``."""
+        status = landed.file_status(self.whole)
+        if not self.in_blocks:
+            return self.whole, status
+        parts = _union([standalone_parts(*pair) for pair in self.in_blocks])
+        of_parts = landed.combine_parts(landed.file_status(parts))
+        return _union([self.whole, parts]), _union([status, of_parts])
+
+
+def read_landing(spark: SparkSession, folder: str, route: str, uploads: bool = True) -> Landing:
+    """All CSV files of a route, with or without the API pulls that were uploaded in blocks."""
+    inputs, in_blocks = Inputs(spark, folder), []
+    if _has_table(inputs, "landed_files"):
+        whole = read_landed_files(spark, folder)
+    else:
+        limit = int(spark.conf.get(WHOLE_FILE_BYTES_SETTING, str(DEFAULT_WHOLE_FILE_BYTES)))
+        files = _plain_csv_files(inputs)
+        whole = landed.whole_files(files.where(F.col("n_bytes") <= limit))
+        large = files.where((F.col("n_bytes") > limit) & (F.col("route") == route)).drop("body")
+        if not large.isEmpty():
+            in_blocks.append(_large_plain_files(large, f"{inputs.folder}/{route}", limit))
+    if uploads and route == API and _has_table(inputs, "bulk_files"):
+        in_blocks.append(_uploaded_files(inputs))
+    return Landing(whole.where(F.col("route") == route), in_blocks)
+
+
 def read_landed_files(spark: SparkSession, folder: str, route: str | None = None) -> DataFrame:
-    """The landed CSV files, of one route or both, one row each with their text in ``body``."""
-    files = _table_or(_plain_csv_files, Inputs(spark, folder), "landed_files")
+    """The files that landed whole, of one route or both, one row each with the text in ``body``."""
+    files = landed.whole_files(_table_or(_plain_csv_files, Inputs(spark, folder), "landed_files"))
     return files.where(F.col("route") == route) if route else files
 
 
@@ -38,13 +92,58 @@ def read_structure_docs(spark: SparkSession, folder: str) -> DataFrame:
     return _table_or(_plain_xml_files, Inputs(spark, folder), "structure_docs")
 
 
+def _union(tables: list[DataFrame]) -> DataFrame:
+    return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), tables)
+
+
+def _has_table(inputs: Inputs, name: str) -> bool:
+    return folders.exists(inputs.spark, inputs.path(name))
+
+
 def _table_or(read_plain: Callable[[Inputs], DataFrame], inputs: Inputs, name: str) -> DataFrame:
-    if not folders.exists(inputs.spark, inputs.path(name)):
+    if not _has_table(inputs, name):
         return read_plain(inputs)
     table = inputs.table(name)
     return spread(table, table.columns[0])
 
 
+def _uploaded_files(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
+    described = {
+        "file": F.col("file_id"),
+        "route": F.lit(API),
+        "origin": F.lit(landed.BULK),
+        "landed_at": F.col("pulled_at"),
+        "http_status": F.lit(None).cast("int"),
+    }
+    blocks = inputs.table("bulk_blocks").withColumnRenamed("file_id", "file")
+    return inputs.table("bulk_files").withColumns(described), spread(blocks, "file", "block_no")
+
+
+def _large_plain_files(files: DataFrame, folder: str, limit: int) -> tuple[DataFrame, DataFrame]:
+    """The files beyond a size, and their text in blocks of lines; every CR stays where it is."""
+    lines = files.sparkSession.read.text(
+        folder, lineSep="\n", pathGlobFilter="*.csv", recursiveFileLookup=True
+    )
+    numbered = lines.where(F.col("_metadata.file_size") > limit).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        row_in_partition().alias("line_no"),
+        F.concat(F.make_valid_utf8("value"), F.lit("\n")).alias("line"),
+    )
+    # A split is longer in bytes than its task has blocks, so these numbers keep the file's order.
+    block_no = F.col("split_start") + F.floor(F.col("line_no") / _LINES_PER_BLOCK)
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))
+    blocks = numbered.groupBy("file", block_no.alias("block_no")).agg(
+        F.array_join(in_order["line"], "").alias("body")
+    )
+    described = {
+        "file": F.col("source_uri"),
+        "origin": F.lit(landed.LANDED),
+        "n_blocks": F.lit(None).cast("int"),
+    }
+    return files.withColumns(described), materialize(blocks)
+
+
 def _plain_csv_files(inputs: Inputs) -> DataFrame:
     route, dataset, feed, stamp, attempt = (_path_part(_CSV_PATH, group) for group in range(1, 6))
     is_in_layout = route.isin(API, EXPORT) & dataset.isin([each.name for each in DATASETS])
@@ -59,6 +158,7 @@ def _plain_csv_files(inputs: Inputs) -> DataFrame:
         F.col("modified_at").alias("landed_at"),
         F.lit(None).cast("int").alias("http_status"),
         F.lit("text/csv").alias("content_type"),
+        "n_bytes",
         "body",
     )
 
@@ -79,22 +179,23 @@ def _path_part(pattern: str, group: int) -> Column:
 
 
 def _text_files(spark: SparkSession, folder: str, name_pattern: str) -> DataFrame:
-    """(uri, modified_at, body) for every matching file, with the body read as UTF-8."""
+    """(uri, modified_at, n_bytes, body) for every matching file, with the body read as UTF-8."""
     scan = spark.read.format("binaryFile").load(
         folder, pathGlobFilter=name_pattern, recursiveFileLookup=True
     )
     uri = F.col("_metadata.file_path").alias("uri")
     text = F.make_valid_utf8(F.col("content").cast("string"))
-    without_byte_order_mark = F.ltrim(text, F.lit("\N{BYTE ORDER MARK}"))
     filled = scan.select(
-        uri, F.col("modificationTime").alias("modified_at"), without_byte_order_mark.alias("body")
+        uri,
+        F.col("modificationTime").alias("modified_at"),
+        F.col("length").alias("n_bytes"),
+        F.ltrim(text, F.lit("\N{BYTE ORDER MARK}")).alias("body"),
     )
 
     # The scan skips files of zero bytes, which must be reported. Only its listing has them, and
     # that spells a URI without a host differently.
-    uris = [(path.replace(":///", ":/", 1),) for path in scan.inputFiles()]
-    listed = spark.createDataFrame(uris, "uri string")
-    empty = listed.join(scan.select(uri), "uri", "left_anti").select(
-        "uri", F.timestamp_seconds(F.lit(0)).alias("modified_at"), F.lit("").alias("body")
+    listed = folders.listed_files(scan).select(F.regexp_replace("uri", ":///", ":/").alias("uri"))
+    empty = listed.join(scan.select(uri), "uri", "left_anti").withColumns(
+        {"modified_at": F.timestamp_seconds(F.lit(0)), "n_bytes": F.lit(0), "body": F.lit("")}
     )
     return filled.unionByName(empty)

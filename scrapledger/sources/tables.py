@@ -1,34 +1,44 @@
 """Parquet tables that stay readable while they are being changed.
 
 Overwriting a folder in place destroys the old rows before the new ones exist. Each write here
-goes to a new numbered subfolder instead, and counts only once Spark has left its ``_SUCCESS``
-marker, so a failed or stopped job changes nothing. Nothing is deleted, since a reader may still be
-using it; ``Table.superseded`` names what can go. A table has one writer at a time.
+goes to a new subfolder instead, and counts only once a small numbered file under ``commits``
+names it, so a failed or stopped job changes nothing. Nothing is deleted, since a reader may still
+be using it; ``Table.superseded`` names what can go. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
-import hashlib
+import json
 import re
-from collections.abc import Iterator, Sequence
+import uuid
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from scrapledger.operators.joins import lookup_join
-from scrapledger.sources import folders
+from scrapledger.sources import catalog, folders
 
-_VERSION_NAME = re.compile(r"v(\d{8})(?:-batch-(.+))?")
+# How many buckets a grouped table gets when it is written whole; by default one for each core.
+BUCKETS_SETTING = "spark.scrapledger.tableBuckets"
 
+# A restarted job repeats only its last batch, so a short memory is enough.
+_REMEMBERED_BATCHES = 32
 
-class Version(NamedTuple):
-    """One write: a whole copy of the table, or the change that a named batch made."""
+
+class Commit(NamedTuple):
+    """A table after one write: the subfolders that hold its rows, and those of recent batches.
+
+    ``base`` is the number of the last commit that replaced the whole table.
+    """
 
     number: int
-    batch: str | None
-    path: str
+    base: int
+    schema: str | None
+    parts: dict[str, str]
+    batches: dict[str, str]
+    n_buckets: int | None = None
 
 
 class Table:
@@ -37,194 +47,214 @@ class Table:
     Before its first write it reads as empty if it has an ``empty_schema``, and fails otherwise.
     """
 
+    fold_after = 16
+
     def __init__(self, spark: SparkSession, path: str, empty_schema: str | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.empty_schema = empty_schema
-        self._last_written: dict[Version, StructType] = {}
+        self.name = self._kind = None
+        self._newest = Commit(0, 0, empty_schema, {}, {})
+
+    def named(self, name: str, kind: str) -> Table:
+        """Give the table the name and kind under which :meth:`publish` shows it in the catalog."""
+        self.name, self._kind = name, kind
+        return self
+
+    def last_commit(self) -> Commit:
+        """The newest commit, found by galloping over the numbers instead of listing them."""
+        number, step = self._newest.number, 1
+        while step:
+            if folders.exists(self.spark, self._commit_path(number + step)):
+                number, step = number + step, 2 * step
+            else:
+                step //= 2
+        if number != self._newest.number:
+            text = folders.read_text(self.spark, self._commit_path(number))
+            self._newest = Commit(**json.loads(text))
+        return self._newest
 
     def exists(self) -> bool:
         """Whether any write has completed."""
-        return any(self._completed())
+        return self.last_commit().number > 0
+
+    def has_batch(self, batch: int | str) -> bool:
+        """Whether the named batch is among the last ones stored."""
+        return str(batch) in self.last_commit().batches
 
     def read(self) -> DataFrame:
         """The rows as of now; later writes do not change the returned DataFrame."""
-        return self._scan(self.current_versions())
+        commit = self.last_commit()
+        return self._scan(commit.schema, commit.parts.values())
 
     def read_batch(self, batch: int | str) -> DataFrame:
-        """The rows that one stored batch wrote."""
-        return self._scan(list(self._completed(str(batch))))
+        """The rows that one recent batch wrote."""
+        commit = self.last_commit()
+        return self._scan(commit.schema, [commit.batches[str(batch)]])
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Replace the rows and the schema, and return the table as read back."""
-        version = self._write(rows, self._next_version(None))
-        return self._scan([version])
+        last = self.last_commit()
+        number = last.number + 1
+        folder = self._store(rows, number)
+        self._commit(Commit(number, number, _schema_of(rows), {folder: folder}, last.batches))
+        return self.read()
 
     def append(self, rows: DataFrame, batch: int | str) -> None:
-        """Add rows once: a batch that was already stored is skipped."""
-        if not self.has_batch(batch):
-            self._write(rows, self._next_version(str(batch)))
+        """Add rows once: a batch that was already stored is skipped.
 
-    def has_batch(self, batch: int | str) -> bool:
-        """Whether the named batch has been stored."""
-        return any(self._completed(str(batch)))
-
-    def last_batch(self) -> str | None:
-        """The name of the batch that was stored last."""
-        return next((version.batch for version in self._completed() if version.batch), None)
-
-    def current_versions(self) -> list[Version]:
-        """The newest whole copy and the batches after it, newest first."""
-        versions = []
-        for version in self._completed():
-            versions.append(version)
-            if version.batch is None:
-                break
-        return versions
+        Every ``fold_after`` batches become one folder, and so do every ``fold_after`` of those.
+        Both the folders to read and the rewrites of a row grow only with a logarithm.
+        """
+        if self.has_batch(batch):
+            return
+        last, schema = self.last_commit(), _schema_of(rows)
+        number = last.number + 1
+        written = self._store(rows, number, batch)
+        parts, n_batches = [*last.parts.values(), written], number - last.base
+        while n_batches % self.fold_after == 0:
+            folded = self._store(self._scan(schema, parts[-self.fold_after :]), number)
+            parts[-self.fold_after :] = [folded]
+            n_batches //= self.fold_after
+        batches = _remembering(last, batch, written)
+        self._commit(Commit(number, last.base, schema, dict(zip(parts, parts)), batches))
+
+    def publish(self) -> None:
+        """Show the table in the catalog, where later writes will keep it current."""
+        commit, path = self.last_commit(), folders.qualified(self.spark, self.path)
+        if not commit.parts:
+            raise FileNotFoundError(f"no table has been stored at {self.path}")
+        parts = ",".join(commit.parts.values())
+        location = f"{path}/{parts}" if len(commit.parts) == 1 else f"{path}/{{{parts}}}"
+        if self._kind == catalog.VIEW:
+            statement = f"SELECT * FROM {catalog.files_sql(location)}"
+            catalog.publish_view(self.spark, self.name, statement, comment=path)
+        else:
+            catalog.publish_table(self.spark, self.name, commit.schema, location, comment=path)
 
     def superseded(self) -> list[str]:
         """The subfolders that no new reader needs; a restarted job still needs the last batch."""
-        oldest = min((version.number for version in self.current_versions()), default=0)
-        last_batch = self.last_batch()
-        return [
-            version.path
-            for version in reversed(self._started())
-            if version.number < oldest and (version.batch is None or version.batch != last_batch)
-        ]
-
-    def _started(self) -> list[Version]:
-        names = reversed(folders.entry_names(self.spark, self.path))
-        matches = filter(None, map(_VERSION_NAME.fullmatch, names))
-        return [Version(int(match[1]), match[2], f"{self.path}/{match[0]}") for match in matches]
-
-    def _completed(self, batch: str | None = None) -> Iterator[Version]:
-        for version in self._started():
-            wanted = batch is None or version.batch == batch
-            if wanted and folders.exists(self.spark, f"{version.path}/_SUCCESS"):
-                yield version
-
-    def _next_version(self, batch: str | None) -> Version:
-        number = 1 + max((version.number for version in self._started()), default=0)
+        commit = self.last_commit()
+        needed = {part.partition("/")[0] for part in commit.parts.values()}
+        needed.update(list(commit.batches.values())[-1:])
+        names = map(re.compile(r"v(\d{8})-.*").match, folders.entry_names(self.spark, self.path))
+        finished = (match[0] for match in names if match and int(match[1]) <= commit.number)
+        return [f"{self.path}/{name}" for name in finished if name not in needed]
+
+    def _commit_path(self, number: int) -> str:
+        return f"{self.path}/commits/{number:08d}.json"
+
+    def _commit(self, commit: Commit) -> None:
+        spark, name = self.spark, self.name
+        folders.create_text(spark, self._commit_path(commit.number), json.dumps(commit._asdict()))
+        self._newest = commit
+        if name and catalog.comment_on(spark, name) == folders.qualified(spark, self.path):
+            self.publish()
+
+    def _store(self, rows: DataFrame, number: int, batch: int | str | None = None) -> str:
         suffix = "" if batch is None else f"-batch-{batch}"
-        return Version(number, batch, f"{self.path}/v{number:08d}{suffix}")
+        folder = f"v{number:08d}-{uuid.uuid4().hex[:8]}{suffix}"
+        self._write(rows, f"{self.path}/{folder}")
+        return folder
 
-    def _write(self, rows: DataFrame, version: Version) -> Version:
-        marked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-        self._writer(rows).options(**marked).save(version.path)
-        self._last_written = {version: rows.schema}
-        return version
+    def _write(self, rows: DataFrame, path: str) -> None:
+        self._writer(rows).save(path)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.format("parquet")
 
-    def _scan(self, versions: Sequence[Version]) -> DataFrame:
-        if versions:
-            return self._load(versions)
-        if self.empty_schema is None:
+    def _scan(self, schema: str | None, parts: Iterable[str]) -> DataFrame:
+        if schema is None:
             raise FileNotFoundError(f"no table has been stored at {self.path}")
-        return self.spark.read.schema(self.empty_schema).parquet()
+        return self._load(schema, [f"{self.path}/{part}" for part in parts])
 
-    def _load(self, versions: Sequence[Version]) -> DataFrame:
-        newest = versions[0]
-        schema = self._last_written.get(newest) or self.spark.read.parquet(newest.path).schema
-        return self.spark.read.schema(schema).parquet(*[version.path for version in versions])
+    def _load(self, schema: str, paths: list[str]) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
 
 class GroupedTable(Table):
-    """A table in which a batch replaces whole groups, such as all rows of an area.
+    """A table in which a batch replaces whole groups, such as all rows of an area or a feed.
 
-    A batch writes only the groups that it changes, and reading keeps each group's newest rows.
-    Every ``fold_after`` batches they are folded into a new whole copy, so reading stays cheap.
-    The grouping columns must not be null.
+    Groups are hashed into buckets, one subfolder each. A batch reads and rewrites only the buckets
+    of its groups. The grouping columns must not be null.
     """
 
-    fold_after = 24
-
     def __init__(self, spark: SparkSession, path: str, group_by: Sequence[str]):
         super().__init__(spark, path)
         self.group_by = list(group_by)
 
-    def read(self) -> DataFrame:
-        """The rows as of now; later writes do not change the returned DataFrame."""
-        versions = self.current_versions()
-        rows = self._scan(versions)
-        if len(versions) > 1:
-            changes = self._scan([version for version in versions if version.batch is not None])
-            newest = changes.groupBy(*self.group_by).agg(F.max("_version").alias("_newest"))
-            # Both versions are null for a group that is only in the whole copy.
-            is_newest = F.col("_version").eqNullSafe(F.col("_newest"))
-            rows = lookup_join(rows, newest, self.group_by).where(is_newest).select(*rows.columns)
-        return self._without_markers(rows)
-
     def read_groups(self, groups: DataFrame) -> DataFrame:
         """The stored rows of the groups that occur in ``groups``."""
-        rows = self.read()
         wanted = groups.select(*self.group_by).distinct()
+        rows = self._read_buckets(self._buckets_of(groups))
         return lookup_join(rows, wanted, self.group_by, "left_semi").select(*rows.columns)
 
     def read_batch(self, batch: int | str) -> DataFrame:
-        """The rows that one stored batch wrote."""
-        return self._without_markers(super().read_batch(batch))
+        """The rows that one recent batch brought."""
+        commit = self.last_commit()
+        rows = self._scan(f"{commit.schema}, _is_new boolean", [commit.batches[str(batch)]])
+        return rows.where("_is_new").drop("_is_new")
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Start anew with these rows, to which no batch has been applied, and read them back."""
+        number = self.last_commit().number
+        self._rewrite(Commit(number, number + 1, None, {}, {}), rows, batch=None)
+        return self.read()
 
     def replace_groups(
-        self, rows: DataFrame, batch: int | str, also_clear: DataFrame | None = None
+        self, rows: DataFrame, batch: int | str | None = None, groups: DataFrame | None = None
     ) -> None:
-        """Replace the groups that occur in ``rows``, once per batch.
+        """Replace some groups by ``rows``; under the name of a ``batch``, only once.
 
-        The groups that occur in ``also_clear`` are replaced too, by nothing if ``rows`` lacks them.
+        By default these are the groups that occur in ``rows``. ``groups`` may name further ones,
+        which are emptied, and spares computing ``rows`` more than once.
         """
-        if self.has_batch(batch):
+        if batch is not None and self.has_batch(batch):
             return
-        change = rows.withColumn("_is_marker", F.lit(False))
-        if also_clear is not None:
-            markers = also_clear.select(*self.group_by, F.lit(True).alias("_is_marker")).distinct()
-            change = change.unionByName(markers, allowMissingColumns=True)
-        version = self._next_version(str(batch))
-        self._write(change.withColumn("_version", F.lit(version.number)), version)
-        if len(self.current_versions()) > self.fold_after:
-            self.replace(self.read())
-
-    @staticmethod
-    def _without_markers(rows: DataFrame) -> DataFrame:
-        if "_is_marker" not in rows.columns:
-            return rows
-        return rows.where(~F.col("_is_marker").eqNullSafe(True)).drop("_is_marker", "_version")
-
-
-class FollowedTable(Table):
-    """A wholly replaced table on which views can be built that follow each replacement.
-
-    The catalog holds it as an external table with a single partition. Spark looks up a
-    partition's location whenever it plans a query, so moving it switches all views at once.
-    """
+        last, changed = self.last_commit(), rows.withColumn("_is_new", F.lit(True))
+        if last.number:
+            groups = rows if groups is None else groups
+            buckets, replaced = self._buckets_of(groups), groups.select(*self.group_by).distinct()
+            if not buckets and batch is None:
+                return
+            kept = lookup_join(self._read_buckets(buckets), replaced, self.group_by, "left_anti")
+            changed = changed.unionByName(kept, allowMissingColumns=True)
+            others = {bucket: part for bucket, part in last.parts.items() if bucket not in buckets}
+            last = last._replace(parts=others)
+        self._rewrite(last, changed, batch)
+
+    def _rewrite(self, rest: Commit, rows: DataFrame, batch: int | str | None) -> None:
+        """Commit ``rows`` as the whole content of their buckets, beside those of ``rest``."""
+        cores, number = self.spark.sparkContext.defaultParallelism, rest.number + 1
+        n_buckets = rest.n_buckets or int(self.spark.conf.get(BUCKETS_SETTING, str(cores)))
+        folder = self._store(rows.withColumn("_bucket", self._bucket(n_buckets)), number, batch)
+        names = folders.entry_names(self.spark, f"{self.path}/{folder}")
+        parts = rest.parts | {name: f"{folder}/{name}" for name in names if "=" in name}
+        plain = rows.drop("_is_new")
+        # Without any rows, one file still has to tell the catalog's readers the schema.
+        parts = parts or {"schema": self._store(plain.limit(0), number)}
+        batches = rest.batches if batch is None else _remembering(rest, batch, folder)
+        self._commit(Commit(number, rest.base, _schema_of(plain), parts, batches, n_buckets))
+
+    def _bucket(self, n_buckets: int) -> Column:
+        return F.pmod(F.xxhash64(*self.group_by), F.lit(n_buckets))
+
+    def _buckets_of(self, groups: DataFrame) -> set[str]:
+        found = groups.select(self._bucket(self.last_commit().n_buckets or 1)).distinct().collect()
+        return {f"_bucket={number}" for (number,) in found}
+
+    def _read_buckets(self, buckets: set[str]) -> DataFrame:
+        commit = self.last_commit()
+        return self._scan(commit.schema, map(commit.parts.get, buckets & commit.parts.keys()))
 
-    def follow(self) -> DataFrame:
-        """The table as it will stand whenever the returned DataFrame is queried."""
-        name = self._catalog_name()
-        if not self.spark.catalog.tableExists(name):
-            self.spark.sql(
-                f"CREATE TABLE {name} ({self.read().schema.toDDL()}, slot STRING) "
-                "USING parquet PARTITIONED BY (slot) LOCATION :path",
-                args={"path": folders.qualified(self.spark, self.path)},
-            )
-        if self.exists():
-            self._point_at_current(name)
-        return self.spark.table(name).where(F.col("slot") == "current").drop("slot")
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        if "_bucket" not in rows.columns:
+            return super()._writer(rows)
+        return super()._writer(rows.hint("rebalance", "_bucket")).partitionBy("_bucket")
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Replace the rows, switch the views over to them and return them as read back."""
-        stored = super().replace(rows)
-        name = self._catalog_name()
-        if self.spark.catalog.tableExists(name):
-            self._point_at_current(name)
-        return stored
-
-    def _catalog_name(self) -> str:
-        location = folders.qualified(self.spark, self.path)
-        return f"scrapledger_{hashlib.sha256(location.encode()).hexdigest()[:16]}"
-
-    def _point_at_current(self, name: str) -> None:
-        args = {"path": folders.qualified(self.spark, self.current_versions()[0].path)}
-        slot = "PARTITION (slot = 'current')"
-        self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {slot} LOCATION :path", args=args)
-        self.spark.sql(f"ALTER TABLE {name} {slot} SET LOCATION :path", args=args)
+
+def _schema_of(rows: DataFrame) -> str:
+    return ", ".join(f"`{name}` {dtype}" for name, dtype in rows.dtypes)
+
+
+def _remembering(last: Commit, batch: int | str, folder: str) -> dict[str, str]:
+    return dict([*last.batches.items(), (str(batch), folder)][-_REMEMBERED_BATCHES:])

@@ -1,48 +1,64 @@
-"""Where each stored table lies under an output root."""
+"""Where each stored table lies under an output root, and what the catalog calls it."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 from scrapledger.datasets import API, DATASETS, EXPORT
 from scrapledger.session import work_folder
+from scrapledger.sources import catalog
 from scrapledger.sources.archive import PullArchive
 from scrapledger.sources.extract import Extract
 from scrapledger.sources.inputs import SCHEMAS
-from scrapledger.sources.tables import FollowedTable, GroupedTable, Table
+from scrapledger.sources.tables import GroupedTable, Table
+
+COUNTRY_TABLE = "country_reference"
+GOLD_TABLE = "gold_country_year"
 
 
 class Warehouse:
-    """The tables under one output root, by layer."""
+    """The tables under one output root, by layer.
+
+    Published tables and views are named in ``database``, by default the session's current one.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, database: str | None = None):
         self.spark = spark
         self.root = root = str(root).rstrip("/")
+        self.database = database or spark.catalog.currentDatabase()
 
         self.archive = PullArchive(spark, f"{root}/archive")
         self.file_logs = {route: self.audit(f"{route}_files") for route in (API, EXPORT)}
         self.bronze = {
-            (route, dataset): FollowedTable(spark, f"{root}/bronze/{dataset.name}_{route}")
+            (route, dataset): self._feeds(f"{dataset.name}_{route}")
             for route in (API, EXPORT)
             for dataset in DATASETS
         }
-        self.code_lists = FollowedTable(spark, f"{root}/bronze/code_lists", SCHEMAS["code_lists"])
+        code_lists = Table(spark, f"{root}/bronze/code_lists", SCHEMAS["code_lists"])
+        self.code_lists = code_lists.named(self.name_of("bronze_code_lists"), catalog.VIEW)
         self.merged_totals = GroupedTable(spark, f"{root}/bronze/totals_merged", ["geo"])
 
-        self.countries = FollowedTable(spark, f"{root}/silver/country_reference")
+        countries = Table(spark, f"{root}/silver/country_reference")
+        self.countries = countries.named(self.name_of(COUNTRY_TABLE), catalog.TABLE)
         self.quarantine = Table(spark, f"{root}/silver/quarantine")
         self.revision_history = Table(spark, f"{root}/silver/revision_history")
 
         self.anomaly_notes = Table(spark, f"{root}/gold/anomaly_notes")
-        self.gold = GroupedTable(spark, f"{root}/gold/country_year", ["geo"])
-        self.current_pulls = GroupedTable(spark, f"{root}/gold/current_pulls", ["geo"])
+        gold = GroupedTable(spark, f"{root}/gold/country_year", ["geo"])
+        self.gold = gold.named(self.name_of(GOLD_TABLE), catalog.TABLE)
 
         self.extract = Extract(spark, f"{root}/extract")
 
     @classmethod
     def for_one_run(cls, spark: SparkSession, purpose: str) -> Warehouse:
-        """An empty warehouse in the session's shared folder."""
-        return cls(spark, work_folder(spark, purpose))
+        """An empty warehouse in the session's shared folder, whose names clash with no other's."""
+        return cls(spark, work_folder(spark, purpose), f"scrapledger_{uuid.uuid4().hex}")
+
+    def name_of(self, published: str) -> str:
+        """The full name of a published table or view."""
+        return f"`{self.database}`.{published}"
 
     def audit(self, name: str) -> Table:
         """A table in which a job reports what it found."""
@@ -51,3 +67,13 @@ class Warehouse:
     def panel(self, name: str) -> Table:
         """One of the tables behind the dashboard."""
         return Table(self.spark, f"{self.root}/dashboard/{name}")
+
+    def refresh_progress(self) -> tuple[GroupedTable, Table]:
+        """The newest pulls in Gold and the files that they came from, since Gold was last built."""
+        folder = f"{self.root}/gold/refreshes/{self.gold.last_commit().base:08d}"
+        pulls = GroupedTable(self.spark, f"{folder}/current_pulls", ["geo"])
+        return pulls, Table(self.spark, f"{folder}/applied_files")
+
+    def _feeds(self, name: str) -> GroupedTable:
+        table = GroupedTable(self.spark, f"{self.root}/bronze/{name}", ["feed"])
+        return table.named(self.name_of(f"bronze_{name}"), catalog.VIEW)

@@ -39,7 +39,7 @@ class AlertStream(StreamJob):
         alerts = judged.where(F.col("anomaly_type") == UNDIAGNOSED).select(
             "geo", "year", "pulled_at", *RATES, reason.alias("reason")
         )
-        self.alerts.replace_groups(alerts, batch, also_clear=changed)
+        self.alerts.replace_groups(alerts, batch, groups=changed)
 
     def result(self) -> DataFrame:
         """The alerts that the newest pulls support."""

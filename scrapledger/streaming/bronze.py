@@ -10,6 +10,7 @@ from scrapledger.operators import landed
 from scrapledger.operators.frames import spread
 from scrapledger.operators.joins import lookup_join
 from scrapledger.operators.landed import FILE_KEY
+from scrapledger.session import cached
 from scrapledger.sources.tables import GroupedTable, Table
 from scrapledger.streaming.job import StreamJob
 
@@ -29,7 +30,7 @@ class BronzeStream(StreamJob):
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
         """Only the API files."""
-        return arrivals.where(F.col("route") == API)
+        return landed.whole_files(arrivals.where(F.col("route") == API))
 
     def store(self, rows: DataFrame, batch: int) -> None:
         """Log the batch's files, then load those that are now the newest of their feed."""
@@ -39,11 +40,12 @@ class BronzeStream(StreamJob):
         if self.current_files.exists():
             known = arrived.unionByName(self.current_files.read_groups(arrived))
         newest = arrived.join(landed.newest_good_files(known), list(FILE_KEY), "left_semi")
-        self.current_files.replace_groups(newest, batch)
+        with cached(newest):
+            self.current_files.replace_groups(newest, batch)
 
         replacing = self.current_files.read_batch(batch).select(*FILE_KEY)
         records = landed.api_records(lookup_join(files, replacing, FILE_KEY, "left_semi"))
-        self.records.replace_groups(records.drop("route"), batch, also_clear=replacing)
+        self.records.replace_groups(records.drop("route"), batch, groups=replacing)
 
     def result(self) -> DataFrame:
         """The records of each feed's newest good file."""

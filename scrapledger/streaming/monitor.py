@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from scrapledger.functions.text import is_year, number_of
 from scrapledger.functions.times import utc_day
 from scrapledger.operators.revisions import PULL_KEY
-from scrapledger.sources.tables import GroupedTable, Table
+from scrapledger.sources.tables import GroupedTable
 from scrapledger.streaming.job import StreamJob
 
 # A row is late when it is loaded more than this long after it was pulled.
@@ -24,8 +24,8 @@ class LoadMonitor(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.pulls = GroupedTable(spark, f"{self.folder}/pulls", PULL_KEY)
-        self.days = Table(spark, f"{self.folder}/days")
+        self.pulls = GroupedTable(spark, f"{self.folder}/pulls", ["pull_day"])
+        self.days = GroupedTable(spark, f"{self.folder}/days", ["pull_day"])
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
         """The running figures per pull; a stream could not count the pulls of a day exactly."""
@@ -39,16 +39,20 @@ class LoadMonitor(StreamJob):
         )
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        """Store the figures of the pulls that the batch touched, and add them up per day."""
-        self.pulls.replace_groups(rows, batch)
-        per_day = self.pulls.read().groupBy(utc_day(F.col("pulled_at")).alias("pull_day"))
+        """Store the figures of the pulls that the batch touched, and add up their days anew."""
+        touched = pulls = rows.withColumn("pull_day", utc_day(F.col("pulled_at")))
+        if self.pulls.exists():
+            others = self.pulls.read_groups(touched).join(touched, list(PULL_KEY), "left_anti")
+            pulls = touched.unionByName(others)
+        self.pulls.replace_groups(pulls, batch, groups=touched)
+        per_day = self.pulls.read_batch(batch).groupBy("pull_day")
         figures = per_day.agg(
             F.sum("n_rows").alias("n_rows"),
             F.count("*").alias("n_pulls"),
             *[F.sum(name).alias(name) for name in ("n_late", "n_bad_period", "n_no_number")],
             F.max("last_loaded_at").alias("last_loaded_at"),
         )
-        self.days.replace(figures)
+        self.days.replace_groups(figures, batch, groups=touched)
 
     def result(self) -> DataFrame:
         """The figures of all days so far."""

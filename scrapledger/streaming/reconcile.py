@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scrapledger.datasets import MEASURES, TOTALS
-from scrapledger.operators.joins import lookup_join
 from scrapledger.operators.revisions import PULL_KEY, drift_from_export
 from scrapledger.session import cached
 from scrapledger.sources.tables import GroupedTable
@@ -14,27 +13,29 @@ from scrapledger.streaming.job import StreamJob
 
 
 class ReconcileStream(StreamJob):
-    """Keeps, for every pull, the counts of its new, same and changed rows."""
+    """Keeps, for every pull, the counts of its new, same and changed rows.
+
+    The job keeps its own copy of the export, bucketed by area. A batch reads only the buckets of
+    its areas, and a restart goes on against the same figures.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, export: DataFrame):
         super().__init__(spark, folder)
         self.export = export.select(*TOTALS.key, *MEASURES)
+        self.baseline = GroupedTable(spark, f"{self.folder}/baseline", ["geo"])
         self.counts = GroupedTable(spark, f"{self.folder}/counts", PULL_KEY)
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        """Add the batch's counts to those of its pulls.
-
-        The export is cut down to the batch's areas first; a stream-static join would shuffle all
-        of it for every batch.
-        """
-        areas = rows.select("geo").distinct()
-        with cached(lookup_join(self.export, areas, ["geo"], "left_semi")) as export:
+        """Add the batch's counts to those of its pulls."""
+        if not self.baseline.exists():
+            self.baseline.replace(self.export.dropna(subset="geo"))
+        with cached(self.baseline.read_groups(rows)) as export:
             counts = drift_from_export(rows, export)
             if self.counts.exists():
                 sums = [F.sum(name).alias(name) for name in counts.drop(*PULL_KEY).columns]
                 earlier = self.counts.read_groups(rows)
                 counts = counts.unionByName(earlier).groupBy(*PULL_KEY).agg(*sums)
-            self.counts.replace_groups(counts, batch)
+            self.counts.replace_groups(counts, batch, groups=rows)
 
     def result(self) -> DataFrame:
         """The counts of all pulls so far."""

@@ -6,15 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scrapledger.datasets import TOTALS
+from scrapledger.functions.times import utc_day
 from scrapledger.operators import silver
+from scrapledger.session import cached
 from scrapledger.sources.tables import Table
 from scrapledger.streaming.job import StreamJob
 
 
 class SilverStream(StreamJob):
-    """Appends each delivered totals row to Silver once, and sets rows without a year aside."""
+    """Appends each delivered totals row to Silver once, and sets rows without a year aside.
 
-    keeps_state = True
+    A repeated delivery may come at any time, so no watermark could trim a stream's state. The
+    digests of the rows seen so far are kept in a table instead. A repeat has the day of its pull,
+    so a batch reads only the row groups that hold its days.
+    """
 
     def __init__(
         self, spark: SparkSession, folder: str, countries: DataFrame, code_lists: DataFrame
@@ -24,27 +29,29 @@ class SilverStream(StreamJob):
         self.codes = silver.code_reference(code_lists)
         self.observations = Table(spark, f"{self.folder}/observations")
         self.rejected = Table(spark, f"{self.folder}/rejected")
-
-    def transform(self, arrivals: DataFrame) -> DataFrame:
-        """Tell new rows from repeated deliveries, which differ only in when they were loaded.
-
-        A stream's ``dropDuplicates`` would send every copy of a row to one task, whereas an
-        aggregate merges them before the shuffle. The current time is the same throughout a batch,
-        also a repeated one, so a row is new if it has been seen at only one time.
-        """
-        return (
-            arrivals.withColumn("batch_time", F.current_timestamp())
-            .groupBy(*arrivals.drop("loaded_at").columns)
-            .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        )
+        self.seen = Table(spark, f"{self.folder}/seen", "pull_day date, digest binary")
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        """Append the batch's new rows to Silver or to the rejected rows."""
-        new = rows.where("is_new").drop("is_new")
-        typed = silver.silver_table(new, TOTALS, self.countries, self.codes, keep=["pulled_at"])
-        self.observations.append(typed, batch)
-        self.rejected.append(new.where(~silver.is_placeable()), batch)
+        """Append the batch's new rows to Silver or the rejected rows, and then note them."""
+        if self.seen.has_batch(batch):
+            return
+        with cached(self._unseen(rows.drop("loaded_at"))) as unseen:
+            new = unseen.drop("pull_day", "digest")
+            typed = silver.silver_table(new, TOTALS, self.countries, self.codes, keep=["pulled_at"])
+            self.observations.append(typed, batch)
+            self.rejected.append(new.where(~silver.is_placeable()), batch)
+            digests = unseen.select("pull_day", "digest").sortWithinPartitions("pull_day")
+            self.seen.append(digests, batch)
 
     def result(self) -> DataFrame:
         """The Silver rows of all pulls so far."""
         return self.observations.read()
+
+    def _unseen(self, rows: DataFrame) -> DataFrame:
+        """The distinct rows that no earlier batch had, with their ``pull_day`` and ``digest``."""
+        day = utc_day(F.col("pulled_at"))
+        content = F.struct(*rows.drop("pulled_at").columns, F.unix_micros("pulled_at").alias("at"))
+        keys = {"pull_day": day, "digest": F.unhex(F.sha2(F.to_json(content), 256))}
+        days = [found for (found,) in rows.select(day).distinct().collect()]
+        seen = self.seen.read().where(F.col("pull_day").isin(days))
+        return rows.distinct().withColumns(keys).join(seen, list(keys), "left_anti")
