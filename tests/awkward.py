@@ -20,6 +20,7 @@ from tests.builders import (
     list_xml,
     observation,
     structure_doc,
+    uploaded,
 )
 
 GEOS = ["AA", "BB", "CC", "DD", "EE", "ÄÄ", "UNION", "BLOC", "aa", " BB", "ää", "ZZ"]
@@ -35,6 +36,14 @@ UNREAL_STAMPS = ["29/02/25 10:00:00", "28/04/26 24:00:00"]
 ODD_STAMPS = [None, "", "1/4/26 11:00:00", "28/04/2026 11:00:00", *UNREAL_STAMPS]
 PROSE = ['a, "b"', "two\nlines", "cr\r\nlf", " padded ", "back\\slash\\", "NA", "Žürich 🚗", '"']
 
+# A deep chain, an unlisted parent, a code that is its own parent, and a path into a cycle.
+_PARENTS = {
+    **{"TOTAL": None, "EXP": "TOTAL", "W1": "TOTAL", "W2": "W1", "W3": "W1", "D0": "W2"},
+    **{f"D{depth + 1}": f"D{depth}" for depth in range(14)},
+    **{"W4": "missing", "S": "S", "S1": "S", "C1": "C2", "C2": "C3", "C3": "C1"},
+    **{"T1": "C2", "T2": "T1"},
+}
+
 _SERIES = {
     TOTALS: [("RCY_REU", "PC"), ("RCV_REU", "PC"), ("GEN", "NR"), ("GEN", "T"), ("RCY_REU", "T")],
     DETAIL: [("GEN", "T"), ("DSP", "T"), ("RCV", "T"), ("RCY", "T")],
@@ -51,8 +60,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list]:
         export = [_labelled(random, row) for row in random.sample(api, size * 4 // 5) + others]
         tables[f"{dataset.name}_api"] = api + random.choices(api, k=size // 10)
         tables[f"{dataset.name}_export"] = export + random.choices(export, k=size // 10)
-    return {
-        **tables,
+    tables |= {
         "totals_pulls": _pulls(random),
         "landed_files": [_landed_file(random, file_id) for file_id in range(160)],
         "structure_docs": [_structure_doc(random, n) for n in random.sample(range(99), 30)],
@@ -60,7 +68,31 @@ def awkward_tables(seed: int = 7) -> dict[str, list]:
         "countries": _countries(),
         "anomaly_notes": _notes(random),
         "quoted_figures": [_claim(random, claim_id) for claim_id in range(300)],
+        "waste_tree": list(_PARENTS.items()),
+        "detail_nested": [
+            _observation(random, DETAIL) | {"waste": random.choice([*_PARENTS, "unlisted"])}
+            for _ in range(1500)
+        ],
+        "anomaly_reviews": [
+            (code, int(year), random.choice(["stockpiling", "Double_Counting", "unclear", None]))
+            for code, year in product(("AA", "XB", "QQ"), YEARS)
+        ],
     }
+    return tables | _uploads(random, tables["landed_files"])
+
+
+def _uploads(random: Random, landed: list[dict]) -> dict[str, list]:
+    """Files in blocks that are cut anywhere, repeated or lost; some tie with landed ones."""
+    files, blocks = [], []
+    for file in [*landed[:40], *(_landed_file(random, file_id) for file_id in range(40, 200))]:
+        if file["route"] == "api" and file["body"] is not None:
+            cuts = random.choices(range(len(file["body"]) + 1), k=random.choice([0, 3, 60, 600]))
+            file, own = uploaded(file, cuts)
+            files.append(file)
+            surplus = {**own[0], "block_no": len(own), "body": '"'}
+            blocks += _mostly(random, [own, own + own[:2], [*own, surplus]], [own[1:]])
+    random.shuffle(blocks)
+    return {"bulk_files": files, "bulk_blocks": blocks}
 
 
 def _mostly(random: Random, usual: list, odd: list, odd_share: float = 0.1):

@@ -4,14 +4,28 @@ from __future__ import annotations
 
 import csv
 import io
+import math
+import re
 from xml.dom import minidom
 from xml.parsers.expat import ExpatError
 
 EXPORT_WIDTHS = {"totals": 19, "detail": 21}
 
 
-def csv_records(body: str, strict: bool = False) -> list[list[str]]:
-    return [record for record in csv.reader(io.StringIO(body, newline=""), strict=strict) if record]
+def csv_records(body: str) -> list[list[str]]:
+    csv.field_size_limit(2**30)
+    return [record for record in csv.reader(io.StringIO(body, newline="")) if record]
+
+
+def closes_its_quotes(body: str) -> bool:
+    """An open quote would swallow a further line."""
+    return csv_records(body + "\nlast")[-1] == ["last"]
+
+
+def numbers_in(text: str | None) -> list[float]:
+    """The one finite decimal that a field is, or none."""
+    is_decimal = re.fullmatch(r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *", text or "")
+    return [float(text)] if is_decimal and math.isfinite(float(text)) else []
 
 
 def is_blank(body: str | None) -> bool:
@@ -23,10 +37,9 @@ def status_of(file: dict) -> str:
         return "fetch_failed"
     if is_blank(file["body"]):
         return "blank"
-    try:
-        header, *records = csv_records(file["body"], strict=True)
-    except csv.Error:
+    if not closes_its_quotes(file["body"]):
         return "malformed"
+    header, *records = csv_records(file["body"])
     if file["route"] == "api" and len(set(header)) < len(header):
         return "malformed"
     width = len(header) if file["route"] == "api" else EXPORT_WIDTHS[file["dataset"]]
@@ -49,6 +62,17 @@ def current_files(files: list[dict], route: str) -> list[dict]:
     return list({(file["dataset"], file["feed"]): file for file in by_age}.values())
 
 
+def assembled_uploads(bulk_files: list[dict], blocks: list[dict]) -> list[dict]:
+    """Files that came in blocks as if they had landed whole; without a body if a block is lost."""
+    bodies = {(block["file_id"], block["block_no"]): block["body"] for block in blocks}
+    files = []
+    for file in bulk_files:
+        own = [bodies.get((file["file_id"], number)) for number in range(file["n_blocks"])]
+        body = None if None in own else "".join(own)
+        files.append({**file, "origin": "bulk", "route": "api", "http_status": None, "body": body})
+    return files
+
+
 def named_records(file: dict, names: list[str] | None = None) -> list[dict]:
     """A good file's records under the given names, else under its header; empty is None."""
     header, *records = csv_records(file["body"])

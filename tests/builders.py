@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from datetime import UTC, datetime, timedelta
+from itertools import pairwise
 from pathlib import Path
 
 import pyarrow as pa
@@ -96,6 +97,13 @@ def landed_file(file_id: int, body: str | None, on: float = 0, feed="north", **o
     }
 
 
+def uploaded(file: dict, cuts: Iterable[int]) -> tuple[dict, list[dict]]:
+    """A :func:`landed_file` as a bulk file, and its blocks, cut before these characters."""
+    bodies = [file["body"][start:end] for start, end in pairwise([0, *sorted(cuts), None])]
+    blocks = [{**file, "block_no": number, "body": body} for number, body in enumerate(bodies)]
+    return {**file, "n_blocks": len(blocks)}, blocks
+
+
 def code_xml(code: str, label: str = "Label", parent: str | None = None) -> str:
     """A Code element with an English name."""
     link = "" if parent is None else f'<s:Parent><Ref id="{parent}"/></s:Parent>'

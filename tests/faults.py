@@ -16,19 +16,19 @@ from scrapledger.streaming.job import StreamJob
 def stopped_while_writing(path_part: str, skip: int = 0) -> Iterator[None]:
     """Expect the block to fail in a write to a matching table, after ``skip`` such writes.
 
-    The write leaves a torn file and no success marker behind, as a killed job would.
+    The write leaves a torn file and no commit behind, as a killed job would.
     """
     write, seen = Table._write, []
 
-    def write_or_stop(table, rows, version):
-        if path_part in version.path:
-            seen.append(version)
+    def write_or_stop(table, rows, path):
+        if path_part in path:
+            seen.append(path)
             if len(seen) > skip:
-                Path(version.path).mkdir(parents=True)
+                Path(path).mkdir(parents=True)
                 # Made up for the test: not a Parquet file.
-                Path(version.path, "part-00000.parquet").write_text("torn")
+                Path(path, "part-00000.parquet").write_text("torn")
                 raise OSError("stopped on purpose")
-        return write(table, rows, version)
+        return write(table, rows, path)
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(Table, "_write", write_or_stop)

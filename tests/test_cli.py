@@ -76,9 +76,17 @@ def test_the_jobs_run_one_by_one(run, folder, warehouse):
     shown = warehouse.panel("period_slice").read().select("country_name", "year", "status")
     assert_same_rows(shown, [("Greece", 2018, "fail"), ("Greece", 2019, "documented")])
 
-    second_copy = (folder / "export/totals", warehouse.root, EXPORT, "totals", "again")
-    assert run("load-large-feed", *second_copy) == 0
-    assert run("reconcile-loads", warehouse.root) == 1
+    out = folder.parent / "out"
+    assert run("sql", warehouse.root, "SELECT year FROM gold_country_year", "--output", out) == 0
+    assert_same_rows(pq.read_table(out), [(2018,), (2019,)])
+    assert run("audit-warehouse", warehouse.root) == 1
+
+    write(folder / "export/totals/again.csv", csv_of(TOTALS.export_header, TOTALS.export_columns))
+    assert run("load-exports", folder, warehouse.root) == 0
+    assert run("reconcile-loads", warehouse.root, "--strict") == 1
+    report = warehouse.audit("reconciliation").read()
+    assert_same_rows(report.select("stage").distinct(), [("keys",)])
+    assert report.where("dataset = 'totals' and measure = 'export_repeats'").first().n == 2
 
 
 def test_a_bad_file_fails_the_run_but_not_the_other_loads(run, folder, warehouse, tmp_path):

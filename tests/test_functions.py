@@ -91,15 +91,9 @@ def test_any_text_splits_and_is_judged_as_by_pythons_reader(apply):
     # Random, mostly broken CSV, made up for the test.
     random, pieces = Random(2), ["a", " ", ",", '"', '"', "\n", "\r\n", "\\"]
     bodies = ["".join(random.choices(pieces, k=random.randrange(12))) for _ in range(5000)]
-
-    def is_sound(body):
-        try:
-            return brute_force.csv_records(body, strict=True) is not None
-        except csv.Error:
-            return False
-
     assert apply(parse_csv, bodies) == [brute_force.csv_records(body) for body in bodies]
-    assert apply(csv_text.has_sound_quoting, bodies) == [is_sound(body) for body in bodies]
+    closed = list(map(brute_force.closes_its_quotes, bodies))
+    assert apply(csv_text.has_sound_quoting, bodies) == closed
 
 
 def test_a_lone_carriage_return_is_ordinary_text(apply):

@@ -3,20 +3,26 @@
 All files, including the deliberately broken ones, are made up for the tests.
 """
 
+import shutil
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from scrapledger.datasets import API, EXPORT, TOTALS
 from scrapledger.errors import DataQualityError
 from scrapledger.operators import lineage
-from scrapledger.plans import bronze, dashboard, gold, incremental, refresh, silver
-from scrapledger.queries import dashboard_sql, revisions_sql
+from scrapledger.operators.silver import typed_observations
+from scrapledger.plans import audit, bronze, dashboard, gold, incremental, refresh, silver
+from scrapledger.queries import dashboard_sql, revisions_sql, silver_sql
 from scrapledger.queries import silver as silver_queries
 from scrapledger.queries.layers import Layers
+from scrapledger.sources.inputs import read_table
+from scrapledger.sources.warehouse import Warehouse
 from tests.builders import (
     LOAD_TIME,
     api_csv,
+    arrow_table,
     code_xml,
     component_xml,
     country,
@@ -27,6 +33,7 @@ from tests.builders import (
     observation,
     pulled,
     structure_doc,
+    uploaded,
     write_tables,
 )
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
@@ -127,21 +134,33 @@ def test_code_lists_are_never_replaced_by_nothing(spark, warehouse):
     assert rows_of(warehouse.code_lists.read().select("label")) == [("Percent",)]
 
 
-def test_a_large_feed_replaces_only_itself_and_only_if_sound(warehouse, land, tmp_path):
-    def load(body, **options):
-        path = tmp_path / "large.csv"
-        path.write_text(body)
-        feed = (API, TOTALS, "big")
-        return bronze.load_large_feed(str(path), warehouse, LOAD_TIME, *feed, **options)
+def test_a_file_that_lands_again_empties_its_feed_if_a_header_but_not_if_bad(warehouse, land):
+    def ingest(*files):
+        bronze.ingest_pulls(land(*files), warehouse, LOAD_TIME)
+        return stored_values(warehouse), rows_of(warehouse.archive.read().select("obs_value"))
+
+    one, two = (landed_file(n, api_csv(("AA", 2020, n)), on=5, feed=f"feed{n}") for n in (1, 2))
+    ingest(one, two)
+    again = {"landed_at": day(9)}
+    kept = ingest({**one, **again, "body": api_csv()}, {**two, **again, "body": 'a\n"open'})
+    assert kept == ([("feed2", "2")], [("2",)])
+    older = landed_file(3, api_csv(("AA", 2020, 3)), on=4, feed="feed2")
+    assert ingest(older) == ([("feed2", "2")], [("2",), ("3",)])
+
+
+def test_an_upload_loads_once_its_last_block_has_come_and_then_stays(warehouse, tmp_path_factory):
+    def ingest(blocks, *landed):
+        folder = tmp_path_factory.mktemp("landing")
+        write_tables(folder, bulk_files=[file], bulk_blocks=blocks, landed_files=landed)
+        return bronze.ingest_pulls(str(folder), warehouse, LOAD_TIME).files_by_status
 
-    bronze.ingest_api(land(landed_file(1, api_csv(("AA", 2020, 1)))), warehouse, LOAD_TIME)
-    load(api_csv(("BB", 2020, 2)), quoted_line_breaks=False)
-    row = load('OBS_VALUE,NOTE\n3,"a\n""b"""\n').where("feed = 'big'").first()
-    assert row.extra_fields == {"NOTE": 'a\n"b"'}
-    assert row.source_uri.endswith("large.csv")
-    with pytest.raises(Exception, match="MALFORMED"):
-        load(api_csv(("BB", 2020, 4)) + "short,record\n")
-    assert stored_values(warehouse) == [("big", "3"), ("north", "1")]
+    file, blocks = uploaded(landed_file(1, 'OBS_VALUE,NOTE\n3,"a\n""b"""\n', on=5), [19, 21])
+    assert ingest(blocks[1:]) == {"fetch_failed": 1}
+    assert ingest(blocks) == {"good": 1}
+    assert ingest(blocks, landed_file(1, api_csv(("AA", 2020, 1)), on=5)) == {"good": 2}
+    (row,) = warehouse.bronze[API, TOTALS].read().collect()
+    assert (row.obs_value, row.extra_fields) == ("3", {"NOTE": 'a\n"b"'})
+    assert warehouse.archive.read().count() == warehouse.file_logs[API].read().count() == 2
 
 
 def test_lineage_is_added_where_absent_and_then_left_alone(spark):
@@ -149,11 +168,11 @@ def test_lineage_is_added_where_absent_and_then_left_alone(spark):
     assert_same_rows(lineage.stamp_lineage(stamped, "second", day(2)), [("AA", "first", day(1))])
 
 
-def test_silver_views_follow_a_reloaded_bronze(spark, warehouse, land):
+def test_silver_views_follow_a_reloaded_bronze_in_every_session(spark, warehouse, land, capsys):
     def published():
-        return rows_of(spark.sql("SELECT country_name, obs_value, unit_label FROM silver_totals"))
+        return rows_of(later.sql("SELECT country_name, obs_value, unit_label FROM silver_totals"))
 
-    body = api_csv(("AA", 2020, 80), ("AA", "2020-Q1", 1), ("", 2020, 1))
+    later, body = spark.newSession(), api_csv(("AA", 2020, 80), ("AA", "2020-Q1", 1), ("", 2020, 1))
     bronze.ingest_api(land(landed_file(1, body)), warehouse, LOAD_TIME)
     silver.build_silver(warehouse, frame(spark, "countries", [country("AA", "Alder")]))
     assert published() == [("Alder", 80.0, "Percent")]
@@ -163,6 +182,48 @@ def test_silver_views_follow_a_reloaded_bronze(spark, warehouse, land):
     bronze.ingest_api(newer, warehouse, LOAD_TIME)
     assert published() == [("Alder", 90.0, "Per cent")]
 
+    later.conf.set("spark.sql.autoBroadcastJoinThreshold", 1)
+    later.table("silver_totals").explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
+def test_the_catalog_views_hold_silver_and_follow_the_input_files(spark, awkward_data, tmp_path):
+    data_dir = shutil.copytree(awkward_data, str(tmp_path / "data"))
+    silver_queries.silver_build(spark, data_dir)
+    for name in ("silver_totals", "silver_detail", "code_reference"):
+        assert_matches_sql(spark.table(name), getattr(silver_sql, name.upper()), data_dir)
+    write_tables(Path(data_dir), totals_api=[observation("AA", 2020, 1, unit="T")] * 3)
+    assert spark.table("silver_totals").count() == 3
+
+
+def test_the_audit_passes_a_sound_warehouse_and_names_each_later_fault(spark, warehouse, land):
+    def audited(strict):
+        opened = Warehouse(spark.newSession(), warehouse.root, database="opened_later")
+        results = audit.audit_warehouse(opened, strict).collect()
+        return {(row.object_name, row.check_name): row[2:5] for row in results}
+
+    lists = [
+        list_xml(name, code_xml(code, label)) + component_xml(name, name)
+        for name, code, label in [("UNIT", "PC", "Percent"), ("WST_OPER", "RCY_REU", "Recycled")]
+    ]
+    lookups = frame(spark, "countries", [country("AA")]), frame(spark, "anomaly_notes")
+    sound = land(landed_file(1, api_csv(("AA", 2020, 80))), docs=[structure_doc(1, *lists)])
+    refresh.full_refresh(sound, warehouse, LOAD_TIME, *lookups)
+    assert audited(strict=True)["gold_country_year", "unique_key"] == ("table", 1, 0)
+
+    body = api_csv(("AA", 2020, 80), ("ZZ", 2020, 80)) + "FLOW,,A,RCY_REU,PC,AA,2021,1,e,"
+    bronze.ingest_pulls(land(landed_file(2, body)), warehouse, LOAD_TIME)
+    stored = warehouse.code_lists.read()
+    warehouse.code_lists.replace(stored.union(stored.replace("Percent", "Per cent")))
+    assert {key: found for key, found in audited(strict=False).items() if found[2]} == {
+        ("code_reference", "unique_key"): ("view", 3, 1),
+        ("silver_totals", "fan_out"): ("view", 6, 3),
+        ("silver_totals", "labels"): ("view", 6, 2),
+        ("silver_totals", "countries"): ("view", 6, 2),
+    }
+    with pytest.raises(DataQualityError, match="3 rows fail fan_out"):
+        audited(strict=True)
+
 
 @pytest.mark.parametrize(
     ("query", "problem"),
@@ -250,12 +311,35 @@ def test_a_stopped_gold_refresh_goes_on_with_other_batch_limits(spark, warehouse
     with stopped_while_writing("gold/country_year", skip=1):
         incremental.refresh_gold(warehouse, *inputs, n_batches=4)
     incremental.refresh_gold(warehouse, *inputs, n_batches=2)
-    versions = warehouse.gold.current_versions()
+    commit = warehouse.gold.last_commit()
     final = incremental.refresh_gold(warehouse, *inputs)
-    assert warehouse.gold.current_versions() == versions
+    assert warehouse.gold.last_commit() == commit
     assert_matches_sql(final, revisions_sql.GOLD_INCREMENTAL_REFRESH, awkward_data)
 
 
+def test_a_refresh_applies_late_rows_and_starts_anew_after_a_build(spark, warehouse, tmp_path):
+    def refreshed():
+        pulls = read_table(spark, str(tmp_path / "*.parquet"), "totals_pulls")
+        rows = incremental.refresh_gold(warehouse, pulls, *lookups)
+        return rows_of(rows.select("year", "recycling_rate"))
+
+    def build():
+        totals = frame(spark, "totals_api", [observation("AA", 2015, 70)])
+        gold.build_gold(warehouse, typed_observations(totals, TOTALS), *lookups)
+
+    def deliver(name, *rows):
+        pq.write_table(arrow_table("totals_pulls", rows), tmp_path / f"{name}.parquet")
+
+    lookups = frame(spark, "countries"), frame(spark, "anomaly_notes")
+    build()
+    deliver("first", pulled("AA", 2020, 90, on=1, loaded=5))
+    assert refreshed() == [(2020, 90.0)]
+    deliver("late", pulled("AA", 2019, 89, on=1, loaded=5), pulled("AA", 2018, 88, on=1, loaded=2))
+    assert refreshed() == [(2018, 88.0), (2019, 89.0), (2020, 90.0)]
+    build()
+    assert refreshed() == [(2018, 88.0), (2019, 89.0), (2020, 90.0)]
+
+
 def test_a_batch_writes_only_the_areas_whose_newest_pull_it_touches(spark, warehouse):
     def apply(batch, *rows):
         lookups = frame(spark, "countries"), frame(spark, "anomaly_notes")

@@ -1,5 +1,6 @@
 """The queries on landed CSV files, against Python's own CSV reader."""
 
+import re
 from collections import Counter, defaultdict
 from datetime import UTC
 
@@ -100,6 +101,46 @@ def test_bronze_api_ingest(spark, data_dir, files):
     assert_same_rows(ingest.bronze_api_ingest(spark, data_dir), expected)
 
 
+@pytest.fixture
+def pulls(data_dir, files):
+    """The API files of both origins; of two that tie, the later one here is the newer."""
+    tables = (read_rows(data_dir, name) for name in ("bulk_files", "bulk_blocks"))
+    uploads = plain.assembled_uploads(*tables)
+    return [{**file, "origin": "landed"} for file in files if file["route"] == "api"] + uploads
+
+
+def test_bulk_pull_ingest(spark, data_dir, pulls):
+    current, expected = plain.current_files(pulls, "api"), []
+    for file in pulls:
+        status, details = plain.status_of(file), (None,) * 5
+        if status == "good":
+            header, names = plain.csv_records(file["body"])[0], DATASET[file["dataset"]].api_header
+            geos = [record.get("geo") for record in plain.named_records(file)]
+            missing = [name for name in names if name not in header]
+            extra = [name for name in header if name not in names]
+            details = (len(geos), len(set(geos) - {None}), header == names, missing, extra)
+        described = map(file.get, ("origin", "file_id", "dataset", "feed"))
+        expected.append((*described, status, *details, file in current))
+    assert_same_rows(ingest.bulk_pull_ingest(spark, data_dir), expected)
+
+
+def test_feed_overlap(spark, data_dir, pulls):
+    numbers = defaultdict(lambda: defaultdict(list))
+    for file, record in current_api_records(pulls):
+        if record.get("geo") and re.fullmatch("[0-9]{4}", record.get("TIME_PERIOD") or ""):
+            codes = map(record.get, ("freq", "wst_oper", "waste", "unit", "geo"))
+            key = (file["dataset"], *codes, int(record["TIME_PERIOD"]))
+            numbers[key][file["feed"]] += plain.numbers_in(record.get("OBS_VALUE"))
+    expected = []
+    for key, by_feed in numbers.items():
+        values = {feed: max(by_feed[feed], default=None) for feed in sorted(by_feed)}
+        known = {feed: value for feed, value in values.items() if value is not None}
+        if len(set(values.values())) > 1:
+            extremes = min(known.values()), max(known.values())
+            expected.append((*key, len(values), list(values), *extremes, max(known, key=known.get)))
+    assert_same_rows(ingest.feed_overlap(spark, data_dir), expected)
+
+
 def test_stream_bronze_ingest(spark, data_dir, files):
     expected = [
         (file["dataset"], file["feed"], file["file_id"], *map(record.get, list(API_FIELDS)[2:]))

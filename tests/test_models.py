@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from scrapledger.models import causes, clusters, forecast, gap_fill
+from scrapledger.models import causes, clusters, forecast, gap_fill, reviews
 from scrapledger.queries import dashboard_sql, models
 from scrapledger.queries.gold_sql import COUNTRY_ROWS
 from scrapledger.queries.layers import Layers
@@ -92,6 +92,14 @@ def test_with_nothing_to_learn_from_the_last_rate_is_carried_on(spark):
     assert_same_rows(forecast.target_miss_risk(gold), [("A", 2020, False, 1.0)])
 
 
+def test_errors_of_any_size_count_towards_the_risk(spark):
+    steady = [(f"S{n}", year, 90, None) for n in range(6) for year in (2018, 2019)]
+    crashes = [("A", 2018, 90), ("A", 2019, 30), ("B", 2018, 200), ("B", 2019, 100)]
+    far_above = [("C", 2019, 165), ("C", 2020, 165)]
+    gold = calm_gold(spark, steady + [(*row, None) for row in crashes + far_above])
+    assert_same_rows(forecast.target_miss_risk(gold), [("C", 2020, False, 1 / 9)])
+
+
 def test_clusters_cover_all_countries_and_are_numbered_by_their_centres(spark, data_dir):
     means = f"""
         SELECT geo, avg(recycling_rate), avg(recovery_rate)
@@ -156,3 +164,23 @@ def test_causes_are_recovered_for_cases_whose_notes_are_held_out(spark, tmp_path
     )
     suggestions = models.anomaly_cause_suggestion(spark, data_dir)
     assert_same_rows(suggestions.select("geo", "suggested_cause"), held_out.items())
+
+
+def test_verdicts_are_recovered_far_more_often_than_by_guessing_the_commonest(spark, medium_data):
+    suggestions = models.reviewed_cause_suggestion(spark, medium_data)
+    shares = suggestions.toPandas().reviewed_cause.value_counts(normalize=True)
+    assert reviews.held_out_accuracy(suggestions) > 1.5 * shares.max()
+
+
+def test_a_case_never_learns_from_its_own_verdict(spark, tmp_path):
+    verdicts = {"AA": "stockpiling", "BB": " Reporting_Error", "CC": "unclear"}
+    drop = [(2019, 85), (2020, 60)]
+    data_dir = write_tables(
+        tmp_path,
+        totals_api=[observation(geo, *cell) for geo in verdicts for cell in drop],
+        countries=map(country, verdicts),
+        anomaly_reviews=[(geo, 2020, cause) for geo, cause in verdicts.items()] * 2,
+    )
+    suggestions = models.reviewed_cause_suggestion(spark, data_dir)
+    expected = [("AA", "reporting_error"), ("BB", "stockpiling"), ("CC", "stockpiling")]
+    assert_same_rows(suggestions.select("geo", "suggested_cause"), expected)

@@ -1,15 +1,18 @@
 """Stored tables, the archive and the extract."""
 
 import csv
+import json
 from pathlib import Path
 from random import Random
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from scrapledger.operators import landed
 from scrapledger.operators.gold import GOLD_TYPES
-from scrapledger.sources.tables import FollowedTable, GroupedTable, Table
+from scrapledger.sources import archive, catalog, folders
+from scrapledger.sources.tables import BUCKETS_SETTING, GroupedTable, Table
 from tests.awkward import PROSE
 from tests.builders import api_csv, frame, landed_file
 from tests.compare import assert_same_rows, rows_of
@@ -55,23 +58,60 @@ def test_a_batch_is_appended_once_even_after_a_stop(spark, tmp_path, rows):
     assert_same_rows(table.read(), [("a", 1), ("b", 2)])
 
 
-def test_groups_are_replaced_cleared_and_folded_like_a_dict(spark, tmp_path, rows):
+def test_groups_are_replaced_and_cleared_like_a_dict(spark, tmp_path, settings, rows):
     table, random = GroupedTable(spark, str(tmp_path), ["geo"]), Random(3)
-    table.fold_after = 3
+    settings(BUCKETS_SETTING, 3)
     expected = {geo: [0, 0] for geo in "abcde"}
     table.replace(rows(*[(geo, n) for geo, values in expected.items() for n in values]))
     for batch in range(1, 8):
         change = {geo: [batch] * random.randrange(3) for geo in random.sample("abcdefg", 3)}
         new_rows = rows(*[(geo, n) for geo, values in change.items() for n in values])
-        table.replace_groups(new_rows, batch, also_clear=rows(*[(geo, 0) for geo in change]))
+        table.replace_groups(new_rows, batch, groups=rows(*[(geo, 0) for geo in change]))
         expected |= change
         assert_same_rows(table.read(), [(geo, n) for geo, ns in expected.items() for n in ns])
         assert_same_rows(table.read_batch(batch), new_rows)
-        assert len(table.current_versions()) <= 3
+        assert len(table.last_commit().parts) <= 3
     table.replace_groups(rows(("a", 99)), batch=1)
     assert GroupedTable(spark, str(tmp_path), ["geo"]).read().where("n = 99").isEmpty()
 
 
+def test_a_batch_reads_and_writes_only_the_buckets_of_its_groups(spark, tmp_path, settings, rows):
+    settings(BUCKETS_SETTING, 4)
+    table = GroupedTable(spark, str(tmp_path), ["geo"])
+    before = set(table.replace(rows(*[(f"g{n}", n) for n in range(40)])).inputFiles())
+    assert len(before) == 4
+    assert len(table.read_groups(rows(("g1", 0))).inputFiles()) == 1
+    table.replace_groups(rows(("g1", 99)), batch=1)
+    assert len(before - set(table.read().inputFiles())) == 1
+    assert table.read().count() == 40
+
+
+def test_appended_batches_are_folded_in_tiers(spark, tmp_path, rows):
+    table, n_parts = Table(spark, str(tmp_path)), []
+    table.fold_after = 2
+    for batch in range(5):
+        table.append(rows(("a", batch)), batch)
+        n_parts.append(len(table.last_commit().parts))
+        assert_same_rows(table.read_batch(batch), [("a", batch)])
+    assert n_parts == [1, 1, 2, 1, 2]
+    assert_same_rows(table.read(), [("a", batch) for batch in range(5)])
+
+
+def test_a_batch_after_thousands_of_commits_lists_none_of_them(spark, tmp_path, rows, monkeypatch):
+    Table(spark, str(tmp_path)).replace(rows(("a", 0)))
+    first = json.loads((tmp_path / "commits/00000001.json").read_text())
+    for number in range(2, 5001):
+        later = {**first, "number": number, "base": number}
+        (tmp_path / f"commits/{number:08d}.json").write_text(json.dumps(later))
+    monkeypatch.setattr(folders, "exists", Mock(wraps=folders.exists))
+    monkeypatch.delattr(folders, "entry_names")
+
+    table = Table(spark, str(tmp_path))
+    table.append(rows(("b", 1)), "late")
+    assert folders.exists.call_count < 50
+    assert (table.last_commit().number, table.read().count()) == (5001, 2)
+
+
 def test_superseded_folders_are_those_that_neither_readers_nor_restarts_need(spark, tmp_path, rows):
     table = Table(spark, str(tmp_path))
     table.replace(rows())
@@ -79,17 +119,23 @@ def test_superseded_folders_are_those_that_neither_readers_nor_restarts_need(spa
         table.append(rows(), batch)
     assert table.superseded() == []
     table.replace(rows())
-    assert [Path(path).name for path in table.superseded()] == ["v00000001", "v00000002-batch-1"]
+    assert [Path(path).name[:9] for path in table.superseded()] == ["v00000001", "v00000002"]
 
 
-def test_a_view_follows_replacements_made_through_another_handle(spark, tmp_path, rows):
-    path = str(tmp_path / "a folder")
-    followed = FollowedTable(spark, path, "geo string, n bigint").follow()
-    followed.groupBy("geo").sum().createOrReplaceTempView("sums")
-    assert spark.table("sums").isEmpty()
-    for n in (1, 2):
-        FollowedTable(spark, path).replace(rows(("a", n), ("a", n)))
-        assert_same_rows(spark.table("sums"), [("a", 2 * n)])
+@pytest.mark.parametrize("kind", [catalog.VIEW, catalog.TABLE])
+def test_a_view_follows_changes_made_through_another_handle(spark, tmp_path, rows, kind):
+    def handle():
+        return GroupedTable(spark, str(tmp_path / "a folder"), ["geo"]).named(f"a_{kind}", kind)
+
+    handle().replace(rows())
+    handle().publish()
+    catalog.publish_view(spark, "sums", f"SELECT sum(n) AS total FROM a_{kind}")
+    assert catalog.kind_of(spark, f"a_{kind}") == kind
+    assert_same_rows(spark.table("sums"), [(None,)])
+    handle().replace_groups(rows(*[(geo, 1) for geo in "abcdef"]))
+    assert_same_rows(spark.table("sums"), [(6,)])
+    handle().replace_groups(rows(("a", 2), ("a", 2)))
+    assert_same_rows(spark.table("sums"), [(9,)])
 
 
 def test_every_value_survives_the_extract(spark, warehouse):
@@ -113,7 +159,7 @@ def test_the_extract_is_ordered_across_files_that_each_have_a_header(spark, ware
     geos = ("b", "B", "é", "a", "\N{AUTOMOBILE}", "\N{FULLWIDTH LATIN CAPITAL LETTER A}")
     keys = [(geo, year) for geo in geos for year in range(30, 0, -1)]
     warehouse.extract.replace(frame(spark, GOLD_SCHEMA, [{"geo": g, "year": y} for g, y in keys]))
-    files = sorted(Path(warehouse.extract.current_versions()[0].path).glob("*.csv"))
+    files = sorted(Path(warehouse.extract.path).glob("*/*.csv"))
     assert len(files) > 1
     found = []
     for file in files:
@@ -124,8 +170,8 @@ def test_the_extract_is_ordered_across_files_that_each_have_a_header(spark, ware
 
 
 def archive_files(warehouse, *files):
-    files = frame(warehouse.spark, "landed_files", files)
-    warehouse.archive.store(landed.api_records(files), files)
+    files = landed.whole_files(frame(warehouse.spark, "landed_files", files))
+    warehouse.archive.store(landed.api_records(files), landed.file_status(files))
 
 
 def test_archiving_replaces_a_file_and_keeps_all_others(warehouse):
@@ -148,3 +194,11 @@ def test_archiving_replaces_a_file_and_keeps_all_others(warehouse):
     assert all("dataset=totals/pull_stamp=20250803t000000" in path for path in untouched)
     with pytest.raises(FileNotFoundError):
         warehouse.archive.read_pull("detail", "20250803t000000")
+
+
+def test_many_pulls_are_read_without_naming_each(warehouse, monkeypatch):
+    monkeypatch.setattr(archive, "MAX_NAMED_PULLS", 1)
+    for value in (1, 2):
+        files = [landed_file(n, api_csv(("AA", 2020, value)), on=n) for n in range(3)]
+        archive_files(warehouse, *files)
+    assert_same_rows(warehouse.archive.read().select("obs_value"), [("2",)] * 3)
