@@ -52,13 +52,14 @@ def whole_files(rows: DataFrame) -> DataFrame:
 
 def file_status(files: DataFrame) -> DataFrame:
     """One small row per file: where and when it landed, its status, size and header."""
+    is_good = F.col("status") == GOOD
     return _judged(files).select(
         *FILE_KEY,
         "source_uri",
         "landed_at",
         "status",
-        F.when(F.col("status") == GOOD, _n_data_records()).alias("n_rows"),
-        F.when(_is_answer(), F.col("header")).alias("header"),
+        F.when(is_good, _n_data_records()).alias("n_rows"),
+        F.when(is_good | _is_answer(), F.col("header")).alias("header"),
     )
 
 
