@@ -198,7 +198,8 @@ def _compare(tiles: DataFrame, points: DataFrame, descent: Descent) -> DataFrame
 def _merge(graph: DataFrame | None, offered: DataFrame, descent: Descent) -> DataFrame:
     """The lists after an offer of edges; ``is_new`` marks those that they did not have."""
     edges = offered.withColumn("is_new", F.lit(True))
-    edges = edges if graph is None else edges.unionByName(graph)
+    if graph is not None:
+        edges = edges.unionByName(graph.withColumn("is_new", F.lit(False)))
     edges = edges.groupBy("node", "neighbour").agg(
         F.max("cosine").alias("cosine"), F.min("is_new").alias("is_new")
     )
