@@ -13,14 +13,12 @@ from pyspark.sql import functions as F
 from scrapledger.llm.arrays import binary_array, bounds_of, owners, ranges
 from scrapledger.llm.frames import spare_name, stored, utf8, with_text_columns
 from scrapledger.llm.packing_plan import Configuration, plan_sequences
-from scrapledger.llm.prefix_sums import PrefixSums
+from scrapledger.llm.prefix_sums import KeyRanges, PrefixSums
 from scrapledger.llm.vocabulary import Encoder, broadcast_vocabulary
 
 MAX_PLAN_BYTES = 256 * 1024 * 1024
 
 _PIECES = "pieces array<struct<piece: int, start: bigint, length: bigint, ids: binary>>"
-# Pieces of one length are ordered by a hash of this many bits, which spreads them over tasks.
-_SPREAD_BITS = 32
 
 
 def cut_into_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int) -> DataFrame:
@@ -63,24 +61,23 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
         for ranks in batches:
             yield _places(shared_runs.value, ranks.to_numpy())
 
-    key, rank, place = (spare_name(pieces, name) for name in ("key", "rank", "place"))
-    spread = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(2**_SPREAD_BITS))
-    keyed = pieces.withColumn(key, F.shiftleft(length, _SPREAD_BITS) + spread)
-    ranks = PrefixSums(keyed, F.col(key), {rank: F.lit(1)})
-    placed = ranks.add_to(keyed, F.col("doc_id"), F.col("piece")).withColumn(place, find_place(rank))
+    rank, place = (spare_name(pieces, name) for name in ("rank", "place"))
+    by_length = KeyRanges(pieces, length, F.xxhash64("doc_id", "piece"))
+    ranked = PrefixSums(pieces, by_length, {rank: F.lit(1)}).add_to(pieces)
     added = {name: F.col(place)[name] for name in ("sequence_id", "offset")}
-    return placed.withColumns(added).drop(key, rank, place)
+    return ranked.withColumn(place, find_place(rank)).withColumns(added).drop(rank, place)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """One row per sequence: its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
     in_order = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids")))
+    ids = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more))
     return (
         packed.groupBy("sequence_id")
         .agg(in_order.alias("pieces"))
         .select(
             "sequence_id",
-            F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            ids.alias("ids"),
             F.col("pieces.doc_id").alias("doc_ids"),
             F.col("pieces.offset").alias("offsets"),
         )

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,51 +12,52 @@ from pyspark.sql import functions as F
 from scrapledger.llm.frames import long_array, spare_name, task_count
 
 
-@dataclass(frozen=True)
-class KeyRanges:
-    """Consecutive ranges of an integer key that hold about equally many rows.
+def count_below(cuts: Sequence[int], value: Column, or_equal: bool = False) -> Column:
+    """How many of some ascending integers are below a value, found by binary search."""
+    is_below, array = operator.le if or_equal else operator.lt, long_array(cuts)
+    steps = [2**bit for bit in reversed(range((len(cuts) + 1).bit_length()))]
 
-    Unlike ``repartitionByRange`` this reads only the key to find its cuts, and gives a row the
-    same range in every job, so totals from one scan can be used in the next.
-    """
+    def advance(found: Column, step: Column) -> Column:
+        last = F.get(array, found + step - 1)
+        return F.when(is_below(last, value), found + step).otherwise(found)
 
-    key: Column
-    cuts: Sequence[int]
+    return F.aggregate(F.lit(steps), F.lit(0), advance)
 
-    @classmethod
-    def of(cls, rows: DataFrame, key: Column, n_ranges: int | None = None) -> KeyRanges:
-        """At most ``n_ranges`` ranges; by default one for each shuffle partition."""
-        n_ranges = n_ranges or task_count(rows)
-        shares = [step / n_ranges for step in range(1, n_ranges)]
-        error = min(0.001, 0.1 / n_ranges)
-        cuts = rows.select(key.alias("key")).approxQuantile("key", shares, error) if shares else []
-        return cls(key, sorted({min(int(cut), 2**63 - 1) for cut in cuts}))
 
-    def __len__(self) -> int:
-        return len(self.cuts) + 1
+class KeyRanges:
+    """Consecutive ranges with about equally many rows, in the order of an integer key and a hash.
 
-    def number(self) -> Column:
-        """The range of a row, found by binary search; a null key is in the first."""
-        cuts = long_array(self.cuts)
-        steps = [2**bit for bit in reversed(range(len(self).bit_length()))]
+    Unlike ``repartitionByRange`` this reads only the key to find its cuts, and gives a row the
+    same range in every job, so totals from one scan can be used in the next. A frequent key is
+    several cuts at once, and its rows are spread over those ranges by the 64-bit ``tie_hash``.
+    """
 
-        def advance(found: Column, step: Column) -> Column:
-            return F.when(F.get(cuts, found + step - 1) < self.key, found + step).otherwise(found)
+    def __init__(self, rows: DataFrame, key: Column, tie_hash: Column, n_ranges: int | None = None):
+        self.size, self.order = n_ranges or task_count(rows), (key, tie_hash)
+        self._key = F.coalesce(key.cast("bigint"), F.lit(-(2**63)))
+        shares = [step / self.size for step in range(self.size)]
+        keys = rows.select(self._key.alias("key"))
+        quantiles = keys.approxQuantile("key", shares, min(0.001, 0.1 / self.size))
+        self._cuts = [min(int(cut), 2**63 - 1) for cut in quantiles[1:]]
 
-        return F.aggregate(F.lit(steps), F.lit(0), advance)
+    def number(self) -> Column:
+        """The range of a row, from 0; null keys come first."""
+        first, last = (count_below(self._cuts, self._key, equal) for equal in (False, True))
+        fraction = F.shiftright(self.order[1], 32) / 2**32 + 0.5
+        return first + ((last - first + 1) * fraction).cast("int")
 
 
 class PrefixSums:
-    """Sums of some values over all earlier rows, in the order of an integer key.
+    """Sums of some values over all rows that come earlier in the order of :class:`KeyRanges`.
 
-    Building it adds up each key range; only those totals, one row per task, leave the cluster.
+    Building it adds up each range; only those totals, one row per task, leave the cluster.
     """
 
-    def __init__(self, rows: DataFrame, key: Column, values: Mapping[str, Column]):
-        self._ranges, self._values = KeyRanges.of(rows, key), dict(values)
+    def __init__(self, rows: DataFrame, ranges: KeyRanges, values: Mapping[str, Column]):
+        self._ranges, self._values = ranges, dict(values)
         sums = F.struct(*(F.sum(value).alias(name) for name, value in values.items()))
-        by_range = dict(rows.groupBy(self._ranges.number().alias("range")).agg(sums).collect())
-        found = [by_range.get(number) for number in range(len(self._ranges))]
+        by_range = dict(rows.groupBy(ranges.number().alias("range")).agg(sums).collect())
+        found = [by_range.get(number) for number in range(ranges.size)]
         self._bases = {
             name: list(accumulate((row[name] if row else 0 for row in found), initial=0))
             for name in values
@@ -66,12 +67,12 @@ class PrefixSums:
         """The sum of one value over all rows."""
         return self._bases[name][-1]
 
-    def add_to(self, rows: DataFrame, *ties: Column) -> DataFrame:
+    def add_to(self, rows: DataFrame) -> DataFrame:
         """Add each sum under its name to the rows that were measured, which come out in order."""
         name = spare_name(rows, "range")
         so_far = (
             Window.partitionBy(name)
-            .orderBy(self._ranges.key, *ties)
+            .orderBy(*self._ranges.order)
             .rowsBetween(Window.unboundedPreceding, Window.currentRow)
         )
         sums = {
@@ -79,4 +80,4 @@ class PrefixSums:
             for column, value in self._values.items()
         }
         dealt = rows.withColumn(name, self._ranges.number())
-        return dealt.repartitionById(len(self._ranges), name).withColumns(sums).drop(name)
+        return dealt.repartitionById(self._ranges.size, name).withColumns(sums).drop(name)

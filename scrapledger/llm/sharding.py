@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scrapledger.llm.frames import long_array, spare_name, stored, utf8
-from scrapledger.llm.prefix_sums import KeyRanges, PrefixSums
+from scrapledger.llm.prefix_sums import KeyRanges, PrefixSums, count_below
 
 
 def assign_shards(docs: DataFrame, n_shards: int, order_by: str = "doc_id") -> DataFrame:
@@ -20,28 +20,27 @@ def assign_shards(docs: DataFrame, n_shards: int, order_by: str = "doc_id") -> D
     lies. No shard is further from the mean than the largest document is long; a document longer
     than a shard may leave a shard empty. Order by a hash for shuffled shards.
 
-    Null keys come first. Equal keys are ordered by size and text, and repeated rows each get a
+    Null keys come first. Equal keys go by a hash of the text, and repeated rows each get a
     slot. Texts are shuffled once, over all tasks however few the shards, and come out in order.
     """
     if n_shards < 1:
         raise ValueError("n_shards must be at least 1")
-    key, offset, row = (spare_name(docs, name) for name in ("key", "offset", "row"))
-    size = F.col("size")
-    sized = docs.withColumns(
-        {key: F.col(order_by), "size": F.octet_length(utf8("text")).cast("bigint") + 1}
-    )
-    sizes = stored(sized.select(key, "size"), "sizes")
-    sums = PrefixSums(sizes, F.col(key), {offset: size, row: F.lit(1)})
+    key, tie, offset, row = (spare_name(docs, name) for name in ("key", "tie", "offset", "row"))
+    size, n_bytes = F.col("size"), F.length(utf8("text")).cast("bigint")
+    sized = docs.withColumns({key: F.col(order_by), tie: F.xxhash64("text"), "size": n_bytes + 1})
+    sizes = stored(sized.select(key, tie, "size"), "sizes")
+    ranges = KeyRanges(sizes, F.col(key), F.col(tie))
+    sums = PrefixSums(sizes, ranges, {offset: size, row: F.lit(1)})
 
     # Positions are doubled, so that the middle of a document is a whole number.
     targets = [2 * sums.total(offset) * cut // n_shards for cut in range(1, n_shards)]
-    shard = KeyRanges(2 * F.col(offset) + size, targets).number()
-    counts = dict(sums.add_to(sizes, size).groupBy(shard.alias("shard")).count().collect())
+    shard = count_below(targets, 2 * F.col(offset) + size)
+    counts = dict(sums.add_to(sizes).groupBy(shard.alias("shard")).count().collect())
     first_rows = accumulate((counts.get(number, 0) for number in range(n_shards)), initial=0)
 
-    placed = sums.add_to(sized, size, F.col("text")).withColumn("shard", shard)
+    placed = sums.add_to(sized).withColumn("shard", shard)
     slot = F.col(row) - F.get(long_array(first_rows), "shard")
-    return placed.withColumn("slot", slot).drop(key, offset, row)
+    return placed.withColumn("slot", slot).drop(key, tie, offset, row)
 
 
 def write_shards(

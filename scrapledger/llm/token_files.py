@@ -45,8 +45,8 @@ def write_token_files(
     """Encode every whole ``text``, append ``end_id``, and write the ids in ``doc_id`` order.
 
     A null or empty text is its end id alone. Rows without an id come first, and rows that share
-    one are all written, ordered by their tokens. An empty table gives an empty manifest. A folder
-    that already has a manifest is refused. Only the ids are shuffled, never the texts.
+    one are all written, ordered by a hash of their tokens. An empty table gives an empty manifest.
+    A folder that already has a manifest is refused. Only the ids are shuffled, never the texts.
     """
     spark = docs.sparkSession
     folder = folders.qualified(spark, folder)
@@ -61,10 +61,10 @@ def write_token_files(
         return lambda texts: [binary_array(*encode(texts))]
 
     docs = docs.select(F.col("doc_id").cast("bigint"), "text")
-    ranges = KeyRanges.of(docs, F.col("doc_id"), n_parts)
+    ranges = KeyRanges(docs, F.col("doc_id"), F.xxhash64("ids"), n_parts)
     encoded = with_text_columns(docs, "ids binary", start_encoding, utf8("text")).drop("text")
-    dealt = encoded.repartitionById(len(ranges), ranges.number())
-    written = dealt.sortWithinPartitions("doc_id", "ids").mapInArrow(
+    dealt = encoded.repartitionById(ranges.size, ranges.number())
+    written = dealt.sortWithinPartitions(*ranges.order).mapInArrow(
         partial(_write_part, folder=folder, dtype=dtype), _PART
     )
     parts = sorted(written.collect())

@@ -100,7 +100,8 @@ def test_sequences_hold_the_ids_of_their_pieces(spark):
     assert_same_rows(found, zip(doc_ids, encoded))
 
 
-def test_pieces_of_one_length_are_spread_over_the_tasks(spark):
+def test_pieces_of_one_length_are_spread_over_the_tasks(spark, settings):
+    settings("spark.sql.shuffle.partitions", 3)
     pieces = spark.range(3000).toDF("doc_id").withColumns({"piece": F.lit(0), "length": F.lit(3)})
     rows = pack_pieces(pieces, capacity=10).withColumn("task", F.spark_partition_id()).collect()
     assert assert_gapless(rows, 10) == 1000

@@ -2,27 +2,31 @@
 
 import zlib
 from collections import Counter
+from itertools import accumulate
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from scrapledger.llm import queries
-from scrapledger.llm.prefix_sums import PrefixSums
+from scrapledger.llm.prefix_sums import KeyRanges, PrefixSums
 from scrapledger.llm.sharding import assign_shards, write_shards
 from tests.compare import assert_same_rows
 from tests.llm.corpus import documents, prose, texts_in, with_clashing_columns
 
 
-def test_prefix_sums_use_all_tasks_and_one_shuffle(spark, settings, capsys):
-    settings("spark.sql.shuffle.partitions", 5)
-    rows = spark.range(1000, numPartitions=2)
-    summed = PrefixSums(rows, -F.col("id"), {"before": F.col("id")}).add_to(rows)
+@pytest.mark.parametrize("key", ["-id", "CASE WHEN id % 3 = 0 THEN 7 WHEN id % 3 = 1 THEN id END"])
+def test_prefix_sums_use_all_tasks_and_one_shuffle_even_with_hot_keys(spark, capsys, key):
+    rows = spark.range(3000).selectExpr(f"{key} AS key", "xxhash64(id) AS tie", "id")
+    ranges = KeyRanges(rows, F.col("key"), F.col("tie"), n_ranges=15)
+    summed = PrefixSums(rows, ranges, {"before": F.col("id")}).add_to(rows)
     summed.explain()
     assert capsys.readouterr().out.count("Exchange") == 1
-    assert_same_rows(summed, [(n, sum(range(n + 1, 1000))) for n in range(1000)])
+
+    ids = [row.id for row in rows.orderBy("key", "tie").collect()]
+    assert_same_rows(summed.select("id", "before"), zip(ids, accumulate(ids, initial=0)))
     sizes = [n for _, n in summed.groupBy(F.spark_partition_id()).count().collect()]
-    assert sizes == pytest.approx([200] * 5, abs=5)
+    assert len(sizes) == 15 and max(sizes) < 2 * 200
 
 
 def test_balanced_shards(spark, corpus):
@@ -52,10 +56,17 @@ def test_the_files_of_a_shard_hold_it_in_order_and_shards_are_even(spark, tmp_pa
     ("n_shards", "places"),
     [(1, [(0, 0), (0, 1), (0, 2), (0, 3)]), (6, [(0, 0), (1, 0), (2, 0), (4, 0)])],
 )
-def test_null_ids_ties_and_other_columns(spark, n_shards, places):
-    rows = [(None, "x"), (1, "a"), (1, "a"), (1, "bcdef")]
+def test_null_ids_repeated_rows_and_other_columns(spark, n_shards, places):
+    rows = [(None, "x"), (1, "a"), (1, "a"), (2, "bcdef")]
     docs = with_clashing_columns(documents(spark, rows[::-1]), "size", "shard", "_row", "_range")
     sharded = assign_shards(docs, n_shards)
     assert sharded.columns == [*docs.columns, "slot"]
     expected = [(*row, *place, "theirs") for row, place in zip(rows, places)]
     assert_same_rows(sharded.select("doc_id", "text", "shard", "slot", "_row"), expected)
+
+
+def test_different_texts_under_one_id_get_gapless_slots(spark):
+    docs = documents(spark, [(1, prose(seed, seed % 9)) for seed in range(200)])
+    places = sorted(assign_shards(docs, 5).select("shard", "slot").collect())
+    sizes = Counter(shard for shard, _ in places)
+    assert places == [(shard, slot) for shard in range(5) for slot in range(sizes[shard])]
