@@ -8,7 +8,7 @@
    the threshold are confirmed on their full sets. Only links that span the classes are emitted.
 4. A family too large for one task is dealt into blocks twice, in different ways, which connects
    true copies at linear cost. Those left outside its largest class then meet every block, so no
-   candidate is skipped.
+   candidate is skipped. Where they are many, a bound first rules out those that cannot link.
 """
 
 from __future__ import annotations
@@ -39,6 +39,8 @@ _SHINGLES_PER_STEP = 512
 _USUAL_SHINGLES = 1024
 # Pairs are confirmed unless their estimate is this many standard errors below the threshold.
 _ESTIMATE_MARGIN = 5
+# Shuffling a family's shingles costs about as much as sending each text to this many tiles.
+_BLOCKS_WORTH_SIFTING = 8
 
 
 @dataclass(frozen=True)
@@ -106,6 +108,10 @@ class MinHash:
         chance = 2.0**-self.bits
         return (1 - n_different / self.n_hashes - chance) / (1 - chance)
 
+    def exact_threshold(self) -> Fraction:
+        """The threshold as it is written, so that a pair right on it is judged without rounding."""
+        return Fraction(self.threshold).limit_denominator(10**6)
+
     def lowest_estimate(self) -> float:
         """The estimate below which a pair is taken not to reach the threshold."""
         chance = 2.0**-self.bits
@@ -195,12 +201,40 @@ def _family_links(members: DataFrame, minhash: MinHash) -> DataFrame:
 
     roots = connected_components(links).toDF("doc_id", "root")
     crowd = members.join(oversized, "family", "left_semi").join(roots, "doc_id", "left")
-    tiles = _stray_tiles(crowd.withColumn("root", F.coalesce("root", "doc_id")), minhash)
-    return links.unionByName(_confirmed_links(tiles, minhash))
+    crowd = crowd.withColumn("root", F.coalesce("root", "doc_id"))
+    layout = _layout(crowd, minhash)
+    costly = layout.where(F.col("n_stray") > _BLOCKS_WORTH_SIFTING)
+    if not costly.isEmpty():
+        sifted = _able_to_link(crowd.join(costly, "family", "left_semi"), minhash)
+        crowd = stored(crowd.join(costly, "family", "left_anti").unionByName(sifted), "crowd")
+        layout = _layout(crowd, minhash)
+    return links.unionByName(_confirmed_links(_stray_tiles(crowd, layout), minhash))
 
 
-def _stray_tiles(crowd: DataFrame, minhash: MinHash) -> DataFrame:
-    """Tiles in which the members outside a family's largest class meet all its members."""
+def _able_to_link(crowd: DataFrame, minhash: MinHash) -> DataFrame:
+    """The members with enough shingles that another class of their family has too.
+
+    No other member can reach the threshold with another class. This takes linear time, and leaves
+    nothing of a family that only has a common passage.
+    """
+
+    def list_shingles(texts: pa.Array) -> list:
+        return [[each.view(np.int64) for each in shingle_sets(texts, minhash.shingle_words)]]
+
+    member = ["family", "doc_id", "n_shingles"]
+    sets = with_text_columns(crowd, "shingles array<bigint>", lambda: list_shingles, utf8("text"))
+    shingles = sets.select(*member, "root", F.explode("shingles").alias("shingle"))
+    classes = shingles.groupBy("family", "shingle")
+    shared = classes.agg((F.min("root") < F.max("root")).alias("is_shared")).where("is_shared")
+    shared = stored(shared, "shingles")
+    counts = shingles.join(shared, ["family", "shingle"]).groupBy(member).count()
+    threshold = minhash.exact_threshold()
+    enough = F.col("count") * threshold.denominator >= F.col("n_shingles") * threshold.numerator
+    return crowd.join(counts.where(enough), member, "left_semi")
+
+
+def _layout(crowd: DataFrame, minhash: MinHash) -> DataFrame:
+    """For each family with several classes, its largest, and the blocks for that and the rest."""
     classes = crowd.groupBy("family", "root").agg(F.sum(_weight()).alias("weight"))
     largest, total = F.max("weight"), F.sum("weight")
     layout = classes.groupBy("family").agg(
@@ -208,14 +242,18 @@ def _stray_tiles(crowd: DataFrame, minhash: MinHash) -> DataFrame:
         F.ceil(largest / minhash.block_size).alias("n_main"),
         F.ceil((total - largest) / minhash.block_size).alias("n_stray"),
     )
+    return stored(layout.where(F.col("n_stray") > 0), "layout")
+
+
+def _stray_tiles(crowd: DataFrame, layout: DataFrame) -> DataFrame:
+    """Tiles in which the members outside a family's largest class meet all its members."""
     n_main, n_stray, spread = F.col("n_main"), F.col("n_stray"), F.xxhash64("doc_id")
     is_stray = F.col("root") != F.col("main_root")
     block = F.when(is_stray, F.pmod(spread, n_stray)).otherwise(n_stray + F.pmod(spread, n_main))
     n_partners = F.when(is_stray, n_stray + n_main).otherwise(n_stray)
-    dealt = crowd.join(stored(layout.where(n_stray > 0), "strays"), "family")
-    tiles = in_tiles(dealt.withColumn("block", block), F.sequence(F.lit(0), n_partners - 1))
+    dealt = crowd.join(layout, "family").withColumn("block", block)
     side = F.when(F.col("low") == F.col("high"), F.col("root")).otherwise(F.col("block"))
-    return tiles.withColumn("side", side)
+    return in_tiles(dealt, F.sequence(F.lit(0), n_partners - 1)).withColumn("side", side)
 
 
 def _weight() -> Column:
@@ -234,7 +272,7 @@ def _link_tiles(
 ) -> Iterator[list]:
     ids, sides = numpy_columns(members, "doc_id", "side")
     signatures = members["signature"].flatten().to_numpy().view(np.uint64).reshape(len(ids), -1)
-    threshold, roots = Fraction(str(minhash.threshold)), ids.copy()
+    threshold, roots = minhash.exact_threshold(), ids.copy()
     for first, end in tiles:
         likely = minhash.estimates(signatures[first:end]) >= minhash.lowest_estimate()
         likely &= sides[first:end, None] != sides[first:end]

@@ -79,7 +79,9 @@ def test_the_threshold_is_exact_and_classes_follow_chains(spark):
     assert [row.component_id for row in result] == [0, 0, 2, 3, 4, 4, 4, 4, 4, 9, 9, 11, 12]
 
 
-def test_a_family_far_larger_than_a_block_loses_no_link(spark):
+@pytest.mark.parametrize("worth_sifting", [0, 100], ids=["sifted", "tiled"])
+def test_a_family_far_larger_than_a_block_loses_no_link(spark, monkeypatch, worth_sifting):
+    monkeypatch.setattr("scrapledger.llm.minhash._BLOCKS_WORTH_SIFTING", worth_sifting)
     base = prose(1, 150)
     texts = [edited(base, seed, seed % 6) for seed in range(120)]
     texts += [edited(texts[seed], 1000 + seed, 2) for seed in range(5, 120, 6)]
