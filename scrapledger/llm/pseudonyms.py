@@ -33,8 +33,8 @@ PATTERNS = {
     ),
     "iban": r"[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){3,7}(?: [0-9]{1,3})?)\b",
     "card": (
-        r"(?<![0-9]\.)(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5})"
-        r"\b"
+        r"(?<![0-9]\.)(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}"
+        r"|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5})\b"
     ),
     "ssn": r"(?<![0-9]-)[0-9]{3}-[0-9]{2}-[0-9]{4}\b(?!-[0-9])",
     "phone": (
@@ -73,7 +73,10 @@ def pseudonymize(docs: DataFrame, key: bytes, text: str = "text") -> DataFrame:
 
 
 def restore(docs: DataFrame, key: bytes, text: str = "text") -> DataFrame:
-    """Undo :func:`pseudonymize`, given the same key."""
+    """Undo :func:`pseudonymize`, given the same key.
+
+    A pseudonym is misread only if it happens to validate together with digits beside it.
+    """
     return _rewrite(docs, key, text, step=-1)
 
 
@@ -105,17 +108,21 @@ class Rewriter:
     def rewrite(self, text: str) -> tuple[str, Counter]:
         """The new text, and how many values of each kind were replaced."""
         found = Counter()
-
-        def replace(match: re.Match) -> str:
-            kind, start = match.lastgroup, match.start()
-            kept = match.start("secret_value") - start if kind == "secret" else 0
-            pseudonym = getattr(self, kind)(match[0][kept:])
-            found[kind] += pseudonym is not None
-            return match[0] if pseudonym is None else match[0][:kept] + pseudonym
-
-        lines = text.split("\n")
-        lines = [_ANY_VALUE.sub(replace, line) if _CLUE.search(line) else line for line in lines]
-        return "\n".join(lines), found
+        return "\n".join(self._rewrite_line(line, found) for line in text.split("\n")), found
+
+    def _rewrite_line(self, line: str, found: Counter) -> str:
+        parts, done = [], 0
+        match = _CLUE.search(line) and _ANY_VALUE.search(line)
+        while match:
+            kind = match.lastgroup
+            start, end = match.span("secret_value" if kind == "secret" else kind)
+            if (pseudonym := getattr(self, kind)(line[start:end])) is not None:
+                parts += [line[done:start], pseudonym]
+                found[kind] += 1
+                done = end
+            # A valid value may start inside a match that did not validate.
+            match = _ANY_VALUE.search(line, max(done, match.start() + 1))
+        return "".join([*parts, line[done:]])
 
     def email(self, value: str) -> str | None:
         """All but the top-level domain is permuted, in the same way whatever its case."""
