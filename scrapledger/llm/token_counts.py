@@ -107,6 +107,6 @@ def _require_byte_level(settings: dict) -> None:
         or not splitter.get("use_regex", True)
         or any(model.get(name) for name in _UNSUPPORTED_MODEL)
         or any(token.get(name) for token in added for name in _UNSUPPORTED_ADDED)
-        or any(re.search(r"\S\s", token["content"]) for token in added)
+        or any(re.search(r"\S\s|[A-Za-z][.,]", token["content"]) for token in added)
     ):
         raise ValueError("tokens can be counted only for a plain byte-level BPE vocabulary")
