@@ -9,10 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scrapledger.llm import recipe
 from scrapledger.llm.frames import utf8
 from scrapledger.llm.minhash import MinHash, near_duplicates
 from scrapledger.llm.nn_descent import Descent, embedding_duplicates
-from scrapledger.llm.recipe import BYTE_BPE, WORD_BPE, assessed, mixed, packed, pseudonymized
+from scrapledger.llm.packing import pack_pieces
+from scrapledger.llm.recipe import BYTE_BPE, SEQUENCE_TOKENS, WORD_BPE
 from scrapledger.llm.repeats import remove_repeats
 from scrapledger.llm.sharding import write_shards
 from scrapledger.llm.token_counts import count_tokens
@@ -82,7 +84,7 @@ def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fertility_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality measures, and whether the rules keep it."""
-    return assessed(documents(spark, data_dir)).select(
+    return recipe.assessed(documents(spark, data_dir)).select(
         "doc_id",
         "n_words",
         "word_chars",
@@ -101,16 +103,16 @@ def fertility_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feistel_pseudonyms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents with pseudonyms for their personal data, and the number of each kind."""
-    return pseudonymized(documents(spark, data_dir))
+    return recipe.pseudonymized(documents(spark, data_dir))
 
 
 def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sequence and offset of every piece, when the corpus is packed into 2,048 tokens each."""
-    return packed(documents(spark, data_dir))
+    return pack_pieces(recipe.pieces(documents(spark, data_dir)).drop("ids"), SEQUENCE_TOKENS)
 
 
 def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's cell and calibrated probability, and whether it is in the mix."""
-    return mixed(documents(spark, data_dir)).select(
+    return recipe.mixed(documents(spark, data_dir)).select(
         "doc_id", "source", "lang", "topic", "n_tokens", "probability", "sampled"
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from scrapledger.llm.fertility import assess_quality
 from scrapledger.llm.mixing import count_cells, mix, tempered_targets, with_words_and_topic
-from scrapledger.llm.packing import cut_into_pieces, pack_pieces
+from scrapledger.llm.packing import cut_into_pieces
 from scrapledger.llm.pseudonyms import pseudonymize
 from scrapledger.llm.vocabulary import vocabulary_path
 
@@ -51,7 +51,7 @@ def mixed(docs: DataFrame) -> DataFrame:
     return mix(described, tempered_targets(cells, MIX_EXPONENT), MIX_TOKEN_SHARE, cells=cells)
 
 
-def packed(docs: DataFrame) -> DataFrame:
-    """The place of every piece of the documents, with a checksum for its ids."""
-    pieces = cut_into_pieces(docs, vocabulary_path(BYTE_BPE), SEQUENCE_TOKENS, end_id=0)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+def pieces(docs: DataFrame) -> DataFrame:
+    """The documents as pieces that fit into a sequence, with their ids and a checksum of those."""
+    cut = cut_into_pieces(docs, vocabulary_path(BYTE_BPE), SEQUENCE_TOKENS, end_id=0)
+    return cut.withColumn("ids_crc32", F.crc32("ids"))
