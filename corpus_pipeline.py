@@ -6,14 +6,19 @@ the last return the columns of the documents.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from scrapledger.llm import recipe
 from scrapledger.llm.frames import stored
 from scrapledger.llm.minhash import MinHash, drop_near_duplicates
+from scrapledger.llm.packing import pack_pieces
 from scrapledger.llm.queries import documents
+from scrapledger.session import build_session
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+PIECE_COLUMNS = ("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,8 +43,8 @@ def sample_to_target_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every row its sequence and offset; a null text is one end token."""
-    return recipe.packed(docs)
+    """Every piece's token ids with its sequence and offset; a null text is one end token."""
+    return pack_pieces(recipe.pieces(docs), recipe.SEQUENCE_TOKENS).select(*PIECE_COLUMNS)
 
 
 STAGES = [
@@ -57,3 +62,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on a folder, and write the packed pieces as Parquet."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder for the result")
+    args = parser.parse_args()
+    run(build_session("corpus pipeline"), args.data_dir).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
