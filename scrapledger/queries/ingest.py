@@ -67,7 +67,7 @@ def full_refresh(
 
 def file_load_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed file's status, and whether its feed's Bronze rows come from it."""
-    status = landed.file_status(read_landed_files(spark, data_dir))
+    status = _file_status(spark, data_dir)
     status = materialize(status.select(*landed.FILE_KEY, "status", "n_rows"))
     marked = landed.mark_current(status, among=status)
     return marked.select("file_id", *landed.FEED_KEY, "status", "n_rows", "is_current")
@@ -75,12 +75,12 @@ def file_load_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ingest run's files by status, its rows, and whether it passed as a whole."""
-    return landed.run_report(landed.file_status(read_landed_files(spark, data_dir)))
+    return landed.run_report(_file_status(spark, data_dir))
 
 
 def feed_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pull behind each feed's Bronze rows, marking feeds whose later pulls all failed."""
-    return landed.feed_freshness(landed.file_status(read_landed_files(spark, data_dir)))
+    return landed.feed_freshness(_file_status(spark, data_dir))
 
 
 def payload_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,3 +119,8 @@ def lineage_backfill(
     table = Table(spark, work_folder(spark, "lineage"))
     rows = Inputs(spark, data_dir).api(DETAIL)
     return bronze.backfill_lineage(rows, table, source_uri, loaded_at)
+
+
+def _file_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, status = read_landing(spark, data_dir, uploads=False).texts_and_status()
+    return status

@@ -14,7 +14,7 @@ without an order are read after those that have one, in an arbitrary but fixed o
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,6 +25,7 @@ from scrapledger.functions.times import parse_pull_stamp
 from scrapledger.operators import landed
 from scrapledger.operators.blocks import standalone_parts
 from scrapledger.operators.frames import row_in_partition, spread
+from scrapledger.operators.joins import lookup_join
 from scrapledger.session import materialize
 from scrapledger.sources import folders
 from scrapledger.sources.inputs import Inputs
@@ -39,10 +40,13 @@ _XML_PATH = r"/(?:(\d+)_)?([^/]+)\.xml\z"
 
 
 class Landing(NamedTuple):
-    """Landed CSV files: those that fit into a row, and sets of larger ones with their blocks."""
+    """Landed CSV files: those that fit into a row, and sets of larger ones.
+
+    Each such set comes with a function that reads the blocks of some of its files.
+    """
 
     whole: DataFrame
-    in_blocks: list[tuple[DataFrame, DataFrame]]
+    in_blocks: list[tuple[DataFrame, Callable[[DataFrame], DataFrame]]]
 
     def keys(self) -> DataFrame:
         """The key and landing time of every file; no text is read."""
@@ -51,7 +55,7 @@ class Landing(NamedTuple):
 
     def only(self, choose: Callable[[DataFrame], DataFrame]) -> Landing:
         """The files that ``choose`` keeps."""
-        in_blocks = [(choose(files), blocks) for files, blocks in self.in_blocks]
+        in_blocks = [(choose(files), read) for files, read in self.in_blocks]
         return Landing(choose(self.whole), in_blocks)
 
     def texts_and_status(self) -> tuple[DataFrame, DataFrame]:
@@ -59,26 +63,28 @@ class Landing(NamedTuple):
         status = landed.file_status(self.whole)
         if not self.in_blocks:
             return self.whole, status
-        parts = _union([standalone_parts(*pair) for pair in self.in_blocks])
+        parts = _union([standalone_parts(files, read(files)) for files, read in self.in_blocks])
         of_parts = landed.combine_parts(landed.file_status(parts))
         return _union([self.whole, parts]), _union([status, of_parts])
 
 
-def read_landing(spark: SparkSession, folder: str, route: str, uploads: bool = True) -> Landing:
-    """All CSV files of a route, with or without the API pulls that were uploaded in blocks."""
-    inputs, in_blocks = Inputs(spark, folder), []
+def read_landing(
+    spark: SparkSession, folder: str, route: str | None = None, uploads: bool = True
+) -> Landing:
+    """The CSV files of one route or both, with or without the pulls uploaded in blocks."""
+    inputs, in_blocks, routes = Inputs(spark, folder), [], [route] if route else [API, EXPORT]
     if _has_table(inputs, "landed_files"):
-        whole = read_landed_files(spark, folder)
+        whole = read_landed_files(spark, folder, route)
     else:
         limit = int(spark.conf.get(WHOLE_FILE_BYTES_SETTING, str(DEFAULT_WHOLE_FILE_BYTES)))
-        files = _plain_csv_files(inputs)
+        files = _plain_csv_files(inputs).where(F.col("route").isin(routes))
         whole = landed.whole_files(files.where(F.col("n_bytes") <= limit))
-        large = files.where((F.col("n_bytes") > limit) & (F.col("route") == route)).drop("body")
+        large = _large_plain_files(files.where(F.col("n_bytes") > limit))
         if not large.isEmpty():
-            in_blocks.append(_large_plain_files(large, f"{inputs.folder}/{route}", limit))
-    if uploads and route == API and _has_table(inputs, "bulk_files"):
-        in_blocks.append(_uploaded_files(inputs))
-    return Landing(whole.where(F.col("route") == route), in_blocks)
+            in_blocks.append((large, partial(_blocks_of_lines, inputs.folder, limit)))
+    if uploads and API in routes and _has_table(inputs, "bulk_files"):
+        in_blocks.append((_uploaded_files(inputs), partial(_uploaded_blocks, inputs)))
+    return Landing(whole, in_blocks)
 
 
 def read_landed_files(spark: SparkSession, folder: str, route: str | None = None) -> DataFrame:
@@ -107,41 +113,53 @@ def _table_or(read_plain: Callable[[Inputs], DataFrame], inputs: Inputs, name: s
     return spread(table, table.columns[0])
 
 
-def _uploaded_files(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
-    described = {
-        "file": F.col("file_id"),
-        "route": F.lit(API),
-        "origin": F.lit(landed.BULK),
-        "landed_at": F.col("pulled_at"),
-        "http_status": F.lit(None).cast("int"),
-    }
-    blocks = inputs.table("bulk_blocks").withColumnRenamed("file_id", "file")
-    return inputs.table("bulk_files").withColumns(described), spread(blocks, "file", "block_no")
+def _uploaded_files(inputs: Inputs) -> DataFrame:
+    return inputs.table("bulk_files").withColumns(
+        {
+            "file": F.col("file_id"),
+            "route": F.lit(API),
+            "origin": F.lit(landed.BULK),
+            "landed_at": F.col("pulled_at"),
+            "http_status": F.lit(None).cast("int"),
+        }
+    )
+
+
+def _uploaded_blocks(inputs: Inputs, files: DataFrame) -> DataFrame:
+    # This bound reaches the scan, which can then skip the blocks of files that were loaded before.
+    lowest_id = F.lit(files.agg(F.min("file_id")).first()[0])
+    blocks = inputs.table("bulk_blocks").where(F.col("file_id") >= lowest_id)
+    return spread(blocks.withColumnRenamed("file_id", "file"), "file", "block_no")
 
 
-def _large_plain_files(files: DataFrame, folder: str, limit: int) -> tuple[DataFrame, DataFrame]:
-    """The files beyond a size, and their text in blocks of lines; every CR stays where it is."""
-    lines = files.sparkSession.read.text(
+def _large_plain_files(files: DataFrame) -> DataFrame:
+    return files.drop("body").withColumns(
+        {
+            "file": F.col("source_uri"),
+            "origin": F.lit(landed.LANDED),
+            "n_blocks": F.lit(None).cast("int"),
+        }
+    )
+
+
+def _blocks_of_lines(folder: str, limit: int, files: DataFrame) -> DataFrame:
+    """The text of some files beyond a size, read in splits; every CR stays where it is."""
+    earliest = F.lit(files.agg(F.unix_micros(F.min("landed_at"))).first()[0]).cast("bigint")
+    scan = files.sparkSession.read.text(
         folder, lineSep="\n", pathGlobFilter="*.csv", recursiveFileLookup=True
     )
-    numbered = lines.where(F.col("_metadata.file_size") > limit).select(
+    is_recent = F.col("_metadata.file_modification_time") >= F.timestamp_micros(earliest)
+    lines = scan.where(is_recent & (F.col("_metadata.file_size") > limit)).select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("split_start"),
         row_in_partition().alias("line_no"),
         F.concat(F.make_valid_utf8("value"), F.lit("\n")).alias("line"),
     )
+    wanted = lookup_join(lines, files.select("file"), ["file"], "left_semi")
     # A split is longer in bytes than its task has blocks, so these numbers keep the file's order.
     block_no = F.col("split_start") + F.floor(F.col("line_no") / _LINES_PER_BLOCK)
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))
-    blocks = numbered.groupBy("file", block_no.alias("block_no")).agg(
-        F.array_join(in_order["line"], "").alias("body")
-    )
-    described = {
-        "file": F.col("source_uri"),
-        "origin": F.lit(landed.LANDED),
-        "n_blocks": F.lit(None).cast("int"),
-    }
-    return files.withColumns(described), materialize(blocks)
+    body = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"], "")
+    return materialize(wanted.groupBy("file", block_no.alias("block_no")).agg(body.alias("body")))
 
 
 def _plain_csv_files(inputs: Inputs) -> DataFrame:

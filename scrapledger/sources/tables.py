@@ -134,11 +134,15 @@ class Table:
     def superseded(self) -> list[str]:
         """The subfolders that no new reader needs; a restarted job still needs the last batch."""
         commit = self.last_commit()
-        needed = {part.partition("/")[0] for part in commit.parts.values()}
-        needed.update(list(commit.batches.values())[-1:])
-        names = map(re.compile(r"v(\d{8})-.*").match, folders.entry_names(self.spark, self.path))
-        finished = (match[0] for match in names if match and int(match[1]) <= commit.number)
-        return [f"{self.path}/{name}" for name in finished if name not in needed]
+        needed, unneeded = {*commit.parts.values(), *list(commit.batches.values())[-1:]}, []
+        partly_needed = {part.partition("/")[0] for part in needed} - needed
+        for name in folders.entry_names(self.spark, self.path):
+            if name in partly_needed:
+                buckets = folders.entry_names(self.spark, f"{self.path}/{name}")
+                unneeded += [f"{name}/{bucket}" for bucket in buckets if "=" in bucket]
+            elif (match := re.match(r"v(\d{8})-", name)) and int(match[1]) <= commit.number:
+                unneeded.append(name)
+        return [f"{self.path}/{part}" for part in unneeded if part not in needed]
 
     def _commit_path(self, number: int) -> str:
         return f"{self.path}/commits/{number:08d}.json"

@@ -4,7 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from scrapledger.cli import main
-from scrapledger.datasets import API, DETAIL, EXPORT, TOTALS
+from scrapledger.datasets import API, DETAIL, TOTALS
 from scrapledger.sources import landing
 from scrapledger.streaming.alerts import AlertStream
 from tests.builders import (

@@ -82,7 +82,8 @@ def test_a_batch_reads_and_writes_only_the_buckets_of_its_groups(spark, tmp_path
     assert len(before) == 4
     assert len(table.read_groups(rows(("g1", 0))).inputFiles()) == 1
     table.replace_groups(rows(("g1", 99)), batch=1)
-    assert len(before - set(table.read().inputFiles())) == 1
+    (rewritten,), (superseded,) = before - set(table.read().inputFiles()), table.superseded()
+    assert superseded in rewritten
     assert table.read().count() == 40
 
 
