@@ -96,7 +96,7 @@ def assess_quality(
     language_bands: Mapping[str, Band] = LANGUAGE_BANDS,
     script_bands: Mapping[str, Band] = SCRIPT_BANDS,
 ) -> DataFrame:
-    """Add the measures of every whole ``text``, then ``base_failed``, ``rejected_for`` and ``kept``.
+    """Add the measures of each whole ``text``, ``base_failed``, ``rejected_for`` and ``kept``.
 
     ``ranks_path`` is a byte-level BPE in tiktoken's format, and gives ``chars_per_token``.
     ``pieces_path`` is a SentencePiece model with byte fallback, and gives ``byte_fallback_share``

@@ -15,25 +15,50 @@ from tests.llm.corpus import documents, prose, texts_in, with_clashing_columns,
 
 # Made up for the test: one remark in several languages, each with the script that it is in.
 REMARKS = {
-    "en": ("latin", "Old cars are taken apart in yards outside the town, where workers drain the "
-           "fluids, remove the batteries and sort whatever can be sold again. The rest is shredded, "
-           "and magnets pull the steel from a stream of plastic, glass and cloth."),
-    "de": ("latin", "Alte Autos werden vor der Stadt zerlegt. Dort lassen Arbeiter die Flüssigkeiten "
-           "ab, bauen die Batterien aus und sortieren, was sich noch verkaufen lässt. Der Rest wird "
-           "zerkleinert, und Magnete ziehen den Stahl aus einem Strom von Kunststoff und Glas."),
-    "ru": ("cyrillic", "Старые машины разбирают за городом, где рабочие сливают жидкости, снимают "
-           "аккумуляторы и отбирают всё, что ещё можно продать. Остальное измельчают, а магниты "
-           "вытягивают сталь из потока пластика, стекла и ткани."),
-    "el": ("greek", "Τα παλιά αυτοκίνητα διαλύονται έξω από την πόλη, όπου οι εργάτες αδειάζουν τα "
-           "υγρά, βγάζουν τις μπαταρίες και ξεχωρίζουν ό,τι μπορεί να πουληθεί ξανά."),
-    "ar": ("arabic", "تفكك السيارات القديمة خارج المدينة حيث يفرغ العمال السوائل وينزعون البطاريات "
-           "ويفرزون كل ما يمكن بيعه مرة أخرى ثم يقطع الباقي وتسحب المغانط الحديد منه."),
-    "ko": ("hangul", "낡은 자동차는 도시 외곽에서 분해된다. 작업자들은 액체를 빼내고 배터리를 떼어 낸 뒤 "
-           "다시 팔 수 있는 부품을 골라낸다. 나머지는 잘게 부수고 자석으로 강철을 분리한다."),
-    "zh": ("cjk", "旧车 在城外 被拆解， 工人 排空 液体， 取出 电池， 并挑出 还能 出售的 零件。 "
-           "其余部分 被粉碎， 磁铁 从塑料 和玻璃中 吸出 钢材。"),
-    "hi": ("other", "पुरानी गाड़ियाँ शहर के बाहर खोली जाती हैं, जहाँ मज़दूर तेल निकालते हैं, "
-           "बैटरी हटाते हैं और बिकने लायक पुर्ज़े छाँटते हैं।"),
+    "en": (
+        "latin",
+        "Old cars are taken apart in yards outside the town, where workers drain the fluids, "
+        "remove the batteries and sort whatever can be sold again. The rest is shredded, and "
+        "magnets pull the steel from a stream of plastic, glass and cloth.",
+    ),
+    "de": (
+        "latin",
+        "Alte Autos werden vor der Stadt zerlegt. Dort lassen Arbeiter die Flüssigkeiten ab, "
+        "bauen die Batterien aus und sortieren, was sich noch verkaufen lässt. Der Rest wird "
+        "zerkleinert, und Magnete ziehen den Stahl aus einem Strom von Kunststoff und Glas.",
+    ),
+    "ru": (
+        "cyrillic",
+        "Старые машины разбирают за городом, где рабочие сливают жидкости, снимают аккумуляторы "
+        "и отбирают всё, что ещё можно продать. Остальное измельчают, а магниты вытягивают "
+        "сталь из потока пластика, стекла и ткани.",
+    ),
+    "el": (
+        "greek",
+        "Τα παλιά αυτοκίνητα διαλύονται έξω από την πόλη, όπου οι εργάτες αδειάζουν τα υγρά, "
+        "βγάζουν τις μπαταρίες και ξεχωρίζουν ό,τι μπορεί να πουληθεί ξανά.",
+    ),
+    "ar": (
+        "arabic",
+        "تفكك السيارات القديمة خارج المدينة حيث يفرغ العمال السوائل وينزعون البطاريات ويفرزون "
+        "كل ما يمكن بيعه مرة أخرى ثم يقطع الباقي وتسحب المغانط الحديد منه.",
+    ),
+    "ko": (
+        "hangul",
+        "낡은 자동차는 도시 외곽에서 분해된다. 작업자들은 액체를 빼내고 배터리를 떼어 "
+        "낸 뒤 다시 팔 수 있는 부품을 골라낸다. 나머지는 잘게 부수고 자석으로 강철을 "
+        "분리한다.",
+    ),
+    "zh": (
+        "cjk",
+        "旧车 在城外 被拆解， 工人 排空 液体， 取出 电池， 并挑出 还能 出售的 零件。 "
+        "其余部分 被粉碎， 磁铁 从塑料 和玻璃中 吸出 钢材。",
+    ),
+    "hi": (
+        "other",
+        "पुरानी गाड़ियाँ शहर के बाहर खोली जाती हैं, जहाँ मज़दूर तेल निकालते हैं, बैटरी हटाते "
+        "हैं और बिकने लायक पुर्ज़े छाँटते हैं।",
+    ),
 }
 
 
@@ -88,8 +113,7 @@ def test_each_measure_rejects_its_kind_of_junk(spark):
     words = f"{REMARKS['en'][1]} {REMARKS['de'][1]}".split()
     junk = [
         ("chars_per_token", " ".join(f"{n * 2654435761 % 2**32:x}q;z" for n in range(200))),
-        ("byte_fallback_share", " ".join(f"{w} \U0001f697" if n % 3 == 0 else w
-                                         for n, w in enumerate(words))),
+        ("byte_fallback_share", " ".join(w + "🚗" * (n % 3 == 0) for n, w in enumerate(words))),
         ("token_entropy", " | ".join(words)),
         ("base_rules", " ".join(words * 2)),
     ]

@@ -44,7 +44,7 @@ def test_the_files_of_a_shard_hold_it_in_order_and_shards_are_even(spark, tmp_pa
     texts = [prose(seed, seed % 50) for seed in range(600)]
     write_shards(documents(spark, texts).orderBy("text"), str(tmp_path / "out"), n_shards=4)
     shards = [
-        [row for file in sorted(folder.glob("*.parquet")) for row in pq.read_table(file).to_pylist()]
+        pq.read_table(sorted(folder.glob("*.parquet"))).to_pylist()
         for folder in sorted((tmp_path / "out").glob("shard=*"))
     ]
     assert [row["text"] for rows in shards for row in rows] == texts

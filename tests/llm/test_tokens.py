@@ -29,7 +29,8 @@ from tests.llm.corpus import (
 )
 
 FRAGMENTS = [*" \n\t\r,.'asZ9é 　́Σ", "  ", "'ll", "the", "<|endoftext|>"]
-TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2)).map("".join), max_size=4)
+TEXT = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2)).map("".join)
+TEXTS = st.lists(TEXT, max_size=4)
 
 
 def definition(name):
@@ -51,7 +52,8 @@ def test_encoding_by_word_equals_encoding_whole_texts(name):
 
 
 def test_counting_merges_equals_encoding():
-    count, tokenizer = TokenCounter(definition(BYTE_BPE)), Tokenizer.from_buffer(definition(BYTE_BPE))
+    count = TokenCounter(definition(BYTE_BPE))
+    tokenizer = Tokenizer.from_buffer(definition(BYTE_BPE))
 
     @given(TEXTS)
     @settings(max_examples=300, deadline=None, database=None)
