@@ -54,11 +54,12 @@ def long_array(values: Iterable[int]) -> Column:
 def attach(rows: DataFrame, found: DataFrame, on: Mapping[str, Column]) -> DataFrame:
     """Add the other columns of ``found``, whose key columns equal the expressions in ``on``.
 
-    Rows without a match get nulls, and the order of the existing columns is kept.
+    Rows without a match get nulls, and the order of the existing columns is kept. ``found`` grows
+    with the rows, so it is never broadcast, however small its compressed size makes it look.
     """
     name = spare_name(rows, "found")
     matches = [value == F.col(name)[key] for key, value in on.items()]
-    joined = rows.join(found.select(F.struct("*").alias(name)), matches, "left")
+    joined = rows.join(found.select(F.struct("*").alias(name)).hint("merge"), matches, "left")
     added = {column: F.col(name)[column] for column in found.columns if column not in on}
     return joined.withColumns(added).drop(name)
 

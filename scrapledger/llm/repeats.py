@@ -144,8 +144,8 @@ def _shared_segments(runs: DataFrame, window: int, anchor_length: int, max_group
         (n_salts > 1).alias("is_crowded"),
     )
     wanted = segments.join(shared, "anchor").groupBy(*_RUN)
-    requests = runs.join(wanted.agg(F.collect_set(request).alias("requests")), list(_RUN))
-    return map_batches(requests, _cut_segments, _CUT)
+    requests = wanted.agg(F.collect_set(request).alias("requests")).hint("merge")
+    return map_batches(runs.join(requests, list(_RUN)), _cut_segments, _CUT)
 
 
 def _list_segments(runs: pa.RecordBatch, window: int, anchor_length: int) -> Iterator[list]:
