@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from scrapledger.llm.arrays import bounds_of, changes
+from scrapledger.llm.arrays import bounds_of, changes, ranges
 
 # A byte and its suffix's type take nine bits, so seven of them fit into one sort key.
 _KEY_SYMBOLS = 7
@@ -18,8 +18,7 @@ def suffix_array(data: np.ndarray) -> np.ndarray:
     """
     if not len(data):
         return np.empty(0, np.int64)
-    is_smaller = _smaller_than_successor(data)
-    return _induce_larger(data, is_smaller, _sort_smaller(data, is_smaller))
+    return _induce_larger(data, _sort_smaller(data, _smaller_than_successor(data)))
 
 
 def common_prefixes(data: np.ndarray, order: np.ndarray) -> np.ndarray:
@@ -97,33 +96,33 @@ class _Ranking:
         self.refine(self.ranks[self.tied] * len(self.ranks) + values)
 
 
-def _induce_larger(data: np.ndarray, is_smaller: np.ndarray, smaller: np.ndarray) -> np.ndarray:
+def _induce_larger(data: np.ndarray, smaller: np.ndarray) -> np.ndarray:
     """Stage two: scan the buckets of first bytes, placing each larger suffix after its successor.
 
-    A bucket holds its larger suffixes first. They arrive in order, from earlier buckets or from
-    the scanned part of their own, so all that has arrived can be scanned at once.
+    A bucket holds its larger suffixes first. Those that end a run of its byte arrive in order from
+    earlier buckets. Those further inside the runs follow in the same order, layer by layer.
     """
     buckets = bounds_of(np.bincount(data, minlength=256))
     sorted_bounds = bounds_of(np.bincount(data[smaller], minlength=256))
+    run_starts = np.maximum.accumulate(np.arange(len(data)) * changes(data))
+    follows_greater_byte = np.append(False, data[:-1] > data[1:])
     order, free = np.empty(len(data), np.int64), buckets[:-1].copy()
-    follows_larger = np.append(False, ~is_smaller)
 
-    def place_predecessors(scanned: np.ndarray) -> None:
-        larger = scanned[follows_larger[scanned]] - 1
-        first_bytes = data[larger]
+    def send_to_buckets(suffixes: np.ndarray) -> None:
+        first_bytes = data[suffixes]
         counts = np.bincount(first_bytes, minlength=256)
-        places = np.repeat(free - bounds_of(counts)[:-1], counts) + np.arange(len(larger))
-        order[places] = larger[np.argsort(first_bytes, kind="stable")]
+        order[ranges(free, counts)] = suffixes[np.argsort(first_bytes, kind="stable")]
         free[:] += counts
 
-    place_predecessors(np.array([len(data)]))
+    send_to_buckets(np.array([len(data) - 1]))
     for byte in np.flatnonzero(np.diff(buckets)).tolist():
-        scanned = buckets[byte]
-        while scanned < (arrived := free[byte]):
-            place_predecessors(order[scanned:arrived])
-            scanned = arrived
-        order[scanned : buckets[byte + 1]] = smaller[sorted_bounds[byte] : sorted_bounds[byte + 1]]
-        place_predecessors(order[scanned : buckets[byte + 1]])
+        run_ends = order[buckets[byte] : free[byte]]
+        run_sizes = run_ends - run_starts[run_ends] + 1
+        layers = ranges(0, run_sizes)
+        larger = (np.repeat(run_ends, run_sizes) - layers)[np.argsort(layers, kind="stable")]
+        bucket = np.append(larger, smaller[sorted_bounds[byte] : sorted_bounds[byte + 1]])
+        order[buckets[byte] : buckets[byte + 1]] = bucket
+        send_to_buckets(bucket[follows_greater_byte[bucket]] - 1)
     return order
 
 
