@@ -29,9 +29,11 @@ Configuration = tuple[int, ...]
 # Weights must be able to offset the penalty of a nearly empty sequence, hence the wide exponents.
 _REAL = np.longdouble
 _MAX_EXPONENT = 0.3 * float(np.log(np.finfo(_REAL).max))
-_PADDING_PENALTY = 1.5
-# Rounding is harsher on padding than the program, which converges faster with a mild penalty.
-_ROUNDING_SHARPNESS = 3
+# The penalty for a token of padding in the program, and how many times harsher the rounding is.
+# Insisting on exact fills is best where short pieces abound, and squanders them where they do not.
+_PENALTIES = ((1.5, 3), (1.5, 1), (0.3, 1))
+# No milder penalty is tried once a plan is within this share of holding no padding.
+_GOOD_ENOUGH = 1e-4
 _FIRST_ROUNDS, _LATER_ROUNDS = 24, 2
 # Each pass of the rounding completes the longest pieces that hold this share of the tokens left.
 _SHARE_PER_PASS = 0.15
@@ -45,11 +47,20 @@ def plan_sequences(histogram: Mapping[int, int], capacity: int) -> dict[Configur
         raise ValueError(f"lengths must be between 1 and {capacity}")
     demand = np.zeros(capacity + 1, np.int64)
     demand[list(histogram)] = list(histogram.values())
+    fewest, plans = -(-int(_tokens(demand).sum()) // capacity), []
+    for penalty, sharpness in _PENALTIES:
+        plans.append(_rounded(ConfigurationProgram(capacity, penalty, sharpness), demand.copy()))
+        if plans[-1].total() <= fewest * (1 + _GOOD_ENOUGH):
+            break
+    return dict(min(plans, key=Counter.total))
+
+
+def _rounded(program: ConfigurationProgram, demand: np.ndarray) -> Counter[Configuration]:
+    """Whole sequences for all of ``demand``, which is used up."""
     plan, random = Counter(), np.random.default_rng(0)
+    capacity, n_rounds = program.capacity, _FIRST_ROUNDS
     if demand[capacity]:
         plan[(capacity,)], demand[capacity] = int(demand[capacity]), 0
-
-    program, n_rounds = ConfigurationProgram(capacity), _FIRST_ROUNDS
     while _tokens(demand).sum() > _BEST_FIT_SEQUENCES * capacity:
         program.solve(demand, n_rounds)
         for first, wanted in _longest_pieces(demand):
@@ -61,15 +72,15 @@ def plan_sequences(histogram: Mapping[int, int], capacity: int) -> dict[Configur
                 np.subtract.at(demand, list(configuration), copies)
         n_rounds = _LATER_ROUNDS
     plan.update(best_fit(dict(enumerate(demand.tolist())), capacity))
-    return dict(plan)
+    return plan
 
 
 class ConfigurationProgram:
     """The fractional solution, held as one weight for each length."""
 
-    def __init__(self, capacity: int):
-        self.capacity = capacity
-        rate = min(_PADDING_PENALTY, _MAX_EXPONENT / capacity)
+    def __init__(self, capacity: int, penalty: float, sharpness: int):
+        self.capacity, self._sharpness = capacity, sharpness
+        rate = min(penalty, _MAX_EXPONENT / capacity)
         self._padding = np.exp(-rate * np.arange(capacity + 1, dtype=_REAL))
         self._weight_per_piece = None
 
@@ -86,7 +97,7 @@ class ConfigurationProgram:
             shortfall /= np.median(shortfall)
             self._weight_per_piece[wanted] *= np.sqrt(shortfall)
         self._price(demand)
-        sharper = self._padding**_ROUNDING_SHARPNESS
+        sharper = self._padding**self._sharpness
         self._completions = np.convolve(self._exact_fills, sharper)[: self.capacity + 1]
 
     def draw(self, first: int, available: np.ndarray, random: np.random.Generator) -> Configuration:

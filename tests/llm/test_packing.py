@@ -63,11 +63,12 @@ def test_the_program_finds_the_optimum_where_best_fit_is_at_its_worst(scale):
     assert count_sequences(plan_sequences(histogram, 100), histogram, 100) <= 9.01 * scale + 1
 
 
-def test_lengths_like_those_of_documents_leave_almost_no_padding():
-    lengths = np.random.default_rng(1).lognormal(6.5, 1, 30_000).astype(int) % 2048 + 1
+@pytest.mark.parametrize("n_pieces", [200, 30_000])
+def test_lengths_like_those_of_documents_leave_almost_no_padding(n_pieces):
+    lengths = np.random.default_rng(1).lognormal(6.5, 1, n_pieces).astype(int) % 2048 + 1
     histogram = Counter(lengths.tolist())
     n_sequences = count_sequences(plan_sequences(histogram, 2048), histogram, 2048)
-    assert n_sequences <= 1.0003 * lengths.sum() / 2048
+    assert n_sequences <= 1.0001 * lengths.sum() / 2048 + 2
 
 
 def test_sequence_packing(spark, corpus):
