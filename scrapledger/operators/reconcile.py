@@ -21,7 +21,7 @@ from scrapledger.functions.times import parse_update_stamp
 from scrapledger.operators.frames import stack
 from scrapledger.operators.joins import add_lookups, balanced_full_join, lookup_join
 from scrapledger.operators.silver import label_lookups, silver_columns, typed_observations
-from scrapledger.session import materialize
+from scrapledger.session import materialize, stored
 
 # The ways in which a matched pair can differ: in each measure's text, or as numbers.
 ASPECTS = ("value", "flag", "conf", "numeric")
@@ -34,6 +34,9 @@ DIFF_COUNTS = (
 )
 KEY_COUNTS = ("export_rows", "api_rows", "export_repeats", "api_repeats")
 
+# The key of a row of count_statements().
+_KEY = ("high", "low", "time_period", "is_complete")
+
 
 def keyed_align(export: DataFrame, api: DataFrame, key: Sequence[str]) -> DataFrame:
     """Both loads side by side: one row per matching pair and one per unmatched row."""
@@ -57,63 +60,94 @@ def keyed_align(export: DataFrame, api: DataFrame, key: Sequence[str]) -> DataFr
     return joined.select(*key, presence.alias("presence"), *cells)
 
 
-def count_statements(export: DataFrame, api: DataFrame, key: Sequence[str]) -> DataFrame:
+def count_statements(
+    export: DataFrame, api: DataFrame, key: Sequence[str], by: Sequence[str] = ()
+) -> DataFrame:
     """Each distinct key and measures, with how often each side states it: ``n_export``, ``n_api``.
 
-    This is the only scan of the loads; every count below can be had from its stored result.
+    Once stored, this gives every count below without a further scan of the loads. It holds numbers
+    instead of text, so its rows are small, alike for all datasets, and aggregated without sorting.
+    A key is its period and a 128-bit fingerprint of the rest. An aspect is a 64-bit fingerprint,
+    since it is only ever compared within one key.
     """
-    sides = {"export": export, "api": api}
+    sides, series = {"export": export, "api": api}, [name for name in key if name != "time_period"]
     rows = stack({name: side.select(*key, *MEASURES) for name, side in sides.items()}, "side")
-    counts = [F.count_if(F.col("side") == name).alias(f"n_{name}") for name in sides]
-    return materialize(rows.groupBy(*key, *MEASURES).agg(*counts))
+    counted = (
+        rows.withColumns({"high": fingerprint(series, 1), "low": fingerprint(series, 2)})
+        .withColumn("is_complete", reduce(and_, [F.col(name).isNotNull() for name in key]))
+        .groupBy(*by, *_KEY, *MEASURES)
+        .agg(*[F.count_if(F.col("side") == name).alias(f"n_{name}") for name in sides])
+        .withColumn("number", number_of(F.col("obs_value")))
+    )
+    compared = [*MEASURES, "number"]
+    aspects = {aspect: fingerprint([name]) for aspect, name in zip(ASPECTS, compared, strict=True)}
+    counted = counted.withColumns(aspects).drop(*compared)
+    # A statement that neither side makes gives even two empty loads their counts, all zero.
+    unstated = export.sparkSession.sql("SELECT 0 AS n_export, 0 AS n_api")
+    return counted if by else counted.unionByName(unstated, allowMissingColumns=True)
 
 
 def diff_counts(
     export: DataFrame, api: DataFrame, key: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:
-    """Count unmatched rows and differing pairs, overall or ``by`` key columns.
+    """Count unmatched rows and differing pairs, overall or ``by`` key columns but the period.
 
     ``total_diff`` adds the unmatched rows and all four differences, so a changed number counts
     both as text and as a number.
     """
-    return _differences(count_statements(export, api, key), key, by)
+    return differences(stored(count_statements(export, api, key, by), "statements"), by)
 
 
-def negative_control(export: DataFrame, api: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The same comparison against an API load that is a year off, which must find differences.
+def differences(statements: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The :func:`diff_counts` of stored statements. Pairs are counted without being built.
 
-    Unmatched edge years alone make it fire; the single counts show which measures moved.
+    One aggregate settles nearly every key. Only those stated in three or more ways are grouped
+    again, by the value of each aspect.
     """
-    counts = _differences(_with_api_shifted(count_statements(export, api, key)), key)
-    return counts.withColumn("fired", F.col("total_diff") > 0)
+    key = [*by, *_KEY]
+    tallies = materialize(_tally_keys(statements, key, by))
+    open_keys = tallies.where(F.col("open_key").isNotNull()).select("open_key.*")
+    agreeing = _tally_agreeing_pairs(lookup_join(statements, open_keys, key, "left_semi"), key, by)
 
+    parts = tallies.drop("open_key").unionByName(agreeing, allowMissingColumns=True)
+    sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in parts.drop(*by).columns]
+    diffs = {f"{name}_diff": F.col("n_matched") - F.col(f"same_{name}") for name in ASPECTS}
+    total = reduce(add, diffs.values(), F.col("only_export") + F.col("only_api"))
+    counts = parts.groupBy(*by).agg(*sums).withColumns({**diffs, "total_diff": total})
+    return counts.select(*by, *DIFF_COUNTS)
 
-def shift_periods(bronze: DataFrame, years: int = 1) -> DataFrame:
-    """Move every four-digit period on by some years; rows with other periods are left out."""
-    period = F.col("time_period")
-    shifted = (period.try_cast("bigint") + years).cast("string")
-    return bronze.where(is_year(period)).withColumn("time_period", shifted)
 
+def shift_periods(statements: DataFrame) -> DataFrame:
+    """Move the API side's years on by one; its rows with other periods are left out."""
+    in_api, period = F.col("n_api") > 0, F.col("time_period")
+    export = statements.where((F.col("n_export") > 0) | ~in_api).withColumn("n_api", F.lit(0))
+    shifted = {"time_period": (period.try_cast("bigint") + 1).cast("string"), "n_export": F.lit(0)}
+    return export.unionByName(statements.where(in_api & is_year(period)).withColumns(shifted))
 
-def keys_stage(statements: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Each side's rows, and those beyond its distinct keys; it passes if there are none."""
-    sides = ("export", "api")
-    per_key = statements.groupBy(*key).agg(*[F.sum(f"n_{side}").alias(side) for side in sides])
-    n_rows = [F.coalesce(F.sum(side), F.lit(0)) for side in sides]
-    n_repeats = [n - F.count_if(F.col(side) > 0) for n, side in zip(n_rows, sides, strict=True)]
-    counts = per_key.agg(*n_rows, *n_repeats).toDF(*KEY_COUNTS)
-    return _stage("keys", counts, F.col("export_repeats") + F.col("api_repeats") == 0)
+
+def negative_control(statements: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The same comparison against an API load that is a year off, which must find differences.
+
+    Unmatched edge years alone make it fire; the single counts show which measures moved.
+    """
+    return differences(shift_periods(statements), by).withColumn("fired", F.col("total_diff") > 0)
 
 
-def real_stage(statements: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The counts of :func:`diff_counts`; it passes if nothing differs."""
-    return _stage("real", _differences(statements, key), F.col("total_diff") == 0)
+def keys_stage(statements: DataFrame) -> DataFrame:
+    """Per ``dataset``, each side's rows and those beyond its distinct keys, which fail it."""
+    sides = ("export", "api")
+    per_key = statements.groupBy("dataset", *_KEY).agg(*[F.sum(f"n_{s}").alias(s) for s in sides])
+    n_repeats = [F.sum(side) - F.count_if(F.col(side) > 0) for side in sides]
+    counts = per_key.groupBy("dataset", F.lit("keys")).agg(*map(F.sum, sides), *n_repeats)
+    is_unique = F.col("export_repeats") + F.col("api_repeats") == 0
+    return _by_measure(counts.toDF("dataset", "stage", *KEY_COUNTS), is_unique)
 
 
-def control_stage(statements: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The counts of :func:`negative_control`; it passes if something differs."""
-    counts = _differences(_with_api_shifted(statements), key)
-    return _stage("control", counts, F.col("total_diff") > 0)
+def comparison_stages(statements: DataFrame) -> DataFrame:
+    """Per ``dataset``, the real differences, which fail it, and the control's, which pass it."""
+    both = stack({"real": statements, "control": shift_periods(statements)}, "stage")
+    is_expected = (F.col("total_diff") == 0) == (F.col("stage") == "real")
+    return _by_measure(differences(both, ["dataset", "stage"]), is_expected)
 
 
 def verdict(stages: DataFrame) -> DataFrame:
@@ -172,43 +206,16 @@ def vintage_check(export: DataFrame, api: DataFrame) -> DataFrame:
     )
 
 
-def _stage(name: str, counts: DataFrame, passed: Column) -> DataFrame:
+def _by_measure(counts: DataFrame, passed: Column) -> DataFrame:
     judged = counts.withColumn("stage_passed", passed)
-    measures = judged.unpivot("stage_passed", counts.columns, "measure", "n")
-    return measures.select(F.lit(name).alias("stage"), "measure", "n", "stage_passed")
-
-
-def _with_api_shifted(statements: DataFrame) -> DataFrame:
-    export = statements.where(F.col("n_export") > 0).withColumn("n_api", F.lit(0))
-    api = statements.where(F.col("n_api") > 0).withColumn("n_export", F.lit(0))
-    return export.unionByName(shift_periods(api))
-
-
-def _differences(statements: DataFrame, key: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """``DIFF_COUNTS``. Pairs are counted without being built, and nothing is sorted.
-
-    One aggregate settles nearly every key. Only those stated in three or more ways are grouped
-    again, by the value of each aspect.
-    """
-    values = [*map(F.col, MEASURES), number_of(F.col("obs_value"))]
-    statements = statements.withColumns(dict(zip(ASPECTS, values, strict=True)))
-    tallies = materialize(_tally_keys(statements, key, by))
-    open_keys = tallies.where(F.col("open_key").isNotNull()).select("open_key.*")
-    agreeing = _tally_agreeing_pairs(lookup_join(statements, open_keys, key, "left_semi"), key, by)
-
-    parts = tallies.drop("open_key").unionByName(agreeing, allowMissingColumns=True)
-    sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in parts.drop(*by).columns]
-    diffs = {f"{name}_diff": F.col("n_matched") - F.col(f"same_{name}") for name in ASPECTS}
-    total = reduce(add, diffs.values(), F.col("only_export") + F.col("only_api"))
-    counts = parts.groupBy(*by).agg(*sums).withColumns({**diffs, "total_diff": total})
-    return counts.select(*by, *DIFF_COUNTS)
+    measures = judged.unpivot(["dataset", "stage", "stage_passed"], None, "measure", "n")
+    return measures.select("dataset", "stage", "measure", "n", "stage_passed")
 
 
 def _tally_keys(statements: DataFrame, key: Sequence[str], by: Sequence[str]) -> DataFrame:
     """Sum up all keys; one that is matched and has over two statements keeps an ``open_key`` row.
 
-    Two statements agree in an aspect if its 64-bit fingerprints cancel out. Unlike text, those
-    have a fixed width, which a hash aggregate needs.
+    Two statements agree in an aspect if its fingerprints cancel out.
     """
     n_export, n_api = F.col("n_export"), F.col("n_api")
     per_key = statements.groupBy(*key).agg(
@@ -216,10 +223,9 @@ def _tally_keys(statements: DataFrame, key: Sequence[str], by: Sequence[str]) ->
         F.sum(n_export * n_api).alias("n_identical"),
         F.sum(n_export).alias("n_export"),
         F.sum(n_api).alias("n_api"),
-        *[(F.bit_xor(fingerprint([name])) == 0).alias(f"{name}_agrees") for name in ASPECTS],
+        *[(F.bit_xor(name) == 0).alias(f"{name}_agrees") for name in ASPECTS],
     )
-    is_complete = reduce(and_, [F.col(name).isNotNull() for name in key])
-    pairs = F.when(is_complete, n_export * n_api).otherwise(0)
+    pairs = F.when(F.col("is_complete"), n_export * n_api).otherwise(0)
     is_open = (pairs > 0) & (F.col("n_statements") > 2)
 
     def n_same(aspect: str) -> Column:

@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
-from functools import partial
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from scrapledger.datasets import API, DATASETS, EXPORT, Dataset
 from scrapledger.operators import reconcile
 from scrapledger.operators.frames import stack
 from scrapledger.plans import gates
-from scrapledger.session import materialize, run_together
+from scrapledger.session import materialize, stored
 from scrapledger.sources.warehouse import Warehouse
 
 
@@ -23,9 +22,10 @@ class Loads(NamedTuple):
     api: DataFrame
 
 
-def compare_each(loads: Mapping[Dataset, Loads], compare: Callable[..., DataFrame]) -> DataFrame:
-    """Run ``compare(export, api, key)`` for all datasets at once, led by a ``dataset`` column."""
-    return _stacked(_for_each(loads, lambda dataset: compare(*loads[dataset], dataset.key)))
+def store_statements(loads: Mapping[Dataset, Loads], by: Sequence[str] = ()) -> DataFrame:
+    """Scan each table once, and store what the loads of every ``dataset`` state."""
+    counted = {each.name: reconcile.count_statements(*loads[each], each.key, by) for each in loads}
+    return stored(stack(counted, "dataset"), "statements")
 
 
 def stage_report(loads: Mapping[Dataset, Loads], stop_at_repeats: bool = False) -> DataFrame:
@@ -34,19 +34,13 @@ def stage_report(loads: Mapping[Dataset, Loads], stop_at_repeats: bool = False)
     Repeated keys are reported before any cell is compared. With ``stop_at_repeats`` the report
     then ends there.
     """
-    counted = _for_each(loads, lambda each: reconcile.count_statements(*loads[each], each.key))
-
-    def run(stage: Callable[..., DataFrame]) -> DataFrame:
-        return _stacked(_for_each(loads, lambda dataset: stage(counted[dataset], dataset.key)))
-
-    keys = materialize(run(reconcile.keys_stage))
+    statements = store_statements(loads)
+    keys = materialize(reconcile.keys_stage(statements))
     repeats = keys.where("measure like '%repeats' and n > 0").collect()
     gates.report([f"{row.dataset}: {row.n} {row.measure}" for row in sorted(repeats)], strict=False)
     if repeats and stop_at_repeats:
         return keys
-    stages = [partial(run, reconcile.real_stage), partial(run, reconcile.control_stage)]
-    real, control = run_together(_session(loads), stages)
-    return materialize(keys.union(real).union(control))
+    return materialize(keys.union(reconcile.comparison_stages(statements))).coalesce(1)
 
 
 def reconcile_loads(loads: Mapping[Dataset, Loads], strict: bool = False) -> DataFrame:
@@ -66,7 +60,7 @@ def reconcile_warehouse(warehouse: Warehouse, strict: bool = False) -> DataFrame
         dataset: Loads(tables[EXPORT, dataset].read(), tables[API, dataset].read())
         for dataset in DATASETS
     }
-    return warehouse.audit("reconciliation").replace(stage_report(loads, strict).coalesce(1))
+    return warehouse.audit("reconciliation").replace(stage_report(loads, strict))
 
 
 def failure_reasons(verdicts: DataFrame) -> list[str]:
@@ -81,18 +75,3 @@ def failure_reasons(verdicts: DataFrame) -> list[str]:
         }
         reasons += [f"{row.dataset}: {fault}" for fault, applies in faults.items() if applies]
     return reasons
-
-
-def _for_each(
-    loads: Mapping[Dataset, Loads], build: Callable[[Dataset], DataFrame]
-) -> dict[Dataset, DataFrame]:
-    results = run_together(_session(loads), [partial(build, dataset) for dataset in loads])
-    return dict(zip(loads, results, strict=True))
-
-
-def _stacked(results: Mapping[Dataset, DataFrame]) -> DataFrame:
-    return stack({dataset.name: rows for dataset, rows in results.items()}, "dataset")
-
-
-def _session(loads: Mapping[Dataset, Loads]) -> SparkSession:
-    return next(iter(loads.values())).api.sparkSession

@@ -36,19 +36,19 @@ def warehouse_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def diff_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per dataset, the unmatched rows and the cells that differ between the two loads."""
-    return job.compare_each(_loads(spark, data_dir), reconcile.diff_counts)
+    return reconcile.differences(job.store_statements(_loads(spark, data_dir)), ["dataset"])
 
 
 def negative_control(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same counts with the automatic load a year off, to prove that they can be non-zero."""
-    return job.compare_each(_loads(spark, data_dir), reconcile.negative_control)
+    return reconcile.negative_control(job.store_statements(_loads(spark, data_dir)), ["dataset"])
 
 
 def reconcile_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """The differences per area, so that only the affected areas need a new pull."""
-    counts = job.compare_each(_loads(spark, data_dir), partial(reconcile.diff_counts, by=["geo"]))
-    is_identical = (F.col("total_diff") == 0).alias("is_identical")
-    return counts.select("dataset", "geo", *reconcile.DIFF_COUNTS, is_identical)
+    statements = job.store_statements(_loads(spark, data_dir), by=["geo"])
+    counts = reconcile.differences(statements, ["dataset", "geo"])
+    return counts.withColumn("is_identical", F.col("total_diff") == 0)
 
 
 def keyed_align(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -77,6 +77,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """Write ``rows`` to the shared folder as Parquet, and read them back.
+
+    Unlike :func:`materialize` this gives later steps a columnar scan of known size. Adaptive
+    execution can split the hot keys of a join with it, which it cannot do next to an aggregate.
+    """
+    path = work_folder(rows.sparkSession, purpose)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` within a block; lost partitions are computed again, and no file remains."""
