@@ -7,6 +7,9 @@ of *links* at or above the threshold, is enlarged to hold every link that is fou
 
 When a round finds no new link, recall is audited against brute force for a set of probes. If it
 is too low, new trees and longer lists are brought in and the descent goes on.
+
+A group of near copies so large that the probes notice it would need lists as long as itself. Its
+links are counted beforehand by :mod:`dense_groups`, and its core stays out of the graph.
 """
 
 from __future__ import annotations
@@ -24,8 +27,15 @@ from pyspark.sql import functions as F
 from scrapledger.llm.arrays import numpy_columns
 from scrapledger.llm.blocks import in_tiles, oversized_groups, with_block_counts
 from scrapledger.llm.components import connected_components
+from scrapledger.llm.dense_groups import find_centres, split_off_cores
 from scrapledger.llm.frames import map_batches, map_groups, stored
-from scrapledger.llm.vectors import by_space, exact_link_counts, is_usable, unit_vectors
+from scrapledger.llm.vectors import (
+    by_space,
+    draw_probes,
+    exact_link_counts,
+    is_usable,
+    unit_vectors,
+)
 
 _TILE = ("space", "tree", "cell", "low", "high")
 _EDGES = "node bigint, neighbour bigint, cosine double"
@@ -73,14 +83,10 @@ def embedding_duplicates(embeddings: DataFrame, descent: Descent = Descent()) ->
     vectors = stored(vectors, "vectors")
     distinct = vectors.groupBy("value").agg(F.min("vec_id").alias("node"), F.count("*").alias("n"))
     distinct = stored(distinct, "distinct")
-    graph, recall = neighbour_graph(_in_spaces(distinct), descent)
-
-    links = graph.where(F.col("cosine") >= descent.threshold).select("node", "neighbour")
-    weights = distinct.select(F.col("node").alias("neighbour"), "n")
-    linked = links.join(weights, "neighbour").groupBy("node").agg(F.sum("n").alias("n_linked"))
+    links, recall = _find_links(_in_spaces(distinct), descent)
     nodes = (
-        distinct.join(linked, "node", "left")
-        .join(connected_components(links), "node", "left")
+        distinct.join(links.groupBy("node").agg(F.sum("n").alias("n_linked")), "node", "left")
+        .join(connected_components(links.drop("n")), "node", "left")
         .select(
             "value",
             (F.col("n") - 1 + F.coalesce("n_linked", F.lit(0))).alias("n_links"),
@@ -103,8 +109,8 @@ def neighbour_graph(points: DataFrame, descent: Descent) -> tuple[DataFrame, flo
     ``points`` has ``node``, ``vector``, a ``space`` within which vectors are compared, and that
     space's ``space_size``. Recall is the mean share of a probe's links that its list holds.
     """
-    truth = stored(exact_link_counts(points, descent.threshold, descent.n_probes), "audit")
-    graph = None
+    probes, graph = draw_probes(points, descent.n_probes), None
+    truth = stored(exact_link_counts(points, probes, descent.threshold), "audit")
     for _ in range(descent.max_attempts):
         graph = _merge(graph, _leaf_edges(points, descent), descent)
         while True:
@@ -128,6 +134,20 @@ def neighbour_graph(points: DataFrame, descent: Descent) -> tuple[DataFrame, flo
     return graph.drop("is_new"), recall
 
 
+def _find_links(points: DataFrame, descent: Descent) -> tuple[DataFrame, float]:
+    """Rows of ``node``, a ``neighbour`` and the ``n`` vectors that this stands for, and recall."""
+    # A group that would fill a block is expected to hold this many of the probes.
+    min_probes = descent.block_size * min(1, descent.n_probes / max(points.count(), 1))
+    centres = find_centres(draw_probes(points, descent.n_probes), descent.threshold, min_probes)
+    if centres:
+        points, of_cores = split_off_cores(points, centres, descent.threshold, descent.block_size)
+    graph, recall = neighbour_graph(points, descent)
+    weights = points.select(F.col("node").alias("neighbour"), "n")
+    links = graph.where(_is_link(descent)).join(weights, "neighbour")
+    links = links.select("node", "neighbour", "n")
+    return links.union(of_cores) if centres else links, recall
+
+
 def _is_link(descent: Descent) -> Column:
     return F.col("cosine") >= descent.threshold
 
@@ -136,6 +156,7 @@ def _in_spaces(distinct: DataFrame) -> DataFrame:
     """Name each combination of label and vector length by its smallest node."""
     points = distinct.select(
         "node",
+        "n",
         "value.label",
         F.size("value.embedding").alias("width"),
         F.col("value.embedding").alias("vector"),

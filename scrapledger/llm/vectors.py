@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from scrapledger.llm.arrays import changes
 from scrapledger.llm.frames import map_batches
 
-_ROWS_PER_PRODUCT = 1024
+# A bounded set of points: for each space, their nodes and their unit vectors.
+Probes = dict[int, tuple[np.ndarray, np.ndarray]]
 
 
 def is_usable(vector: Column) -> Column:
@@ -30,37 +31,39 @@ def unit_vectors(rows: pa.RecordBatch) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def by_space(points: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch]]:
-    """The rows of a batch, split by ``space``."""
+def by_space(points: pa.RecordBatch, max_rows: int = 1024) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """The rows of a batch in parts of one ``space``, few enough to multiply with all probes."""
     points = points.sort_by("space")
     spaces = points["space"].to_numpy()
     for first, end in pairwise([*np.flatnonzero(changes(spaces)), len(spaces)]):
-        yield int(spaces[first]), points[first:end]
+        for start in range(first, end, max_rows):
+            yield int(spaces[first]), points[start : min(start + max_rows, end)]
 
 
-def exact_link_counts(points: DataFrame, threshold: float, n_probes: int) -> DataFrame:
-    """``(node, n_exact)`` for those of ``n_probes`` points that have links, by brute force.
+def draw_probes(points: DataFrame, n_probes: int) -> Probes:
+    """At most ``n_probes`` points, chosen by a hash."""
+    chosen = points.select("space", "node", "vector").orderBy(F.xxhash64("node")).limit(n_probes)
+    return {
+        space: (rows["node"].to_numpy(), unit_vectors(rows))
+        for batch in chosen.toArrow().combine_chunks().to_batches()
+        for space, rows in by_space(batch, n_probes)
+    }
+
+
+def exact_link_counts(points: DataFrame, probes: Probes, threshold: float) -> DataFrame:
+    """``(node, n_exact)`` for the probes that have links, by brute force.
 
     The probes are broadcast and compared with every point of their space in one scan.
     """
-    points = points.select("space", "node", "vector")
-    chosen = points.orderBy(F.xxhash64("node")).limit(n_probes).toArrow().combine_chunks()
-    probes = points.sparkSession.sparkContext.broadcast(
-        {
-            space: (rows["node"].to_numpy(), unit_vectors(rows))
-            for batch in chosen.to_batches()
-            for space, rows in by_space(batch)
-        }
-    )
+    shared = points.sparkSession.sparkContext.broadcast(probes)
 
     def count(batch: pa.RecordBatch) -> Iterator[list]:
-        for first in range(0, batch.num_rows, _ROWS_PER_PRODUCT):
-            for space, rows in by_space(batch.slice(first, _ROWS_PER_PRODUCT)):
-                if space in probes.value:
-                    nodes, vectors = probes.value[space]
-                    linked = vectors @ unit_vectors(rows).T >= threshold
-                    counts = (linked & (nodes[:, None] != rows["node"].to_numpy())).sum(axis=1)
-                    yield [nodes[counts > 0], counts[counts > 0]]
-
-    counts = map_batches(points, count, "node bigint, n bigint")
+        for space, rows in by_space(batch):
+            if space in shared.value:
+                nodes, vectors = shared.value[space]
+                linked = vectors @ unit_vectors(rows).T >= threshold
+                counts = (linked & (nodes[:, None] != rows["node"].to_numpy())).sum(axis=1)
+                yield [nodes[counts > 0], counts[counts > 0]]
+
+    counts = map_batches(points.select("space", "node", "vector"), count, "node bigint, n bigint")
     return counts.groupBy("node").agg(F.sum("n").alias("n_exact"))

@@ -1,13 +1,14 @@
 """The links of the neighbour graph agree with comparing every pair of vectors."""
 
 from collections import Counter
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from scrapledger.llm import queries
+from scrapledger.llm import nn_descent, queries
 from scrapledger.llm.nn_descent import Descent, embedding_duplicates
 from tests.compare import assert_same_rows
 from tests.llm.corpus import smallest_reachable, with_clashing_columns
@@ -45,11 +46,27 @@ def test_embedding_dedup(spark, tmp_path):
 
 def test_the_descent_completes_a_group_far_larger_than_lists_leaves_and_blocks(spark):
     rows = planted(100, [160], noise=0.05)
-    descent = Descent(n_neighbours=3, n_trees=3, leaf_size=4, block_size=32)
+    descent = Descent(n_neighbours=3, n_trees=3, leaf_size=4, block_size=32, n_probes=1)
     result = embedding_duplicates(spark.createDataFrame(table_of(rows)), descent)
     assert_same_rows(result.drop("audited_recall"), brute_force(rows))
 
 
+def test_the_links_of_huge_groups_are_counted_without_entering_the_graph(spark, monkeypatch):
+    random = np.random.default_rng(2)
+    axes = np.eye(32)
+    centres = [axes[0], np.cos(0.42) * axes[0] + np.sin(0.42) * axes[1]]
+    groups = [centre + 0.015 * random.normal(size=(300, 32)) for centre in centres]
+    fringe = axes[0] + 0.06 * random.normal(size=(60, 32))
+    vectors = np.concatenate([*groups, groups[0][:9], fringe, fringe[:3], axes[2:]])
+    rows = [(n, vector.tolist(), 1) for n, vector in enumerate(random.permutation(vectors))]
+
+    search = Mock(wraps=nn_descent.neighbour_graph)
+    monkeypatch.setattr(nn_descent, "neighbour_graph", search)
+    result = embedding_duplicates(spark.createDataFrame(table_of(rows)), Descent(block_size=64))
+    assert_same_rows(result.drop("audited_recall"), brute_force(rows))
+    assert search.call_args.args[0].count() < 150
+
+
 def test_the_audit_refuses_a_graph_that_misses_links(spark):
     embeddings = spark.createDataFrame(table_of(planted(0, [2] * 300, noise=0.22)))
     feeble = Descent(n_neighbours=1, n_trees=1, leaf_size=1, max_attempts=1)
