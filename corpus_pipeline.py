@@ -11,11 +11,10 @@ from argparse import ArgumentParser
 from pyspark.sql import DataFrame, SparkSession
 
 from scrapledger.llm import recipe
-from scrapledger.llm.frames import stored
 from scrapledger.llm.minhash import MinHash, drop_near_duplicates
 from scrapledger.llm.packing import pack_pieces
 from scrapledger.llm.queries import documents
-from scrapledger.session import build_session
+from scrapledger.session import build_session, stored
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 PIECE_COLUMNS = ("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids")
