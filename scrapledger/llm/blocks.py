@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scrapledger.llm.frames import stored
+from scrapledger.session import stored
 
 
 def oversized_groups(

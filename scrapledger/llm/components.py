@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scrapledger.llm.frames import stored
+from scrapledger.session import stored
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from scrapledger.llm.arrays import numpy_columns
 from scrapledger.llm.blocks import in_tiles
-from scrapledger.llm.frames import map_batches, map_groups, stored
+from scrapledger.llm.frames import map_batches, map_groups
 from scrapledger.llm.vectors import Probes, by_space, unit_vectors
+from scrapledger.session import stored
 
 _TILE = ("core", "low", "high")
 # Keeps rounding from deciding whether the triangle inequality applies.

@@ -1,4 +1,4 @@
-"""DataFrame helpers: intermediate tables, and columns computed by NumPy code in tasks."""
+"""DataFrame helpers, chiefly for columns and rows that NumPy code computes in tasks."""
 
 from __future__ import annotations
 
@@ -13,18 +13,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from scrapledger.llm.arrays import SLICE_BYTES, cut_by_size, flat_bytes, record_batch, whole_groups
-from scrapledger.session import work_folder
-
-
-def stored(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write ``rows`` to the shared folder and read them back.
-
-    Besides cutting the lineage, this gives later joins a plain scan of known size. Adaptive
-    execution can split the hot keys of such a join, which it cannot do next to an aggregate.
-    """
-    path = work_folder(rows.sparkSession, purpose)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def task_count(rows: DataFrame) -> int:

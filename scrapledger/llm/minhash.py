@@ -28,8 +28,9 @@ from pyspark.sql import functions as F
 from scrapledger.llm.arrays import bounds_of, numpy_columns, sums_between
 from scrapledger.llm.blocks import in_tiles, oversized_groups, with_block_counts
 from scrapledger.llm.components import connected_components
-from scrapledger.llm.frames import map_groups, spare_name, stored, utf8, with_text_columns
+from scrapledger.llm.frames import map_groups, spare_name, utf8, with_text_columns
 from scrapledger.llm.words import scramble, shingle_sets
+from scrapledger.session import stored
 
 _SKETCH = "n_shingles bigint, digest binary, bands array<bigint>, signature array<bigint>"
 _TILE = ("family", "low", "high")

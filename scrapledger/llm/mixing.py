@@ -15,7 +15,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scrapledger.llm.frames import spare_name, stored
+from scrapledger.llm.frames import spare_name
+from scrapledger.session import stored
 
 Targets = Mapping[str, Mapping[str, float]]
 

@@ -28,7 +28,7 @@ from scrapledger.llm.arrays import numpy_columns
 from scrapledger.llm.blocks import in_tiles, oversized_groups, with_block_counts
 from scrapledger.llm.components import connected_components
 from scrapledger.llm.dense_groups import find_centres, split_off_cores
-from scrapledger.llm.frames import map_batches, map_groups, stored
+from scrapledger.llm.frames import map_batches, map_groups
 from scrapledger.llm.vectors import (
     by_space,
     draw_probes,
@@ -36,6 +36,7 @@ from scrapledger.llm.vectors import (
     is_usable,
     unit_vectors,
 )
+from scrapledger.session import stored
 
 _TILE = ("space", "tree", "cell", "low", "high")
 _EDGES = "node bigint, neighbour bigint, cosine double"

@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scrapledger.llm.arrays import binary_array, bounds_of, owners, ranges
-from scrapledger.llm.frames import spare_name, stored, utf8, with_text_columns
+from scrapledger.llm.frames import spare_name, utf8, with_text_columns
 from scrapledger.llm.packing_plan import Configuration, plan_sequences
 from scrapledger.llm.prefix_sums import KeyRanges, PrefixSums
 from scrapledger.llm.vocabulary import Encoder, broadcast_vocabulary
+from scrapledger.session import stored
 
 MAX_PLAN_BYTES = 256 * 1024 * 1024
 

@@ -39,8 +39,9 @@ from scrapledger.llm.arrays import (
     numpy_columns,
     ranges,
 )
-from scrapledger.llm.frames import attach, map_batches, map_groups, stored, utf8, with_text_columns
+from scrapledger.llm.frames import attach, map_batches, map_groups, utf8, with_text_columns
 from scrapledger.llm.suffix_array import common_prefixes, suffix_array
+from scrapledger.session import stored
 
 # Segments are sorted about this many bytes at a time, which keeps a block within the CPU's cache.
 _BLOCK_BYTES = 512 * 1024

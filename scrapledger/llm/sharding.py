@@ -7,8 +7,9 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scrapledger.llm.frames import long_array, spare_name, stored, utf8
+from scrapledger.llm.frames import long_array, spare_name, utf8
 from scrapledger.llm.prefix_sums import KeyRanges, PrefixSums, count_below
+from scrapledger.session import stored
 
 
 def assign_shards(docs: DataFrame, n_shards: int, order_by: str = "doc_id") -> DataFrame:
