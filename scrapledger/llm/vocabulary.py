@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Callable, Sequence
+from itertools import compress
+from operator import not_
 from pathlib import Path
 
 import numpy as np
@@ -23,6 +26,10 @@ _WORDS_PER_CALL = 64
 # The last but one byte of each white space character beyond ASCII, in UTF-8.
 _ENDS_WIDE_SPACE = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xA0, 0xC2])
 
+# The letters of Latin-1 are normalized alike whatever stands beside them.
+_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
+_PLAIN_WORD = re.compile(f" ?[{_LETTERS}]+")
+
 # Mixes the neighbourhoods of spaces and stops on which common split patterns differ.
 _PROBE = "It's one of the  two.\n\nNew York,\r\n 12 345 ;\n\tx   é Σ 'll  "
 
@@ -99,9 +106,11 @@ class Encoder:
         self._tokenizer, self._end_id, self._dtype = load_tokenizer(definition), end_id, dtype
         self._memo = Memo(self._encode_each)
         added = self._tokenizer.get_added_tokens_decoder().values()
+        has_added_word = any(token.content.strip().isalpha() for token in added)
+        self._symbols = None if has_added_word else self._symbols_of_letters()
         probe = " ".join([_PROBE, *(token.content for token in added), _PROBE])
         words = [word.as_py().decode() for word in spaced_words(pa.array([probe]))[0]]
-        self._by_word = b"".join(self._encode_each(words)) == self._encode_each([probe])[0]
+        self._by_word = b"".join(self._encode_each(words)) == self._encode_fully([probe])[0]
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds that part them."""
@@ -117,7 +126,39 @@ class Encoder:
         return np.insert(ids, bounds[1:], self._end_id), bounds + np.arange(len(bounds))
 
     def _encode_each(self, words: list[str]) -> list[bytes]:
-        ids, word_of_id = [], []
+        """Plain words go straight to the model; most of a full encoding is tracking offsets."""
+        if self._symbols is None:
+            return self._encode_fully(words)
+        is_plain = list(map(bool, map(_PLAIN_WORD.fullmatch, words)))
+        plain = iter(self._merge(list(compress(words, is_plain)), self._symbols))
+        others = iter(self._encode_fully(list(compress(words, map(not_, is_plain)))))
+        return [next(plain if flag else others) for flag in is_plain]
+
+    def _symbols_of_letters(self) -> dict[int, str] | None:
+        """What the model gets for a letter or leading space; None if that depends on context."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+
+        def symbols(text: str) -> str:
+            if normalizer is not None:
+                text = normalizer.normalize_str(text)
+            if splitter is not None:
+                text = "".join(piece for piece, _ in splitter.pre_tokenize_str(text))
+            return text
+
+        table = {ord(letter): symbols(letter) for letter in _LETTERS}
+        table[ord(" ")] = symbols(" a").removesuffix(symbols("a"))
+        probes = [_LETTERS, f" {_LETTERS[::-1]}", " YouTube", "the"]
+        return table if self._merge(probes, table) == self._encode_fully(probes) else None
+
+    def _merge(self, words: list[str], symbols: dict[int, str]) -> list[bytes]:
+        tokenize, ids, bounds = self._tokenizer.model.tokenize, [], [0]
+        for word in words:
+            ids += [token.id for token in tokenize(word.translate(symbols))]
+            bounds.append(len(ids))
+        return as_list(binary_array(np.array(ids, self._dtype), bounds))
+
+    def _encode_fully(self, words: list[str]) -> list[bytes]:
+        ids, word_of_id = [], [np.empty(0, np.int64)]
         for first in range(0, len(words), _WORDS_PER_CALL):
             some = words[first : first + _WORDS_PER_CALL]
             encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
