@@ -1,15 +1,18 @@
 """Counting the links of very large groups of near copies without listing them.
 
-Two vectors within half the link angle of one centre are linked, by the triangle inequality. Such a
-*core* needs no comparison inside it. Only the vectors of its *fringe*, within one and a half link
-angles of the centre, can link with any of its members; those are compared with it block by block.
+A *crowd* is all that lies within the link angle of one centre. Vectors are sorted into rings
+around it, each half a link angle wide: the first two are the crowd, and the next two its fringe.
+By the triangle inequality the innermost ring is linked throughout, and rings that lie more than
+two apart have no links. The other rings are compared block by block, and all that leaves a task
+is one count for each vector.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -19,85 +22,127 @@ from pyspark.sql import functions as F
 from scrapledger.llm.arrays import numpy_columns
 from scrapledger.llm.blocks import in_tiles
 from scrapledger.llm.frames import map_batches, map_groups
-from scrapledger.llm.vectors import Probes, by_space, unit_vectors
+from scrapledger.llm.vectors import by_space, first_points, unit_vectors
 from scrapledger.session import stored
 
-_TILE = ("core", "low", "high")
-# Keeps rounding from deciding whether the triangle inequality applies.
-_SLACK = 1e-9
+# For each space, the unit vectors at the centres of its crowds.
+Centres = dict[int, np.ndarray]
 
+_CROWD = ("space", "crowd")
+_TILE = (*_CROWD, "low", "high")
+_N_INNER_RINGS = 2
+# For each ring, the first ring that it is compared with, and the one after the last.
+_PARTNER_RINGS = [[1, 3], [0, 4], [0, 2], [1, 2]]
+# An angle that keeps rounding from deciding whether the triangle inequality applies.
+_SLACK = 1e-6
+# Fewer sampled vectors than this say nothing about the size of their group.
+_MIN_SAMPLED = 8
 
-def find_centres(probes: Probes, threshold: float, min_probes: float) -> Probes:
-    """The centres of the groups that hold at least ``min_probes`` of the probes."""
+
+def find_centres(
+    samples: DataFrame, key: Sequence[str], threshold: float, min_size: int, max_centres: int
+) -> Centres:
+    """Centres of the largest groups that seem to have ``min_size`` vectors or more.
+
+    ``samples`` holds one block of points for each ``key``, drawn from ``n_blocks`` like it. The
+    blocks are searched on the cluster, and at most ``max_centres`` of their finds are collected.
+    """
+    propose = partial(_propose_centres, threshold, min_size)
+    schema = "space bigint, node bigint, size bigint, vector array<double>"
+    proposed = map_groups(samples, key, propose, schema)
     centres = {}
-    for space, (nodes, vectors) in probes.items():
-        linked, found = vectors @ vectors.T >= threshold, {}
-        while (sizes := linked.sum(axis=1)).max() >= max(min_probes, 2):
-            group = linked[sizes.argmax()].copy()
-            mean = vectors[group].mean(axis=0)
-            found[nodes[group].min()] = mean / np.linalg.norm(mean)
-            linked[group], linked[:, group] = False, False
-        if found:
-            centres[space] = np.array(list(found)), np.array(list(found.values()))
+    for space, (_, vectors) in first_points(proposed, max_centres, F.desc("size"), "node").items():
+        is_repeat = np.triu(vectors @ vectors.T >= threshold, 1).any(axis=0)
+        centres[space] = vectors[~is_repeat]
     return centres
 
 
-def split_off_cores(
-    points: DataFrame, centres: Probes, threshold: float, block_size: int
+def split_off_crowds(
+    points: DataFrame, centres: Centres, threshold: float, block_size: int
 ) -> tuple[DataFrame, DataFrame]:
-    """The points outside all cores, and every link that has an end inside one.
+    """The points outside all crowds, and every link that has an end inside one.
 
     A link row says that ``node`` links with points that stand for ``n`` vectors, and that it is
-    connected with ``neighbour``. There are no more centres than probes, so they are broadcast.
+    connected with ``neighbour``. :func:`find_centres` bounds the centres, so they are broadcast.
     """
     shared = points.sparkSession.sparkContext.broadcast(centres)
-    schema = "node bigint, core bigint, is_inside boolean"
-    near = map_batches(points, lambda batch: _near(batch, shared.value, threshold), schema)
-    near = stored(near.join(points, "node"), "cores")
-    is_inside = F.col("is_inside")
-    cores = near.groupBy("core").agg(
-        F.min(F.when(is_inside, F.col("node"))).alias("neighbour"),
-        F.sum(F.when(is_inside, F.col("n"))).alias("n_inside"),
-        F.ceil(F.count_if(is_inside) / block_size).alias("n_inner"),
-        F.ceil(F.count_if(~is_inside) / block_size).alias("n_outer"),
+    schema = "node bigint, crowd int, ring int"
+    near = map_batches(points, lambda batch: _rings(batch, shared.value, threshold), schema)
+    near = stored(near.join(points, "node"), "rings")
+
+    ring = F.col("ring")
+    n_blocks = [F.ceil(F.count_if(ring == n) / block_size) for n in range(len(_PARTNER_RINGS))]
+    crowds = near.groupBy(*_CROWD).agg(
+        F.min(F.when(ring == 0, F.col("node"))).alias("neighbour"),
+        F.sum(F.when(ring == 0, F.col("n"))).alias("n_central"),
+        F.array(*accumulate(n_blocks, initial=F.lit(0))).alias("first_blocks"),
     )
-    members = near.join(stored(cores, "cores"), "core")
-    within = members.where(is_inside).select("node", "neighbour", F.col("n_inside") - F.col("n"))
-
-    n_inner, n_outer, spread = F.col("n_inner"), F.col("n_outer"), F.xxhash64("node")
-    inner, outer = F.sequence(F.lit(0), n_inner - 1), F.sequence(n_inner, n_inner + n_outer - 1)
-    block = F.when(is_inside, F.pmod(spread, n_inner)).otherwise(n_inner + F.pmod(spread, n_outer))
-    dealt = members.where((n_inner > 0) & (n_outer > 0)).withColumn("block", block)
-    tiles = in_tiles(dealt, F.when(is_inside, outer).otherwise(inner))
-    tiles = tiles.select(*_TILE, "node", "n", "is_inside", "vector")
+    members = near.join(stored(crowds, "crowds"), list(_CROWD))
+    central = members.where(ring == 0).select("node", "neighbour", F.col("n_central") - F.col("n"))
     schema = "node bigint, neighbour bigint, n bigint"
-    across = map_groups(tiles, _TILE, partial(_count_links, threshold), schema)
-    outside = points.join(near.where(is_inside), "node", "left_anti")
-    return stored(outside, "points"), stored(across.union(within), "links")
+    compared = map_groups(_tiles(members), _TILE, partial(_count_links, threshold), schema)
+    outside = points.join(near.where(ring < _N_INNER_RINGS), "node", "left_anti")
+    return stored(outside, "points"), stored(compared.union(central), "links")
+
+
+def _tiles(members: DataFrame) -> DataFrame:
+    """Deal each ring into its blocks, and let them meet the blocks of its partner rings."""
+    ring, first_blocks = F.col("ring"), F.col("first_blocks")
+    n_blocks = first_blocks[ring + 1] - first_blocks[ring]
+    block = first_blocks[ring] + F.pmod(F.xxhash64("node"), n_blocks)
+    first, end = (first_blocks[F.lit(_PARTNER_RINGS)[ring][edge]] for edge in (0, 1))
+    dealt = members.where(first < end).withColumn("block", block)
+    side = F.when(F.col("low") == F.col("high"), F.col("node")).otherwise(F.col("block"))
+    tiles = in_tiles(dealt, F.sequence(first, end - 1))
+    return tiles.select(*_TILE, "node", "n", side.alias("side"), "vector")
+
+
+def _propose_centres(
+    threshold: float, min_size: int, samples: pa.RecordBatch, blocks: list[tuple[int, int]]
+) -> Iterator[list]:
+    spaces, nodes, n_blocks = numpy_columns(samples, "space", "node", "n_blocks")
+    for first, end in blocks:
+        vectors = unit_vectors(samples[first:end])
+        linked = vectors @ vectors.T >= threshold
+        while (sizes := linked.sum(axis=1)).max() >= max(min_size / n_blocks[first], _MIN_SAMPLED):
+            group = linked[sizes.argmax()].copy()
+            node, size = nodes[first:end][group].min(), sizes.max() * n_blocks[first]
+            yield [[spaces[first]], [node], [size], [vectors[group].mean(axis=0)]]
+            linked[group], linked[:, group] = False, False
 
 
-def _near(points: pa.RecordBatch, centres: Probes, threshold: float) -> Iterator[list]:
-    """A point is inside the first core that holds it, and in the fringe only of earlier ones.
+def _rings(points: pa.RecordBatch, centres: Centres, threshold: float) -> Iterator[list]:
+    """A point belongs to the first crowd that holds it, and to the fringe only of earlier ones.
 
-    A link between two cores is thus counted once.
+    A link between two crowds is thus counted once.
     """
-    angle = math.acos(threshold)
+    radii = math.acos(threshold) / 2 * np.arange(1, 5) + _SLACK * np.array([-1, 1, 1, 2])
+    depths = -np.cos(np.clip(radii, 0, math.pi))
     for space, rows in by_space(points):
         if space in centres:
-            cores, vectors = centres[space]
-            cosines = unit_vectors(rows) @ vectors.T
-            inside = cosines >= math.cos(angle / 2) + _SLACK
-            in_reach = cosines >= math.cos(min(1.5 * angle, math.pi)) - _SLACK
-            row, core = np.nonzero(in_reach & (np.cumsum(inside, axis=1) == inside))
-            yield [rows["node"].to_numpy()[row], cores[core], inside[row, core]]
+            rings = np.searchsorted(depths, -unit_vectors(rows) @ centres[space].T)
+            inside = rings < _N_INNER_RINGS
+            row, crowd = np.nonzero((rings < len(radii)) & (np.cumsum(inside, axis=1) == inside))
+            yield [rows["node"].to_numpy()[row], crowd, rings[row, crowd]]
 
 
 def _count_links(
     threshold: float, members: pa.RecordBatch, tiles: list[tuple[int, int]]
 ) -> Iterator[list]:
     for first, end in tiles:
-        nodes, weights, is_inside = numpy_columns(members[first:end], "node", "n", "is_inside")
+        nodes, weights, sides = numpy_columns(members[first:end], "node", "n", "side")
         vectors = unit_vectors(members[first:end])
-        linked = (vectors @ vectors.T >= threshold) & (is_inside[:, None] != is_inside)
-        has_link = linked.any(axis=1)
-        yield [column[has_link] for column in (nodes, nodes[linked.argmax(1)], linked @ weights)]
+        linked = (vectors @ vectors.T >= threshold) & (sides[:, None] != sides)
+        roots = _roots(linked, np.argsort(nodes))
+        yield [column[roots >= 0] for column in (nodes, nodes[roots], linked @ weights)]
+
+
+def _roots(linked: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """For each row of an adjacency matrix, the first in ``order`` that it reaches; -1 if none."""
+    roots = np.full(len(linked), -1)
+    for root in order[linked.any(axis=1)[order]]:
+        reached = [root] if roots[root] < 0 else []
+        while len(reached):
+            roots[reached] = root
+            reached = np.flatnonzero(linked[reached].any(axis=0) & (roots < 0))
+    return roots

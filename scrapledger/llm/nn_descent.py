@@ -8,8 +8,8 @@ of *links* at or above the threshold, is enlarged to hold every link that is fou
 When a round finds no new link, recall is audited against brute force for a set of probes. If it
 is too low, new trees and longer lists are brought in and the descent goes on.
 
-A group of near copies so large that the probes notice it would need lists as long as itself. Its
-links are counted beforehand by :mod:`dense_groups`, and its core stays out of the graph.
+A group of near copies so large that it overfills a leaf would need lists as long as itself. Its
+links are counted beforehand by :mod:`dense_groups`, and it stays out of the graph.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,18 +27,19 @@ from pyspark.sql import functions as F
 from scrapledger.llm.arrays import numpy_columns
 from scrapledger.llm.blocks import in_tiles, oversized_groups, with_block_counts
 from scrapledger.llm.components import connected_components
-from scrapledger.llm.dense_groups import find_centres, split_off_cores
+from scrapledger.llm.dense_groups import Centres, find_centres, split_off_crowds
 from scrapledger.llm.frames import map_batches, map_groups
 from scrapledger.llm.vectors import (
     by_space,
-    draw_probes,
     exact_link_counts,
+    first_points,
     is_usable,
     unit_vectors,
 )
 from scrapledger.session import stored
 
-_TILE = ("space", "tree", "cell", "low", "high")
+_LEAF = ("space", "tree", "cell")
+_TILE = (*_LEAF, "low", "high")
 _EDGES = "node bigint, neighbour bigint, cosine double"
 # Below every cosine: the floor of a list that still has room.
 _NO_FLOOR = -2.0
@@ -53,6 +54,9 @@ class Descent:
     ``n_probes`` vectors, chosen by a hash, are compared with all others to audit recall. After
     ``max_attempts`` descents below ``target_recall``, the result stands with a warning, unless it
     is below ``min_recall``.
+
+    Groups with about ``crowd_size`` vectors or more in one leaf have their links counted instead
+    of listed. Each pass takes out up to ``max_centres`` of them, until none is left.
     """
 
     threshold: float = 0.93
@@ -60,12 +64,18 @@ class Descent:
     n_trees: int = 8
     leaf_size: int = 128
     block_size: int = 512
+    crowd_size: int = 256
+    max_centres: int = 2048
     n_probes: int = 2048
     target_recall: float = 0.99
     min_recall: float = 0.9
     max_attempts: int = 4
     seed: int = 0
 
+    def __post_init__(self):
+        if not 0 < self.threshold <= 1:
+            raise ValueError("the threshold must be a cosine above 0 and at most 1")
+
 
 def embedding_duplicates(embeddings: DataFrame, descent: Descent = Descent()) -> DataFrame:
     """For each row: ``vec_id``, ``n_links``, ``component_id``, ``kept`` and ``audited_recall``.
@@ -110,7 +120,7 @@ def neighbour_graph(points: DataFrame, descent: Descent) -> tuple[DataFrame, flo
     ``points`` has ``node``, ``vector``, a ``space`` within which vectors are compared, and that
     space's ``space_size``. Recall is the mean share of a probe's links that its list holds.
     """
-    probes, graph = draw_probes(points, descent.n_probes), None
+    probes, graph = first_points(points, descent.n_probes, F.xxhash64("node")), None
     truth = stored(exact_link_counts(points, probes, descent.threshold), "audit")
     for _ in range(descent.max_attempts):
         graph = _merge(graph, _leaf_edges(points, descent), descent)
@@ -137,16 +147,21 @@ def neighbour_graph(points: DataFrame, descent: Descent) -> tuple[DataFrame, flo
 
 def _find_links(points: DataFrame, descent: Descent) -> tuple[DataFrame, float]:
     """Rows of ``node``, a ``neighbour`` and the ``n`` vectors that this stands for, and recall."""
-    # A group that would fill a block is expected to hold this many of the probes.
-    min_probes = descent.block_size * min(1, descent.n_probes / max(points.count(), 1))
-    centres = find_centres(draw_probes(points, descent.n_probes), descent.threshold, min_probes)
-    if centres:
-        points, of_cores = split_off_cores(points, centres, descent.threshold, descent.block_size)
+    counted = []
+    while centres := _crowd_centres(points, descent):
+        points, links = split_off_crowds(points, centres, descent.threshold, descent.block_size)
+        counted.append(links)
     graph, recall = neighbour_graph(points, descent)
     weights = points.select(F.col("node").alias("neighbour"), "n")
-    links = graph.where(_is_link(descent)).join(weights, "neighbour")
-    links = links.select("node", "neighbour", "n")
-    return links.union(of_cores) if centres else links, recall
+    listed = graph.where(_is_link(descent)).join(weights, "neighbour")
+    return reduce(DataFrame.union, counted, listed.select("node", "neighbour", "n")), recall
+
+
+def _crowd_centres(points: DataFrame, descent: Descent) -> Centres:
+    """Look for crowds in one block of each overfull leaf, however large the rest of the table."""
+    blocks = _leaf_blocks(points, descent, descent.crowd_size)
+    samples = blocks.where("n_blocks > 1 and block = 0").drop("space").join(points, "node")
+    return find_centres(samples, _LEAF, descent.threshold, descent.crowd_size, descent.max_centres)
 
 
 def _is_link(descent: Descent) -> Column:
@@ -169,14 +184,19 @@ def _in_spaces(distinct: DataFrame) -> DataFrame:
     return stored(placed.drop("label", "width"), "points")
 
 
-def _leaf_edges(points: DataFrame, descent: Descent) -> DataFrame:
-    """First neighbours, from the vectors that random hyperplanes leave on the same sides."""
+def _leaf_blocks(points: DataFrame, descent: Descent, block_size: int) -> DataFrame:
+    """Each node's leaf in every tree, and its ``block`` among the leaf's ``n_blocks``."""
     schema = "node bigint, space bigint, tree int, cell bigint"
     leaves = stored(map_batches(points, partial(_leaves, descent), schema), "leaves")
-    oversized = oversized_groups(leaves, _TILE[:3], F.lit(1), 2 * descent.leaf_size)
+    oversized = oversized_groups(leaves, _LEAF, F.lit(1), block_size)
     block = F.pmod(F.xxhash64("node", "tree", F.lit(descent.seed)), "n_blocks")
-    tiles = with_block_counts(leaves, oversized).withColumns(
-        {"low": block, "high": block, "side": F.col("node")}
+    return with_block_counts(leaves, oversized).withColumn("block", block)
+
+
+def _leaf_edges(points: DataFrame, descent: Descent) -> DataFrame:
+    """First neighbours, from the vectors that random hyperplanes leave on the same sides."""
+    tiles = _leaf_blocks(points, descent, 2 * descent.leaf_size).withColumns(
+        {"low": F.col("block"), "high": F.col("block"), "side": F.col("node")}
     )
     return _compare(tiles, points.withColumn("floor", F.lit(_NO_FLOOR)), descent)
 

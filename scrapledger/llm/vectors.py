@@ -40,13 +40,13 @@ def by_space(points: pa.RecordBatch, max_rows: int = 1024) -> Iterator[tuple[int
             yield int(spaces[first]), points[start : min(start + max_rows, end)]
 
 
-def draw_probes(points: DataFrame, n_probes: int) -> Probes:
-    """At most ``n_probes`` points, chosen by a hash."""
-    chosen = points.select("space", "node", "vector").orderBy(F.xxhash64("node")).limit(n_probes)
+def first_points(points: DataFrame, limit: int, *order: Column | str) -> Probes:
+    """Collect at most ``limit`` points, the first in the given order."""
+    chosen = points.orderBy(*order).limit(limit).select("space", "node", "vector")
     return {
         space: (rows["node"].to_numpy(), unit_vectors(rows))
         for batch in chosen.toArrow().combine_chunks().to_batches()
-        for space, rows in by_space(batch, n_probes)
+        for space, rows in by_space(batch, limit)
     }
 
 

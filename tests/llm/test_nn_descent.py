@@ -67,6 +67,34 @@ def test_the_links_of_huge_groups_are_counted_without_entering_the_graph(spark,
     assert search.call_args.args[0].count() < 150
 
 
+def test_a_huge_group_around_the_threshold_is_counted_in_far_fewer_rows(spark, monkeypatch):
+    rows = planted(50, [1200], noise=0.22)
+    connect = Mock(wraps=nn_descent.connected_components)
+    monkeypatch.setattr(nn_descent, "connected_components", connect)
+    result = embedding_duplicates(spark.createDataFrame(table_of(rows)), Descent(crowd_size=32))
+    expected = brute_force(rows)
+    assert_same_rows(result.drop("audited_recall"), expected)
+    assert connect.call_args.args[0].count() < sum(row[1] for row in expected) / 50
+
+
+def test_crowds_are_found_without_probes_and_over_several_passes(spark, monkeypatch):
+    rows = [(n, vector, 1) for n, vector, _ in planted(40, [100, 100, 100], noise=0.05)]
+    search = Mock(wraps=nn_descent.neighbour_graph)
+    monkeypatch.setattr(nn_descent, "neighbour_graph", search)
+    descent = Descent(crowd_size=32, max_centres=1, n_probes=1)
+    result = embedding_duplicates(spark.createDataFrame(table_of(rows)), descent)
+    assert_same_rows(result.drop("audited_recall"), brute_force(rows))
+    assert search.call_args.args[0].count() == 40
+
+
+def test_crowds_along_an_arc_lose_no_link_between_their_rings(spark):
+    angles = np.random.default_rng(3).uniform(0, 2.5, 500)
+    rows = [(n, [np.cos(angle), np.sin(angle)], 1) for n, angle in enumerate(angles)]
+    descent = Descent(crowd_size=32, block_size=16)
+    result = embedding_duplicates(spark.createDataFrame(table_of(rows)), descent)
+    assert_same_rows(result.drop("audited_recall"), brute_force(rows))
+
+
 def test_the_audit_refuses_a_graph_that_misses_links(spark):
     embeddings = spark.createDataFrame(table_of(planted(0, [2] * 300, noise=0.22)))
     feeble = Descent(n_neighbours=1, n_trees=1, leaf_size=1, max_attempts=1)
