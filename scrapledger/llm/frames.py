@@ -39,6 +39,18 @@ def long_array(values: Iterable[int]) -> Column:
     return F.from_json(F.lit(json.dumps(list(values))), "array<bigint>")
 
 
+def distinct_documents(docs: DataFrame) -> tuple[DataFrame, Column]:
+    """One of the rows that are equal in ``doc_id`` and ``text``, and a digest of such a row.
+
+    The 64-bit digest tells apart the rows of one id, and a null id from any other. Where every
+    row has an id of its own it is 0, and no text is hashed or shuffled.
+    """
+    if docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").isEmpty():
+        return docs, F.lit(0).cast("bigint")
+    name, digest = spare_name(docs, "digest"), F.xxhash64(F.col("doc_id").isNull(), "text")
+    return docs.withColumn(name, digest).dropDuplicates(["doc_id", name]).drop(name), digest
+
+
 def attach(rows: DataFrame, found: DataFrame, on: Mapping[str, Column]) -> DataFrame:
     """Add the other columns of ``found``, whose key columns equal the expressions in ``on``.
 

@@ -28,13 +28,20 @@ from pyspark.sql import functions as F
 from scrapledger.llm.arrays import bounds_of, numpy_columns, sums_between
 from scrapledger.llm.blocks import in_tiles, oversized_groups, with_block_counts
 from scrapledger.llm.components import connected_components
-from scrapledger.llm.frames import map_groups, spare_name, utf8, with_text_columns
+from scrapledger.llm.frames import (
+    distinct_documents,
+    map_groups,
+    spare_name,
+    utf8,
+    with_text_columns,
+)
 from scrapledger.llm.words import scramble, shingle_sets
 from scrapledger.session import stored
 
 _SKETCH = "n_shingles bigint, digest binary, bands array<bigint>, signature array<bigint>"
 _TILE = ("family", "low", "high")
-_ROW = ["doc_id", "text_hash"]
+# Work is dealt out by "row", which also differs among the texts of a repeated id.
+_ROW = ["doc_id", "row"]
 _SHINGLES_PER_STEP = 512
 # A block's size is counted in documents of this many shingles; a longer one counts for more.
 _USUAL_SHINGLES = 1024
@@ -131,9 +138,10 @@ def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     A text that is null or has no words links with nothing. So does a row without an id, which is
     kept and has no component. Rows that share an id are one document, with the links of them all.
     """
-    texts = docs.select(
-        F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("text_hash"), "text"
-    )
+    distinct, digest = distinct_documents(docs)
+    doc_id = F.col("doc_id").cast("bigint")
+    columns = [doc_id, doc_id.bitwiseXOR(digest).alias("row"), "text"]
+    texts = docs.select(columns)
     sketched = with_text_columns(texts, _SKETCH, lambda: partial(_sketch, minhash), utf8("text"))
     sketches = stored(sketched.drop("text"), "sketches")
     linkable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
@@ -143,10 +151,10 @@ def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     copies = stored(copies.where("doc_id != other").select(*_ROW, "other"), "copies")
     originals = linkable.join(copies, _ROW, "left_anti")
 
-    members = originals.drop("bands", "digest").join(_families(originals), "doc_id")
-    members = members.dropDuplicates([*_ROW, "family"]).join(texts, _ROW).drop("text_hash")
+    members = originals.drop("bands", "digest").join(_families(originals), "row")
+    members = members.dropDuplicates([*_ROW, "family"]).join(distinct.select(columns), _ROW)
     links = _family_links(stored(members, "candidates"), minhash)
-    roots = connected_components(links.unionByName(copies.drop("text_hash")))
+    roots = connected_components(links.unionByName(copies.drop("row")))
 
     component = F.coalesce("root", "doc_id")
     return sketches.join(roots.toDF("doc_id", "root"), "doc_id", "left").select(
@@ -159,11 +167,12 @@ def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
 
 def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     """The rows that :func:`near_duplicates` keeps, and one of those equal in id and text."""
-    copy_id, text_hash = spare_name(docs, "copy_id"), spare_name(docs, "text_hash")
+    copy_id = spare_name(docs, "copy_id")
     copies = near_duplicates(docs, minhash).where("not kept").select(F.col("doc_id").alias(copy_id))
-    kept = docs.join(copies, F.col("doc_id") == F.col(copy_id), "left_anti")
-    hashed = kept.withColumn(text_hash, F.xxhash64("text"))
-    return hashed.dropDuplicates(["doc_id", text_hash]).drop(text_hash)
+    distinct, _ = distinct_documents(docs)
+    # The copies grow with the corpus, so they are never broadcast; this join sorts no text.
+    is_copy = F.col("doc_id") == F.col(copy_id)
+    return distinct.join(copies.hint("shuffle_hash"), is_copy, "left_anti")
 
 
 def _sketch(minhash: MinHash, texts: pa.Array) -> list:
@@ -177,15 +186,15 @@ def _sketch(minhash: MinHash, texts: pa.Array) -> list:
 
 
 def _families(sketches: DataFrame) -> DataFrame:
-    """``(doc_id, family)``, such that any two documents that share a bucket share a family."""
-    entries = sketches.select("doc_id", F.explode("bands").alias("bucket"))
+    """``(row, family)``, such that any two rows that share a bucket share a family."""
+    entries = sketches.select("row", F.explode("bands").alias("bucket"))
     buckets = entries.groupBy("bucket").agg(
-        F.min("doc_id").alias("leader"), F.max("doc_id").alias("last")
+        F.min("row").alias("leader"), F.max("row").alias("last")
     )
     buckets = stored(buckets.where("leader != last").drop("last"), "buckets")
-    led = stored(entries.join(buckets, "bucket").select("doc_id", "leader").distinct(), "leaders")
-    above = stored(led.groupBy("doc_id").agg(F.min("leader")).toDF("leader", "family"), "families")
-    return led.join(above, "leader").select("doc_id", "family")
+    led = stored(entries.join(buckets, "bucket").select("row", "leader").distinct(), "leaders")
+    above = stored(led.groupBy("row").agg(F.min("leader")).toDF("leader", "family"), "families")
+    return led.join(above, "leader").select("row", "family")
 
 
 def _family_links(members: DataFrame, minhash: MinHash) -> DataFrame:
@@ -193,7 +202,7 @@ def _family_links(members: DataFrame, minhash: MinHash) -> DataFrame:
     oversized = oversized_groups(members, ["family"], _weight(), minhash.block_size)
     n_blocks = F.col("n_blocks")
     deals = F.when(n_blocks > 1, F.lit([0, 1])).otherwise(F.lit([0]))
-    block = F.col("deal") * n_blocks + F.pmod(F.xxhash64("doc_id", "deal"), n_blocks)
+    block = F.col("deal") * n_blocks + F.pmod(F.xxhash64("row", "deal"), n_blocks)
     dealt = with_block_counts(members, oversized).withColumn("deal", F.explode(deals))
     tiles = dealt.withColumns({"low": block, "high": block, "side": F.col("doc_id")})
     links = _confirmed_links(tiles, minhash)
@@ -222,7 +231,7 @@ def _able_to_link(crowd: DataFrame, minhash: MinHash) -> DataFrame:
     def list_shingles(texts: pa.Array) -> list:
         return [[each.view(np.int64) for each in shingle_sets(texts, minhash.shingle_words)]]
 
-    member = ["family", "doc_id", "n_shingles"]
+    member = ["family", "row", "n_shingles"]
     sets = with_text_columns(crowd, "shingles array<bigint>", lambda: list_shingles, utf8("text"))
     shingles = sets.select(*member, "root", F.explode("shingles").alias("shingle"))
     classes = shingles.groupBy("family", "shingle")
@@ -248,7 +257,7 @@ def _layout(crowd: DataFrame, minhash: MinHash) -> DataFrame:
 
 def _stray_tiles(crowd: DataFrame, layout: DataFrame) -> DataFrame:
     """Tiles in which the members outside a family's largest class meet all its members."""
-    n_main, n_stray, spread = F.col("n_main"), F.col("n_stray"), F.xxhash64("doc_id")
+    n_main, n_stray, spread = F.col("n_main"), F.col("n_stray"), F.xxhash64("row")
     is_stray = F.col("root") != F.col("main_root")
     block = F.when(is_stray, F.pmod(spread, n_stray)).otherwise(n_stray + F.pmod(spread, n_main))
     n_partners = F.when(is_stray, n_stray + n_main).otherwise(n_stray)

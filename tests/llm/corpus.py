@@ -8,6 +8,7 @@ import zlib
 from collections.abc import Iterable
 from pathlib import Path
 from random import Random
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -115,6 +116,12 @@ def smallest_reachable(nodes: Iterable[int], links: Iterable[tuple[int, int]]) -
     return {node: root(node) for node in parents}
 
 
+def largest_group(map_groups: Mock) -> int:
+    """The most rows that any watched call of ``map_groups`` held in memory as one group."""
+    sizes = [rows.groupBy(*key).count() for (rows, key, *_), _ in map_groups.call_args_list]
+    return max(size.agg(F.max("count")).first()[0] or 0 for size in sizes)
+
+
 def binaries(texts: Iterable[str | None]) -> pa.Array:
     """Texts as tasks receive them."""
     return pa.array([(text or "").encode() for text in texts], pa.binary())

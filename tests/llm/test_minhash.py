@@ -2,18 +2,21 @@
 
 from itertools import combinations
 from random import Random
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
 from scrapledger.llm import queries
 from scrapledger.llm.components import connected_components
+from scrapledger.llm.frames import map_groups
 from scrapledger.llm.minhash import MinHash, drop_near_duplicates, near_duplicates
 from tests.builders import frame
 from tests.compare import assert_same_rows
 from tests.llm.corpus import (
     documents,
     edited,
+    largest_group,
     prose,
     smallest_reachable,
     texts_in,
@@ -100,6 +103,18 @@ def test_null_and_repeated_ids_and_other_columns(spark):
     assert_same_rows(kept.select("doc_id", "text"), [(None, one), (4, one), (9, ""), (10, "")])
 
 
+def test_a_frequent_row_or_id_overfills_no_block(spark, monkeypatch):
+    watched = Mock(wraps=map_groups)
+    monkeypatch.setattr("scrapledger.llm.minhash.map_groups", watched)
+    one, other = prose(1, 200), prose(2, 200)
+    rows = [(1, edited(one, 1, 1)), *[(2, one)] * 150]
+    rows += [(3, other), *((4, edited(other, seed, 1)) for seed in range(150))]
+    result = near_duplicates(documents(spark, rows), MinHash(block_size=16))
+    expected = [(doc_id, 1 if doc_id < 3 else 3) for doc_id, _ in rows]
+    assert_same_rows(result.select("doc_id", "component_id"), expected)
+    assert largest_group(watched) < 50
+
+
 def test_components_of_a_long_shuffled_path_a_star_and_loops(spark):
     path = Random(3).sample(range(100, 200), 100)
     links = [*zip(path, path[1:]), *((50, leaf) for leaf in range(40, 60)), (7, 7), (1, 2), (2, 1)]
