@@ -24,7 +24,7 @@ from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scrapledger.llm.anchors import find_segments
@@ -39,7 +39,14 @@ from scrapledger.llm.arrays import (
     numpy_columns,
     ranges,
 )
-from scrapledger.llm.frames import attach, map_batches, map_groups, utf8, with_text_columns
+from scrapledger.llm.frames import (
+    attach,
+    distinct_documents,
+    map_batches,
+    map_groups,
+    utf8,
+    with_text_columns,
+)
 from scrapledger.llm.suffix_array import common_prefixes, suffix_array
 from scrapledger.session import stored
 
@@ -53,14 +60,14 @@ _SMALL_GROUP = 64
 _DOCUMENT = ("id", "digest")
 _RUN = (*_DOCUMENT, "run_start")
 _SEGMENTS = (
-    "id bigint, digest int, run_start int, start int, size int, anchor bigint, recurs boolean"
+    "id bigint, digest bigint, run_start int, start int, size int, anchor bigint, recurs boolean"
 )
 _GROUP = ("leader", "anchor", "salt")
 _CUT = (
-    "id bigint, digest int, bytes binary, "
+    "id bigint, digest bigint, bytes binary, "
     "start int, leader bigint, anchor bigint, salt int, is_small boolean, is_crowded boolean"
 )
-_FOUND = "id bigint, digest int, start int, end int, bytes binary"
+_FOUND = "id bigint, digest bigint, start int, end int, bytes binary"
 
 
 def remove_repeats(docs: DataFrame, min_length: int = 400, max_group: int = 1024) -> DataFrame:
@@ -77,8 +84,9 @@ def remove_repeats(docs: DataFrame, min_length: int = 400, max_group: int = 1024
     """
     if min_length < 2 or max_group < 2:
         raise ValueError("min_length and max_group must be at least 2")
-    key = _document_key()
-    runs = docs.select(
+    distinct, digest = distinct_documents(docs)
+    key = {"id": F.coalesce(F.col("doc_id").cast("bigint"), F.lit(0)), "digest": digest}
+    runs = distinct.select(
         *(value.alias(name) for name, value in key.items()),
         F.lit(0).alias("run_start"),
         utf8("text").alias("bytes"),
@@ -95,11 +103,6 @@ def remove_repeats(docs: DataFrame, min_length: int = 400, max_group: int = 1024
     )
 
 
-def _document_key() -> dict[str, Column]:
-    doc_id = F.col("doc_id").cast("bigint")
-    return {"id": F.coalesce(doc_id, F.lit(0)), "digest": F.hash(doc_id.isNull(), "text")}
-
-
 def _repeated_spans(runs: DataFrame, window: int, max_group: int) -> DataFrame:
     """Ranges, not yet merged, that cover the repeated windows of some runs of text."""
     spans = None
