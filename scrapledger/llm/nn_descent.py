@@ -5,8 +5,12 @@ projection trees. In each round every vector introduces those that it lists, and
 it, to each other, and all lists keep the best that they have seen. A list that is saturated, full
 of *links* at or above the threshold, is enlarged to hold every link that is found.
 
-When a round finds no new link, recall is audited against brute force for a set of probes. If it
-is too low, new trees and longer lists are brought in and the descent goes on.
+A larger space has deeper trees, which part more pairs, so it gets more of them: a pair at the
+threshold shares a leaf as often at every size.
+
+When a round finds no new link, recall is audited against brute force for a set of probes, which
+grows with the table and with the rarity of links. If recall is too low, new trees and longer lists
+are brought in and the descent goes on.
 
 A group of near copies so large that it overfills a leaf would need lists as long as itself. Its
 links are counted beforehand by :mod:`dense_groups`, and it stays out of the graph.
@@ -15,6 +19,7 @@ links are counted beforehand by :mod:`dense_groups`, and it stays out of the gra
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial, reduce
@@ -29,13 +34,7 @@ from scrapledger.llm.blocks import in_tiles, oversized_groups, with_block_counts
 from scrapledger.llm.components import connected_components
 from scrapledger.llm.dense_groups import Centres, find_centres, split_off_crowds
 from scrapledger.llm.frames import map_batches, map_groups
-from scrapledger.llm.vectors import (
-    by_space,
-    exact_link_counts,
-    first_points,
-    is_usable,
-    unit_vectors,
-)
+from scrapledger.llm.vectors import by_space, exact_link_counts, is_usable, unit_vectors
 from scrapledger.session import stored
 
 _LEAF = ("space", "tree", "cell")
@@ -43,6 +42,8 @@ _TILE = (*_LEAF, "low", "high")
 _EDGES = "node bigint, neighbour bigint, cosine double"
 # Below every cosine: the floor of a list that still has room.
 _NO_FLOOR = -2.0
+# Eight trees of this depth all part a pair at a cosine of 0.93 in under 1 of 1,000 cases.
+_BASE_DEPTH = 4
 
 log = logging.getLogger(__name__)
 
@@ -51,9 +52,12 @@ log = logging.getLogger(__name__)
 class Descent:
     """What counts as a link, and how hard the graph is searched.
 
-    ``n_probes`` vectors, chosen by a hash, are compared with all others to audit recall. After
-    ``max_attempts`` descents below ``target_recall``, the result stands with a warning, unless it
-    is below ``min_recall``.
+    ``n_trees`` holds for a space of up to 16 leaves; larger ones get more.
+
+    To audit recall, a hash chooses ``probe_share`` of the vectors, or about ``n_probes`` if that is
+    more, and these are compared with all others. More are drawn until ``min_linked_probes`` of them
+    have a link or every vector is a probe. After ``max_attempts`` descents below ``target_recall``,
+    the result stands with a warning, unless it is below ``min_recall``.
 
     Groups with about ``crowd_size`` vectors or more in one leaf have their links counted instead
     of listed. Each pass takes out up to ``max_centres`` of them, until none is left.
@@ -71,10 +75,22 @@ class Descent:
     min_recall: float = 0.9
     max_attempts: int = 4
     seed: int = 0
+    probe_share: float = 0.01
+    min_linked_probes: int = 300
 
     def __post_init__(self):
         if not 0 < self.threshold <= 1:
             raise ValueError("the threshold must be a cosine above 0 and at most 1")
+        if not 0 < self.probe_share <= 1 or self.min_linked_probes < 1:
+            raise ValueError("probe_share must be in (0, 1], and min_linked_probes at least 1")
+
+    def trees_at(self, depth: int) -> int:
+        """How many trees of this depth miss a pair at the threshold as rarely as shallow ones."""
+        same_side = 1 - math.acos(self.threshold) / math.pi
+        if depth <= _BASE_DEPTH or same_side == 1:
+            return self.n_trees
+        shallow, deep = (math.log1p(-(same_side**n)) for n in (_BASE_DEPTH, depth))
+        return math.ceil(self.n_trees * shallow / deep)
 
 
 def embedding_duplicates(embeddings: DataFrame, descent: Descent = Descent()) -> DataFrame:
@@ -120,8 +136,7 @@ def neighbour_graph(points: DataFrame, descent: Descent) -> tuple[DataFrame, flo
     ``points`` has ``node``, ``vector``, a ``space`` within which vectors are compared, and that
     space's ``space_size``. Recall is the mean share of a probe's links that its list holds.
     """
-    probes, graph = first_points(points, descent.n_probes, F.xxhash64("node")), None
-    truth = stored(exact_link_counts(points, probes, descent.threshold), "audit")
+    truth, graph = _linked_probes(points, descent), None
     for _ in range(descent.max_attempts):
         graph = _merge(graph, _leaf_edges(points, descent), descent)
         while True:
@@ -145,6 +160,20 @@ def neighbour_graph(points: DataFrame, descent: Descent) -> tuple[DataFrame, flo
     return graph.drop("is_new"), recall
 
 
+def _linked_probes(points: DataFrame, descent: Descent) -> DataFrame:
+    """``(node, n_exact)`` for enough probes to judge recall; empty only if no point has a link."""
+    draw = F.shiftrightunsigned(F.xxhash64("node"), 11) / 2.0**53
+    drawn, share = 0.0, max(descent.probe_share, descent.n_probes / max(points.count(), 1))
+    parts, n_linked = [], 0
+    while drawn < 1 and n_linked < descent.min_linked_probes:
+        probes = points.where((draw >= drawn) & (draw < share))
+        parts.append(stored(exact_link_counts(points, probes, descent.threshold), "audit"))
+        n_linked += parts[-1].count()
+        # Aim a little beyond what seems needed, but do not leap on the word of a few links.
+        drawn, share = share, share * min(1.5 * descent.min_linked_probes / max(n_linked, 1), 16)
+    return reduce(DataFrame.union, parts)
+
+
 def _find_links(points: DataFrame, descent: Descent) -> tuple[DataFrame, float]:
     """Rows of ``node``, a ``neighbour`` and the ``n`` vectors that this stands for, and recall."""
     counted = []
@@ -195,9 +224,7 @@ def _leaf_blocks(points: DataFrame, descent: Descent, block_size: int) -> DataFr
 
 def _leaf_edges(points: DataFrame, descent: Descent) -> DataFrame:
     """First neighbours, from the vectors that random hyperplanes leave on the same sides."""
-    tiles = _leaf_blocks(points, descent, 2 * descent.leaf_size).withColumns(
-        {"low": F.col("block"), "high": F.col("block"), "side": F.col("node")}
-    )
+    tiles = _all_tiles(_leaf_blocks(points, descent, 2 * descent.leaf_size))
     return _compare(tiles, points.withColumn("floor", F.lit(_NO_FLOOR)), descent)
 
 
@@ -223,13 +250,18 @@ def _introductions(points: DataFrame, graph: DataFrame, descent: Descent) -> Dat
     )
     dealt = members.join(stored(cells.where("active"), "cells"), "cell")
     dealt = dealt.withColumn("block", F.pmod(F.xxhash64("node"), "n_blocks"))
-    tiles = in_tiles(dealt, F.sequence(F.lit(0), F.col("n_blocks") - 1))
-    side = F.when(F.col("low") == F.col("high"), F.col("node")).otherwise(F.col("block"))
-    tiles = tiles.withColumns({"tree": F.lit(0), "side": side})
+    tiles = _all_tiles(dealt).withColumn("tree", F.lit(0))
     floors = points.join(lists.drop("cell"), "node", "left").fillna({"floor": _NO_FLOOR})
     return _compare(tiles, floors, descent)
 
 
+def _all_tiles(dealt: DataFrame) -> DataFrame:
+    """Let every block of a cell meet every other, so that cutting the cell parts no pair."""
+    tiles = in_tiles(dealt, F.sequence(F.lit(0), F.col("n_blocks") - 1))
+    side = F.when(F.col("low") == F.col("high"), F.col("node")).otherwise(F.col("block"))
+    return tiles.withColumn("side", side)
+
+
 def _compare(tiles: DataFrame, points: DataFrame, descent: Descent) -> DataFrame:
     """Edges between members of a tile that differ in ``side``, where they may enter a list."""
     members = tiles.drop("space").join(points, "node")
@@ -254,7 +286,7 @@ def _leaves(descent: Descent, points: pa.RecordBatch) -> Iterator[list]:
     for space, rows in by_space(points):
         vectors, (nodes, sizes) = unit_vectors(rows), numpy_columns(rows, "node", "space_size")
         depth = ((int(sizes[0]) - 1) // descent.leaf_size).bit_length()
-        shape = (vectors.shape[1], descent.n_trees, depth)
+        shape = (vectors.shape[1], descent.trees_at(depth), depth)
         planes = np.random.default_rng(descent.seed).standard_normal(shape)
         cells = (np.tensordot(vectors, planes, 1) > 0) @ 2 ** np.arange(depth)
         row, tree = np.indices(cells.shape).reshape(2, -1)

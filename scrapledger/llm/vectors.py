@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scrapledger.llm.arrays import changes
-from scrapledger.llm.frames import map_batches
+from scrapledger.llm.frames import map_groups
+from scrapledger.session import stored
 
 # A bounded set of points: for each space, their nodes and their unit vectors.
 Probes = dict[int, tuple[np.ndarray, np.ndarray]]
@@ -50,20 +53,45 @@ def first_points(points: DataFrame, limit: int, *order: Column | str) -> Probes:
     }
 
 
-def exact_link_counts(points: DataFrame, probes: Probes, threshold: float) -> DataFrame:
+def exact_link_counts(
+    points: DataFrame, probes: DataFrame, threshold: float, block_size: int = 4096
+) -> DataFrame:
     """``(node, n_exact)`` for the probes that have links, by brute force.
 
-    The probes are broadcast and compared with every point of their space in one scan.
+    ``probes`` are rows of ``points``, however many. Each block of them meets each block of the
+    points of its space.
     """
-    shared = points.sparkSession.sparkContext.broadcast(probes)
-
-    def count(batch: pa.RecordBatch) -> Iterator[list]:
-        for space, rows in by_space(batch):
-            if space in shared.value:
-                nodes, vectors = shared.value[space]
-                linked = vectors @ unit_vectors(rows).T >= threshold
-                counts = (linked & (nodes[:, None] != rows["node"].to_numpy())).sum(axis=1)
-                yield [nodes[counts > 0], counts[counts > 0]]
-
-    counts = map_batches(points.select("space", "node", "vector"), count, "node bigint, n bigint")
+    grids = probes.groupBy("space").agg(
+        F.ceil(F.count("*") / block_size).alias("n_rows"),
+        F.ceil(F.max("space_size") / block_size).alias("n_columns"),
+    )
+    grids = stored(grids, "grids")
+
+    def on_grid(rows: DataFrame, dealt: str, copied: str) -> DataFrame:
+        return rows.join(grids, "space").select(
+            "space",
+            "node",
+            "vector",
+            F.lit(dealt == "row").alias("is_probe"),
+            F.pmod(F.xxhash64("node"), f"n_{dealt}s").alias(dealt),
+            F.explode(F.sequence(F.lit(0), F.col(f"n_{copied}s") - 1)).alias(copied),
+        )
+
+    members = on_grid(probes, "row", "column").unionByName(on_grid(points, "column", "row"))
+    count = partial(_count_probe_links, threshold)
+    counts = map_groups(members, ("space", "row", "column"), count, "node bigint, n bigint")
     return counts.groupBy("node").agg(F.sum("n").alias("n_exact"))
+
+
+def _count_probe_links(
+    threshold: float, members: pa.RecordBatch, tiles: list[tuple[int, int]]
+) -> Iterator[list]:
+    for first, end in tiles:
+        tile = members[first:end]
+        probes, points = tile.filter(tile["is_probe"]), tile.filter(pc.invert(tile["is_probe"]))
+        if probes.num_rows and points.num_rows:
+            others, vectors = points["node"].to_numpy(), unit_vectors(points)
+            for _, rows in by_space(probes):
+                nodes, linked = rows["node"].to_numpy(), unit_vectors(rows) @ vectors.T >= threshold
+                counts = (linked & (nodes[:, None] != others)).sum(axis=1)
+                yield [nodes[counts > 0], counts[counts > 0]]

@@ -10,6 +10,7 @@ import pytest
 
 from scrapledger.llm import nn_descent, queries
 from scrapledger.llm.nn_descent import Descent, embedding_duplicates
+from scrapledger.llm.vectors import exact_link_counts
 from tests.compare import assert_same_rows
 from tests.llm.corpus import smallest_reachable, with_clashing_columns
 
@@ -28,6 +29,17 @@ def planted(n_random, group_sizes, noise):
     return [(n, vector.tolist(), int(n % 5 == 0)) for n, vector in enumerate(vectors)]
 
 
+def pairs_at(cosine, n_pairs):
+    """Two arrays of random unit vectors, whose matching rows have the given cosine."""
+    axes = np.linalg.qr(np.random.default_rng(4).normal(size=(n_pairs, 32, 3))).Q
+    return axes[..., 1], cosine * axes[..., 1] + np.sqrt(1 - cosine**2) * axes[..., 2]
+
+
+def points_of(vectors, space_size):
+    common = {"space": 0, "space_size": space_size}
+    return pa.Table.from_pylist([{"node": n, "vector": v, **common} for n, v in enumerate(vectors)])
+
+
 def brute_force(rows):
     ids, vectors, labels = map(np.array, zip(*rows))
     vectors = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
@@ -102,6 +114,44 @@ def test_the_audit_refuses_a_graph_that_misses_links(spark):
         embedding_duplicates(embeddings, feeble)
 
 
+def test_the_audit_draws_more_probes_when_links_are_rare(spark):
+    lonely = np.random.default_rng(5).normal(size=(2000, 32))
+    vectors = np.concatenate([lonely, *pairs_at(0.931, 30)])
+    rows = [(n, vector.tolist(), 1) for n, vector in enumerate(vectors)]
+    feeble = Descent(n_neighbours=1, n_trees=1, leaf_size=1, n_probes=8, max_attempts=1)
+    with pytest.raises(RuntimeError, match="of the probes' links"):
+        embedding_duplicates(spark.createDataFrame(table_of(rows)), feeble)
+
+
+def test_the_audit_grows_with_the_table(spark):
+    points = spark.createDataFrame(points_of(np.concatenate(pairs_at(0.95, 5000)), 10_000))
+    truth = nn_descent._linked_probes(points, Descent(n_probes=1, min_linked_probes=1)).collect()
+    assert 70 < len(truth) < 130 and {row.n_exact for row in truth} == {1}
+
+
+def test_the_audit_counts_each_link_once_across_blocks(spark):
+    points = spark.createDataFrame(points_of(np.concatenate(pairs_at(0.95, 20)), 40))
+    counts = exact_link_counts(points, points.where("node < 30"), 0.93, block_size=2)
+    assert_same_rows(counts, [(n, 1) for n in range(30)])
+
+
+@pytest.mark.parametrize("space_size", [10**3, 10**6, 10**7, 10**9])
+def test_a_pair_at_the_threshold_shares_a_leaf_at_every_size(space_size):
+    def cells(vectors):
+        [leaves] = nn_descent._leaves(Descent(), points_of(vectors, space_size).to_batches()[0])
+        return leaves[-1].reshape(len(vectors), -1)
+
+    one, other = map(cells, pairs_at(0.93, 1000))
+    assert (one == other).any(axis=1).mean() >= 0.995
+
+
+def test_an_overfull_leaf_parts_no_pair(spark):
+    # A space said to be this small has a single leaf.
+    points = spark.createDataFrame(points_of(np.concatenate(pairs_at(0.95, 50)), space_size=4))
+    edges = nn_descent._leaf_edges(points, Descent(n_trees=1, leaf_size=4))
+    assert edges.where("cosine >= 0.93").count() == 100
+
+
 def test_odd_vectors_link_with_nothing_and_copies_with_each_other(spark):
     nan, inf = float("nan"), float("inf")
     odd = [None, [], [0, 0], [1, None], [1, nan], [1, inf], [-inf, 1]]
