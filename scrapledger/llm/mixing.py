@@ -16,14 +16,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scrapledger.llm.frames import spare_name
+from scrapledger.operators.joins import fits_broadcast, lookup_join
 from scrapledger.session import stored
 
-Targets = Mapping[str, Mapping[str, float]]
+Shares = Mapping[str, float] | DataFrame
+Targets = Mapping[str, Shares]
 
-# Values that no target names are pooled, so the targets alone bound the cells; more are refused.
-MAX_CELLS = 1_000_000
-
-_SWEEPS_PER_JOB = 6
+_SWEEPS_PER_CHECK = 6
 # A value whose target exceeds what the corpus has would otherwise be scaled up without end.
 _MAX_RATE = 1e12
 
@@ -57,19 +56,18 @@ def count_cells(docs: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     return stored(docs.groupBy(*values).agg(tokens).where(F.col("n_tokens") > 0), "cells")
 
 
-def tempered_targets(cells: DataFrame, exponent: float = 0.7, n_named: int = 100) -> Targets:
+def tempered_targets(cells: DataFrame, exponent: float = 0.7) -> Targets:
     """Targets that even out each dimension: shares in proportion to a power of the tokens.
 
-    The ``n_named`` largest values of a dimension are named. Together they keep their present
-    share, and so does the tail of the others.
+    Every value gets a target, however many there are. Nulls keep their present share.
     """
-    total, targets = cells.agg(F.sum("n_tokens")).first()[0], {}
+    n, is_known, targets = F.col("n"), F.col("value").isNotNull(), {}
+    sums = [F.sum(n), F.sum(F.when(is_known, n)), F.sum(F.when(is_known, n**exponent))]
     for name in cells.drop("n_tokens").columns:
-        margin = cells.where(F.col(name).isNotNull()).groupBy(F.col(name).alias("value"))
-        largest = margin.agg(F.sum("n_tokens").alias("n")).orderBy(F.desc("n"), "value")
-        tokens = dict(largest.take(n_named))
-        named, tempered = sum(tokens.values()), sum(n**exponent for n in tokens.values())
-        targets[name] = {v: n**exponent / tempered * named / total for v, n in tokens.items()}
+        margin = cells.groupBy(F.col(name).alias("value")).agg(F.sum("n_tokens").alias("n"))
+        total, known, tempered = map(F.lit, margin.agg(*sums).first())
+        share = F.when(is_known, n**exponent / tempered * known).otherwise(n) / total
+        targets[name] = stored(margin.select("value", share.alias("share")), "targets")
     return targets
 
 
@@ -83,40 +81,40 @@ def rake(
     """Each cell's sampling ``probability``, such that the expected tokens meet the targets.
 
     ``targets`` gives, for each dimension, the share of the sampled tokens that each value is to
-    have. Nulls and values that it does not name are pooled as null, and get what is left to 1.
-    The sample is to hold ``token_share`` of all tokens.
+    have. A DataFrame has one row of ``value`` and ``share`` for each, null included, and a value
+    without a row gets nothing. With a mapping, nulls and values that it does not name are pooled
+    as null, and get what is left to 1. The sample is to hold ``token_share`` of all tokens.
 
     No probability exceeds 1: a cell that is used up is taken whole, and the other cells of its
     margins make up for it. Where they cannot, or a named value does not occur, that target is
     missed and a warning logged; the last dimension comes closest.
     """
     _check(targets, token_share)
-    pooled = cells.groupBy(*(_pooled(name, targets).alias(name) for name in targets))
-    table = pooled.agg(F.sum("n_tokens").alias("n_tokens")).withColumn("rate", F.lit(token_share))
     budget = token_share * (cells.agg(F.sum("n_tokens")).first()[0] or 0)
-    probability = F.least("rate", F.lit(1.0))
-
-    def sampled(name: str) -> Column:
-        return F.sum(probability * F.col("n_tokens")).over(Window.partitionBy(name))
-
-    for _ in range(math.ceil(max_sweeps / _SWEEPS_PER_JOB)):
-        # The table is bounded, and in one partition its windows need no shuffle.
-        table = table.repartition(1)
-        for _ in range(_SWEEPS_PER_JOB):
-            table = table.withColumn("previous", probability)
-            for name, shares in targets.items():
-                factor = F.try_divide(budget * _share(name, shares), sampled(name))
-                rate = F.col("rate") * F.coalesce(factor, F.lit(0.0))
-                table = table.withColumn("rate", F.least(rate, F.lit(_MAX_RATE)))
-        misses = [F.abs(sampled(name) - budget * _share(name, targets[name])) for name in targets]
-        table = stored(table.withColumn("miss", F.array_max(F.array(misses))), "rates")
-        change = F.abs(probability - F.col("previous"))
-        moved, missed = table.agg(F.max(change), F.max("miss")).first()
+    table, axes = _with_goals(cells, targets, budget), range(len(targets))
+    is_small = fits_broadcast(table)
+    reachable = _tokens_on_target(table, axes[-1], F.sum("n_tokens"))
+    goals = {f"goal{axis}": _goal_within(table, axis, reachable, budget) for axis in axes[:-1]}
+    table = table.withColumns({**goals, "rate": F.lit(token_share)})
+    for _ in range(math.ceil(max_sweeps / _SWEEPS_PER_CHECK)):
+        # In one partition, the windows over a small table need no shuffle.
+        table = table.repartition(1) if is_small else table
+        for sweep in range(1, _SWEEPS_PER_CHECK + 1):
+            table = table.withColumn("previous", _probability())
+            for axis in axes:
+                table = _scaled(table, axis, is_small)
+            if not is_small or sweep == _SWEEPS_PER_CHECK:
+                table = stored(table, "rates")
+        moved = table.agg(F.max(F.abs(_probability() - F.col("previous")))).first()[0]
         if not moved or moved < tolerance:
             break
-    if missed and missed > 100 * tolerance * budget:
-        log.warning("a target is missed by %.1f%% of the sample", 100 * missed / budget)
-    return table.select(*targets, "n_tokens", probability.alias("probability"))
+    else:
+        log.warning("probabilities still move by %.2g after %d sweeps", moved, max_sweeps)
+    missed = budget - min(_tokens_on_target(table, axis, _sampled()) for axis in axes)
+    if missed > 100 * tolerance * budget:
+        log.warning("the targets are missed by %.1f%% of the sample", 100 * missed / budget)
+    values = [F.col(f"key{axis}")[0].alias(name) for axis, name in enumerate(targets)]
+    return table.select(*values, "n_tokens", _probability().alias("probability"))
 
 
 def mix(
@@ -130,35 +128,103 @@ def mix(
 
     ``docs`` has ``doc_id``, ``n_tokens`` and a column for each dimension. The draw is a hash of
     the id and ``seed``, so reruns and retried tasks agree, and rows that share an id, null or not,
-    share their draw. A document in a cell without tokens has probability 0. Documents are not
-    shuffled. Pass ``cells`` if they have been counted already.
+    share their draw. A document in a cell without tokens has probability 0. Documents are shuffled
+    only if the rates are too many to broadcast. Pass ``cells`` if they have been counted already.
     """
     cells = count_cells(docs, list(targets)) if cells is None else cells
-    name = spare_name(docs, "cell")
-    rates = rake(cells, targets, token_share).select(F.struct("*").alias(name))
-    in_cell = [_pooled(each, targets).eqNullSafe(F.col(name)[each]) for each in targets]
-    probability = F.coalesce(F.col(name)["probability"], F.lit(0.0))
+    cell, rate = spare_name(docs, "cell"), spare_name(docs, "rate")
+    rates = rake(cells, targets, token_share)
+    rates = rates.select(F.array(*targets).alias(cell), F.col("probability").alias(rate))
+    keyed = docs.withColumn(cell, F.array(*(_value(*target) for target in targets.items())))
+    probability = F.coalesce(rate, F.lit(0.0))
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(f"mix {seed}"), "doc_id"), 11) / 2.0**53
     added = {"probability": probability, "sampled": draw < probability}
-    return docs.join(F.broadcast(rates), in_cell, "left").withColumns(added).drop(name)
+    return lookup_join(keyed, rates, [cell]).withColumns(added).drop(cell, rate)
+
+
+def _with_goals(cells: DataFrame, targets: Targets, budget: float) -> DataFrame:
+    """The cells with a numbered ``key`` for each dimension, and that margin's ``goal`` in tokens.
+
+    A key is its value in an array, where nulls are equal in a join.
+    """
+    keys = [F.array(_value(*each)).alias(f"key{axis}") for axis, each in enumerate(targets.items())]
+    table = stored(cells.groupBy(*keys).agg(F.sum("n_tokens").alias("n_tokens")), "cells")
+    for axis, shares in enumerate(targets.values()):
+        key, goal = f"key{axis}", f"goal{axis}"
+        if isinstance(shares, DataFrame):
+            listed = shares.select(F.array(_value("value", shares)).alias(key), "share")
+            table, share = lookup_join(table, listed, [key]), F.coalesce("share", F.lit(0.0))
+        else:
+            share = _share(F.col(key)[0], shares)
+        table = table.withColumn(goal, budget * share).drop("share")
+    return stored(table, "goals")
+
+
+def _scaled(table: DataFrame, axis: int, is_small: bool) -> DataFrame:
+    """Scale the rates so that the margins of one dimension meet their goals, by either route."""
+    key = f"key{axis}"
+    if is_small:
+        table = table.withColumn("sampled", _sampled().over(Window.partitionBy(key)))
+    else:
+        margins = stored(table.groupBy(key).agg(_sampled().alias("sampled")), "margins")
+        table = lookup_join(table, margins, [key])
+    rate = F.col("rate") * F.coalesce(F.try_divide(f"goal{axis}", "sampled"), F.lit(0.0))
+    return table.withColumn("rate", F.least(rate, F.lit(_MAX_RATE))).drop("sampled")
+
+
+def _goal_within(table: DataFrame, axis: int, reachable: float, budget: float) -> Column:
+    """One dimension's goals, scaled alike until what the corpus has for them is ``reachable``.
+
+    Dimensions that disagree on the total would push all rates one way in every sweep, and cells
+    just below a probability of 1 would get stuck there.
+    """
+    goal, scale = F.col(f"goal{axis}"), reachable / budget if budget else 1.0
+    margins = table.groupBy(f"key{axis}", goal).agg(F.sum("n_tokens").alias("n"))
+    while True:
+        is_used_up = scale * goal >= F.col("n")
+        sums = F.sum(F.when(is_used_up, F.col("n"))), F.sum(F.when(~is_used_up, goal))
+        used_up, others = margins.agg(*sums).first()
+        needed = (reachable - (used_up or 0)) / others if others else scale
+        if needed <= scale * (1 + 1e-9):
+            return scale * goal
+        scale = needed
+
+
+def _tokens_on_target(table: DataFrame, axis: int, tokens: Column) -> float:
+    """How many of its margins' ``tokens`` count towards the goals of one dimension."""
+    margins = table.groupBy(f"key{axis}").agg(F.least(tokens, F.max(f"goal{axis}")).alias("n"))
+    return margins.agg(F.sum("n")).first()[0] or 0.0
+
+
+def _probability() -> Column:
+    return F.least("rate", F.lit(1.0))
+
+
+def _sampled() -> Column:
+    return F.sum(_probability() * F.col("n_tokens"))
 
 
-def _pooled(name: str, targets: Targets) -> Column:
+def _value(name: str, shares: Shares) -> Column:
     value = F.col(name).cast("string")
-    return F.when(value.isin(list(targets[name])), value)
+    return value if isinstance(shares, DataFrame) else F.when(value.isin(list(shares)), value)
 
 
-def _share(name: str, shares: Mapping[str, float]) -> Column:
+def _share(value: Column, shares: Mapping[str, float]) -> Column:
     by_value = F.from_json(F.lit(json.dumps(dict(shares))), "map<string, double>")
     rest = max(0.0, 1 - math.fsum(shares.values()))
-    return F.coalesce(F.try_element_at(by_value, name), F.lit(rest))
+    return F.coalesce(F.try_element_at(by_value, value), F.lit(rest))
 
 
 def _check(targets: Targets, token_share: float) -> None:
     if not targets or not 0 < token_share <= 1:
         raise ValueError("name a dimension, and a token_share above 0 and at most 1")
     for name, shares in targets.items():
-        if min(shares.values(), default=0) < 0 or math.fsum(shares.values()) > 1 + 1e-9:
+        if isinstance(shares, DataFrame):
+            repeats = F.count("*") - F.count_distinct(F.array("value"))
+            least, total, n_repeats = shares.agg(F.min("share"), F.sum("share"), repeats).first()
+            if n_repeats:
+                raise ValueError(f"a value of {name} has more than one share")
+        else:
+            least, total = min(shares.values(), default=0), math.fsum(shares.values())
+        if (least or 0) < 0 or (total or 0) > 1 + 1e-9:
             raise ValueError(f"the shares of {name} must not be negative or add up to more than 1")
-    if math.prod(len(shares) + 1 for shares in targets.values()) > MAX_CELLS:
-        raise ValueError(f"the targets span more than {MAX_CELLS} cells")

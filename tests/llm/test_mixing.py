@@ -4,8 +4,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from scrapledger.llm import queries
+from scrapledger.llm import queries, recipe
 from scrapledger.llm.mixing import mix, rake, tempered_targets
+from scrapledger.operators.joins import BROADCAST_BYTES_SETTING
 from tests.builders import frame
 from tests.compare import assert_same_rows
 from tests.llm.corpus import texts_in, with_clashing_columns, words_of
@@ -44,10 +45,33 @@ def test_a_target_out_of_reach_takes_all_there_is_and_warns(spark, caplog):
     assert "missed by 48.0%" in caplog.text
 
 
-def test_tempering_evens_out_the_largest_values_and_leaves_the_tail_its_share(spark):
+def test_tempering_evens_out_all_values_and_leaves_nulls_their_share(spark):
     rows = [("a", None, 640), ("b", None, 160), ("c", None, 100), (None, None, 100)]
-    targets = tempered_targets(frame(spark, CELLS, rows), exponent=0.5, n_named=2)
-    assert targets == {"source": pytest.approx({"a": 0.8 * 2 / 3, "b": 0.8 / 3}), "lang": {}}
+    targets = tempered_targets(frame(spark, CELLS, rows), exponent=0.5)
+    roots = np.sqrt([640, 160, 100])
+    expected = dict(zip("abc", 0.9 * roots / roots.sum())) | {None: 0.1}
+    assert dict(targets["source"].collect()) == pytest.approx(expected)
+    assert dict(targets["lang"].collect()) == {None: 1.0}
+
+
+def test_each_of_a_thousand_sources_gets_its_own_target(spark):
+    tokens = 20_000 // np.arange(1, 1001)
+    rows = [(n, "x " * int(size), "en", f"s{n}") for n, size in enumerate(tokens)]
+    docs = frame(spark, "doc_id bigint, text string, lang string, source string", rows)
+    goals = 0.6 * tokens.sum() * tokens**0.7 / (tokens**0.7).sum()
+    found = [row.probability for row in recipe.mixed(docs).orderBy("doc_id").collect()]
+    assert found == pytest.approx(np.minimum(goals / tokens, 1).tolist(), abs=1e-3)
+
+
+def test_cells_too_many_to_broadcast_get_the_same_probabilities(spark, settings):
+    keys = [(source, lang) for source in ("a", "b", None) for lang in ("en", "fr", None)]
+    rows = [(n, *key, 900 // (n + 1)) for n, key in enumerate(keys)]
+    docs = frame(spark, f"doc_id bigint, {CELLS}", rows)
+    targets = tempered_targets(docs.drop("doc_id"))
+    expected = probabilities(mix(docs, targets, token_share=0.2))
+    settings(BROADCAST_BYTES_SETTING, 0)
+    assert min(expected) > 0
+    assert probabilities(mix(docs, targets, token_share=0.2)) == pytest.approx(expected)
 
 
 def test_the_sample_has_the_target_shares_without_python_or_a_shuffle(spark, capsys):
