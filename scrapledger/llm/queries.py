@@ -60,14 +60,17 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document loses when all repeated strings of 400 bytes are removed."""
+    """What each document loses when all repeated strings of 400 bytes are removed, and where."""
     n_bytes = F.length(utf8("text")).cast("bigint")
+    n_removed = n_bytes - F.length("kept_bytes")
     return remove_repeats(documents(spark, data_dir), min_length=400).select(
         "doc_id",
         n_bytes.alias("n_bytes"),
-        (n_bytes - F.length("kept_bytes")).alias("n_removed"),
+        n_removed.alias("n_removed"),
         F.size("removed_spans").cast("bigint").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        F.coalesce(F.try_divide(n_removed, n_bytes), F.lit(0.0)).alias("removed_share"),
+        "removed_spans",
     )
 
 
