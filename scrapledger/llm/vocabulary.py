@@ -31,7 +31,7 @@ _LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x10
 _PLAIN_WORD = re.compile(f" ?[{_LETTERS}]+")
 
 # Mixes the neighbourhoods of spaces and stops on which common split patterns differ.
-_PROBE = "It's one of the  two.\n\nNew York,\r\n 12 345 ;\n\tx   é Σ 'll  "
+SPLIT_PROBE = "It's one of the  two.\n\nNew York,\r\n 12 345 ;\n\tx   é Σ 'll  "
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -42,11 +42,16 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
-def broadcast_vocabulary(spark: SparkSession, path: str) -> Broadcast[bytes]:
-    """Send a vocabulary file to the executors, which therefore need no copy of their own."""
+def read_vocabulary(path: str) -> bytes:
+    """A vocabulary file, which must be small enough to broadcast."""
     if Path(path).stat().st_size > MAX_VOCABULARY_BYTES:
         raise ValueError(f"{path} is larger than {MAX_VOCABULARY_BYTES} bytes")
-    return spark.sparkContext.broadcast(Path(path).read_bytes())
+    return Path(path).read_bytes()
+
+
+def broadcast_vocabulary(spark: SparkSession, path: str) -> Broadcast[bytes]:
+    """Send a vocabulary file to the executors, which therefore need no copy of their own."""
+    return spark.sparkContext.broadcast(read_vocabulary(path))
 
 
 def load_tokenizer(definition: bytes) -> Tokenizer:
@@ -108,7 +113,7 @@ class Encoder:
         added = self._tokenizer.get_added_tokens_decoder().values()
         has_added_word = any(token.content.strip().isalpha() for token in added)
         self._symbols = None if has_added_word else self._symbols_of_letters()
-        probe = " ".join([_PROBE, *(token.content for token in added), _PROBE])
+        probe = " ".join([SPLIT_PROBE, *(token.content for token in added), SPLIT_PROBE])
         words = [word.as_py().decode() for word in spaced_words(pa.array([probe]))[0]]
         self._by_word = b"".join(self._encode_each(words)) == self._encode_fully([probe])[0]
 
