@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scrapledger.llm import recipe
+from scrapledger.llm.bpe_codec import decode_ids, encode_texts
+from scrapledger.llm.divergence import source_divergence
 from scrapledger.llm.frames import utf8
 from scrapledger.llm.minhash import MinHash, near_duplicates
 from scrapledger.llm.nn_descent import Descent, embedding_duplicates
@@ -119,3 +121,19 @@ def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
     return recipe.mixed(documents(spark, data_dir)).select(
         "doc_id", "source", "lang", "topic", "n_tokens", "probability", "sampled"
     )
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of tokens, and checksums of its ids and of their decoded text."""
+    vocabulary = vocabulary_path(WORD_BPE)
+    return decode_ids(encode_texts(documents(spark, data_dir), vocabulary), vocabulary).select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def source_divergence_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each source, its distance to the others of its language and its 50 most typical terms."""
+    return source_divergence(documents(spark, data_dir))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -27,6 +28,23 @@ def is_space(data: np.ndarray) -> np.ndarray:
     return (data == 0x20) | (data - np.uint8(0x09) < 5)
 
 
+def runs_between(
+    texts: pa.Array, is_gap: Callable[[np.ndarray], np.ndarray], lower_case: bool = False
+) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The runs of bytes between those that ``is_gap`` marks, and the bounds that part the texts."""
+    data, text_bounds = flat_bytes(texts)
+    if lower_case:
+        data = data | (data - np.uint8(ord("A")) < 26).view(np.uint8) * np.uint8(0x20)
+    blank = is_gap(data)
+    begins = changes(blank)
+    begins[text_bounds[text_bounds < len(data)]] = True
+    starts = np.flatnonzero(begins)
+    is_word = ~blank[starts]
+    runs = binary_array(data, np.append(starts, len(data)))
+    words = runs.filter(is_word).dictionary_encode()
+    return words, bounds_of(is_word)[np.searchsorted(starts, text_bounds)]
+
+
 @dataclass(frozen=True)
 class Words:
     """All words of some texts, each as its index in ``distinct``; ``bounds`` parts the texts."""
@@ -38,17 +56,7 @@ class Words:
     @classmethod
     def of(cls, texts: pa.Array, lower_case: bool = False) -> Words:
         """Split texts, after turning A-Z into a-z if asked."""
-        data, text_bounds = flat_bytes(texts)
-        if lower_case:
-            data = data | (data - np.uint8(ord("A")) < 26).view(np.uint8) * np.uint8(0x20)
-        blank = is_space(data)
-        begins = changes(blank)
-        begins[text_bounds[text_bounds < len(data)]] = True
-        starts = np.flatnonzero(begins)
-        is_word = ~blank[starts]
-        runs = binary_array(data, np.append(starts, len(data)))
-        words = runs.filter(is_word).dictionary_encode()
-        bounds = bounds_of(is_word)[np.searchsorted(starts, text_bounds)]
+        words, bounds = runs_between(texts, is_space, lower_case)
         return cls(as_list(words.dictionary), words.indices.to_numpy(), bounds)
 
     def window_hashes(self, width: int) -> tuple[np.ndarray, np.ndarray]:
