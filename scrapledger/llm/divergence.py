@@ -160,10 +160,10 @@ def _changes_against_floors(rated: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def _corrections(rated: DataFrame, audit: Audit) -> DataFrame:
-    """Partial sums of the corrections. Sorting brings the rows that start alike into one tree."""
+    """Partial sums of the corrections. A task sorts its rows, so that like ones share a tree."""
     path = F.sort_array(F.collect_list(F.struct("group", "rate", "floor"))).alias("path")
-    paths = rated.groupBy("lang", "term").agg(path).groupBy("path").count()
-    ordered = paths.repartitionByRange(task_count(rated), "path").sortWithinPartitions("path")
+    paths = rated.groupBy("lang", "term").agg(path).repartition(task_count(rated), "path")
+    ordered = paths.groupBy("path").count().sortWithinPartitions("path")
     return map_batches(ordered, partial(_correct_batch, max_nodes=audit.tree_nodes), _CHANGES)
 
 
