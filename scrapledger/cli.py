@@ -7,10 +7,12 @@ from __future__ import annotations
 
 import inspect
 import logging
+import time
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import UTC, datetime
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,7 +26,9 @@ from scrapledger.plans import (
     gold,
     incremental,
     reconcile,
+    recurring,
     refresh,
+    retention,
     silver,
 )
 from scrapledger.policy import Policy
@@ -32,8 +36,7 @@ from scrapledger.queries.catalog import all_queries
 from scrapledger.session import build_session, changed_settings
 from scrapledger.sources import landing, presets
 from scrapledger.sources.inputs import read_table
-from scrapledger.sources.tables import Table
-from scrapledger.sources.warehouse import Warehouse
+from scrapledger.sources.warehouse import ARCHIVE_VIEW, Warehouse
 from scrapledger.streaming.alerts import AlertStream
 from scrapledger.streaming.bronze import BronzeStream
 from scrapledger.streaming.job import read_arrivals
@@ -57,6 +60,16 @@ def ingest_pulls(spark: SparkSession, args: Namespace) -> None:
     _require_pass(bronze.ingest_pulls(args.landing, Warehouse(spark, args.root), args.loaded_at))
 
 
+def keep_ingesting(spark: SparkSession, args: Namespace) -> None:
+    """Load new API files at intervals, keeping one copy of each table and a log of the runs."""
+    warehouse = Warehouse(spark, args.root)
+    for run_no in count(1):
+        report = recurring.ingest_run(args.landing, warehouse, datetime.now(UTC))
+        if run_no == args.runs:
+            return _require_pass(report)
+        time.sleep(args.pause)
+
+
 def load_exports(spark: SparkSession, args: Namespace) -> None:
     """Load the landed manual exports into Bronze."""
     _require_pass(bronze.load_exports(args.landing, Warehouse(spark, args.root), args.loaded_at))
@@ -101,6 +114,16 @@ def full_refresh(spark: SparkSession, args: Namespace) -> None:
     _require_pass(report)
 
 
+def rebuild_gold(spark: SparkSession, args: Namespace) -> None:
+    """Replace Gold and the extract from the stored Bronze, countries and notes."""
+    refresh.rebuild_gold(Warehouse(spark, args.root), _policy(args))
+
+
+def restore(spark: SparkSession, args: Namespace) -> None:
+    """Roll Bronze, Gold and the extract back to the pulls of a moment, from the archive."""
+    refresh.restore(Warehouse(spark, args.root), args.moment, args.loaded_at, _policy(args))
+
+
 def reconcile_loads(spark: SparkSession, args: Namespace) -> None:
     """Check that the stored API load of each dataset equals its stored export."""
     stages = reconcile.reconcile_warehouse(Warehouse(spark, args.root), args.strict)
@@ -114,8 +137,11 @@ def audit_warehouse(spark: SparkSession, args: Namespace) -> None:
 
 
 def sql(spark: SparkSession, args: Namespace) -> None:
-    """Run a statement on a warehouse's Silver and Gold, and show its first rows or store all."""
-    silver.attach(Warehouse(spark, args.root))
+    """Run a statement on Silver, Gold and the archive, and show its first rows or store all."""
+    warehouse = Warehouse(spark, args.root)
+    silver.attach(warehouse)
+    if ARCHIVE_VIEW in args.statement.lower():
+        warehouse.archive.publish(warehouse.name_of(ARCHIVE_VIEW))
     _show_or_store(spark.sql(args.statement), args)
 
 
@@ -155,10 +181,17 @@ def query(spark: SparkSession, args: Namespace) -> None:
     _show_or_store(all_queries()[args.name](spark, args.data_dir), args)
 
 
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite each table that many loads have added to as one version."""
+    for table in Warehouse(spark, args.root).stored_tables():
+        table.compact()
+
+
 def list_superseded(spark: SparkSession, args: Namespace) -> None:
-    """Print the subfolders of a stored table that can be removed to free space."""
-    for path in Table(spark, args.table).superseded():
-        print(path)
+    """Print the folders of a warehouse that hold no current row, and can be removed."""
+    for table in Warehouse(spark, args.root).stored_tables():
+        for path in retention.superseded(table):
+            print(path)
 
 
 def build_parser() -> ArgumentParser:
@@ -175,7 +208,7 @@ def build_parser() -> ArgumentParser:
         "job": {"choices": ("bronze", "silver", "alerts", "monitor", "reconcile")},
         "inbox": {"help": "folder in which Parquet files arrive"},
         "name": {"choices": all_queries(), "metavar": "name", "help": "one of: %(choices)s"},
-        "table": {"help": "folder of one stored table"},
+        "moment": {"type": datetime.fromisoformat, "help": "pull time, in ISO form and UTC"},
         "data_dir": {"help": "folder of input tables"},
         "--loaded-at": {
             "type": datetime.fromisoformat,
@@ -187,6 +220,8 @@ def build_parser() -> ArgumentParser:
         "--notes": {"help": "Parquet table of anomaly notes (default: the European ones)"},
         "--extract": {"help": "folder of the CSV extract (default: under the output root)"},
         "--years": {"type": int, "nargs": "+", "help": "years to show (default: per panel)"},
+        "--pause": {"type": float, "default": 3600, "help": "seconds between runs (default: 3600)"},
+        "--runs": {"type": int, "help": "end after this many runs (default: never)"},
         "--every": {"help": "keep running at this interval, such as '5 minutes'"},
         "--files-per-batch": {"type": int, "help": "most files in one batch"},
         "--output": {"help": "new folder for the result as Parquet"},
@@ -205,6 +240,7 @@ def build_parser() -> ArgumentParser:
     judging = ("--countries", "--notes", *limits)
     add(ingest_api, "landing", "root", "--loaded-at")
     add(ingest_pulls, "landing", "root", "--loaded-at")
+    add(keep_ingesting, "landing", "root", "--pause", "--runs")
     add(load_exports, "landing", "root", "--loaded-at")
     add(load_code_lists, "landing", "root", "--loaded-at", "--strict")
     add(build_silver, "root", "--countries", "--strict")
@@ -212,6 +248,8 @@ def build_parser() -> ArgumentParser:
     add(publish_extract, "root", "--extract")
     add(refresh_dashboard, "root", "--extract", "--years", *limits)
     add(full_refresh, "landing", "root", "--loaded-at", *judging)
+    add(rebuild_gold, "root", *limits)
+    add(restore, "root", "moment", "--loaded-at", *limits)
     add(reconcile_loads, "root", "--strict")
     add(audit_warehouse, "root")
     add(sql, "root", "statement", "--output")
@@ -219,7 +257,8 @@ def build_parser() -> ArgumentParser:
     add(refresh_gold, "pulls", "root", *judging)
     add(stream, "job", "inbox", "root", "--every", "--files-per-batch", *judging)
     add(query, "name", "data_dir", "--output")
-    add(list_superseded, "table")
+    add(compact, "root")
+    add(list_superseded, "root")
     return parser
 
 

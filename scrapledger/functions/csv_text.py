@@ -22,7 +22,7 @@ _RECORD = rf'(?>[^"\r\n]+|{_OPENED}"?|"|\r(?!\n))++'
 _FIELD = rf'(?:{_OPENED}"?)?+[^,]*'
 
 _SOUND_TEXT = rf'\A(?>[^"]+|{_OPENED}"|(?<=[^,\n])")*+\z'
-_FIRST_LINE = rf'\A(?>[^"\n]+|{_OPENED}"?|")*+\n'
+_LINE = rf'(?>[^"\n]+|{_OPENED}"?|")*+\n'
 
 
 def split_records(text: Column) -> Column:
@@ -37,7 +37,13 @@ def first_record(text: Column) -> Column:
 
 def first_line(text: Column) -> Column:
     """The text up to and including the first line break outside quotes; '' if there is none."""
-    return F.regexp_extract(text, _FIRST_LINE, 0)
+    return F.regexp_extract(text, rf"\A{_LINE}", 0)
+
+
+def unfinished_line(text: Column) -> Column:
+    """The text after the last line break outside quotes; all of it if there is none."""
+    after_lines = F.regexp_replace(text, rf"\A(?>{_LINE})*+", "")
+    return F.when(text.contains('"'), after_lines).otherwise(F.substring_index(text, "\n", -1))
 
 
 def has_sound_quoting(text: Column) -> Column:

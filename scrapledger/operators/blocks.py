@@ -4,6 +4,9 @@ A block may be cut anywhere, so what its quotes and line breaks mean depends on
 But it can start in only three states. Each block is summed up for all three, a prefix scan over
 those summaries tells its true state, and the text is then recut between records in one shuffle.
 Every part gets its file's header, and is judged and split just as a small file is.
+
+The summaries also hold the bytes before a block's first record end and after its last. With the
+scan they give the length of every record that spans blocks, before any text is put together.
 """
 
 from __future__ import annotations
@@ -14,12 +17,9 @@ from pyspark.sql import functions as F
 from scrapledger.functions import csv_text
 from scrapledger.functions.text import is_white_space
 from scrapledger.operators.joins import lookup_join
-from scrapledger.operators.landed import BLANK, FETCH_FAILED, MALFORMED
+from scrapledger.operators.landed import BLANK, FETCH_FAILED, MALFORMED, max_record_bytes
 from scrapledger.session import materialize
 
-# A part has to fit into a row. Only a quote that is left open makes a record this long.
-MAX_PART_BYTES = 256 * 1024 * 1024
-
 # The states of a reader, each with a text that leads to it. Just after a closing quote the same
 # holds as at the start of a field: another quote leads back inside.
 _AT_FIELD_START, _IN_PLAIN_FIELD, _IN_QUOTES = _STATES = range(3)
@@ -33,9 +33,9 @@ def standalone_parts(files: DataFrame, blocks: DataFrame) -> DataFrame:
     """Rows with the columns of ``files``, the file's delivery ``fault``, and a part in ``body``.
 
     ``files`` has a unique ``file`` and its ``n_blocks``, and ``blocks`` has ``file``, ``block_no``
-    and ``body``. Repeated blocks count once. A file that lacks a block from 0 up to ``n_blocks``
-    has failed; where that is null, block numbers only give the order. A file with a fault has one
-    empty part.
+    and ``body``, and in ``n_skipped`` the bytes of lines that were too long to read. Repeated
+    blocks count once. A file that lacks a block from 0 up to ``n_blocks`` has failed; where that is
+    null, block numbers only give the order. A file with a fault has one empty part.
     """
     number, described = F.col("block_no"), files.drop("n_blocks")
     blocks = lookup_join(blocks, files.select("file", "n_blocks"), ["file"], "inner")
@@ -60,35 +60,51 @@ def standalone_parts(files: DataFrame, blocks: DataFrame) -> DataFrame:
 
 
 def _placed(blocks: DataFrame) -> DataFrame:
-    """Each distinct block's size, the ``state`` at its start and the ``part`` that it starts in.
+    """Each distinct block's ``state`` at its start, and the ``part`` that it starts in.
 
     A new part starts after the first line break outside quotes of every block that has one.
+    ``n_head`` counts the bytes up to there, or all if there is none, and ``n_tail`` those after the
+    last.
     """
-    body = F.col("body")
-    summaries = blocks.select(
+    body, texts = F.col("body"), [F.concat(F.lit(lead), "body") for lead in _LEADS_TO]
+    ends = blocks.withColumns(
+        {
+            "n_first": F.array([F.octet_length(csv_text.first_line(text)) for text in texts]),
+            "rests": F.array([csv_text.unfinished_line(text) for text in texts]),
+        }
+    )
+    steps, sizes = [], []
+    for state, lead in enumerate(_LEADS_TO):
+        n_first, rest = F.col("n_first")[state], F.col("rests")[state]
+        steps.append((n_first > 0).cast("bigint") * len(_STATES) + _state_after(rest))
+        n_head = F.when(n_first > 0, n_first - len(lead)).otherwise(F.octet_length(body))
+        n_tail = F.when(n_first > 0, F.octet_length(rest)).otherwise(0).alias("n_tail")
+        sizes.append(F.struct((n_head + F.col("n_skipped")).alias("n_head"), n_tail))
+    summaries = ends.select(
         "file",
         "block_no",
-        F.array([_step(F.concat(F.lit(text), body)) for text in _LEADS_TO]).alias("steps"),
-        F.octet_length(body).alias("n_bytes"),
-        is_white_space(body).alias("is_blank"),
+        F.array(steps).alias("steps"),
+        F.array(sizes).alias("sizes"),
+        (is_white_space(body) & (F.col("n_skipped") == 0)).alias("is_blank"),
     )
     summaries = materialize(summaries.distinct())
     starts = _scan(summaries, summaries.agg(F.max("block_no")).first()[0] or 0)
     state, part = F.col("position") % len(_STATES), F.expr(f"position div {len(_STATES)}")
-    placed = summaries.join(starts, ["file", "block_no"])
-    return materialize(placed.withColumns({"state": state, "part": part}).drop("steps", "position"))
+    placed = summaries.join(starts, ["file", "block_no"]).withColumns(
+        {"state": state, "part": part, "sizes": F.get("sizes", state.cast("int"))}
+    )
+    return materialize(placed.select("file", "block_no", "state", "part", "sizes.*", "is_blank"))
 
 
-def _step(text: Column) -> Column:
-    """Where reading a text ends, as a position: three times the parts begun, plus the state."""
-    state = (
-        F.when(~csv_text.has_sound_quoting(text), _IN_QUOTES)
-        .when((text == "") | text.endswith(",") | text.endswith("\n"), _AT_FIELD_START)
-        .when(~text.endswith('"'), _IN_PLAIN_FIELD)
-        .when(csv_text.has_sound_quoting(F.concat(text, F.lit('"'))), _IN_PLAIN_FIELD)
+def _state_after(line: Column) -> Column:
+    """The state in which reading an unfinished line ends."""
+    return (
+        F.when(~csv_text.has_sound_quoting(line), _IN_QUOTES)
+        .when((line == "") | line.endswith(","), _AT_FIELD_START)
+        .when(~line.endswith('"'), _IN_PLAIN_FIELD)
+        .when(csv_text.has_sound_quoting(F.concat(line, F.lit('"'))), _IN_PLAIN_FIELD)
         .otherwise(_AT_FIELD_START)
     )
-    return (csv_text.first_line(text) != "").cast("bigint") * len(_STATES) + state
 
 
 def _advance(position: Column, steps: Column) -> Column:
@@ -119,8 +135,12 @@ def _scan(summaries: DataFrame, last_number: int) -> DataFrame:
 
 def _faults(files: DataFrame, placed: DataFrame) -> DataFrame:
     """``(file, fault)``, as far as that is known without putting any text together."""
-    parts = placed.groupBy("file", "part").agg(
-        F.count("*").alias("n"), F.sum("n_bytes").alias("size"), F.min("is_blank").alias("is_blank")
+    heads = placed.select("file", "part", "is_blank", F.lit(1).alias("n"), "n_head")
+    tails = placed.select("file", F.col("part") + 1, "is_blank", F.lit(0), "n_tail")
+    # A part holds one record that spans blocks: a block's tail, and the heads that follow it.
+    parts = heads.union(tails).groupBy("file", "part")
+    parts = parts.agg(
+        F.sum("n").alias("n"), F.sum("n_head").alias("size"), F.min("is_blank").alias("is_blank")
     )
     found = parts.groupBy("file").agg(
         F.sum("n").alias("n"), F.max("size").alias("size"), F.min("is_blank").alias("is_blank")
@@ -128,7 +148,7 @@ def _faults(files: DataFrame, placed: DataFrame) -> DataFrame:
     fault = (
         F.when(F.coalesce("n", F.lit(0)) < F.col("n_blocks"), FETCH_FAILED)
         .when(F.coalesce("is_blank", F.lit(True)), BLANK)
-        .when(F.col("size") > MAX_PART_BYTES, MALFORMED)
+        .when(F.col("size") > max_record_bytes(files.sparkSession) + len("\r\n"), MALFORMED)
     )
     return materialize(files.join(found, "file", "left").select("file", fault.alias("fault")))
 

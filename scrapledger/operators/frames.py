@@ -54,11 +54,6 @@ def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
-def row_in_partition() -> Column:
-    """A row's place in its partition, from 0."""
-    return F.monotonically_increasing_id().bitwiseAND(2**_ROW_BITS - 1)
-
-
 def with_position(rows: DataFrame, *order: Column | str) -> DataFrame:
     """Number all rows from 1 in the given order, as a leading ``position`` column.
 

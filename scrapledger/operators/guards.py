@@ -10,6 +10,12 @@ from scrapledger.operators.joins import unmatched
 
 ERROR = "error"
 WARNING = "warning"
+SEVERITIES = {
+    "blank_payload": ERROR,
+    "empty_codelist": WARNING,
+    "no_code_rows": ERROR,
+    "no_components": ERROR,
+}
 
 # The columns that can name what a finding is about, with their types.
 _SUBJECTS = {"file_id": "bigint", "doc_id": "bigint", "codelist_id": "string"}
@@ -18,7 +24,7 @@ _SUBJECTS = {"file_id": "bigint", "doc_id": "bigint", "codelist_id": "string"}
 def blank_payloads(files: DataFrame) -> DataFrame:
     """An error for each landed file that was delivered but holds nothing."""
     blank = files.where(landed.delivery_fault() == landed.BLANK).select("file_id")
-    return _findings(blank, "blank_payload", ERROR)
+    return _findings(blank, "blank_payload")
 
 
 def structure_findings(structures: DataFrame, table: DataFrame) -> DataFrame:
@@ -31,17 +37,16 @@ def structure_findings(structures: DataFrame, table: DataFrame) -> DataFrame:
     empty_lists = unmatched(codelists.list_owners(structures), table, ["codelist_id"])
     no_rows = table.groupBy().count().where(F.col("count") == 0)
     return (
-        _findings(stubs, "no_components", ERROR)
-        .unionByName(_findings(empty_lists, "empty_codelist", WARNING))
-        .unionByName(_findings(no_rows, "no_code_rows", ERROR))
+        _findings(stubs, "no_components")
+        .unionByName(_findings(empty_lists, "empty_codelist"))
+        .unionByName(_findings(no_rows, "no_code_rows"))
     )
 
 
-def _findings(subjects: DataFrame, check_name: str, severity: str) -> DataFrame:
+def _findings(subjects: DataFrame, check_name: str) -> DataFrame:
     named = [
         (F.col(name) if name in subjects.columns else F.lit(None).cast(dtype)).alias(name)
         for name, dtype in _SUBJECTS.items()
     ]
-    return subjects.select(
-        F.lit(check_name).alias("check_name"), *named, F.lit(severity).alias("severity")
-    )
+    severity = F.lit(SEVERITIES[check_name]).alias("severity")
+    return subjects.select(F.lit(check_name).alias("check_name"), *named, severity)

@@ -30,26 +30,51 @@ _MAX_BUCKETS = 65_536
 _FIELD_OVERHEAD_BYTES = 24
 # Cells are hashed to tasks, which comes out even only if each task gets several.
 _CELLS_PER_TASK = 8
+_MAX_NAMED_VALUES = 1000
 
 
-def fits_broadcast(lookup: DataFrame) -> bool:
-    """Measure whether ``lookup``, uncompressed, is within the broadcast limit."""
-    limit = _setting(lookup, BROADCAST_BYTES_SETTING, DEFAULT_BROADCAST_BYTES)
-    text = F.concat_ws("", *[F.col(name).cast("string") for name in lookup.columns])
-    row_bytes = F.octet_length(text) + _FIELD_OVERHEAD_BYTES * len(lookup.columns)
-    return (lookup.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+def total_bytes(rows: DataFrame) -> Column:
+    """An aggregate for the uncompressed size of these rows."""
+    text = F.concat_ws("", *[F.col(name).cast("string") for name in rows.columns])
+    row_bytes = F.octet_length(text) + _FIELD_OVERHEAD_BYTES * len(rows.columns)
+    return F.coalesce(F.sum(row_bytes), F.lit(0))
+
+
+def fits_broadcast(lookup: DataFrame, n_bytes: int | None = None) -> bool:
+    """Whether ``lookup`` is within the broadcast limit; its size is measured unless given."""
+    if n_bytes is None:
+        n_bytes = lookup.agg(total_bytes(lookup)).first()[0]
+    return n_bytes <= _setting(lookup, BROADCAST_BYTES_SETTING, DEFAULT_BROADCAST_BYTES)
 
 
 def lookup_join(
-    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left"
+    facts: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    n_bytes: int | None = None,
 ) -> DataFrame:
     """Broadcast a lookup to the facts if it fits, else join them as :func:`balanced_join` does.
 
-    ``how`` is inner, left, left_semi or left_anti.
+    ``how`` is inner, left, left_semi or left_anti. ``n_bytes`` is the lookup's
+    :func:`total_bytes`, if that is known already.
     """
+    if n_bytes is not None and fits_broadcast(lookup, n_bytes):
+        return facts.join(F.broadcast(lookup), list(on), how)
     return _choose_join(facts, [lookup], list(on), how)(facts)
 
 
+def narrow_scan(scan: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """Spare a later join with ``wanted`` the files and row groups that lack its values of a column.
+
+    A few values are named to the scan, and of many only their range. No matching row is lost.
+    """
+    values = [value for (value,) in wanted.select(column).distinct().take(_MAX_NAMED_VALUES + 1)]
+    if len(values) <= _MAX_NAMED_VALUES:
+        return scan.where(F.col(column).isin(values))
+    return scan.where(F.col(column).between(*wanted.agg(F.min(column), F.max(column)).first()))
+
+
 def add_lookups(facts: DataFrame, lookups: Mapping[str, DataFrame]) -> DataFrame:
     """Left-join several lookups, each on the column that keys it.
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scrapledger.datasets import API, API_FIELDS, DATASETS, EXPORT, Dataset
@@ -17,8 +17,6 @@ from scrapledger.functions import csv_text
 from scrapledger.functions.arrays import absent_from, has_repeats
 from scrapledger.functions.text import is_white_space
 from scrapledger.operators.frames import with_computed_once
-from scrapledger.operators.joins import lookup_join
-from scrapledger.session import materialize
 
 FEED_KEY = ("route", "dataset", "feed")
 FILE_KEY = (*FEED_KEY, "pulled_at", "file_id", "origin")
@@ -37,6 +35,16 @@ STATUSES = (GOOD, FETCH_FAILED, BLANK, MALFORMED)
 # How much of a response the audit quotes, in characters.
 QUOTED_CHARS = 400
 
+# A record has to fit into a row. A file with a longer one is malformed, however it is read; in
+# practice only a stray quote or foreign line ends make a record this long.
+MAX_RECORD_BYTES_SETTING = "spark.scrapledger.maxRecordBytes"
+DEFAULT_MAX_RECORD_BYTES = 256 * 1024 * 1024
+
+
+def max_record_bytes(spark: SparkSession) -> int:
+    """The session's limit on one CSV record, without its line end."""
+    return int(spark.conf.get(MAX_RECORD_BYTES_SETTING, str(DEFAULT_MAX_RECORD_BYTES)))
+
 
 def delivery_fault() -> Column:
     """'fetch_failed' or 'blank' for a file that has nothing to parse, else null."""
@@ -77,21 +85,22 @@ def combine_parts(status: DataFrame) -> DataFrame:
 def unseen_files(files: DataFrame, seen: DataFrame) -> DataFrame:
     """The files that an earlier :func:`file_status` lacks, or that have landed again since.
 
-    A failed fetch does not count as seen, since the block that it lacked may have arrived.
+    A failed upload does not count as seen, since the block that it lacked may have arrived.
     """
-    identity, seen = list(LANDING_KEY), seen.where(F.col("status") != FETCH_FAILED)
-    new = materialize(files.select(*identity).join(seen, identity, "left_anti"))
-    # This bound reaches the scan, which can then skip the bodies of the older files.
-    earliest = F.lit(new.agg(F.unix_micros(F.min("landed_at"))).first()[0]).cast("bigint")
-    recent = files.where(F.col("landed_at") >= F.timestamp_micros(earliest))
-    return lookup_join(recent, new, identity, "left_semi")
+    is_final = (F.col("status") != FETCH_FAILED) | (F.col("origin") != BULK)
+    return files.join(seen.where(is_final), list(LANDING_KEY), "left_anti")
 
 
-def newest_good_files(status: DataFrame) -> DataFrame:
-    """The key of each feed's newest good file: by ``pulled_at``, ``file_id``, then bulk first."""
+def newest_files(files: DataFrame) -> DataFrame:
+    """The key of each feed's newest file: by ``pulled_at``, ``file_id``, then bulk first."""
     age = F.struct("pulled_at", "file_id", (F.col("origin") == BULK).alias("is_bulk"), "origin")
-    feeds = status.where(F.col("status") == GOOD).groupBy(*FEED_KEY)
-    return feeds.agg(F.max(age).alias("newest")).select(*FEED_KEY, "newest.*").drop("is_bulk")
+    feeds = files.groupBy(*FEED_KEY).agg(F.max(age).alias("newest"))
+    return feeds.select(*FEED_KEY, "newest.*").drop("is_bulk")
+
+
+def newest_good_files(status: DataFrame) -> DataFrame:
+    """The :func:`newest_files` among the good ones of a :func:`file_status`."""
+    return newest_files(status.where(F.col("status") == GOOD))
 
 
 def mark_current(files: DataFrame, among: DataFrame) -> DataFrame:
@@ -151,7 +160,7 @@ def payload_audit(files: DataFrame) -> DataFrame:
 def file_headers(files: DataFrame) -> DataFrame:
     """Each file's key and ``header``, for callers that do not need the files to be judged."""
     header = csv_text.split_fields(csv_text.first_record(F.col("body")))
-    return files.select(*FILE_KEY, F.when(_is_answer(), header).alias("header"))
+    return files.select(*LANDING_KEY, F.when(_is_answer(), header).alias("header"))
 
 
 def header_drift(headers: DataFrame) -> DataFrame:
@@ -165,9 +174,9 @@ def header_drift(headers: DataFrame) -> DataFrame:
     )
     return (
         headers.where((F.col("route") == API) & header.isNotNull())
-        .select(*FILE_KEY, header, F.explode(baselines).alias("baseline", "expected"))
+        .select(*LANDING_KEY, header, F.explode(baselines).alias("baseline", "expected"))
         .select(
-            *FILE_KEY,
+            *LANDING_KEY,
             "baseline",
             (header == expected).alias("header_matches"),
             absent_from(expected, header).alias("missing"),
@@ -208,10 +217,12 @@ def _judged(files: DataFrame) -> DataFrame:
     declared_width = _of_dataset(lambda dataset: len(dataset.export_columns))
     width = F.when(is_api, F.size(header)).otherwise(declared_width)
     other_widths = F.array_remove(F.transform(_after_header(), csv_text.count_fields), width)
+    longest = F.array_max(F.transform("records", F.octet_length))
     is_sound = (
         csv_text.has_sound_quoting(body)
         & ~(is_api & has_repeats(header))
         & (F.size(other_widths) == 0)
+        & (longest <= max_record_bytes(files.sparkSession))
     )
     status = F.coalesce("fault", F.when(is_sound, GOOD).otherwise(MALFORMED))
     return with_computed_once(_split(files), "status", status)

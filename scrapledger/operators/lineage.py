@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from scrapledger.datasets import API, DETAIL
 from scrapledger.functions.text import number_of, year_of
 from scrapledger.functions.times import utc_moment
-from scrapledger.operators.landed import FILE_KEY, GOOD, mark_current
+from scrapledger.operators.landed import FILE_KEY, GOOD, LANDING_KEY, mark_current
 from scrapledger.operators.silver import is_placeable
 
 
@@ -51,10 +51,10 @@ def pull_report(log: DataFrame, archived: DataFrame, drift: DataFrame) -> DataFr
     )
     details = ("n_rows", "n_geos", "header_matches", "missing", "extra")
     return (
-        mark_current(log.select(*file, "status"), among=log)
+        mark_current(log.select(*LANDING_KEY, "status"), among=log)
         .join(counts, file, "left")
         .fillna({"n_rows": 0, "n_geos": 0})
-        .join(drift.where(F.col("baseline") == API), file, "left")
+        .join(drift.where(F.col("baseline") == API), list(LANDING_KEY), "left")
         .withColumns({name: F.when(F.col("status") == GOOD, F.col(name)) for name in details})
         .select("origin", "file_id", "dataset", "feed", "status", *details, "is_current")
     )

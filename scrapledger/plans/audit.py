@@ -43,6 +43,22 @@ def audit_warehouse(warehouse: Warehouse, strict: bool = False) -> DataFrame:
     return results
 
 
+def published_figures(warehouse: Warehouse) -> DataFrame:
+    """Per area, what an attached reader sees under the names of Silver's observations and Gold.
+
+    That is the number of rows, their last year, and the sum of their values or recycling rates.
+    """
+    values = {view_name(dataset): dataset.value_column for dataset in DATASETS}
+
+    def figures(name: str, value: str) -> DataFrame:
+        per_area = warehouse.spark.table(warehouse.name_of(name)).groupBy("geo")
+        sums = per_area.agg(F.count("*"), F.max("year"), F.sum(value))
+        return sums.toDF("geo", "n_rows", "last_year", "value_sum")
+
+    values[GOLD_TABLE] = "recycling_rate"
+    return stack({name: figures(name, value) for name, value in values.items()}, "object_name")
+
+
 def _check_key(warehouse: Warehouse, name: str, key: Sequence[str]) -> DataFrame:
     counts = key_uniqueness(warehouse.spark.table(warehouse.name_of(name)), key)
     return _results(warehouse, name, counts, {"unique_key": F.col("n_rows") - F.col("n_keys")})

@@ -1,15 +1,18 @@
 """Loading landed files into Bronze.
 
-Every file is a whole copy of its feed, so Bronze holds each feed's newest good file. A log of
-all files seen so far tells which one that is, even once the landing folder has been emptied, and
-spares judging any file twice. It is written last: a load that stops earlier is simply run again.
+Every file is a whole copy of its feed, so Bronze holds each feed's newest good file. A log of all
+files seen so far tells which one that is, even once the landing folder has been emptied. It is
+also the checkpoint of the loads: only files that it lacks are read, and they are added to it last,
+so a load that stops earlier is simply run again. A load writes rows for its new files only.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections import Counter
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,22 +20,35 @@ from pyspark.sql import functions as F
 from scrapledger.datasets import API, DATASETS, EXPORT, Dataset
 from scrapledger.functions.times import utc_moment
 from scrapledger.operators import codelists, guards, landed, lineage
-from scrapledger.operators.joins import lookup_join
-from scrapledger.operators.landed import FILE_KEY, GOOD, LANDING_KEY
+from scrapledger.operators.joins import lookup_join, total_bytes
+from scrapledger.operators.landed import FILE_KEY, GOOD, LANDING_KEY, STATUSES
 from scrapledger.plans import gates
-from scrapledger.session import materialize, run_together
+from scrapledger.session import materialize, observe, run_together, scratch_space
 from scrapledger.sources.landing import Landing, read_landing, read_structure_docs
 from scrapledger.sources.structure_xml import parse_structures
 from scrapledger.sources.tables import Table
 from scrapledger.sources.warehouse import Warehouse
 
 
+class Changes(NamedTuple):
+    """What was new in one dataset's files."""
+
+    n_new_files: int
+    n_bad_files: int
+    n_feeds_replaced: int
+
+
 @dataclass(frozen=True)
 class LoadReport:
-    """The outcome of one load; the single findings are in the warehouse's audit tables."""
+    """The outcome of one load; the single findings are in the warehouse's audit tables.
+
+    ``files_by_status`` counts all landed files, new or not, so that a rerun cannot hide a bad one.
+    ``changes`` tells for each dataset what this very load found.
+    """
 
     files_by_status: dict[str, int]
     structure_errors: int = 0
+    changes: dict[Dataset, Changes] = field(default_factory=dict, compare=False, repr=False)
 
     @property
     def passed(self) -> bool:
@@ -43,26 +59,46 @@ class LoadReport:
 class Judged:
     """Files that have been judged, once, and set against the log of earlier ones.
 
-    ``history`` is the log with these files. ``good`` has the status of those that can be loaded,
-    ``current`` the keys of those that are their feed's newest, and ``texts`` the CSV texts of the
-    good ones, marked ``is_current``.
+    ``status`` has the files that are new to the log, ``good`` those that can be loaded, ``current``
+    the keys of those that are their feed's newest, and ``texts`` the CSV texts of the good ones,
+    marked ``is_current``. ``changes`` and ``files_by_status`` are counted along the way.
     """
 
     def __init__(self, landing: Landing, log: DataFrame | None = None):
+        texts, status = (landing if log is None else landing.unseen(log)).texts_and_status()
         if log is not None:
-            landing = landing.only(partial(landed.unseen_files, seen=log))
-        texts, status = landing.texts_and_status()
-        self.history = status = materialize(status)
-        if log is not None:
-            self.history = status.unionByName(log.join(status, list(LANDING_KEY), "left_anti"))
-        self.good = status.where(F.col("status") == GOOD)
-        marked = materialize(landed.mark_current(self.good.select(*FILE_KEY), among=self.history))
+            status = status.join(log, [*LANDING_KEY, "status"], "left_anti")
+
+        is_in = {dataset: F.col("dataset") == dataset.name for dataset in DATASETS}
+        by_status = {
+            (dataset, name): F.count_if(is_in[dataset] & (F.col("status") == name))
+            for dataset in DATASETS
+            for name in STATUSES
+        }
+        self.status, n_files = observe(status, materialize, by_status)
+        self.good = self.status.where(F.col("status") == GOOD)
+
+        history = self.status if log is None else self.status.unionByName(log)
+        marked = landed.mark_current(self.good.select(*FILE_KEY), among=history)
+        sizes = {dataset: F.count_if(is_in[dataset] & F.col("is_current")) for dataset in DATASETS}
+        marked, sizes = observe(marked, materialize, {**sizes, "bytes": total_bytes(marked)})
         self.current = marked.where("is_current")
-        self.texts = lookup_join(texts, marked, FILE_KEY, "inner")
+        self.texts = lookup_join(texts, marked, FILE_KEY, "inner", sizes["bytes"])
+
+        self.changes, self.files_by_status = {}, Counter()
+        for dataset in DATASETS:
+            found = Counter({name: n_files[dataset, name] for name in STATUSES})
+            n_bad = found.total() - found[GOOD]
+            self.changes[dataset] = Changes(found.total(), n_bad, sizes[dataset])
+            self.files_by_status += found
 
 
 def ingest_api(
-    landing_folder: str, warehouse: Warehouse, loaded_at: datetime, uploads: bool = True
+    landing_folder: str,
+    warehouse: Warehouse,
+    loaded_at: datetime,
+    uploads: bool = True,
+    landed_before: datetime | None = None,
 ) -> LoadReport:
     """Run :func:`ingest_pulls`, and load the code lists in the same run.
 
@@ -70,27 +106,37 @@ def ingest_api(
     """
     docs = read_structure_docs(warehouse.spark, landing_folder)
     loads = [
-        partial(ingest_pulls, landing_folder, warehouse, loaded_at, uploads),
+        partial(ingest_pulls, landing_folder, warehouse, loaded_at, uploads, landed_before),
         partial(load_code_lists, docs, warehouse, loaded_at),
     ]
     report, structure_errors = run_together(warehouse.spark, loads)
-    return LoadReport(report.files_by_status, structure_errors)
+    return replace(report, structure_errors=structure_errors)
 
 
 def ingest_pulls(
-    landing_folder: str, warehouse: Warehouse, loaded_at: datetime, uploads: bool = True
+    landing_folder: str,
+    warehouse: Warehouse,
+    loaded_at: datetime,
+    uploads: bool = True,
+    landed_before: datetime | None = None,
 ) -> LoadReport:
-    """Judge, archive and load API files of every size, and report their header drift.
+    """Judge, archive and load new API files of every size, and report their header drift.
 
-    ``uploads=False`` leaves out the files that were uploaded in blocks.
+    ``uploads=False`` leaves out the files that were uploaded in blocks. Files that did not land
+    before ``landed_before`` are left for a later load.
     """
     landing = read_landing(warehouse.spark, landing_folder, API, uploads)
-    return _load(landing, warehouse, API, loaded_at)
+    if landed_before is not None:
+        landing = landing.where(F.col("landed_at") < utc_moment(landed_before))
+    with scratch_space(warehouse.spark):
+        return _load(landing, warehouse, API, loaded_at)
 
 
 def load_exports(export_folder: str, warehouse: Warehouse, loaded_at: datetime) -> LoadReport:
     """Load the landed manual exports, of every size, into Bronze tables of their own."""
-    return _load(read_landing(warehouse.spark, export_folder, EXPORT), warehouse, EXPORT, loaded_at)
+    landing = read_landing(warehouse.spark, export_folder, EXPORT)
+    with scratch_space(warehouse.spark):
+        return _load(landing, warehouse, EXPORT, loaded_at)
 
 
 def load_code_lists(
@@ -100,12 +146,15 @@ def load_code_lists(
 
     An empty result never replaces the table. In strict mode any error refuses the load.
     """
-    structures = materialize(parse_structures(docs))
-    table = materialize(codelists.codelist_table(structures))
-    findings = guards.structure_findings(structures, table)
-    n_errors = gates.check_guards(warehouse.audit("structure_findings").replace(findings), strict)
-    if not table.isEmpty():
-        warehouse.code_lists.replace(table.withColumn("loaded_at", utc_moment(loaded_at)))
+    with scratch_space(warehouse.spark):
+        structures = materialize(parse_structures(docs))
+        table = codelists.codelist_table(structures)
+        table, size = observe(table, materialize, {"n_rows": F.count("*")})
+        findings = guards.structure_findings(structures, table)
+        store = warehouse.audit("structure_findings").replace
+        n_errors = gates.check_guards(findings, strict, store)
+        if size["n_rows"]:
+            warehouse.code_lists.replace(table.withColumn("loaded_at", utc_moment(loaded_at)))
     return n_errors
 
 
@@ -116,31 +165,38 @@ def backfill_lineage(
     return table.replace(lineage.stamp_lineage(rows, source_uri, loaded_at))
 
 
+def bronze_rows(records: DataFrame, loaded_at: datetime) -> DataFrame:
+    """The records of one route and dataset, fresh or archived, as their Bronze table holds them."""
+    rows = records.drop("route", "dataset", "pull_stamp")
+    return rows.withColumn("loaded_at", utc_moment(loaded_at))
+
+
 def _load(landing: Landing, warehouse: Warehouse, route: str, loaded_at: datetime) -> LoadReport:
     log = warehouse.file_logs[route]
-    earlier = log.read() if log.exists() else None
-    new = Judged(landing, earlier)
+    is_first = not log.exists()
+    new = Judged(landing, None if is_first else log.read())
 
     def replace_feeds(dataset: Dataset) -> None:
         is_wanted = F.col("is_current") & (F.col("dataset") == dataset.name)
-        texts = new.texts.where(is_wanted)
+        table, texts = warehouse.bronze[route, dataset], new.texts.where(is_wanted)
         rows = landed.api_records(texts) if route == API else landed.export_records(texts, dataset)
-        rows = rows.drop("route", "dataset").withColumn("loaded_at", utc_moment(loaded_at))
-        warehouse.bronze[route, dataset].replace_groups(rows, groups=new.current.where(is_wanted))
+        table.replace_groups(bronze_rows(rows, loaded_at), groups=new.current.where(is_wanted))
 
-    steps = [partial(replace_feeds, dataset) for dataset in DATASETS]
+    changed = [each for each in DATASETS if is_first or new.changes[each].n_feeds_replaced]
+    steps = [partial(replace_feeds, dataset) for dataset in changed]
     if route == API:
         steps += [
             lambda: warehouse.archive.store(landed.api_records(new.texts), new.good),
-            lambda: warehouse.audit("header_drift").replace(landed.header_drift(new.history)),
+            lambda: warehouse.header_drift.replace_groups(landed.header_drift(new.status)),
         ]
-    run_together(warehouse.spark, steps)
-
-    # All landed files are counted, new or not, so that a rerun cannot hide a bad one.
-    logged = log.replace(new.history)
-    if earlier is not None:
-        logged = logged.join(landing.keys(), list(LANDING_KEY), "left_semi")
-    counts = dict(logged.groupBy("status").count().collect())
+    if is_first or new.files_by_status:
+        run_together(warehouse.spark, steps)
+        log.replace_groups(new.status)
+
+    counts = dict(new.files_by_status)
+    if not is_first:
+        logged = log.read().join(landing.keys(), list(LANDING_KEY), "left_semi")
+        counts = dict(logged.groupBy("status").count().collect())
     rejected = [f"{route}: {n} files are {name}" for name, n in counts.items() if name != GOOD]
     gates.report(sorted(rejected), strict=False)
-    return LoadReport(counts)
+    return LoadReport(counts, changes=new.changes)

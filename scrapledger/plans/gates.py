@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scrapledger.datasets import Dataset
+from scrapledger.datasets import DATASETS, Dataset
 from scrapledger.errors import DataQualityError
 from scrapledger.operators import guards, quality, silver
 from scrapledger.operators.frames import stack
+from scrapledger.session import observe
 
 log = logging.getLogger(__name__)
 
+Write = Callable[[DataFrame], object]
+
 
 def report(problems: Sequence[str], strict: bool) -> None:
     """Log each problem, and in strict mode fail if there is any."""
@@ -32,10 +35,12 @@ def check_periods(bronze: DataFrame, dataset: Dataset, strict: bool = False) ->
     return n_rows
 
 
-def check_rejects(quarantine: DataFrame, strict: bool = False) -> None:
-    """Report what :func:`check_periods` would, from the quarantine instead of from Bronze."""
-    counts = sorted(quarantine.where(~silver.is_placeable()).groupBy("dataset").count().collect())
-    report([_unplaced(dataset, n_rows) for dataset, n_rows in counts], strict)
+def check_rejects(rejects: DataFrame, write: Write, strict: bool = False) -> None:
+    """Report what :func:`check_periods` would, from the rejected rows as they are written."""
+    is_unplaced = ~silver.is_placeable()
+    counts = {each: F.count_if(is_unplaced & (F.col("dataset") == each.name)) for each in DATASETS}
+    _, found = observe(rejects, write, counts)
+    report(sorted(_unplaced(each.name, n_rows) for each, n_rows in found.items() if n_rows), strict)
 
 
 def check_stages(stages: DataFrame, strict: bool = True) -> None:
@@ -61,21 +66,45 @@ def uniqueness_of(tables: Mapping[str, tuple[DataFrame, Sequence[str]]]) -> Data
 def check_unique(uniqueness: DataFrame, strict: bool = True) -> list[str]:
     """Report the tables of :func:`uniqueness_of` that repeat a key, and return their names."""
     breaches = uniqueness.where(~F.col("is_unique")).collect()
-    problems = [f"{row.table_name}: {row.n_rows} rows for {row.n_keys} keys" for row in breaches]
-    report(problems, strict)
+    report([_repeats(row.table_name, row.n_rows, row.n_keys) for row in breaches], strict)
     return sorted(row.table_name for row in breaches)
 
 
-def check_guards(findings: DataFrame, strict: bool = True) -> int:
-    """Report load findings by kind and return the number of errors; warnings never fail."""
-    counts = findings.groupBy("severity", "check_name").count().collect()
+def check_lookups(
+    tables: Mapping[str, tuple[DataFrame, Sequence[str]]], strict: bool = True
+) -> None:
+    """Report what :func:`check_unique` would for some lookups, from one pass over all of them."""
+    keys = stack({name: rows.select(*key) for name, (rows, key) in tables.items()}, "table_name")
+    sizes = {name: F.when(F.col("table_name") == name, F.col("count")) for name in tables}
+    counts = {(name, total): total(n) for name, n in sizes.items() for total in (F.sum, F.count)}
+    _, found = observe(keys.groupBy(*keys.columns).count(), _discard, counts)
+    totals = [(name, found[name, F.sum] or 0, found[name, F.count]) for name in tables]
+    report([_repeats(name, n, n_keys) for name, n, n_keys in totals if n > n_keys], strict)
+
+
+def check_guards(findings: DataFrame, strict: bool = True, write: Write | None = None) -> int:
+    """Report load findings by kind as they are written, and return the number of errors.
+
+    Warnings never fail.
+    """
+    counts = {check: F.count_if(F.col("check_name") == check) for check in guards.SEVERITIES}
+    _, found = observe(findings, write or _discard, counts)
+    listed = [(guards.SEVERITIES[check], check, n) for check, n in found.items() if n]
 
     def problems(severity: str) -> list[str]:
-        return [f"{kind}: {n} x {check}" for kind, check, n in sorted(counts) if kind == severity]
+        return [f"{kind}: {n} x {check}" for kind, check, n in listed if kind == severity]
 
     report(problems(guards.WARNING), strict=False)
     report(problems(guards.ERROR), strict)
-    return sum(n for kind, _, n in counts if kind == guards.ERROR)
+    return sum(n for kind, _, n in listed if kind == guards.ERROR)
+
+
+def _discard(rows: DataFrame) -> None:
+    rows.write.format("noop").mode("append").save()
+
+
+def _repeats(table: str, n_rows: int, n_keys: int) -> str:
+    return f"{table}: {n_rows} rows for {n_keys} keys"
 
 
 def _unplaced(dataset: str, n_rows: int) -> str:

@@ -23,10 +23,17 @@ def build_gold(
     A repeated key among the notes or countries would repeat Gold's rows, and fails the job.
     """
     keys = {"anomaly_notes": (notes, ["iso_code", "ref_year"]), "countries": (countries, ["geo"])}
-    gates.check_unique(gates.uniqueness_of(keys))
-    stored_notes = warehouse.anomaly_notes.replace(notes)
-    gold = gold_table(yearly_panel(silver_totals), countries, stored_notes, policy)
-    return warehouse.gold.replace(gold)
+    gates.check_lookups(keys)
+    warehouse.anomaly_notes.replace(notes)
+    return replace_gold(warehouse, silver_totals, countries, policy)
+
+
+def replace_gold(
+    warehouse: Warehouse, silver_totals: DataFrame, countries: DataFrame, policy: Policy
+) -> DataFrame:
+    """Replace Gold from the Silver totals and the stored notes, and return it as read back."""
+    notes = warehouse.anomaly_notes.read()
+    return warehouse.gold.replace(gold_table(yearly_panel(silver_totals), countries, notes, policy))
 
 
 def publish_extract(gold: DataFrame, folder: str) -> DataFrame:

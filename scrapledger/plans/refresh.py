@@ -1,16 +1,20 @@
-"""The whole data path, from landed files to the published extract."""
+"""The whole data path to the published extract: from landed files, Bronze or the archive."""
 
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from scrapledger.datasets import TOTALS
-from scrapledger.plans.bronze import LoadReport, ingest_api
-from scrapledger.plans.gold import build_gold, publish_extract
-from scrapledger.plans.silver import build_silver, view_name
+from scrapledger.datasets import API, DATASETS, TOTALS, Dataset
+from scrapledger.operators.silver import typed_observations
+from scrapledger.plans.bronze import LoadReport, bronze_rows, ingest_api
+from scrapledger.plans.gold import build_gold, replace_gold
+from scrapledger.plans.silver import attach, check_bronze, prepare_silver
 from scrapledger.policy import DEFAULT_POLICY, Policy
+from scrapledger.session import run_together
 from scrapledger.sources.warehouse import Warehouse
 
 
@@ -21,11 +25,10 @@ def refine(
     policy: Policy = DEFAULT_POLICY,
     strict: bool = False,
 ) -> DataFrame:
-    """Publish Silver over the stored Bronze, then replace, publish and return Gold."""
-    build_silver(warehouse, countries, strict)
-    silver_totals = warehouse.spark.table(warehouse.name_of(view_name(TOTALS)))
-    gold = build_gold(warehouse, silver_totals, warehouse.countries.read(), notes, policy)
-    warehouse.gold.publish()
+    """Check the stored Bronze, replace Gold from it, publish both layers and return Gold."""
+    prepare_silver(warehouse, countries, strict)
+    gold = build_gold(warehouse, _totals(warehouse), warehouse.countries.read(), notes, policy)
+    attach(warehouse)
     return gold
 
 
@@ -37,11 +40,51 @@ def full_refresh(
     notes: DataFrame,
     policy: Policy = DEFAULT_POLICY,
     uploads: bool = True,
+    landed_before: datetime | None = None,
 ) -> LoadReport:
     """Load Bronze, refine it to Gold and publish the extract, skipping bad files.
 
     Each stage replaces its tables from the stage before, so after a stop the job is run again.
     """
-    report = ingest_api(landing_folder, warehouse, loaded_at, uploads)
-    publish_extract(refine(warehouse, countries, notes, policy), warehouse.extract.path)
+    report = ingest_api(landing_folder, warehouse, loaded_at, uploads, landed_before)
+    warehouse.extract.replace(refine(warehouse, countries, notes, policy))
     return report
+
+
+def rebuild_gold(warehouse: Warehouse, policy: Policy = DEFAULT_POLICY) -> None:
+    """Bring Gold, the extract and the quarantine of a built warehouse in line with its Bronze.
+
+    The stored countries and notes stay. Nothing is published, as every reader's names follow.
+    """
+
+    def replace_gold_and_extract() -> None:
+        gold = replace_gold(warehouse, _totals(warehouse), warehouse.countries.read(), policy)
+        warehouse.extract.replace(gold)
+
+    run_together(warehouse.spark, [replace_gold_and_extract, partial(check_bronze, warehouse)])
+
+
+def restore(
+    warehouse: Warehouse, moment: datetime, loaded_at: datetime, policy: Policy = DEFAULT_POLICY
+) -> None:
+    """Set the API Bronze tables, even lost ones, to the pulls of a moment, and rebuild Gold.
+
+    The records come from the archive, which stays as it is: restoring to a moment after all pulls
+    undoes this, and after a stop the job is run again. The file log stays too, so later loads do
+    not bring the withdrawn files back, and move a feed on only once a newer file has landed.
+    """
+    if not warehouse.archive.index.exists():
+        raise FileNotFoundError(f"there is no archive under {warehouse.root}")
+    records = warehouse.archive.read_as_of(moment)
+
+    def replace(dataset: Dataset) -> None:
+        rows = bronze_rows(records.where(F.col("dataset") == dataset.name), loaded_at)
+        warehouse.bronze[API, dataset].replace(rows)
+
+    run_together(warehouse.spark, [partial(replace, dataset) for dataset in DATASETS])
+    rebuild_gold(warehouse, policy)
+
+
+def _totals(warehouse: Warehouse) -> DataFrame:
+    """Silver's totals without the labels, which Gold does not use."""
+    return typed_observations(warehouse.bronze[API, TOTALS].read(), TOTALS)

@@ -14,7 +14,7 @@ from scrapledger.operators.frames import per_dataset, stack
 from scrapledger.plans import gates
 from scrapledger.session import run_together
 from scrapledger.sources import catalog
-from scrapledger.sources.warehouse import COUNTRY_TABLE, Warehouse
+from scrapledger.sources.warehouse import COUNTRY_TABLE, GOLD_TABLE, Warehouse
 
 CODE_VIEW = "code_reference"
 
@@ -25,20 +25,26 @@ def view_name(dataset: Dataset) -> str:
 
 
 def build_silver(warehouse: Warehouse, countries: DataFrame, strict: bool = False) -> None:
-    """Check and quarantine the warehouse's Bronze, store the countries, and publish Silver.
+    """Run :func:`prepare_silver`, and publish Silver."""
+    prepare_silver(warehouse, countries, strict)
+    attach(warehouse)
 
-    Repeated lookup keys and bad periods are reported; in strict mode they fail the job.
-    """
 
-    def quarantine() -> None:
-        bronze = {dataset: warehouse.bronze[API, dataset].read() for dataset in DATASETS}
-        gates.check_rejects(quarantine_rejects(warehouse, bronze), strict)
+def prepare_silver(warehouse: Warehouse, countries: DataFrame, strict: bool = False) -> None:
+    """Check and quarantine the warehouse's Bronze, and store the countries.
 
+    Repeated lookup keys and bad periods are reported; in strict mode they fail the job.
+    """
     if not warehouse.code_lists.exists():
         warehouse.code_lists.replace(warehouse.code_lists.read())
     lookups = partial(store_countries, warehouse, countries, warehouse.code_lists.read(), strict)
-    run_together(warehouse.spark, [quarantine, lookups])
-    attach(warehouse)
+    run_together(warehouse.spark, [partial(check_bronze, warehouse, strict), lookups])
+
+
+def check_bronze(warehouse: Warehouse, strict: bool = False) -> None:
+    """Replace the quarantine from the stored Bronze, and report the rows that Silver leaves out."""
+    bronze = {dataset: warehouse.bronze[API, dataset].read() for dataset in DATASETS}
+    gates.check_rejects(_rejects(bronze), warehouse.quarantine.replace, strict)
 
 
 def store_countries(
@@ -47,33 +53,35 @@ def store_countries(
     """Replace the country table, after checking that neither lookup repeats a key."""
     codes = silver.code_reference(code_lists)
     keys = {COUNTRY_TABLE: (countries, ["geo"]), CODE_VIEW: (codes, ["codelist_id", "code"])}
-    gates.check_unique(gates.uniqueness_of(keys), strict)
+    gates.check_lookups(keys, strict)
     warehouse.countries.replace(countries)
 
 
 def attach(warehouse: Warehouse) -> None:
     """Make a built warehouse's Silver and Gold available by name. No table is written.
 
-    The names follow every load in the same Spark application, or on the same metastore.
+    Each query finds the current version of every table by itself. The names therefore follow all
+    later loads, whichever session, database or process makes them.
     """
     catalog.create_database(warehouse.spark, warehouse.database, f"{warehouse.root}/catalog")
-    bronze = {dataset: warehouse.bronze[API, dataset] for dataset in DATASETS}
-    tables = [*bronze.values(), warehouse.code_lists]
+    bronze = {dataset: f"({warehouse.bronze[API, dataset].as_sql()})" for dataset in DATASETS}
+    steps = [partial(publish_silver, warehouse, bronze, f"({warehouse.code_lists.as_sql()})")]
     if warehouse.gold.exists():
-        tables.append(warehouse.gold)
-    run_together(warehouse.spark, [table.publish for table in tables])
-    names = {dataset: table.name for dataset, table in bronze.items()}
-    publish_silver(warehouse, names, warehouse.code_lists.name)
+        steps.append(partial(warehouse.publish, warehouse.gold, GOLD_TABLE))
+    run_together(warehouse.spark, steps)
 
 
 def publish_silver(warehouse: Warehouse, bronze: Mapping[Dataset, str], code_lists: str) -> None:
-    """Publish the stored countries, and the views over tables that are named in SQL."""
-    spark, countries, codes = warehouse.spark, warehouse.countries, warehouse.name_of(CODE_VIEW)
-    countries.publish()
-    catalog.publish_view(spark, codes, silver.code_reference_sql(code_lists))
+    """Publish the stored countries, and the views over tables that are given in SQL."""
+    spark, (countries, codes) = warehouse.spark, map(warehouse.name_of, (COUNTRY_TABLE, CODE_VIEW))
+    lookups = [
+        partial(warehouse.publish, warehouse.countries, COUNTRY_TABLE),
+        partial(catalog.publish_view, spark, codes, silver.code_reference_sql(code_lists)),
+    ]
+    run_together(spark, lookups)
 
     def publish(dataset: Dataset) -> None:
-        statement = silver.silver_table_sql(bronze[dataset], dataset, countries.name, codes)
+        statement = silver.silver_table_sql(bronze[dataset], dataset, countries, codes)
         catalog.publish_view(spark, warehouse.name_of(view_name(dataset)), statement)
         # A view of the session would hide the catalog's.
         spark.catalog.dropTempView(view_name(dataset))
@@ -101,9 +109,7 @@ def publish_session_view(
 
 def quarantine_rejects(warehouse: Warehouse, bronze: Mapping[Dataset, DataFrame]) -> DataFrame:
     """Replace the quarantine table by the rows of both datasets that cannot be fully typed."""
-    rejects = per_dataset(lambda dataset: silver.rejected_observations(bronze[dataset], dataset))
-    columns = ["dataset", "reason", *DETAIL.key, "obs_value", "obs_flag", "source_uri"]
-    return warehouse.quarantine.replace(rejects.select(*columns))
+    return warehouse.quarantine.replace(_rejects(bronze))
 
 
 def silver_inventory(warehouse: Warehouse) -> DataFrame:
@@ -123,3 +129,8 @@ def silver_inventory(warehouse: Warehouse) -> DataFrame:
     names = [COUNTRY_TABLE, CODE_VIEW, *map(view_name, DATASETS)]
     found = run_together(spark, [partial(describe, warehouse.name_of(name)) for name in names])
     return stack(dict(zip(names, found, strict=True)), "object_name")
+
+
+def _rejects(bronze: Mapping[Dataset, DataFrame]) -> DataFrame:
+    rejects = per_dataset(lambda dataset: silver.rejected_observations(bronze[dataset], dataset))
+    return rejects.select("dataset", "reason", *DETAIL.key, "obs_value", "obs_flag", "source_uri")

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from collections.abc import Sequence
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from scrapledger.datasets import API, API_FIELDS, DETAIL, EXPORT, EXPORT_FIELDS, LINEAGE
 from scrapledger.operators import codelists, guards, landed, lineage
 from scrapledger.operators.frames import per_dataset
-from scrapledger.plans import bronze, refresh
+from scrapledger.plans import bronze, recurring, refresh
 from scrapledger.queries.layers import DEFAULT_LOAD_TIME
 from scrapledger.session import materialize, work_folder
 from scrapledger.sources.inputs import Inputs
@@ -18,6 +19,11 @@ from scrapledger.sources.structure_xml import parse_structures
 from scrapledger.sources.tables import Table
 from scrapledger.sources.warehouse import Warehouse
 
+# Unless others are given: the landing times up to which successive runs load, where None is all
+# files, and the pull time to which a warehouse is restored.
+DEFAULT_CUTOFFS = (datetime(2025, 7, 1, tzinfo=UTC), datetime(2025, 10, 1, tzinfo=UTC), None, None)
+DEFAULT_RESTORE_POINT = datetime(2025, 9, 6, 2, 15, tzinfo=UTC)
+
 
 def bronze_api_ingest(
     spark: SparkSession, data_dir: str, loaded_at: datetime = DEFAULT_LOAD_TIME
@@ -25,8 +31,7 @@ def bronze_api_ingest(
     """Load the landed API files and code lists, and return the Bronze rows of both datasets."""
     warehouse = Warehouse.for_one_run(spark, "api-ingest")
     bronze.ingest_api(data_dir, warehouse, loaded_at, uploads=False)
-    rows = per_dataset(lambda dataset: warehouse.bronze[API, dataset].read())
-    return rows.select("dataset", "feed", *API_FIELDS.values(), *LINEAGE)
+    return _api_rows(warehouse)
 
 
 def bulk_pull_ingest(
@@ -35,7 +40,7 @@ def bulk_pull_ingest(
     """Load the API pulls that landed whole or came in blocks, and return what became of each."""
     warehouse = Warehouse.for_one_run(spark, "pull-ingest")
     bronze.ingest_pulls(data_dir, warehouse, loaded_at)
-    log, drift = warehouse.file_logs[API].read(), warehouse.audit("header_drift").read()
+    log, drift = warehouse.file_logs[API].read(), warehouse.header_drift.read()
     return lineage.pull_report(log, warehouse.archive.read(), drift)
 
 
@@ -65,6 +70,32 @@ def full_refresh(
     return warehouse.extract.read()
 
 
+def recurring_ingest(
+    spark: SparkSession, data_dir: str, cutoffs: Sequence[datetime | None] = DEFAULT_CUTOFFS
+) -> DataFrame:
+    """Ingest into one warehouse once a day, what had landed by each cutoff, and return the log."""
+    warehouse = Warehouse.for_one_run(spark, "recurring")
+    for day, cutoff in enumerate(cutoffs):
+        loaded_at = DEFAULT_LOAD_TIME + timedelta(days=day)
+        recurring.ingest_run(data_dir, warehouse, loaded_at, uploads=False, landed_before=cutoff)
+    return recurring.run_log(warehouse).select("run_no", "dataset", *recurring.RUN_COUNTS)
+
+
+def archive_restore(
+    spark: SparkSession,
+    data_dir: str,
+    moment: datetime = DEFAULT_RESTORE_POINT,
+    loaded_at: datetime = DEFAULT_LOAD_TIME + timedelta(days=1),
+) -> DataFrame:
+    """Build a warehouse, roll it back to the pulls of a moment, and return its Bronze rows."""
+    inputs, built = Inputs(spark, data_dir), Warehouse.for_one_run(spark, "restored")
+    countries, notes = inputs.table("countries"), inputs.table("anomaly_notes")
+    refresh.full_refresh(data_dir, built, DEFAULT_LOAD_TIME, countries, notes, uploads=False)
+    reopened = Warehouse(spark, built.root)
+    refresh.restore(reopened, moment, loaded_at)
+    return _api_rows(reopened)
+
+
 def file_load_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed file's status, and whether its feed's Bronze rows come from it."""
     status = _file_status(spark, data_dir)
@@ -121,6 +152,11 @@ def lineage_backfill(
     return bronze.backfill_lineage(rows, table, source_uri, loaded_at)
 
 
+def _api_rows(warehouse: Warehouse) -> DataFrame:
+    rows = per_dataset(lambda dataset: warehouse.bronze[API, dataset].read())
+    return rows.select("dataset", "feed", *API_FIELDS.values(), *LINEAGE)
+
+
 def _file_status(spark: SparkSession, data_dir: str) -> DataFrame:
     _, status = read_landing(spark, data_dir, uploads=False).texts_and_status()
     return status

@@ -7,10 +7,13 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import TypeVar
+from contextvars import ContextVar, copy_context
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+
+from scrapledger.sources import folders
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -25,6 +28,10 @@ DEFAULT_SETTINGS = {
 }
 
 T = TypeVar("T")
+K = TypeVar("K")
+
+# The intermediate folders that have been made within the innermost scratch_space().
+_SCRATCH: ContextVar[list[str] | None] = ContextVar("scratch", default=None)
 
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -71,10 +78,26 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """When the block ends, remove what :func:`materialize` and :func:`stored` wrote within it."""
+    made = []
+    outer = _SCRATCH.set(made)
+    try:
+        yield
+    finally:
+        _SCRATCH.reset(outer)
+        for folder in made:
+            folders.remove(spark, folder)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    result = rows.checkpoint()
+    if (made := _SCRATCH.get()) is not None:
+        made.append(result._jdf.logicalPlan().rdd().getCheckpointFile().get())
+    return result
 
 
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
@@ -84,10 +107,23 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
     execution can split the hot keys of a join with it, which it cannot do next to an aggregate.
     """
     path = work_folder(rows.sparkSession, purpose)
+    if (made := _SCRATCH.get()) is not None:
+        made.append(path)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def observe(
+    rows: DataFrame, write: Callable[[DataFrame], T], aggregates: Mapping[K, Column]
+) -> tuple[T, dict[K, Any]]:
+    """What ``write`` returns, and aggregates of the rows that are taken as they are written."""
+    observation = Observation()
+    numbered = [column.alias(f"_{number}") for number, column in enumerate(aggregates.values())]
+    result = write(rows.observe(observation, *numbered))
+    values = observation.get
+    return result, {name: values[f"_{number}"] for number, name in enumerate(aggregates)}
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` within a block; lost partitions are computed again, and no file remains."""
@@ -104,5 +140,6 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
     Every action runs to its end even if another fails; the first failure is then raised.
     """
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        targets = [inheritable_thread_target(spark)(action) for action in actions]
+        futures = [pool.submit(copy_context().run, target) for target in targets]
     return [future.result() for future in futures]

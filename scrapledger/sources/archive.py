@@ -3,88 +3,99 @@
 from __future__ import annotations
 
 import uuid
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scrapledger.datasets import API_FIELDS
-from scrapledger.functions.times import pull_stamp
+from scrapledger.functions.times import pull_stamp, utc_moment
 from scrapledger.operators.joins import lookup_join
-from scrapledger.operators.landed import FILE_KEY
+from scrapledger.operators.landed import FILE_KEY, newest_files
+from scrapledger.sources import catalog, folders
 from scrapledger.sources.inputs import text_schema
-from scrapledger.sources.tables import Table
+from scrapledger.sources.tables import GroupedTable
 
 PULL = ("dataset", "pull_stamp")
 
-# Up to this many pulls are read by naming their folders, and more by a join with the whole archive.
-MAX_NAMED_PULLS = 1000
-
-_COPY = (*PULL, "copy")
-_SCHEMA = (
-    "route string, feed string, pulled_at timestamp, file_id bigint, origin string, "
-    f"{text_schema(API_FIELDS.values())}, extra_fields map<string, string>, source_uri string, "
-    f"{text_schema(_COPY)}"
-)
+_FOLDER = (*PULL, "copy")
+_ENTRY = (*FILE_KEY, "pull_stamp", "copy")
+_FILE = "route string, feed string, pulled_at timestamp, file_id bigint, origin string"
+_RECORD = f"{text_schema(API_FIELDS.values())}, extra_fields map<string, string>, source_uri string"
+_SCHEMA = f"{_FILE}, {_RECORD}, {text_schema(_FOLDER)}"
 
 
 class PullArchive:
     """The records of every good API file, as ``operators.landed.api_records`` gives them.
 
-    Storing a pull writes a new copy into its folder, and a small index then switches to that
-    copy. A stopped job therefore leaves each pull as it was, and other pulls are never touched.
+    The archive only grows. A load adds one subfolder, a *copy*, to each pull that it has files of,
+    and then adds those files to the ``index``. A file's records are those in the copy that the
+    index names, so a stopped load changes nothing, and no other file or entry is ever rewritten.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.pulls_path = f"{path}/pulls"
-        self._index = Table(spark, f"{path}/index", text_schema(_COPY))
+        entry = f"{_FILE}, {text_schema(_FOLDER)}, n_rows bigint"
+        self.index = GroupedTable(spark, f"{path}/index", FILE_KEY, entry)
 
     def store(self, records: DataFrame, good_files: DataFrame) -> None:
         """Archive the ``records`` of some good files, in place of any that these had before.
 
-        ``good_files`` has each one's key and ``n_rows``, so a file that is now a header alone
-        loses its records. The other files of the same pulls stay, and a late file joins its pull.
+        ``good_files`` has each one's key and ``n_rows``, so a header alone is on record too.
         """
-        rows, files = _stamped(records), _stamped(good_files)
-        filled, index = files.where(F.col("n_rows") > 0).select(*PULL), self._index.read()
-        if self._index.exists():
-            earlier = self.read(of_files=good_files)
-            kept = lookup_join(earlier, files.select(*FILE_KEY), FILE_KEY, "left_anti")
-            rows, filled = rows.unionByName(kept), filled.union(kept.select(*PULL))
-            index = index.join(files, list(PULL), "left_anti")
-
-        copy = F.lit(uuid.uuid4().hex)
-        writer = rows.withColumn("copy", copy).hint("rebalance", *PULL).write.partitionBy(*_COPY)
+        place = {"pull_stamp": pull_stamp(F.col("pulled_at")), "copy": F.lit(uuid.uuid4().hex)}
+        writer = records.withColumns(place).hint("rebalance", *PULL).write.partitionBy(*_FOLDER)
         writer.mode("append").parquet(self.pulls_path)
-        self._index.replace(filled.distinct().withColumn("copy", copy).unionByName(index))
+        self.index.replace_groups(good_files.withColumns(place).select(*_ENTRY, "n_rows"))
 
     def read(self, of_files: DataFrame | None = None) -> DataFrame:
         """The records of all pulls, or of the whole pulls to which some files belong."""
-        index = self._index.read()
+        entries = self.index.read()
         if of_files is not None:
-            index = index.join(_stamped(of_files), list(PULL), "left_semi")
-        return self._read_copies(index)
+            pulls = of_files.withColumn("pull_stamp", pull_stamp(F.col("pulled_at")))
+            entries = entries.join(pulls.select(*PULL).distinct(), list(PULL), "left_semi")
+        return self._records_of(entries)
 
     def read_pull(self, dataset: str, stamp: str) -> DataFrame:
-        """The records of one pull; no other pull's folder is listed or read."""
+        """The records of one pull."""
         is_wanted = (F.col("dataset") == dataset) & (F.col("pull_stamp") == stamp)
-        entry = self._index.read().where(is_wanted)
-        if entry.isEmpty():
+        entries = self.index.read().where(is_wanted)
+        if entries.isEmpty():
             raise FileNotFoundError(f"the archive has no pull {stamp} of {dataset}")
-        return self._read_copies(entry)
-
-    def _read_copies(self, index: DataFrame) -> DataFrame:
-        reader = self.spark.read.schema(_SCHEMA).option("basePath", self.pulls_path)
-        entries = index.take(MAX_NAMED_PULLS + 1)
-        if len(entries) > MAX_NAMED_PULLS:
-            rows = reader.parquet(self.pulls_path)
-            return lookup_join(rows, index, _COPY, "left_semi").select(*rows.columns).drop("copy")
-        folders = [
-            "/".join([self.pulls_path, *(f"{name}={entry[name]}" for name in _COPY)])
-            for entry in entries
-        ]
-        return reader.parquet(*folders).drop("copy")
-
-
-def _stamped(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("pull_stamp", pull_stamp(F.col("pulled_at")))
+        return self._records_of(entries)
+
+    def read_as_of(self, moment: datetime) -> DataFrame:
+        """The records of each feed's newest file among those pulled at or before a moment."""
+        entries = self.index.read().where(F.col("pulled_at") <= utc_moment(moment))
+        return self._records_of(entries.join(newest_files(entries), list(FILE_KEY), "left_semi"))
+
+    def publish(self, name: str) -> None:
+        """Name the records in the catalog, over partitions that Spark prunes by dataset and stamp.
+
+        The catalog learns of pulls that are archived later when this is called again.
+        """
+        copies, location = f"{name}_copies", folders.qualified(self.spark, self.pulls_path)
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {copies} ({_SCHEMA}) USING parquet "
+            f"PARTITIONED BY ({', '.join(_FOLDER)}) LOCATION {catalog.quoted(location)}"
+        )
+        self.spark.sql(f"ALTER TABLE {copies} SET LOCATION {catalog.quoted(location)}")
+        self.spark.catalog.recoverPartitions(copies)
+        is_listed = " AND ".join(f"records.{column} = entries.{column}" for column in _ENTRY)
+        indexed = f"{copies} AS records SEMI JOIN ({self.index.as_sql()}) AS entries ON {is_listed}"
+        catalog.publish_view(self.spark, name, f"SELECT * EXCEPT (copy) FROM {indexed}")
+
+    def _records_of(self, entries: DataFrame) -> DataFrame:
+        """Only the folders that hold these files are listed, however many pulls there are.
+
+        Their names are fewer than the files in them, whose listing Spark has to hold anyway.
+        """
+        entries = entries.where(F.col("n_rows") > 0).select(*_ENTRY)
+        folder = F.concat_ws("/", *[F.concat(F.lit(f"{name}="), name) for name in _FOLDER])
+        names = [name for (name,) in entries.select(folder).distinct().collect()]
+        reader = self.spark.read.schema(_SCHEMA)
+        if names:
+            reader = reader.option("basePath", self.pulls_path)
+        rows = reader.parquet(*[f"{self.pulls_path}/{name}" for name in names])
+        return lookup_join(rows, entries, _ENTRY, "left_semi").select(*rows.columns).drop("copy")

@@ -8,48 +8,45 @@ from scrapledger.sources import folders
 
 TABLE, VIEW = "table", "view"
 
+# The property that tells where the rows behind a name are stored.
+_STORED_AT = "scrapledger.storedAt"
 
-def files_sql(location: str) -> str:
-    """Parquet files as a table in SQL. They are listed anew for each query."""
-    return f"parquet.`{location.replace('`', '``')}`"
+
+def files_sql(location: str, file_format: str = "parquet") -> str:
+    """Files as a table in SQL. They are listed anew for each query."""
+    return f"{file_format}.`{location.replace('`', '``')}`"
+
+
+def quoted(text: str) -> str:
+    """A text as a literal in SQL."""
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{escaped}'"
 
 
 def create_database(spark: SparkSession, name: str, folder: str) -> None:
     """Create a database, unless it exists."""
     if not spark.catalog.databaseExists(f"`{name}`"):
-        location = _quoted(folders.qualified(spark, folder))
+        location = quoted(folders.qualified(spark, folder))
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION {location}")
 
 
-def publish_view(spark: SparkSession, name: str, statement: str, comment: str = "") -> None:
-    """Create or replace a view. It is planned when queried, from the tables as they are then."""
-    spark.sql(f"CREATE OR REPLACE VIEW {name} COMMENT {_quoted(comment)} AS {statement}")
+def publish_view(spark: SparkSession, name: str, statement: str) -> None:
+    """Create or replace a view. It is planned when queried, from the files as they are then."""
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {statement}")
 
 
-def publish_table(spark: SparkSession, name: str, schema: str, location: str, comment: str) -> None:
-    """Create an external Parquet table, or point an existing one to other files."""
-    if not spark.catalog.tableExists(name):
-        spark.sql(
-            f"CREATE TABLE {name} ({schema}) USING parquet "
-            f"COMMENT {_quoted(comment)} LOCATION {_quoted(location)}"
-        )
-    elif spark.catalog.getTable(name).tableType == "EXTERNAL":
-        spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(location)}")
-        spark.sql(f"COMMENT ON TABLE {name} IS {_quoted(comment)}")
-    else:
-        raise ValueError(f"{name} exists, and is not an external table")
+def publish_table(spark: SparkSession, name: str, statement: str, location: str) -> None:
+    """Name a stored table by the statement that selects its current version.
 
-
-def comment_on(spark: SparkSession, name: str) -> str | None:
-    """The comment of a table or view; None if there is no such object."""
-    return spark.catalog.getTable(name).description if spark.catalog.tableExists(name) else None
+    Each session caches the file listing of an external table, and would go on showing old rows.
+    The name is therefore registered as a view, with a property that marks its rows as stored.
+    """
+    stored_at = f"{quoted(_STORED_AT)} = {quoted(folders.qualified(spark, location))}"
+    spark.sql(f"CREATE OR REPLACE VIEW {name} TBLPROPERTIES ({stored_at}) AS {statement}")
 
 
 def kind_of(spark: SparkSession, name: str) -> str:
-    """Whether the catalog knows a name as a table or as a view."""
-    return TABLE if spark.catalog.getTable(name).tableType in ("EXTERNAL", "MANAGED") else VIEW
-
-
-def _quoted(text: str) -> str:
-    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
-    return f"'{escaped}'"
+    """Whether the catalog knows a name as a table, whose rows are stored, or as a view."""
+    properties = dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
+    is_stored = spark.catalog.getTable(name).tableType in ("EXTERNAL", "MANAGED")
+    return TABLE if is_stored or _STORED_AT in properties else VIEW

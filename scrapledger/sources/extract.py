@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from scrapledger.operators.gold import GOLD_TYPES
@@ -29,7 +31,11 @@ class Extract(Table):
             maxRecordsPerFile=_ROWS_PER_FILE,
         )
 
-    def _load(self, schema: str, paths: list[str]) -> DataFrame:
+    def _store_schema(self, rows: DataFrame) -> None:
+        """Every file has a header."""
+
+    def _load(self, schema: str, versions: Sequence[int]) -> DataFrame:
+        paths = list(map(self.folder_of, versions))
         gold_schema = ", ".join(f"{name} {dtype}" for name, dtype in GOLD_TYPES.items())
         reader = self.spark.read.schema(gold_schema).options(**_DIALECT)
         return reader.csv(paths, multiLine=True, enforceSchema=False, mode="FAILFAST")

@@ -35,16 +35,23 @@ def read_text(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
 
 
-def create_text(spark: SparkSession, path: str, text: str) -> None:
+def create_file(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file, which appears whole or not at all. An existing one is refused."""
     filesystem, location = _resolve(spark, path)
-    draft = location.suffix(f".{uuid.uuid4().hex}")
+    # Spark's readers skip names that start with an underscore.
+    _, draft = _resolve(spark, f"{path.rpartition('/')[0]}/_{uuid.uuid4().hex}")
     with closing(filesystem.create(draft, False)) as stream:
-        stream.write(text.encode())
+        stream.write(content)
     if filesystem.exists(location) or not filesystem.rename(draft, location):
         raise FileExistsError(f"another job has written {path}")
 
 
+def remove(spark: SparkSession, own_folder: str) -> None:
+    """Remove a folder that this program has made itself."""
+    filesystem, location = _resolve(spark, own_folder)
+    filesystem.delete(location, True)
+
+
 def listed_files(scan: DataFrame) -> DataFrame:
     """The ``uri`` of every file that a scan has listed, including those of zero bytes.
 

@@ -17,24 +17,28 @@ from collections.abc import Callable
 from functools import partial, reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scrapledger.datasets import API, DATASETS, EXPORT
 from scrapledger.functions.times import parse_pull_stamp
 from scrapledger.operators import landed
 from scrapledger.operators.blocks import standalone_parts
-from scrapledger.operators.frames import row_in_partition, spread
-from scrapledger.operators.joins import lookup_join
-from scrapledger.session import materialize
+from scrapledger.operators.frames import spread
+from scrapledger.operators.joins import lookup_join, narrow_scan
+from scrapledger.session import materialize, observe
 from scrapledger.sources import folders
 from scrapledger.sources.inputs import Inputs
 
-# A plain file beyond this size is read by many tasks. That changes nothing in how it is judged.
+# A plain file beyond the first size is read by many tasks, in blocks of about the second. Neither
+# changes anything in how it is judged.
 WHOLE_FILE_BYTES_SETTING = "spark.scrapledger.wholeFileBytes"
 DEFAULT_WHOLE_FILE_BYTES = 16 * 1024 * 1024
+BLOCK_BYTES_SETTING = "spark.scrapledger.blockBytes"
+DEFAULT_BLOCK_BYTES = 1024 * 1024
 
-_LINES_PER_BLOCK = 4096
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+_SKIP_LINES_FROM = "mapreduce.input.linerecordreader.line.maxlength"
 _CSV_PATH = r"/([^/]+)/([^/]+)/([^/]+?)(?:_(\d{8}t\d{6})(?:_(\d+))?)?\.csv\z"
 _XML_PATH = r"/(?:(\d+)_)?([^/]+)\.xml\z"
 
@@ -53,10 +57,25 @@ class Landing(NamedTuple):
         tables = [self.whole, *(files for files, _ in self.in_blocks)]
         return _union([files.select(*landed.LANDING_KEY) for files in tables])
 
-    def only(self, choose: Callable[[DataFrame], DataFrame]) -> Landing:
-        """The files that ``choose`` keeps."""
-        in_blocks = [(choose(files), read) for files, read in self.in_blocks]
-        return Landing(choose(self.whole), in_blocks)
+    def where(self, condition: Column) -> Landing:
+        """The files that meet a condition."""
+        return self._only(lambda files: files.where(condition))
+
+    def unseen(self, log: DataFrame) -> Landing:
+        """The files that a log lacks. They are found without reading any text, and checkpointed.
+
+        Their names and first landing time reach the scans, which then skip the other files.
+        """
+
+        def choose(files: DataFrame) -> DataFrame:
+            keys = files.select(*landed.LANDING_KEY, "source_uri")
+            first = {"landing": F.unix_micros(F.min("landed_at"))}
+            new, first = observe(landed.unseen_files(keys, log), materialize, first)
+            earliest = F.timestamp_micros(F.lit(first["landing"]).cast("bigint"))
+            recent = narrow_scan(files.where(F.col("landed_at") >= earliest), new, "source_uri")
+            return lookup_join(recent, new, landed.LANDING_KEY, "left_semi")
+
+        return self._only(choose)
 
     def texts_and_status(self) -> tuple[DataFrame, DataFrame]:
         """CSV texts, one or more to a file, and each file's ``landed.file_status``."""
@@ -67,6 +86,10 @@ class Landing(NamedTuple):
         of_parts = landed.combine_parts(landed.file_status(parts))
         return _union([self.whole, parts]), _union([status, of_parts])
 
+    def _only(self, choose: Callable[[DataFrame], DataFrame]) -> Landing:
+        in_blocks = [(choose(files), read) for files, read in self.in_blocks]
+        return Landing(choose(self.whole), in_blocks)
+
 
 def read_landing(
     spark: SparkSession, folder: str, route: str | None = None, uploads: bool = True
@@ -129,7 +152,8 @@ def _uploaded_blocks(inputs: Inputs, files: DataFrame) -> DataFrame:
     # This bound reaches the scan, which can then skip the blocks of files that were loaded before.
     lowest_id = F.lit(files.agg(F.min("file_id")).first()[0])
     blocks = inputs.table("bulk_blocks").where(F.col("file_id") >= lowest_id)
-    return spread(blocks.withColumnRenamed("file_id", "file"), "file", "block_no")
+    blocks = blocks.withColumnRenamed("file_id", "file").withColumn("n_skipped", F.lit(0))
+    return spread(blocks, "file", "block_no")
 
 
 def _large_plain_files(files: DataFrame) -> DataFrame:
@@ -143,23 +167,52 @@ def _large_plain_files(files: DataFrame) -> DataFrame:
 
 
 def _blocks_of_lines(folder: str, limit: int, files: DataFrame) -> DataFrame:
-    """The text of some files beyond a size, read in splits; every CR stays where it is."""
-    earliest = F.lit(files.agg(F.unix_micros(F.min("landed_at"))).first()[0]).cast("bigint")
-    scan = files.sparkSession.read.text(
+    """The exact text of some files beyond a size, read in splits.
+
+    A block holds the lines that start within one stretch of bytes, each after its line break.
+    """
+    spark = files.sparkSession
+    block_bytes = max(2, int(spark.conf.get(BLOCK_BYTES_SETTING, str(DEFAULT_BLOCK_BYTES))))
+    too_long = max(landed.max_record_bytes(spark), DEFAULT_WHOLE_FILE_BYTES) + len("\r\n") + 1
+    scan = spark.read.option(_SKIP_LINES_FROM, too_long).text(
         folder, lineSep="\n", pathGlobFilter="*.csv", recursiveFileLookup=True
     )
-    is_recent = F.col("_metadata.file_modification_time") >= F.timestamp_micros(earliest)
-    lines = scan.where(is_recent & (F.col("_metadata.file_size") > limit)).select(
+    large = scan.where(F.col("_metadata.file_size") > limit).select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("split_start"),
-        row_in_partition().alias("line_no"),
-        F.concat(F.make_valid_utf8("value"), F.lit("\n")).alias("line"),
+        (F.octet_length("value") + 1).alias("n_read"),
+        F.make_valid_utf8("value").alias("line"),
+    )
+    lines = narrow_scan(large, files, "file").withColumn("order", F.monotonically_increasing_id())
+    in_split = Window.partitionBy("file", "split_start").orderBy("order")
+    lines = lookup_join(lines, files.select("file"), ["file"], "left_semi")
+    lines = lines.withColumn("offset", F.sum("n_read").over(in_split) - F.col("n_read"))
+
+    start, offset = F.col("split_start"), F.col("offset")
+    # A split is longer in bytes than it has blocks, so these numbers keep the file's order.
+    block_no = start + F.floor(offset / block_bytes)
+    text = F.concat(F.when(start + offset > 0, "\n").otherwise(""), "line").alias("text")
+    body = F.array_join(F.sort_array(F.collect_list(F.struct("offset", text)))["text"], "")
+    blocks = lines.groupBy("file", block_no.alias("block_no"))
+    blocks = materialize(blocks.agg(body.alias("body"), F.sum("n_read").alias("n_read")))
+    whole = blocks.drop("n_read").withColumn("n_skipped", F.lit(0))
+    return whole.unionByName(_last_blocks(files, blocks))
+
+
+def _last_blocks(files: DataFrame, blocks: DataFrame) -> DataFrame:
+    """What Spark's line reader does not show, worked out from the bytes that it left out.
+
+    It drops a byte order mark and overlong lines, and does not tell whether the last line ended.
+    """
+    read = blocks.groupBy("file").agg(F.sum("n_read").alias("n_read"))
+    n_unread = F.col("n_bytes") - F.coalesce("n_read", F.lit(0))
+    mark_bytes = len(_BYTE_ORDER_MARK.encode())
+    return files.join(read, "file", "left").select(
+        "file",
+        F.col("n_bytes").alias("block_no"),
+        F.when(n_unread.isin(0, mark_bytes), "\n").otherwise("").alias("body"),
+        F.when(n_unread > mark_bytes, n_unread + 1).otherwise(0).alias("n_skipped"),
     )
-    wanted = lookup_join(lines, files.select("file"), ["file"], "left_semi")
-    # A split is longer in bytes than its task has blocks, so these numbers keep the file's order.
-    block_no = F.col("split_start") + F.floor(F.col("line_no") / _LINES_PER_BLOCK)
-    body = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"], "")
-    return materialize(wanted.groupBy("file", block_no.alias("block_no")).agg(body.alias("body")))
 
 
 def _plain_csv_files(inputs: Inputs) -> DataFrame:
@@ -203,11 +256,12 @@ def _text_files(spark: SparkSession, folder: str, name_pattern: str) -> DataFram
     )
     uri = F.col("_metadata.file_path").alias("uri")
     text = F.make_valid_utf8(F.col("content").cast("string"))
+    unmarked = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
     filled = scan.select(
         uri,
         F.col("modificationTime").alias("modified_at"),
         F.col("length").alias("n_bytes"),
-        F.ltrim(text, F.lit("\N{BYTE ORDER MARK}")).alias("body"),
+        unmarked.alias("body"),
     )
 
     # The scan skips files of zero bytes, which must be reported. Only its listing has them, and

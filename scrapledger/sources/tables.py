@@ -1,164 +1,170 @@
 """Parquet tables that stay readable while they are being changed.
 
-Overwriting a folder in place destroys the old rows before the new ones exist. Each write here
-goes to a new subfolder instead, and counts only once a small numbered file under ``commits``
-names it, so a failed or stopped job changes nothing. Nothing is deleted, since a reader may still
-be using it; ``Table.superseded`` names what can go. A table has one writer at a time.
+Overwriting a folder destroys the old rows before the new ones exist. Each write here adds a new
+version, as a partition of ``rows``, and counts only once a small numbered file under ``pointers``
+names it. A failed or stopped job therefore changes nothing. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
-import re
-import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
+from itertools import count
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from scrapledger.operators.joins import lookup_join
-from scrapledger.sources import catalog, folders
+from scrapledger.operators.joins import lookup_join, narrow_scan
+from scrapledger.sources import folders
+from scrapledger.sources.catalog import files_sql
 
-# How many buckets a grouped table gets when it is written whole; by default one for each core.
-BUCKETS_SETTING = "spark.scrapledger.tableBuckets"
+# The partition columns, and the partition in which a version lists the groups that it replaces.
+VERSION, PARTITION = "stored_version", "stored_partition"
+REPLACED = -1
 
 # A restarted job repeats only its last batch, so a short memory is enough.
 _REMEMBERED_BATCHES = 32
 
 
-class Commit(NamedTuple):
-    """A table after one write: the subfolders that hold its rows, and those of recent batches.
+class Pointer(NamedTuple):
+    """The versions that make up a table, and those that its recent batches wrote.
 
-    ``base`` is the number of the last commit that replaced the whole table.
+    ``base`` is the number of the last pointer that started the table anew.
     """
 
     number: int
     base: int
     schema: str | None
-    parts: dict[str, str]
-    batches: dict[str, str]
-    n_buckets: int | None = None
+    versions: list[int]
+    batches: dict[str, int]
 
 
 class Table:
-    """A table that is replaced as a whole or appended to in named batches.
+    """A table that is replaced as a whole or appended to.
 
     Before its first write it reads as empty if it has an ``empty_schema``, and fails otherwise.
+    ``own_folders`` are the folders that this very object has made.
     """
 
-    fold_after = 16
+    _schema_file = "schema.parquet"
 
     def __init__(self, spark: SparkSession, path: str, empty_schema: str | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.name = self._kind = None
-        self._newest = Commit(0, 0, empty_schema, {}, {})
-
-    def named(self, name: str, kind: str) -> Table:
-        """Give the table the name and kind under which :meth:`publish` shows it in the catalog."""
-        self.name, self._kind = name, kind
-        return self
-
-    def last_commit(self) -> Commit:
-        """The newest commit, found by galloping over the numbers instead of listing them."""
+        self.own_folders: set[str] = set()
+        self._newest = self._unwritten = Pointer(0, 0, empty_schema, [], {})
+
+    def pointer(self) -> Pointer:
+        """The newest pointer, found without listing the others."""
+        if self._newest.number and not self._has_pointer(self._newest.number):
+            self._newest = self._unwritten
+            self.own_folders.clear()
         number, step = self._newest.number, 1
         while step:
-            if folders.exists(self.spark, self._commit_path(number + step)):
-                number, step = number + step, 2 * step
-            else:
-                step //= 2
+            found = self._has_pointer(number + step)
+            number, step = (number + step, 2 * step) if found else (number, step // 2)
         if number != self._newest.number:
-            text = folders.read_text(self.spark, self._commit_path(number))
-            self._newest = Commit(**json.loads(text))
+            text = folders.read_text(self.spark, self._pointer_path(number))
+            self._newest = Pointer(**json.loads(text))
         return self._newest
 
+    def folder_of(self, version: int) -> str:
+        """Where a version's files lie."""
+        return f"{self.path}/rows/{VERSION}={version:08d}"
+
     def exists(self) -> bool:
         """Whether any write has completed."""
-        return self.last_commit().number > 0
+        return self.pointer().number > 0
 
-    def has_batch(self, batch: int | str) -> bool:
+    def has_batch(self, batch: int | str | None) -> bool:
         """Whether the named batch is among the last ones stored."""
-        return str(batch) in self.last_commit().batches
+        return batch is not None and str(batch) in self.pointer().batches
 
     def read(self) -> DataFrame:
         """The rows as of now; later writes do not change the returned DataFrame."""
-        commit = self.last_commit()
-        return self._scan(commit.schema, commit.parts.values())
+        pointer = self._written()
+        return self._load(pointer.schema, pointer.versions)
 
     def read_batch(self, batch: int | str) -> DataFrame:
         """The rows that one recent batch wrote."""
-        commit = self.last_commit()
-        return self._scan(commit.schema, [commit.batches[str(batch)]])
+        pointer = self._written()
+        return self._load(pointer.schema, [pointer.batches[str(batch)]])
+
+    def as_sql(self) -> str:
+        """A query that looks up the newest pointer each time it is run, for the text of a view.
+
+        The pointers come first, so that they are listed before the files which they name.
+        """
+        path = folders.qualified(self.spark, self.path)
+        return f"""
+            WITH pointers AS (
+                SELECT from_json(value, 'number bigint, versions array<int>') AS pointer
+                FROM {files_sql(f"{path}/pointers", "text")}
+            ), stored AS (
+                SELECT * FROM {files_sql(f"{path}/rows")}
+                WHERE array_contains((SELECT max(pointer).versions FROM pointers), {VERSION})
+            )
+            {self._select_sql()}"""
 
     def replace(self, rows: DataFrame) -> DataFrame:
-        """Replace the rows and the schema, and return the table as read back."""
-        last = self.last_commit()
-        number = last.number + 1
-        folder = self._store(rows, number)
-        self._commit(Commit(number, number, _schema_of(rows), {folder: folder}, last.batches))
+        """Start anew with these rows and their schema, and return the table as read back."""
+        number = self.pointer().number
+        self._add(rows, Pointer(number, number + 1, None, [], {}))
         return self.read()
 
-    def append(self, rows: DataFrame, batch: int | str) -> None:
-        """Add rows once: a batch that was already stored is skipped.
-
-        Every ``fold_after`` batches become one folder, and so do every ``fold_after`` of those.
-        Both the folders to read and the rewrites of a row grow only with a logarithm.
-        """
-        if self.has_batch(batch):
-            return
-        last, schema = self.last_commit(), _schema_of(rows)
-        number = last.number + 1
-        written = self._store(rows, number, batch)
-        parts, n_batches = [*last.parts.values(), written], number - last.base
-        while n_batches % self.fold_after == 0:
-            folded = self._store(self._scan(schema, parts[-self.fold_after :]), number)
-            parts[-self.fold_after :] = [folded]
-            n_batches //= self.fold_after
-        batches = _remembering(last, batch, written)
-        self._commit(Commit(number, last.base, schema, dict(zip(parts, parts)), batches))
-
-    def publish(self) -> None:
-        """Show the table in the catalog, where later writes will keep it current."""
-        commit, path = self.last_commit(), folders.qualified(self.spark, self.path)
-        if not commit.parts:
+    def append(self, rows: DataFrame, batch: int | str | None = None) -> None:
+        """Add rows; under the name of a ``batch``, only once."""
+        if not self.has_batch(batch):
+            self._add(rows, self.pointer(), batch)
+
+    def compact(self) -> None:
+        """Rewrite the rows as one version, if they are spread over several."""
+        if len(self.pointer().versions) > 1:
+            self._add(self.read(), self.pointer()._replace(versions=[]))
+
+    def _add(self, rows: DataFrame, rest: Pointer, batch: int | str | None = None) -> None:
+        """Write a version, and then point to it beside those of ``rest``."""
+        spark, plain = self.spark, rows.drop(PARTITION)
+        later = count(max(self._newest.versions, default=0) + 1)
+        version = next(n for n in later if not folders.exists(spark, self.folder_of(n)))
+        self.own_folders.add(self.folder_of(version))
+        self._write(rows, self.folder_of(version))
+        if not rest.number:
+            self._store_schema(plain)
+
+        schema = ", ".join(f"`{name}` {dtype}" for name, dtype in plain.dtypes)
+        batches = rest.batches if batch is None else {**rest.batches, str(batch): version}
+        recent = dict(list(batches.items())[-_REMEMBERED_BATCHES:])
+        pointer = Pointer(rest.number + 1, rest.base, schema, [*rest.versions, version], recent)
+        content = json.dumps(pointer._asdict()).encode()
+        folders.create_file(spark, self._pointer_path(pointer.number), content)
+        self._newest = pointer
+
+    def _store_schema(self, rows: DataFrame) -> None:
+        """SQL takes the columns from the first file, so version 0 is a sound one without rows."""
+        path, content = f"{self.folder_of(0)}/{self._schema_file}", pa.BufferOutputStream()
+        if not folders.exists(self.spark, path):
+            pq.write_table(to_arrow_schema(rows.schema).empty_table(), content)
+            folders.create_file(self.spark, path, content.getvalue().to_pybytes())
+
+    def _written(self) -> Pointer:
+        pointer = self.pointer()
+        if pointer.schema is None:
             raise FileNotFoundError(f"no table has been stored at {self.path}")
-        parts = ",".join(commit.parts.values())
-        location = f"{path}/{parts}" if len(commit.parts) == 1 else f"{path}/{{{parts}}}"
-        if self._kind == catalog.VIEW:
-            statement = f"SELECT * FROM {catalog.files_sql(location)}"
-            catalog.publish_view(self.spark, self.name, statement, comment=path)
-        else:
-            catalog.publish_table(self.spark, self.name, commit.schema, location, comment=path)
-
-    def superseded(self) -> list[str]:
-        """The subfolders that no new reader needs; a restarted job still needs the last batch."""
-        commit = self.last_commit()
-        needed, unneeded = {*commit.parts.values(), *list(commit.batches.values())[-1:]}, []
-        partly_needed = {part.partition("/")[0] for part in needed} - needed
-        for name in folders.entry_names(self.spark, self.path):
-            if name in partly_needed:
-                buckets = folders.entry_names(self.spark, f"{self.path}/{name}")
-                unneeded += [f"{name}/{bucket}" for bucket in buckets if "=" in bucket]
-            elif (match := re.match(r"v(\d{8})-", name)) and int(match[1]) <= commit.number:
-                unneeded.append(name)
-        return [f"{self.path}/{part}" for part in unneeded if part not in needed]
-
-    def _commit_path(self, number: int) -> str:
-        return f"{self.path}/commits/{number:08d}.json"
-
-    def _commit(self, commit: Commit) -> None:
-        spark, name = self.spark, self.name
-        folders.create_text(spark, self._commit_path(commit.number), json.dumps(commit._asdict()))
-        self._newest = commit
-        if name and catalog.comment_on(spark, name) == folders.qualified(spark, self.path):
-            self.publish()
-
-    def _store(self, rows: DataFrame, number: int, batch: int | str | None = None) -> str:
-        suffix = "" if batch is None else f"-batch-{batch}"
-        folder = f"v{number:08d}-{uuid.uuid4().hex[:8]}{suffix}"
-        self._write(rows, f"{self.path}/{folder}")
-        return folder
+        return pointer
+
+    def _pointer_path(self, number: int) -> str:
+        return f"{self.path}/pointers/{number:08d}.json"
+
+    def _has_pointer(self, number: int) -> bool:
+        return folders.exists(self.spark, self._pointer_path(number))
+
+    def _select_sql(self) -> str:
+        return f"SELECT * EXCEPT ({VERSION}) FROM stored"
 
     def _write(self, rows: DataFrame, path: str) -> None:
         self._writer(rows).save(path)
@@ -166,43 +172,40 @@ class Table:
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.format("parquet")
 
-    def _scan(self, schema: str | None, parts: Iterable[str]) -> DataFrame:
-        if schema is None:
-            raise FileNotFoundError(f"no table has been stored at {self.path}")
-        return self._load(schema, [f"{self.path}/{part}" for part in parts])
-
-    def _load(self, schema: str, paths: list[str]) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+    def _load(self, schema: str, versions: Sequence[int]) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*map(self.folder_of, versions))
 
 
 class GroupedTable(Table):
-    """A table in which a batch replaces whole groups, such as all rows of an area or a feed.
+    """A table in which a write replaces whole groups, such as all rows of an area or a feed.
 
-    Groups are hashed into buckets, one subfolder each. A batch reads and rewrites only the buckets
-    of its groups. The grouping columns must not be null.
+    A version holds only the new rows and the keys of the groups that they replace, so a write costs
+    what it changes. Readers leave out the earlier rows of those groups by an anti join. Spark sizes
+    a version's partitions from its data. The grouping columns must not be null.
     """
 
-    def __init__(self, spark: SparkSession, path: str, group_by: Sequence[str]):
-        super().__init__(spark, path)
+    _schema_file = f"{PARTITION}={REPLACED}/schema.parquet"
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        group_by: Sequence[str],
+        empty_schema: str | None = None,
+    ):
+        super().__init__(spark, path, empty_schema)
         self.group_by = list(group_by)
 
     def read_groups(self, groups: DataFrame) -> DataFrame:
         """The stored rows of the groups that occur in ``groups``."""
         wanted = groups.select(*self.group_by).distinct()
-        rows = self._read_buckets(self._buckets_of(groups))
+        rows = narrow_scan(self.read(), groups, self.group_by[0])
         return lookup_join(rows, wanted, self.group_by, "left_semi").select(*rows.columns)
 
-    def read_batch(self, batch: int | str) -> DataFrame:
-        """The rows that one recent batch brought."""
-        commit = self.last_commit()
-        rows = self._scan(f"{commit.schema}, _is_new boolean", [commit.batches[str(batch)]])
-        return rows.where("_is_new").drop("_is_new")
-
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Start anew with these rows, to which no batch has been applied, and read them back."""
-        number = self.last_commit().number
-        self._rewrite(Commit(number, number + 1, None, {}, {}), rows, batch=None)
-        return self.read()
+    def read_placed(self, replaced: bool = False) -> DataFrame:
+        """The current rows, or else the replaced ones, each with its version and partition."""
+        pointer = self._written()
+        return self._placed(pointer.schema, pointer.versions, replaced)
 
     def replace_groups(
         self, rows: DataFrame, batch: int | str | None = None, groups: DataFrame | None = None
@@ -212,53 +215,41 @@ class GroupedTable(Table):
         By default these are the groups that occur in ``rows``. ``groups`` may name further ones,
         which are emptied, and spares computing ``rows`` more than once.
         """
-        if batch is not None and self.has_batch(batch):
-            return
-        last, changed = self.last_commit(), rows.withColumn("_is_new", F.lit(True))
-        if last.number:
-            groups = rows if groups is None else groups
-            buckets, replaced = self._buckets_of(groups), groups.select(*self.group_by).distinct()
-            if not buckets and batch is None:
-                return
-            kept = lookup_join(self._read_buckets(buckets), replaced, self.group_by, "left_anti")
-            changed = changed.unionByName(kept, allowMissingColumns=True)
-            others = {bucket: part for bucket, part in last.parts.items() if bucket not in buckets}
-            last = last._replace(parts=others)
-        self._rewrite(last, changed, batch)
-
-    def _rewrite(self, rest: Commit, rows: DataFrame, batch: int | str | None) -> None:
-        """Commit ``rows`` as the whole content of their buckets, beside those of ``rest``."""
-        cores, number = self.spark.sparkContext.defaultParallelism, rest.number + 1
-        n_buckets = rest.n_buckets or int(self.spark.conf.get(BUCKETS_SETTING, str(cores)))
-        folder = self._store(rows.withColumn("_bucket", self._bucket(n_buckets)), number, batch)
-        names = folders.entry_names(self.spark, f"{self.path}/{folder}")
-        parts = rest.parts | {name: f"{folder}/{name}" for name in names if "=" in name}
-        plain = rows.drop("_is_new")
-        # Without any rows, one file still has to tell the catalog's readers the schema.
-        parts = parts or {"schema": self._store(plain.limit(0), number)}
-        batches = rest.batches if batch is None else _remembering(rest, batch, folder)
-        self._commit(Commit(number, rest.base, _schema_of(plain), parts, batches, n_buckets))
-
-    def _bucket(self, n_buckets: int) -> Column:
-        return F.pmod(F.xxhash64(*self.group_by), F.lit(n_buckets))
-
-    def _buckets_of(self, groups: DataFrame) -> set[str]:
-        found = groups.select(self._bucket(self.last_commit().n_buckets or 1)).distinct().collect()
-        return {f"_bucket={number}" for (number,) in found}
-
-    def _read_buckets(self, buckets: set[str]) -> DataFrame:
-        commit = self.last_commit()
-        return self._scan(commit.schema, map(commit.parts.get, buckets & commit.parts.keys()))
+        if self.exists():
+            keys = (rows if groups is None else groups).select(*self.group_by).distinct()
+            keys = keys.withColumn(PARTITION, F.lit(REPLACED))
+            rows = rows.unionByName(keys, allowMissingColumns=True)
+        self.append(rows, batch)
+
+    def _placed(self, schema: str, versions: Sequence[int], replaced: bool = False) -> DataFrame:
+        reader = self.spark.read.schema(f"{schema}, {VERSION} int, {PARTITION} int")
+        if versions:
+            reader = reader.option("basePath", f"{self.path}/rows")
+        stored = reader.parquet(*map(self.folder_of, versions))
+        is_key = F.col(PARTITION) == REPLACED
+        rows, keys = stored.where(~is_key), stored.where(is_key)
+        if len(versions) < 2 and not replaced:
+            return rows
+        how = "left_semi" if replaced else "left_anti"
+        return rows.alias("old").join(keys.alias("new"), F.expr(self._is_replaced_sql()), how)
+
+    def _is_replaced_sql(self) -> str:
+        same_group = [f"old.`{name}` = new.`{name}`" for name in self.group_by]
+        return " AND ".join([*same_group, f"old.{VERSION} < new.{VERSION}"])
+
+    def _select_sql(self) -> str:
+        return f"""
+            SELECT * EXCEPT ({VERSION}, {PARTITION})
+            FROM (SELECT * FROM stored WHERE {PARTITION} != {REPLACED}) AS old
+            ANTI JOIN (SELECT * FROM stored WHERE {PARTITION} = {REPLACED}) AS new
+            ON {self._is_replaced_sql()}"""
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        if "_bucket" not in rows.columns:
-            return super()._writer(rows)
-        return super()._writer(rows.hint("rebalance", "_bucket")).partitionBy("_bucket")
-
-
-def _schema_of(rows: DataFrame) -> str:
-    return ", ".join(f"`{name}` {dtype}" for name, dtype in rows.dtypes)
-
-
-def _remembering(last: Commit, batch: int | str, folder: str) -> dict[str, str]:
-    return dict([*last.batches.items(), (str(batch), folder)][-_REMEMBERED_BATCHES:])
+        given = [PARTITION] if PARTITION in rows.columns else []
+        partition = F.coalesce(*given, F.spark_partition_id())
+        placed = rows.hint("rebalance", *self.group_by).withColumn(PARTITION, partition)
+        ordered = placed.sortWithinPartitions(PARTITION, *self.group_by)
+        return super()._writer(ordered).partitionBy(PARTITION)
+
+    def _load(self, schema: str, versions: Sequence[int]) -> DataFrame:
+        return self._placed(schema, versions).drop(VERSION, PARTITION)

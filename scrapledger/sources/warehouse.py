@@ -7,8 +7,9 @@ import uuid
 from pyspark.sql import SparkSession
 
 from scrapledger.datasets import API, DATASETS, EXPORT
+from scrapledger.operators.landed import LANDING_KEY
 from scrapledger.session import work_folder
-from scrapledger.sources import catalog
+from scrapledger.sources import catalog, folders
 from scrapledger.sources.archive import PullArchive
 from scrapledger.sources.extract import Extract
 from scrapledger.sources.inputs import SCHEMAS
@@ -16,6 +17,7 @@ from scrapledger.sources.tables import GroupedTable, Table
 
 COUNTRY_TABLE = "country_reference"
 GOLD_TABLE = "gold_country_year"
+ARCHIVE_VIEW = "api_archive"
 
 
 class Warehouse:
@@ -28,28 +30,30 @@ class Warehouse:
         self.spark = spark
         self.root = root = str(root).rstrip("/")
         self.database = database or spark.catalog.currentDatabase()
+        self.tables: dict[str, Table] = {}
 
         self.archive = PullArchive(spark, f"{root}/archive")
-        self.file_logs = {route: self.audit(f"{route}_files") for route in (API, EXPORT)}
+        self.tables["archive/index"] = self.archive.index
+        self.file_logs = {
+            route: self._table(f"audit/{route}_files", *LANDING_KEY) for route in (API, EXPORT)
+        }
+        self.header_drift = self._table("audit/header_drift", *LANDING_KEY)
         self.bronze = {
-            (route, dataset): self._feeds(f"{dataset.name}_{route}")
+            (route, dataset): self._table(f"bronze/{dataset.name}_{route}", "feed")
             for route in (API, EXPORT)
             for dataset in DATASETS
         }
-        code_lists = Table(spark, f"{root}/bronze/code_lists", SCHEMAS["code_lists"])
-        self.code_lists = code_lists.named(self.name_of("bronze_code_lists"), catalog.VIEW)
-        self.merged_totals = GroupedTable(spark, f"{root}/bronze/totals_merged", ["geo"])
+        self.code_lists = self._table("bronze/code_lists", empty_schema=SCHEMAS["code_lists"])
+        self.merged_totals = self._table("bronze/totals_merged", "geo")
 
-        countries = Table(spark, f"{root}/silver/country_reference")
-        self.countries = countries.named(self.name_of(COUNTRY_TABLE), catalog.TABLE)
-        self.quarantine = Table(spark, f"{root}/silver/quarantine")
-        self.revision_history = Table(spark, f"{root}/silver/revision_history")
+        self.countries = self._table("silver/country_reference")
+        self.quarantine = self._table("silver/quarantine")
+        self.revision_history = self._table("silver/revision_history")
 
-        self.anomaly_notes = Table(spark, f"{root}/gold/anomaly_notes")
-        gold = GroupedTable(spark, f"{root}/gold/country_year", ["geo"])
-        self.gold = gold.named(self.name_of(GOLD_TABLE), catalog.TABLE)
+        self.anomaly_notes = self._table("gold/anomaly_notes")
+        self.gold = self._table("gold/country_year", "geo")
 
-        self.extract = Extract(spark, f"{root}/extract")
+        self.extract = self.tables["extract"] = Extract(spark, f"{root}/extract")
 
     @classmethod
     def for_one_run(cls, spark: SparkSession, purpose: str) -> Warehouse:
@@ -60,20 +64,32 @@ class Warehouse:
         """The full name of a published table or view."""
         return f"`{self.database}`.{published}"
 
+    def publish(self, table: Table, name: str) -> None:
+        """Show a stored table in the catalog, where it follows every later write by anyone."""
+        catalog.publish_table(self.spark, self.name_of(name), table.as_sql(), table.path)
+
     def audit(self, name: str) -> Table:
         """A table in which a job reports what it found."""
-        return Table(self.spark, f"{self.root}/audit/{name}")
+        return self._table(f"audit/{name}")
 
     def panel(self, name: str) -> Table:
         """One of the tables behind the dashboard."""
-        return Table(self.spark, f"{self.root}/dashboard/{name}")
+        return self._table(f"dashboard/{name}")
 
     def refresh_progress(self) -> tuple[GroupedTable, Table]:
         """The newest pulls in Gold and the files that they came from, since Gold was last built."""
-        folder = f"{self.root}/gold/refreshes/{self.gold.last_commit().base:08d}"
-        pulls = GroupedTable(self.spark, f"{folder}/current_pulls", ["geo"])
-        return pulls, Table(self.spark, f"{folder}/applied_files")
-
-    def _feeds(self, name: str) -> GroupedTable:
-        table = GroupedTable(self.spark, f"{self.root}/bronze/{name}", ["feed"])
-        return table.named(self.name_of(f"bronze_{name}"), catalog.VIEW)
+        folder = f"gold/refreshes/{self.gold.pointer().base:08d}"
+        return self._table(f"{folder}/current_pulls", "geo"), self._table(f"{folder}/applied_files")
+
+    def stored_tables(self) -> list[Table]:
+        """Every table of the batch jobs that has been written, by whichever program."""
+        for layer in ("audit", "dashboard"):
+            for name in folders.entry_names(self.spark, f"{self.root}/{layer}"):
+                self._table(f"{layer}/{name}")
+        tables = [*self.refresh_progress(), *self.tables.values()]
+        return [table for table in dict.fromkeys(tables) if table.exists()]
+
+    def _table(self, folder: str, *group_by: str, empty_schema: str | None = None) -> Table:
+        place = (self.spark, f"{self.root}/{folder}")
+        table = GroupedTable(*place, group_by) if group_by else Table(*place, empty_schema)
+        return self.tables.setdefault(folder, table)

@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from scrapledger.operators.arrivals import arrival_batches
-from scrapledger.session import cached, changed_settings, work_folder
+from scrapledger.plans.retention import remove_own_superseded
+from scrapledger.session import cached, changed_settings, scratch_space, work_folder
 from scrapledger.sources import folders
 from scrapledger.sources.inputs import SCHEMAS
+from scrapledger.sources.tables import GroupedTable
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ON_DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -46,10 +48,14 @@ class StreamJob(ABC):
 
     Spark repeats the unfinished batch after a stop. Every table stores a batch at most once, so
     no row is lost or doubled. No job has a watermark, since no row may be dropped for being late.
+
+    A batch only adds files. Before every ``compact_every``-th one, the tables in which rows get
+    replaced are rewritten without the old rows, whose files go if this job has made them.
     """
 
     input_table = "totals_pulls"
     keeps_state = False
+    compact_every = 64
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -77,7 +83,7 @@ class StreamJob(ABC):
         """
         writer = (
             self.transform(arrivals)
-            .writeStream.foreachBatch(self._advance_and_store if self.keeps_state else self.store)
+            .writeStream.foreachBatch(self._run_batch)
             .outputMode("update")
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
@@ -94,6 +100,15 @@ class StreamJob(ABC):
         self.start(arrivals, state_partitions=state_partitions).awaitTermination()
         return self.result()
 
+    def _run_batch(self, rows: DataFrame, batch: int) -> None:
+        if batch and batch % self.compact_every == 0:
+            for table in vars(self).values():
+                if isinstance(table, GroupedTable):
+                    table.compact()
+                    remove_own_superseded(table)
+        with scratch_space(self.spark):
+            (self._advance_and_store if self.keeps_state else self.store)(rows, batch)
+
     def _advance_and_store(self, rows: DataFrame, batch: int) -> None:
         with cached(rows):
             # Only computing a batch advances the state, and storing a repeated one would not.

@@ -15,7 +15,7 @@ from scrapledger.streaming.job import StreamJob
 class ReconcileStream(StreamJob):
     """Keeps, for every pull, the counts of its new, same and changed rows.
 
-    The job keeps its own copy of the export, bucketed by area. A batch reads only the buckets of
+    The job keeps its own copy of the export, sorted by area. A batch reads only the pages that hold
     its areas, and a restart goes on against the same figures.
     """
 

@@ -8,7 +8,6 @@ from contextlib import ExitStack
 import pytest
 
 from scrapledger.session import build_session, changed_settings
-from scrapledger.sources.tables import BUCKETS_SETTING
 from scrapledger.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
 from tests.builders import write_tables
@@ -21,7 +20,6 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         # Tiny tables are written fastest as few files.
         "spark.sql.leafNodeDefaultParallelism": "2",
-        BUCKETS_SETTING: "2",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.ui.explainMode": "simple",

@@ -8,7 +8,7 @@ from pathlib import Path
 
 import pytest
 
-from scrapledger.sources.tables import Table
+from scrapledger.sources.tables import PARTITION, GroupedTable, Table
 from scrapledger.streaming.job import StreamJob
 
 
@@ -16,7 +16,7 @@ from scrapledger.streaming.job import StreamJob
 def stopped_while_writing(path_part: str, skip: int = 0) -> Iterator[None]:
     """Expect the block to fail in a write to a matching table, after ``skip`` such writes.
 
-    The write leaves a torn file and no commit behind, as a killed job would.
+    The write leaves a torn file and no pointer behind, as a killed job would.
     """
     write, seen = Table._write, []
 
@@ -24,9 +24,10 @@ def stopped_while_writing(path_part: str, skip: int = 0) -> Iterator[None]:
         if path_part in path:
             seen.append(path)
             if len(seen) > skip:
-                Path(path).mkdir(parents=True)
+                folder = Path(path, f"{PARTITION}=0" if isinstance(table, GroupedTable) else "")
+                folder.mkdir(parents=True)
                 # Made up for the test: not a Parquet file.
-                Path(path, "part-00000.parquet").write_text("torn")
+                (folder / "part-00000.parquet").write_text("torn")
                 raise OSError("stopped on purpose")
         return write(table, rows, path)
 

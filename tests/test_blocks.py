@@ -3,20 +3,23 @@
 All files, most of them deliberately broken, are made up for the tests.
 """
 
+from collections import Counter
+from itertools import product
 from random import Random
 
 import pytest
 
-from scrapledger.datasets import API
-from scrapledger.operators import blocks, landed
-from scrapledger.sources.landing import WHOLE_FILE_BYTES_SETTING, read_landing
+from scrapledger.datasets import API, EXPORT, TOTALS
+from scrapledger.operators import landed
+from scrapledger.sources import landing
+from scrapledger.sources.landing import BLOCK_BYTES_SETTING, WHOLE_FILE_BYTES_SETTING, read_landing
 from tests.builders import landed_file, uploaded, write_tables
 from tests.compare import assert_same_rows, rows_of
 
 
-def outcome(landing):
+def outcome(files):
     """Each file's status, and the records of the good ones."""
-    texts, status = landing.texts_and_status()
+    texts, status = files.texts_and_status()
     good = texts.join(status.where("status = 'good'"), list(landed.FILE_KEY), "left_semi")
     records = landed.api_records(good).select("file_id", "geo", "unit", "extra_fields")
     return rows_of(status.select("file_id", "status", "n_rows")), rows_of(records)
@@ -29,6 +32,12 @@ def landing_of(spark, folder, uploads=(), whole=()):
     return read_landing(spark, str(folder), API, uploads=bool(uploads))
 
 
+def write_plain(route_folder, contents):
+    (route_folder / "totals").mkdir(parents=True)
+    for n, content in enumerate(contents):
+        (route_folder / f"totals/feed_20250801t000000_{n}.csv").write_bytes(content)
+
+
 def test_random_text_cut_anywhere_is_read_as_if_whole(spark, tmp_path):
     random = Random(1)
     fields = ["", "a", " ", '"', '""', '"b"', '"c,\r\n""d"', '"e"f', 'g"', "\r", '"\n,\n"', "é🚗"]
@@ -49,8 +58,28 @@ def test_random_text_cut_anywhere_is_read_as_if_whole(spark, tmp_path):
     assert outcome(landing_of(spark, tmp_path / "cut", uploads)) == (status, records)
 
 
-def test_a_quote_left_open_never_gathers_the_rest_of_a_file(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(blocks, "MAX_PART_BYTES", 100)
+@pytest.mark.parametrize("cap", [9, 14])
+def test_the_limit_on_a_record_is_the_same_at_every_block_size(spark, tmp_path, settings, cap):
+    settings(landed.MAX_RECORD_BYTES_SETTING, cap)
+    fields = ["T" * n for n in range(5, 15)] + ['"' + "\n" * n + '"' for n in range(3, 13)]
+    bodies = [
+        f"geo,unit{end}" + f"a,b{end}" * 20 + f"é,{field}" + last
+        for field in fields
+        for end, last in (("\n", ""), ("\n", "\nc,d"), ("\r\n", "\r\n"))
+    ]
+    cases = list(product(bodies, [1, 2, 7, 50, 1000]))
+    files = [landed_file(n, body) for n, (body, _) in enumerate(cases)]
+    cuts = [range(size, len(body), size) for body, size in cases]
+
+    status, records = outcome(landing_of(spark, tmp_path / "whole", whole=files))
+    n_good = 15 * sum(len(f"é,{field}".encode()) <= cap for field in fields)
+    assert Counter(row[1] for row in status) == {"good": n_good, "malformed": len(files) - n_good}
+    in_blocks = landing_of(spark, tmp_path / "cut", list(map(uploaded, files, cuts)))
+    assert outcome(in_blocks) == (status, records)
+
+
+def test_a_quote_left_open_never_gathers_the_rest_of_a_file(spark, tmp_path, settings):
+    settings(landed.MAX_RECORD_BYTES_SETTING, 100)
     bodies = [f"geo\n{start}" + "a\n" * 500 for start in ("", '"')]
     uploads = [uploaded(landed_file(n, body), range(0, 999, 30)) for n, body in enumerate(bodies)]
     texts, status = landing_of(spark, tmp_path, uploads).texts_and_status()
@@ -66,12 +95,56 @@ def test_plain_files_follow_one_set_of_rules_at_every_size(spark, tmp_path, sett
         "geo,unit",
         "",
     ]
-    (tmp_path / "api/totals").mkdir(parents=True)
-    for n, body in enumerate(bodies):
-        (tmp_path / f"api/totals/feed_20250801t000000_{n}.csv").write_bytes(body.encode())
+    write_plain(tmp_path / API, [body.encode() for body in bodies])
     settings(WHOLE_FILE_BYTES_SETTING, limit)
     settings("spark.sql.files.maxPartitionBytes", 1500)
 
     status, records = outcome(read_landing(spark, str(tmp_path), API))
     assert status == [(0, "malformed", None), (1, "good", 300), (2, "good", 0), (3, "blank", None)]
     assert records == [(1, "AA", "two\r\nlines", None)] * 300
+
+
+@pytest.mark.parametrize("block_bytes", [1, 10, 10**6])
+def test_a_plain_file_keeps_its_exact_start_and_ending(spark, tmp_path, settings, block_bytes):
+    mark = "\N{BYTE ORDER MARK}".encode()
+    endings = [b"", b"\n", b"\r", b"\r\n", b"\r\r", b"\n\n", b"\n\r", b"\xff", b"\xe2\x82\n"]
+    texts = [b"", b"geo,unit\n" + b"AA,B\r\n" * 9 + b"BB,C"]
+    write_plain(tmp_path / API, map(b"".join, product([b"", mark, mark * 2], texts, endings)))
+    whole = outcome(read_landing(spark, str(tmp_path), API))
+    assert {"C", "C\r", "C\r\r", "C\N{REPLACEMENT CHARACTER}"} < {row[2] for row in whole[1]}
+
+    settings(WHOLE_FILE_BYTES_SETTING, 0)
+    settings(BLOCK_BYTES_SETTING, block_bytes)
+    settings("spark.sql.files.maxPartitionBytes", 45)
+    settings("spark.sql.files.openCostInBytes", 0)
+    assert outcome(read_landing(spark, str(tmp_path), API)) == whole
+
+
+def test_wide_exports_are_cut_by_bytes_and_load_alike(spark, tmp_path, settings):
+    def loaded():
+        texts, status = read_landing(spark, str(tmp_path), EXPORT).texts_and_status()
+        assert_same_rows(status.select("status", "n_rows"), [("good", 200)])
+        largest = max(len(row.body) for row in texts.collect())
+        return rows_of(landed.export_records(texts, TOTALS)), largest
+
+    records = [",".join([f'"{n}\n{"wide " * 10}"'] * 19) for n in range(200)]
+    write_plain(tmp_path / EXPORT, ["\r\n".join(["header", *records]).encode()])
+    settings(landed.MAX_RECORD_BYTES_SETTING, 2000)
+    whole, _ = loaded()
+    settings(WHOLE_FILE_BYTES_SETTING, 0)
+    settings(BLOCK_BYTES_SETTING, 5000)
+    in_blocks, largest = loaded()
+    assert in_blocks == whole
+    assert largest < 5000 + 2000
+
+
+def test_a_line_too_long_to_hold_is_skipped_and_fails_only_its_file(
+    spark, tmp_path, settings, monkeypatch
+):
+    line = b"AA,T\r" * 100
+    write_plain(tmp_path / API, [line, b"geo,unit\n" + line + b"\nBB,T\n", b"geo,unit\nCC,T"])
+    settings(landed.MAX_RECORD_BYTES_SETTING, 50)
+    whole = outcome(read_landing(spark, str(tmp_path), API))
+    assert [name for _, name, _ in whole[0]] == ["malformed", "malformed", "good"]
+    monkeypatch.setattr(landing, "DEFAULT_WHOLE_FILE_BYTES", 0)
+    assert outcome(read_landing(spark, str(tmp_path), API)) == whole

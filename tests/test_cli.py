@@ -108,6 +108,23 @@ def test_a_bad_file_fails_the_run_but_not_the_other_loads(run, folder, warehouse
     assert rows_of(alerts.select("reason")) == [("ceiling",)]
 
 
+def test_a_warehouse_is_reloaded_restored_and_compacted(run, folder, warehouse, capsys):
+    assert run("full-refresh", folder, warehouse.root) == 0
+    write(folder / "api/totals/all_20250901t000000.csv", ",".join(TOTALS.api_header))
+    assert run("keep-ingesting", folder, warehouse.root, "--runs", 1) == 0
+    assert run("rebuild-gold", warehouse.root) == 0
+    assert warehouse.extract.read().count() == 0
+    assert run("restore", warehouse.root, "2025-08-31") == 0
+    assert warehouse.extract.read().count() == 2
+
+    out = folder.parent / "out"
+    assert run("sql", warehouse.root, "SELECT dataset FROM api_archive", "--output", out) == 0
+    assert_same_rows(pq.read_table(out), [("detail",), ("totals",)] * 2)
+    assert run("compact", warehouse.root) == run("list-superseded", warehouse.root) == 0
+    assert warehouse.file_logs[API].folder_of(2) in capsys.readouterr().out.splitlines()
+    assert warehouse.file_logs[API].read().count() == 3
+
+
 def test_a_query_runs_by_name(run, small_data, tmp_path):
     assert run("query", "available_periods", small_data, "--output", tmp_path / "out") == 0
     assert pq.read_table(tmp_path / "out").column_names == ["year", "position", "is_default"]

@@ -102,7 +102,7 @@ def test_added_columns_are_reported_and_kept(warehouse, land):
     bronze.ingest_api(land(landed_file(1, "REMARK,geo\r\nlate,AA")), warehouse, LOAD_TIME)
     row = warehouse.bronze[API, TOTALS].read().first()
     assert (row.geo, row.unit, row.extra_fields) == ("AA", None, {"REMARK": "late"})
-    drift = warehouse.audit("header_drift").read().where("baseline = 'api'").first()
+    drift = warehouse.header_drift.read().where("baseline = 'api'").first()
     assert (drift.header_matches, drift.extra) == (False, ["REMARK"])
 
 
@@ -311,9 +311,9 @@ def test_a_stopped_gold_refresh_goes_on_with_other_batch_limits(spark, warehouse
     with stopped_while_writing("gold/country_year", skip=1):
         incremental.refresh_gold(warehouse, *inputs, n_batches=4)
     incremental.refresh_gold(warehouse, *inputs, n_batches=2)
-    commit = warehouse.gold.last_commit()
+    commit = warehouse.gold.pointer()
     final = incremental.refresh_gold(warehouse, *inputs)
-    assert warehouse.gold.last_commit() == commit
+    assert warehouse.gold.pointer() == commit
     assert_matches_sql(final, revisions_sql.GOLD_INCREMENTAL_REFRESH, awkward_data)
 
 

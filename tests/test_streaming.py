@@ -3,6 +3,7 @@
 All files and pulls, including the deliberately broken ones, are made up for the tests.
 """
 
+from pathlib import Path
 from random import Random
 
 import pyarrow.parquet as pq
@@ -78,6 +79,18 @@ def test_a_feed_is_replaced_only_by_a_newer_good_file(spark, tmp_path, deliver):
     assert rows_of(job.file_log.read().groupBy("status").count()) == [("good", 7), ("malformed", 1)]
 
 
+def test_a_stream_compacts_its_tables_and_can_be_stopped_meanwhile(spark, tmp_path, deliver):
+    job = BronzeStream(spark, str(tmp_path / "job"))
+    job.compact_every = 3
+    for n in range(4):
+        arrivals = deliver("landed_files", [landed_file(n, api_csv(("AA", 2020, n)), on=n)])
+    with stopped_while_writing("job/records", skip=4):
+        job.catch_up(arrivals)
+    assert rows_of(job.catch_up(arrivals).select("obs_value")) == [("3",)]
+    assert len(job.records.pointer().versions) == 2
+    assert not Path(job.records.folder_of(1)).exists()
+
+
 def test_an_alert_is_raised_updated_and_withdrawn(spark, tmp_path, deliver):
     lookups = frame(spark, "countries"), frame(spark, "anomaly_notes")
     job = AlertStream(spark, str(tmp_path / "job"), *lookups)

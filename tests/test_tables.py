@@ -9,12 +9,13 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
-from scrapledger.operators import landed
+from scrapledger.operators import joins, landed
 from scrapledger.operators.gold import GOLD_TYPES
-from scrapledger.sources import archive, catalog, folders
-from scrapledger.sources.tables import BUCKETS_SETTING, GroupedTable, Table
+from scrapledger.plans import retention
+from scrapledger.sources import catalog, folders
+from scrapledger.sources.tables import GroupedTable, Table
 from tests.awkward import PROSE
-from tests.builders import api_csv, frame, landed_file
+from tests.builders import api_csv, day, frame, landed_file
 from tests.compare import assert_same_rows, rows_of
 from tests.faults import stopped_while_writing
 
@@ -51,16 +52,15 @@ def test_replacing_leaves_other_files_in_the_folder_alone(spark, tmp_path, rows)
 def test_a_batch_is_appended_once_even_after_a_stop(spark, tmp_path, rows):
     table = Table(spark, str(tmp_path))
     table.append(rows(("a", 1)), 0)
-    with stopped_while_writing("batch-1"):
+    with stopped_while_writing("rows"):
         table.append(rows(("b", 2)), 1)
     for _ in range(2):
         table.append(rows(("b", 2)), 1)
     assert_same_rows(table.read(), [("a", 1), ("b", 2)])
 
 
-def test_groups_are_replaced_and_cleared_like_a_dict(spark, tmp_path, settings, rows):
+def test_groups_are_replaced_and_cleared_like_a_dict(spark, tmp_path, rows):
     table, random = GroupedTable(spark, str(tmp_path), ["geo"]), Random(3)
-    settings(BUCKETS_SETTING, 3)
     expected = {geo: [0, 0] for geo in "abcde"}
     table.replace(rows(*[(geo, n) for geo, values in expected.items() for n in values]))
     for batch in range(1, 8):
@@ -70,73 +70,111 @@ def test_groups_are_replaced_and_cleared_like_a_dict(spark, tmp_path, settings,
         expected |= change
         assert_same_rows(table.read(), [(geo, n) for geo, ns in expected.items() for n in ns])
         assert_same_rows(table.read_batch(batch), new_rows)
-        assert len(table.last_commit().parts) <= 3
+        assert_same_rows(spark.sql(table.as_sql()), table.read())
     table.replace_groups(rows(("a", 99)), batch=1)
     assert GroupedTable(spark, str(tmp_path), ["geo"]).read().where("n = 99").isEmpty()
 
 
-def test_a_batch_reads_and_writes_only_the_buckets_of_its_groups(spark, tmp_path, settings, rows):
-    settings(BUCKETS_SETTING, 4)
+@pytest.fixture
+def in_four_partitions(spark, tmp_path, settings, rows):
+    settings("spark.sql.shuffle.partitions", 4)
+    settings("spark.sql.adaptive.coalescePartitions.enabled", False)
     table = GroupedTable(spark, str(tmp_path), ["geo"])
-    before = set(table.replace(rows(*[(f"g{n}", n) for n in range(40)])).inputFiles())
-    assert len(before) == 4
-    assert len(table.read_groups(rows(("g1", 0))).inputFiles()) == 1
+    assert len(table.replace(rows(*[(f"g{n}", n) for n in range(40)])).inputFiles()) == 4
+    return table
+
+
+def test_a_batch_writes_only_its_own_rows(in_four_partitions, rows):
+    table = in_four_partitions
+    before = set(table.read().inputFiles())
     table.replace_groups(rows(("g1", 99)), batch=1)
-    (rewritten,), (superseded,) = before - set(table.read().inputFiles()), table.superseded()
-    assert superseded in rewritten
-    assert table.read().count() == 40
+    assert before < set(table.read().inputFiles())
+    assert (table.read().count(), retention.count_stored_rows(table)) == (40, 41)
+
 
+@pytest.mark.parametrize(("limit", "pushed"), [(2, "In(geo"), (1, "LessThanOrEqual(geo,g3)")])
+def test_the_wanted_groups_reach_the_scan(
+    in_four_partitions, rows, capsys, monkeypatch, limit, pushed
+):
+    monkeypatch.setattr(joins, "_MAX_NAMED_VALUES", limit)
+    found = in_four_partitions.read_groups(rows(("g1", 0), ("g3", 0)))
+    found.explain("formatted")
+    assert pushed in capsys.readouterr().out
+    assert_same_rows(found, [("g1", 1), ("g3", 3)])
 
-def test_appended_batches_are_folded_in_tiers(spark, tmp_path, rows):
-    table, n_parts = Table(spark, str(tmp_path)), []
-    table.fold_after = 2
-    for batch in range(5):
+
+def test_freeing_a_replaced_group_rewrites_only_its_partition(in_four_partitions, rows):
+    table = in_four_partitions
+    before = set(table.read().inputFiles())
+    table.replace_groups(rows(), groups=rows(("g1", 0)))
+    retention.set_replaced_rows_apart(table)
+    assert retention.remove_own_superseded(table) == []
+    assert len(before & set(table.read().inputFiles())) == 3
+    assert retention.count_stored_rows(table) == 39
+    assert_same_rows(table.read(), [(f"g{n}", n) for n in range(40) if n != 1])
+
+
+def test_compacting_keeps_the_rows_and_the_memory_of_batches(spark, tmp_path, rows):
+    table = Table(spark, str(tmp_path))
+    for batch in range(3):
         table.append(rows(("a", batch)), batch)
-        n_parts.append(len(table.last_commit().parts))
-        assert_same_rows(table.read_batch(batch), [("a", batch)])
-    assert n_parts == [1, 1, 2, 1, 2]
-    assert_same_rows(table.read(), [("a", batch) for batch in range(5)])
+    table.compact()
+    table.append(rows(("a", 99)), 2)
+    assert len(table.pointer().versions) == 1
+    assert_same_rows(table.read(), [("a", batch) for batch in range(3)])
+    assert retention.superseded(table) == [table.folder_of(1), table.folder_of(2)]
+    retention.remove_own_superseded(table)
+    assert_same_rows(table.read_batch(2), [("a", 2)])
 
 
-def test_a_batch_after_thousands_of_commits_lists_none_of_them(spark, tmp_path, rows, monkeypatch):
+def test_a_batch_after_thousands_of_writes_lists_none_of_them(spark, tmp_path, rows, monkeypatch):
     Table(spark, str(tmp_path)).replace(rows(("a", 0)))
-    first = json.loads((tmp_path / "commits/00000001.json").read_text())
+    first = json.loads((tmp_path / "pointers/00000001.json").read_text())
     for number in range(2, 5001):
         later = {**first, "number": number, "base": number}
-        (tmp_path / f"commits/{number:08d}.json").write_text(json.dumps(later))
+        (tmp_path / f"pointers/{number:08d}.json").write_text(json.dumps(later))
     monkeypatch.setattr(folders, "exists", Mock(wraps=folders.exists))
     monkeypatch.delattr(folders, "entry_names")
 
     table = Table(spark, str(tmp_path))
     table.append(rows(("b", 1)), "late")
     assert folders.exists.call_count < 50
-    assert (table.last_commit().number, table.read().count()) == (5001, 2)
+    assert (table.pointer().number, table.read().count()) == (5001, 2)
 
 
-def test_superseded_folders_are_those_that_neither_readers_nor_restarts_need(spark, tmp_path, rows):
+def test_folders_that_another_program_made_are_named_but_never_removed(spark, tmp_path, rows):
+    Table(spark, str(tmp_path)).replace(rows(("theirs", 1)))
     table = Table(spark, str(tmp_path))
-    table.replace(rows())
-    for batch in (1, 2):
-        table.append(rows(), batch)
-    assert table.superseded() == []
-    table.replace(rows())
-    assert [Path(path).name[:9] for path in table.superseded()] == ["v00000001", "v00000002"]
+    for n in (2, 3):
+        table.replace(rows(("ours", n)))
+    with stopped_while_writing("rows"):
+        table.replace(rows())
+    assert retention.remove_own_superseded(table) == [table.folder_of(1)]
+    assert [n for n in range(1, 5) if Path(table.folder_of(n)).exists()] == [1, 3]
 
 
-@pytest.mark.parametrize("kind", [catalog.VIEW, catalog.TABLE])
-def test_a_view_follows_changes_made_through_another_handle(spark, tmp_path, rows, kind):
+def test_a_published_table_follows_changes_made_through_another_handle(spark, tmp_path, rows):
     def handle():
-        return GroupedTable(spark, str(tmp_path / "a folder"), ["geo"]).named(f"a_{kind}", kind)
+        return GroupedTable(spark, str(tmp_path / "a folder"), ["geo"])
 
     handle().replace(rows())
-    handle().publish()
-    catalog.publish_view(spark, "sums", f"SELECT sum(n) AS total FROM a_{kind}")
-    assert catalog.kind_of(spark, f"a_{kind}") == kind
+    catalog.publish_table(spark, "a_table", handle().as_sql(), handle().path)
+    catalog.publish_view(spark, "sums", "SELECT sum(n) AS total FROM a_table")
+    assert [catalog.kind_of(spark, name) for name in ("a_table", "sums")] == ["table", "view"]
     assert_same_rows(spark.table("sums"), [(None,)])
     handle().replace_groups(rows(*[(geo, 1) for geo in "abcdef"]))
+    with stopped_while_writing("rows"):
+        handle().replace(rows())
     assert_same_rows(spark.table("sums"), [(6,)])
     handle().replace_groups(rows(("a", 2), ("a", 2)))
     assert_same_rows(spark.table("sums"), [(9,)])
+    handle().replace(rows(("b", 4)))
+    assert_same_rows(spark.table("sums"), [(4,)])
+
+
+def test_a_query_lists_the_pointers_before_the_rows_that_they_name(spark, tmp_path):
+    with pytest.raises(Exception, match="PATH_NOT_FOUND.*pointers"):
+        spark.sql(GroupedTable(spark, str(tmp_path), ["geo"]).as_sql())
 
 
 def test_every_value_survives_the_extract(spark, warehouse):
@@ -160,7 +198,7 @@ def test_the_extract_is_ordered_across_files_that_each_have_a_header(spark, ware
     geos = ("b", "B", "é", "a", "\N{AUTOMOBILE}", "\N{FULLWIDTH LATIN CAPITAL LETTER A}")
     keys = [(geo, year) for geo in geos for year in range(30, 0, -1)]
     warehouse.extract.replace(frame(spark, GOLD_SCHEMA, [{"geo": g, "year": y} for g, y in keys]))
-    files = sorted(Path(warehouse.extract.path).glob("*/*.csv"))
+    files = sorted(Path(warehouse.extract.path).rglob("*.csv"))
     assert len(files) > 1
     found = []
     for file in files:
@@ -175,10 +213,14 @@ def archive_files(warehouse, *files):
     warehouse.archive.store(landed.api_records(files), landed.file_status(files))
 
 
+def listed(records):
+    return [path for path in records.inputFiles() if "/pulls/" in path]
+
+
 def test_archiving_replaces_a_file_and_keeps_all_others(warehouse):
     first, second = (landed_file(n, api_csv(("AA", 2020, n)), on=n) for n in (1, 2))
     archive_files(warehouse, first, second)
-    untouched = warehouse.archive.read_pull("totals", "20250803t000000").inputFiles()
+    untouched = listed(warehouse.archive.read_pull("totals", "20250803t000000"))
 
     late = landed_file(3, api_csv(("BB", 2020, 3)), on=1, feed="south")
     with stopped_while_writing("archive/index"):
@@ -191,15 +233,41 @@ def test_archiving_replaces_a_file_and_keeps_all_others(warehouse):
     assert_same_rows(warehouse.archive.read().select("pull_stamp", "obs_value"), expected)
     single = warehouse.archive.read_pull("totals", "20250803t000000")
     of_second = warehouse.archive.read(of_files=frame(warehouse.spark, "landed_files", [second]))
-    assert single.inputFiles() == of_second.inputFiles() == untouched
+    assert listed(single) == listed(of_second) == untouched
     assert all("dataset=totals/pull_stamp=20250803t000000" in path for path in untouched)
     with pytest.raises(FileNotFoundError):
         warehouse.archive.read_pull("detail", "20250803t000000")
 
 
-def test_many_pulls_are_read_without_naming_each(warehouse, monkeypatch):
-    monkeypatch.setattr(archive, "MAX_NAMED_PULLS", 1)
+def test_storing_a_pull_rewrites_no_other_file_or_index_entry(warehouse):
+    def files():
+        return {path: path.stat().st_mtime_ns for path in Path(warehouse.root).rglob("*.parquet")}
+
+    archive_files(warehouse, *[landed_file(n, api_csv(("AA", 2020, n)), on=n) for n in range(3)])
+    before = files()
+    archive_files(warehouse, landed_file(9, api_csv(("BB", 2020, 9)), on=1, feed="south"))
+    assert before.items() < files().items()
+    assert retention.count_stored_rows(warehouse.archive.index) == 4
+    assert warehouse.spark.read.parquet(warehouse.archive.pulls_path).count() == 4
+
+
+def test_reading_over_a_thousand_pulls_lists_no_others(warehouse, settings):
+    settings("spark.sql.adaptive.coalescePartitions.enabled", False)
+    settings("spark.sql.sources.parallelPartitionDiscovery.parallelism", 8)
+    files = [landed_file(n, api_csv(("AA", 2020, n)), on=n, feed=f"f{n}") for n in range(1003)]
+    archive_files(warehouse, *files)
+    records = warehouse.archive.read_as_of(day(1000))
+    assert len(listed(records)) == records.count() == 1001
+
+
+def test_the_catalog_prunes_the_pulls_of_a_published_archive(spark, warehouse):
     for value in (1, 2):
         files = [landed_file(n, api_csv(("AA", 2020, value)), on=n) for n in range(3)]
         archive_files(warehouse, *files)
-    assert_same_rows(warehouse.archive.read().select("obs_value"), [("2",)] * 3)
+    warehouse.archive.publish("pulls")
+    assert_same_rows(spark.table("pulls"), warehouse.archive.read())
+    for path in Path(warehouse.archive.pulls_path).glob("*/*20250803*/*/*.parquet"):
+        # Made up for the test: a file that fails any query which opens it.
+        path.write_text("torn")
+    found = spark.sql("SELECT obs_value FROM pulls WHERE pull_stamp < '20250803'")
+    assert_same_rows(found, [("2",)] * 2)
