@@ -2,26 +2,30 @@
 
 Rows match on their natural key as exact text, and a null in the key matches nothing. A key that
 has m rows in the export and n in the API load gives m times n pairs.
+
+All counts come from one aggregate by key, which is the only shuffle of all keys. Each API row
+enters it twice, under its own year and, for the negative control, under the next. The check of the
+keys, the real comparison and the control then read the same row of each key.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
-from operator import add, and_
+from operator import add, and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scrapledger.datasets import MEASURES, Dataset
+from scrapledger.datasets import EXPORT, MEASURES, Dataset
 from scrapledger.errors import DataQualityError
 from scrapledger.functions.numbers import fingerprint
-from scrapledger.functions.text import is_year, number_of
+from scrapledger.functions.text import is_year, number_of, year_of
 from scrapledger.functions.times import parse_update_stamp
 from scrapledger.operators.frames import stack
 from scrapledger.operators.joins import add_lookups, balanced_full_join, lookup_join
 from scrapledger.operators.silver import label_lookups, silver_columns, typed_observations
-from scrapledger.session import materialize, stored
+from scrapledger.session import materialize, observe
 
 # The ways in which a matched pair can differ: in each measure's text, or as numbers.
 ASPECTS = ("value", "flag", "conf", "numeric")
@@ -34,7 +38,10 @@ DIFF_COUNTS = (
 )
 KEY_COUNTS = ("export_rows", "api_rows", "export_repeats", "api_repeats")
 
-# The key of a row of count_statements().
+# What the export is compared with: the API load, and that load with its years moved on by one.
+REAL, CONTROL = STAGES = ("real", "control")
+
+# The key of a row of statements().
 _KEY = ("high", "low", "time_period", "is_complete")
 
 
@@ -60,31 +67,61 @@ def keyed_align(export: DataFrame, api: DataFrame, key: Sequence[str]) -> DataFr
     return joined.select(*key, presence.alias("presence"), *cells)
 
 
-def count_statements(
-    export: DataFrame, api: DataFrame, key: Sequence[str], by: Sequence[str] = ()
+def statements(
+    export: DataFrame,
+    api: DataFrame,
+    key: Sequence[str],
+    by: Sequence[str] = (),
+    stages: Sequence[str] = STAGES,
 ) -> DataFrame:
-    """Each distinct key and measures, with how often each side states it: ``n_export``, ``n_api``.
+    """What each row states, under its ``side``: 'export', or each of the API load's ``stages``.
 
-    Once stored, this gives every count below without a further scan of the loads. It holds numbers
-    instead of text, so its rows are small, alike for all datasets, and aggregated without sorting.
-    A key is its period and a 128-bit fingerprint of the rest. An aspect is a 64-bit fingerprint,
-    since it is only ever compared within one key.
+    It holds numbers instead of text, so its rows are small, alike for all datasets, and aggregated
+    without sorting. A key is its period and a 128-bit fingerprint of the rest. An aspect is a
+    64-bit fingerprint, since it is only ever compared within one key.
     """
-    sides, series = {"export": export, "api": api}, [name for name in key if name != "time_period"]
+    series, period = [name for name in key if name != "time_period"], F.col("time_period")
+    sides = {EXPORT: export, REAL: api}
     rows = stack({name: side.select(*key, *MEASURES) for name, side in sides.items()}, "side")
-    counted = (
-        rows.withColumns({"high": fingerprint(series, 1), "low": fingerprint(series, 2)})
-        .withColumn("is_complete", reduce(and_, [F.col(name).isNotNull() for name in key]))
-        .groupBy(*by, *_KEY, *MEASURES)
-        .agg(*[F.count_if(F.col("side") == name).alias(f"n_{name}") for name in sides])
-        .withColumn("number", number_of(F.col("obs_value")))
+    compared = zip(ASPECTS, [*MEASURES, "number"], strict=True)
+    narrow = rows.withColumn("number", number_of(F.col("obs_value"))).select(
+        *by,
+        fingerprint(series, 1).alias("high"),
+        fingerprint(series, 2).alias("low"),
+        period,
+        reduce(and_, [F.col(name).isNotNull() for name in key]).alias("is_complete"),
+        *[fingerprint([name]).alias(aspect) for aspect, name in compared],
+        F.when(F.col("side") == REAL, F.lit(list(stages))).otherwise(F.lit([EXPORT])).alias("side"),
     )
-    compared = [*MEASURES, "number"]
-    aspects = {aspect: fingerprint([name]) for aspect, name in zip(ASPECTS, compared, strict=True)}
-    counted = counted.withColumns(aspects).drop(*compared)
+    stated = shift_periods(narrow.withColumn("side", F.explode("side")), F.col("side") == CONTROL)
     # A statement that neither side makes gives even two empty loads their counts, all zero.
-    unstated = export.sparkSession.sql("SELECT 0 AS n_export, 0 AS n_api")
-    return counted if by else counted.unionByName(unstated, allowMissingColumns=True)
+    unstated = export.sparkSession.sql("SELECT 'neither' AS side")
+    return stated if by else stated.unionByName(unstated, allowMissingColumns=True)
+
+
+def shift_periods(rows: DataFrame, is_shifted: Column) -> DataFrame:
+    """Move the years of some rows on by one, and leave out those of them with other periods."""
+    period = F.col("time_period")
+    moved = F.when(is_shifted, (year_of(period) + 1).cast("string")).otherwise(period)
+    return rows.where(~is_shifted | is_year(period)).withColumn("time_period", moved)
+
+
+def sum_up_keys(stated: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """One row per key: each side's number of rows, and its least and greatest of each aspect.
+
+    Each task reduces a key to one row before the shuffle, however many rows or values it has.
+    """
+    summaries = []
+    for side in (EXPORT, *STAGES):
+        is_side = F.col("side") == side
+        least, most = (
+            F.struct(*[extreme(F.when(is_side, F.col(name))).alias(name) for name in ASPECTS])
+            for extreme in (F.min, F.max)
+        )
+        # Nearly every key has one statement, whose repetition is not worth storing.
+        ends = least.alias("least"), F.when(most != least, most).alias("most")
+        summaries.append(F.struct(F.count_if(is_side).alias("n"), *ends).alias(side))
+    return stated.groupBy(*by, *_KEY).agg(*summaries)
 
 
 def diff_counts(
@@ -95,59 +132,59 @@ def diff_counts(
     ``total_diff`` adds the unmatched rows and all four differences, so a changed number counts
     both as text and as a number.
     """
-    return differences(stored(count_statements(export, api, key, by), "statements"), by)
+    return differences(statements(export, api, key, by, [REAL]), by, [REAL]).drop("stage")
 
 
-def differences(statements: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The :func:`diff_counts` of stored statements. Pairs are counted without being built.
+def differences(
+    stated: DataFrame,
+    by: Sequence[str] = (),
+    stages: Sequence[str] = STAGES,
+    keys: DataFrame | None = None,
+) -> DataFrame:
+    """The :func:`diff_counts` of each ``stage``. Pairs are counted without being built.
 
-    One aggregate settles nearly every key. Only those stated in three or more ways are grouped
-    again, by the value of each aspect.
+    ``keys`` may give the stored :func:`sum_up_keys` of the statements. That settles every key,
+    unless one side has it three times or more with differing cells. Only if there are such keys
+    are the loads scanned again, for their rows alone.
     """
-    key = [*by, *_KEY]
-    tallies = materialize(_tally_keys(statements, key, by))
-    open_keys = tallies.where(F.col("open_key").isNotNull()).select("open_key.*")
-    agreeing = _tally_agreeing_pairs(lookup_join(statements, open_keys, key, "left_semi"), key, by)
-
-    parts = tallies.drop("open_key").unionByName(agreeing, allowMissingColumns=True)
-    sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in parts.drop(*by).columns]
+    key, groups = [*by, *_KEY], [*by, "stage"]
+    tallies = _tally_keys(sum_up_keys(stated, by) if keys is None else keys, key, by, stages)
+    parts, found = observe(tallies, materialize, {"n_open": F.count("open_key")})
+    if found["n_open"]:
+        open_keys = parts.where(F.col("open_key").isNotNull()).select("open_key.*", "stage")
+        agreeing = _tally_agreeing_pairs(lookup_join(stated, open_keys, key, "inner"), key, by)
+        parts = parts.unionByName(agreeing, allowMissingColumns=True)
+
+    summed = parts.drop(*groups, "open_key").columns
+    sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in summed]
     diffs = {f"{name}_diff": F.col("n_matched") - F.col(f"same_{name}") for name in ASPECTS}
     total = reduce(add, diffs.values(), F.col("only_export") + F.col("only_api"))
-    counts = parts.groupBy(*by).agg(*sums).withColumns({**diffs, "total_diff": total})
-    return counts.select(*by, *DIFF_COUNTS)
-
-
-def shift_periods(statements: DataFrame) -> DataFrame:
-    """Move the API side's years on by one; its rows with other periods are left out."""
-    in_api, period = F.col("n_api") > 0, F.col("time_period")
-    export = statements.where((F.col("n_export") > 0) | ~in_api).withColumn("n_api", F.lit(0))
-    shifted = {"time_period": (period.try_cast("bigint") + 1).cast("string"), "n_export": F.lit(0)}
-    return export.unionByName(statements.where(in_api & is_year(period)).withColumns(shifted))
+    counts = parts.groupBy(*groups).agg(*sums).withColumns({**diffs, "total_diff": total})
+    return counts.select(*groups, *DIFF_COUNTS)
 
 
-def negative_control(statements: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def negative_control(stated: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The same comparison against an API load that is a year off, which must find differences.
 
     Unmatched edge years alone make it fire; the single counts show which measures moved.
     """
-    return differences(shift_periods(statements), by).withColumn("fired", F.col("total_diff") > 0)
+    counts = differences(stated, by, [CONTROL]).drop("stage")
+    return counts.withColumn("fired", F.col("total_diff") > 0)
 
 
-def keys_stage(statements: DataFrame) -> DataFrame:
+def keys_stage(keys: DataFrame) -> DataFrame:
     """Per ``dataset``, each side's rows and those beyond its distinct keys, which fail it."""
-    sides = ("export", "api")
-    per_key = statements.groupBy("dataset", *_KEY).agg(*[F.sum(f"n_{s}").alias(s) for s in sides])
-    n_repeats = [F.sum(side) - F.count_if(F.col(side) > 0) for side in sides]
-    counts = per_key.groupBy("dataset", F.lit("keys")).agg(*map(F.sum, sides), *n_repeats)
+    sizes = [F.col(side)["n"] for side in (EXPORT, REAL)]
+    n_repeats = [F.sum(n) - F.count_if(n > 0) for n in sizes]
+    counts = keys.groupBy("dataset", F.lit("keys")).agg(*map(F.sum, sizes), *n_repeats)
     is_unique = F.col("export_repeats") + F.col("api_repeats") == 0
     return _by_measure(counts.toDF("dataset", "stage", *KEY_COUNTS), is_unique)
 
 
-def comparison_stages(statements: DataFrame) -> DataFrame:
+def comparison_stages(stated: DataFrame, keys: DataFrame) -> DataFrame:
     """Per ``dataset``, the real differences, which fail it, and the control's, which pass it."""
-    both = stack({"real": statements, "control": shift_periods(statements)}, "stage")
-    is_expected = (F.col("total_diff") == 0) == (F.col("stage") == "real")
-    return _by_measure(differences(both, ["dataset", "stage"]), is_expected)
+    is_expected = (F.col("total_diff") == 0) == (F.col("stage") == REAL)
+    return _by_measure(differences(stated, ["dataset"], keys=keys), is_expected)
 
 
 def verdict(stages: DataFrame) -> DataFrame:
@@ -212,40 +249,47 @@ def _by_measure(counts: DataFrame, passed: Column) -> DataFrame:
     return measures.select("dataset", "stage", "measure", "n", "stage_passed")
 
 
-def _tally_keys(statements: DataFrame, key: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """Sum up all keys; one that is matched and has over two statements keeps an ``open_key`` row.
+def _tally_keys(
+    keys: DataFrame, key: Sequence[str], by: Sequence[str], stages: Sequence[str]
+) -> DataFrame:
+    """Sum up all keys for each stage; one that cannot be settled keeps an ``open_key`` row.
 
-    Two statements agree in an aspect if its fingerprints cancel out.
+    Half of a side's rows have its least value and half its greatest, if it has only one value or
+    two rows. Each of the four ways to pair those values then stands for a quarter of the pairs.
     """
-    n_export, n_api = F.col("n_export"), F.col("n_api")
-    per_key = statements.groupBy(*key).agg(
-        F.count("*").alias("n_statements"),
-        F.sum(n_export * n_api).alias("n_identical"),
-        F.sum(n_export).alias("n_export"),
-        F.sum(n_api).alias("n_api"),
-        *[(F.bit_xor(name) == 0).alias(f"{name}_agrees") for name in ASPECTS],
-    )
-    pairs = F.when(F.col("is_complete"), n_export * n_api).otherwise(0)
-    is_open = (pairs > 0) & (F.col("n_statements") > 2)
+    opposed = [F.struct(F.lit(stage).alias("stage"), F.col(stage).alias("api")) for stage in stages]
+    export, api = sides = F.col(EXPORT), F.col("api")
+    pairs = F.when(F.col("is_complete"), export["n"] * api["n"]).otherwise(0)
+    is_open = (pairs > 0) & reduce(or_, [(s["n"] > 2) & s["most"].isNotNull() for s in sides])
 
     def n_same(aspect: str) -> Column:
-        agreeing = F.when(F.col(f"{aspect}_agrees"), pairs).otherwise(F.col("n_identical"))
-        return F.sum(F.when((pairs > 0) & ~is_open, agreeing)).alias(f"same_{aspect}")
-
-    return per_key.groupBy(*by, F.when(is_open, F.struct(*key)).alias("open_key")).agg(
-        F.sum(F.when(pairs == 0, n_export)).alias("only_export"),
-        F.sum(F.when(pairs == 0, n_api)).alias("only_api"),
-        F.sum(pairs).alias("n_matched"),
-        *map(n_same, ASPECTS),
+        ours, theirs = (
+            (side["least"][aspect], F.coalesce(side["most"][aspect], side["least"][aspect]))
+            for side in sides
+        )
+        quarters = reduce(add, [(one == other).cast("int") for one in ours for other in theirs])
+        return F.sum(F.when(~is_open, F.shiftright(quarters * pairs, 2))).alias(f"same_{aspect}")
+
+    return (
+        keys.select(*key, export, F.inline(F.array(opposed)))
+        .groupBy(*by, "stage", F.when(is_open, F.struct(*key)).alias("open_key"))
+        .agg(
+            F.sum(F.when(pairs == 0, export["n"])).alias("only_export"),
+            F.sum(F.when(pairs == 0, api["n"])).alias("only_api"),
+            F.sum(pairs).alias("n_matched"),
+            *map(n_same, ASPECTS),
+        )
     )
 
 
 def _tally_agreeing_pairs(rows: DataFrame, key: Sequence[str], by: Sequence[str]) -> DataFrame:
     """Per aspect, the pairs that agree: for each of its values, the product of the two counts."""
-    pairs = F.sum("n_export") * F.sum("n_api")
+    side, key = F.col("side"), [*key, "stage"]
+    counted = rows.withColumns({"in_export": side == EXPORT, "in_api": side == F.col("stage")})
+    pairs = F.count_if("in_export") * F.count_if("in_api")
     agreeing = {f"same_{name}": F.when(F.grouping(name) == 0, pairs) for name in ASPECTS}
     return (
-        rows.groupingSets([[*key, name] for name in ASPECTS], *key, *ASPECTS)
+        counted.groupingSets([[*key, name] for name in ASPECTS], *key, *ASPECTS)
         .agg(*[count.alias(name) for name, count in agreeing.items()])
-        .select(*by, *agreeing)
+        .select(*by, "stage", *agreeing)
     )

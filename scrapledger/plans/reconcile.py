@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from scrapledger.datasets import API, DATASETS, EXPORT, Dataset
 from scrapledger.operators import reconcile
 from scrapledger.operators.frames import stack
+from scrapledger.operators.reconcile import STAGES
 from scrapledger.plans import gates
 from scrapledger.session import materialize, stored
 from scrapledger.sources.warehouse import Warehouse
@@ -22,25 +23,28 @@ class Loads(NamedTuple):
     api: DataFrame
 
 
-def store_statements(loads: Mapping[Dataset, Loads], by: Sequence[str] = ()) -> DataFrame:
-    """Scan each table once, and store what the loads of every ``dataset`` state."""
-    counted = {each.name: reconcile.count_statements(*loads[each], each.key, by) for each in loads}
-    return stored(stack(counted, "dataset"), "statements")
+def all_statements(
+    loads: Mapping[Dataset, Loads], stages: Sequence[str] = STAGES, by: Sequence[str] = ()
+) -> DataFrame:
+    """What the loads of every ``dataset`` state."""
+    stated = {each.name: reconcile.statements(*loads[each], each.key, by, stages) for each in loads}
+    return stack(stated, "dataset")
 
 
 def stage_report(loads: Mapping[Dataset, Loads], stop_at_repeats: bool = False) -> DataFrame:
-    """The counts of the stages 'keys', 'real' and 'control', from one scan of each table.
+    """The counts of the stages 'keys', 'real' and 'control'.
 
-    Repeated keys are reported before any cell is compared. With ``stop_at_repeats`` the report
-    then ends there.
+    The keys are shuffled once and stored, and each stage is a scan of that table. Repeated keys are
+    reported before any cell is compared. With ``stop_at_repeats`` the report then ends there.
     """
-    statements = store_statements(loads)
-    keys = materialize(reconcile.keys_stage(statements))
-    repeats = keys.where("measure like '%repeats' and n > 0").collect()
+    stated = all_statements(loads)
+    keys = stored(reconcile.sum_up_keys(stated, ["dataset"]), "keys")
+    report = materialize(reconcile.keys_stage(keys))
+    repeats = report.where("measure like '%repeats' and n > 0").collect()
     gates.report([f"{row.dataset}: {row.n} {row.measure}" for row in sorted(repeats)], strict=False)
     if repeats and stop_at_repeats:
-        return keys
-    return materialize(keys.union(reconcile.comparison_stages(statements))).coalesce(1)
+        return report
+    return materialize(report.union(reconcile.comparison_stages(stated, keys))).coalesce(1)
 
 
 def reconcile_loads(loads: Mapping[Dataset, Loads], strict: bool = False) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from scrapledger.datasets import DATASETS, DETAIL, Dataset
 from scrapledger.operators import reconcile
 from scrapledger.operators.frames import per_dataset
+from scrapledger.operators.reconcile import CONTROL, REAL
 from scrapledger.plans import bronze
 from scrapledger.plans import reconcile as job
 from scrapledger.queries.layers import DEFAULT_LOAD_TIME, Layers
@@ -36,18 +37,20 @@ def warehouse_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def diff_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per dataset, the unmatched rows and the cells that differ between the two loads."""
-    return reconcile.differences(job.store_statements(_loads(spark, data_dir)), ["dataset"])
+    stated = job.all_statements(_loads(spark, data_dir), [REAL])
+    return reconcile.differences(stated, ["dataset"], [REAL]).drop("stage")
 
 
 def negative_control(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same counts with the automatic load a year off, to prove that they can be non-zero."""
-    return reconcile.negative_control(job.store_statements(_loads(spark, data_dir)), ["dataset"])
+    stated = job.all_statements(_loads(spark, data_dir), [CONTROL])
+    return reconcile.negative_control(stated, ["dataset"])
 
 
 def reconcile_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """The differences per area, so that only the affected areas need a new pull."""
-    statements = job.store_statements(_loads(spark, data_dir), by=["geo"])
-    counts = reconcile.differences(statements, ["dataset", "geo"])
+    stated = job.all_statements(_loads(spark, data_dir), [REAL], by=["geo"])
+    counts = reconcile.differences(stated, ["dataset", "geo"], [REAL]).drop("stage")
     return counts.withColumn("is_identical", F.col("total_diff") == 0)
 
 
