@@ -34,6 +34,9 @@ SERIES = {
 
 FLAG_COLUMNS = tuple(f"any_{meaning}" for meaning in TOTALS.flags)
 
+# What tells where a figure came from, in the order in which it settles ties.
+SOURCE_COLUMNS = ("loaded_at", "source_uri", "dataflow", "last_update", "obs_flag", "obs_value")
+
 GOLD_TYPES = {
     "geo": "string",
     "iso_code": "string",
@@ -162,11 +165,33 @@ def gold_table(
 ) -> DataFrame:
     """Gold from a :func:`yearly_panel`, which must hold each of its areas' whole history."""
     judged = tier_anomalies(annotate(screen_anomalies(panel, policy), countries, notes))
-    whole_vehicles = F.round("vehicle_count").try_cast("bigint")
-    judged = judged.withColumns({**target_tests(policy), "vehicle_count": whole_vehicles})
+    vehicles = _whole_vehicles(F.col("vehicle_count"))
+    judged = judged.withColumns({**target_tests(policy), "vehicle_count": vehicles})
     return judged.select(*GOLD_TYPES)
 
 
+def figure_sources(bronze_totals: DataFrame) -> DataFrame:
+    """Each figure that Gold shows, as ``gold_value``, with the Bronze row that it comes from.
+
+    Of the ``n_candidates`` rows that state a number for it, Gold takes the largest. Among equal
+    numbers the source is the one loaded last, and then the greatest in the rest of
+    ``SOURCE_COLUMNS``, with null lowest. One aggregate picks it, so its columns are of one row.
+    """
+    raw = bronze_totals.withColumn("raw", F.struct(*SOURCE_COLUMNS))
+    measure = F.coalesce(*[F.when(_is_series(*series), name) for name, series in SERIES.items()])
+    candidates = typed_observations(raw, TOTALS, keep=["raw"]).withColumn("measure", measure)
+    figures = (
+        candidates.dropna(subset=["measure", "obs_value"])
+        .groupBy("geo", "year", "measure")
+        .agg(F.max(F.struct("obs_value", "raw")).alias("best"), F.count("*").alias("n_candidates"))
+    )
+    number = F.col("best.obs_value")
+    shown = F.when(F.col("measure") == "vehicle_count", _whole_vehicles(number)).otherwise(number)
+    return figures.select(
+        "geo", "year", "measure", shown.alias("gold_value"), "n_candidates", "best.raw.*"
+    ).dropna(subset="gold_value")
+
+
 def country_rows(gold: DataFrame) -> DataFrame:
     """The rows of listed countries: neither aggregates nor unlisted areas."""
     return gold.where(~F.col("is_aggregate"))
@@ -195,5 +220,9 @@ def with_status(gold: DataFrame) -> DataFrame:
     return gold.withColumn("status", status)
 
 
+def _whole_vehicles(count: Column) -> Column:
+    return F.round(count).try_cast("bigint")
+
+
 def _is_series(operation: str, unit: str) -> Column:
     return (F.col(OPERATION.code) == operation) & (F.col(UNIT.code) == unit)

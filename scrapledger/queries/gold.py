@@ -2,20 +2,27 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
-from scrapledger.datasets import TOTALS
+from scrapledger.datasets import LINEAGE, TOTALS
 from scrapledger.operators import reports
-from scrapledger.operators.gold import screen_anomalies
-from scrapledger.plans.audit import audit_warehouse
+from scrapledger.operators.frames import stack
+from scrapledger.operators.gold import figure_sources, screen_anomalies
+from scrapledger.plans.audit import audit_warehouse, published_figures
+from scrapledger.plans.bronze import ingest_api
 from scrapledger.plans.gold import build_gold, publish_extract
-from scrapledger.plans.refresh import full_refresh
-from scrapledger.plans.silver import publish_session_view
+from scrapledger.plans.refresh import full_refresh, rebuild_gold
+from scrapledger.plans.silver import attach, publish_session_view
 from scrapledger.policy import RATES
 from scrapledger.queries.layers import DEFAULT_LOAD_TIME, Layers
 from scrapledger.session import work_folder
 from scrapledger.sources.warehouse import Warehouse
 
+# Files that landed from this moment on are left for the reload, unless another is given.
+DEFAULT_FIRST_LOAD_UNTIL = datetime(2025, 9, 1, tzinfo=UTC)
+
 
 def gold_country_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and return Gold: rates, targets, volumes, flags and anomalies per area and year."""
@@ -34,6 +41,36 @@ def warehouse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(results.toArrow())
 
 
+def warehouse_reload(
+    spark: SparkSession, data_dir: str, first_load_until: datetime = DEFAULT_FIRST_LOAD_UNTIL
+) -> DataFrame:
+    """What a reader who opened a warehouse once sees before and after a reload and a rebuild."""
+    data, writer = Layers(spark, data_dir), Warehouse.for_one_run(spark, "reloaded")
+    load = {"landing_folder": data_dir, "warehouse": writer, "uploads": False}
+    lookups = {"countries": data.table("countries"), "notes": data.table("anomaly_notes")}
+    full_refresh(**load, **lookups, loaded_at=DEFAULT_LOAD_TIME, landed_before=first_load_until)
+    reader = Warehouse(spark.newSession(), writer.root, f"{writer.database}_reader")
+    attach(reader)
+
+    def look() -> DataFrame:
+        figures, path = published_figures(reader), work_folder(spark, "figures")
+        figures.write.parquet(path)
+        return spark.read.schema(figures.schema).parquet(path)
+
+    stages = {"before": look()}
+    ingest_api(**load, loaded_at=DEFAULT_LOAD_TIME + timedelta(days=1))
+    stages["reloaded"] = look()
+    rebuild_gold(writer)
+    return stack({**stages, "rebuilt": look()}, "stage")
+
+
+def gold_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each Gold figure with the raw text, flag, dataset version, file and load that gave it."""
+    figure = ("geo", "year", "measure", "gold_value", "n_candidates")
+    source = ("obs_value", "obs_flag", "dataflow", "last_update", *LINEAGE)
+    return figure_sources(Layers(spark, data_dir).api(TOTALS)).select(*figure, *source)
+
+
 def extract_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write Gold as an ordered CSV extract, and return it as read back with its types."""
     return publish_extract(Layers(spark, data_dir).gold(), work_folder(spark, "extract"))

@@ -75,3 +75,18 @@ ANOMALY_SCREEN = f"""
     FROM {screened_panel_of("totals_api")}"""
 
 STATUS_CLASS = status_of(GOLD_COUNTRY_YEAR)
+
+GOLD_PROVENANCE = f"""
+    SELECT geo, year, measure,
+           if(measure = 'vehicle_count', try_cast(round(value) AS BIGINT), value) AS gold_value,
+           count(*) OVER figure AS n_candidates,
+           obs_value, obs_flag, dataflow, last_update, source_uri, loaded_at
+    FROM {typed("totals_api")}
+    JOIN (VALUES ('recycling_rate', 'RCY_REU', 'PC'), ('recovery_rate', 'RCV_REU', 'PC'),
+                 ('vehicle_count', 'GEN', 'NR'), ('weight_tonnes', 'GEN', 'T')
+         ) AS series (measure, wst_oper, unit) USING (wst_oper, unit)
+    WHERE value IS NOT NULL
+    WINDOW figure AS (PARTITION BY geo, year, measure)
+    QUALIFY gold_value IS NOT NULL AND 1 = row_number() OVER (
+        figure ORDER BY value DESC, loaded_at DESC, source_uri DESC, dataflow DESC,
+                        last_update DESC, obs_flag DESC, obs_value DESC)"""
