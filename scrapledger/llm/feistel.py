@@ -1,10 +1,12 @@
-"""Keyed permutations of the integers below any bound."""
+"""Keyed permutations of the integers below any bound, and of strings of any length."""
 
 from __future__ import annotations
 
 import hashlib
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Sequence
+
+import numpy as np
 
 _ROUNDS = 10
 
@@ -20,8 +22,7 @@ class Permutation:
         self.size = size
         self._modulus = math.isqrt(size - 1) + 1
         self._width = self._modulus.bit_length() // 8 + 1
-        self._keyed = hashlib.shake_256(hashlib.sha256(key).digest())
-        self._keyed.update(f"{domain}:{size:x}:".encode())
+        self._keyed = _keyed_hash(key, f"{domain}:{size:x}:".encode())
 
     def encrypt(self, value: int) -> int:
         """Where the permutation sends ``value``."""
@@ -56,3 +57,37 @@ class Permutation:
         state = self._keyed.copy()
         state.update(bytes([number]) + half.to_bytes(self._width))
         return int.from_bytes(state.digest(self._width + 8))
+
+
+class StringPermutation:
+    """A Feistel network over strings of digits, each with a radix of its own below 256.
+
+    Its halves are the even and the odd places. Every digit of the result depends on all that were
+    given, and the time is linear in their number.
+    """
+
+    def __init__(self, key: bytes, domain: str, radices: Sequence[int]):
+        self._radices = np.array(radices)
+        self._keyed = _keyed_hash(key, f"{domain}:{len(radices)}:".encode() + bytes(radices))
+
+    def neighbour(self, digits: Sequence[int], step: int) -> list[int]:
+        """The string after (``step`` 1) or before (-1) this one in the secret order."""
+        place = self._run(np.array(digits), range(_ROUNDS), 1)
+        carry = step
+        for at, radix in enumerate(self._radices):
+            carry, place[at] = divmod(place[at] + carry, radix)
+            if not carry:
+                break
+        return self._run(place, reversed(range(_ROUNDS)), -1).tolist()
+
+    def _run(self, digits: np.ndarray, rounds: Iterable[int], sign: int) -> np.ndarray:
+        for number in rounds:
+            half, state = slice(number % 2, None, 2), self._keyed.copy()
+            state.update(bytes([number]) + digits[1 - number % 2 :: 2].astype(np.uint8).tobytes())
+            shifts = np.frombuffer(state.digest(4 * len(digits[half])), "<u4").astype(np.int64)
+            digits[half] = (digits[half] + sign * shifts) % self._radices[half]
+        return digits
+
+
+def _keyed_hash(key: bytes, purpose: bytes):
+    return hashlib.shake_256(hashlib.sha256(key).digest() + purpose)

@@ -12,7 +12,8 @@ import re
 import string
 from collections import Counter
 from collections.abc import Callable, Sequence
-from datetime import date, datetime, timedelta
+from datetime import date, timedelta
+from ipaddress import IPv6Address
 
 import numpy as np
 import pyarrow as pa
@@ -20,46 +21,62 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scrapledger.llm.feistel import Permutation
+from scrapledger.llm.feistel import Permutation, StringPermutation
 from scrapledger.llm.frames import with_text_columns
 
+MONTHS = (
+    "January February March April May June July August September October November December".split()
+)
+FIRST_DATE, LAST_DATE = date(1900, 1, 1), date(2099, 12, 31)
+
+_MONTH = f"(?:{'|'.join([*MONTHS, *(name[:3] for name in MONTHS)])})"
+_DAY = r"[0-9]{1,2}(?:st|nd|rd|th|\.)?"
+_IBAN = r"[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){3,7}(?: [0-9]{1,3})?)\b"
+# A variable or field whose name holds one of the words that are put in for the braces.
+_NAME = r"""(?i:(?>\w*?(?:{})(?=_|key|\b)))\w*+["']? ?"""
+
 # What each kind of value looks like. At one place in a text, the first kind that matches is taken.
+# No pattern bounds the length of a value, and each takes linear time.
 PATTERNS = {
-    "email": r"(?<![.%+-])[\w.%+-]{1,64}@(?:[\w-]{1,63}\.){1,8}[A-Za-z]{2,24}\b",
+    "email": r"(?<![.%+-])[\w.%+-]++@(?:[\w-]++\.)+[A-Za-z]{2,}+\b",
     "access_key": r"A[KS]IA[A-Z0-9]{16}\b",
+    # Prose has its secrets and tokens too, so those need an equals sign or a value with a digit.
     "secret": (
-        r"(?i:\w{0,24}?(?:password|passwd|secret|token|api_?key))[\"']? ?[=:] ?[\"']?"
-        r"(?P<secret_value>(?=[A-Za-z_+/-]{0,512}[0-9])[A-Za-z0-9_+/-]{8,})"
+        rf"(?:{_NAME.format('password|passwd|passphrase')}[=:]|{_NAME.format('secret|api_?key')}="
+        rf"|{_NAME.format('secret|token|api_?key')}[=:](?= ?\S{{8}})(?= ?[^\s0-9=:]*+[0-9])) ?"
+        r"""(?P<quote>["'])?+(?P<secret_value>(?(quote)(?:(?!(?P=quote)).){4,}+|\S{4,}+))"""
     ),
-    "iban": r"[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){3,7}(?: [0-9]{1,3})?)\b",
+    "iban": f"{_IBAN}|{_IBAN.lower()}",
     "card": (
         r"(?<![0-9]\.)(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}"
         r"|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5})\b"
     ),
-    "ssn": r"(?<![0-9]-)[0-9]{3}-[0-9]{2}-[0-9]{4}\b(?!-[0-9])",
+    "ssn": r"(?<![0-9]-)[0-9]{3}(?:-[0-9]{2}-| [0-9]{2} )[0-9]{4}\b(?!-[0-9])",
     "phone": (
-        r"(?:\+1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[ .-][0-9]{4}\b"
+        r"(?:\+1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}\b"
         r"|\+[0-9](?:[ .-]?[0-9]){7,14}\b"
     ),
-    "ip_address": r"(?<![0-9]\.)[0-9]{1,3}(?:\.[0-9]{1,3}){3}\b(?!\.[0-9])",
+    "ip_address": (
+        r"(?<![0-9]\.)[0-9]{1,3}(?:\.[0-9]{1,3}){3}\b(?!\.[0-9])"
+        r"|[0-9A-Fa-f]{4}(?:::?[0-9A-Fa-f]{1,4}){1,7}\b"
+    ),
     "date": (
-        r"(?<![0-9][./-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}\.[0-9]{2}\.[0-9]{4}"
-        r"|[0-9]{2}/[0-9]{2}/[0-9]{4})(?![./-]?[0-9])"
+        r"(?<![0-9][./-])(?:[0-9]{4}(?:-[0-9]{2}-|/[0-9]{2}/)[0-9]{2}"
+        r"|[0-9]{1,2}(?:\.[0-9]{1,2}\.|/[0-9]{1,2}/|-[0-9]{1,2}-)[0-9]{4}"
+        rf"|(?:{_DAY} {_MONTH}|{_MONTH} {_DAY}),? [0-9]{{4}})(?![./-]?[0-9])"
     ),
 }
-# By its separator, how a date is written. Slashes put the month first.
-DATE_LAYOUTS = {"-": "%Y-%m-%d", ".": "%d.%m.%Y", "/": "%m/%d/%Y"}
-FIRST_DATE, LAST_DATE = date(1900, 1, 1), date(2099, 12, 31)
 
 _ANY_VALUE = re.compile(
     r"(?<!\w)(?:" + "|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()) + ")"
 )
-# Every value holds one of these, and none a line break.
-_CLUE = re.compile("[0-9@]|A[KS]IA")
+# Every value holds or follows one of these, and none holds a line break.
+_CLUE = re.compile("[0-9@=:]|A[KS]IA")
+_DATE_FIELD = re.compile(f"([0-9]+|{_MONTH})")
 _ALPHABETS = (string.digits, string.ascii_lowercase, string.ascii_uppercase)
+_ALPHABET_OF = {symbol: alphabet for alphabet in _ALPHABETS for symbol in alphabet}
 _BASE32 = string.ascii_uppercase + "234567"
-# Longer values are permuted this many characters at a time.
-_MAX_SYMBOLS = 512
+_SHORTEST_IBAN = 15
 
 
 def pseudonymize(docs: DataFrame, key: bytes, text: str = "text") -> DataFrame:
@@ -67,7 +84,8 @@ def pseudonymize(docs: DataFrame, key: bytes, text: str = "text") -> DataFrame:
 
     The kinds are those of ``PATTERNS``. A number that fails its check digit or range, such as an
     order number, is left alone, and so is all other text. Every text keeps its length, and a null
-    stays null with counts of zero. Rows are treated one by one, and nothing is shuffled.
+    stays null with counts of zero. Texts and values may have any length; characters beyond ASCII
+    stay. Rows are treated one by one, repeated or not, and nothing is shuffled.
     """
     return _rewrite(docs, key, text, step=1)
 
@@ -119,7 +137,7 @@ class Rewriter:
             if (pseudonym := getattr(self, kind)(line[start:end])) is not None:
                 parts += [line[done:start], pseudonym]
                 found[kind] += 1
-                done = end
+                done = start + len(pseudonym)
             # A valid value may start inside a match that did not validate.
             match = _ANY_VALUE.search(line, max(done, match.start() + 1))
         return "".join([*parts, line[done:]])
@@ -127,28 +145,29 @@ class Rewriter:
     def email(self, value: str) -> str | None:
         """All but the top-level domain is permuted, in the same way whatever its case."""
         name, dot, top_level = value.rpartition(".")
-        lowered = "".join(char.lower() if char.isascii() else char for char in name)
-        new = self._permute("email", lowered)
-        cased = (n.upper() if old in string.ascii_uppercase else n for old, n in zip(name, new))
-        return "".join(cased) + dot + top_level if new != lowered else None
+        new = self._scramble("email", name.encode().lower().decode())
+        return new and _in_case(name, new) + dot + top_level
 
     def access_key(self, value: str) -> str:
         """The prefix that marks a cloud access key stays."""
         return value[:4] + self._permute("access_key", value[4:], alphabets=(_BASE32, "0189"))
 
-    def secret(self, value: str) -> str:
-        """The value assigned to a password or token; digits stay digits and letters letters."""
-        parts = (value[at : at + _MAX_SYMBOLS] for at in range(0, len(value), _MAX_SYMBOLS))
-        return "".join(self._permute("secret", part) for part in parts)
+    def secret(self, value: str) -> str | None:
+        """All that is assigned to a password or token, up to white space or its closing quote."""
+        return self._scramble("secret", value)
 
     def iban(self, value: str) -> str | None:
         """The country stays, and the check digits are worked out anew."""
-        compact = value.replace(" ", "")
+        compact = value.replace(" ", "").upper()
         country, check, account = compact[:2], compact[2:4], compact[4:]
-        if check != _iban_check(country, account):
+        if len(compact) < _SHORTEST_IBAN:
             return None
+        if check != _iban_check(country, account):
+            # The last group may be a word or number that merely follows the account.
+            return self.iban(value.rpartition(" ")[0])
         account = self._permute(f"iban {country}", account)
-        return _in_layout(value, country + _iban_check(country, account) + account)
+        new = _in_layout(value, country + _iban_check(country, account) + account)
+        return _in_case(value, new.lower())
 
     def card(self, value: str) -> str | None:
         """The first digit, which names the network, stays; the last is Luhn's check digit."""
@@ -175,7 +194,9 @@ class Rewriter:
         return _in_layout(value, digits[:n_kept] + self._permute("phone", digits[n_kept:]))
 
     def ip_address(self, value: str) -> str | None:
-        """Each part stays below 256 and keeps its number of digits."""
+        """Each part keeps its number of digits, and in version 4 stays below 256."""
+        if ":" in value:
+            return self._ipv6_address(value)
         parts = value.split(".")
         if any(part != str(int(part)) or int(part) > 255 for part in parts):
             return None
@@ -184,17 +205,46 @@ class Rewriter:
         return self._permute("ip_address", re.split(r"(\.)", value), alphabets=alike)
 
     def date(self, value: str) -> str | None:
-        """A day of the calendar between ``FIRST_DATE`` and ``LAST_DATE``."""
-        layout = DATE_LAYOUTS[value[4] if value[4] == "-" else value[2]]
+        """A day between ``FIRST_DATE`` and ``LAST_DATE`` that can be written in the same way.
+
+        Every field keeps its width, so a full month name gives way to one of the same length.
+        """
+        parts, order = _DATE_FIELD.split(value), _field_order(value)
+        fields = dict(zip(order, parts[1::2], strict=True))
         try:
-            day = datetime.strptime(value, layout).date()
+            day = date(**{name: _field_number(text) for name, text in fields.items()})
         except ValueError:
             return None
         if not FIRST_DATE <= day <= LAST_DATE:
             return None
+
+        def spell(number: int) -> str | None:
+            other, new = FIRST_DATE + timedelta(days=number), parts.copy()
+            new[1::2] = [_field_text(getattr(other, name), text) for name, text in fields.items()]
+            is_as_wide, text = list(map(len, new)) == list(map(len, parts)), "".join(new)
+            return text if is_as_wide and _field_order(text) == order else None
+
         days = Permutation(self._key, "date", (LAST_DATE - FIRST_DATE).days + 1)
-        new = days.neighbour((day - FIRST_DATE).days, self._step, lambda _: True)
-        return (FIRST_DATE + timedelta(days=new)).strftime(layout)
+        return spell(days.neighbour((day - FIRST_DATE).days, self._step, spell))
+
+    def _ipv6_address(self, value: str) -> str | None:
+        try:
+            IPv6Address(value)
+        except ValueError:
+            return None
+        new = self._permute("ip_address", value.lower(), alphabets=(string.digits, "abcdef"))
+        return _in_case(value, new) if any(map(str.isdigit, value)) else None
+
+    def _scramble(self, domain: str, text: str) -> str | None:
+        """Permute a text of any length as a whole; digits stay digits and letters letters."""
+        symbols = [symbol for symbol in text if symbol in _ALPHABET_OF]
+        if not symbols:
+            return None
+        alphabets = list(map(_ALPHABET_OF.get, symbols))
+        order = StringPermutation(self._key, domain, list(map(len, alphabets)))
+        digits = order.neighbour(list(map(str.index, alphabets, symbols)), self._step)
+        supply = (alphabet[digit] for alphabet, digit in zip(alphabets, digits))
+        return "".join(next(supply) if symbol in _ALPHABET_OF else symbol for symbol in text)
 
     def _permute(
         self,
@@ -230,6 +280,30 @@ def _in_layout(value: str, symbols: str) -> str:
     return "".join(next(supply) if char.isalnum() else char for char in value)
 
 
+def _in_case(value: str, lowered: str) -> str:
+    """Lower-case text with capitals where ``value`` has A to Z."""
+    pairs = zip(value, lowered, strict=True)
+    return "".join(new.upper() if old in string.ascii_uppercase else new for old, new in pairs)
+
+
+def _field_order(value: str) -> tuple[str, str, str]:
+    """How a date is read. Slashes put the month first, unless the first number is too large."""
+    first = _DATE_FIELD.match(value)[0]
+    if first.isalpha() or ("/" in value and len(first) < 4 and int(first) <= len(MONTHS)):
+        return "month", "day", "year"
+    return ("year", "month", "day") if len(first) == 4 else ("day", "month", "year")
+
+
+def _field_number(text: str) -> int:
+    return int(text) if text.isdigit() else [name[:3] for name in MONTHS].index(text[:3]) + 1
+
+
+def _field_text(number: int, like: str) -> str:
+    if like.isdigit():
+        return str(number).zfill(len(like))
+    return MONTHS[number - 1][: 3 if len(like) == 3 else None]
+
+
 def _luhn_digit(body: str) -> str:
     weighted = (int(digit) * (2 - place % 2) for place, digit in enumerate(reversed(body)))
     return str(-sum(number // 10 + number % 10 for number in weighted) % 10)
