@@ -9,6 +9,7 @@ from __future__ import annotations
 import base64
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -16,10 +17,12 @@ import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
+from tokenizers.pre_tokenizers import ByteLevel
 
 from scrapledger.llm.arrays import as_list, binary_array, changes, flat_bytes, owners, sums_between
 from scrapledger.llm.frames import utf8, with_text_columns
 from scrapledger.llm.text_measures import BASE_MEASURES, base_measures, main_scripts
+from scrapledger.llm.token_counts import count_merges
 from scrapledger.llm.vocabulary import Memo, broadcast_vocabulary
 from scrapledger.llm.words import Words
 
@@ -30,8 +33,8 @@ TOKEN_ALLOWANCE = 40
 
 # How GPT-2 and vocabularies like it split a text before merging.
 _SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Longer words are encoded in parts, since merging slows down with the square of a word's length.
-_MAX_WORD_CHARS = 1024
+# tiktoken slows down with the square of a word's length, so longer words are merged with a heap.
+_LONG_WORD_CHARS = 1024
 _MEASURES = (
     f"{BASE_MEASURES}, script string, n_tokens bigint, n_pieces bigint, "
     "chars_per_token double, byte_fallback_share double, token_entropy double"
@@ -106,7 +109,8 @@ def assess_quality(
     A text fails the base rules if it is too short or repeats itself. Otherwise it is held to the
     band of its ``lang`` if written in that language's script, else to the band of its script; so
     is a text whose language is null or unlisted. A null or empty text has counts of zero and null
-    ratios, and fails. Every row is judged by itself, repeated or not, and nothing is shuffled.
+    ratios, and fails. Texts and words of any length are counted exactly. Every row is judged by
+    itself, repeated or not, and nothing is shuffled.
     """
     ranks, pieces = (broadcast_vocabulary(docs.sparkSession, p) for p in (ranks_path, pieces_path))
     measured = with_text_columns(
@@ -124,14 +128,19 @@ def assess_quality(
     return judged.withColumn("kept", F.col("rejected_for").isNull())
 
 
+def _letters(data: bytes) -> str:
+    """One character for each byte."""
+    return data.decode("latin-1")
+
+
 class _Measurer:
     """Measures texts in one task, encoding each distinct word once."""
 
     def __init__(self, ranks: bytes, pieces: bytes):
         lines = map(bytes.split, ranks.splitlines())
-        merges = {base64.b64decode(token): int(rank) for token, rank in lines}
+        self._ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
         self._bpe = tiktoken.Encoding(
-            "ranks", pat_str=_SPLIT_PATTERN, mergeable_ranks=merges, special_tokens={}
+            "ranks", pat_str=_SPLIT_PATTERN, mergeable_ranks=self._ranks, special_tokens={}
         )
         self._pieces = SentencePieceProcessor(model_proto=pieces)
         self._is_byte = np.array(self._pieces.is_byte(list(range(len(self._pieces)))))
@@ -164,10 +173,24 @@ class _Measurer:
 
     def _count(self, word: str) -> int:
         word = f" {word}"
-        if len(word) <= _MAX_WORD_CHARS:
+        if len(word) <= _LONG_WORD_CHARS:
             return len(self._bpe.encode_ordinary(word))
-        parts = (word[at : at + _MAX_WORD_CHARS] for at in range(0, len(word), _MAX_WORD_CHARS))
-        return sum(len(self._bpe.encode_ordinary(part)) for part in parts)
+        places = (place for _, place in ByteLevel(add_prefix_space=False).pre_tokenize_str(word))
+        parts = (word[start:end].encode() for start, end in places)
+        return sum(
+            1 if part in self._ranks else len(part) - count_merges(_letters(part), self._pair_ranks)
+            for part in parts
+        )
+
+    @cached_property
+    def _pair_ranks(self) -> dict[tuple[str, str], int]:
+        """In this format, any two tokens merge at the rank of the token that they spell."""
+        return {
+            (_letters(token[:cut]), _letters(token[cut:])): rank
+            for token, rank in self._ranks.items()
+            for cut in range(1, len(token))
+            if token[:cut] in self._ranks and token[cut:] in self._ranks
+        }
 
     def _entropy(self, pieces: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Minus the logarithm of the chance that two of a text's pieces are equal."""

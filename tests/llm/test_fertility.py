@@ -1,10 +1,13 @@
 """The quality measures agree with plain Python, and the rules tell prose from junk."""
 
+import base64
 import math
 from collections import Counter
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+import tiktoken
 from sentencepiece import SentencePieceProcessor
 
 from scrapledger.llm import queries, recipe
@@ -134,3 +137,19 @@ def test_repeated_rows_and_other_columns_stay(spark):
     docs = with_clashing_columns(docs, "kept", "script", "n_words", "_computed")
     judged = recipe.assessed(docs).select("doc_id", "n_words", "kept", "_computed")
     assert_same_rows(judged, [(None, 80, True, "theirs")] * 2)
+
+
+def test_chars_per_token_is_the_tokenizers_own_even_for_very_long_words(spark):
+    lines = Path(vocabulary_path(recipe.MULTILINGUAL_RANKS)).read_bytes().splitlines()
+    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    pattern = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+    encoding = tiktoken.Encoding("own", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+    remarks = [text for _, text in REMARKS.values()]
+    texts = [*remarks, "understand" * 400, "".join("".join(remarks).split()) * 3]
+    texts.append(prose(1, 2000).replace(" ", ""))
+    expected = []
+    for number, words in enumerate(map(words_of, texts)):
+        n_tokens = len(encoding.encode_ordinary(" " + " ".join(words)))
+        expected.append((number, n_tokens, len("".join(words)) / n_tokens))
+    result = recipe.assessed(documents(spark, texts))
+    assert_same_rows(result.select("doc_id", "n_tokens", "chars_per_token"), expected)
