@@ -5,12 +5,9 @@ projection trees. In each round every vector introduces those that it lists, and
 it, to each other, and all lists keep the best that they have seen. A list that is saturated, full
 of *links* at or above the threshold, is enlarged to hold every link that is found.
 
-A larger space has deeper trees, which part more pairs, so it gets more of them: a pair at the
-threshold shares a leaf as often at every size.
-
-When a round finds no new link, recall is audited against brute force for a set of probes, which
-grows with the table and with the rarity of links. If recall is too low, new trees and longer lists
-are brought in and the descent goes on.
+The rounds go on until the lists have settled. Recall is then audited against brute force for a
+share of all vectors, and where few of those have a link, also on partners planted at the
+threshold. If it is too low, more trees and longer lists are brought in and the descent goes on.
 
 A group of near copies so large that it overfills a leaf would need lists as long as itself. Its
 links are counted beforehand by :mod:`dense_groups`, and it stays out of the graph.
@@ -22,7 +19,7 @@ import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +31,15 @@ from scrapledger.llm.blocks import in_tiles, oversized_groups, with_block_counts
 from scrapledger.llm.components import connected_components
 from scrapledger.llm.dense_groups import Centres, find_centres, split_off_crowds
 from scrapledger.llm.frames import map_batches, map_groups
-from scrapledger.llm.vectors import by_space, exact_link_counts, is_usable, unit_vectors
+from scrapledger.llm.vectors import (
+    by_space,
+    exact_link_counts,
+    is_usable,
+    mean_directions,
+    planted_partners,
+    unit_vectors,
+)
+from scrapledger.operators.joins import lookup_join
 from scrapledger.session import stored
 
 _LEAF = ("space", "tree", "cell")
@@ -44,6 +49,8 @@ _EDGES = "node bigint, neighbour bigint, cosine double"
 _NO_FLOOR = -2.0
 # Eight trees of this depth all part a pair at a cosine of 0.93 in under 1 of 1,000 cases.
 _BASE_DEPTH = 4
+# So many further planes can split a leaf that turns out overfull.
+_SPARE_PLANES = 6
 
 log = logging.getLogger(__name__)
 
@@ -52,12 +59,14 @@ log = logging.getLogger(__name__)
 class Descent:
     """What counts as a link, and how hard the graph is searched.
 
-    ``n_trees`` holds for a space of up to 16 leaves; larger ones get more.
+    The lists start from ``seed_trees`` trees, and have settled when a round brings no new link and
+    changes at most ``settled_share`` of their entries. A descent that fails its audit is given
+    ``n_trees`` new trees, more in a space of over 16 leaves, and twice as many each further time.
 
     To audit recall, a hash chooses ``probe_share`` of the vectors, or about ``n_probes`` if that is
-    more, and these are compared with all others. More are drawn until ``min_linked_probes`` of them
-    have a link or every vector is a probe. After ``max_attempts`` descents below ``target_recall``,
-    the result stands with a warning, unless it is below ``min_recall``.
+    more, and these are compared with all others. If fewer than ``min_linked_probes`` of them have a
+    link for the graph to find, as many partners are planted. After ``max_attempts`` descents below
+    ``target_recall``, the result stands with a warning, unless it is below ``min_recall``.
 
     Groups with about ``crowd_size`` vectors or more in one leaf have their links counted instead
     of listed. Each pass takes out up to ``max_centres`` of them, until none is left.
@@ -65,7 +74,9 @@ class Descent:
 
     threshold: float = 0.93
     n_neighbours: int = 6
+    seed_trees: int = 3
     n_trees: int = 8
+    settled_share: float = 0.02
     leaf_size: int = 128
     block_size: int = 512
     crowd_size: int = 256
@@ -94,15 +105,17 @@ class Descent:
 
 
 def embedding_duplicates(embeddings: DataFrame, descent: Descent = Descent()) -> DataFrame:
-    """For each row: ``vec_id``, ``n_links``, ``component_id``, ``kept`` and ``audited_recall``.
+    """For each row: ``vec_id``, ``n_links``, ``component_id``, ``kept``, and how these were found.
 
     Vectors in ``embedding`` link if they have the same ``label`` and length, and their cosine in
     double precision reaches the threshold. No link is false. ``component_id`` is the smallest id
     that links lead to, and that vector is kept. Equal vectors are searched once, however many.
+    ``route`` is 'graph' or, for a vector whose links were counted, 'crowd'; ``audited_recall``
+    covers both. Of equally near neighbours a list takes the one with the smaller id.
 
     A row links with nothing if its id, label or vector is null, or if the vector is empty, zero
-    or has a null or non-finite part; without an id it has no component either. Of rows that share
-    an id, the usable one with the greatest label and vector stands for all.
+    or has a null or non-finite part. It has no route, and without an id no component. Of rows that
+    share an id, the usable one with the greatest label and vector stands for all.
     """
     rows = embeddings.select(F.col("vec_id").cast("bigint"), "label", "embedding")
     usable = rows.dropna().where(is_usable(F.col("embedding")))
@@ -110,12 +123,14 @@ def embedding_duplicates(embeddings: DataFrame, descent: Descent = Descent()) ->
     vectors = stored(vectors, "vectors")
     distinct = vectors.groupBy("value").agg(F.min("vec_id").alias("node"), F.count("*").alias("n"))
     distinct = stored(distinct, "distinct")
-    links, recall = _find_links(_in_spaces(distinct), descent)
+    links, searched, recall = _find_links(_in_spaces(distinct), descent)
     nodes = (
         distinct.join(links.groupBy("node").agg(F.sum("n").alias("n_linked")), "node", "left")
         .join(connected_components(links.drop("n")), "node", "left")
+        .join(searched.select("node", F.lit("graph").alias("route")), "node", "left")
         .select(
             "value",
+            F.coalesce("route", F.lit("crowd")).alias("route"),
             (F.col("n") - 1 + F.coalesce("n_linked", F.lit(0))).alias("n_links"),
             F.coalesce("root", "node").alias("root"),
         )
@@ -127,68 +142,83 @@ def embedding_duplicates(embeddings: DataFrame, descent: Descent = Descent()) ->
         component.alias("component_id"),
         component.eqNullSafe(F.col("vec_id")).alias("kept"),
         F.lit(recall).alias("audited_recall"),
+        "route",
     )
 
 
-def neighbour_graph(points: DataFrame, descent: Descent) -> tuple[DataFrame, float]:
-    """The lists as rows of ``node``, ``neighbour`` and ``cosine``, and the recall of their links.
+def neighbour_graph(
+    points: DataFrame, descent: Descent, probes: DataFrame
+) -> tuple[DataFrame, float]:
+    """The links as ``node``, ``neighbour`` and the ``n`` vectors that this stands for, and recall.
 
-    ``points`` has ``node``, ``vector``, a ``space`` within which vectors are compared, and that
-    space's ``space_size``. Recall is the mean share of a probe's links that its list holds.
+    ``points`` has ``node``, ``n``, ``vector``, a ``space`` within which vectors are compared, and
+    that space's ``space_size``. Each of the ``probes`` has ``n_exact`` links, ``n_counted`` of them
+    outside the graph. Recall is the mean share found of a probe's links, or the share found of the
+    planted links if that is lower.
     """
-    truth, graph = _linked_probes(points, descent), None
-    for _ in range(descent.max_attempts):
-        graph = _merge(graph, _leaf_edges(points, descent), descent)
-        while True:
+    weights, planted = points.select("node", "n").toDF("neighbour", "n"), None
+    if probes.where("n_exact > n_counted").count() < descent.min_linked_probes:
+        partners = planted_partners(points, descent.min_linked_probes, descent.threshold)
+        planted = partners.select("node", F.col("origin").alias("neighbour"))
+        points = points.unionByName(partners.drop("origin"))
+
+    graph = None
+    for attempt in range(descent.max_attempts):
+        graph = _merge(graph, _leaf_edges(points, descent, attempt), descent)
+        while not _has_settled(graph, descent):
             graph = _merge(graph, _introductions(points, graph, descent), descent)
-            if graph.where(F.col("is_new") & _is_link(descent)).isEmpty():
-                break
-        found = graph.where(_is_link(descent)).groupBy("node").count()
-        share = F.least(F.coalesce("count", F.lit(0)) / F.col("n_exact"), F.lit(1.0))
-        audited = truth.join(found, "node", "left").agg(F.coalesce(F.avg(share), F.lit(1.0)))
-        if (recall := audited.first()[0]) >= descent.target_recall:
-            return graph.drop("is_new"), recall
-        descent = replace(
-            descent,
-            n_trees=2 * descent.n_trees,
-            n_neighbours=2 * descent.n_neighbours,
-            seed=descent.seed + 1,
-        )
-    if recall < descent.min_recall:
-        raise RuntimeError(f"the graph holds only {recall:.1%} of the probes' links")
-    log.warning("the graph holds only %.1f%% of the probes' links", 100 * recall)
-    return graph.drop("is_new"), recall
+        links = graph.where(_is_link(descent)).join(weights, "neighbour")
+        links = links.select("node", "neighbour", "n")
+        if (recall := _recall(links, probes, planted)) >= descent.target_recall:
+            break
+        descent = replace(descent, n_neighbours=descent.n_neighbours * (2 if attempt else 1))
+    else:
+        if recall < descent.min_recall:
+            raise RuntimeError(f"the graph holds only {recall:.1%} of the probes' links")
+        log.warning("the graph holds only %.1f%% of the probes' links", 100 * recall)
+    return links if planted is None else links.join(planted, "node", "left_anti"), recall
+
+
+def _has_settled(graph: DataFrame, descent: Descent) -> bool:
+    is_new = F.col("is_new")
+    counts = F.count("*"), F.count_if(is_new), F.count_if(is_new & _is_link(descent))
+    n_entries, n_new, n_new_links = graph.agg(*counts).first()
+    return not n_new_links and n_new <= descent.settled_share * n_entries
+
+
+def _recall(links: DataFrame, probes: DataFrame, planted: DataFrame | None) -> float:
+    listed = links.groupBy("node").agg(F.sum("n").alias("n_listed"))
+    share = (F.col("n_counted") + F.coalesce("n_listed", F.lit(0))) / F.col("n_exact")
+    means = probes.join(listed, "node", "left").agg(F.avg(F.least(share, F.lit(1.0))))
+    if planted is not None:
+        found = planted.join(links, ["node", "neighbour"], "left")
+        means = means.union(found.agg(F.avg(F.col("n").isNotNull().cast("double"))))
+    return min((mean for (mean,) in means.collect() if mean is not None), default=1.0)
 
 
 def _linked_probes(points: DataFrame, descent: Descent) -> DataFrame:
-    """``(node, n_exact)`` for enough probes to judge recall; empty only if no point has a link."""
+    """``(node, n_exact)`` for those of the probes that have a link."""
     draw = F.shiftrightunsigned(F.xxhash64("node"), 11) / 2.0**53
-    drawn, share = 0.0, max(descent.probe_share, descent.n_probes / max(points.count(), 1))
-    parts, n_linked = [], 0
-    while drawn < 1 and n_linked < descent.min_linked_probes:
-        probes = points.where((draw >= drawn) & (draw < share))
-        parts.append(stored(exact_link_counts(points, probes, descent.threshold), "audit"))
-        n_linked += parts[-1].count()
-        # Aim a little beyond what seems needed, but do not leap on the word of a few links.
-        drawn, share = share, share * min(1.5 * descent.min_linked_probes / max(n_linked, 1), 16)
-    return reduce(DataFrame.union, parts)
-
-
-def _find_links(points: DataFrame, descent: Descent) -> tuple[DataFrame, float]:
-    """Rows of ``node``, a ``neighbour`` and the ``n`` vectors that this stands for, and recall."""
-    counted = []
+    share = max(descent.probe_share, descent.n_probes / max(points.count(), 1))
+    return stored(exact_link_counts(points, points.where(draw < share), descent.threshold), "audit")
+
+
+def _find_links(points: DataFrame, descent: Descent) -> tuple[DataFrame, DataFrame, float]:
+    """All links as :func:`neighbour_graph` gives them, the points in the graph, and recall."""
+    probes = _linked_probes(points, descent)
+    counted = points.select("node", F.col("node").alias("neighbour"), "n").limit(0)
     while centres := _crowd_centres(points, descent):
         points, links = split_off_crowds(points, centres, descent.threshold, descent.block_size)
-        counted.append(links)
-    graph, recall = neighbour_graph(points, descent)
-    weights = points.select(F.col("node").alias("neighbour"), "n")
-    listed = graph.where(_is_link(descent)).join(weights, "neighbour")
-    return reduce(DataFrame.union, counted, listed.select("node", "neighbour", "n")), recall
+        counted = counted.union(links)
+    known = counted.groupBy("node").agg(F.sum("n").alias("n_counted"))
+    probes = stored(probes.join(known, "node", "left").fillna(0), "audit")
+    listed, recall = neighbour_graph(points, descent, probes)
+    return listed.union(counted), points, recall
 
 
 def _crowd_centres(points: DataFrame, descent: Descent) -> Centres:
     """Look for crowds in one block of each overfull leaf, however large the rest of the table."""
-    blocks = _leaf_blocks(points, descent, descent.crowd_size)
+    blocks = _in_blocks(_grow_trees(points, descent), descent.crowd_size)
     samples = blocks.where("n_blocks > 1 and block = 0").drop("space").join(points, "node")
     return find_centres(samples, _LEAF, descent.threshold, descent.crowd_size, descent.max_centres)
 
@@ -213,18 +243,44 @@ def _in_spaces(distinct: DataFrame) -> DataFrame:
     return stored(placed.drop("label", "width"), "points")
 
 
-def _leaf_blocks(points: DataFrame, descent: Descent, block_size: int) -> DataFrame:
-    """Each node's leaf in every tree, and its ``block`` among the leaf's ``n_blocks``."""
-    schema = "node bigint, space bigint, tree int, cell bigint"
-    leaves = stored(map_batches(points, partial(_leaves, descent), schema), "leaves")
-    oversized = oversized_groups(leaves, _LEAF, F.lit(1), block_size)
-    block = F.pmod(F.xxhash64("node", "tree", F.lit(descent.seed)), "n_blocks")
-    return with_block_counts(leaves, oversized).withColumn("block", block)
+def _grow_trees(points: DataFrame, descent: Descent, attempt: int = 0) -> DataFrame:
+    """Each node's leaf in every tree. The planes pass through the mean of its space."""
+    centred = lookup_join(points, stored(mean_directions(points), "means"), ["space"])
+    schema = "node bigint, space bigint, tree int, spare array<float>, cell bigint"
+    return stored(map_batches(centred, partial(_leaves, descent, attempt), schema), "leaves")
 
 
-def _leaf_edges(points: DataFrame, descent: Descent) -> DataFrame:
-    """First neighbours, from the vectors that random hyperplanes leave on the same sides."""
-    tiles = _all_tiles(_leaf_blocks(points, descent, 2 * descent.leaf_size))
+def _in_blocks(leaves: DataFrame, block_size: int) -> DataFrame:
+    """Add each node's ``block`` among its leaf's ``n_blocks``."""
+    oversized = oversized_groups(leaves, _LEAF, F.lit(1), block_size)
+    block = F.pmod(F.xxhash64("node", "tree", "cell"), "n_blocks")
+    return with_block_counts(leaves.drop("spare"), oversized).withColumn("block", block)
+
+
+def _split_again(leaves: DataFrame, leaf_size: int) -> DataFrame:
+    """Halve each overfull leaf as often as it needs, by spare planes through its own mean."""
+    spare = [F.col("spare")[plane] for plane in range(_SPARE_PLANES)]
+    middles = F.array([F.avg(side) for side in spare]).alias("middles")
+    sizes = leaves.groupBy(*_LEAF).agg(F.count("*").alias("size"), middles)
+    overfull = stored(sizes.where(F.col("size") > 2 * leaf_size), "overfull")
+    if overfull.isEmpty():
+        return leaves
+    halves = [
+        F.when(F.col("size") > leaf_size * 2**plane, side > F.col("middles")[plane])
+        for plane, side in enumerate(spare)
+    ]
+    split = lookup_join(leaves, overfull, _LEAF).withColumn("cell", F.xxhash64("cell", *halves))
+    return stored(split.select("node", *_LEAF), "leaves")
+
+
+def _leaf_edges(points: DataFrame, descent: Descent, attempt: int = 0) -> DataFrame:
+    """First neighbours, from the vectors that random hyperplanes leave on the same sides.
+
+    What no plane can part is dealt into blocks at random, so the work is linear in any case.
+    """
+    leaves = _split_again(_grow_trees(points, descent, attempt), descent.leaf_size)
+    alone = {"low": F.col("block"), "high": F.col("block"), "side": F.col("node")}
+    tiles = _in_blocks(leaves, 4 * descent.leaf_size).withColumns(alone)
     return _compare(tiles, points.withColumn("floor", F.lit(_NO_FLOOR)), descent)
 
 
@@ -282,15 +338,19 @@ def _merge(graph: DataFrame | None, offered: DataFrame, descent: Descent) -> Dat
     return stored(edges.withColumn("rank", rank).where(kept).drop("rank"), "graph")
 
 
-def _leaves(descent: Descent, points: pa.RecordBatch) -> Iterator[list]:
+def _leaves(descent: Descent, attempt: int, points: pa.RecordBatch) -> Iterator[list]:
     for space, rows in by_space(points):
-        vectors, (nodes, sizes) = unit_vectors(rows), numpy_columns(rows, "node", "space_size")
+        nodes, sizes = numpy_columns(rows, "node", "space_size")
+        vectors = unit_vectors(rows) - rows["mean"][0].as_py()
         depth = ((int(sizes[0]) - 1) // descent.leaf_size).bit_length()
-        shape = (vectors.shape[1], descent.trees_at(depth), depth)
-        planes = np.random.default_rng(descent.seed).standard_normal(shape)
-        cells = (np.tensordot(vectors, planes, 1) > 0) @ 2 ** np.arange(depth)
-        row, tree = np.indices(cells.shape).reshape(2, -1)
-        yield [nodes[row], np.full(len(row), space), tree, cells.ravel()]
+        n_trees = descent.trees_at(depth) * 2 ** (attempt - 1) if attempt else descent.seed_trees
+        shape = (vectors.shape[1], n_trees, depth + _SPARE_PLANES)
+        planes = np.random.default_rng([descent.seed, attempt]).standard_normal(shape)
+        sides = np.tensordot(vectors, planes, 1).reshape(-1, shape[2])
+        spare = pa.FixedSizeListArray.from_arrays(sides[:, depth:].ravel(), _SPARE_PLANES)
+        cells = (sides[:, :depth] > 0) @ 2 ** np.arange(depth)
+        row, tree = np.indices((len(nodes), n_trees)).reshape(2, -1)
+        yield [nodes[row], np.full(len(row), space), tree, spare, cells]
 
 
 def _best_edges(

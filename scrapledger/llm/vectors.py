@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
@@ -13,12 +14,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scrapledger.llm.arrays import changes
-from scrapledger.llm.frames import map_groups
+from scrapledger.llm.frames import map_batches, map_groups
 from scrapledger.session import stored
 
 # A bounded set of points: for each space, their nodes and their unit vectors.
 Probes = dict[int, tuple[np.ndarray, np.ndarray]]
 
+_MEAN_RESOLUTION = 2**20
+
 
 def is_usable(vector: Column) -> Column:
     """Whether a vector has a direction: all its parts are finite, and not all zero."""
@@ -53,13 +56,54 @@ def first_points(points: DataFrame, limit: int, *order: Column | str) -> Probes:
     }
 
 
+def mean_directions(points: DataFrame) -> DataFrame:
+    """For each ``space``, the ``mean`` of its unit vectors.
+
+    Parts are summed as integers, so the result does not depend on how the rows are spread.
+    """
+
+    def sums(batch: pa.RecordBatch) -> Iterator[list]:
+        for space, rows in by_space(batch):
+            total = np.rint(unit_vectors(rows) * _MEAN_RESOLUTION).astype(np.int64).sum(axis=0)
+            yield [[space], [rows.num_rows], [total]]
+
+    parts = map_batches(points, sums, "space bigint, n bigint, total array<bigint>")
+    axes = parts.select("space", "n", F.posexplode("total")).groupBy("space", "pos")
+    axes = axes.agg((F.sum("col") / F.sum("n") / _MEAN_RESOLUTION).alias("mean"))
+    in_order = F.sort_array(F.collect_list(F.struct("pos", "mean")))
+    return axes.groupBy("space").agg(in_order["mean"].alias("mean"))
+
+
+def planted_partners(points: DataFrame, n_partners: int, threshold: float) -> DataFrame:
+    """New points that each just link with one ``origin``, and stand for no vector.
+
+    Such a link is the hardest to find, so these measure recall where real links are too rare.
+    """
+    angle = 0.999 * math.acos(threshold)
+
+    def turn(batch: pa.RecordBatch) -> Iterator[list]:
+        for _, rows in by_space(batch):
+            for node, vector in zip(rows["node"].to_pylist(), unit_vectors(rows)):
+                aside = np.random.default_rng(node % 2**64).standard_normal(len(vector))
+                aside -= (aside @ vector) * vector
+                aside /= np.linalg.norm(aside) or 1
+                yield [[node], [math.cos(angle) * vector + math.sin(angle) * aside]]
+
+    origins = stored(points.orderBy(F.hash("node"), "node").limit(n_partners), "origins")
+    is_single = dict(points.dtypes)["vector"] == "array<float>"
+    schema = f"node bigint, vector array<{'float' if is_single else 'double'}>"
+    partners = origins.drop("vector").join(map_batches(origins, turn, schema), "node")
+    names = {"origin": F.col("node"), "node": F.xxhash64("node", "space"), "n": F.lit(0)}
+    return stored(partners.withColumns(names).join(points, "node", "left_anti"), "partners")
+
+
 def exact_link_counts(
     points: DataFrame, probes: DataFrame, threshold: float, block_size: int = 4096
 ) -> DataFrame:
     """``(node, n_exact)`` for the probes that have links, by brute force.
 
-    ``probes`` are rows of ``points``, however many. Each block of them meets each block of the
-    points of its space.
+    ``probes`` are rows of ``points``, however many, and a point counts as ``n`` vectors. Each block
+    of probes meets each block of the points of its space.
     """
     grids = probes.groupBy("space").agg(
         F.ceil(F.count("*") / block_size).alias("n_rows"),
@@ -71,6 +115,7 @@ def exact_link_counts(
         return rows.join(grids, "space").select(
             "space",
             "node",
+            "n",
             "vector",
             F.lit(dealt == "row").alias("is_probe"),
             F.pmod(F.xxhash64("node"), f"n_{dealt}s").alias(dealt),
@@ -93,5 +138,5 @@ def _count_probe_links(
             others, vectors = points["node"].to_numpy(), unit_vectors(points)
             for _, rows in by_space(probes):
                 nodes, linked = rows["node"].to_numpy(), unit_vectors(rows) @ vectors.T >= threshold
-                counts = (linked & (nodes[:, None] != others)).sum(axis=1)
+                counts = (linked & (nodes[:, None] != others)) @ points["n"].to_numpy()
                 yield [nodes[counts > 0], counts[counts > 0]]

@@ -11,10 +11,12 @@ import pytest
 from scrapledger.llm import nn_descent, queries
 from scrapledger.llm.nn_descent import Descent, embedding_duplicates
 from scrapledger.llm.vectors import exact_link_counts
+from scrapledger.session import stored
 from tests.compare import assert_same_rows
 from tests.llm.corpus import smallest_reachable, with_clashing_columns
 
 FIELDS = [("vec_id", pa.int64()), ("embedding", pa.list_(pa.float64())), ("label", pa.int32())]
+HOW = ("audited_recall", "route")
 
 
 def table_of(rows):
@@ -36,7 +38,7 @@ def pairs_at(cosine, n_pairs):
 
 
 def points_of(vectors, space_size):
-    common = {"space": 0, "space_size": space_size}
+    common = {"space": 0, "space_size": space_size, "n": 1, "mean": np.zeros(32)}
     return pa.Table.from_pylist([{"node": n, "vector": v, **common} for n, v in enumerate(vectors)])
 
 
@@ -52,15 +54,44 @@ def brute_force(rows):
 def test_embedding_dedup(spark, tmp_path):
     rows = planted(1500, [2] * 40 + [3, 12, 90], noise=0.22)
     pq.write_table(table_of(rows), tmp_path / "embeddings.parquet")
-    expected = [(*row, 1.0) for row in brute_force(rows)]
-    assert_same_rows(queries.embedding_dedup(spark, str(tmp_path)), expected)
+    result = queries.embedding_dedup(spark, str(tmp_path))
+    assert_same_rows(result.drop("audited_recall"), [(*row, "graph") for row in brute_force(rows)])
+    assert result.first().audited_recall >= 0.99
+
+
+def test_the_descent_finds_links_that_its_trees_lack(spark, monkeypatch):
+    rows = [(n, vector, 1) for n, vector, _ in planted(3000, [2] * 400, noise=0.22)]
+    merge, audit = Mock(wraps=nn_descent._merge), Mock(wraps=nn_descent._recall)
+    monkeypatch.setattr(nn_descent, "_merge", merge)
+    monkeypatch.setattr(nn_descent, "_recall", audit)
+    result = embedding_duplicates(spark.createDataFrame(table_of(rows)).coalesce(2))
+
+    n_exact = sum(row[1] for row in brute_force(rows))
+    n_seeded = merge.call_args_list[1].args[0].where("cosine >= 0.93").count()
+    n_descended = audit.call_args_list[0].args[0].count()
+    assert n_seeded < 0.95 * n_exact < n_descended
+    assert sum(row.n_links for row in result.collect()) >= 0.99 * n_exact
+
+
+def test_a_common_direction_and_rare_links_stay_far_below_all_pairs(spark, monkeypatch):
+    n, descent = 40_000, Descent()
+    points = points_of(np.random.default_rng(6).normal(1.5, size=(n, 64)), n).drop("mean")
+    points = stored(spark.createDataFrame(points), "points")
+    compare, count = Mock(), Mock(return_value=points.limit(0))
+    monkeypatch.setattr(nn_descent, "_compare", compare)
+    monkeypatch.setattr(nn_descent, "exact_link_counts", count)
+    nn_descent._leaf_edges(points, descent)
+    nn_descent._linked_probes(points, descent)
+    tiles = compare.call_args.args[0].groupBy("tree", "cell", "low").count().collect()
+    assert sum(size**2 for *_, size in tiles) < 0.02 * n**2
+    assert count.call_count == 1 and count.call_args.args[1].count() < 0.06 * n
 
 
 def test_the_descent_completes_a_group_far_larger_than_lists_leaves_and_blocks(spark):
     rows = planted(100, [160], noise=0.05)
-    descent = Descent(n_neighbours=3, n_trees=3, leaf_size=4, block_size=32, n_probes=1)
+    descent = Descent(n_neighbours=3, seed_trees=3, leaf_size=4, block_size=32, n_probes=1)
     result = embedding_duplicates(spark.createDataFrame(table_of(rows)), descent)
-    assert_same_rows(result.drop("audited_recall"), brute_force(rows))
+    assert_same_rows(result.drop(*HOW), brute_force(rows))
 
 
 def test_the_links_of_huge_groups_are_counted_without_entering_the_graph(spark, monkeypatch):
@@ -75,8 +106,10 @@ def test_the_links_of_huge_groups_are_counted_without_entering_the_graph(spark,
     search = Mock(wraps=nn_descent.neighbour_graph)
     monkeypatch.setattr(nn_descent, "neighbour_graph", search)
     result = embedding_duplicates(spark.createDataFrame(table_of(rows)), Descent(block_size=64))
-    assert_same_rows(result.drop("audited_recall"), brute_force(rows))
+    assert_same_rows(result.drop(*HOW), brute_force(rows))
     assert search.call_args.args[0].count() < 150
+    assert result.where("route = 'crowd'").count() > 600
+    assert search.call_args.args[2].count() > 600
 
 
 def test_a_huge_group_around_the_threshold_is_counted_in_far_fewer_rows(spark, monkeypatch):
@@ -85,7 +118,7 @@ def test_a_huge_group_around_the_threshold_is_counted_in_far_fewer_rows(spark, m
     monkeypatch.setattr(nn_descent, "connected_components", connect)
     result = embedding_duplicates(spark.createDataFrame(table_of(rows)), Descent(crowd_size=32))
     expected = brute_force(rows)
-    assert_same_rows(result.drop("audited_recall"), expected)
+    assert_same_rows(result.drop(*HOW), expected)
     assert connect.call_args.args[0].count() < sum(row[1] for row in expected) / 50
 
 
@@ -95,7 +128,7 @@ def test_crowds_are_found_without_probes_and_over_several_passes(spark, monkeypa
     monkeypatch.setattr(nn_descent, "neighbour_graph", search)
     descent = Descent(crowd_size=32, max_centres=1, n_probes=1)
     result = embedding_duplicates(spark.createDataFrame(table_of(rows)), descent)
-    assert_same_rows(result.drop("audited_recall"), brute_force(rows))
+    assert_same_rows(result.drop(*HOW), brute_force(rows))
     assert search.call_args.args[0].count() == 40
 
 
@@ -104,21 +137,21 @@ def test_crowds_along_an_arc_lose_no_link_between_their_rings(spark):
     rows = [(n, [np.cos(angle), np.sin(angle)], 1) for n, angle in enumerate(angles)]
     descent = Descent(crowd_size=32, block_size=16)
     result = embedding_duplicates(spark.createDataFrame(table_of(rows)), descent)
-    assert_same_rows(result.drop("audited_recall"), brute_force(rows))
+    assert_same_rows(result.drop(*HOW), brute_force(rows))
 
 
 def test_the_audit_refuses_a_graph_that_misses_links(spark):
     embeddings = spark.createDataFrame(table_of(planted(0, [2] * 300, noise=0.22)))
-    feeble = Descent(n_neighbours=1, n_trees=1, leaf_size=1, max_attempts=1)
+    feeble = Descent(n_neighbours=1, seed_trees=1, leaf_size=1, max_attempts=1)
     with pytest.raises(RuntimeError, match="of the probes' links"):
         embedding_duplicates(embeddings, feeble)
 
 
-def test_the_audit_draws_more_probes_when_links_are_rare(spark):
+def test_the_audit_plants_partners_when_links_are_rare(spark):
     lonely = np.random.default_rng(5).normal(size=(2000, 32))
     vectors = np.concatenate([lonely, *pairs_at(0.931, 30)])
     rows = [(n, vector.tolist(), 1) for n, vector in enumerate(vectors)]
-    feeble = Descent(n_neighbours=1, n_trees=1, leaf_size=1, n_probes=8, max_attempts=1)
+    feeble = Descent(n_neighbours=1, seed_trees=1, leaf_size=1, n_probes=8, max_attempts=1)
     with pytest.raises(RuntimeError, match="of the probes' links"):
         embedding_duplicates(spark.createDataFrame(table_of(rows)), feeble)
 
@@ -136,20 +169,25 @@ def test_the_audit_counts_each_link_once_across_blocks(spark):
 
 
 @pytest.mark.parametrize("space_size", [10**3, 10**6, 10**7, 10**9])
-def test_a_pair_at_the_threshold_shares_a_leaf_at_every_size(space_size):
+def test_a_pair_at_the_threshold_shares_a_leaf_of_the_further_trees_at_every_size(space_size):
     def cells(vectors):
-        [leaves] = nn_descent._leaves(Descent(), points_of(vectors, space_size).to_batches()[0])
+        [leaves] = nn_descent._leaves(Descent(), 1, points_of(vectors, space_size).to_batches()[0])
         return leaves[-1].reshape(len(vectors), -1)
 
     one, other = map(cells, pairs_at(0.93, 1000))
     assert (one == other).any(axis=1).mean() >= 0.995
 
 
-def test_an_overfull_leaf_parts_no_pair(spark):
+def test_an_overfull_leaf_is_split_again_and_the_search_still_loses_no_pair(spark, monkeypatch):
     # A space said to be this small has a single leaf.
     points = spark.createDataFrame(points_of(np.concatenate(pairs_at(0.95, 50)), space_size=4))
-    edges = nn_descent._leaf_edges(points, Descent(n_trees=1, leaf_size=4))
-    assert edges.where("cosine >= 0.93").count() == 100
+    points, descent = points.drop("mean"), Descent(leaf_size=8, min_linked_probes=1)
+    compare = Mock(wraps=nn_descent._compare)
+    monkeypatch.setattr(nn_descent, "_compare", compare)
+    links, _, _ = nn_descent._find_links(points, descent)
+    assert links.count() == 100
+    leaves = compare.call_args_list[0].args[0].groupBy("tree", "cell").count().collect()
+    assert max(size for *_, size in leaves) <= 32
 
 
 def test_odd_vectors_link_with_nothing_and_copies_with_each_other(spark):
@@ -162,7 +200,7 @@ def test_odd_vectors_link_with_nothing_and_copies_with_each_other(spark):
     embeddings = with_clashing_columns(spark.createDataFrame(table_of(rows)), "node", "kept")
     expected = [(n, 0, n, True) for n, _, _ in [*lonely, rows[-1]]]
     expected += [(n, 3, 3, n == 3) for n in (3, 4, 4, 5, 6)]
-    assert_same_rows(embedding_duplicates(embeddings).drop("audited_recall"), expected)
+    assert_same_rows(embedding_duplicates(embeddings).drop(*HOW), expected)
 
 
 def test_no_vectors_give_no_rows(spark):
