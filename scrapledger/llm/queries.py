@@ -62,10 +62,15 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document loses when all repeated strings of 400 bytes are removed, and where."""
+    """What each document loses when all repeated strings of 400 bytes are removed, and where.
+
+    A repeated passage of some fifty words is often shorter than that and stays. ``n_repeated``
+    counts the bytes in repeats of 250 bytes or more, which shows the documents that hold one.
+    """
+    n_repeated = F.aggregate("repeated_spans", F.lit(0), lambda n, span: n + span.end - span.start)
     n_bytes = F.length(utf8("text")).cast("bigint")
     n_removed = n_bytes - F.length("kept_bytes")
-    return remove_repeats(documents(spark, data_dir), min_length=400).select(
+    return remove_repeats(documents(spark, data_dir), min_length=400, report_length=250).select(
         "doc_id",
         n_bytes.alias("n_bytes"),
         n_removed.alias("n_removed"),

@@ -14,13 +14,15 @@ is a stretch of text whose windows have one anchor.
 An anchor with too many segments for one task is *crowded*, and its segments are salted. Each
 share passes on one instance of each of its distinct windows, and those alone go through the steps
 again with longer anchors, in the end as long as a window. So nothing is lost to skew.
+
+Shorter repeats can be reported from the same suffix arrays. Segments are then dealt out by the
+shorter window, and cut out far enough to hold the longer one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -64,13 +66,16 @@ _SEGMENTS = (
 )
 _GROUP = ("leader", "anchor", "salt")
 _CUT = (
-    "id bigint, digest bigint, bytes binary, "
+    "id bigint, digest bigint, bytes binary, n_starts int, "
     "start int, leader bigint, anchor bigint, salt int, is_small boolean, is_crowded boolean"
 )
-_FOUND = "id bigint, digest bigint, start int, end int, bytes binary"
+_FOUND = "id bigint, digest bigint, window int, start int, end int, bytes binary"
+_SPANS = "array<struct<start: int, end: int>>"
 
 
-def remove_repeats(docs: DataFrame, min_length: int = 400, max_group: int = 1024) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, min_length: int = 400, max_group: int = 1024, report_length: int | None = None
+) -> DataFrame:
     """Add ``removed_spans``, the repeated byte ranges of ``text``, and ``kept_bytes``, the rest.
 
     A byte is removed if it lies in a string of ``min_length`` UTF-8 bytes that also starts
@@ -78,53 +83,60 @@ def remove_repeats(docs: DataFrame, min_length: int = 400, max_group: int = 1024
     no match crosses documents. Spans are maximal and in order, from ``start`` up to but without
     ``end``. They may cut a character in two, which is why the rest is binary.
 
+    A ``report_length`` adds ``repeated_spans``, those that this length would remove, so that
+    shorter passages which stay can be reviewed.
+
+    A long text is searched in segments like any other, and only has to fit into its row.
     Null, empty and short texts lose nothing. Rows that are equal in both ``doc_id`` and text
     count as one document, and each gets its result; a null id is an id like any other.
     ``max_group`` bounds the segments of one anchor in a task, and never changes the result.
     """
-    if min_length < 2 or max_group < 2:
-        raise ValueError("min_length and max_group must be at least 2")
+    lengths, schema = {"removed_spans": min_length}, f"removed_spans {_SPANS}, kept_bytes binary"
+    if report_length is not None:
+        lengths["repeated_spans"], schema = report_length, f"{schema}, repeated_spans {_SPANS}"
+    if min(*lengths.values(), max_group) < 2:
+        raise ValueError("both lengths and max_group must be at least 2")
     distinct, digest = distinct_documents(docs)
     key = {"id": F.coalesce(F.col("doc_id").cast("bigint"), F.lit(0)), "digest": digest}
     runs = distinct.select(
         *(value.alias(name) for name, value in key.items()),
         F.lit(0).alias("run_start"),
         utf8("text").alias("bytes"),
-    ).where(F.length("bytes") >= min_length)
-
-    spans = _repeated_spans(runs, min_length, max_group).groupBy(*_DOCUMENT)
-    found = spans.agg(F.collect_list(F.struct("start", "end")).alias("removed_spans"))
-    return with_text_columns(
-        attach(docs, found, key),
-        "removed_spans array<struct<start: int, end: int>>, kept_bytes binary",
-        lambda: _apply_spans,
-        utf8("text"),
-        F.col("removed_spans"),
-    )
-
-
-def _repeated_spans(runs: DataFrame, window: int, max_group: int) -> DataFrame:
-    """Ranges, not yet merged, that cover the repeated windows of some runs of text."""
-    spans = None
-    for anchor_length in chain([(window + 1) // 3, window - window // 25], repeat(window)):
-        cut = _shared_segments(runs, window, anchor_length, max_group)
-        neighbourhood = F.shiftright("leader", _NEIGHBOURHOOD_BITS)
-        task = F.when(F.col("is_small"), neighbourhood).otherwise(F.col("leader"))
-        search = partial(_search_blocks, window=window)
-        found = map_groups(cut, _GROUP, search, _FOUND, route=[task, "salt"])
-        found = stored(found, "repeats")
-
-        new = found.where(F.col("bytes").isNull()).drop("bytes")
-        spans = new if spans is None else spans.unionByName(new)
-        passed_on = found.where(F.col("bytes").isNotNull())
+    ).where(F.length("bytes") >= min(lengths.values()))
+
+    spans = _repeated_spans(runs, sorted(set(lengths.values())), max_group).groupBy(*_DOCUMENT)
+    lists = [
+        F.collect_list(F.when(F.col("window") == length, F.struct("start", "end"))).alias(name)
+        for name, length in lengths.items()
+    ]
+    found, inputs = attach(docs, spans.agg(*lists), key), [utf8("text"), *map(F.col, lengths)]
+    return with_text_columns(found, schema, lambda: _apply_spans, *inputs)
+
+
+def _repeated_spans(
+    runs: DataFrame, windows: Sequence[int], max_group: int, attempt: int = 0
+) -> DataFrame:
+    """Ranges, not yet merged, that cover the repeats in some runs, for each ascending length."""
+    window = windows[0]
+    anchor_length = [(window + 1) // 3, window - window // 25, window][min(attempt, 2)]
+    requested = _shared_segments(runs, window, anchor_length, max_group)
+    cut = map_batches(requested, partial(_cut_segments, windows=windows), _CUT)
+    neighbourhood = F.shiftright("leader", _NEIGHBOURHOOD_BITS)
+    task = F.when(F.col("is_small"), neighbourhood).otherwise(F.col("leader"))
+    search = partial(_search_blocks, windows=windows)
+    found = stored(map_groups(cut, _GROUP, search, _FOUND, route=[task, "salt"]), "repeats")
+
+    spans = found.where(F.col("bytes").isNull()).drop("bytes")
+    for window in windows:
+        passed_on = found.where(F.col("bytes").isNotNull() & (F.col("window") == window))
         runs = passed_on.select(*_DOCUMENT, F.col("start").alias("run_start"), "bytes")
-        if runs.isEmpty():
-            break
+        if not runs.isEmpty():
+            spans = spans.unionByName(_repeated_spans(runs, [window], max_group, attempt + 1))
     return spans
 
 
 def _shared_segments(runs: DataFrame, window: int, anchor_length: int, max_group: int) -> DataFrame:
-    """The text of each segment whose anchor occurs twice, with the group that it joins."""
+    """The runs with ``requests`` for each segment whose anchor occurs twice, and its group."""
     list_segments = partial(_list_segments, window=window, anchor_length=anchor_length)
     segments = stored(map_batches(runs, list_segments, _SEGMENTS), "segments")
 
@@ -149,7 +161,7 @@ def _shared_segments(runs: DataFrame, window: int, anchor_length: int, max_group
     )
     wanted = segments.join(shared, "anchor").groupBy(*_RUN)
     requests = wanted.agg(F.collect_set(request).alias("requests")).hint("merge")
-    return map_batches(runs.join(requests, list(_RUN)), _cut_segments, _CUT)
+    return runs.join(requests, list(_RUN))
 
 
 def _list_segments(runs: pa.RecordBatch, window: int, anchor_length: int) -> Iterator[list]:
@@ -158,26 +170,28 @@ def _list_segments(runs: pa.RecordBatch, window: int, anchor_length: int) -> Ite
         yield [ids[run], digests[run], run_starts[run], run_starts[run] + start, *rest]
 
 
-def _cut_segments(runs: pa.RecordBatch) -> Iterator[list]:
+def _cut_segments(runs: pa.RecordBatch, windows: Sequence[int]) -> Iterator[list]:
     data, bounds = flat_bytes(runs["bytes"])
     run = runs["requests"].value_parent_indices().to_numpy()
     ids, digests, run_starts = (column[run] for column in numpy_columns(runs, *_RUN))
     sizes, *fields = runs["requests"].flatten().flatten()
     sizes, starts = sizes.to_numpy(), bounds[run] + fields[0].to_numpy() - run_starts
+    fields = [sizes - windows[0] + 1, *fields]
+    sizes = np.minimum(sizes + windows[-1] - windows[0], bounds[run + 1] - starts)
     for first, end in cut_by_size(sizes, SLICE_BYTES):
         texts = cut_out(data, starts[first:end], sizes[first:end])
         yield [ids[first:end], digests[first:end], texts, *(field[first:end] for field in fields)]
 
 
 def _search_blocks(
-    segments: pa.RecordBatch, groups: list[tuple[int, int]], window: int
+    segments: pa.RecordBatch, groups: list[tuple[int, int]], windows: Sequence[int]
 ) -> Iterator[list]:
     sizes = np.diff(flat_bytes(segments["bytes"])[1][np.array(groups)]).ravel()
     for first, end in cut_by_size(sizes, _BLOCK_BYTES):
-        yield from _search_block(segments[groups[first][0] : groups[end - 1][1]], window)
+        yield from _search_block(segments[groups[first][0] : groups[end - 1][1]], windows)
 
 
-def _search_block(segments: pa.RecordBatch, window: int) -> Iterator[list]:
+def _search_block(segments: pa.RecordBatch, windows: Sequence[int]) -> Iterator[list]:
     """The repeated ranges of a block without text, then with it the ranges to be passed on."""
     segments = segments.take(np.lexsort(numpy_columns(segments, "start", "digest", "id")))
     ids, digests, starts, is_crowded = numpy_columns(segments, *_DOCUMENT, "start", "is_crowded")
@@ -189,33 +203,45 @@ def _search_block(segments: pa.RecordBatch, window: int) -> Iterator[list]:
     added = np.where(changes(ids, digests), sizes, further)
     data = overlapping[ranges(bounds[1:] - added, added)]
     places = np.cumsum(added) - sizes
-    n_windows = sizes - window + 1
-    segment_at = np.full(len(data), -1, np.int32)
-    segment_at[ranges(places, n_windows)] = np.repeat(np.arange(len(sizes)), n_windows)
-
-    # Suffixes that start no window of these segments are sorted too, but take no part.
     order = suffix_array(data)
-    prefix_numbers = np.cumsum(common_prefixes(data, order) < window)
-    is_window = np.flatnonzero(segment_at[order] >= 0)
-    windows, is_first = order[is_window], changes(prefix_numbers[is_window])
-    repeated = windows[~(is_first & np.roll(is_first, -1))]
-    passed_on = windows[is_first & is_crowded[segment_at[windows]]]
-
-    for chosen, with_text in ((repeated, False), (passed_on, True)):
-        chosen = np.sort(chosen)
-        begins = np.flatnonzero(changes(chosen - np.arange(len(chosen))))
-        first, size = chosen[begins], np.diff(begins, append=len(chosen)) + window - 1
-        segment = segment_at[first]
-        start = first - places[segment] + starts[segment]
-        texts = cut_out(data, first, size) if with_text else pa.nulls(len(first))
-        if len(first):
-            yield [ids[segment], digests[segment], start, start + size, texts]
-
-
-def _apply_spans(texts: pa.Array, found: pa.ListArray) -> list[pa.Array]:
-    """Merge the overlapping or touching spans of each text, and cut them out of it."""
+    prefixes = common_prefixes(data, order)
+
+    for window in windows:
+        # Suffixes that start no window of these segments are sorted too, but take no part.
+        n_windows = np.clip(sizes - window + 1, 0, segments["n_starts"].to_numpy())
+        segment_at = np.full(len(data), -1, np.int32)
+        segment_at[ranges(places, n_windows)] = np.repeat(np.arange(len(sizes)), n_windows)
+        is_window = np.flatnonzero(segment_at[order] >= 0)
+        suffixes, is_first = order[is_window], changes(np.cumsum(prefixes < window)[is_window])
+        repeated = suffixes[~(is_first & np.roll(is_first, -1))]
+        passed_on = suffixes[is_first & is_crowded[segment_at[suffixes]]]
+
+        for chosen, with_text in ((np.sort(repeated), False), (np.sort(passed_on), True)):
+            begins = np.flatnonzero(changes(chosen - np.arange(len(chosen))))
+            first, size = chosen[begins], np.diff(begins, append=len(chosen)) + window - 1
+            segment, lengths = segment_at[first], np.full(len(first), window)
+            start = first - places[segment] + starts[segment]
+            texts = cut_out(data, first, size) if with_text else pa.nulls(len(first))
+            if len(first):
+                yield [ids[segment], digests[segment], lengths, start, start + size, texts]
+
+
+def _apply_spans(texts: pa.Array, removed: pa.ListArray, *reported: pa.ListArray) -> list[pa.Array]:
+    """Merge each kind of spans, and cut the first out of the texts."""
     data, bounds = flat_bytes(texts)
-    text = np.repeat(np.arange(len(texts)), found.value_lengths().fill_null(0).to_numpy())
+    spans, starts, ends = _merge_spans(removed, bounds)
+    edges = np.concatenate([[0], np.column_stack([starts, ends]).ravel(), [len(data)]])
+    kept = flat_bytes(binary_array(data, edges).take(np.arange(0, len(edges), 2)))[0]
+    kept_bounds = bounds - bounds_of(ends - starts)[spans.offsets.to_numpy()]
+    others = [_merge_spans(found, bounds)[0] for found in reported]
+    return [spans, binary_array(kept, kept_bounds), *others]
+
+
+def _merge_spans(
+    found: pa.ListArray, bounds: np.ndarray
+) -> tuple[pa.ListArray, np.ndarray, np.ndarray]:
+    """Each text's spans with those that touch joined, and their ends among all texts' bytes."""
+    text = np.repeat(np.arange(len(found)), found.value_lengths().fill_null(0).to_numpy())
     starts, ends = (bounds[text] + field.to_numpy() for field in found.flatten().flatten())
     order = np.argsort(starts)
     starts, ends = starts[order], np.maximum.accumulate(ends[order])
@@ -225,8 +251,4 @@ def _apply_spans(texts: pa.Array, found: pa.ListArray) -> list[pa.Array]:
     sides = [(side - bounds[text]).astype(np.int32) for side in (starts, ends)]
     span_bounds = np.searchsorted(text, np.arange(len(bounds))).astype(np.int32)
     merged = pa.StructArray.from_arrays(sides, ["start", "end"])
-    spans = pa.ListArray.from_arrays(span_bounds, merged)
-
-    edges = np.concatenate([[0], np.column_stack([starts, ends]).ravel(), [len(data)]])
-    kept = flat_bytes(binary_array(data, edges).take(np.arange(0, len(edges), 2)))[0]
-    return [spans, binary_array(kept, bounds - bounds_of(ends - starts)[span_bounds])]
+    return pa.ListArray.from_arrays(span_bounds, merged), starts, ends
