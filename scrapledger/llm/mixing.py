@@ -29,23 +29,6 @@ _MAX_RATE = 1e12
 log = logging.getLogger(__name__)
 
 
-def with_words_and_topic(docs: DataFrame, n_topics: int = 8, min_word_bytes: int = 6) -> DataFrame:
-    """Add stand-ins for a corpus without token counts or topic labels: ``n_tokens`` and ``topic``.
-
-    Tokens are the words of the whole ``text``. The topic is a bucket of the smallest hash among
-    its longer words, so texts share a topic the more often, the more vocabulary they share. A
-    text without such a word has a null topic, and a null text no tokens.
-    """
-    name = spare_name(docs, "words")
-    words = F.coalesce(F.split("text", r"[\x20\x09-\x0D]+"), F.array())
-    hashes = F.transform(name, lambda w: F.when(F.octet_length(w) >= min_word_bytes, F.xxhash64(w)))
-    added = {
-        "n_tokens": F.size(F.array_remove(name, "")).cast("bigint"),
-        "topic": F.pmod(F.array_min(hashes), F.lit(n_topics)).cast("int"),
-    }
-    return docs.withColumn(name, words).withColumns(added).drop(name)
-
-
 def count_cells(docs: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     """The sum of ``n_tokens`` for each combination of the dimensions' values, taken as text.
 
@@ -87,7 +70,8 @@ def rake(
 
     No probability exceeds 1: a cell that is used up is taken whole, and the other cells of its
     margins make up for it. Where they cannot, or a named value does not occur, that target is
-    missed and a warning logged; the last dimension comes closest.
+    missed and a warning logged; the last dimension comes closest. A cell's ``target_gap`` is the
+    largest share by which one of its margins is off its target, be it out of reach or unconverged.
     """
     _check(targets, token_share)
     budget = token_share * (cells.agg(F.sum("n_tokens")).first()[0] or 0)
@@ -95,7 +79,8 @@ def rake(
     is_small = fits_broadcast(table)
     reachable = _tokens_on_target(table, axes[-1], F.sum("n_tokens"))
     goals = {f"goal{axis}": _goal_within(table, axis, reachable, budget) for axis in axes[:-1]}
-    table = table.withColumns({**goals, "rate": F.lit(token_share)})
+    stated = {f"target{axis}": F.col(f"goal{axis}") for axis in axes}
+    table = table.withColumns({**stated, **goals, "rate": F.lit(token_share)})
     for _ in range(math.ceil(max_sweeps / _SWEEPS_PER_CHECK)):
         # In one partition, the windows over a small table need no shuffle.
         table = table.repartition(1) if is_small else table
@@ -114,7 +99,12 @@ def rake(
     if missed > 100 * tolerance * budget:
         log.warning("the targets are missed by %.1f%% of the sample", 100 * missed / budget)
     values = [F.col(f"key{axis}")[0].alias(name) for axis, name in enumerate(targets)]
-    return table.select(*values, "n_tokens", _probability().alias("probability"))
+    table = table.withColumns({"probability": _probability(), "target_gap": F.lit(0.0)})
+    table = table.repartition(1) if is_small else table
+    for axis in axes:
+        gap = F.greatest("target_gap", F.abs(F.try_divide("sampled", f"target{axis}") - 1))
+        table = _with_margin(table, axis, is_small).withColumn("target_gap", gap).drop("sampled")
+    return stored(table.select(*values, "n_tokens", "probability", "target_gap"), "rates")
 
 
 def mix(
@@ -124,21 +114,23 @@ def mix(
     seed: int = 0,
     cells: DataFrame | None = None,
 ) -> DataFrame:
-    """Add each document's ``probability`` from :func:`rake`, and whether it is ``sampled``.
+    """Add each document's ``probability`` and ``target_gap`` from :func:`rake`, and ``sampled``.
 
     ``docs`` has ``doc_id``, ``n_tokens`` and a column for each dimension. The draw is a hash of
     the id and ``seed``, so reruns and retried tasks agree, and rows that share an id, null or not,
-    share their draw. A document in a cell without tokens has probability 0. Documents are shuffled
-    only if the rates are too many to broadcast. Pass ``cells`` if they have been counted already.
+    share their draw. A document in a cell without tokens has probability 0 and no gap. No text is
+    read, so its length does not matter. Documents are shuffled only if the rates are too many to
+    broadcast. Pass ``cells`` if they have been counted already.
     """
     cells = count_cells(docs, list(targets)) if cells is None else cells
     cell, rate = spare_name(docs, "cell"), spare_name(docs, "rate")
     rates = rake(cells, targets, token_share)
-    rates = rates.select(F.array(*targets).alias(cell), F.col("probability").alias(rate))
+    rates = rates.select(F.array(*targets), F.struct("probability", "target_gap")).toDF(cell, rate)
     keyed = docs.withColumn(cell, F.array(*(_value(*target) for target in targets.items())))
-    probability = F.coalesce(rate, F.lit(0.0))
+    probability = F.coalesce(F.col(rate)["probability"], F.lit(0.0))
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(f"mix {seed}"), "doc_id"), 11) / 2.0**53
-    added = {"probability": probability, "sampled": draw < probability}
+    gap = F.col(rate)["target_gap"]
+    added = {"probability": probability, "sampled": draw < probability, "target_gap": gap}
     return lookup_join(keyed, rates, [cell]).withColumns(added).drop(cell, rate)
 
 
@@ -160,15 +152,19 @@ def _with_goals(cells: DataFrame, targets: Targets, budget: float) -> DataFrame:
     return stored(table, "goals")
 
 
-def _scaled(table: DataFrame, axis: int, is_small: bool) -> DataFrame:
-    """Scale the rates so that the margins of one dimension meet their goals, by either route."""
+def _with_margin(table: DataFrame, axis: int, is_small: bool) -> DataFrame:
+    """Add the ``sampled`` tokens of each cell's margin in one dimension, by either route."""
     key = f"key{axis}"
     if is_small:
-        table = table.withColumn("sampled", _sampled().over(Window.partitionBy(key)))
-    else:
-        margins = stored(table.groupBy(key).agg(_sampled().alias("sampled")), "margins")
-        table = lookup_join(table, margins, [key])
+        return table.withColumn("sampled", _sampled().over(Window.partitionBy(key)))
+    margins = stored(table.groupBy(key).agg(_sampled().alias("sampled")), "margins")
+    return lookup_join(table, margins, [key])
+
+
+def _scaled(table: DataFrame, axis: int, is_small: bool) -> DataFrame:
+    """Scale the rates so that the margins of one dimension meet their goals."""
     rate = F.col("rate") * F.coalesce(F.try_divide(f"goal{axis}", "sampled"), F.lit(0.0))
+    table = _with_margin(table, axis, is_small)
     return table.withColumn("rate", F.least(rate, F.lit(_MAX_RATE))).drop("sampled")
 
 

@@ -78,6 +78,8 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
         F.coalesce(F.try_divide(n_removed, n_bytes), F.lit(0.0)).alias("removed_share"),
         "removed_spans",
+        n_repeated.cast("bigint").alias("n_repeated"),
+        (F.size("repeated_spans") > 0).alias("has_repeats"),
     )
 
 
@@ -122,9 +124,9 @@ def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's cell and calibrated probability, and whether it is in the mix."""
+    """Each document's cell and calibrated probability, whether it is drawn, and any miss."""
     return recipe.mixed(documents(spark, data_dir)).select(
-        "doc_id", "source", "lang", "topic", "n_tokens", "probability", "sampled"
+        "doc_id", "source", "lang", "topic", "n_tokens", "probability", "sampled", "target_gap"
     )
 
 

@@ -6,11 +6,13 @@ import logging
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from scrapledger.llm.fertility import assess_quality
-from scrapledger.llm.mixing import count_cells, mix, tempered_targets, with_words_and_topic
+from scrapledger.llm.mixing import count_cells, mix, tempered_targets
 from scrapledger.llm.packing import cut_into_pieces
 from scrapledger.llm.pseudonyms import pseudonymize
+from scrapledger.llm.topics import with_topics, words_of
 from scrapledger.llm.vocabulary import vocabulary_path
 
 # Vocabulary files in the folder that TOKENIZER_DIR names.
@@ -45,8 +47,16 @@ def pseudonymized(docs: DataFrame) -> DataFrame:
 
 
 def mixed(docs: DataFrame) -> DataFrame:
-    """The documents with their place in a mix that evens out sources, languages and topics."""
-    described = with_words_and_topic(docs)
+    """The documents with their place in a mix that evens out sources, languages and topics.
+
+    A ``topic`` column and an integer ``n_tokens`` are used as given. Without them, topics are
+    learned from the texts and words count as tokens.
+    """
+    types = {field.name: field.dataType for field in docs.schema}
+    described = docs if "topic" in types else with_topics(docs)
+    if not isinstance(types.get("n_tokens"), IntegralType):
+        n_words = F.size(words_of("text")) if "topic" in types else F.col("n_words")
+        described = described.withColumn("n_tokens", n_words.cast("bigint"))
     cells = count_cells(described, MIX_DIMENSIONS)
     return mix(described, tempered_targets(cells, MIX_EXPONENT), MIX_TOKEN_SHARE, cells=cells)
 

@@ -1,11 +1,18 @@
 """Raked probabilities meet the targets, and so does the sample."""
 
+import struct
+from collections import Counter
+from itertools import product
+from random import Random
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from scrapledger.llm import queries, recipe
 from scrapledger.llm.mixing import mix, rake, tempered_targets
+from scrapledger.llm.topics import with_topics
 from scrapledger.operators.joins import BROADCAST_BYTES_SETTING
 from tests.builders import frame
 from tests.compare import assert_same_rows
@@ -41,7 +48,7 @@ def test_other_cells_make_up_for_one_that_is_used_up(spark):
 
 def test_a_target_out_of_reach_takes_all_there_is_and_warns(spark, caplog):
     rates = rake(cells_of(spark, [495, 495, 5, 5]), {"source": EVEN["source"]}, token_share=0.5)
-    assert_same_rows(rates, [("a", 990, 250 / 990), ("b", 10, 1.0)])
+    assert_same_rows(rates, [("a", 990, 250 / 990, 0.0), ("b", 10, 1.0, 1 - 10 / 250)])
     assert "missed by 48.0%" in caplog.text
 
 
@@ -104,8 +111,13 @@ def test_source_mixing(spark, corpus):
     assert all(0 <= row.probability <= 1 for row in rows)
 
 
-def test_the_mix_of_the_generated_corpus_meets_its_tempered_margins(spark, medium_data):
-    docs = queries.source_mixing(spark, medium_data).toPandas()
+@pytest.fixture(scope="module")
+def generated_mix(spark, medium_data):
+    return queries.source_mixing(spark, medium_data).toPandas()
+
+
+def test_the_mix_of_the_generated_corpus_meets_its_tempered_margins(generated_mix):
+    docs = generated_mix.copy()
     docs["expected"] = docs.n_tokens * docs.probability
     for name in ("source", "lang", "topic"):
         margin = docs.groupby(name)[["n_tokens", "expected"]].sum()
@@ -113,12 +125,54 @@ def test_the_mix_of_the_generated_corpus_meets_its_tempered_margins(spark, mediu
         assert margin.expected.tolist() == pytest.approx(target.tolist(), rel=0.005)
 
 
+def test_the_query_equals_a_three_way_raking_in_numpy(generated_mix):
+    docs, rate = generated_mix, np.full(len(generated_mix), 0.6)
+    tokens = docs.n_tokens.to_numpy()
+    for _ in range(500):
+        for name in ("topic", "lang", "source"):
+            value = np.unique(docs[name], return_inverse=True)[1]
+            tempered = np.bincount(value, tokens) ** 0.7
+            goals = 0.6 * tokens.sum() * tempered / tempered.sum()
+            rate *= (goals / np.bincount(value, np.minimum(rate, 1) * tokens))[value]
+    assert docs.probability.tolist() == pytest.approx(np.minimum(rate, 1).tolist(), abs=1e-3)
+    assert docs.target_gap.max() < 1e-3
+
+    seed = xxh64_intdigest(b"mix 0", 42)
+    draws = [xxh64_intdigest(struct.pack("<q", doc_id), seed) / 2**64 for doc_id in docs.doc_id]
+    assert docs.sampled.tolist() == (draws < docs.probability).tolist()
+
+
+def test_given_topics_and_token_counts_are_used(spark):
+    rows = [(1, "cars", 900, "one"), (2, "bikes", 100, "two words")]
+    docs = frame(spark, "doc_id bigint, topic string, n_tokens int, text string", rows)
+    mixed = recipe.mixed(docs.withColumns({"lang": F.lit("en"), "source": F.lit("web")}))
+    expected = [("cars", 900, 500 / 900), ("bikes", 100, 1.0)]
+    assert_same_rows(mixed.select("topic", "n_tokens", "probability"), expected, tolerance=1e-3)
+
+
+def test_learned_topics_follow_the_vocabulary(spark):
+    random = Random(1)
+
+    def text(lang, subject):
+        common = random.choices([f"{lang}{n}" for n in range(10)], k=80)
+        return " ".join(common + random.choices([f"{lang}{subject}{n}" for n in range(40)], k=40))
+
+    kinds = [*product(("en", None), ("cars", "food", "law"))] * 40
+    rows = [(n, lang, subject, text(lang, subject)) for n, (lang, subject) in enumerate(kinds)]
+    odd = [rows[0], (None, "en", None, None), (None, "fr", None, " ")]
+    docs = frame(spark, "doc_id bigint, lang string, subject string, text string", rows + odd)
+    result = with_topics(with_clashing_columns(docs, "id", "digest", "topic"))
+    found = result.select("lang", "topic", "subject", "n_words").collect()
+    assert Counter((row.topic is None, row.n_words) for row in found) == {(0, 120): 241, (1, 0): 2}
+    assert len({row[:3] for row in found}) == len({row[:2] for row in found})
+
+
 def test_nulls_repeated_rows_and_other_columns(spark):
     rows = [(1, "a", 10), (1, "a", 10), (None, None, 10), (2, "b", None), (3, "b", -5)]
     docs = frame(spark, "doc_id bigint, source string, n_tokens bigint", rows)
     docs = with_clashing_columns(docs, "probability", "rate", "_cell")
     mixed = mix(docs, {"source": {"a": 0.5, "b": 0.0}}, token_share=0.5)
-    assert mixed.columns == [*docs.columns, "sampled"]
+    assert mixed.columns == [*docs.columns, "sampled", "target_gap"]
     expected = [(1, 0.375), (1, 0.375), (None, 0.75), (2, 0.0), (3, 0.0)]
     assert_same_rows(mixed.select("doc_id", "probability"), expected)
 
