@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but
-the last return the columns of the documents.
+the last return the columns of the documents, and drop any others. Every stage reads whole texts of
+any length, and gives no rows for none.
 """
 
 from __future__ import annotations
@@ -26,13 +27,16 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each class of near copies, and one of rows that are repeated."""
+    """Keep the smallest id of each class of near copies, and one of rows that are repeated.
+
+    Null and blank texts are near to nothing, and stay.
+    """
     minhash = MinHash(shingle_words=5, threshold=0.8)
     return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS), minhash)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by pseudonyms. Every row stays, and every text keeps its length."""
+    """Replace personal data by pseudonyms. Every row and length stays, and a null stays null."""
     return recipe.pseudonymized(docs).select(*DOCUMENT_COLUMNS)
 
 
@@ -69,7 +73,10 @@ def main() -> None:
     parser.add_argument("data_dir", help="folder that holds documents.parquet")
     parser.add_argument("output", help="new folder for the result")
     args = parser.parse_args()
-    run(build_session("corpus pipeline"), args.data_dir).write.parquet(args.output)
+    spark = build_session("corpus pipeline")
+    if not spark.conf.get(recipe.KEY_SETTING, None):
+        parser.error(f"set {recipe.KEY_SETTING}, or anyone could undo the pseudonyms")
+    run(spark, args.data_dir).write.parquet(args.output)
 
 
 if __name__ == "__main__":
