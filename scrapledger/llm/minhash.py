@@ -137,6 +137,7 @@ def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
 
     A text that is null or has no words links with nothing. So does a row without an id, which is
     kept and has no component. Rows that share an id are one document, with the links of them all.
+    A long text is compared by all its shingles, which take 8 bytes each in the task that has it.
     """
     distinct, digest = distinct_documents(docs)
     doc_id = F.col("doc_id").cast("bigint")

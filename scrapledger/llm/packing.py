@@ -45,8 +45,9 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 
     Sequences are numbered from 0 and filled from their start without gaps, as few as the plan of
     :mod:`packing_plan` needs. Only the histogram of lengths is collected; a piece finds its place
-    in the plan by its rank. Repeated rows each get a place. A length that is null, or not between
-    1 and ``capacity``, is refused.
+    in the plan by its rank. Pieces of one length are ranked by a hash of ``doc_id`` and ``piece``,
+    and repeated rows each get a place. A length that is null, or not between 1 and ``capacity``, is
+    refused.
     """
     pieces = stored(pieces, "pieces")
     length = F.col("length").cast("bigint")

@@ -47,6 +47,7 @@ def write_token_files(
     A null or empty text is its end id alone. Rows without an id come first, and rows that share
     one are all written, ordered by a hash of their tokens. An empty table gives an empty manifest.
     A folder that already has a manifest is refused. Only the ids are shuffled, never the texts.
+    A long text is never cut; its ids only have to fit into one row, of up to 2 GB.
     """
     spark = docs.sparkSession
     folder = folders.qualified(spark, folder)

@@ -1,6 +1,7 @@
 """Packing places every piece once, without gaps, in nearly the fewest sequences."""
 
 from collections import Counter, defaultdict
+from functools import cache
 from itertools import accumulate
 
 import numpy as np
@@ -71,6 +72,24 @@ def test_lengths_like_those_of_documents_leave_almost_no_padding(n_pieces):
     assert n_sequences <= 1.0001 * lengths.sum() / 2048 + 2
 
 
+@pytest.mark.parametrize("seed", range(25))
+def test_a_small_plan_is_within_one_sequence_of_the_exhaustive_optimum(seed):
+    @cache
+    def fewest(lengths, room=0):
+        """Try every length as the next piece, opening a sequence when it does not fit."""
+        rests = {n: lengths[:at] + lengths[at + 1 :] for at, n in enumerate(lengths)}
+        costs = (
+            fewest(rest, room - n) if n <= room else 1 + fewest(rest, 24 - n)
+            for n, rest in rests.items()
+        )
+        return min(costs, default=0)
+
+    random = np.random.default_rng(seed)
+    lengths = tuple(sorted(random.choice(random.integers(3, 17, 5), 20).tolist()))
+    n_sequences = count_sequences(plan_sequences(Counter(lengths), 24), Counter(lengths), 24)
+    assert fewest(lengths) <= n_sequences <= fewest(lengths) + 1
+
+
 def test_sequence_packing(spark, corpus):
     texts, expected = texts_in(corpus), []
     for doc_id, ids in zip(texts, library_ids(BYTE_BPE, texts.values())):
