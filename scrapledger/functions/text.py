@@ -1,8 +1,9 @@
-"""Reading years and numbers from published text, and writing rates for people."""
+"""Reading years and numbers from published text, and writing rates for people.
 
-from __future__ import annotations
+The rules for years and numbers are SQL text, since the catalog's views hold them too.
+"""
 
-import sys
+from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,33 +15,37 @@ _NUMBER = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *
 LAST_POSSIBLE_YEAR = 9999
 
 
-def is_year(period: Column) -> Column:
-    """Whether a period is exactly four ASCII digits; never null."""
+def is_year_sql(period: str) -> str:
+    """Whether the named column is exactly four ASCII digits; never null."""
     # Between two digits only further digits make an integer; this is far cheaper than a pattern.
-    enclosed = F.concat(F.lit("1"), period, F.lit("1"))
-    return (F.octet_length(period) == 4) & enclosed.try_cast("int").isNotNull()
+    enclosed = f"try_cast(concat('1', {period}, '1') AS INT)"
+    return f"(octet_length({period}) = 4 AND {enclosed} IS NOT NULL)"
 
 
-def year_of(period: Column) -> Column:
+def year_of_sql(period: str) -> str:
     """The year of a four-digit period, else null."""
-    return F.when(is_year(period), period).try_cast("bigint")
+    return f"try_cast(CASE WHEN {is_year_sql(period)} THEN {period} END AS BIGINT)"
 
 
-def number_of(text: Column) -> Column:
+def number_of_sql(text: str) -> str:
     """A finite decimal with optional sign, exponent and outer spaces as a double, else null."""
-    value = F.when(text.rlike(_NUMBER), text).try_cast("double")
-    return F.when(value.between(-sys.float_info.max, sys.float_info.max), value)
+    value = f"try_cast(CASE WHEN {text} RLIKE r'{_NUMBER}' THEN {text} END AS DOUBLE)"
+    return f"CASE WHEN abs({value}) < double('inf') THEN {value} END"
 
 
-def is_year_sql(period: str) -> str:
-    """:func:`is_year` in Spark SQL, for the text of a view."""
-    return rf"{period} RLIKE r'\A[0-9]{{4}}\z'"
+def is_year(period: str) -> Column:
+    """:func:`is_year_sql` as a column."""
+    return F.expr(is_year_sql(period))
 
 
-def number_of_sql(text: str) -> str:
-    """:func:`number_of` in Spark SQL, for the text of a view."""
-    value = f"try_cast({text} AS DOUBLE)"
-    return f"CASE WHEN {text} RLIKE r'{_NUMBER}' AND abs({value}) < double('inf') THEN {value} END"
+def year_of(period: str) -> Column:
+    """:func:`year_of_sql` as a column."""
+    return F.expr(year_of_sql(period))
+
+
+def number_of(text: str) -> Column:
+    """:func:`number_of_sql` as a column."""
+    return F.expr(number_of_sql(text))
 
 
 def is_unfilled(text: Column) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from scrapledger.datasets import OPERATION, TOTALS, UNIT
 from scrapledger.functions.text import LAST_POSSIBLE_YEAR
-from scrapledger.operators.silver import COUNTRY_COLUMNS, has_flag
+from scrapledger.operators.silver import COUNTRY_COLUMNS, has_flag, typed_observations
 from scrapledger.policy import (
     DEFAULT_POLICY,
     DOCUMENTED,

@@ -69,10 +69,10 @@ def feed_overlap(bronze: DataFrame) -> DataFrame:
     key = ("dataset", "freq", "wst_oper", "waste", "unit", "geo", "year")
     typed = {
         "waste": F.when(F.col("dataset") == DETAIL.name, F.col("waste")),
-        "year": year_of(F.col("time_period")),
+        "year": year_of("time_period"),
     }
     rows = bronze.where(is_placeable()).withColumns(typed)
-    stated = rows.groupBy(*key, "feed").agg(F.max(number_of(F.col("obs_value"))).alias("value"))
+    stated = rows.groupBy(*key, "feed").agg(F.max(number_of("obs_value")).alias("value"))
     value, feed = F.col("value"), F.col("feed")
     keys = stated.groupBy(*key).agg(
         F.count("*").alias("n_feeds"),

@@ -22,11 +22,10 @@ _QUANTILE_ACCURACY = 2_000
 
 def approx_cardinality(bronze: DataFrame, dataset: Dataset) -> DataFrame:
     """Per year, and under a null year overall, the rows and the estimated areas and series."""
-    period = F.col("time_period")
     series = fingerprint(name for name in dataset.key if name != "time_period")
     yearly = (
-        bronze.where(is_year(period))
-        .groupBy(period.try_cast("bigint").alias("year"))
+        bronze.where(is_year("time_period"))
+        .groupBy(F.col("time_period").try_cast("bigint").alias("year"))
         .agg(
             F.count("*").alias("n_rows"),
             F.theta_sketch_agg(fingerprint(["geo"]), _SKETCH_BITS).alias("geos"),

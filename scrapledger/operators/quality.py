@@ -83,7 +83,7 @@ def flag_profile(observations: DataFrame) -> DataFrame:
 
 def unmapped_geos(bronze: DataFrame, countries: DataFrame) -> DataFrame:
     """The observed areas that the country table lacks, with a listed code they may stand for."""
-    year = year_of(F.col("time_period"))
+    year = year_of("time_period")
     observed = bronze.groupBy("geo").agg(
         F.count("*").alias("n_rows"),
         F.min(year).alias("first_year"),

@@ -84,7 +84,7 @@ def statements(
     sides = {EXPORT: export, REAL: api}
     rows = stack({name: side.select(*key, *MEASURES) for name, side in sides.items()}, "side")
     compared = zip(ASPECTS, [*MEASURES, "number"], strict=True)
-    narrow = rows.withColumn("number", number_of(F.col("obs_value"))).select(
+    narrow = rows.withColumn("number", number_of("obs_value")).select(
         *by,
         fingerprint(series, 1).alias("high"),
         fingerprint(series, 2).alias("low"),
@@ -101,9 +101,9 @@ def statements(
 
 def shift_periods(rows: DataFrame, is_shifted: Column) -> DataFrame:
     """Move the years of some rows on by one, and leave out those of them with other periods."""
-    period = F.col("time_period")
-    moved = F.when(is_shifted, (year_of(period) + 1).cast("string")).otherwise(period)
-    return rows.where(~is_shifted | is_year(period)).withColumn("time_period", moved)
+    period = "time_period"
+    moved = F.when(is_shifted, (year_of(period) + 1).cast("string")).otherwise(F.col(period))
+    return rows.where(~is_shifted | is_year(period)).withColumn(period, moved)
 
 
 def sum_up_keys(stated: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -1,7 +1,8 @@
 """From Bronze text to Silver: typing, country reconciliation, labels and flags.
 
 Every step is a projection or a lookup, so the observations are not shuffled as long as the
-lookups, or the part of them that is used, are small enough to broadcast.
+lookups, or the part of them that is used, are small enough to broadcast. The projections are SQL
+text, which the DataFrame steps and the catalog's views share.
 """
 
 from __future__ import annotations
@@ -18,16 +19,19 @@ from scrapledger.functions.text import (
     is_year_sql,
     number_of,
     number_of_sql,
-    year_of,
+    year_of_sql,
 )
 from scrapledger.operators.joins import add_lookups
 
 COUNTRY_COLUMNS = ("geo", "iso_code", "country_name", "is_member", "is_aggregate")
 
+_IS_PLACEABLE = f"geo IS NOT NULL AND {is_year_sql('time_period')}"
+_IS_EXPORT = f"{WASTE.code} = '{EXPORTED_WASTE}'"
+
 
 def is_placeable() -> Column:
     """Whether a Bronze row names an area and a year, without which it cannot enter Silver."""
-    return F.col("geo").isNotNull() & is_year(F.col("time_period"))
+    return F.expr(_IS_PLACEABLE)
 
 
 def typed_columns(bronze: DataFrame, dataset: Dataset, keep: Iterable[str] = ()) -> DataFrame:
@@ -35,13 +39,7 @@ def typed_columns(bronze: DataFrame, dataset: Dataset, keep: Iterable[str] = ())
 
     The columns named in ``keep`` pass through.
     """
-    return bronze.select(
-        "geo",
-        year_of(F.col("time_period")).alias("year"),
-        *[F.col(coded.source).alias(coded.code) for coded in dataset.coded],
-        number_of(F.col("obs_value")).alias("obs_value"),
-        *keep,
-    )
+    return bronze.selectExpr(*_typed_sql(dataset), *keep)
 
 
 def typed_observations(bronze: DataFrame, dataset: Dataset, keep: Iterable[str] = ()) -> DataFrame:
@@ -51,31 +49,25 @@ def typed_observations(bronze: DataFrame, dataset: Dataset, keep: Iterable[str]
 
 def rejected_observations(bronze: DataFrame, dataset: Dataset) -> DataFrame:
     """The Bronze rows that cannot be fully typed, each with the first reason that applies."""
-    value = F.col("obs_value")
     reason = (
-        F.when(~is_year(F.col("time_period")), "bad_period")
+        F.when(~is_year("time_period"), "bad_period")
         .when(F.col("geo").isNull(), "no_geo")
-        .when(is_unfilled(value), "no_value")
+        .when(is_unfilled(F.col("obs_value")), "no_value")
         .otherwise("bad_value")
     )
-    return bronze.where(~is_placeable() | number_of(value).isNull()).select(
+    return bronze.where(~is_placeable() | number_of("obs_value").isNull()).select(
         reason.alias("reason"), *dataset.key, "obs_value", "obs_flag", "source_uri"
     )
 
 
 def has_flag(meaning: str) -> Column:
     """Whether the whole flag is the code for ``meaning``; 'eu' and 'E' are not 'e'. Never null."""
-    return F.col(FLAG.code).eqNullSafe(FLAG_CODES[meaning])
-
-
-def decode_flags(observations: DataFrame, meanings: Iterable[str]) -> DataFrame:
-    """Add one ``is_<meaning>`` column per flag."""
-    return observations.withColumns({f"is_{meaning}": has_flag(meaning) for meaning in meanings})
+    return F.expr(_has_flag_sql(meaning))
 
 
 def mark_exports(rows: DataFrame) -> DataFrame:
     """Add ``is_export_lens``: whether the waste category is that of exported vehicles."""
-    return rows.withColumn("is_export_lens", F.col(WASTE.code) == EXPORTED_WASTE)
+    return rows.withColumn("is_export_lens", F.expr(_IS_EXPORT))
 
 
 def code_reference(code_lists: DataFrame) -> DataFrame:
@@ -137,10 +129,7 @@ def silver_table(
     else:
         for key, lookup in lookups.items():
             rows = rows.join(lookup, key, "left")
-    rows = decode_flags(rows, dataset.flags).withColumnRenamed("obs_value", dataset.value_column)
-    if dataset.has_waste:
-        rows = mark_exports(rows)
-    return rows.select(*silver_columns(dataset), *keep)
+    return rows.selectExpr(*_decoded_sql(dataset), *keep)
 
 
 def code_reference_sql(code_lists: str) -> str:
@@ -153,25 +142,31 @@ def silver_table_sql(bronze: str, dataset: Dataset, countries: str, codes: str)
 
     It holds no join hint, so each query broadcasts only the lookups that are small at that time.
     """
-    values = {
-        **{name: f"countries.{name}" for name in COUNTRY_COLUMNS},
-        **{coded.code: f"bronze.{coded.source}" for coded in dataset.coded},
-        **{coded.label: f"{coded.label}s.label" for coded in dataset.coded},
-        **{f"is_{name}": f"bronze.obs_flag <=> '{code}'" for name, code in FLAG_CODES.items()},
-        "geo": "bronze.geo",
-        "year": "try_cast(bronze.time_period AS BIGINT)",
-        "is_export_lens": f"bronze.{WASTE.source} = '{EXPORTED_WASTE}'",
-        dataset.value_column: number_of_sql("bronze.obs_value"),
-    }
     labels = [
-        f"LEFT JOIN (SELECT code, label FROM codes WHERE codelist_id = '{coded.codelist_id}') "
-        f"AS {coded.label}s ON {coded.label}s.code = bronze.{coded.source}"
+        f"LEFT JOIN (SELECT code AS {coded.code}, label AS {coded.label} FROM codes "
+        f"WHERE codelist_id = '{coded.codelist_id}') USING ({coded.code})"
         for coded in dataset.coded
     ]
     return f"""
         WITH codes AS (SELECT * FROM {codes})
-        SELECT {", ".join(f"{values[name]} AS {name}" for name in silver_columns(dataset))}
-        FROM {bronze} AS bronze
-        LEFT JOIN {countries} AS countries ON countries.geo = bronze.geo
-        {" ".join(labels)}
-        WHERE bronze.geo IS NOT NULL AND {is_year_sql("bronze.time_period")}"""
+        SELECT {", ".join(_decoded_sql(dataset))}
+        FROM (SELECT {", ".join(_typed_sql(dataset))} FROM {bronze} WHERE {_IS_PLACEABLE})
+        LEFT JOIN (SELECT {", ".join(COUNTRY_COLUMNS)} FROM {countries}) USING (geo)
+        {" ".join(labels)}"""
+
+
+def _typed_sql(dataset: Dataset) -> list[str]:
+    codes = [f"{coded.source} AS {coded.code}" for coded in dataset.coded]
+    year, value = year_of_sql("time_period"), number_of_sql("obs_value")
+    return ["geo", f"{year} AS year", *codes, f"{value} AS obs_value"]
+
+
+def _decoded_sql(dataset: Dataset) -> list[str]:
+    """The :func:`silver_columns` of typed and labelled rows, with flags and exports marked."""
+    derived = {f"is_{meaning}": _has_flag_sql(meaning) for meaning in dataset.flags}
+    derived |= {"is_export_lens": _IS_EXPORT, dataset.value_column: "obs_value"}
+    return [f"{derived.get(name, name)} AS {name}" for name in silver_columns(dataset)]
+
+
+def _has_flag_sql(meaning: str) -> str:
+    return f"{FLAG.code} <=> '{FLAG_CODES[meaning]}'"

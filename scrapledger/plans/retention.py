@@ -9,76 +9,44 @@ from __future__ import annotations
 from functools import partial
 from itertools import chain
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-from scrapledger.operators.joins import lookup_join, narrow_scan
 from scrapledger.session import materialize, run_together, scratch_space
 from scrapledger.sources import folders
 from scrapledger.sources.tables import PARTITION, REPLACED, VERSION, GroupedTable, Table
 from scrapledger.sources.warehouse import Warehouse
 
-_PLACE = [VERSION, PARTITION]
-
 
 def keep_one_copy(warehouse: Warehouse) -> list[str]:
-    """Remove the replaced rows of the tables that were written through this warehouse object.
+    """Run :func:`free_replaced_rows` on the tables that this warehouse object has written to.
 
-    Returns the superseded folders that it did not make, and so has left. No archived pull is
-    touched. A query that is reading a removed version fails, and is simply run again.
+    No archived pull is touched.
     """
-
-    def tidy(table: Table) -> list[str]:
-        if isinstance(table, GroupedTable):
-            set_replaced_rows_apart(table)
-        return remove_own_superseded(table)
-
     written = [table for table in warehouse.tables.values() if table.own_folders]
-    return sorted(chain(*run_together(warehouse.spark, [partial(tidy, each) for each in written])))
+    left = run_together(warehouse.spark, [partial(free_replaced_rows, table) for table in written])
+    return sorted(chain(*left))
 
 
-def set_replaced_rows_apart(table: GroupedTable) -> None:
-    """Move the current groups out of every partition that also holds replaced rows.
+def free_replaced_rows(table: Table) -> list[str]:
+    """Remove what this table object wrote and no longer needs, and return what else could go.
 
-    No other partition is rewritten. A large group spans several, so this can take a second pass.
+    Current groups first move out of every partition that also holds replaced rows. No other
+    partition is rewritten, but a large group spans several, so this can take a second pass. A query
+    that is reading a removed folder fails, and is simply run again.
     """
-    while len(table.pointer().versions) > 1:
+    stale = _stale_partitions(table)
+    while mixed := [name for name, is_empty in stale.items() if not is_empty]:
         with scratch_space(table.spark):
-            current = table.read_placed()
-            mixed = _places(table.read_placed(replaced=True)).join(_places(current), _PLACE)
-            mixed = materialize(mixed)
-            if mixed.isEmpty():
-                return
-            current = narrow_scan(narrow_scan(current, mixed, VERSION), mixed, PARTITION)
-            groups = lookup_join(current, mixed, _PLACE, "left_semi").select(*table.group_by)
-            groups = materialize(groups.distinct())
+            moving = table.read_stored().where(_partition_name().isin(mixed)).where("!is_replaced")
+            groups = materialize(moving.select(*table.group_by).distinct())
             table.replace_groups(table.read_groups(groups), groups=groups)
+        stale = _stale_partitions(table)
 
-
-def superseded(table: Table) -> list[str]:
-    """The folders that hold no current row. A restarted stream still needs its last batch."""
-    pointer = table.pointer()
-    last_batch = list(pointer.batches.values())[-1:]
-    names = folders.entry_names(table.spark, f"{table.path}/rows")
-    stored = {int(name.partition("=")[2]) for name in names if name.startswith(f"{VERSION}=")}
-    # Version 0 holds the schema, and one beyond the newest may be being written.
-    unused = stored & {*range(1, max(pointer.versions, default=0))} - {*pointer.versions}
-    found = [table.folder_of(version) for version in unused if version not in last_batch]
-    if isinstance(table, GroupedTable) and len(pointer.versions) > 1:
-        emptied = _places(table.read_placed(replaced=True)).exceptAll(_places(table.read_placed()))
-        found += [
-            f"{table.folder_of(version)}/{PARTITION}={partition}"
-            for version, partition in emptied.collect()
-            if version not in last_batch
-        ]
-    return sorted(found)
-
-
-def remove_own_superseded(table: Table) -> list[str]:
-    """Remove what this table object wrote and no longer needs, and return what else could go."""
     newest = table.folder_of(max(table.pointer().versions, default=0))
     unfinished = [folder for folder in table.own_folders if folder > newest]
     others = []
-    for path in [*superseded(table), *unfinished]:
+    for path in [*_unneeded(table, stale), *unfinished]:
         if table.own_folders & {path, path.rpartition("/")[0]}:
             folders.remove(table.spark, path)
             table.own_folders.discard(path)
@@ -87,11 +55,40 @@ def remove_own_superseded(table: Table) -> list[str]:
     return others
 
 
+def superseded(table: Table) -> list[str]:
+    """The folders that hold no current row; nothing is changed."""
+    return _unneeded(table, _stale_partitions(table))
+
+
 def count_stored_rows(table: GroupedTable) -> int:
     """The rows in all of a table's files, be they current, replaced or of an unfinished write."""
     files = table.spark.read.schema(f"{VERSION} int, {PARTITION} int").parquet(f"{table.path}/rows")
-    return files.where(files[PARTITION] != REPLACED).count()
+    return files.where(F.col(PARTITION) != REPLACED).count()
+
+
+def _stale_partitions(table: Table) -> dict[str, bool]:
+    """The partitions that hold replaced rows, each with whether it holds nothing else.
+
+    Only the grouping columns are read, and the names are fewer than the files that Spark lists.
+    """
+    if not isinstance(table, GroupedTable) or len(table.pointer().versions) < 2:
+        return {}
+    states = F.bool_and("is_replaced").alias("is_empty"), F.bool_or("is_replaced").alias("is_stale")
+    partitions = table.read_stored().groupBy(VERSION, PARTITION).agg(*states)
+    return dict(partitions.where("is_stale").select(_partition_name(), "is_empty").collect())
+
 
+def _partition_name() -> Column:
+    return F.format_string(f"{VERSION}=%08d/{PARTITION}=%d", VERSION, PARTITION)
 
-def _places(rows: DataFrame) -> DataFrame:
-    return rows.select(*_PLACE).distinct()
+
+def _unneeded(table: Table, stale: dict[str, bool]) -> list[str]:
+    pointer, rows = table.pointer(), f"{table.path}/rows"
+    stored = {f"{rows}/{name}" for name in folders.entry_names(table.spark, rows)}
+    # Version 0 holds the schema, and one beyond the newest may be being written.
+    earlier = {*range(1, max(pointer.versions, default=0))} - {*pointer.versions}
+    found = stored & set(map(table.folder_of, earlier))
+    found |= {f"{rows}/{name}" for name, is_empty in stale.items() if is_empty}
+    # A restarted stream still needs its last batch.
+    last_batch = tuple(map(table.folder_of, pointer.batches.values()))[-1:]
+    return sorted(path for path in found if not path.startswith(last_batch))

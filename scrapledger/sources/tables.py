@@ -1,16 +1,14 @@
 """Parquet tables that stay readable while they are being changed.
 
 Overwriting a folder destroys the old rows before the new ones exist. Each write here adds a new
-version, as a partition of ``rows``, and counts only once a small numbered file under ``pointers``
-names it. A failed or stopped job therefore changes nothing. A table has one writer at a time.
+version, as a partition of ``rows``, and counts only once the table's pointer names it. A failed or
+stopped job therefore changes nothing. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 from itertools import count
-from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -19,8 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from scrapledger.operators.joins import lookup_join, narrow_scan
-from scrapledger.sources import folders
+from scrapledger.sources import folders, pointers
 from scrapledger.sources.catalog import files_sql
+from scrapledger.sources.pointers import Pointer
 
 # The partition columns, and the partition in which a version lists the groups that it replaces.
 VERSION, PARTITION = "stored_version", "stored_partition"
@@ -30,19 +29,6 @@ REPLACED = -1
 _REMEMBERED_BATCHES = 32
 
 
-class Pointer(NamedTuple):
-    """The versions that make up a table, and those that its recent batches wrote.
-
-    ``base`` is the number of the last pointer that started the table anew.
-    """
-
-    number: int
-    base: int
-    schema: str | None
-    versions: list[int]
-    batches: dict[str, int]
-
-
 class Table:
     """A table that is replaced as a whole or appended to.
 
@@ -56,21 +42,12 @@ class Table:
         self.spark = spark
         self.path = path.rstrip("/")
         self.own_folders: set[str] = set()
-        self._newest = self._unwritten = Pointer(0, 0, empty_schema, [], {})
+        self._unwritten, self._newest = Pointer(0, 0, empty_schema, [], {}), None
 
     def pointer(self) -> Pointer:
-        """The newest pointer, found without listing the others."""
-        if self._newest.number and not self._has_pointer(self._newest.number):
-            self._newest = self._unwritten
-            self.own_folders.clear()
-        number, step = self._newest.number, 1
-        while step:
-            found = self._has_pointer(number + step)
-            number, step = (number + step, 2 * step) if found else (number, step // 2)
-        if number != self._newest.number:
-            text = folders.read_text(self.spark, self._pointer_path(number))
-            self._newest = Pointer(**json.loads(text))
-        return self._newest
+        """The table's state after the last completed write."""
+        self._newest = pointers.read_newest(self.spark, f"{self.path}/pointers", self._newest)
+        return self._newest or self._unwritten
 
     def folder_of(self, version: int) -> str:
         """Where a version's files lie."""
@@ -97,16 +74,13 @@ class Table:
     def as_sql(self) -> str:
         """A query that looks up the newest pointer each time it is run, for the text of a view.
 
-        The pointers come first, so that they are listed before the files which they name.
+        The pointer comes first, so that it is listed before the files which it names.
         """
         path = folders.qualified(self.spark, self.path)
         return f"""
-            WITH pointers AS (
-                SELECT from_json(value, 'number bigint, versions array<int>') AS pointer
-                FROM {files_sql(f"{path}/pointers", "text")}
-            ), stored AS (
+            WITH pointer AS ({pointers.versions_sql(f"{path}/pointers")}), stored AS (
                 SELECT * FROM {files_sql(f"{path}/rows")}
-                WHERE array_contains((SELECT max(pointer).versions FROM pointers), {VERSION})
+                WHERE array_contains((SELECT versions FROM pointer), {VERSION})
             )
             {self._select_sql()}"""
 
@@ -129,7 +103,7 @@ class Table:
     def _add(self, rows: DataFrame, rest: Pointer, batch: int | str | None = None) -> None:
         """Write a version, and then point to it beside those of ``rest``."""
         spark, plain = self.spark, rows.drop(PARTITION)
-        later = count(max(self._newest.versions, default=0) + 1)
+        later = count(max(self.pointer().versions, default=0) + 1)
         version = next(n for n in later if not folders.exists(spark, self.folder_of(n)))
         self.own_folders.add(self.folder_of(version))
         self._write(rows, self.folder_of(version))
@@ -140,8 +114,7 @@ class Table:
         batches = rest.batches if batch is None else {**rest.batches, str(batch): version}
         recent = dict(list(batches.items())[-_REMEMBERED_BATCHES:])
         pointer = Pointer(rest.number + 1, rest.base, schema, [*rest.versions, version], recent)
-        content = json.dumps(pointer._asdict()).encode()
-        folders.create_file(spark, self._pointer_path(pointer.number), content)
+        pointers.write(spark, f"{self.path}/pointers", pointer)
         self._newest = pointer
 
     def _store_schema(self, rows: DataFrame) -> None:
@@ -157,12 +130,6 @@ class Table:
             raise FileNotFoundError(f"no table has been stored at {self.path}")
         return pointer
 
-    def _pointer_path(self, number: int) -> str:
-        return f"{self.path}/pointers/{number:08d}.json"
-
-    def _has_pointer(self, number: int) -> bool:
-        return folders.exists(self.spark, self._pointer_path(number))
-
     def _select_sql(self) -> str:
         return f"SELECT * EXCEPT ({VERSION}) FROM stored"
 
@@ -202,10 +169,13 @@ class GroupedTable(Table):
         rows = narrow_scan(self.read(), groups, self.group_by[0])
         return lookup_join(rows, wanted, self.group_by, "left_semi").select(*rows.columns)
 
-    def read_placed(self, replaced: bool = False) -> DataFrame:
-        """The current rows, or else the replaced ones, each with its version and partition."""
+    def read_stored(self) -> DataFrame:
+        """Every stored row with its version, its partition and whether it ``is_replaced``."""
         pointer = self._written()
-        return self._placed(pointer.schema, pointer.versions, replaced)
+        rows, keys = self._rows_and_keys(pointer.schema, pointer.versions)
+        last = keys.groupBy(*self.group_by).agg(F.max(VERSION).alias("is_replaced"))
+        is_replaced = F.coalesce(F.col("is_replaced") > F.col(VERSION), F.lit(False))
+        return rows.join(last, self.group_by, "left").withColumn("is_replaced", is_replaced)
 
     def replace_groups(
         self, rows: DataFrame, batch: int | str | None = None, groups: DataFrame | None = None
@@ -221,17 +191,13 @@ class GroupedTable(Table):
             rows = rows.unionByName(keys, allowMissingColumns=True)
         self.append(rows, batch)
 
-    def _placed(self, schema: str, versions: Sequence[int], replaced: bool = False) -> DataFrame:
+    def _rows_and_keys(self, schema: str, versions: Sequence[int]) -> tuple[DataFrame, DataFrame]:
         reader = self.spark.read.schema(f"{schema}, {VERSION} int, {PARTITION} int")
         if versions:
             reader = reader.option("basePath", f"{self.path}/rows")
         stored = reader.parquet(*map(self.folder_of, versions))
         is_key = F.col(PARTITION) == REPLACED
-        rows, keys = stored.where(~is_key), stored.where(is_key)
-        if len(versions) < 2 and not replaced:
-            return rows
-        how = "left_semi" if replaced else "left_anti"
-        return rows.alias("old").join(keys.alias("new"), F.expr(self._is_replaced_sql()), how)
+        return stored.where(~is_key), stored.where(is_key)
 
     def _is_replaced_sql(self) -> str:
         same_group = [f"old.`{name}` = new.`{name}`" for name in self.group_by]
@@ -252,4 +218,8 @@ class GroupedTable(Table):
         return super()._writer(ordered).partitionBy(PARTITION)
 
     def _load(self, schema: str, versions: Sequence[int]) -> DataFrame:
-        return self._placed(schema, versions).drop(VERSION, PARTITION)
+        rows, keys = self._rows_and_keys(schema, versions)
+        if len(versions) > 1:
+            is_replaced = F.expr(self._is_replaced_sql())
+            rows = rows.alias("old").join(keys.alias("new"), is_replaced, "left_anti")
+        return rows.drop(VERSION, PARTITION)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from scrapledger.operators.arrivals import arrival_batches
-from scrapledger.plans.retention import remove_own_superseded
+from scrapledger.plans.retention import free_replaced_rows
 from scrapledger.session import cached, changed_settings, scratch_space, work_folder
 from scrapledger.sources import folders
 from scrapledger.sources.inputs import SCHEMAS
@@ -105,7 +105,7 @@ class StreamJob(ABC):
             for table in vars(self).values():
                 if isinstance(table, GroupedTable):
                     table.compact()
-                    remove_own_superseded(table)
+                    free_replaced_rows(table)
         with scratch_space(self.spark):
             (self._advance_and_store if self.keeps_state else self.store)(rows, batch)
 

@@ -33,8 +33,8 @@ class LoadMonitor(StreamJob):
         return arrivals.groupBy(*PULL_KEY).agg(
             F.count("*").alias("n_rows"),
             F.count_if(delay > LATE_AFTER // timedelta(microseconds=1)).alias("n_late"),
-            F.count_if(~is_year(F.col("time_period"))).alias("n_bad_period"),
-            F.count_if(number_of(F.col("obs_value")).isNull()).alias("n_no_number"),
+            F.count_if(~is_year("time_period")).alias("n_bad_period"),
+            F.count_if(number_of("obs_value").isNull()).alias("n_no_number"),
             F.max("loaded_at").alias("last_loaded_at"),
         )
 

@@ -23,19 +23,24 @@ def apply(spark):
     return evaluate
 
 
+def by_name(function):
+    return lambda _: function("value")
+
+
 def test_a_year_is_exactly_four_ascii_digits(apply):
     near_misses = ["+202", "20.0", "202 ", "2e10", "٢٠", "٢٠٢٠"]
     others = [None, "", "202", "20200", " 2020", "2020\n", "2020-Q1", *near_misses]
-    assert apply(text.year_of, ["2020", "0007", *others]) == [2020, 7] + [None] * len(others)
-    assert apply(text.is_year, others) == [False] * len(others)
+    years = apply(by_name(text.year_of), ["2020", "0007", *others])
+    assert years == [2020, 7] + [None] * len(others)
+    assert apply(by_name(text.is_year), others) == [False] * len(others)
 
 
 def test_a_number_is_a_finite_decimal(apply):
     numbers = {" 84.1 ": 84.1, "841E-1": 84.1, "-2": -2.0, "+.5": 0.5, "5.": 5.0, "1e-999": 0.0}
     castable = ["NaN", "Infinity", "1d", "1f", "0x1p3", "1e999", "\t5"]
     others = [None, "", ".", ":", "1,5", "1e", *castable]
-    assert apply(text.number_of, numbers) == list(numbers.values())
-    assert apply(text.number_of, others) == [None] * len(others)
+    assert apply(by_name(text.number_of), numbers) == list(numbers.values())
+    assert apply(by_name(text.number_of), others) == [None] * len(others)
 
 
 def test_percent_text_goes_by_the_exact_double_with_ties_to_even(apply):

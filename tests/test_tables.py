@@ -107,8 +107,7 @@ def test_freeing_a_replaced_group_rewrites_only_its_partition(in_four_partitions
     table = in_four_partitions
     before = set(table.read().inputFiles())
     table.replace_groups(rows(), groups=rows(("g1", 0)))
-    retention.set_replaced_rows_apart(table)
-    assert retention.remove_own_superseded(table) == []
+    assert retention.free_replaced_rows(table) == []
     assert len(before & set(table.read().inputFiles())) == 3
     assert retention.count_stored_rows(table) == 39
     assert_same_rows(table.read(), [(f"g{n}", n) for n in range(40) if n != 1])
@@ -123,7 +122,7 @@ def test_compacting_keeps_the_rows_and_the_memory_of_batches(spark, tmp_path, ro
     assert len(table.pointer().versions) == 1
     assert_same_rows(table.read(), [("a", batch) for batch in range(3)])
     assert retention.superseded(table) == [table.folder_of(1), table.folder_of(2)]
-    retention.remove_own_superseded(table)
+    retention.free_replaced_rows(table)
     assert_same_rows(table.read_batch(2), [("a", 2)])
 
 
@@ -149,7 +148,7 @@ def test_folders_that_another_program_made_are_named_but_never_removed(spark, tm
         table.replace(rows(("ours", n)))
     with stopped_while_writing("rows"):
         table.replace(rows())
-    assert retention.remove_own_superseded(table) == [table.folder_of(1)]
+    assert retention.free_replaced_rows(table) == [table.folder_of(1)]
     assert [n for n in range(1, 5) if Path(table.folder_of(n)).exists()] == [1, 3]
 
 

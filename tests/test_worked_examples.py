@@ -300,6 +300,22 @@ EXAMPLES = {
         [("TOTAL", 257.0, 2, 255.0, 2.0, True), ("M", None, 2, 40.0, None, None)],
         "operation_code = 'DSP' AND n_children > 0",
     ),
+    "gold_provenance": Example(
+        {
+            "totals_api": [
+                observation("AA", 2020, "5", source_uri="z", loaded_at=day(1)),
+                observation("AA", 2020, "5.0", source_uri="a", loaded_at=day(2)),
+                observation("AA", 2020, "5.00", loaded_at=day(2)),
+                observation("AA", 2020, "4", source_uri="z", loaded_at=day(9)),
+                observation("AA", 2020, ":"),
+                observation("AA", 2020, "2.5", "GEN", "NR", source_uri="z"),
+                observation("AA", 2020, "2.6", "GEN", "NR"),
+                observation("AA", 2021, "1e30", "GEN", "NR"),
+            ]
+        },
+        "measure gold_value n_candidates obs_value source_uri",
+        [("recycling_rate", 5.0, 4, "5.0", "a"), ("vehicle_count", 3.0, 2, "2.6", None)],
+    ),
 }
 
 
