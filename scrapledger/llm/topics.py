@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scrapledger.llm.frames import attach
+from scrapledger.llm.frames import attach, spare_name
 from scrapledger.operators.joins import lookup_join
 from scrapledger.session import stored
 
@@ -38,7 +38,7 @@ class TopicModel:
             raise ValueError("all sizes must be at least 1, and n_dimensions at most 64")
 
 
-def words_of(text: Column | str) -> Column:
+def words_of(text: str) -> Column:
     """The runs of anything but ASCII white space; none for a null."""
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+"), "")
 
@@ -51,7 +51,7 @@ def with_topics(docs: DataFrame, model: TopicModel = TopicModel()) -> DataFrame:
     Repeated rows get the same topic.
     """
     key = {"id": F.xxhash64("doc_id"), "digest": F.xxhash64("lang", "text")}
-    split = docs.select(*key.values(), F.xxhash64("lang"), words_of(F.lower("text")))
+    split = docs.select(*key.values(), F.xxhash64("lang"), words_of("text"))
     buckets = F.transform("words", lambda word: F.pmod(F.hash(word), F.lit(model.n_buckets)))
     bags = split.toDF(*key, "language", "words").withColumns(
         {"n_words": F.size("words").cast("bigint"), "words": F.array_distinct(buckets)}
@@ -62,7 +62,11 @@ def with_topics(docs: DataFrame, model: TopicModel = TopicModel()) -> DataFrame:
     for _ in range(model.n_rounds):
         topics = _with_nearest(points, stored(_centres(topics, model), "centres"))
     found = stored(topics.select(*key, "topic", "n_words"), "topics")
-    return attach(docs, found, key).withColumn("n_words", F.coalesce("n_words", F.lit(0)))
+    # With its key worked out before the join, a text is shuffled only if the caller keeps it.
+    name = spare_name(docs, "key")
+    keyed = docs.withColumn(name, F.array(*key.values()))
+    labelled = attach(keyed, found, {part: F.col(name)[n] for n, part in enumerate(key)})
+    return labelled.withColumn("n_words", F.coalesce("n_words", F.lit(0))).drop(name)
 
 
 def _unit_vectors(bags: DataFrame, model: TopicModel) -> DataFrame:
