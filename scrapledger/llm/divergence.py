@@ -22,17 +22,11 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scrapledger.llm.arrays import (
-    bounds_of,
-    changes,
-    cut_by_size,
-    flat_bytes,
-    numpy_columns,
-    owners,
-)
+from scrapledger.llm.arrays import bounds_of, changes, cut_by_size, numpy_columns, owners
 from scrapledger.llm.frames import map_batches, task_count, utf8
 from scrapledger.llm.words import runs_between
 from scrapledger.operators.joins import lookup_join
@@ -42,7 +36,7 @@ _GROUP = ("lang", "source")
 _COUNTS = "lang binary, source binary, term binary, n bigint, n_documents bigint"
 _CHANGES = "low bigint, high bigint, change bigint"
 # Terms are counted over this much text at a time before any row leaves Python.
-_COUNTING_BYTES = 8 * 1024 * 1024
+_COUNTING_BYTES = 4 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -174,9 +168,10 @@ def _ranked(values: DataFrame, part: str) -> DataFrame:
 
 def _count_terms(batch: pa.RecordBatch) -> Iterator[list]:
     """How often, and in how many documents, each source of a batch has each term."""
-    batch = batch.sort_by([(name, "ascending") for name in _GROUP])
-    for first, end in cut_by_size(np.diff(flat_bytes(batch["text"])[1]), _COUNTING_BYTES):
-        docs = batch[first:end]
+    order = pc.sort_indices(batch, [(name, "ascending") for name in _GROUP]).to_numpy()
+    sizes = pc.binary_length(batch["text"]).to_numpy()
+    for first, end in cut_by_size(sizes[order], _COUNTING_BYTES):
+        docs = batch.take(order[first:end])
         terms, bounds = runs_between(docs["text"], _parts_terms, lower_case=True)
         names = (docs[name].dictionary_encode().indices.to_numpy() for name in _GROUP)
         group_of = np.cumsum(changes(*names))
