@@ -55,11 +55,13 @@ def remove(spark: SparkSession, own_folder: str) -> None:
 def listed_files(scan: DataFrame) -> DataFrame:
     """The ``uri`` of every file that a scan has listed, including those of zero bytes.
 
-    The listing is one that Spark holds anyway, and does not pass through Python.
+    The listing is one that Spark holds anyway. It is dealt out to tasks as the scan's own is, and
+    enters neither a query plan nor Python.
     """
     spark = scan.sparkSession
     wrap = _java_class(spark, "scala.collection.immutable.ArraySeq").unsafeWrapArray
-    uris = wrap(scan._jdf.inputFiles())
+    as_list = _java_class(spark, "scala.jdk.javaapi.CollectionConverters").asJava
+    uris = spark._jsc.parallelize(as_list(wrap(scan._jdf.inputFiles()))).rdd()
     encoder = _java_class(spark, "org.apache.spark.sql.Encoders").STRING()
     return DataFrame(spark._jsparkSession.createDataset(uris, encoder).toDF(), spark).toDF("uri")
 
