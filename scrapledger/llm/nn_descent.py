@@ -40,7 +40,7 @@ from scrapledger.llm.vectors import (
     unit_vectors,
 )
 from scrapledger.operators.joins import lookup_join
-from scrapledger.session import stored
+from scrapledger.session import observe, stored
 
 _LEAF = ("space", "tree", "cell")
 _TILE = (*_LEAF, "low", "high")
@@ -162,11 +162,11 @@ def neighbour_graph(
         planted = partners.select("node", F.col("origin").alias("neighbour"))
         points = points.unionByName(partners.drop("origin"))
 
-    graph = None
+    centred, graph = lookup_join(points, stored(mean_directions(points), "means"), ["space"]), None
     for attempt in range(descent.max_attempts):
-        graph = _merge(graph, _leaf_edges(points, descent, attempt), descent)
-        while not _has_settled(graph, descent):
-            graph = _merge(graph, _introductions(points, graph, descent), descent)
+        graph, has_settled = _merge(graph, _leaf_edges(centred, descent, attempt), descent)
+        while not has_settled:
+            graph, has_settled = _merge(graph, _introductions(points, graph, descent), descent)
         links = graph.where(_is_link(descent)).join(weights, "neighbour")
         links = links.select("node", "neighbour", "n")
         if (recall := _recall(links, probes, planted)) >= descent.target_recall:
@@ -179,13 +179,6 @@ def neighbour_graph(
     return links if planted is None else links.join(planted, "node", "left_anti"), recall
 
 
-def _has_settled(graph: DataFrame, descent: Descent) -> bool:
-    is_new = F.col("is_new")
-    counts = F.count("*"), F.count_if(is_new), F.count_if(is_new & _is_link(descent))
-    n_entries, n_new, n_new_links = graph.agg(*counts).first()
-    return not n_new_links and n_new <= descent.settled_share * n_entries
-
-
 def _recall(links: DataFrame, probes: DataFrame, planted: DataFrame | None) -> float:
     listed = links.groupBy("node").agg(F.sum("n").alias("n_listed"))
     share = (F.col("n_counted") + F.coalesce("n_listed", F.lit(0))) / F.col("n_exact")
@@ -211,14 +204,17 @@ def _find_links(points: DataFrame, descent: Descent) -> tuple[DataFrame, DataFra
         points, links = split_off_crowds(points, centres, descent.threshold, descent.block_size)
         counted = counted.union(links)
     known = counted.groupBy("node").agg(F.sum("n").alias("n_counted"))
-    probes = stored(probes.join(known, "node", "left").fillna(0), "audit")
-    listed, recall = neighbour_graph(points, descent, probes)
+    probes = probes.join(known, "node", "left").fillna(0)
+    listed, recall = neighbour_graph(points, descent, stored(probes, "audit"))
     return listed.union(counted), points, recall
 
 
 def _crowd_centres(points: DataFrame, descent: Descent) -> Centres:
-    """Look for crowds in one block of each overfull leaf, however large the rest of the table."""
-    blocks = _in_blocks(_grow_trees(points, descent), descent.crowd_size)
+    """Look for crowds in one block of each overfull leaf, however large the rest of the table.
+
+    These planes pass through the origin, since those through the mean would cut a large crowd up.
+    """
+    blocks = _in_blocks(_grow_trees(points, descent, attempt=0), descent.crowd_size)
     samples = blocks.where("n_blocks > 1 and block = 0").drop("space").join(points, "node")
     return find_centres(samples, _LEAF, descent.threshold, descent.crowd_size, descent.max_centres)
 
@@ -243,11 +239,10 @@ def _in_spaces(distinct: DataFrame) -> DataFrame:
     return stored(placed.drop("label", "width"), "points")
 
 
-def _grow_trees(points: DataFrame, descent: Descent, attempt: int = 0) -> DataFrame:
-    """Each node's leaf in every tree. The planes pass through the mean of its space."""
-    centred = lookup_join(points, stored(mean_directions(points), "means"), ["space"])
+def _grow_trees(points: DataFrame, descent: Descent, attempt: int) -> DataFrame:
+    """Each node's leaf in every tree. The planes pass through its space's ``mean``, if given."""
     schema = "node bigint, space bigint, tree int, spare array<float>, cell bigint"
-    return stored(map_batches(centred, partial(_leaves, descent, attempt), schema), "leaves")
+    return stored(map_batches(points, partial(_leaves, descent, attempt), schema), "leaves")
 
 
 def _in_blocks(leaves: DataFrame, block_size: int) -> DataFrame:
@@ -258,30 +253,30 @@ def _in_blocks(leaves: DataFrame, block_size: int) -> DataFrame:
 
 
 def _split_again(leaves: DataFrame, leaf_size: int) -> DataFrame:
-    """Halve each overfull leaf as often as it needs, by spare planes through its own mean."""
+    """Halve each overfull leaf as often as it needs, by spare planes through its own mean.
+
+    What those cannot part is dealt at random into several of ``block``, so the work stays linear.
+    """
     spare = [F.col("spare")[plane] for plane in range(_SPARE_PLANES)]
     middles = F.array([F.avg(side) for side in spare]).alias("middles")
     sizes = leaves.groupBy(*_LEAF).agg(F.count("*").alias("size"), middles)
     overfull = stored(sizes.where(F.col("size") > 2 * leaf_size), "overfull")
     if overfull.isEmpty():
-        return leaves
+        return leaves.withColumn("block", F.lit(0))
     halves = [
         F.when(F.col("size") > leaf_size * 2**plane, side > F.col("middles")[plane])
         for plane, side in enumerate(spare)
     ]
     split = lookup_join(leaves, overfull, _LEAF).withColumn("cell", F.xxhash64("cell", *halves))
-    return stored(split.select("node", *_LEAF), "leaves")
+    return _in_blocks(stored(split.select("node", *_LEAF), "leaves"), 4 * leaf_size)
 
 
-def _leaf_edges(points: DataFrame, descent: Descent, attempt: int = 0) -> DataFrame:
-    """First neighbours, from the vectors that random hyperplanes leave on the same sides.
-
-    What no plane can part is dealt into blocks at random, so the work is linear in any case.
-    """
-    leaves = _split_again(_grow_trees(points, descent, attempt), descent.leaf_size)
+def _leaf_edges(points: DataFrame, descent: Descent, attempt: int) -> DataFrame:
+    """First neighbours, from the vectors that random hyperplanes leave on the same sides."""
+    blocks = _split_again(_grow_trees(points, descent, attempt), descent.leaf_size)
     alone = {"low": F.col("block"), "high": F.col("block"), "side": F.col("node")}
-    tiles = _in_blocks(leaves, 4 * descent.leaf_size).withColumns(alone)
-    return _compare(tiles, points.withColumn("floor", F.lit(_NO_FLOOR)), descent)
+    floors = points.withColumn("floor", F.lit(_NO_FLOOR))
+    return _compare(blocks.withColumns(alone), floors, descent)
 
 
 def _introductions(points: DataFrame, graph: DataFrame, descent: Descent) -> DataFrame:
@@ -290,12 +285,7 @@ def _introductions(points: DataFrame, graph: DataFrame, descent: Descent) -> Dat
     Linked vectors have nearly the same neighbours, so each pools them in the cell of the smallest
     node that it links to. A group of near copies is then compared once, not once per member.
     """
-    is_full = F.count("*") >= descent.n_neighbours
-    lists = graph.groupBy("node").agg(
-        F.least("node", F.min(F.when(_is_link(descent), F.col("neighbour")))).alias("cell"),
-        F.when(is_full, F.min("cosine")).otherwise(_NO_FLOOR).alias("floor"),
-    )
-    lists = stored(lists, "lists")
+    lists = graph.where(F.col("rank") == 1).select("node", "cell", "floor")
     edges = graph.select("node", "neighbour", "is_new")
     around = edges.union(edges.select("neighbour", "node", "is_new")).join(lists, "node")
     members = around.groupBy("cell", F.col("neighbour").alias("node"))
@@ -325,23 +315,36 @@ def _compare(tiles: DataFrame, points: DataFrame, descent: Descent) -> DataFrame
     return map_groups(members, _TILE, partial(_best_edges, descent), _EDGES)
 
 
-def _merge(graph: DataFrame | None, offered: DataFrame, descent: Descent) -> DataFrame:
-    """The lists after an offer of edges; ``is_new`` marks those that they did not have."""
+def _merge(graph: DataFrame | None, offered: DataFrame, descent: Descent) -> tuple[DataFrame, bool]:
+    """The lists after an offer of edges, and whether they have settled.
+
+    ``is_new`` marks the edges that they did not have. Each edge also carries its list's ``cell``,
+    and the ``floor`` that a further edge has to reach.
+    """
     edges = offered.withColumn("is_new", F.lit(True))
     if graph is not None:
-        edges = edges.unionByName(graph.withColumn("is_new", F.lit(False)))
-    edges = edges.groupBy("node", "neighbour").agg(
-        F.max("cosine").alias("cosine"), F.min("is_new").alias("is_new")
-    )
-    rank = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("cosine"), "neighbour"))
-    kept = (F.col("rank") <= descent.n_neighbours) | _is_link(descent)
-    return stored(edges.withColumn("rank", rank).where(kept).drop("rank"), "graph")
+        edges = edges.union(graph.select(*offered.columns, F.lit(False)))
+    edges = edges.repartition("node").groupBy("node", "neighbour")
+    edges = edges.agg(F.max("cosine").alias("cosine"), F.min("is_new").alias("is_new"))
+
+    whole_list, is_link, is_new = Window.partitionBy("node"), _is_link(descent), F.col("is_new")
+    rank = F.row_number().over(whole_list.orderBy(F.desc("cosine"), "neighbour"))
+    kept = edges.withColumn("rank", rank).where((F.col("rank") <= descent.n_neighbours) | is_link)
+    is_full = F.max("rank").over(whole_list) >= descent.n_neighbours
+    summary = {
+        "cell": F.least("node", F.min(F.when(is_link, F.col("neighbour"))).over(whole_list)),
+        "floor": F.when(is_full, F.min("cosine").over(whole_list)).otherwise(_NO_FLOOR),
+    }
+    counts = {"all": F.count("*"), "new": F.count_if(is_new), "links": F.count_if(is_new & is_link)}
+    graph, n = observe(kept.withColumns(summary), partial(stored, purpose="graph"), counts)
+    return graph, not n["links"] and n["new"] <= descent.settled_share * n["all"]
 
 
 def _leaves(descent: Descent, attempt: int, points: pa.RecordBatch) -> Iterator[list]:
+    is_centred = "mean" in points.column_names
     for space, rows in by_space(points):
         nodes, sizes = numpy_columns(rows, "node", "space_size")
-        vectors = unit_vectors(rows) - rows["mean"][0].as_py()
+        vectors = unit_vectors(rows) - (rows["mean"][0].as_py() if is_centred else 0)
         depth = ((int(sizes[0]) - 1) // descent.leaf_size).bit_length()
         n_trees = descent.trees_at(depth) * 2 ** (attempt - 1) if attempt else descent.seed_trees
         shape = (vectors.shape[1], n_trees, depth + _SPARE_PLANES)

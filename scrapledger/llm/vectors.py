@@ -82,19 +82,21 @@ def planted_partners(points: DataFrame, n_partners: int, threshold: float) -> Da
     angle = 0.999 * math.acos(threshold)
 
     def turn(batch: pa.RecordBatch) -> Iterator[list]:
-        for _, rows in by_space(batch):
+        for space, rows in by_space(batch):
+            size = rows["space_size"][0].as_py()
             for node, vector in zip(rows["node"].to_pylist(), unit_vectors(rows)):
                 aside = np.random.default_rng(node % 2**64).standard_normal(len(vector))
                 aside -= (aside @ vector) * vector
                 aside /= np.linalg.norm(aside) or 1
-                yield [[node], [math.cos(angle) * vector + math.sin(angle) * aside]]
-
-    origins = stored(points.orderBy(F.hash("node"), "node").limit(n_partners), "origins")
-    is_single = dict(points.dtypes)["vector"] == "array<float>"
-    schema = f"node bigint, vector array<{'float' if is_single else 'double'}>"
-    partners = origins.drop("vector").join(map_batches(origins, turn, schema), "node")
-    names = {"origin": F.col("node"), "node": F.xxhash64("node", "space"), "n": F.lit(0)}
-    return stored(partners.withColumns(names).join(points, "node", "left_anti"), "partners")
+                turned = math.cos(angle) * vector + math.sin(angle) * aside
+                yield [[node], [space], [size], [turned]]
+
+    part = "float" if dict(points.dtypes)["vector"] == "array<float>" else "double"
+    schema = f"origin bigint, space bigint, space_size bigint, vector array<{part}>"
+    partners = map_batches(points.orderBy(F.hash("node"), "node").limit(n_partners), turn, schema)
+    partners = partners.withColumns({"node": F.xxhash64("origin", "space"), "n": F.lit(0)})
+    taken = points.select("node").join(F.broadcast(partners.select("node")), "node")
+    return stored(partners.join(F.broadcast(taken), "node", "left_anti"), "partners")
 
 
 def exact_link_counts(

@@ -10,7 +10,7 @@ import pytest
 
 from scrapledger.llm import nn_descent, queries
 from scrapledger.llm.nn_descent import Descent, embedding_duplicates
-from scrapledger.llm.vectors import exact_link_counts
+from scrapledger.llm.vectors import exact_link_counts, mean_directions
 from scrapledger.session import stored
 from tests.compare import assert_same_rows
 from tests.llm.corpus import smallest_reachable, with_clashing_columns
@@ -80,7 +80,7 @@ def test_a_common_direction_and_rare_links_stay_far_below_all_pairs(spark, monke
     compare, count = Mock(), Mock(return_value=points.limit(0))
     monkeypatch.setattr(nn_descent, "_compare", compare)
     monkeypatch.setattr(nn_descent, "exact_link_counts", count)
-    nn_descent._leaf_edges(points, descent)
+    nn_descent._leaf_edges(points.join(mean_directions(points), "space"), descent, attempt=0)
     nn_descent._linked_probes(points, descent)
     tiles = compare.call_args.args[0].groupBy("tree", "cell", "low").count().collect()
     assert sum(size**2 for *_, size in tiles) < 0.02 * n**2
