@@ -40,6 +40,9 @@ QUOTED_CHARS = 400
 MAX_RECORD_BYTES_SETTING = "spark.scrapledger.maxRecordBytes"
 DEFAULT_MAX_RECORD_BYTES = 256 * 1024 * 1024
 
+# From this size on, a text is worth writing apart from the rest of its feed or pull.
+_LARGE_TEXT_BYTES = 512 * 1024
+
 
 def max_record_bytes(spark: SparkSession) -> int:
     """The session's limit on one CSV record, without its line end."""
@@ -185,6 +188,16 @@ def header_drift(headers: DataFrame) -> DataFrame:
     )
 
 
+def gather(texts: DataFrame, *group: str) -> DataFrame:
+    """Deal texts out so that their records can be written by the tasks that split them.
+
+    The small texts of a group come together, and give one file. Large ones are spread over all
+    tasks, so that one feed or pull may be most of a load. Spark splits any share that is too large.
+    """
+    lot = F.when(F.octet_length("body") >= _LARGE_TEXT_BYTES, F.xxhash64("body"))
+    return texts.withColumn("lot", lot).hint("rebalance", *group, "lot").drop("lot")
+
+
 def api_records(files: DataFrame) -> DataFrame:
     """The data records of API files that were judged good, each under its own file's header.
 

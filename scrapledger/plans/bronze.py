@@ -178,15 +178,16 @@ def _load(landing: Landing, warehouse: Warehouse, route: str, loaded_at: datetim
 
     def replace_feeds(dataset: Dataset) -> None:
         is_wanted = F.col("is_current") & (F.col("dataset") == dataset.name)
-        table, texts = warehouse.bronze[route, dataset], new.texts.where(is_wanted)
+        table, feeds = warehouse.bronze[route, dataset], new.current.where(is_wanted)
+        texts = landed.gather(new.texts.where(is_wanted), "feed")
         rows = landed.api_records(texts) if route == API else landed.export_records(texts, dataset)
-        table.replace_groups(bronze_rows(rows, loaded_at), groups=new.current.where(is_wanted))
+        table.replace_groups(bronze_rows(rows, loaded_at), groups=feeds, gathered=True)
 
     changed = [each for each in DATASETS if is_first or new.changes[each].n_feeds_replaced]
     steps = [partial(replace_feeds, dataset) for dataset in changed]
     if route == API:
         steps += [
-            lambda: warehouse.archive.store(landed.api_records(new.texts), new.good),
+            lambda: warehouse.archive.store(new.texts, new.good),
             lambda: warehouse.header_drift.replace_groups(landed.header_drift(new.status)),
         ]
     if is_first or new.files_by_status:

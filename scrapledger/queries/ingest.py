@@ -136,7 +136,7 @@ def snapshot_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive every good API file under its pull stamp, and return what the archive holds."""
     files = bronze.Judged(read_landing(spark, data_dir, API, uploads=False))
     archive = Warehouse.for_one_run(spark, "archive").archive
-    archive.store(landed.api_records(files.texts), files.good)
+    archive.store(files.texts, files.good)
     return lineage.archive_contents(archive.read())
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from scrapledger.datasets import API_FIELDS
 from scrapledger.functions.times import pull_stamp, utc_moment
 from scrapledger.operators.joins import lookup_join
-from scrapledger.operators.landed import FILE_KEY, newest_files
+from scrapledger.operators.landed import FILE_KEY, api_records, gather, newest_files
 from scrapledger.sources import catalog, folders
 from scrapledger.sources.inputs import text_schema
 from scrapledger.sources.tables import GroupedTable
@@ -39,14 +39,14 @@ class PullArchive:
         entry = f"{_FILE}, {text_schema(_FOLDER)}, n_rows bigint"
         self.index = GroupedTable(spark, f"{path}/index", FILE_KEY, entry)
 
-    def store(self, records: DataFrame, good_files: DataFrame) -> None:
-        """Archive the ``records`` of some good files, in place of any that these had before.
+    def store(self, texts: DataFrame, good_files: DataFrame) -> None:
+        """Archive the records in the ``texts`` of some good files, in place of any earlier ones.
 
         ``good_files`` has each one's key and ``n_rows``, so a header alone is on record too.
         """
         place = {"pull_stamp": pull_stamp(F.col("pulled_at")), "copy": F.lit(uuid.uuid4().hex)}
-        writer = records.withColumns(place).hint("rebalance", *PULL).write.partitionBy(*_FOLDER)
-        writer.mode("append").parquet(self.pulls_path)
+        records = api_records(gather(texts, "dataset", "pulled_at")).withColumns(place)
+        records.write.partitionBy(*_FOLDER).mode("append").parquet(self.pulls_path)
         self.index.replace_groups(good_files.withColumns(place).select(*_ENTRY, "n_rows"))
 
     def read(self, of_files: DataFrame | None = None) -> DataFrame:

@@ -39,10 +39,12 @@ def publish_table(spark: SparkSession, name: str, statement: str, location: str)
     """Name a stored table by the statement that selects its current version.
 
     Each session caches the file listing of an external table, and would go on showing old rows.
-    The name is therefore registered as a view, with a property that marks its rows as stored.
+    The name is therefore registered as a view, with a property that marks its rows as stored. Like
+    a table, it takes on the columns of the rows that replace its own.
     """
     stored_at = f"{quoted(_STORED_AT)} = {quoted(folders.qualified(spark, location))}"
-    spark.sql(f"CREATE OR REPLACE VIEW {name} TBLPROPERTIES ({stored_at}) AS {statement}")
+    clauses = f"WITH SCHEMA EVOLUTION TBLPROPERTIES ({stored_at})"
+    spark.sql(f"CREATE OR REPLACE VIEW {name} {clauses} AS {statement}")
 
 
 def kind_of(spark: SparkSession, name: str) -> str:

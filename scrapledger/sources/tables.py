@@ -18,13 +18,16 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from scrapledger.operators.joins import lookup_join, narrow_scan
 from scrapledger.sources import folders, pointers
-from scrapledger.sources.catalog import files_sql
+from scrapledger.sources.catalog import files_sql, quoted
 from scrapledger.sources.pointers import Pointer
 
 # The partition columns, and the partition in which a version lists the groups that it replaces.
 VERSION, PARTITION = "stored_version", "stored_partition"
 REPLACED = -1
 
+_KEY_FOLDER = f"{PARTITION}={REPLACED}"
+_IS_POINTED_TO = f"array_contains((SELECT versions FROM pointer), {VERSION})"
+
 # A restarted job repeats only its last batch, so a short memory is enough.
 _REMEMBERED_BATCHES = 32
 
@@ -36,7 +39,7 @@ class Table:
     ``own_folders`` are the folders that this very object has made.
     """
 
-    _schema_file = "schema.parquet"
+    _schema_folder = ""
 
     def __init__(self, spark: SparkSession, path: str, empty_schema: str | None = None):
         self.spark = spark
@@ -77,12 +80,8 @@ class Table:
         The pointer comes first, so that it is listed before the files which it names.
         """
         path = folders.qualified(self.spark, self.path)
-        return f"""
-            WITH pointer AS ({pointers.versions_sql(f"{path}/pointers")}), stored AS (
-                SELECT * FROM {files_sql(f"{path}/rows")}
-                WHERE array_contains((SELECT versions FROM pointer), {VERSION})
-            )
-            {self._select_sql()}"""
+        pointer = pointers.versions_sql(f"{path}/pointers")
+        return f"WITH pointer AS ({pointer}) {self._select_sql(f'{path}/rows')}"
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Start anew with these rows and their schema, and return the table as read back."""
@@ -107,8 +106,6 @@ class Table:
         version = next(n for n in later if not folders.exists(spark, self.folder_of(n)))
         self.own_folders.add(self.folder_of(version))
         self._write(rows, self.folder_of(version))
-        if not rest.number:
-            self._store_schema(plain)
 
         schema = ", ".join(f"`{name}` {dtype}" for name, dtype in plain.dtypes)
         batches = rest.batches if batch is None else {**rest.batches, str(batch): version}
@@ -116,10 +113,15 @@ class Table:
         pointer = Pointer(rest.number + 1, rest.base, schema, [*rest.versions, version], recent)
         pointers.write(spark, f"{self.path}/pointers", pointer)
         self._newest = pointer
+        self._store_schema(plain)
 
     def _store_schema(self, rows: DataFrame) -> None:
-        """SQL takes the columns from the first file, so version 0 is a sound one without rows."""
-        path, content = f"{self.folder_of(0)}/{self._schema_file}", pa.BufferOutputStream()
+        """SQL takes the columns from the first file, so version 0 has sound ones without rows.
+
+        Their names count down, which puts that of the latest start first.
+        """
+        name = f"{self._schema_folder}{10**8 - 1 - self._newest.base:08d}.parquet"
+        path, content = f"{self.folder_of(0)}/{name}", pa.BufferOutputStream()
         if not folders.exists(self.spark, path):
             pq.write_table(to_arrow_schema(rows.schema).empty_table(), content)
             folders.create_file(self.spark, path, content.getvalue().to_pybytes())
@@ -130,8 +132,8 @@ class Table:
             raise FileNotFoundError(f"no table has been stored at {self.path}")
         return pointer
 
-    def _select_sql(self) -> str:
-        return f"SELECT * EXCEPT ({VERSION}) FROM stored"
+    def _select_sql(self, folder: str) -> str:
+        return f"SELECT * EXCEPT ({VERSION}) FROM {files_sql(folder)} WHERE {_IS_POINTED_TO}"
 
     def _write(self, rows: DataFrame, path: str) -> None:
         self._writer(rows).save(path)
@@ -149,9 +151,12 @@ class GroupedTable(Table):
     A version holds only the new rows and the keys of the groups that they replace, so a write costs
     what it changes. Readers leave out the earlier rows of those groups by an anti join. Spark sizes
     a version's partitions from its data. The grouping columns must not be null.
+
+    The keys are scanned by their own folders. Spark judges a scan by all its files, whatever its
+    filters, and would otherwise shuffle the rows by group for even a single key.
     """
 
-    _schema_file = f"{PARTITION}={REPLACED}/schema.parquet"
+    _schema_folder = f"{_KEY_FOLDER}/"
 
     def __init__(
         self,
@@ -178,42 +183,55 @@ class GroupedTable(Table):
         return rows.join(last, self.group_by, "left").withColumn("is_replaced", is_replaced)
 
     def replace_groups(
-        self, rows: DataFrame, batch: int | str | None = None, groups: DataFrame | None = None
+        self,
+        rows: DataFrame,
+        batch: int | str | None = None,
+        groups: DataFrame | None = None,
+        gathered: bool = False,
     ) -> None:
         """Replace some groups by ``rows``; under the name of a ``batch``, only once.
 
         By default these are the groups that occur in ``rows``. ``groups`` may name further ones,
-        which are emptied, and spares computing ``rows`` more than once.
+        which are emptied, and spares computing ``rows`` more than once. Rows that are already
+        ``gathered`` by group are written by the tasks that hold them.
         """
+        placed = self._placed(rows, gathered)
         if self.exists():
             keys = (rows if groups is None else groups).select(*self.group_by).distinct()
             keys = keys.withColumn(PARTITION, F.lit(REPLACED))
-            rows = rows.unionByName(keys, allowMissingColumns=True)
-        self.append(rows, batch)
+            placed = placed.unionByName(keys, allowMissingColumns=True)
+        self.append(placed, batch)
+
+    def _placed(self, rows: DataFrame, gathered: bool = False) -> DataFrame:
+        dealt = rows if gathered else rows.hint("rebalance", *self.group_by)
+        return dealt.withColumn(PARTITION, F.spark_partition_id())
 
     def _rows_and_keys(self, schema: str, versions: Sequence[int]) -> tuple[DataFrame, DataFrame]:
-        reader = self.spark.read.schema(f"{schema}, {VERSION} int, {PARTITION} int")
-        if versions:
-            reader = reader.option("basePath", f"{self.path}/rows")
-        stored = reader.parquet(*map(self.folder_of, versions))
-        is_key = F.col(PARTITION) == REPLACED
-        return stored.where(~is_key), stored.where(is_key)
+        def scan(paths: list[str]) -> DataFrame:
+            reader = self.spark.read.schema(f"{schema}, {VERSION} int, {PARTITION} int")
+            if paths:
+                reader = reader.option("basePath", f"{self.path}/rows")
+            return reader.parquet(*paths)
+
+        paths = list(map(self.folder_of, versions))
+        later = [f"{path}/{_KEY_FOLDER}" for path in paths[1:]]
+        keys = scan([path for path in later if folders.exists(self.spark, path)])
+        return scan(paths).where(F.col(PARTITION) != REPLACED), keys
 
     def _is_replaced_sql(self) -> str:
         same_group = [f"old.`{name}` = new.`{name}`" for name in self.group_by]
         return " AND ".join([*same_group, f"old.{VERSION} < new.{VERSION}"])
 
-    def _select_sql(self) -> str:
+    def _select_sql(self, folder: str) -> str:
+        rows = f"{files_sql(folder)} WHERE {_IS_POINTED_TO} AND {PARTITION} != {REPLACED}"
+        keys = f"{files_sql(f'{folder}/*/{_KEY_FOLDER}')} WITH (basePath = {quoted(folder)})"
         return f"""
-            SELECT * EXCEPT ({VERSION}, {PARTITION})
-            FROM (SELECT * FROM stored WHERE {PARTITION} != {REPLACED}) AS old
-            ANTI JOIN (SELECT * FROM stored WHERE {PARTITION} = {REPLACED}) AS new
+            SELECT * EXCEPT ({VERSION}, {PARTITION}) FROM (SELECT * FROM {rows}) AS old
+            ANTI JOIN (SELECT * FROM {keys} WHERE {_IS_POINTED_TO}) AS new
             ON {self._is_replaced_sql()}"""
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        given = [PARTITION] if PARTITION in rows.columns else []
-        partition = F.coalesce(*given, F.spark_partition_id())
-        placed = rows.hint("rebalance", *self.group_by).withColumn(PARTITION, partition)
+        placed = rows if PARTITION in rows.columns else self._placed(rows)
         ordered = placed.sortWithinPartitions(PARTITION, *self.group_by)
         return super()._writer(ordered).partitionBy(PARTITION)
 

@@ -34,8 +34,7 @@ class BronzeStream(StreamJob):
 
     def store(self, rows: DataFrame, batch: int) -> None:
         """Log the batch's files, then load those that are now the newest of their feed."""
-        files = spread(rows, *FILE_KEY)
-        self.file_log.append(landed.file_status(files), batch)
+        self.file_log.append(landed.file_status(spread(rows, *FILE_KEY)), batch)
         known = arrived = self.file_log.read_batch(batch)
         if self.current_files.exists():
             known = arrived.unionByName(self.current_files.read_groups(arrived))
@@ -44,8 +43,9 @@ class BronzeStream(StreamJob):
             self.current_files.replace_groups(newest, batch)
 
         replacing = self.current_files.read_batch(batch).select(*FILE_KEY)
-        records = landed.api_records(lookup_join(files, replacing, FILE_KEY, "left_semi"))
-        self.records.replace_groups(records.drop("route"), batch, groups=replacing)
+        texts = landed.gather(lookup_join(rows, replacing, FILE_KEY, "left_semi"), *_FEED)
+        records = landed.api_records(texts).drop("route")
+        self.records.replace_groups(records, batch, groups=replacing, gathered=True)
 
     def result(self) -> DataFrame:
         """The records of each feed's newest good file."""

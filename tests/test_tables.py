@@ -171,6 +171,36 @@ def test_a_published_table_follows_changes_made_through_another_handle(spark, tm
     assert_same_rows(spark.table("sums"), [(4,)])
 
 
+@pytest.mark.parametrize("grouped", [False, True])
+def test_a_published_table_follows_a_change_of_its_columns(spark, tmp_path, grouped):
+    table = GroupedTable(spark, str(tmp_path), ["geo"]) if grouped else Table(spark, str(tmp_path))
+    table.replace(frame(spark, "geo string, n int", [("a", 1)]))
+    catalog.publish_table(spark, "changing", table.as_sql(), table.path)
+    reader = spark.newSession()
+    for schema, row in (
+        ("geo string, n bigint, region string", ("b", 2**40, "north")),
+        ("n string, geo string", ("many", "c")),
+    ):
+        written = table.replace(frame(spark, schema, [row]))
+        assert reader.table("changing").dtypes == written.dtypes
+        assert_same_rows(reader.table("changing"), [row])
+
+
+@pytest.mark.parametrize("by_name", [False, True])
+def test_a_large_table_is_not_shuffled_to_skip_a_few_replaced_groups(
+    spark, tmp_path, rows, settings, capsys, by_name
+):
+    table = GroupedTable(spark, str(tmp_path), ["geo"])
+    table.replace(spark.range(60_000).selectExpr("string(id % 3) AS geo", "xxhash64(id) AS n"))
+    table.replace_groups(rows(("0", 7)))
+    # The rows are beyond this size, and the keys of the replaced groups are far below it.
+    settings("spark.sql.autoBroadcastJoinThreshold", 50_000)
+    current = spark.sql(table.as_sql()) if by_name else table.read()
+    current.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+    assert current.count() == 40_001
+
+
 def test_a_query_lists_the_pointers_before_the_rows_that_they_name(spark, tmp_path):
     with pytest.raises(Exception, match="PATH_NOT_FOUND.*pointers"):
         spark.sql(GroupedTable(spark, str(tmp_path), ["geo"]).as_sql())
@@ -209,7 +239,7 @@ def test_the_extract_is_ordered_across_files_that_each_have_a_header(spark, ware
 
 def archive_files(warehouse, *files):
     files = landed.whole_files(frame(warehouse.spark, "landed_files", files))
-    warehouse.archive.store(landed.api_records(files), landed.file_status(files))
+    warehouse.archive.store(files, landed.file_status(files))
 
 
 def listed(records):

@@ -10,6 +10,7 @@ from collections import Counter
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from scrapledger.datasets import API, API_FIELDS, DATASETS, TOTALS
@@ -17,6 +18,7 @@ from scrapledger.plans import bronze, recurring, refresh, retention, silver
 from scrapledger.queries import codelists, gold, gold_sql, ingest, silver_sql
 from scrapledger.session import shared_folder
 from scrapledger.sources import catalog, folders
+from scrapledger.sources.landing import WHOLE_FILE_BYTES_SETTING
 from scrapledger.sources.warehouse import Warehouse
 from tests import brute_force as plain
 from tests.builders import (
@@ -172,6 +174,26 @@ def test_one_new_file_is_all_that_a_load_reads_and_writes(landing, warehouse, se
     assert warehouse.bronze[API, TOTALS].read().count() == 6
 
 
+def test_one_large_feed_is_written_by_many_tasks(landing, warehouse, settings):
+    settings(WHOLE_FILE_BYTES_SETTING, 0)
+    settings("spark.sql.adaptive.coalescePartitions.enabled", False)
+    land(landing, "all", 1, api_csv(*[(f"A{n}", 2020, "1" * 1000) for n in range(8000)]))
+    bronze.ingest_pulls(landing, warehouse, day(10))
+    for rows in (warehouse.bronze[API, TOTALS].read(), warehouse.archive.read()):
+        assert tuple(rows.selectExpr("count(*)", "count(DISTINCT geo)").first()) == (8000, 8000)
+    for folder in (warehouse.bronze[API, TOTALS].path, warehouse.archive.pulls_path):
+        assert max(pq.read_metadata(path).num_rows for path in parquet_files(folder)) < 4000
+
+
+def test_the_small_files_of_a_pull_are_archived_as_one(landing, warehouse, settings):
+    settings("spark.sql.adaptive.coalescePartitions.enabled", False)
+    for n in range(12):
+        land(landing, f"feed{n}", 1 + n % 2, api_csv(("AA", 2020, n)))
+    bronze.ingest_pulls(landing, warehouse, day(10))
+    archived = parquet_files(warehouse.archive.pulls_path)
+    assert [pq.read_metadata(path).num_rows for path in archived] == [6, 6]
+
+
 def test_a_stopped_run_is_logged_and_the_next_clears_its_leftovers(spark, landing, warehouse):
     def intermediates():
         shared_folder(spark)
