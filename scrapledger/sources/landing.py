@@ -17,7 +17,7 @@ from collections.abc import Callable
 from functools import partial, reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scrapledger.datasets import API, DATASETS, EXPORT
@@ -29,6 +29,7 @@ from scrapledger.operators.joins import lookup_join, narrow_scan
 from scrapledger.session import materialize, observe
 from scrapledger.sources import folders
 from scrapledger.sources.inputs import Inputs
+from scrapledger.sources.lines import join_lines
 
 # A plain file beyond the first size is read by many tasks, in blocks of about the second. Neither
 # changes anything in how it is judged.
@@ -167,12 +168,9 @@ def _large_plain_files(files: DataFrame) -> DataFrame:
 
 
 def _blocks_of_lines(folder: str, limit: int, files: DataFrame) -> DataFrame:
-    """The exact text of some files beyond a size, read in splits.
-
-    A block holds the lines that start within one stretch of bytes, each after its line break.
-    """
+    """The exact text of some files beyond a size, read in splits and without a shuffle."""
     spark = files.sparkSession
-    block_bytes = max(2, int(spark.conf.get(BLOCK_BYTES_SETTING, str(DEFAULT_BLOCK_BYTES))))
+    block_bytes = int(spark.conf.get(BLOCK_BYTES_SETTING, str(DEFAULT_BLOCK_BYTES)))
     too_long = max(landed.max_record_bytes(spark), DEFAULT_WHOLE_FILE_BYTES) + len("\r\n") + 1
     scan = spark.read.option(_SKIP_LINES_FROM, too_long).text(
         folder, lineSep="\n", pathGlobFilter="*.csv", recursiveFileLookup=True
@@ -180,21 +178,10 @@ def _blocks_of_lines(folder: str, limit: int, files: DataFrame) -> DataFrame:
     large = scan.where(F.col("_metadata.file_size") > limit).select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("split_start"),
-        (F.octet_length("value") + 1).alias("n_read"),
-        F.make_valid_utf8("value").alias("line"),
+        F.col("value").alias("line"),
     )
-    lines = narrow_scan(large, files, "file").withColumn("order", F.monotonically_increasing_id())
-    in_split = Window.partitionBy("file", "split_start").orderBy("order")
-    lines = lookup_join(lines, files.select("file"), ["file"], "left_semi")
-    lines = lines.withColumn("offset", F.sum("n_read").over(in_split) - F.col("n_read"))
-
-    start, offset = F.col("split_start"), F.col("offset")
-    # A split is longer in bytes than it has blocks, so these numbers keep the file's order.
-    block_no = start + F.floor(offset / block_bytes)
-    text = F.concat(F.when(start + offset > 0, "\n").otherwise(""), "line").alias("text")
-    body = F.array_join(F.sort_array(F.collect_list(F.struct("offset", text)))["text"], "")
-    blocks = lines.groupBy("file", block_no.alias("block_no"))
-    blocks = materialize(blocks.agg(body.alias("body"), F.sum("n_read").alias("n_read")))
+    blocks = join_lines(narrow_scan(large, files, "file"), block_bytes)
+    blocks = materialize(lookup_join(blocks, files.select("file"), ["file"], "left_semi"))
     whole = blocks.drop("n_read").withColumn("n_skipped", F.lit(0))
     return whole.unionByName(_last_blocks(files, blocks))
 

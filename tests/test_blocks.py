@@ -13,6 +13,7 @@ from scrapledger.datasets import API, EXPORT, TOTALS
 from scrapledger.operators import landed
 from scrapledger.sources import landing
 from scrapledger.sources.landing import BLOCK_BYTES_SETTING, WHOLE_FILE_BYTES_SETTING, read_landing
+from scrapledger.sources.lines import join_lines
 from tests.builders import landed_file, uploaded, write_tables
 from tests.compare import assert_same_rows, rows_of
 
@@ -120,6 +121,31 @@ def test_a_plain_file_keeps_its_exact_start_and_ending(spark, tmp_path, settings
     assert outcome(read_landing(spark, str(tmp_path), API)) == whole
 
 
+@pytest.mark.parametrize("lines_per_batch", [1, 7, 10_000])
+def test_lines_become_blocks_where_they_are_read(
+    spark, tmp_path, settings, capsys, lines_per_batch
+):
+    random = Random(2)
+    texts = ["".join(random.choices("ab\r\n\né", k=n)) + "z" for n in (0, 9, 30, 700, 1500)]
+    for n, text in enumerate(texts):
+        (tmp_path / f"{n}.txt").write_bytes(text.encode())
+    settings("spark.sql.execution.arrow.maxRecordsPerBatch", lines_per_batch)
+    settings("spark.sql.files.maxPartitionBytes", 400)
+    settings("spark.sql.files.openCostInBytes", 0)
+    lines = spark.read.text(str(tmp_path), lineSep="\n").selectExpr(
+        "_metadata.file_name AS file", "_metadata.file_block_start AS split_start", "value AS line"
+    )
+    blocks = join_lines(lines, block_bytes=50)
+    blocks.explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+    found = sorted(blocks.collect())
+    assert len({(block.file, block.block_no) for block in found}) == len(found)
+    assert 50 <= max(block.n_read for block in found) < 100
+    for n, text in enumerate(texts):
+        assert "".join(block.body for block in found if block.file == f"{n}.txt") == text
+
+
 def test_wide_exports_are_cut_by_bytes_and_load_alike(spark, tmp_path, settings):
     def loaded():
         texts, status = read_landing(spark, str(tmp_path), EXPORT).texts_and_status()
