@@ -7,12 +7,16 @@ the others. The lists are merged by a join, counted against that bound, and the
 
 A list holds the words of one length that have a gram at one place. Grams are kept to half a word,
 so no edit affects them all: the bound is at least 1, and every word goes through the index.
+
+Words that share their first or last half are in one list however long its gram grows. Such a
+crowded list is divided by where the edit could lie, again and again, so the work stays linear.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
+from functools import reduce
 from itertools import accumulate, pairwise
 
 import pyarrow as pa
@@ -22,13 +26,13 @@ from xxhash import xxh3_64_intdigest
 
 from scrapledger.llm.arrays import as_list
 from scrapledger.llm.frames import map_batches, task_count
-from scrapledger.operators.joins import balanced_join
+from scrapledger.operators.joins import lookup_join
 from scrapledger.session import stored
 
 # Stands before and after each word.
 _EDGE = " "
 _ENTRIES = (
-    "id bigint, letters int, letter_pairs int, "
+    "id bigint, word string, letters int, letter_pairs int, "
     "is_longer boolean, n_needed int, merged array<bigint>, listed array<bigint>"
 )
 _PARITY_BITS = 31
@@ -39,13 +43,15 @@ class GramIndex:
     """How words are cut into grams. No setting changes the pairs that are found, only the work.
 
     A gram is frequent if it occurs over ``max_frequency`` times. The threshold rises as far as it
-    must to keep the dictionary, which is broadcast, within ``max_entries``.
+    must to keep the dictionary, which is broadcast, within ``max_entries``. A frequent gram's list
+    is divided if it has over ``max_list`` members, or if that many words look into it.
     """
 
     min_gram: int = 2
     max_gram: int = 8
     max_frequency: int = 100
     max_entries: int = 500_000
+    max_list: int = 2048
 
     def __post_init__(self):
         if not 1 <= self.min_gram <= self.max_gram:
@@ -61,7 +67,7 @@ def near_pairs(words: DataFrame, index: GramIndex = GramIndex()) -> DataFrame:
     frequent = words.sparkSession.sparkContext.broadcast(frequent_grams(words, index))
     spread = words.select("id", "word").repartition(task_count(words), "id")
     entries = map_batches(spread, lambda batch: _entries(batch, frequent.value, index), _ENTRIES)
-    candidates = _merge_lists(stored(entries, "grams"))
+    candidates = _merge_lists(_bounded_lists(stored(entries, "grams"), index.max_list))
     for side in ("one", "other"):
         named = words.select(F.col("id").alias(f"{side}_id"), F.struct("*").alias(side))
         candidates = candidates.join(named.hint("merge"), f"{side}_id")
@@ -133,10 +139,11 @@ def _entries(
             grams = [(padded[start:end], start) for start, end in spans]
             n_affected = most_affected(spans)
             short = _with_short_lists(grams, frequent, n_affected + 1)
-            merged = [_list_key(length, gram, at - shift) for gram, at in short for shift in shifts]
-            is_longer = length < len(word)
-            listed = [] if is_longer else [_list_key(length, gram, at) for gram, at in grams]
-            rows.append((number, *parities, is_longer, len(short) - n_affected, merged, listed))
+            sought = [(gram, at - shift) for gram, at in short for shift in shifts]
+            is_longer, n_needed = length < len(word), len(short) - n_affected
+            merged = _list_keys(length, sought, frequent)
+            listed = [] if is_longer else _list_keys(length, grams, frequent)
+            rows.append((number, word, *parities, is_longer, n_needed, merged, listed))
     if rows:
         yield list(map(list, zip(*rows)))
 
@@ -148,9 +155,13 @@ def _with_short_lists(grams: list[tuple], frequent: Mapping[str, int], at_least:
     return ordered[: max(at_least, frequencies.count(0))]
 
 
-def _list_key(length: int, gram: str, place: int) -> int:
-    """Lists whose keys collide are merged as one, which can only add candidates."""
-    return xxh3_64_intdigest(f"{length} {place} {gram}".encode()) >> 1
+def _list_keys(length: int, grams: list[tuple], frequent: Mapping[str, int]) -> list[int]:
+    """A key for each gram at its place, which is negative if the gram is frequent.
+
+    Lists whose keys collide are merged as one, which can only add candidates.
+    """
+    keys = (xxh3_64_intdigest(f"{length} {place} {gram}".encode()) >> 1 for gram, place in grams)
+    return [~key if gram in frequent else key for key, (gram, _) in zip(keys, grams)]
 
 
 def _parity(values: Iterable[int]) -> int:
@@ -160,22 +171,66 @@ def _parity(values: Iterable[int]) -> int:
     return bits
 
 
-def _merge_lists(entries: DataFrame) -> DataFrame:
+def _bounded_lists(entries: DataFrame, max_list: int) -> DataFrame:
+    """A row for each ``list`` of which a word ``is_member``, and for each that it looks into.
+
+    The dictionary's threshold bounds the lists of rare grams, so only the others are counted. One
+    that cannot be divided further holds words that differ at one place, an alphabet at most.
+    """
+    members, seekers = (
+        entries.withColumns({"list": F.explode(name), "is_member": F.lit(name == "listed")})
+        for name in ("listed", "merged")
+    )
+    length = F.length("word") - F.col("is_longer").cast("int")
+    rows = members.union(seekers).drop("listed", "merged")
+    rows = rows.withColumns({"length": length, "first": F.lit(0), "end": length})
+    done, pending = [rows.where("list >= 0")], rows.where("list < 0")
+    sides = F.count_if("is_member"), F.count_if(~F.col("is_member"))
+    is_crowded = (F.greatest(*sides) > max_list) & (F.max(F.col("end") - F.col("first")) > 1)
+    verdicts = is_crowded.alias("is_crowded"), (F.least(*sides) > 0).alias("has_pairs")
+    while True:
+        crowded = pending.groupBy("list").agg(*verdicts).where("is_crowded").drop("is_crowded")
+        crowded = stored(crowded, "crowded-lists")
+        if crowded.isEmpty():
+            return reduce(DataFrame.unionByName, done, pending)
+        marked = lookup_join(pending, crowded, ["list"])
+        done.append(marked.where(F.col("has_pairs").isNull()).drop("has_pairs"))
+        pending = stored(_halves(marked.where("has_pairs").drop("has_pairs")), "halved-lists")
+
+
+def _halves(rows: DataFrame) -> DataFrame:
+    """Two lists for each, whose words agree on all before or all after the middle of its range.
+
+    The edit lies between ``first`` and ``end``, so two near words meet in at least one of them.
+    """
+    middle = F.shiftright(F.col("first") + F.col("end"), 1)
+    sides = [
+        (F.col("first"), middle, F.right("word", F.col("length") - middle)),
+        (middle, F.col("end"), F.left("word", middle)),
+    ]
+    halves = [
+        F.struct(F.xxhash64("list", end, same).alias("list"), low.alias("first"), end.alias("end"))
+        for low, end, same in sides
+    ]
+    return rows.select(*rows.drop("list", "first", "end").columns, F.inline(F.array(halves)))
+
+
+def _merge_lists(rows: DataFrame) -> DataFrame:
     """``(one_id, other_id)`` for the words that are in enough of another word's lists.
 
     One edit changes the parity of at most two letters and four pairs of letters. Members of a list
     that differ by more are passed over within the join, so a list never gives all its pairs.
     """
-    members = entries.select(F.explode("listed"), "id", "letters", "letter_pairs")
+    members = rows.where("is_member").select("list", "id", "letters", "letter_pairs")
     members = members.toDF("list", "other_id", "other_letters", "other_letter_pairs")
-    seekers = entries.withColumn("list", F.explode("merged")).drop("merged", "listed")
+    seekers = rows.where("not is_member")
     n_letters, n_pairs = (
         F.bit_count(F.col(name).bitwiseXOR(F.col(f"other_{name}")))
         for name in ("letters", "letter_pairs")
     )
     is_first = F.col("is_longer") | (F.col("id") < F.col("other_id"))
     return (
-        balanced_join(members, seekers.hint("merge"), ["list"], "inner")
+        members.join(seekers.hint("merge"), "list")
         .where((n_letters <= 2) & (n_pairs <= 4) & is_first)
         .groupBy(F.col("id").alias("one_id"), "other_id")
         .agg((F.count("*") >= F.min("n_needed")).alias("is_candidate"))

@@ -4,9 +4,11 @@ from collections import Counter
 from itertools import combinations, product
 from os.path import commonprefix
 from random import Random
+from unittest.mock import Mock
 
 import pytest
 
+from scrapledger.llm import variable_grams
 from scrapledger.llm.spelling import group_variants, word_occurrences
 from scrapledger.llm.variable_grams import GramIndex, decompose, frequent_grams, most_affected
 from scrapledger.operators.joins import SALT_ROWS_SETTING
@@ -43,8 +45,13 @@ def occurrences(spark, counts):
 
 @pytest.mark.parametrize(
     "index",
-    [GramIndex(), GramIndex(1, 4, max_frequency=0), GramIndex(3, 9, 5, max_entries=40)],
-    ids=["default", "all frequent", "small dictionary"],
+    [
+        GramIndex(),
+        GramIndex(1, 4, max_frequency=0),
+        GramIndex(3, 9, 5, max_entries=40),
+        GramIndex(max_frequency=0, max_list=1),
+    ],
+    ids=["default", "all frequent", "small dictionary", "all crowded"],
 )
 def test_no_pair_is_lost_among_crowded_words_of_any_length(spark, settings, index):
     settings(SALT_ROWS_SETTING, 1)
@@ -60,6 +67,16 @@ def test_no_pair_is_lost_among_crowded_words_of_any_length(spark, settings, inde
     assert_same_rows(result, variants_by_hand(counts, min_length=1, min_count=1))
 
 
+def test_words_that_share_a_half_never_meet_in_one_list(spark, monkeypatch):
+    monkeypatch.setattr(variable_grams, "_merge_lists", Mock(wraps=variable_grams._merge_lists))
+    endings = ["".join(letters) for n in (3, 4) for letters in product("abcdef", repeat=n)]
+    counts = {f"inter{ending}": 3 + n % 5 for n, ending in enumerate(endings)}
+    result = group_variants(occurrences(spark, counts), index=GramIndex(2, 8, 20, max_list=50))
+    assert_same_rows(result, variants_by_hand(counts))
+    (rows,) = variable_grams._merge_lists.call_args.args
+    assert rows.groupBy("list", "is_member").count().where("count > 50").isEmpty()
+
+
 def test_chains_ties_and_very_long_words(spark):
     chain = {"b" * step + "a" * (9 - step): 3 * 2**step for step in range(9)}
     tie = {"house": 3, "mouse": 6, "louse": 6, "horse": 5, "hose": 50, "houses": 2}
