@@ -35,16 +35,18 @@ def stage_report(loads: Mapping[Dataset, Loads], stop_at_repeats: bool = False)
     """The counts of the stages 'keys', 'real' and 'control'.
 
     The keys are shuffled once and stored, and each stage is a scan of that table. Repeated keys are
-    reported before any cell is compared. With ``stop_at_repeats`` the report then ends there.
+    reported before any cell is compared. With ``stop_at_repeats`` the report then ends there. Only
+    the report stays in the shared folder.
     """
     stated = all_statements(loads)
-    keys = stored(reconcile.sum_up_keys(stated, ["dataset"]), "keys")
-    report = materialize(reconcile.keys_stage(keys))
-    repeats = report.where("measure like '%repeats' and n > 0").collect()
-    gates.report([f"{row.dataset}: {row.n} {row.measure}" for row in sorted(repeats)], strict=False)
-    if repeats and stop_at_repeats:
-        return report
-    return materialize(report.union(reconcile.comparison_stages(stated, keys))).coalesce(1)
+    with scratch_space(stated.sparkSession) as outside:
+        keys = stored(reconcile.sum_up_keys(stated, ["dataset"]), "keys")
+        report = materialize(reconcile.keys_stage(keys))
+        repeats = sorted(report.where("measure like '%repeats' and n > 0").collect())
+        gates.report([f"{row.dataset}: {row.n} {row.measure}" for row in repeats], strict=False)
+        if not (repeats and stop_at_repeats):
+            report = report.union(reconcile.comparison_stages(stated, keys))
+        return outside(materialize, report).coalesce(1)
 
 
 def reconcile_loads(loads: Mapping[Dataset, Loads], strict: bool = False) -> DataFrame:

@@ -79,12 +79,15 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
 
 
 @contextmanager
-def scratch_space(spark: SparkSession) -> Iterator[None]:
-    """When the block ends, remove what :func:`materialize` and :func:`stored` wrote within it."""
-    made = []
+def scratch_space(spark: SparkSession) -> Iterator[Callable[..., Any]]:
+    """When the block ends, remove what :func:`materialize` and :func:`stored` wrote within it.
+
+    The block gets a function that makes a call as if outside it, for a result that has to stay.
+    """
+    made, outside = [], copy_context()
     outer = _SCRATCH.set(made)
     try:
-        yield
+        yield outside.run
     finally:
         _SCRATCH.reset(outer)
         for folder in made:
