@@ -12,7 +12,7 @@ from scrapledger.operators import reconcile
 from scrapledger.operators.frames import stack
 from scrapledger.operators.reconcile import STAGES
 from scrapledger.plans import gates
-from scrapledger.session import materialize, stored
+from scrapledger.session import materialize, scratch_space, stored
 from scrapledger.sources.warehouse import Warehouse
 
 
