@@ -177,12 +177,14 @@ def test_one_new_file_is_all_that_a_load_reads_and_writes(landing, warehouse, se
 def test_one_large_feed_is_written_by_many_tasks(landing, warehouse, settings):
     settings(WHOLE_FILE_BYTES_SETTING, 0)
     settings("spark.sql.adaptive.coalescePartitions.enabled", False)
-    land(landing, "all", 1, api_csv(*[(f"A{n}", 2020, "1" * 1000) for n in range(8000)]))
+    # Blocks are hashed to tasks, which comes out even only if each task gets several.
+    size = 32_000
+    land(landing, "all", 1, api_csv(*[(f"A{n}", 2020, "1" * 1000) for n in range(size)]))
     bronze.ingest_pulls(landing, warehouse, day(10))
     for rows in (warehouse.bronze[API, TOTALS].read(), warehouse.archive.read()):
-        assert tuple(rows.selectExpr("count(*)", "count(DISTINCT geo)").first()) == (8000, 8000)
+        assert tuple(rows.selectExpr("count(*)", "count(DISTINCT geo)").first()) == (size, size)
     for folder in (warehouse.bronze[API, TOTALS].path, warehouse.archive.pulls_path):
-        assert max(pq.read_metadata(path).num_rows for path in parquet_files(folder)) < 4000
+        assert max(pq.read_metadata(path).num_rows for path in parquet_files(folder)) < size / 2
 
 
 def test_the_small_files_of_a_pull_are_archived_as_one(landing, warehouse, settings):
