@@ -9,6 +9,10 @@ The rounds go on until the lists have settled. Recall is then audited against br
 share of all vectors, and where few of those have a link, also on partners planted at the
 threshold. If it is too low, more trees and longer lists are brought in and the descent goes on.
 
+Among unrelated vectors the lists keep trading one far neighbour for another, and for more rounds
+the larger the table is. So once a few rounds have brought hardly any link, the further trees are
+brought in whatever the audit says, and the descent goes on along near edges until those settle.
+
 A group of near copies so large that it overfills a leaf would need lists as long as itself. Its
 links are counted beforehand by :mod:`dense_groups`, and it stays out of the graph.
 """
@@ -62,6 +66,7 @@ class Descent:
     The lists start from ``seed_trees`` trees, and have settled when a round brings no new link and
     changes at most ``settled_share`` of their entries. A descent that fails its audit is given
     ``n_trees`` new trees, more in a space of over 16 leaves, and twice as many each further time.
+    It gets them too if it stalls: ``patience`` rounds each add at most that share to the links.
 
     To audit recall, a hash chooses ``probe_share`` of the vectors, or about ``n_probes`` if that is
     more, and these are compared with all others. If fewer than ``min_linked_probes`` of them have a
@@ -88,6 +93,7 @@ class Descent:
     seed: int = 0
     probe_share: float = 0.01
     min_linked_probes: int = 300
+    patience: int = 3
 
     def __post_init__(self):
         if not 0 < self.threshold <= 1:
@@ -95,6 +101,11 @@ class Descent:
         if not 0 < self.probe_share <= 1 or self.min_linked_probes < 1:
             raise ValueError("probe_share must be in (0, 1], and min_linked_probes at least 1")
 
+    @property
+    def near(self) -> float:
+        """The least cosine between two vectors that link with the same third one."""
+        return 2 * self.threshold**2 - 1
+
     def trees_at(self, depth: int) -> int:
         """How many trees of this depth miss a pair at the threshold as rarely as shallow ones."""
         same_side = 1 - math.acos(self.threshold) / math.pi
@@ -163,22 +174,42 @@ def neighbour_graph(
         points = points.unionByName(partners.drop("origin"))
 
     centred, graph = lookup_join(points, stored(mean_directions(points), "means"), ["space"]), None
+    floor = _NO_FLOOR
     for attempt in range(descent.max_attempts):
-        graph, has_settled = _merge(graph, _leaf_edges(centred, descent, attempt), descent)
-        while not has_settled:
-            graph, has_settled = _merge(graph, _introductions(points, graph, descent), descent)
+        seeds = _leaf_edges(centred, descent, attempt, floor)
+        graph, has_settled = _descend(points, graph, seeds, descent, floor)
         links = graph.where(_is_link(descent)).join(weights, "neighbour")
         links = links.select("node", "neighbour", "n")
-        if (recall := _recall(links, probes, planted)) >= descent.target_recall:
+        recall, needs_trees = _recall(links, probes, planted), not (has_settled or attempt)
+        if recall >= descent.target_recall and not needs_trees:
             break
+        floor = descent.near if needs_trees else _NO_FLOOR
         descent = replace(descent, n_neighbours=descent.n_neighbours * (2 if attempt else 1))
-    else:
+    if recall < descent.target_recall:
         if recall < descent.min_recall:
             raise RuntimeError(f"the graph holds only {recall:.1%} of the probes' links")
         log.warning("the graph holds only %.1f%% of the probes' links", 100 * recall)
     return links if planted is None else links.join(planted, "node", "left_anti"), recall
 
 
+def _descend(
+    points: DataFrame, graph: DataFrame | None, seeds: DataFrame, descent: Descent, floor: float
+) -> tuple[DataFrame, bool]:
+    """The lists after following new edges from ``floor`` up, and whether they never stalled."""
+    graph, n = _merge(graph, seeds, descent)
+    n_idle, has_stalled = 0, False
+    while n["new_links"] or n["new"] > descent.settled_share * n["all"]:
+        if n_idle >= descent.patience:
+            floor, has_stalled = descent.near, True
+        if floor > _NO_FLOOR and not n["new_links"]:
+            if n["new_near"] <= descent.settled_share * n["all"]:
+                break
+        followed = graph.withColumn("is_new", F.col("is_new") & (F.col("cosine") >= floor))
+        graph, n = _merge(graph, _introductions(points, followed, descent), descent)
+        n_idle += n["new_links"] <= descent.settled_share * n["links"]
+    return graph, not has_stalled
+
+
 def _recall(links: DataFrame, probes: DataFrame, planted: DataFrame | None) -> float:
     listed = links.groupBy("node").agg(F.sum("n").alias("n_listed"))
     share = (F.col("n_counted") + F.coalesce("n_listed", F.lit(0))) / F.col("n_exact")
@@ -271,11 +302,13 @@ def _split_again(leaves: DataFrame, leaf_size: int) -> DataFrame:
     return _in_blocks(stored(split.select("node", *_LEAF), "leaves"), 4 * leaf_size)
 
 
-def _leaf_edges(points: DataFrame, descent: Descent, attempt: int) -> DataFrame:
-    """First neighbours, from the vectors that random hyperplanes leave on the same sides."""
+def _leaf_edges(
+    points: DataFrame, descent: Descent, attempt: int, floor: float = _NO_FLOOR
+) -> DataFrame:
+    """Neighbours from ``floor`` up, among vectors that random planes leave on the same sides."""
     blocks = _split_again(_grow_trees(points, descent, attempt), descent.leaf_size)
     alone = {"low": F.col("block"), "high": F.col("block"), "side": F.col("node")}
-    floors = points.withColumn("floor", F.lit(_NO_FLOOR))
+    floors = points.withColumn("floor", F.lit(floor))
     return _compare(blocks.withColumns(alone), floors, descent)
 
 
@@ -315,8 +348,10 @@ def _compare(tiles: DataFrame, points: DataFrame, descent: Descent) -> DataFrame
     return map_groups(members, _TILE, partial(_best_edges, descent), _EDGES)
 
 
-def _merge(graph: DataFrame | None, offered: DataFrame, descent: Descent) -> tuple[DataFrame, bool]:
-    """The lists after an offer of edges, and whether they have settled.
+def _merge(
+    graph: DataFrame | None, offered: DataFrame, descent: Descent
+) -> tuple[DataFrame, dict[str, int]]:
+    """The lists after an offer of edges, and the number of their edges of each kind.
 
     ``is_new`` marks the edges that they did not have. Each edge also carries its list's ``cell``,
     and the ``floor`` that a further edge has to reach.
@@ -335,9 +370,14 @@ def _merge(graph: DataFrame | None, offered: DataFrame, descent: Descent) -> tup
         "cell": F.least("node", F.min(F.when(is_link, F.col("neighbour"))).over(whole_list)),
         "floor": F.when(is_full, F.min("cosine").over(whole_list)).otherwise(_NO_FLOOR),
     }
-    counts = {"all": F.count("*"), "new": F.count_if(is_new), "links": F.count_if(is_new & is_link)}
-    graph, n = observe(kept.withColumns(summary), partial(stored, purpose="graph"), counts)
-    return graph, not n["links"] and n["new"] <= descent.settled_share * n["all"]
+    counts = {
+        "all": F.count("*"),
+        "links": F.count_if(is_link),
+        "new": F.count_if(is_new),
+        "new_near": F.count_if(is_new & (F.col("cosine") >= descent.near)),
+        "new_links": F.count_if(is_new & is_link),
+    }
+    return observe(kept.withColumns(summary), partial(stored, purpose="graph"), counts)
 
 
 def _leaves(descent: Descent, attempt: int, points: pa.RecordBatch) -> Iterator[list]:

@@ -73,6 +73,15 @@ def test_the_descent_finds_links_that_its_trees_lack(spark, monkeypatch):
     assert sum(row.n_links for row in result.collect()) >= 0.99 * n_exact
 
 
+def test_unrelated_vectors_take_few_rounds_and_lose_no_link(spark, monkeypatch):
+    rows = [(n, vector, 1) for n, vector, _ in planted(6000, [2] * 100, noise=0.1)]
+    introduce = Mock(wraps=nn_descent._introductions)
+    monkeypatch.setattr(nn_descent, "_introductions", introduce)
+    result = embedding_duplicates(spark.createDataFrame(table_of(rows)).coalesce(2))
+    assert_same_rows(result.drop(*HOW), brute_force(rows))
+    assert introduce.call_count <= 6
+
+
 def test_a_common_direction_and_rare_links_stay_far_below_all_pairs(spark, monkeypatch):
     n, descent = 40_000, Descent()
     points = points_of(np.random.default_rng(6).normal(1.5, size=(n, 64)), n).drop("mean")
