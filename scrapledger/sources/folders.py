@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+_SMALL_FILE_SETTINGS = {"spark.sql.files.openCostInBytes": "64k"}
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -52,6 +56,22 @@ def remove(spark: SparkSession, own_folder: str) -> None:
     filesystem.delete(location, True)
 
 
+def packed_scan(spark: SparkSession, read: Callable[[SparkSession], DataFrame]) -> DataFrame:
+    """The scan that ``read`` makes, with tasks that follow the files' bytes, not their number.
+
+    Spark counts each file as 4 MB, which gives a task for every 32 small files, and each task
+    reports to the driver. A scan keeps the settings of the session that made it, so a copy of the
+    session makes this one, and no other query is affected. A cost that the caller has set holds.
+    """
+    copy, settings = spark.newSession(), {**_SMALL_FILE_SETTINGS, **spark.conf.getAll}
+    for name, value in settings.items() - copy.conf.getAll.items():
+        copy.conf.set(name, value)
+    scan = read(copy)
+    # A union belongs to the session of its first part.
+    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in scan.schema]
+    return spark.range(1).select(*columns).limit(0).union(scan)
+
+
 def listed_files(scan: DataFrame) -> DataFrame:
     """The ``uri`` of every file that a scan has listed, including those of zero bytes.
 

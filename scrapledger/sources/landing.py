@@ -172,14 +172,18 @@ def _blocks_of_lines(folder: str, limit: int, files: DataFrame) -> DataFrame:
     spark = files.sparkSession
     block_bytes = int(spark.conf.get(BLOCK_BYTES_SETTING, str(DEFAULT_BLOCK_BYTES)))
     too_long = max(landed.max_record_bytes(spark), DEFAULT_WHOLE_FILE_BYTES) + len("\r\n") + 1
-    scan = spark.read.option(_SKIP_LINES_FROM, too_long).text(
-        folder, lineSep="\n", pathGlobFilter="*.csv", recursiveFileLookup=True
-    )
-    large = scan.where(F.col("_metadata.file_size") > limit).select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.col("value").alias("line"),
-    )
+
+    def read(session: SparkSession) -> DataFrame:
+        scan = session.read.option(_SKIP_LINES_FROM, too_long).text(
+            folder, lineSep="\n", pathGlobFilter="*.csv", recursiveFileLookup=True
+        )
+        return scan.where(F.col("_metadata.file_size") > limit).select(
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_block_start").alias("split_start"),
+            F.col("value").alias("line"),
+        )
+
+    large = folders.packed_scan(spark, read)
     blocks = join_lines(narrow_scan(large, files, "file"), block_bytes)
     blocks = materialize(lookup_join(blocks, files.select("file"), ["file"], "left_semi"))
     whole = blocks.drop("n_read").withColumn("n_skipped", F.lit(0))
@@ -238,23 +242,26 @@ def _path_part(pattern: str, group: int) -> Column:
 
 def _text_files(spark: SparkSession, folder: str, name_pattern: str) -> DataFrame:
     """(uri, modified_at, n_bytes, body) for every matching file, with the body read as UTF-8."""
-    scan = spark.read.format("binaryFile").load(
-        folder, pathGlobFilter=name_pattern, recursiveFileLookup=True
-    )
-    uri = F.col("_metadata.file_path").alias("uri")
     text = F.make_valid_utf8(F.col("content").cast("string"))
     unmarked = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
-    filled = scan.select(
-        uri,
-        F.col("modificationTime").alias("modified_at"),
-        F.col("length").alias("n_bytes"),
-        unmarked.alias("body"),
-    )
+
+    def read(session: SparkSession) -> DataFrame:
+        scan = session.read.format("binaryFile").load(
+            folder, pathGlobFilter=name_pattern, recursiveFileLookup=True
+        )
+        return scan.select(
+            F.col("_metadata.file_path").alias("uri"),
+            F.col("modificationTime").alias("modified_at"),
+            F.col("length").alias("n_bytes"),
+            unmarked.alias("body"),
+        )
+
+    filled = folders.packed_scan(spark, read)
 
     # The scan skips files of zero bytes, which must be reported. Only its listing has them, and
     # that spells a URI without a host differently.
-    listed = folders.listed_files(scan).select(F.regexp_replace("uri", ":///", ":/").alias("uri"))
-    empty = listed.join(scan.select(uri), "uri", "left_anti").withColumns(
+    listed = folders.listed_files(filled).select(F.regexp_replace("uri", ":///", ":/").alias("uri"))
+    empty = listed.join(filled.select("uri"), "uri", "left_anti").withColumns(
         {"modified_at": F.timestamp_seconds(F.lit(0)), "n_bytes": F.lit(0), "body": F.lit("")}
     )
     return filled.unionByName(empty)

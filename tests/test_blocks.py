@@ -174,3 +174,15 @@ def test_a_line_too_long_to_hold_is_skipped_and_fails_only_its_file(
     assert [name for _, name, _ in whole[0]] == ["malformed", "malformed", "good"]
     monkeypatch.setattr(landing, "DEFAULT_WHOLE_FILE_BYTES", 0)
     assert outcome(read_landing(spark, str(tmp_path), API)) == whole
+
+
+@pytest.mark.parametrize("limit", [0, 10**6], ids=["in splits", "whole"])
+def test_many_small_files_are_read_by_few_tasks(spark, tmp_path, settings, limit):
+    cores = spark.sparkContext.defaultParallelism
+    write_plain(tmp_path / API, [b"geo,unit\nAA,T\n"] * 160 * cores)
+    settings(WHOLE_FILE_BYTES_SETTING, limit)
+    found = read_landing(spark, str(tmp_path), API)
+    assert found.keys().count() == 160 * cores
+    for rows in (found.whole, *(read(files) for files, read in found.in_blocks)):
+        assert rows.sparkSession is spark
+        assert rows.rdd.getNumPartitions() < 5 * cores
