@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import AbstractContextManager, nullcontext
 from functools import reduce
 from itertools import accumulate
 
@@ -10,7 +12,11 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from scrapledger.datasets import DATASETS, Dataset
-from scrapledger.session import materialize
+from scrapledger.session import changed_settings, materialize
+
+# About how many rows one task may hold in an aggregate or a sort.
+ROWS_PER_TASK_SETTING = "spark.scrapledger.rowsPerTask"
+DEFAULT_ROWS_PER_TASK = 1_000_000
 
 # monotonically_increasing_id() holds the partition above this many bits of row number.
 _ROW_BITS = 33
@@ -45,6 +51,32 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
     return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores, *key)
 
 
+def rows_per_task(rows: DataFrame) -> int:
+    """The session's limit on the rows that one task holds."""
+    return int(rows.sparkSession.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
+
+
+def sized_tasks(*tables: DataFrame, weight: int = 1) -> AbstractContextManager[None]:
+    """Give the scans and shuffles that run within a block enough tasks for these tables' rows.
+
+    Spark sizes tasks by compressed bytes. An observation takes a few bytes in Parquet and hundreds
+    in memory, so one split can overflow a task. Each row counts ``weight`` times. A scan cannot be
+    cut finer than its row groups. The block changes settings of the whole session.
+    """
+    spark, n_rows = tables[0].sparkSession, sum(rows.count() for rows in tables)
+    n_tasks = math.ceil(weight * n_rows / rows_per_task(tables[0]))
+    if n_tasks <= spark.sparkContext.defaultParallelism:
+        return nullcontext()
+    counts = ("spark.sql.files.minPartitionNum", "spark.sql.shuffle.partitions")
+    settings = {
+        **{name: max(n_tasks, int(spark.conf.get(name, "1"))) for name in counts},
+        # The smallest split, and the size up to which shuffled partitions are merged again.
+        "spark.sql.files.openCostInBytes": "512k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+    }
+    return changed_settings(spark, settings)
+
+
 def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column that later filters read instead of computing it again.
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from scrapledger.datasets import API, DATASETS, EXPORT, Dataset
 from scrapledger.operators import reconcile
-from scrapledger.operators.frames import stack
+from scrapledger.operators.frames import sized_tasks, stack
 from scrapledger.operators.reconcile import STAGES
 from scrapledger.plans import gates
 from scrapledger.session import materialize, scratch_space, stored
@@ -39,7 +39,7 @@ def stage_report(loads: Mapping[Dataset, Loads], stop_at_repeats: bool = False)
     the report stays in the shared folder.
     """
     stated = all_statements(loads)
-    with scratch_space(stated.sparkSession) as outside:
+    with sized_tasks(stated), scratch_space(stated.sparkSession) as outside:
         keys = stored(reconcile.sum_up_keys(stated, ["dataset"]), "keys")
         report = materialize(reconcile.keys_stage(keys))
         repeats = sorted(report.where("measure like '%repeats' and n > 0").collect())
