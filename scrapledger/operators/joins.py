@@ -130,6 +130,12 @@ def balanced_full_join(left: DataFrame, right: DataFrame, on: Sequence[str]) ->
     return joined
 
 
+def hot_key_condition(rows: DataFrame, on: Sequence[str]) -> Column | None:
+    """A condition met by every key beyond one task's fair share of ``rows``; None if none is."""
+    hot = list(_hot_buckets(rows, on))
+    return _bucket(rows, on).isin(hot) if hot else None
+
+
 def unmatched(counted: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows of an aggregate whose key the lookup lacks.
 

@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scrapledger.functions.numbers import denoised
-from scrapledger.operators.joins import balanced_join, lookup_join
-from scrapledger.session import materialize
+from scrapledger.operators.frames import sized_tasks
+from scrapledger.operators.joins import hot_key_condition, lookup_join
+from scrapledger.session import materialize, scratch_space, stored
 
 _CELL = ("geo", "year", "operation_code")
 _NODE = (*_CELL, "waste_code")
+# A task holds each row in three sorts and an aggregate.
+_COPIES_HELD = 4
 
 
 def ancestry(tree: DataFrame) -> DataFrame:
@@ -47,49 +50,80 @@ def category_rollup(detail: DataFrame, tree: DataFrame, tolerance: float = 0.01)
 
     A child that is not reported stands for the sum of its own children. A parent is ``balanced``
     if it is within ``tolerance``, a share of its own tonnes, of that sum.
+
+    The figures of one area, year and operation are brought together once and added up there. Only
+    where they are too many for one task are they shuffled again for each step, by category.
     """
-    reported = (
-        detail.dropna(subset=["operation_code", "waste_code", "obs_value"])
-        .groupBy(*_NODE)
-        .agg(F.max("obs_value").alias("reported"))
+    figures = detail.dropna(subset=["operation_code", "waste_code", "obs_value"])
+    with scratch_space(detail.sparkSession) as outside:
+        paths = ancestry(tree)
+        with sized_tasks(detail, weight=_COPIES_HELD):
+            reported = figures.groupBy(*_NODE).agg(F.max("obs_value").alias("reported"))
+            reported = stored(reported, "reported")
+            placed = lookup_join(reported, paths, ["waste_code"])
+            if (is_hot := hot_key_condition(reported, _CELL)) is None:
+                nodes = _nodes(placed.repartition(*_CELL))
+            else:
+                nodes = _nodes(placed.where(~is_hot).repartition(*_CELL))
+                nodes = nodes.union(_nodes(placed.where(is_hot)))
+            nodes = outside(stored, nodes, "categories")
+
+    residual = denoised(F.col("reported_tonnes") - F.col("children_tonnes"))
+    balanced = F.abs(residual) <= denoised(tolerance * F.abs("reported_tonnes"))
+    return nodes.withColumns({"residual": residual, "balanced": balanced})
+
+
+def _nodes(placed: DataFrame) -> DataFrame:
+    """The reported codes and their ancestors; tonnes reach as far as the first reported one."""
+    height, node = F.col("height"), Window.partitionBy(*_NODE)
+    # Of the paths through an unreported code, only the first counts it as a child.
+    steps = _steps_upwards(placed).withColumns(
+        {
+            "is_reported": F.min(height).over(node) == 0,
+            "is_first_path": F.col("start") == F.min("start").over(node),
+        }
     )
-    reported = materialize(reported)
-    placed = lookup_join(reported, ancestry(tree), ["waste_code"])
-    own = placed.select(*_NODE, F.get("ancestors", 0).alias("parent_code"), "reported")
-    nodes = own.unionByName(_passed_upwards(placed, reported), allowMissingColumns=True)
-    nodes = nodes.groupBy(*_NODE, "parent_code").agg(
-        F.max("reported").alias("reported_tonnes"), denoised(F.sum("tonnes")).alias("sum")
+    path = Window.partitionBy(*_CELL, "start").orderBy(height)
+    below = path.rowsBetween(Window.unboundedPreceding, -1)
+    is_stopped = F.count_if(F.col("is_reported") & (height > 0)).over(below) > 0
+    adds_child = F.lag(F.col("is_first_path") & ~F.col("is_reported")).over(path).cast("bigint")
+    passed = steps.withColumns(
+        {
+            "tonnes": F.when((height > 0) & ~is_stopped, F.col("tonnes")),
+            "n": F.when(height == 1, F.col("n")).when(height > 1, adds_child).otherwise(0),
+        }
     )
-    nodes = materialize(nodes)
-    children = nodes.groupBy(*_CELL, F.col("parent_code").alias("waste_code")).count()
-
-    residual = denoised(F.col("reported_tonnes") - F.col("sum"))
-    return nodes.join(children, list(_NODE), "left").select(
-        *_NODE,
-        "parent_code",
-        "reported_tonnes",
-        F.coalesce("count", F.lit(0)).alias("n_children"),
-        F.col("sum").alias("children_tonnes"),
-        residual.alias("residual"),
-        (F.abs(residual) <= denoised(tolerance * F.abs("reported_tonnes"))).alias("balanced"),
+    return passed.groupBy(*_NODE, "parent_code").agg(
+        F.max("reported").alias("reported_tonnes"),
+        F.sum("n").alias("n_children"),
+        denoised(F.sum("tonnes")).alias("children_tonnes"),
     )
 
 
-def _passed_upwards(placed: DataFrame, reported: DataFrame) -> DataFrame:
-    """All ancestors of the reported codes; ``tonnes`` reach as far as the first reported one.
+def _steps_upwards(placed: DataFrame) -> DataFrame:
+    """Each reported code at ``height`` 0, and the path up from each parent, which is its ``start``.
 
-    Siblings are added up first, so only one row for each parent is repeated along its path.
+    Siblings are added up first, so only one row for each parent is repeated along its path, with
+    their ``tonnes`` and their number ``n``. A code without a parent is its own start.
     """
-    siblings = placed.groupBy(*_CELL, "ancestors").agg(F.sum("reported").alias("tonnes"))
-    steps = siblings.select("*", F.posexplode("ancestors").alias("height", "waste_code")).select(
-        *_NODE,
-        "tonnes",
+    code, parent, height = F.col("waste_code"), F.get("ancestors", 0), F.col("height")
+    placed = placed.withColumns({"start": F.coalesce(parent, code), "is_top": parent.isNull()})
+    siblings = Window.partitionBy(*_CELL, "start", "is_top")
+    summed = placed.withColumns(
+        {
+            "tonnes": F.sum("reported").over(siblings),
+            "n": F.count("*").over(siblings),
+            "climbs": (code == F.min(code).over(siblings)) & ~F.col("is_top"),
+        }
+    )
+    path = F.when(F.col("climbs"), F.concat(F.array(code), "ancestors")).otherwise(F.array(code))
+    return summed.select("*", F.posexplode(path).alias("height", "step")).select(
+        *_CELL,
+        F.col("step").alias("waste_code"),
+        F.get("ancestors", height).alias("parent_code"),
+        F.when(height == 0, F.col("reported")).alias("reported"),
+        "start",
         "height",
-        F.get("ancestors", 0).alias("start"),
-        F.get("ancestors", F.col("height") + 1).alias("parent_code"),
+        "tonnes",
+        "n",
     )
-    stop = F.when(F.col("reported").isNotNull(), F.col("height"))
-    is_beyond = F.col("height") > F.min(stop).over(Window.partitionBy(*_CELL, "start"))
-    tonnes = F.when(is_beyond, None).otherwise(F.col("tonnes"))
-    met = balanced_join(materialize(steps), reported, _NODE)
-    return met.select(*_NODE, "parent_code", tonnes.alias("tonnes"))

@@ -3,15 +3,19 @@
 All observations and files are made up for the tests.
 """
 
+from random import Random
+
 import pytest
 from pyspark.sql import functions as F
 
 from scrapledger.datasets import TOTALS
-from scrapledger.operators import reconcile
+from scrapledger.operators import joins, reconcile, rollup
 from scrapledger.plans import reconcile as job
+from scrapledger.queries import tonnage
+from scrapledger.queries.tonnage_sql import CATEGORY_ROLLUP
 from scrapledger.session import stored
-from tests.builders import frame, observation
-from tests.compare import assert_same_rows
+from tests.builders import frame, observation, write_tables
+from tests.compare import assert_matches_sql, assert_same_rows
 
 LIMIT = 400
 
@@ -50,3 +54,31 @@ def test_the_keys_of_two_loads_are_summed_up_in_bounded_tasks(spark, n_rows, mon
     assert_same_rows(verdicts, [("totals", True, True, 0, 2 * n_rows, True)])
     assert max(sizes) <= LIMIT
     assert spark.conf.get("spark.sql.shuffle.partitions") == "2"
+
+
+def test_the_rollup_shuffles_its_figures_twice(spark, settings, monkeypatch, capsys):
+    def explained(rows, *_):
+        rows.explain()
+        return stored(rows, "step")
+
+    settings("spark.sql.autoBroadcastJoinThreshold", -1)
+    for name in ("materialize", "stored"):
+        monkeypatch.setattr(rollup, name, explained, raising=False)
+    schema = "geo string, year bigint, operation_code string, waste_code string, obs_value double"
+    detail = frame(spark, schema, [("AA", 2020, "GEN", "b", 1.0)])
+    tree = frame(spark, "code string, parent_code string", [("a", None), ("b", "a")])
+    assert explained(rollup.category_rollup(detail, tree)).count() == 2
+    assert capsys.readouterr().out.count("Exchange hashpartitioning(geo") == 2
+
+
+def test_a_crowded_cell_is_rolled_up_like_any_other(spark, tmp_path, settings):
+    settings(joins.SALT_ROWS_SETTING, 1)
+    random = Random(3)
+    tree = [{"code": f"c{n}", "parent_code": f"c{random.randrange(n + 3)}"} for n in range(300)]
+    rows = [
+        observation(f"g{geo}", 2020, random.randrange(99), "GEN", "T", waste=f"c{code}")
+        for geo, size in enumerate([200, *[8] * 30])
+        for code in random.choices(range(320), k=size)
+    ]
+    data_dir = write_tables(tmp_path, detail_api=rows, waste_tree=tree)
+    assert_matches_sql(tonnage.category_rollup(spark, data_dir), CATEGORY_ROLLUP, data_dir)
