@@ -9,15 +9,18 @@ so a load that stops earlier is simply run again. A load writes rows for its new
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass, field, replace
 from datetime import datetime
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scrapledger import __version__
 from scrapledger.datasets import API, DATASETS, EXPORT, Dataset
+from scrapledger.functions.numbers import fingerprint
 from scrapledger.functions.times import utc_moment
 from scrapledger.operators import codelists, guards, landed, lineage
 from scrapledger.operators.joins import lookup_join, total_bytes
@@ -145,16 +148,34 @@ def load_code_lists(
     """Replace the code-list table from structure documents and return the number of errors.
 
     An empty result never replaces the table. In strict mode any error refuses the load.
+
+    All documents are read and hashed. If they are those that the stored lists and findings were
+    made from, they are not parsed again: the findings are reported and the lists stamped anew.
     """
+    lists, reported = warehouse.code_lists, warehouse.audit("structure_findings")
+    receipts, sums = warehouse.audit("structure_receipt"), _digest()
+
+    def receipt(digest: Iterable[object]) -> str:
+        parts = (__version__, lists.pointer().number, reported.pointer().number, *digest)
+        return " ".join(map(str, parts))
+
+    def parse(rows: DataFrame) -> DataFrame:
+        return materialize(parse_structures(rows))
+
     with scratch_space(warehouse.spark):
-        structures = materialize(parse_structures(docs))
-        table = codelists.codelist_table(structures)
-        table, size = observe(table, materialize, {"n_rows": F.count("*")})
-        findings = guards.structure_findings(structures, table)
-        store = warehouse.audit("structure_findings").replace
-        n_errors = gates.check_guards(findings, strict, store)
-        if size["n_rows"]:
-            warehouse.code_lists.replace(table.withColumn("loaded_at", utc_moment(loaded_at)))
+        digest = docs.agg(*sums).first() if receipts.exists() else None
+        if digest and receipts.read().first().receipt == receipt(digest):
+            table, findings, has_rows = lists.read(), reported.read(), True
+        else:
+            structures, observed = observe(docs, parse, dict(enumerate(sums)))
+            digest = observed.values()
+            table = codelists.codelist_table(structures)
+            table, size = observe(table, materialize, {"n_rows": F.count("*")})
+            findings, has_rows = guards.structure_findings(structures, table), size["n_rows"] > 0
+        n_errors = gates.check_guards(findings, strict, reported.replace)
+        if has_rows:
+            lists.replace(table.withColumn("loaded_at", utc_moment(loaded_at)))
+            receipts.replace(warehouse.spark.sql("SELECT ? AS receipt", [receipt(digest)]))
     return n_errors
 
 
@@ -171,6 +192,12 @@ def bronze_rows(records: DataFrame, loaded_at: datetime) -> DataFrame:
     return rows.withColumn("loaded_at", utc_moment(loaded_at))
 
 
+def _digest() -> list[Column]:
+    """Aggregates: the number of documents and two sums of hashes of their ids and texts."""
+    sums = [F.sum(fingerprint(["doc_id", "body"], seed).cast("decimal(38)")) for seed in (1, 2)]
+    return [F.count("*"), *sums]
+
+
 def _load(landing: Landing, warehouse: Warehouse, route: str, loaded_at: datetime) -> LoadReport:
     log = warehouse.file_logs[route]
     is_first = not log.exists()

@@ -9,6 +9,7 @@ import sys
 from collections import Counter
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -196,6 +197,28 @@ def test_the_small_files_of_a_pull_are_archived_as_one(landing, warehouse, setti
     assert [pq.read_metadata(path).num_rows for path in archived] == [6, 6]
 
 
+def test_structure_documents_are_parsed_again_only_after_a_change(landing, warehouse, monkeypatch):
+    parse = Mock(wraps=bronze.parse_structures)
+    monkeypatch.setattr(bronze, "parse_structures", parse)
+
+    def run(on):
+        reopened = Warehouse(warehouse.spark, warehouse.root)
+        docs = bronze.read_structure_docs(warehouse.spark, landing)
+        n_errors = bronze.load_code_lists(docs, reopened, day(on))
+        lists = reopened.code_lists.read().selectExpr("code", "unix_seconds(loaded_at)")
+        [(code, stamp)] = lists.collect()
+        assert stamp == day(on).timestamp()
+        return code, n_errors, parse.call_count
+
+    Path(landing, "structure/2_STUB.xml").write_text("<stub/>")
+    assert run(10) == run(11) == ("PC", 1, 1)
+    document = Path(landing, "structure/1_TOTALS.xml")
+    document.write_text(document.read_text().replace("PC", "NR"))
+    assert run(12) == run(13) == ("NR", 1, 2)
+    warehouse.code_lists.replace(warehouse.code_lists.read().limit(0))
+    assert run(14) == ("NR", 1, 3)
+
+
 def test_a_stopped_run_is_logged_and_the_next_clears_its_leftovers(spark, landing, warehouse):
     def intermediates():
         shared_folder(spark)
