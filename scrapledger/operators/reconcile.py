@@ -22,10 +22,10 @@ from scrapledger.errors import DataQualityError
 from scrapledger.functions.numbers import fingerprint
 from scrapledger.functions.text import is_year, number_of, year_of
 from scrapledger.functions.times import parse_update_stamp
-from scrapledger.operators.frames import stack
+from scrapledger.operators.frames import sized_tasks, stack
 from scrapledger.operators.joins import add_lookups, balanced_full_join, lookup_join
 from scrapledger.operators.silver import label_lookups, silver_columns, typed_observations
-from scrapledger.session import materialize, observe
+from scrapledger.session import materialize, observe, scratch_space
 
 # The ways in which a matched pair can differ: in each measure's text, or as numbers.
 ASPECTS = ("value", "flag", "conf", "numeric")
@@ -77,20 +77,22 @@ def statements(
     """What each row states, under its ``side``: 'export', or each of the API load's ``stages``.
 
     It holds numbers instead of text, so its rows are small, alike for all datasets, and aggregated
-    without sorting. A key is its period and a 128-bit fingerprint of the rest. An aspect is a
-    64-bit fingerprint, since it is only ever compared within one key.
+    without sorting. A key is its period and a 128-bit fingerprint of the rest. A measure's text
+    is a 64-bit fingerprint, since it is only ever compared within one key. Its number stays as it
+    is, and so compresses better. NaN, which Spark holds equal to itself, stands for no number.
     """
     series, period = [name for name in key if name != "time_period"], F.col("time_period")
     sides = {EXPORT: export, REAL: api}
     rows = stack({name: side.select(*key, *MEASURES) for name, side in sides.items()}, "side")
-    compared = zip(ASPECTS, [*MEASURES, "number"], strict=True)
-    narrow = rows.withColumn("number", number_of("obs_value")).select(
+    compared = zip(ASPECTS, MEASURES, strict=False)
+    narrow = rows.select(
         *by,
         fingerprint(series, 1).alias("high"),
         fingerprint(series, 2).alias("low"),
         period,
         reduce(and_, [F.col(name).isNotNull() for name in key]).alias("is_complete"),
         *[fingerprint([name]).alias(aspect) for aspect, name in compared],
+        F.coalesce(number_of("obs_value"), F.lit(float("nan"))).alias("numeric"),
         F.when(F.col("side") == REAL, F.lit(list(stages))).otherwise(F.lit([EXPORT])).alias("side"),
     )
     stated = shift_periods(narrow.withColumn("side", F.explode("side")), F.col("side") == CONTROL)
@@ -149,18 +151,21 @@ def differences(
     """
     key, groups = [*by, *_KEY], [*by, "stage"]
     tallies = _tally_keys(sum_up_keys(stated, by) if keys is None else keys, key, by, stages)
-    parts, found = observe(tallies, materialize, {"n_open": F.count("open_key")})
-    if found["n_open"]:
-        open_keys = parts.where(F.col("open_key").isNotNull()).select("open_key.*", "stage")
-        agreeing = _tally_agreeing_pairs(lookup_join(stated, open_keys, key, "inner"), key, by)
-        parts = parts.unionByName(agreeing, allowMissingColumns=True)
-
-    summed = parts.drop(*groups, "open_key").columns
-    sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in summed]
+    sized = sized_tasks(stated if keys is None else keys)
+    with sized, scratch_space(stated.sparkSession) as outside:
+        parts, found = observe(tallies, materialize, {"n_open": F.count("open_key")})
+        if found["n_open"]:
+            open_keys = parts.where(F.col("open_key").isNotNull()).select("open_key.*", "stage")
+            agreeing = _tally_agreeing_pairs(lookup_join(stated, open_keys, key, "inner"), key, by)
+            parts = parts.unionByName(agreeing, allowMissingColumns=True)
+
+        summed = parts.drop(*groups, "open_key").columns
+        sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in summed]
+        counts = outside(materialize, parts.groupBy(*groups).agg(*sums))
+
     diffs = {f"{name}_diff": F.col("n_matched") - F.col(f"same_{name}") for name in ASPECTS}
     total = reduce(add, diffs.values(), F.col("only_export") + F.col("only_api"))
-    counts = parts.groupBy(*groups).agg(*sums).withColumns({**diffs, "total_diff": total})
-    return counts.select(*groups, *DIFF_COUNTS)
+    return counts.withColumns({**diffs, "total_diff": total}).select(*groups, *DIFF_COUNTS)
 
 
 def negative_control(stated: DataFrame, by: Sequence[str] = ()) -> DataFrame:

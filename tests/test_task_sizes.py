@@ -82,3 +82,27 @@ def test_a_crowded_cell_is_rolled_up_like_any_other(spark, tmp_path, settings):
     ]
     data_dir = write_tables(tmp_path, detail_api=rows, waste_tree=tree)
     assert_matches_sql(tonnage.category_rollup(spark, data_dir), CATEGORY_ROLLUP, data_dir)
+
+
+def test_differences_by_area_are_counted_in_bounded_tasks(spark, n_rows, monkeypatch):
+    load = areas(spark, "totals_api", n_rows, observation("AA", 2020, 1))
+    stated = reconcile.statements(load, load, TOTALS.key, ["geo"], [reconcile.REAL])
+    observe, sizes = reconcile.observe, []
+
+    def measured(*arguments):
+        sizes.extend(map(largest_task, (stated, reconcile.sum_up_keys(stated, ["geo"]))))
+        return observe(*arguments)
+
+    monkeypatch.setattr(reconcile, "observe", measured)
+    counts = reconcile.differences(stated, ["geo"], [reconcile.REAL])
+    assert_same_rows(counts.groupBy("n_matched", "total_diff").count(), [(1, 0, n_rows)])
+    assert max(sizes) <= LIMIT
+
+
+def test_zeros_of_either_sign_agree_as_numbers_and_so_do_missing_ones(spark):
+    export, api = (
+        frame(spark, "totals_api", [observation("AA", 2000 + n, v) for n, v in enumerate(values)])
+        for values in (["-0.0", ":", "NaN", None], ["0", None, "x", "0"])
+    )
+    counts = reconcile.diff_counts(export, api, TOTALS.key)
+    assert_same_rows(counts.select("value_diff", "numeric_diff"), [(4, 1)])
