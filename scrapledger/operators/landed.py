@@ -7,6 +7,7 @@ rows from ``operators.blocks``, each a CSV text of its own, and goes through the
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -16,7 +17,7 @@ from scrapledger.datasets import API, API_FIELDS, DATASETS, EXPORT, Dataset
 from scrapledger.functions import csv_text
 from scrapledger.functions.arrays import absent_from, has_repeats
 from scrapledger.functions.text import is_white_space
-from scrapledger.operators.frames import with_computed_once
+from scrapledger.operators.frames import rows_per_task, with_computed_once
 
 FEED_KEY = ("route", "dataset", "feed")
 FILE_KEY = (*FEED_KEY, "pulled_at", "file_id", "origin")
@@ -42,6 +43,8 @@ DEFAULT_MAX_RECORD_BYTES = 256 * 1024 * 1024
 
 # From this size on, a text is worth writing apart from the rest of its feed or pull.
 _LARGE_TEXT_BYTES = 512 * 1024
+# Lots are hashed to tasks, so a task has room for several times as many as it gets on average.
+_LOTS_THAT_FIT, _LOTS_PER_TASK = 8, 2
 
 
 def max_record_bytes(spark: SparkSession) -> int:
@@ -188,14 +191,33 @@ def header_drift(headers: DataFrame) -> DataFrame:
     )
 
 
-def gather(texts: DataFrame, *group: str) -> DataFrame:
+def gather(
+    texts: DataFrame, files: DataFrame, *group: str, n_records: int | None = None
+) -> DataFrame:
     """Deal texts out so that their records can be written by the tasks that split them.
 
     The small texts of a group come together, and give one file. Large ones are spread over all
-    tasks, so that one feed or pull may be most of a load. Spark splits any share that is too large.
+    tasks, so that one feed or pull may be most of a load.
+
+    A task sorts the records that it writes, and they are far larger than their compressed text. So
+    a load beyond one task's limit is dealt by the ``n_rows`` of its ``files``: groups are cut into
+    lots of a bounded number of records, and the tasks grow in number instead of in size.
+    ``n_records`` is the sum of those ``n_rows``, if that is known already.
     """
+    if n_records is None:
+        n_records = files.agg(F.sum("n_rows")).first()[0] or 0
+    limit = rows_per_task(texts)
     lot = F.when(F.octet_length("body") >= _LARGE_TEXT_BYTES, F.xxhash64("body"))
-    return texts.withColumn("lot", lot).hint("rebalance", *group, "lot").drop("lot")
+    if n_records <= limit:
+        return texts.withColumn("lot", lot).hint("rebalance", *group, "lot").drop("lot")
+
+    lot_size, cores = limit / _LOTS_THAT_FIT, texts.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(cores, math.ceil(n_records / lot_size / _LOTS_PER_TASK))
+    sizes = files.groupBy(*group).agg(F.ceil(F.sum("n_rows") / lot_size).alias("n_lots"))
+    # There are at most a few such groups for each task.
+    sized = texts.join(F.broadcast(sizes.where("n_lots > 1")), list(group), "left")
+    lot = F.coalesce(lot, F.pmod(F.xxhash64(*FILE_KEY, "body"), "n_lots"))
+    return sized.withColumn("lot", lot).repartition(n_tasks, *group, "lot").select(*texts.columns)
 
 
 def api_records(files: DataFrame) -> DataFrame:

@@ -63,8 +63,9 @@ class Judged:
     """Files that have been judged, once, and set against the log of earlier ones.
 
     ``status`` has the files that are new to the log, ``good`` those that can be loaded, ``current``
-    the keys of those that are their feed's newest, and ``texts`` the CSV texts of the good ones,
-    marked ``is_current``. ``changes`` and ``files_by_status`` are counted along the way.
+    the keys and ``n_rows`` of each feed's newest, and ``texts`` the CSV texts of the good ones,
+    marked ``is_current``. ``changes`` and ``files_by_status`` are counted along the way, and so
+    are the ``n_records`` of the good files and each dataset's ``n_current_records``.
     """
 
     def __init__(self, landing: Landing, log: DataFrame | None = None):
@@ -82,11 +83,17 @@ class Judged:
         self.good = self.status.where(F.col("status") == GOOD)
 
         history = self.status if log is None else self.status.unionByName(log)
-        marked = landed.mark_current(self.good.select(*FILE_KEY), among=history)
+        marked = landed.mark_current(self.good.select(*FILE_KEY, "n_rows"), among=history)
         sizes = {dataset: F.count_if(is_in[dataset] & F.col("is_current")) for dataset in DATASETS}
-        marked, sizes = observe(marked, materialize, {**sizes, "bytes": total_bytes(marked)})
+        for dataset in DATASETS:
+            is_loaded = is_in[dataset] & F.col("is_current")
+            sizes[dataset, "records"] = F.sum(F.when(is_loaded, F.col("n_rows")))
+        sizes |= {"records": F.sum("n_rows"), "bytes": total_bytes(marked.drop("n_rows"))}
+        marked, sizes = observe(marked, materialize, sizes)
+        self.n_records = sizes["records"] or 0
+        self.n_current_records = {dataset: sizes[dataset, "records"] or 0 for dataset in DATASETS}
         self.current = marked.where("is_current")
-        self.texts = lookup_join(texts, marked, FILE_KEY, "inner", sizes["bytes"])
+        self.texts = lookup_join(texts, marked.drop("n_rows"), FILE_KEY, "inner", sizes["bytes"])
 
         self.changes, self.files_by_status = {}, Counter()
         for dataset in DATASETS:
@@ -206,7 +213,8 @@ def _load(landing: Landing, warehouse: Warehouse, route: str, loaded_at: datetim
     def replace_feeds(dataset: Dataset) -> None:
         is_wanted = F.col("is_current") & (F.col("dataset") == dataset.name)
         table, feeds = warehouse.bronze[route, dataset], new.current.where(is_wanted)
-        texts = landed.gather(new.texts.where(is_wanted), "feed")
+        n_records = new.n_current_records[dataset]
+        texts = landed.gather(new.texts.where(is_wanted), feeds, "feed", n_records=n_records)
         rows = landed.api_records(texts) if route == API else landed.export_records(texts, dataset)
         table.replace_groups(bronze_rows(rows, loaded_at), groups=feeds, gathered=True)
 
@@ -214,7 +222,7 @@ def _load(landing: Landing, warehouse: Warehouse, route: str, loaded_at: datetim
     steps = [partial(replace_feeds, dataset) for dataset in changed]
     if route == API:
         steps += [
-            lambda: warehouse.archive.store(new.texts, new.good),
+            lambda: warehouse.archive.store(new.texts, new.good, new.n_records),
             lambda: warehouse.header_drift.replace_groups(landed.header_drift(new.status)),
         ]
     if is_first or new.files_by_status:

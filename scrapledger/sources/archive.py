@@ -39,13 +39,15 @@ class PullArchive:
         entry = f"{_FILE}, {text_schema(_FOLDER)}, n_rows bigint"
         self.index = GroupedTable(spark, f"{path}/index", FILE_KEY, entry)
 
-    def store(self, texts: DataFrame, good_files: DataFrame) -> None:
+    def store(self, texts: DataFrame, good_files: DataFrame, n_records: int | None = None) -> None:
         """Archive the records in the ``texts`` of some good files, in place of any earlier ones.
 
         ``good_files`` has each one's key and ``n_rows``, so a header alone is on record too.
+        ``n_records`` is their sum, if that is known already.
         """
         place = {"pull_stamp": pull_stamp(F.col("pulled_at")), "copy": F.lit(uuid.uuid4().hex)}
-        records = api_records(gather(texts, "dataset", "pulled_at")).withColumns(place)
+        texts = gather(texts, good_files, "dataset", "pulled_at", n_records=n_records)
+        records = api_records(texts).withColumns(place)
         records.write.partitionBy(*_FOLDER).mode("append").parquet(self.pulls_path)
         self.index.replace_groups(good_files.withColumns(place).select(*_ENTRY, "n_rows"))
 

@@ -42,8 +42,9 @@ class BronzeStream(StreamJob):
         with cached(newest):
             self.current_files.replace_groups(newest, batch)
 
-        replacing = self.current_files.read_batch(batch).select(*FILE_KEY)
-        texts = landed.gather(lookup_join(rows, replacing, FILE_KEY, "left_semi"), *_FEED)
+        files = self.current_files.read_batch(batch)
+        replacing = files.select(*FILE_KEY)
+        texts = landed.gather(lookup_join(rows, replacing, FILE_KEY, "left_semi"), files, *_FEED)
         records = landed.api_records(texts).drop("route")
         self.records.replace_groups(records, batch, groups=replacing, gathered=True)
 

@@ -3,18 +3,22 @@
 All observations and files are made up for the tests.
 """
 
+from collections import Counter
+from pathlib import Path
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from scrapledger.datasets import TOTALS
 from scrapledger.operators import joins, reconcile, rollup
+from scrapledger.plans import bronze
 from scrapledger.plans import reconcile as job
 from scrapledger.queries import tonnage
 from scrapledger.queries.tonnage_sql import CATEGORY_ROLLUP
 from scrapledger.session import stored
-from tests.builders import frame, observation, write_tables
+from tests.builders import api_csv, day, frame, landed_file, observation, write_tables
 from tests.compare import assert_matches_sql, assert_same_rows
 
 LIMIT = 400
@@ -106,3 +110,23 @@ def test_zeros_of_either_sign_agree_as_numbers_and_so_do_missing_ones(spark):
     )
     counts = reconcile.diff_counts(export, api, TOTALS.key)
     assert_same_rows(counts.select("value_diff", "numeric_diff"), [(4, 1)])
+
+
+def one_pull(folder, n_records):
+    """A landing folder with one pull of many small feeds."""
+    bodies = [api_csv(*[(f"A{n}", 2020, 1)] * 10) for n in range(n_records // 10)]
+    files = [{**landed_file(n, body), "feed": f"f{n}"} for n, body in enumerate(bodies)]
+    return write_tables(folder, landed_files=[{**file, "pulled_at": day(1)} for file in files])
+
+
+def most_written_by_a_task(folder):
+    written = Counter()
+    for path in Path(folder).rglob("part-*.parquet"):
+        written[path.name.split("-")[1]] += pq.read_metadata(path).num_rows
+    return max(written.values())
+
+
+def test_a_pull_of_many_small_files_is_archived_in_bounded_tasks(tmp_path, warehouse, n_rows):
+    bronze.ingest_pulls(one_pull(tmp_path / "in", n_rows), warehouse, day(10), uploads=False)
+    assert warehouse.archive.read_as_of(day(2)).count() == n_rows
+    assert most_written_by_a_task(warehouse.archive.pulls_path) < 1.5 * LIMIT
