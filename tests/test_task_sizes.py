@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from scrapledger.datasets import TOTALS
+from scrapledger.datasets import API, TOTALS
 from scrapledger.operators import joins, reconcile, rollup
 from scrapledger.plans import bronze
 from scrapledger.plans import reconcile as job
@@ -130,3 +130,9 @@ def test_a_pull_of_many_small_files_is_archived_in_bounded_tasks(tmp_path, wareh
     bronze.ingest_pulls(one_pull(tmp_path / "in", n_rows), warehouse, day(10), uploads=False)
     assert warehouse.archive.read_as_of(day(2)).count() == n_rows
     assert most_written_by_a_task(warehouse.archive.pulls_path) < 1.5 * LIMIT
+
+
+def test_many_small_feeds_enter_bronze_in_bounded_tasks(tmp_path, warehouse, n_rows):
+    bronze.ingest_pulls(one_pull(tmp_path / "in", n_rows), warehouse, day(10), uploads=False)
+    assert warehouse.bronze[API, TOTALS].read().count() == n_rows
+    assert most_written_by_a_task(warehouse.bronze[API, TOTALS].path) <= LIMIT
