@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from scrapledger.datasets import API, TOTALS
 from scrapledger.operators import joins, reconcile, rollup
-from scrapledger.plans import bronze
+from scrapledger.plans import bronze, refresh
 from scrapledger.plans import reconcile as job
 from scrapledger.queries import tonnage
 from scrapledger.queries.tonnage_sql import CATEGORY_ROLLUP
@@ -136,3 +136,12 @@ def test_many_small_feeds_enter_bronze_in_bounded_tasks(tmp_path, warehouse, n_r
     bronze.ingest_pulls(one_pull(tmp_path / "in", n_rows), warehouse, day(10), uploads=False)
     assert warehouse.bronze[API, TOTALS].read().count() == n_rows
     assert most_written_by_a_task(warehouse.bronze[API, TOTALS].path) <= LIMIT
+
+
+def test_a_full_refresh_writes_its_records_in_bounded_tasks(spark, tmp_path, warehouse, n_rows):
+    landing = one_pull(tmp_path / "in", n_rows)
+    lookups = frame(spark, "countries"), frame(spark, "anomaly_notes")
+    refresh.full_refresh(landing, warehouse, day(10), *lookups, uploads=False)
+    assert warehouse.gold.read().count() == n_rows // 10
+    for folder in (warehouse.archive.pulls_path, warehouse.bronze[API, TOTALS].path):
+        assert most_written_by_a_task(folder) < 1.5 * LIMIT
