@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from scrapledger.datasets import API, TOTALS
+from scrapledger.datasets import API, EXPORT, TOTALS
 from scrapledger.operators import joins, reconcile, rollup
 from scrapledger.plans import bronze, refresh
 from scrapledger.plans import reconcile as job
@@ -145,3 +145,13 @@ def test_a_full_refresh_writes_its_records_in_bounded_tasks(spark, tmp_path, war
     assert warehouse.gold.read().count() == n_rows // 10
     for folder in (warehouse.archive.pulls_path, warehouse.bronze[API, TOTALS].path):
         assert most_written_by_a_task(folder) < 1.5 * LIMIT
+
+
+def test_many_small_exports_enter_bronze_in_bounded_tasks(tmp_path, warehouse, n_rows):
+    body = "\n".join([",".join(TOTALS.export_header)] * 11)
+    files = [
+        {**landed_file(n, body), "route": EXPORT, "feed": f"f{n}"} for n in range(n_rows // 10)
+    ]
+    bronze.load_exports(write_tables(tmp_path / "in", landed_files=files), warehouse, day(10))
+    assert warehouse.bronze[EXPORT, TOTALS].read().count() == n_rows
+    assert most_written_by_a_task(warehouse.bronze[EXPORT, TOTALS].path) <= LIMIT
