@@ -18,7 +18,8 @@ from scrapledger.plans import reconcile as job
 from scrapledger.queries import tonnage
 from scrapledger.queries.tonnage_sql import CATEGORY_ROLLUP
 from scrapledger.session import stored
-from tests.builders import api_csv, day, frame, landed_file, observation, write_tables
+from scrapledger.sources.landing import read_landing
+from tests.builders import api_csv, day, frame, landed_file, observation, uploaded, write_tables
 from tests.compare import assert_matches_sql, assert_same_rows
 
 LIMIT = 400
@@ -155,3 +156,13 @@ def test_many_small_exports_enter_bronze_in_bounded_tasks(tmp_path, warehouse, n
     bronze.load_exports(write_tables(tmp_path / "in", landed_files=files), warehouse, day(10))
     assert warehouse.bronze[EXPORT, TOTALS].read().count() == n_rows
     assert most_written_by_a_task(warehouse.bronze[EXPORT, TOTALS].path) <= LIMIT
+
+
+def test_one_file_in_small_blocks_is_archived_in_bounded_tasks(spark, tmp_path, warehouse, n_rows):
+    body = api_csv(*[(f"A{n}", 2020, 1) for n in range(n_rows)])
+    file, blocks = uploaded(landed_file(1, body), range(0, len(body), 10 * len(body) // n_rows))
+    landing = write_tables(tmp_path / "in", bulk_files=[file], bulk_blocks=blocks)
+    files = bronze.Judged(read_landing(spark, landing, API))
+    warehouse.archive.store(files.texts, files.good)
+    assert warehouse.archive.read().select("geo").distinct().count() == n_rows
+    assert most_written_by_a_task(warehouse.archive.pulls_path) < 1.5 * LIMIT
