@@ -25,7 +25,7 @@ from scrapledger.functions.times import parse_update_stamp
 from scrapledger.operators.frames import sized_tasks, stack
 from scrapledger.operators.joins import add_lookups, balanced_full_join, lookup_join
 from scrapledger.operators.silver import label_lookups, silver_columns, typed_observations
-from scrapledger.session import materialize, observe, scratch_space
+from scrapledger.session import materialize, observe, scratch_space, stored
 
 # The ways in which a matched pair can differ: in each measure's text, or as numbers.
 ASPECTS = ("value", "flag", "conf", "numeric")
@@ -233,7 +233,8 @@ def cutover_diff(
         side.withColumnRenamed("obs_value", dataset.value_column) for side in (before, after)
     )
     columns = [name for name in silver_columns(dataset) if name in after.columns]
-    return row_diff(before.select(*columns), after.select(*columns))
+    with sized_tasks(export, api):
+        return stored(row_diff(before.select(*columns), after.select(*columns)), "differences")
 
 
 def vintage_check(export: DataFrame, api: DataFrame) -> DataFrame:

@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 
 from scrapledger.datasets import MEASURES, TOTALS
 from scrapledger.functions.times import utc_moment
-from scrapledger.operators.frames import group_for_text
+from scrapledger.operators.frames import group_for_text, sized_tasks
 from scrapledger.operators.gold import FLAG_COLUMNS, SERIES, with_status, yearly_panel
 from scrapledger.operators.joins import lookup_join
 from scrapledger.operators.reconcile import row_diff
 from scrapledger.operators.silver import typed_columns
 from scrapledger.policy import RATES
-from scrapledger.session import materialize
+from scrapledger.session import materialize, stored
 
 PULL_KEY = ("geo", "pulled_at")
 
@@ -80,7 +80,8 @@ def snapshot_diff(pulls: DataFrame) -> DataFrame:
         for side in ("before", "after")
     )
     columns = [*TOTALS.key, *MEASURES]
-    return row_diff(before.select(*columns), after.select(*columns))
+    with sized_tasks(pulls):
+        return stored(row_diff(before.select(*columns), after.select(*columns)), "differences")
 
 
 def one_row_per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:

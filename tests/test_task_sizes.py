@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from scrapledger.datasets import API, EXPORT, TOTALS
+from scrapledger.datasets import API, DETAIL, EXPORT, TOTALS
 from scrapledger.operators import joins, reconcile, rollup
 from scrapledger.plans import bronze, refresh
 from scrapledger.plans import reconcile as job
@@ -166,3 +166,19 @@ def test_one_file_in_small_blocks_is_archived_in_bounded_tasks(spark, tmp_path,
     warehouse.archive.store(files.texts, files.good)
     assert warehouse.archive.read().select("geo").distinct().count() == n_rows
     assert most_written_by_a_task(warehouse.archive.pulls_path) < 1.5 * LIMIT
+
+
+def test_a_cutover_is_compared_in_bounded_tasks(spark, n_rows, monkeypatch):
+    row_diff, sizes = reconcile.row_diff, []
+
+    def measured(before, after):
+        different = row_diff(before, after)
+        sizes.extend(map(largest_task, (before, after, different)))
+        return different
+
+    monkeypatch.setattr(reconcile, "row_diff", measured)
+    export = areas(spark, "detail_export", n_rows, observation("AA", 2020, 1))
+    api = areas(spark, "detail_api", n_rows, observation("AA", 2020, 2))
+    different = reconcile.cutover_diff(export, api, DETAIL, frame(spark, "code_lists"))
+    assert_same_rows(different.groupBy("side").count(), [("after", n_rows), ("before", n_rows)])
+    assert max(sizes) < 1.5 * LIMIT
