@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
+from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -43,8 +45,10 @@ DEFAULT_MAX_RECORD_BYTES = 256 * 1024 * 1024
 
 # From this size on, a text is worth writing apart from the rest of its feed or pull.
 _LARGE_TEXT_BYTES = 512 * 1024
-# Lots are hashed to tasks, so a task has room for several times as many as it gets on average.
-_LOTS_THAT_FIT, _LOTS_PER_TASK = 8, 2
+# A text is never divided, so a task has room for several times its even share of the records.
+_SHARES_THAT_FIT = 4
+# Small files are placed by hashes, which comes out even only if many of them make up a share.
+_LOTS_PER_SHARE = 16
 
 
 def max_record_bytes(spark: SparkSession) -> int:
@@ -200,24 +204,31 @@ def gather(
     tasks, so that one feed or pull may be most of a load.
 
     A task sorts the records that it writes, and they are far larger than their compressed text. So
-    a load beyond one task's limit is dealt by the ``n_rows`` of its ``files``: groups are cut into
-    lots of a bounded number of records, and the tasks grow in number instead of in size.
-    ``n_records`` is the sum of those ``n_rows``, if that is known already.
+    a load beyond one task's limit is dealt by the ``n_rows`` of its ``files``. A large file is a
+    lot of its own, and small ones share their group's. The lots are laid end to end and cut into
+    even shares, so that the tasks grow in number instead of in size. ``n_records`` is the sum of
+    those ``n_rows``, if that is known already.
     """
     if n_records is None:
         n_records = files.agg(F.sum("n_rows")).first()[0] or 0
-    limit = rows_per_task(texts)
-    lot = F.when(F.octet_length("body") >= _LARGE_TEXT_BYTES, F.xxhash64("body"))
+    limit, cores = rows_per_task(texts), texts.sparkSession.sparkContext.defaultParallelism
     if n_records <= limit:
+        lot = F.when(F.octet_length("body") >= _LARGE_TEXT_BYTES, F.xxhash64(*FILE_KEY, "body"))
         return texts.withColumn("lot", lot).hint("rebalance", *group, "lot").drop("lot")
 
-    lot_size, cores = limit / _LOTS_THAT_FIT, texts.sparkSession.sparkContext.defaultParallelism
-    n_tasks = max(cores, math.ceil(n_records / lot_size / _LOTS_PER_TASK))
-    sizes = files.groupBy(*group).agg(F.ceil(F.sum("n_rows") / lot_size).alias("n_lots"))
-    # There are at most a few such groups for each task.
-    sized = texts.join(F.broadcast(sizes.where("n_lots > 1")), list(group), "left")
-    lot = F.coalesce(lot, F.pmod(F.xxhash64(*FILE_KEY, "body"), "n_lots"))
-    return sized.withColumn("lot", lot).repartition(n_tasks, *group, "lot").select(*texts.columns)
+    n_tasks = max(cores, math.ceil(n_records * _SHARES_THAT_FIT / limit))
+    share = math.ceil(n_records / n_tasks)
+    own, shared = F.xxhash64(*FILE_KEY), F.pmod(F.xxhash64(*group), n_tasks * _LOTS_PER_SHARE)
+    lot = F.when(F.col("n_rows") > share / _LOTS_PER_SHARE, own).otherwise(shared)
+    lots, placed = _end_to_end(files, lot, order=shared), texts
+    for name, key in (("own", own), ("shared", shared)):
+        spans = F.broadcast(lots.toDF(name, f"{name}_start", f"{name}_size"))
+        placed = placed.withColumn(name, key).join(spans, name, "left")
+    position = F.coalesce(
+        F.col("own_start") + F.pmod(F.xxhash64("body"), "own_size"),
+        F.col("shared_start") + F.pmod("own", "shared_size"),
+    )
+    return placed.repartitionById(n_tasks, (position / share).cast("int")).select(*texts.columns)
 
 
 def api_records(files: DataFrame) -> DataFrame:
@@ -246,6 +257,18 @@ def export_records(files: DataFrame, dataset: Dataset) -> DataFrame:
     return _data_records(_split(files)).select(*FILE_KEY, *fields, "source_uri")
 
 
+def _end_to_end(files: DataFrame, lot: Column, order: Column) -> DataFrame:
+    """``(lot, start, size)``: how many records come before each lot, and how many it has.
+
+    The lots are collected, as there are at most a few dozen for each task.
+    """
+    sums = files.where("n_rows > 0").groupBy(lot).agg(F.sum("n_rows"), F.min(order).alias("order"))
+    names, sizes, _ = zip(*sorted(sums.collect(), key=lambda row: (row.order, row)), strict=True)
+    starts = list(accumulate(sizes[:-1], initial=0))
+    lots = pa.table({"lot": names, "start": starts, "size": sizes})
+    return files.sparkSession.createDataFrame(lots)
+
+
 def _judged(files: DataFrame) -> DataFrame:
     """Add each file's ``records``, ``header`` and ``status``."""
     body, header, is_api = F.col("body"), F.col("header"), F.col("route") == API

@@ -139,6 +139,19 @@ def test_many_small_feeds_enter_bronze_in_bounded_tasks(tmp_path, warehouse, n_r
     assert most_written_by_a_task(warehouse.bronze[API, TOTALS].path) <= LIMIT
 
 
+def test_feeds_with_one_large_text_in_common_are_written_apart(tmp_path, warehouse, n_rows):
+    size = LIMIT // 2
+    bodies = [api_csv(*[("AA", 2020, "1" * 3000)] * size)] * (n_rows // size)
+    bodies += [api_csv(), api_csv(("BB", 2020, 1))]
+    files = [landed_file(n, body, feed=f"f{n}") for n, body in enumerate(bodies)]
+    landing = write_tables(tmp_path / "in", landed_files=files)
+    bronze.ingest_api(landing, warehouse, day(10), uploads=False)
+    for rows in (warehouse.archive.read(), warehouse.bronze[API, TOTALS].read()):
+        assert_same_rows(rows.groupBy("geo").count(), [("AA", n_rows), ("BB", 1)])
+    for folder in (warehouse.archive.pulls_path, warehouse.bronze[API, TOTALS].path):
+        assert most_written_by_a_task(folder) <= LIMIT
+
+
 def test_a_full_refresh_writes_its_records_in_bounded_tasks(spark, tmp_path, warehouse, n_rows):
     landing = one_pull(tmp_path / "in", n_rows)
     lookups = frame(spark, "countries"), frame(spark, "anomaly_notes")
