@@ -53,15 +53,18 @@ def lookup_join(
     on: Sequence[str],
     how: str = "left",
     n_bytes: int | None = None,
+    strategy: str = "merge",
 ) -> DataFrame:
     """Broadcast a lookup to the facts if it fits, else join them as :func:`balanced_join` does.
 
     ``how`` is inner, left, left_semi or left_anti. ``n_bytes`` is the lookup's
-    :func:`total_bytes`, if that is known already.
+    :func:`total_bytes`, if that is known already. ``strategy`` is Spark's hint for a lookup that is
+    shuffled: with 'merge' a task sorts its share of the facts, and with 'shuffle_hash' it holds
+    only its share of the lookup.
     """
     if n_bytes is not None and fits_broadcast(lookup, n_bytes):
         return facts.join(F.broadcast(lookup), list(on), how)
-    return _choose_join(facts, [lookup], list(on), how)(facts)
+    return _choose_join(facts, [lookup], list(on), how, strategy)(facts)
 
 
 def narrow_scan(scan: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
@@ -148,14 +151,18 @@ def unmatched(counted: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataF
 
 
 def _choose_join(
-    facts: DataFrame, candidates: Sequence[DataFrame], on: list[str], how: str
+    facts: DataFrame,
+    candidates: Sequence[DataFrame],
+    on: list[str],
+    how: str,
+    strategy: str = "merge",
 ) -> Callable[[DataFrame], DataFrame]:
     """The join for rows with the keys of ``facts``, given equally good versions of a lookup."""
     small = next(filter(fits_broadcast, candidates), None)
     if small is not None:
         return lambda rows: rows.join(F.broadcast(small), on, how)
     # The hint stops Spark from broadcasting the lookup after all, judging by its compressed size.
-    large, hot = candidates[0].hint("merge"), _hot_buckets(facts, on)
+    large, hot = candidates[0].hint(strategy), _hot_buckets(facts, on)
     return lambda rows: _salted_join(rows, large, on, how, hot)
 
 

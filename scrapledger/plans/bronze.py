@@ -93,7 +93,10 @@ class Judged:
         self.n_records = sizes["records"] or 0
         self.n_current_records = {dataset: sizes[dataset, "records"] or 0 for dataset in DATASETS}
         self.current = marked.where("is_current")
-        self.texts = lookup_join(texts, marked.drop("n_rows"), FILE_KEY, "inner", sizes["bytes"])
+        # A file's key is far smaller than its text, so a task holds the keys and sorts no texts.
+        self.texts = lookup_join(
+            texts, marked.drop("n_rows"), FILE_KEY, "inner", sizes["bytes"], "shuffle_hash"
+        )
 
         self.changes, self.files_by_status = {}, Counter()
         for dataset in DATASETS:

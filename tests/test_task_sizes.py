@@ -161,6 +161,21 @@ def test_a_full_refresh_writes_its_records_in_bounded_tasks(spark, tmp_path, war
         assert most_written_by_a_task(folder) < 1.5 * LIMIT
 
 
+def test_a_refresh_of_too_many_files_to_broadcast_sorts_no_texts(
+    spark, tmp_path, warehouse, n_rows, settings, capsys
+):
+    settings(joins.BROADCAST_BYTES_SETTING, 1000)
+    landing = one_pull(tmp_path / "in", n_rows)
+    bronze.Judged(read_landing(spark, landing, API, uploads=False)).texts.explain()
+    plan = capsys.readouterr().out
+    assert "ShuffledHashJoin" in plan and "BuildRight" in plan and "Sort" not in plan
+
+    lookups = frame(spark, "countries"), frame(spark, "anomaly_notes")
+    refresh.full_refresh(landing, warehouse, day(10), *lookups, uploads=False)
+    assert warehouse.archive.read().count() == n_rows
+    assert warehouse.extract.read().count() == n_rows // 10
+
+
 def test_many_small_exports_enter_bronze_in_bounded_tasks(tmp_path, warehouse, n_rows):
     body = "\n".join([",".join(TOTALS.export_header)] * 11)
     files = [
