@@ -35,7 +35,8 @@ def standalone_parts(files: DataFrame, blocks: DataFrame) -> DataFrame:
     ``files`` has a unique ``file`` and its ``n_blocks``, and ``blocks`` has ``file``, ``block_no``
     and ``body``, and in ``n_skipped`` the bytes of lines that were too long to read. Repeated
     blocks count once. A file that lacks a block from 0 up to ``n_blocks`` has failed; where that is
-    null, block numbers only give the order. A file with a fault has one empty part.
+    null, block numbers only give the order. A file with a fault has one empty part. ``part``
+    numbers a file's parts in order.
     """
     number, described = F.col("block_no"), files.drop("n_blocks")
     blocks = lookup_join(blocks, files.select("file", "n_blocks"), ["file"], "inner")
@@ -54,8 +55,9 @@ def standalone_parts(files: DataFrame, blocks: DataFrame) -> DataFrame:
     headed = lookup_join(parts, described, ["file"], "inner").where(
         F.col("part") >= F.col("first.part")
     )
-    headed = headed.withColumn("body", F.concat_ws("\r\n", header, "body")).drop("part")
-    faulty = described.where(F.col("fault").isNotNull()).withColumn("body", F.lit(""))
+    headed = headed.withColumn("body", F.concat_ws("\r\n", header, "body"))
+    faulty = described.where(F.col("fault").isNotNull())
+    faulty = faulty.withColumns({"part": F.lit(0), "body": F.lit("")})
     return headed.unionByName(faulty).drop("file", "first")
 
 

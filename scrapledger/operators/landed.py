@@ -49,6 +49,8 @@ _LARGE_TEXT_BYTES = 512 * 1024
 _SHARES_THAT_FIT = 4
 # Small files are placed by hashes, which comes out even only if many of them make up a share.
 _LOTS_PER_SHARE = 16
+# The fractions of its multiples lie evenly, so they spread a file's parts, however many it has.
+_GOLDEN_RATIO = (1 + math.sqrt(5)) / 2
 
 
 def max_record_bytes(spark: SparkSession) -> int:
@@ -64,8 +66,8 @@ def delivery_fault() -> Column:
 
 
 def whole_files(rows: DataFrame) -> DataFrame:
-    """Rows that each hold a whole file, with the ``origin`` and delivery ``fault`` of that file."""
-    return rows.withColumns({"origin": F.lit(LANDED), "fault": delivery_fault()})
+    """Rows of one whole file each, as ``part`` 0, with its ``origin`` and delivery ``fault``."""
+    return rows.withColumns({"origin": F.lit(LANDED), "fault": delivery_fault(), "part": F.lit(0)})
 
 
 def file_status(files: DataFrame) -> DataFrame:
@@ -213,7 +215,7 @@ def gather(
         n_records = files.agg(F.sum("n_rows")).first()[0] or 0
     limit, cores = rows_per_task(texts), texts.sparkSession.sparkContext.defaultParallelism
     if n_records <= limit:
-        lot = F.when(F.octet_length("body") >= _LARGE_TEXT_BYTES, F.xxhash64(*FILE_KEY, "body"))
+        lot = F.when(F.octet_length("body") >= _LARGE_TEXT_BYTES, F.xxhash64(*FILE_KEY, "part"))
         return texts.withColumn("lot", lot).hint("rebalance", *group, "lot").drop("lot")
 
     n_tasks = max(cores, math.ceil(n_records * _SHARES_THAT_FIT / limit))
@@ -225,7 +227,7 @@ def gather(
         spans = F.broadcast(lots.toDF(name, f"{name}_start", f"{name}_size"))
         placed = placed.withColumn(name, key).join(spans, name, "left")
     position = F.coalesce(
-        F.col("own_start") + F.pmod(F.xxhash64("body"), "own_size"),
+        F.col("own_start") + F.col("own_size") * (F.col("part") * _GOLDEN_RATIO % 1),
         F.col("shared_start") + F.pmod("own", "shared_size"),
     )
     return placed.repartitionById(n_tasks, (position / share).cast("int")).select(*texts.columns)

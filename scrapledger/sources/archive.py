@@ -100,4 +100,6 @@ class PullArchive:
         if names:
             reader = reader.option("basePath", self.pulls_path)
         rows = reader.parquet(*[f"{self.pulls_path}/{name}" for name in names])
-        return lookup_join(rows, entries, _ENTRY, "left_semi").select(*rows.columns).drop("copy")
+        # An entry stands for a whole file, so a task holds the entries and sorts no records.
+        listed = lookup_join(rows, entries, _ENTRY, "left_semi", strategy="shuffle_hash")
+        return listed.select(*rows.columns).drop("copy")

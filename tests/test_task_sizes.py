@@ -196,6 +196,30 @@ def test_one_file_in_small_blocks_is_archived_in_bounded_tasks(spark, tmp_path,
     assert most_written_by_a_task(warehouse.archive.pulls_path) < 1.5 * LIMIT
 
 
+def test_equal_parts_of_one_file_are_archived_apart(spark, tmp_path, warehouse, n_rows):
+    body = "geo\n" + "AAA\n" * n_rows
+    file, blocks = uploaded(landed_file(1, body), range(0, len(body), LIMIT))
+    landing = write_tables(tmp_path / "in", bulk_files=[file], bulk_blocks=blocks)
+    files = bronze.Judged(read_landing(spark, landing, API))
+    warehouse.archive.store(files.texts, files.good)
+    assert_same_rows(warehouse.archive.read().groupBy("geo").count(), [("AAA", n_rows)])
+    assert most_written_by_a_task(warehouse.archive.pulls_path) <= LIMIT
+
+
+def test_an_archive_of_too_many_files_to_broadcast_is_read_without_a_sort(
+    spark, tmp_path, warehouse, settings, capsys
+):
+    files = bronze.Judged(read_landing(spark, one_pull(tmp_path / "in", 200), API, uploads=False))
+    for _ in range(2):
+        warehouse.archive.store(files.texts, files.good)
+    settings(joins.BROADCAST_BYTES_SETTING, 1000)
+    records = warehouse.archive.read()
+    records.explain()
+    plan = capsys.readouterr().out
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan
+    assert_same_rows(records.groupBy("geo").count(), [(f"A{n}", 10) for n in range(20)])
+
+
 def test_a_cutover_is_compared_in_bounded_tasks(spark, n_rows, monkeypatch):
     row_diff, sizes = reconcile.row_diff, []
 
