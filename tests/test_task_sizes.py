@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from scrapledger.datasets import API, DETAIL, EXPORT, TOTALS
-from scrapledger.operators import joins, reconcile, rollup
+from scrapledger.operators import joins, landed, reconcile, rollup
 from scrapledger.plans import bronze, refresh
 from scrapledger.plans import reconcile as job
 from scrapledger.queries import tonnage
@@ -186,6 +186,17 @@ def test_many_small_exports_enter_bronze_in_bounded_tasks(tmp_path, warehouse, n
     assert most_written_by_a_task(warehouse.bronze[EXPORT, TOTALS].path) <= LIMIT
 
 
+def test_exports_that_each_nearly_fill_a_task_never_meet_in_one(spark, tmp_path, n_rows):
+    size, n_files = 3 * LIMIT // 4, 10 * n_rows // LIMIT
+    body = "\n".join([",".join(TOTALS.export_header)] * (size + 1))
+    files = [landed_file(n, body, feed=f"f{n}", route=EXPORT) for n in range(n_files)]
+    exports = write_tables(tmp_path / "in", landed_files=files)
+    judged = bronze.Judged(read_landing(spark, exports, EXPORT))
+    records = landed.export_records(landed.gather(judged.texts, judged.current, "feed"), TOTALS)
+    assert records.count() == size * n_files
+    assert largest_task(records) == size
+
+
 def test_one_file_in_small_blocks_is_archived_in_bounded_tasks(spark, tmp_path, warehouse, n_rows):
     body = api_csv(*[(f"A{n}", 2020, 1) for n in range(n_rows)])
     file, blocks = uploaded(landed_file(1, body), range(0, len(body), 10 * len(body) // n_rows))
