@@ -54,17 +54,19 @@ def lookup_join(
     how: str = "left",
     n_bytes: int | None = None,
     strategy: str = "merge",
+    n_tasks: int | None = None,
 ) -> DataFrame:
     """Broadcast a lookup to the facts if it fits, else join them as :func:`balanced_join` does.
 
     ``how`` is inner, left, left_semi or left_anti. ``n_bytes`` is the lookup's
     :func:`total_bytes`, if that is known already. ``strategy`` is Spark's hint for a lookup that is
     shuffled: with 'merge' a task sorts its share of the facts, and with 'shuffle_hash' it holds
-    only its share of the lookup.
+    only its share of the lookup. ``n_tasks`` is the fewest tasks for such a join, which Spark then
+    does not coalesce.
     """
     if n_bytes is not None and fits_broadcast(lookup, n_bytes):
         return facts.join(F.broadcast(lookup), list(on), how)
-    return _choose_join(facts, [lookup], list(on), how, strategy)(facts)
+    return _choose_join(facts, [lookup], list(on), how, strategy, n_tasks)(facts)
 
 
 def narrow_scan(scan: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
@@ -156,6 +158,7 @@ def _choose_join(
     on: list[str],
     how: str,
     strategy: str = "merge",
+    n_tasks: int | None = None,
 ) -> Callable[[DataFrame], DataFrame]:
     """The join for rows with the keys of ``facts``, given equally good versions of a lookup."""
     small = next(filter(fits_broadcast, candidates), None)
@@ -163,7 +166,7 @@ def _choose_join(
         return lambda rows: rows.join(F.broadcast(small), on, how)
     # The hint stops Spark from broadcasting the lookup after all, judging by its compressed size.
     large, hot = candidates[0].hint(strategy), _hot_buckets(facts, on)
-    return lambda rows: _salted_join(rows, large, on, how, hot)
+    return lambda rows: _salted_join(rows, large, on, how, hot, n_tasks)
 
 
 def _setting(rows: DataFrame, name: str, default: int) -> int:
@@ -250,9 +253,32 @@ def _salt(
 
 
 def _salted_join(
-    left: DataFrame, right: DataFrame, on: Sequence[str], how: str, hot: Mapping[int, int]
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    how: str,
+    hot: Mapping[int, int],
+    n_tasks: int | None = None,
 ) -> DataFrame:
     if not hot:
-        return left.join(right, list(on), how)
+        return _join_in_tasks(left, right, on, how, n_tasks)
     left, right = _salt(left, right, on, hot, "_salt")
-    return left.join(right, [*on, "_salt"], how).drop("_salt")
+    return _join_in_tasks(left, right, [*on, "_salt"], how, n_tasks).drop("_salt")
+
+
+def _join_in_tasks(
+    left: DataFrame, right: DataFrame, on: Sequence[str], how: str, n_tasks: int | None
+) -> DataFrame:
+    """Join in at least ``n_tasks`` tasks, if given; the keys must then have the same types.
+
+    Each row's task becomes part of its key. Spark would undo a plain repartition whenever it
+    rewrites a key, as it does with one that is constant on one side.
+    """
+    if n_tasks is None:
+        return left.join(right, list(on), how)
+    n_tasks = max(n_tasks, _task_count(left))
+    task = F.pmod(F.xxhash64(*on), F.lit(n_tasks)).cast("int")
+    left, right = (
+        side.withColumn("_task", task).repartitionById(n_tasks, "_task") for side in (left, right)
+    )
+    return left.join(right, [*on, "_task"], how).drop("_task")

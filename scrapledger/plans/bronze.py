@@ -8,6 +8,7 @@ so a load that stops earlier is simply run again. A load writes rows for its new
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass, field, replace
@@ -23,6 +24,7 @@ from scrapledger.datasets import API, DATASETS, EXPORT, Dataset
 from scrapledger.functions.numbers import fingerprint
 from scrapledger.functions.times import utc_moment
 from scrapledger.operators import codelists, guards, landed, lineage
+from scrapledger.operators.frames import rows_per_task
 from scrapledger.operators.joins import lookup_join, total_bytes
 from scrapledger.operators.landed import FILE_KEY, GOOD, LANDING_KEY, STATUSES
 from scrapledger.plans import gates
@@ -94,8 +96,10 @@ class Judged:
         self.n_current_records = {dataset: sizes[dataset, "records"] or 0 for dataset in DATASETS}
         self.current = marked.where("is_current")
         # A file's key is far smaller than its text, so a task holds the keys and sorts no texts.
+        # It does hold the texts that it deals out afterwards, so the tasks follow the records.
+        n_tasks = math.ceil(self.n_records / rows_per_task(texts))
         self.texts = lookup_join(
-            texts, marked.drop("n_rows"), FILE_KEY, "inner", sizes["bytes"], "shuffle_hash"
+            texts, marked.drop("n_rows"), FILE_KEY, "inner", sizes["bytes"], "shuffle_hash", n_tasks
         )
 
         self.changes, self.files_by_status = {}, Counter()

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _SMALL_FILE_SETTINGS = {"spark.sql.files.openCostInBytes": "64k"}
+_TEXT_TABLE_SETTINGS = {"spark.sql.files.maxPartitionBytes": "16m"}
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -60,16 +61,19 @@ def packed_scan(spark: SparkSession, read: Callable[[SparkSession], DataFrame])
     """The scan that ``read`` makes, with tasks that follow the files' bytes, not their number.
 
     Spark counts each file as 4 MB, which gives a task for every 32 small files, and each task
-    reports to the driver. A scan keeps the settings of the session that made it, so a copy of the
-    session makes this one, and no other query is affected. A cost that the caller has set holds.
+    reports to the driver. A cost that the caller has set holds.
     """
-    copy, settings = spark.newSession(), {**_SMALL_FILE_SETTINGS, **spark.conf.getAll}
-    for name, value in settings.items() - copy.conf.getAll.items():
-        copy.conf.set(name, value)
-    scan = read(copy)
-    # A union belongs to the session of its first part.
-    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in scan.schema]
-    return spark.range(1).select(*columns).limit(0).union(scan)
+    return _scan_under(spark, read, _SMALL_FILE_SETTINGS)
+
+
+def text_table_scan(spark: SparkSession, read: Callable[[SparkSession], DataFrame]) -> DataFrame:
+    """The scan that ``read`` makes, in splits whose texts one task can hold.
+
+    CSV text in Parquet shrinks to about a sixteenth, so a split of the usual size is 2 GB of text.
+    A task holds all of that while it deals it out to many others. A split size that the caller has
+    set holds, and a scan cannot be cut finer than its row groups.
+    """
+    return _scan_under(spark, read, _TEXT_TABLE_SETTINGS)
 
 
 def listed_files(scan: DataFrame) -> DataFrame:
@@ -86,6 +90,22 @@ def listed_files(scan: DataFrame) -> DataFrame:
     return DataFrame(spark._jsparkSession.createDataset(uris, encoder).toDF(), spark).toDF("uri")
 
 
+def _scan_under(
+    spark: SparkSession, read: Callable[[SparkSession], DataFrame], defaults: Mapping[str, str]
+) -> DataFrame:
+    """The scan that ``read`` makes under other default settings, which no other query sees.
+
+    A scan keeps the settings of the session that made it, so a copy of the session makes this one.
+    """
+    copy, settings = spark.newSession(), {**defaults, **spark.conf.getAll}
+    for name, value in settings.items() - copy.conf.getAll.items():
+        copy.conf.set(name, value)
+    scan = read(copy)
+    # A union belongs to the session of its first part.
+    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in scan.schema]
+    return spark.range(1).select(*columns).limit(0).union(scan)
+
+
 def _resolve(spark: SparkSession, path: str):
     # PySpark has no public filesystem API; Hadoop's shares the session's credentials.
     location = _java_class(spark, "org.apache.hadoop.fs.Path")(path)

@@ -133,7 +133,9 @@ def _has_table(inputs: Inputs, name: str) -> bool:
 def _table_or(read_plain: Callable[[Inputs], DataFrame], inputs: Inputs, name: str) -> DataFrame:
     if not _has_table(inputs, name):
         return read_plain(inputs)
-    table = inputs.table(name)
+    table = folders.text_table_scan(
+        inputs.spark, lambda session: Inputs(session, inputs.folder).table(name)
+    )
     return spread(table, table.columns[0])
 
 

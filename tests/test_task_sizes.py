@@ -197,6 +197,46 @@ def test_exports_that_each_nearly_fill_a_task_never_meet_in_one(spark, tmp_path,
     assert largest_task(records) == size
 
 
+@pytest.mark.parametrize("route", [API, EXPORT])
+def test_too_many_files_to_broadcast_are_dealt_out_by_bounded_tasks(
+    spark, tmp_path, n_rows, settings, capsys, route
+):
+    settings(joins.BROADCAST_BYTES_SETTING, 1000)
+    settings("spark.sql.adaptive.coalescePartitions.enabled", True)
+    body = "\n".join([",".join(TOTALS.export_header)] * 3)
+    files = [landed_file(n, body, feed=f"f{n}", route=route) for n in range(n_rows // 2)]
+    landing = write_tables(tmp_path / "in", landed_files=files)
+    texts = bronze.Judged(read_landing(spark, landing, route, uploads=False)).texts
+    assert_same_rows(texts.groupBy("body", "is_current").count(), [(body, True, len(files))])
+    assert 2 * largest_task(texts) < 1.5 * LIMIT
+    texts.where("is_current AND dataset = 'totals'").explain()
+    assert "ENSURE_REQUIREMENTS" not in capsys.readouterr().out
+
+
+def test_a_lookup_in_a_stated_number_of_tasks_still_spreads_a_hot_key(spark, n_rows, settings):
+    settings(joins.BROADCAST_BYTES_SETTING, 0)
+    settings(joins.SALT_ROWS_SETTING, 1)
+    settings("spark.sql.shuffle.partitions", 8)
+    facts, lookup = spark.range(n_rows).withColumn("key", F.sign("id")), spark.range(2)
+    lookup = lookup.select(F.sign("id").alias("key"))
+    joined = joins.lookup_join(facts, lookup, ["key"], "inner", n_tasks=64)
+    assert joined.count() == n_rows
+    assert joined.rdd.getNumPartitions() == 64
+    assert largest_task(joined) < n_rows / 3
+
+
+def test_a_large_table_of_texts_is_read_in_small_splits(spark, tmp_path):
+    file = landed_file(1, Random(1).randbytes(3 * 2**20).hex())
+    part = Path(write_tables(tmp_path / "one", landed_files=[file]), "landed_files.parquet")
+    table, n_parts = tmp_path / "in" / part.name, 20 * spark.sparkContext.defaultParallelism
+    table.mkdir(parents=True)
+    for n in range(n_parts):
+        (table / f"{n}.parquet").hardlink_to(part)
+    files = read_landing(spark, str(table.parent)).whole
+    assert files.count() == n_parts
+    assert largest_task(files) * part.stat().st_size <= 16 * 2**20
+
+
 def test_one_file_in_small_blocks_is_archived_in_bounded_tasks(spark, tmp_path, warehouse, n_rows):
     body = api_csv(*[(f"A{n}", 2020, 1) for n in range(n_rows)])
     file, blocks = uploaded(landed_file(1, body), range(0, len(body), 10 * len(body) // n_rows))
