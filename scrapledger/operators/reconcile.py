reconcile_loads: stop rereading keys and recomputing statements

Symptom: reconcile_loads read 54,570,000 rows to compare loads of 11,504,417 rows.
Evidence: the 6,685,583 stored keys were scanned three times, and the scan for a few repeated keys parsed and hashed every row again, for 31 CPU seconds.
Fix: count repeated keys while the keys are written, do not count the stored keys again, and drop unaffected series directly at the second scan.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2140 -> 1461 s, shuffle 7.90 -> 2.70 GB, spill 0.00 -> 0.00 GB, read 3.74 -> 3.19 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 151 -> 101 MB; at 6 GB of input CPU 9478 -> 8016 s, shuffle 48.07 -> 17.03 GB, spill 0.00 -> 0.00 GB, read 22.47 -> 19.18 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 218 -> 101 MB; with hot keys, at 1 GB of input CPU 2179 -> 2775 s, shuffle 15.24 -> 10.17 GB, spill 0.00 -> 0.00 GB, read 3.95 -> 3.96 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 319 -> 269 MB.

@@ -10,11 +10,13 @@ keys, the real comparison and the control then read the same row of each key.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from contextlib import nullcontext
 from functools import reduce
 from operator import add, and_, or_
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scrapledger.datasets import EXPORT, MEASURES, Dataset
@@ -43,6 +45,8 @@ REAL, CONTROL = STAGES = ("real", "control")
 
 # The key of a row of statements().
 _KEY = ("high", "low", "time_period", "is_complete")
+# Series are named to a scan by their hash bucket, which bounds the list however many there are.
+_SERIES_BUCKETS = 16_384
 
 
 def keyed_align(export: DataFrame, api: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -147,16 +151,20 @@ def differences(
 
     ``keys`` may give the stored :func:`sum_up_keys` of the statements. That settles every key,
     unless one side has it three times or more with differing cells. Only if there are such keys
-    are the loads scanned again, for their rows alone.
+    are the loads scanned again, for their rows alone. A caller that gives ``keys`` does so within
+    the ``sized_tasks`` block in which it stored them.
     """
     key, groups = [*by, *_KEY], [*by, "stage"]
     tallies = _tally_keys(sum_up_keys(stated, by) if keys is None else keys, key, by, stages)
-    sized = sized_tasks(stated if keys is None else keys)
+    sized = sized_tasks(stated) if keys is None else nullcontext()
     with sized, scratch_space(stated.sparkSession) as outside:
-        parts, found = observe(tallies, materialize, {"n_open": F.count("open_key")})
-        if found["n_open"]:
+        open_buckets = F.collect_set(F.pmod("open_key.high", _SERIES_BUCKETS))
+        parts, found = observe(tallies, materialize, {"open": open_buckets})
+        if found["open"]:
             open_keys = parts.where(F.col("open_key").isNotNull()).select("open_key.*", "stage")
-            agreeing = _tally_agreeing_pairs(lookup_join(stated, open_keys, key, "inner"), key, by)
+            # Unlike the join, a filter reaches the scans, so other series are not worked out again.
+            wanted = stated.where(F.pmod("high", _SERIES_BUCKETS).isin(found["open"]))
+            agreeing = _tally_agreeing_pairs(lookup_join(wanted, open_keys, key, "inner"), key, by)
             parts = parts.unionByName(agreeing, allowMissingColumns=True)
 
         summed = parts.drop(*groups, "open_key").columns
@@ -177,13 +185,28 @@ def negative_control(stated: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return counts.withColumn("fired", F.col("total_diff") > 0)
 
 
-def keys_stage(keys: DataFrame) -> DataFrame:
-    """Per ``dataset``, each side's rows and those beyond its distinct keys, which fail it."""
-    sizes = [F.col(side)["n"] for side in (EXPORT, REAL)]
-    n_repeats = [F.sum(n) - F.count_if(n > 0) for n in sizes]
-    counts = keys.groupBy("dataset", F.lit("keys")).agg(*map(F.sum, sizes), *n_repeats)
+def key_counts(datasets: Iterable[str]) -> dict[tuple[str, str], Column]:
+    """Aggregates of :func:`sum_up_keys` for each dataset's ``KEY_COUNTS``, by dataset and name."""
+    counts = {}
+    for dataset in datasets:
+        for name, side in (("export", EXPORT), ("api", REAL)):
+            n = F.when(F.col("dataset") == dataset, F.col(side)["n"])
+            counts[dataset, f"{name}_rows"] = F.sum(n)
+            counts[dataset, f"{name}_repeats"] = F.sum(n) - F.count_if(n > 0)
+    return counts
+
+
+def keys_stage(spark: SparkSession, counts: Mapping[tuple[str, str], int]) -> DataFrame:
+    """Per ``dataset``, each side's rows and those beyond its distinct keys, which fail it.
+
+    ``counts`` has the values of :func:`key_counts`.
+    """
+    rows = [
+        {"dataset": each, "stage": "keys", **{name: counts[each, name] for name in KEY_COUNTS}}
+        for each in sorted({dataset for dataset, _ in counts})
+    ]
     is_unique = F.col("export_repeats") + F.col("api_repeats") == 0
-    return _by_measure(counts.toDF("dataset", "stage", *KEY_COUNTS), is_unique)
+    return _by_measure(spark.createDataFrame(pa.Table.from_pylist(rows)), is_unique)
 
 
 def comparison_stages(stated: DataFrame, keys: DataFrame) -> DataFrame:

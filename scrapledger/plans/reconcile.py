@@ -12,7 +12,7 @@ from scrapledger.operators import reconcile
 from scrapledger.operators.frames import sized_tasks, stack
 from scrapledger.operators.reconcile import STAGES
 from scrapledger.plans import gates
-from scrapledger.session import materialize, scratch_space, stored
+from scrapledger.session import materialize, observe, scratch_space, stored
 from scrapledger.sources.warehouse import Warehouse
 
 
@@ -34,14 +34,15 @@ def all_statements(
 def stage_report(loads: Mapping[Dataset, Loads], stop_at_repeats: bool = False) -> DataFrame:
     """The counts of the stages 'keys', 'real' and 'control'.
 
-    The keys are shuffled once and stored, and each stage is a scan of that table. Repeated keys are
-    reported before any cell is compared. With ``stop_at_repeats`` the report then ends there. Only
-    the report stays in the shared folder.
+    The keys are shuffled once, and counted as they are stored. Repeated keys are reported before
+    any cell is compared. With ``stop_at_repeats`` the report then ends there; otherwise one scan of
+    the stored keys serves both comparisons. Only the report stays in the shared folder.
     """
-    stated = all_statements(loads)
+    stated, counts = all_statements(loads), reconcile.key_counts(each.name for each in loads)
     with sized_tasks(stated), scratch_space(stated.sparkSession) as outside:
-        keys = stored(reconcile.sum_up_keys(stated, ["dataset"]), "keys")
-        report = materialize(reconcile.keys_stage(keys))
+        summed = reconcile.sum_up_keys(stated, ["dataset"])
+        keys, counts = observe(summed, lambda rows: stored(rows, "keys"), counts)
+        report = reconcile.keys_stage(stated.sparkSession, counts)
         repeats = sorted(report.where("measure like '%repeats' and n > 0").collect())
         gates.report([f"{row.dataset}: {row.n} {row.measure}" for row in repeats], strict=False)
         if not (repeats and stop_at_repeats):
