feed_overlap: compare feeds after one shuffle by series

Symptom: feed_overlap wrote and read 429 MB of shuffle for 0.04 GB of input.
Evidence: grouping by key and feed moved 71 MB and grouping by key another 154 MB, while the partial aggregates only cut 3.76 million rows to 3.64 million.
Fix: store the parsed values, shuffle them once by series into tasks sized by rows, and do both groupings there; a series too large for a task is still reduced first.
Effect: at 1 GB of input CPU 1525 -> 1313 s, shuffle 3.27 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 1.07 GB, longest task 29 -> 17 s, peak JVM execution memory of a task 546 -> 403 MB; at 6 GB of input CPU 6974 -> 6343 s, shuffle 27.91 -> 13.89 GB, spill 0.13 -> 0.00 GB, read 4.95 -> 6.41 GB, longest task 48 -> 39 s, peak JVM execution memory of a task 973 -> 772 MB; with hot keys, at 1 GB of input CPU 1398 -> 1282 s, shuffle 3.27 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 1.07 GB, longest task 27 -> 19 s, peak JVM execution memory of a task 546 -> 403 MB.

@@ -56,14 +56,19 @@ def rows_per_task(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
 
 
-def sized_tasks(*tables: DataFrame, weight: int = 1) -> AbstractContextManager[None]:
+def sized_tasks(
+    *tables: DataFrame, weight: int = 1, n_rows: int | None = None
+) -> AbstractContextManager[None]:
     """Give the scans and shuffles that run within a block enough tasks for these tables' rows.
 
     Spark sizes tasks by compressed bytes. An observation takes a few bytes in Parquet and hundreds
     in memory, so one split can overflow a task. Each row counts ``weight`` times. A scan cannot be
-    cut finer than its row groups. The block changes settings of the whole session.
+    cut finer than its row groups. The block changes settings of the whole session. The tables are
+    counted unless their ``n_rows`` is given.
     """
-    spark, n_rows = tables[0].sparkSession, sum(rows.count() for rows in tables)
+    spark = tables[0].sparkSession
+    if n_rows is None:
+        n_rows = sum(rows.count() for rows in tables)
     n_tasks = math.ceil(weight * n_rows / rows_per_task(tables[0]))
     if n_tasks <= spark.sparkContext.defaultParallelism:
         return nullcontext()

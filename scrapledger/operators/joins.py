@@ -8,13 +8,15 @@ joins here salt their own hot keys instead. The route taken never changes the re
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scrapledger.functions.numbers import fingerprint
+from scrapledger.operators.frames import rows_per_task, sized_tasks
 from scrapledger.session import run_together
 
 # Session settings, with their defaults: the largest lookup that is broadcast, and the fewest
@@ -27,6 +29,8 @@ DEFAULT_SALT_ROWS = 50_000
 # Keys are counted per hash bucket, which bounds the histogram however many keys there are.
 _BUCKETS_PER_TASK = 16
 _MAX_BUCKETS = 65_536
+# The buckets of a count that is taken before the number of tasks is known.
+_SIZING_BUCKETS = 1024
 _FIELD_OVERHEAD_BYTES = 24
 # Cells are hashed to tasks, which comes out even only if each task gets several.
 _CELLS_PER_TASK = 8
@@ -141,6 +145,29 @@ def hot_key_condition(rows: DataFrame, on: Sequence[str]) -> Column | None:
     return _bucket(rows, on).isin(hot) if hot else None
 
 
+@contextmanager
+def aggregated_within(
+    rows: DataFrame, on: Sequence[str], aggregate: Callable[[DataFrame], DataFrame], weight: int
+) -> Iterator[DataFrame]:
+    """An ``aggregate`` whose groupings all include ``on``, in a block with tasks sized to run it.
+
+    Where nearly every row is a group of its own, partial aggregates are larger than the rows. So
+    the plain rows are shuffled by ``on``, once for all groupings. Only keys with too many rows for
+    one task are left to Spark's own plan, which reduces them first and spreads their groups.
+
+    One scan counts the rows and finds those keys. ``weight`` is that of ``sized_tasks``.
+    """
+    bucket = F.pmod(F.xxhash64(*on), _SIZING_BUCKETS)
+    counts = dict(rows.groupBy(bucket).count().collect())
+    # All buckets grow with the table, so a hot key shows as an excess over the lightest one.
+    lightest = min(counts.get(number, 0) for number in range(_SIZING_BUCKETS))
+    hot = [number for number, n in counts.items() if (n - lightest) * weight > rows_per_task(rows)]
+    is_hot = bucket.isin(hot) if hot else F.lit(False)
+    with sized_tasks(rows, weight=weight, n_rows=sum(counts.values())):
+        result = aggregate(rows.where(~is_hot).repartition(_task_count(rows), *on))
+        yield result.unionByName(aggregate(rows.where(is_hot))) if hot else result
+
+
 def unmatched(counted: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows of an aggregate whose key the lookup lacks.
 

@@ -10,8 +10,15 @@ from pyspark.sql import functions as F
 from scrapledger.datasets import API, DETAIL
 from scrapledger.functions.text import number_of, year_of
 from scrapledger.functions.times import utc_moment
+from scrapledger.operators.joins import aggregated_within
 from scrapledger.operators.landed import FILE_KEY, GOOD, LANDING_KEY, mark_current
 from scrapledger.operators.silver import is_placeable
+from scrapledger.session import scratch_space, stored
+
+# An observation's key without its year.
+_SERIES = ("dataset", "freq", "wst_oper", "waste", "unit", "geo")
+# A task that compares feeds holds its rows in four aggregates, each under a key twice their size.
+_OVERLAP_WEIGHT = 8
 
 
 def stamp_lineage(rows: DataFrame, source_uri: str, loaded_at: datetime) -> DataFrame:
@@ -65,15 +72,26 @@ def feed_overlap(bronze: DataFrame) -> DataFrame:
 
     A feed's value is the largest of its numbers, and null equals only null. The winning feed is
     the first with the largest value, which is the one that Gold takes.
+
+    The values of one series are brought together once and compared there. They are stored first,
+    so that looking for crowded series does not parse the records again.
     """
-    key = ("dataset", "freq", "wst_oper", "waste", "unit", "geo", "year")
     typed = {
         "waste": F.when(F.col("dataset") == DETAIL.name, F.col("waste")),
         "year": year_of("time_period"),
+        "value": number_of("obs_value"),
     }
     rows = bronze.where(is_placeable()).withColumns(typed)
-    stated = rows.groupBy(*key, "feed").agg(F.max(number_of("obs_value")).alias("value"))
-    value, feed = F.col("value"), F.col("feed")
+    with scratch_space(bronze.sparkSession) as outside:
+        values = stored(rows.select(*_SERIES, "feed", "year", "value"), "values")
+        with aggregated_within(values, _SERIES, _disagreements, _OVERLAP_WEIGHT) as overlap:
+            return outside(stored, overlap, "overlap")
+
+
+def _disagreements(values: DataFrame) -> DataFrame:
+    """One row per series and year whose feeds do not all have the same largest ``value``."""
+    key, value, feed = (*_SERIES, "year"), F.col("value"), F.col("feed")
+    stated = values.groupBy(*key, feed).agg(F.max(value).alias("value"))
     keys = stated.groupBy(*key).agg(
         F.count("*").alias("n_feeds"),
         F.sort_array(F.collect_list(feed)).alias("feeds"),

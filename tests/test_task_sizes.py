@@ -11,8 +11,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from scrapledger import session
 from scrapledger.datasets import API, DETAIL, EXPORT, TOTALS
-from scrapledger.operators import joins, landed, reconcile, rollup
+from scrapledger.operators import joins, landed, lineage, reconcile, rollup
 from scrapledger.plans import bronze, refresh
 from scrapledger.plans import reconcile as job
 from scrapledger.queries import tonnage
@@ -23,6 +24,10 @@ from tests.builders import api_csv, day, frame, landed_file, observation, upload
 from tests.compare import assert_matches_sql, assert_same_rows
 
 LIMIT = 400
+FEED_ROWS = (
+    "dataset string, feed string, freq string, wst_oper string, waste string, unit string, "
+    "geo string, time_period string, obs_value string"
+)
 
 
 @pytest.fixture
@@ -113,6 +118,59 @@ def test_zeros_of_either_sign_agree_as_numbers_and_so_do_missing_ones(spark):
     assert_same_rows(counts.select("value_diff", "numeric_diff"), [(4, 1)])
 
 
+def fed(feed, geo, year, value, dataset="totals", **others):
+    return observation(geo, year, value, feed=feed, dataset=dataset, **others)
+
+
+def test_feeds_are_compared_after_one_shuffle(spark, tmp_path, monkeypatch, capsys):
+    def explained(rows, purpose):
+        rows.explain()
+        return stored(rows, purpose)
+
+    monkeypatch.setattr(lineage, "stored", explained, raising=False)
+    monkeypatch.setattr(session, "work_folder", lambda _, purpose: f"{tmp_path}/{purpose}")
+    rows = frame(spark, FEED_ROWS, [fed("a", "AA", 2020, 1), fed("b", "AA", 2020, 2)])
+    lineage.feed_overlap(rows).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    assert [path.name for path in tmp_path.iterdir()] == ["overlap"]
+
+
+@pytest.mark.parametrize("limit", [40, 1_000_000])
+def test_odd_rows_overlap_alike_in_crowded_and_plain_series(spark, settings, limit):
+    settings("spark.scrapledger.rowsPerTask", limit)
+    rows = [
+        *[fed("a", "AA", 2020, value) for value in (1, 7, 7, ":")],
+        *[fed(feed, "AA", 2020, value, waste=feed) for feed, value in (("b", "7.0"), ("c", 3))],
+        *[fed(feed, "AA", 2021, value) for feed, value in (("a", 1), ("a", 5), ("b", "5.0"))],
+        *[fed(feed, "BB", 2020, value, unit=None) for feed, value in (("a", None), ("b", 2))],
+        *[fed(feed, "CC", 2020, value) for feed, value in ((None, 1), ("b", 2))],
+        *[fed(feed, "DD", 2020, None) for feed in "ab"],
+        *[fed(str(n), geo, year, n) for n in (1, 2) for geo, year in ((None, 2020), ("AA", "x"))],
+    ]
+    expected = [
+        ("totals", "A", "RCY_REU", None, "PC", "AA", 2020, 3, ["a", "b", "c"], 3.0, 7.0, "a"),
+        ("totals", "A", "RCY_REU", None, None, "BB", 2020, 2, ["a", "b"], 2.0, 2.0, "b"),
+        ("totals", "A", "RCY_REU", None, "PC", "CC", 2020, 2, ["b"], 1.0, 2.0, "b"),
+    ]
+    assert_same_rows(lineage.feed_overlap(frame(spark, FEED_ROWS, rows)), expected)
+    assert_same_rows(lineage.feed_overlap(frame(spark, FEED_ROWS)), [])
+
+
+def test_only_keys_that_fit_a_task_are_brought_together(spark, n_rows):
+    def tasks_of(rows):
+        return rows.select("key", F.spark_partition_id().alias("task")).distinct()
+
+    key = F.when(F.col("id") % 5 > 0, F.col("id") % 100).alias("key")
+    rows = spark.range(n_rows, numPartitions=7).select(key)
+    with joins.aggregated_within(rows, ["key"], tasks_of, weight=2) as placed:
+        found = placed.collect()
+    n_tasks = Counter(key for key, _ in found)
+    assert n_tasks.pop(None) == 7
+    # One of the other 80 keys shares the hot key's hash bucket, and takes its route.
+    assert Counter(n_tasks.values()) == {1: 79, 7: 1}
+    assert len({task for _, task in found}) > n_rows / LIMIT
+
+
 def one_pull(folder, n_records):
     """A landing folder with one pull of many small feeds."""
     bodies = [api_csv(*[(f"A{n}", 2020, 1)] * 10) for n in range(n_records // 10)]
