negative_control: shuffle plain statements by series

Symptom: negative_control wrote and read 545 MB of shuffle for 0.05 GB of input.
Evidence: the partial aggregate turned 11,504,417 rows into 11,492,623 wider ones full of hashes, and scattered each series over the tasks, so they compressed badly.
Fix: shuffle the statements by series with their measures as text, and sum up the keys afterwards; the sizing scan also finds hot series, which take one more scan and are reduced first. All counts of differences share this.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1135 -> 833 s, shuffle 5.99 -> 1.97 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 0.98 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 202 -> 181 MB; at 6 GB of input CPU 5059 -> 4383 s, shuffle 36.62 -> 12.46 GB, spill 0.00 -> 0.00 GB, read 5.62 -> 5.87 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 269 -> 181 MB; with hot keys, at 1 GB of input CPU 1478 -> 1755 s, shuffle 10.45 -> 6.60 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 1.17 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 244 -> 183 MB.

@@ -3,7 +3,7 @@
 Rows match on their natural key as exact text, and a null in the key matches nothing. A key that
 has m rows in the export and n in the API load gives m times n pairs.
 
-All counts come from one aggregate by key, which is the only shuffle of all keys. Each API row
+All counts come from one aggregate by key, which needs the only shuffle of all keys. Each API row
 enters it twice, under its own year and, for the negative control, under the next. The check of the
 keys, the real comparison and the control then read the same row of each key.
 """
@@ -11,7 +11,7 @@ keys, the real comparison and the control then read the same row of each key.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
-from contextlib import nullcontext
+from contextlib import AbstractContextManager, nullcontext
 from functools import reduce
 from operator import add, and_, or_
 
@@ -25,7 +25,12 @@ from scrapledger.functions.numbers import fingerprint
 from scrapledger.functions.text import is_year, number_of, year_of
 from scrapledger.functions.times import parse_update_stamp
 from scrapledger.operators.frames import sized_tasks, stack
-from scrapledger.operators.joins import add_lookups, balanced_full_join, lookup_join
+from scrapledger.operators.joins import (
+    add_lookups,
+    aggregated_within,
+    balanced_full_join,
+    lookup_join,
+)
 from scrapledger.operators.silver import label_lookups, silver_columns, typed_observations
 from scrapledger.session import materialize, observe, scratch_space, stored
 
@@ -47,6 +52,8 @@ REAL, CONTROL = STAGES = ("real", "control")
 _KEY = ("high", "low", "time_period", "is_complete")
 # Series are named to a scan by their hash bucket, which bounds the list however many there are.
 _SERIES_BUCKETS = 16_384
+# A task holds both the partial and the final summary of its keys, each twice a statement's size.
+_SUMMARY_WEIGHT = 4
 
 
 def keyed_align(export: DataFrame, api: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -80,23 +87,19 @@ def statements(
 ) -> DataFrame:
     """What each row states, under its ``side``: 'export', or each of the API load's ``stages``.
 
-    It holds numbers instead of text, so its rows are small, alike for all datasets, and aggregated
-    without sorting. A key is its period and a 128-bit fingerprint of the rest. A measure's text
-    is a 64-bit fingerprint, since it is only ever compared within one key. Its number stays as it
-    is, and so compresses better. NaN, which Spark holds equal to itself, stands for no number.
+    A key is its period and a 128-bit fingerprint of the rest, so the rows are small and alike for
+    all datasets. The measures stay text, which compresses far better than its fingerprints.
     """
     series, period = [name for name in key if name != "time_period"], F.col("time_period")
     sides = {EXPORT: export, REAL: api}
     rows = stack({name: side.select(*key, *MEASURES) for name, side in sides.items()}, "side")
-    compared = zip(ASPECTS, MEASURES, strict=False)
     narrow = rows.select(
         *by,
         fingerprint(series, 1).alias("high"),
         fingerprint(series, 2).alias("low"),
         period,
         reduce(and_, [F.col(name).isNotNull() for name in key]).alias("is_complete"),
-        *[fingerprint([name]).alias(aspect) for aspect, name in compared],
-        F.coalesce(number_of("obs_value"), F.lit(float("nan"))).alias("numeric"),
+        *MEASURES,
         F.when(F.col("side") == REAL, F.lit(list(stages))).otherwise(F.lit([EXPORT])).alias("side"),
     )
     stated = shift_periods(narrow.withColumn("side", F.explode("side")), F.col("side") == CONTROL)
@@ -115,7 +118,8 @@ def shift_periods(rows: DataFrame, is_shifted: Column) -> DataFrame:
 def sum_up_keys(stated: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per key: each side's number of rows, and its least and greatest of each aspect.
 
-    Each task reduces a key to one row before the shuffle, however many rows or values it has.
+    Unless a key's rows are together already, each task reduces them to one row before the shuffle,
+    however many rows or values it has.
     """
     summaries = []
     for side in (EXPORT, *STAGES):
@@ -127,7 +131,16 @@ def sum_up_keys(stated: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         # Nearly every key has one statement, whose repetition is not worth storing.
         ends = least.alias("least"), F.when(most != least, most).alias("most")
         summaries.append(F.struct(F.count_if(is_side).alias("n"), *ends).alias(side))
-    return stated.groupBy(*by, *_KEY).agg(*summaries)
+    return _with_aspects(stated).groupBy(*by, *_KEY).agg(*summaries)
+
+
+def keys_by_series(stated: DataFrame, by: Sequence[str] = ()) -> AbstractContextManager[DataFrame]:
+    """:func:`sum_up_keys` after a shuffle by series, in a block with tasks sized to run it.
+
+    A statement is far smaller than a key's summary, and the years of a series compress well when
+    they travel together. A series that is too large for one task is summed up before its shuffle.
+    """
+    return aggregated_within(stated, ["high"], lambda rows: sum_up_keys(rows, by), _SUMMARY_WEIGHT)
 
 
 def diff_counts(
@@ -152,12 +165,12 @@ def differences(
     ``keys`` may give the stored :func:`sum_up_keys` of the statements. That settles every key,
     unless one side has it three times or more with differing cells. Only if there are such keys
     are the loads scanned again, for their rows alone. A caller that gives ``keys`` does so within
-    the ``sized_tasks`` block in which it stored them.
+    the :func:`keys_by_series` block in which it stored them.
     """
     key, groups = [*by, *_KEY], [*by, "stage"]
-    tallies = _tally_keys(sum_up_keys(stated, by) if keys is None else keys, key, by, stages)
-    sized = sized_tasks(stated) if keys is None else nullcontext()
-    with sized, scratch_space(stated.sparkSession) as outside:
+    summing = keys_by_series(stated, by) if keys is None else nullcontext(keys)
+    with summing as per_key, scratch_space(stated.sparkSession) as outside:
+        tallies = _tally_keys(per_key, key, by, stages)
         open_buckets = F.collect_set(F.pmod("open_key.high", _SERIES_BUCKETS))
         parts, found = observe(tallies, materialize, {"open": open_buckets})
         if found["open"]:
@@ -272,6 +285,17 @@ def vintage_check(export: DataFrame, api: DataFrame) -> DataFrame:
     )
 
 
+def _with_aspects(stated: DataFrame) -> DataFrame:
+    """Add the ``ASPECTS`` as numbers, which unlike text are aggregated without sorting.
+
+    A measure's text is a 64-bit fingerprint, since it is only ever compared within one key. Its
+    number stays as it is. NaN, which Spark holds equal to itself, stands for no number.
+    """
+    texts = {aspect: fingerprint([name]) for aspect, name in zip(ASPECTS, MEASURES, strict=False)}
+    number = F.coalesce(number_of("obs_value"), F.lit(float("nan")))
+    return stated.withColumns({**texts, "numeric": number})
+
+
 def _by_measure(counts: DataFrame, passed: Column) -> DataFrame:
     judged = counts.withColumn("stage_passed", passed)
     measures = judged.unpivot(["dataset", "stage", "stage_passed"], None, "measure", "n")
@@ -313,7 +337,7 @@ def _tally_keys(
 
 def _tally_agreeing_pairs(rows: DataFrame, key: Sequence[str], by: Sequence[str]) -> DataFrame:
     """Per aspect, the pairs that agree: for each of its values, the product of the two counts."""
-    side, key = F.col("side"), [*key, "stage"]
+    rows, side, key = _with_aspects(rows), F.col("side"), [*key, "stage"]
     counted = rows.withColumns({"in_export": side == EXPORT, "in_api": side == F.col("stage")})
     pairs = F.count_if("in_export") * F.count_if("in_api")
     agreeing = {f"same_{name}": F.when(F.grouping(name) == 0, pairs) for name in ASPECTS}

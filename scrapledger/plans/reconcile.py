@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from scrapledger.datasets import API, DATASETS, EXPORT, Dataset
 from scrapledger.operators import reconcile
-from scrapledger.operators.frames import sized_tasks, stack
+from scrapledger.operators.frames import stack
 from scrapledger.operators.reconcile import STAGES
 from scrapledger.plans import gates
 from scrapledger.session import materialize, observe, scratch_space, stored
@@ -39,8 +39,8 @@ def stage_report(loads: Mapping[Dataset, Loads], stop_at_repeats: bool = False)
     the stored keys serves both comparisons. Only the report stays in the shared folder.
     """
     stated, counts = all_statements(loads), reconcile.key_counts(each.name for each in loads)
-    with sized_tasks(stated), scratch_space(stated.sparkSession) as outside:
-        summed = reconcile.sum_up_keys(stated, ["dataset"])
+    summing = reconcile.keys_by_series(stated, ["dataset"])
+    with summing as summed, scratch_space(stated.sparkSession) as outside:
         keys, counts = observe(summed, lambda rows: stored(rows, "keys"), counts)
         report = reconcile.keys_stage(stated.sparkSession, counts)
         repeats = sorted(report.where("measure like '%repeats' and n > 0").collect())
